@@ -1,0 +1,66 @@
+"""Read the source files of projects that are given as file and folder paths.
+
+Spark's own file readers hide every name that starts with an underscore, such as ``__init__.py``.
+Tasks therefore list and read the paths themselves, which also spreads the listing over the cluster.
+"""
+
+import posixpath
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from stackmine.sources.folders import Folder
+from stackmine.sources.scratch import task_count
+
+# Tasks carry this module's functions with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SOURCE_FILE = pa.struct([("project_id", pa.int64()), ("file_path", pa.string()), ("source_text", pa.string())])
+_FILES_PER_BATCH = 500
+
+
+def _read_text(system: FileSystem, path: str) -> str | None:
+    try:
+        with system.open_input_stream(path, compression=None) as stream:
+            return stream.read().decode()
+    except (PermissionError, UnicodeDecodeError):
+        return None
+
+
+def _read_project(system: FileSystem, base: str, project_id: int, project_path: str) -> Iterator[tuple]:
+    shown = project_path.rstrip("/")
+    path = posixpath.normpath(posixpath.join(base, project_path))
+    kind = system.get_file_info(path).type
+    if kind == FileType.File:
+        yield project_id, shown, _read_text(system, path)
+    elif kind == FileType.Directory:
+        for entry in system.get_file_info(FileSelector(path)):
+            if entry.is_file and (entry.base_name.endswith(".py") or entry.base_name == "requirements.txt"):
+                yield project_id, f"{shown}/{entry.base_name}", _read_text(system, entry.path)
+
+
+def _read_projects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = FileSystem.from_uri(quote(root, safe="/:@"))
+    files = (file for batch in batches for row in batch.to_pylist() for file in _read_project(system, base, **row))
+    for rows in batched(files, _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _SOURCE_FILE))
+
+
+def read_source_files(projects: DataFrame, root: str = ".") -> DataFrame:
+    """``(project_id, file_path, source_text)`` for each ``project_path``, taken relative to ``root``.
+
+    A file is read whatever its extension. A folder gives its top-level Python files and its
+    ``requirements.txt``. A missing path gives nothing, and an unreadable file has a null text.
+    """
+    spark = projects.sparkSession
+    paths = projects.select("project_id", "project_path").repartition(task_count(spark), "project_id")
+    read = partial(_read_projects, Folder(spark, root).qualified_path())
+    return paths.mapInArrow(read, from_arrow_schema(pa.schema(_SOURCE_FILE)))
