@@ -10,7 +10,7 @@ from stackmine.operators.joins import best_per_key, skew_join
 ANSWER_ORDER = ["fetched_at", "lookup_id"]
 SNAPSHOT_COLUMNS = ["pkg_key", "registry_name", "n_release_files", "is_valid"]
 
-_ENVELOPE = "body struct<info: struct<name: variant>, releases: map<string, variant>>, checksum bigint"
+_ENVELOPE = "body struct<info: struct<name: variant>, releases: map<string, variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -20,10 +20,10 @@ def _record(name: Column, n_release_files: Column) -> Column:
 
 def _read_body(body: Column) -> Column:
     """The record in a response body, or null unless it is one whole JSON object with a string name."""
-    # Spark's parser stops at the end of the first value and keeps partial results. Putting a checksum
-    # after the body shows whether the parser got through all of it.
-    checksum = F.xxhash64(body)
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
+    # Spark's parser ignores whatever follows the first value. Only one whole value fits both between
+    # brackets and between braces.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    envelope = F.concat(F.lit('{"body":'), body, F.lit("}"))
 
     def add_files(total: Column, files: Column) -> Column:
         return total + F.coalesce(F.array_size(F.try_variant_get(files, "$", "array<variant>")), F.lit(0))
@@ -31,10 +31,9 @@ def _read_body(body: Column) -> Column:
     def read(parsed: Column) -> Column:
         name, releases = parsed["body"]["info"]["name"], parsed["body"]["releases"]
         n_files = F.coalesce(F.aggregate(F.map_values(releases), F.lit(0), add_files), F.lit(0))
-        is_whole = (parsed["checksum"] == checksum) & (F.schema_of_variant(name) == "STRING")
-        return F.when(is_whole, _record(name.cast("string"), n_files))
+        return F.when(F.schema_of_variant(name) == "STRING", _record(name.cast("string"), n_files))
 
-    return let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), read)
+    return F.when(is_one_value, let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), read))
 
 
 def read_answers(registry_log: DataFrame) -> DataFrame:
