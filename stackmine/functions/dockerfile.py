@@ -76,7 +76,7 @@ def _expand(words: Column, bindings: Column, pos: Column) -> Column:
         changed = F.when(word.contains("$"), let(find_all(word, _VARIABLE_OR_TEXT), substituted))
         return F.coalesce(changed, F.array(word))
 
-    return flat_map(words, expanded)
+    return F.when(F.exists(words, lambda word: word.contains("$")), flat_map(words, expanded)).otherwise(words)
 
 
 def for_each_run(text: Column, read: Callable[[Column, Expand], Column]) -> Column:
@@ -115,7 +115,7 @@ def mentions(text: Column, lenient: bool = False) -> Column:
     """
 
     def of_command(command: Column) -> Column:
-        words = installs.with_standard_program(command["words"]) if lenient else command["words"]
-        return let(words, installs.command_mentions)
+        read = installs.lenient_command_mentions if lenient else installs.command_mentions
+        return read(command["words"])
 
     return flat_map(commands(text), of_command)

@@ -60,8 +60,10 @@ PIP_INCLUDE_OPTIONS = ("-r", "-rU", "-Ur", "--requirement")
 PIP_EDITABLE_OPTIONS = ("-e", "--editable")
 
 _PIP_OPTIONS = "|".join(PIP_VALUE_OPTIONS + PIP_INCLUDE_OPTIONS + PIP_EDITABLE_OPTIONS)
-# A word (group 2) and the option that owns it, if any (group 1). `-r` may be attached to its value.
-_PIP_ARGUMENT = rf"(?:((?=-)(?:{_PIP_OPTIONS})(?=\n)|-r)\n?+)?+([^\n]*+)\n"
+# What decides the fate of a word: the option before it, an attached `-r`, or being a flag or `install`.
+_ROLE = rf"(?=-)(?:(?:{_PIP_OPTIONS})\n|-r?+)|install(?=\n)|"
+_UP_TO_VERSION = r"(?:[^\n \t=<>;#!~]++|[!~](?!=))*+"
+_PIP_ARGUMENT = rf"(?!\n)({_ROLE})({_UP_TO_VERSION})[^\n]*+\n"
 _REMOTE_SOURCE = r"\A(?:(?i:https?|ftps?)://|(?:git|hg|svn|bzr)\+)"
 
 
@@ -87,31 +89,33 @@ def apt_installs(words: Column) -> Column:
 
 
 def pip_operands(arguments: Column) -> Column:
-    """Read pip's arguments as ``array<struct<marker, mention>>``, without options and versions.
+    """Read pip's arguments, one per line, as ``array<struct<marker, mention>>`` without options and versions.
 
     The marker is ``include`` after ``-r``, ``editable`` after ``-e``, and otherwise ``plain``.
     """
 
-    def operand(option: Column, word: Column) -> Column:
-        marker = (
-            F.when(option == "", F.when(~word.startswith("-") & (word != "install"), "plain"))
-            .when(option.isin(*PIP_INCLUDE_OPTIONS), "include")
-            .when(option.isin(*PIP_EDITABLE_OPTIONS), "editable")
+    def operand(role: Column, mention: Column) -> Column:
+        def marked(marker: str) -> Column:
+            return F.struct(F.lit(marker).alias("marker"), mention.alias("mention"))
+
+        option = F.rtrim(role, F.lit("\n"))
+        return (
+            F.when(~_is_known(mention), None)
+            .when(role == "", marked("plain"))
+            .when(option.isin(*PIP_INCLUDE_OPTIONS), marked("include"))
+            .when(option.isin(*PIP_EDITABLE_OPTIONS), marked("editable"))
         )
-        mention = F.regexp_extract(word, r"\A(?:[^ \t=<>;#!~]++|[!~](?!=))*+", 0)
-        return F.struct(marker.alias("marker"), mention.alias("mention"))
 
-    # The extra empty word is the value of an option that ends the command.
-    operands = let(
-        F.concat(F.array_join(arguments, "\n"), F.lit("\n\n")),
-        lambda lines: F.zip_with(find_all(lines, _PIP_ARGUMENT, 1), find_all(lines, _PIP_ARGUMENT, 2), operand),
-    )
-    return F.filter(operands, lambda found: found["marker"].isNotNull() & _is_known(found["mention"]))
+    def read(lines: Column) -> Column:
+        return F.zip_with(find_all(lines, _PIP_ARGUMENT, 1), find_all(lines, _PIP_ARGUMENT, 2), operand)
+
+    # The extra empty word is the value of an option that comes last.
+    return F.array_compact(let(F.concat(arguments, F.lit("\n\n")), read))
 
 
 def pip_installs(words: Column) -> Column:
     """``pip_operands`` of a ``pip install`` command; null for other commands."""
-    return pip_operands(_install_arguments(words, "pip"))
+    return pip_operands(F.array_join(_install_arguments(words, "pip"), "\n"))
 
 
 def _mention(system: str, kind: Column, mention: Column) -> Column:
@@ -139,8 +143,10 @@ def command_mentions(words: Column) -> Column:
     return F.coalesce(apt, classify_pip(pip_installs(words)))
 
 
-def with_standard_program(words: Column) -> Column:
-    """Rewrite ``sudo``, ``VAR=x``, ``python -m pip``, ``pip3`` and ``apt`` to a bare ``pip`` or ``apt-get``."""
+def lenient_command_mentions(words: Column) -> Column:
+    """The same, but also accepting ``sudo``, ``VAR=x``, ``python -m pip``, ``pip3`` and ``apt``."""
     prefixes = r"\A(?:(?:sudo|[A-Za-z_]\w*+=[^\n]*+)\n)*+"
-    lines = F.regexp_replace(F.array_join(words, "\n"), rf"{prefixes}(?:python[0-9.]*\n-m\npip|pip[0-9.]*)\n", "pip\n")
-    return F.split(F.regexp_replace(lines, rf"{prefixes}apt(?:-get)?\n", "apt-get\n"), "\n")
+    lines = F.array_join(words, "\n")
+    for program, spellings in {"pip": r"pip[0-9.]*|python[0-9.]*\n-m\npip", "apt-get": "apt|apt-get"}.items():
+        lines = F.regexp_replace(lines, rf"{prefixes}(?:{spellings})\n", f"{program}\n")
+    return let(F.split(lines, "\n"), command_mentions)

@@ -4,36 +4,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stackmine.functions import installs
-from stackmine.functions.text import flat_map, split_blanks, trim_blanks, without_bom
+from stackmine.functions.text import find_all, flat_map, trim_blanks, without_bom
 
 # A line up to its comment, environment marker or version. Long options do not match, and neither do
 # lines starting with three digits, which is how saved HTTP error pages start.
-_MEANINGFUL_PART = r"\A[ \t]*+(?!--|[0-9]{3})(?:[^#;<>=!~]++|[=!~](?!=))*+"
+_MEANINGFUL_PART = r"(?<![^\r\n])[ \t]*+(?!--|[0-9]{3})((?:[^\r\n#;<>=!~]++|[=!~](?!=))*+)[^\r\n]*+"
 
 
 def lines(text: Column) -> Column:
     """The meaningful lines as ``array<struct<line_no, line_text>>``; ``line_no`` counts all lines."""
 
     def cleaned(line: Column, index: Column) -> Column:
-        line_text = trim_blanks(F.regexp_extract(line, _MEANINGFUL_PART, 0))
+        line_text = trim_blanks(F.regexp_extract(line, _MEANINGFUL_PART, 1))
         return F.struct((index + 1).alias("line_no"), line_text.alias("line_text"))
 
     every_line = F.transform(F.split(without_bom(text), r"\r\n?|\n"), cleaned)
     return F.filter(every_line, lambda line: line["line_text"] != "")
 
 
-def _line_operands(line: Column) -> Column:
-    return installs.pip_operands(split_blanks(line["line_text"]))
+def _operands(words: Column) -> Column:
+    return installs.pip_operands(F.regexp_replace(words, r"[ \t]++", "\n"))
 
 
 def operands(text: Column) -> Column:
     """What each line asks pip for, as ``array<struct<marker, mention, line_no>>``."""
-    return flat_map(
-        lines(text),
-        lambda line: F.transform(_line_operands(line), lambda operand: operand.withField("line_no", line["line_no"])),
-    )
+
+    def of_line(line: Column) -> Column:
+        return F.transform(_operands(line["line_text"]), lambda found: found.withField("line_no", line["line_no"]))
+
+    return flat_map(lines(text), of_line)
 
 
 def mentions(text: Column) -> Column:
     """What the file lists, in order, as ``array<struct<pkg_system, kind, mention>>``."""
-    return installs.classify_pip(flat_map(lines(text), _line_operands))
+    # The file is read as one command. An empty word after each line keeps an option from reaching the next.
+    arguments = F.array_join(find_all(without_bom(text), _MEANINGFUL_PART, 1), "\n\n")
+    return installs.classify_pip(_operands(arguments))

@@ -9,7 +9,7 @@ open quotes and parentheses.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first, find_all, let
+from stackmine.functions.text import drop_first, find_all, let, split_blanks
 
 _QUOTED = r"""'[^']*+'|"(?:[^"\\]++|\\.)*+"|\\.?+"""
 _WORD = rf"""(?!#)(?:[^ \t;&|()<>'"\\]++|{_QUOTED})++"""
@@ -22,9 +22,6 @@ _CODE = rf"(?s)\A(?:{_COMMAND}|{_SEPARATOR})*+"
 # A word in a place where only blanks separate words, as in an ENV instruction.
 _PLAIN_WORD = rf"""(?:[^ \t'"\\]++|{_QUOTED})++"""
 _NESTING_LEXEME = r"""(?s)\\.|\$\(|[^\\$'"`()]++|."""
-_SUBSTITUTION_START = r"\$\(|`"
-# Stands in for the output of a substitution. Like any word with a `$`, it never names a package.
-_UNKNOWN_OUTPUT = "$@"
 
 # Reserved words that open the body of a conditional or a loop.
 BODY_KEYWORDS = ("then", "do", "else")
@@ -51,8 +48,9 @@ def split_words(text: Column) -> Column:
 
 def drop_leading(words: Column, keywords: tuple[str, ...]) -> Column:
     """The words from the first one that is not a keyword."""
-    first_other = F.array_position(F.array_append(F.transform(words, lambda word: word.isin(*keywords)), False), False)
-    return drop_first(words, first_other - 1)
+    are_keywords = F.array_append(F.transform(words, lambda word: word.isin(*keywords)), False)
+    n_leading = F.array_position(are_keywords, False) - 1
+    return F.when(F.get(words, 0).isin(*keywords), drop_first(words, n_leading)).otherwise(words)
 
 
 def _open_after(opened: Column, lexeme: Column) -> Column:
@@ -70,35 +68,63 @@ def _open_after(opened: Column, lexeme: Column) -> Column:
     )
 
 
-def _substitution_depth(opened: Column) -> Column:
-    return F.regexp_count(opened, F.lit("[$`]"))
+def _may_substitute(script: Column) -> Column:
+    return script.contains("$(") | script.contains("`")
 
 
-def _quote_substitutions(script: Column) -> Column:
-    """Put each outermost command substitution in single quotes, so that it stays whole in its word.
+def _pieces(script: Column) -> Column:
+    """Cut a script where command substitutions open and close.
 
-    An unclosed substitution leaves its quote open.
+    A piece is ``struct<start, depth, in_quotes, text>``: its offset in bytes, the number of substitutions
+    around it, and whether the outermost of them stands in double quotes.
     """
 
-    def step(state: Column, lexeme: Column) -> Column:
-        before = state["opened"]
-
-        def advance(after: Column) -> Column:
-            was_inside, is_inside = _substitution_depth(before) > 0, _substitution_depth(after) > 0
-            # Around a substitution at most a double quote is open, which has to pause for it.
-            written = (
-                F.when(was_inside & is_inside, F.replace(lexeme, F.lit("'"), F.lit(r"'\''")))
-                .when(is_inside, F.concat(before, F.lit("'"), lexeme))
-                .when(was_inside, F.concat(lexeme, F.lit("'"), after))
-                .otherwise(lexeme)
-            )
-            return F.struct(after.alias("opened"), F.concat(state["text"], written).alias("text"))
+    def cut(start: Column, opened: Column) -> Column:
+        depth = F.regexp_count(opened, F.lit("[$`]"))
+        return F.struct(start.alias("start"), depth.alias("depth"), opened.endswith('"').alias("in_quotes"))
+
+    def state(opened: Column, offset: Column, cuts: Column) -> Column:
+        return F.struct(opened.alias("opened"), offset.alias("offset"), cuts.alias("cuts"))
+
+    def step(before: Column, lexeme: Column) -> Column:
+        cuts, start, end = before["cuts"], before["offset"], before["offset"] + F.octet_length(lexeme)
+
+        def advance(opened: Column) -> Column:
+            growth = F.length(opened) - F.length(before["opened"])
+            enters = (growth > 0) & F.substring(opened, 1, 1).isin("$", "`")
+            leaves = (growth < 0) & F.substring(before["opened"], 1, 1).isin("$", "`")
+            added = F.array_append(cuts, cut(F.when(growth > 0, start).otherwise(end), opened))
+            return state(opened, end, F.when(enters | leaves, added).otherwise(cuts))
+
+        return let(_open_after(before["opened"], lexeme), advance)
+
+    def with_texts(cuts: Column, data: Column) -> Column:
+        def piece(this: Column, index: Column) -> Column:
+            end = F.coalesce(F.get(cuts, index + 1)["start"], F.length(data))
+            return this.withField("text", F.substr(data, this["start"] + 1, end - this["start"]).cast("string"))
+
+        return F.transform(cuts, piece)
+
+    first = state(F.lit(""), F.lit(0), F.array(cut(F.lit(0), F.lit(""))))
+    found = F.aggregate(find_all(script, _NESTING_LEXEME), first, step)["cuts"]
+    return let(found, lambda cuts: let(script.cast("binary"), lambda data: with_texts(cuts, data)))
+
 
-        return let(_open_after(before, lexeme), advance)
+def _unclosed_mark(pieces: Column) -> Column:
+    """An unclosed substitution turns into an unclosed quote, which only a comment can excuse."""
+    return F.when(F.element_at(pieces, -1)["depth"] > 0, "'").otherwise("")
 
-    start = F.struct(F.lit("").alias("opened"), F.lit("").alias("text"))
-    quoted = F.aggregate(find_all(script, _NESTING_LEXEME), start, step)["text"]
-    return F.when(script.rlike(_SUBSTITUTION_START), quoted).otherwise(script)
+
+def _quote_substitutions(pieces: Column) -> Column:
+    """The script with its substitutions in single quotes, so that each stays whole in its word."""
+
+    def written(piece: Column) -> Column:
+        pause = F.when(piece["in_quotes"], '"').otherwise("")
+        escaped = F.replace(piece["text"], F.lit("'"), F.lit(r"'\''"))
+        quoted = F.concat(pause, F.lit("'"), escaped, F.lit("'"), pause)
+        return F.when(piece["depth"] > 0, quoted).otherwise(piece["text"])
+
+    return F.concat(F.array_join(F.transform(pieces, written), ""), _unclosed_mark(pieces))
 
 
 def _is_well_formed(script: Column) -> Column:
@@ -110,7 +136,9 @@ def split_flat_commands(script: Column) -> Column:
 
     def words(command: Column) -> Column:
         written = F.array_remove(find_all(command, f"(?s){_REDIRECTION}|({_WORD})", 1), "")
-        return let(F.transform(written, _unquote), lambda unquoted: drop_leading(unquoted, BODY_KEYWORDS))
+        is_plain = command.rlike(r"""\A[^'"\\<>]*+\z""")
+        unquoted = F.when(is_plain, split_blanks(command)).otherwise(F.transform(written, _unquote))
+        return let(unquoted, lambda found: drop_leading(found, BODY_KEYWORDS))
 
     commands = F.transform(find_all(script, rf"(?s)\G{_SEPARATOR}*?({_COMMAND})", 1), words)
     return F.when(_is_well_formed(script), F.filter(commands, lambda command: F.size(command) > 0))
@@ -123,47 +151,39 @@ def split_commands(script: Column) -> Column:
     are dropped; command substitutions stay verbatim inside their word. Malformed means that a
     quote or a substitution is never closed.
     """
-    return let(_quote_substitutions(script), split_flat_commands)
+    flat = F.when(_may_substitute(script), let(_pieces(script), _quote_substitutions)).otherwise(script)
+    return let(flat, split_flat_commands)
 
 
 def unnest_substitutions(script: Column) -> Column:
-    """The bodies of a script's command substitutions, at any depth, followed by the script itself.
+    """A script without substitutions for each depth of nesting, the deepest first and depth 0 last.
 
-    Gives ``array<struct<depth, text>>`` with no substitution left in any text, or null if the script
-    is malformed. Substitutions inside a comment are left out.
+    Gives ``array<struct<depth, text>>``, or null if the script is malformed. Substitutions inside a
+    comment are left out.
     """
 
-    def state_of(opened: Column, text: Column, enclosing: Column, bodies: Column) -> Column:
-        return F.struct(opened.alias("opened"), text.alias("text"), enclosing.alias("enclosing"), bodies.alias("bodies"))
-
-    def part(depth: Column, text: Column) -> Column:
+    def level(depth: Column, text: Column) -> Column:
         return F.struct(depth.alias("depth"), text.alias("text"))
 
-    def step(state: Column, lexeme: Column) -> Column:
-        text, enclosing, bodies = state["text"], state["enclosing"], state["bodies"]
-        depth = F.size(enclosing)
-        suspended = F.array_append(enclosing, F.concat(text, F.lit(_UNKNOWN_OUTPUT)))
-        body = F.struct(F.length(F.get(enclosing, 0)).alias("offset"), part(depth, text).alias("part"))
-        resumed = F.element_at(enclosing, -1), F.slice(enclosing, 1, depth - 1), F.array_append(bodies, body)
-        return let(
-            _open_after(state["opened"], lexeme),
-            lambda after: (
-                F.when(_substitution_depth(after) > depth, state_of(after, F.lit(""), suspended, bodies))
-                .when(_substitution_depth(after) < depth, state_of(after, *resumed))
-                .otherwise(state_of(after, F.concat(text, lexeme), enclosing, bodies))
-            ),
-        )
+    def text_at(depth: Column, pieces: Column) -> Column:
+        def written(piece: Column) -> Column:
+            # The stand-in for an unknown output keeps the offsets, and its `$` keeps it from naming a package.
+            return (
+                F.when(piece["depth"] > depth, F.lpad(F.lit("@"), F.octet_length(piece["text"]), "$"))
+                .when(piece["depth"] == depth, F.regexp_replace(piece["text"], r"\A`|(?<!\\)`\z", ";"))
+                .otherwise(";")
+            )
 
-    def finish(state: Column) -> Column:
-        # An unclosed substitution turns into an unclosed quote, which only a comment can excuse.
-        outermost = F.coalesce(F.concat(F.get(state["enclosing"], 0), F.lit("'")), state["text"])
-        bodies = let(
-            F.length(F.regexp_extract(outermost, _CODE, 0)),
-            lambda code_length: F.filter(state["bodies"], lambda body: body["offset"] <= code_length)["part"],
-        )
-        return F.when(_is_well_formed(outermost), F.array_append(bodies, part(F.lit(0), outermost)))
+        return F.array_join(F.transform(pieces, written), "")
+
+    def levels(pieces: Column) -> Column:
+        depths = F.sequence(F.array_max(pieces["depth"]), F.lit(0))
+        return F.transform(depths, lambda depth: level(depth, text_at(depth, pieces)))
+
+    def unnest(pieces: Column) -> Column:
+        outermost = F.concat(text_at(F.lit(0), pieces), _unclosed_mark(pieces))
+        code_size = F.octet_length(F.regexp_extract(outermost, _CODE, 0))
+        in_code = let(code_size, lambda size: F.filter(pieces, lambda piece: piece["start"] <= size))
+        return F.when(_is_well_formed(outermost), let(in_code, levels))
 
-    no_bodies = F.array().cast("array<struct<offset: int, part: struct<depth: int, text: string>>>")
-    start = state_of(F.lit(""), F.lit(""), F.array().cast("array<string>"), no_bodies)
-    unnested = F.aggregate(find_all(script, _NESTING_LEXEME), start, step, finish)
-    return F.when(script.rlike(_SUBSTITUTION_START), unnested).otherwise(F.array(part(F.lit(0), script)))
+    return F.when(_may_substitute(script), let(_pieces(script), unnest)).otherwise(F.array(level(F.lit(0), script)))

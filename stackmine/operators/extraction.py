@@ -15,12 +15,15 @@ from stackmine.functions.text import drop_first, explode_if_any, flat_map, let
 
 DOCKERFILE = "Dockerfile"
 REQUIREMENTS = "Requirements"
+FILE_TYPES = (DOCKERFILE, REQUIREMENTS)
 
 # Reserved words that may stand in front of a command in a compound shell statement.
 _NESTING_KEYWORDS = (*shell.BODY_KEYWORDS, "if", "elif", "while", "until", "time", "!", "{")
 
 
 def of_type(files: DataFrame, ftype: str) -> DataFrame:
+    if ftype not in FILE_TYPES:
+        raise ValueError(f"ftype must be one of {FILE_TYPES}, not {ftype!r}")
     return files.where(F.col("ftype") == ftype)
 
 
@@ -88,11 +91,15 @@ def requirement_packages(files: DataFrame) -> DataFrame:
     return operands.select("file_id", "seq", "item.line_no", "item.marker", "item.mention")
 
 
-def file_mentions(lenient: bool = False) -> Column:
-    """A corpus row's own mentions, as ``array<struct<pkg_system, kind, mention>>`` or null."""
-    ftype, text = F.col("ftype"), F.col("file_text")
-    of_dockerfile, of_requirements = dockerfile.mentions(text, lenient), requirements.mentions(text)
-    return F.when(ftype == DOCKERFILE, of_dockerfile).when(ftype == REQUIREMENTS, of_requirements)
+def file_mentions(lenient: bool = False, ftype: str | None = None) -> Column:
+    """A corpus row's own mentions, as ``array<struct<pkg_system, kind, mention>>`` or null.
+
+    Give ``ftype`` when all rows are of that type.
+    """
+    text = F.col("file_text")
+    if ftype:
+        return dockerfile.mentions(text, lenient) if ftype == DOCKERFILE else requirements.mentions(text)
+    return F.coalesce(*(F.when(F.col("ftype") == name, file_mentions(lenient, name)) for name in FILE_TYPES))
 
 
 def classify_mentions(files: DataFrame, lenient: bool = False) -> DataFrame:
@@ -101,9 +108,10 @@ def classify_mentions(files: DataFrame, lenient: bool = False) -> DataFrame:
     return mentions.select("file_id", "seq", "item.*", token_of(F.col("item")).alias("token"))
 
 
-def file_baskets(files: DataFrame, lenient: bool = False) -> DataFrame:
-    """``(file_id, tokens)`` for each file that installs something. Includes stay ``pip_req_`` tokens."""
-    return files.select("file_id", explode_if_any(F.transform(file_mentions(lenient), token_of)).alias("tokens"))
+def file_baskets(files: DataFrame, ftype: str, lenient: bool = False) -> DataFrame:
+    """``(file_id, tokens)`` for each file of a type that installs something. Includes stay ``pip_req_`` tokens."""
+    tokens = F.transform(file_mentions(lenient, ftype), token_of)
+    return of_type(files, ftype).select("file_id", explode_if_any(tokens).alias("tokens"))
 
 
 def build_baskets(mentions: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def lenient_baskets(files: DataFrame) -> DataFrame:
     """``(file_id, tokens, n_gained)``: lenient Dockerfile baskets and how many tokens the strict rule misses."""
 
     def of_command(command: Column) -> Column:
-        found = let(installs.with_standard_program(command["words"]), installs.command_mentions)
+        found = installs.lenient_command_mentions(command["words"])
         is_gained = ~F.get(command["words"], 0).isin("apt-get", "pip")
         return F.transform(found, lambda mention: F.struct(token_of(mention).alias("token"), is_gained.alias("gained")))
 

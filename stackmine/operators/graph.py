@@ -23,16 +23,15 @@ _LIFT_TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class PackageGraph:
-    """The four tables of the graph, as they are exported. No id in them is sure to resolve."""
+    """Packages, their versions and the versions' links to modules, as exported. No id is sure to resolve."""
 
     packages: DataFrame
     versions: DataFrame
     links: DataFrame
-    associations: DataFrame
 
     @classmethod
     def load(cls, tables: Tables) -> PackageGraph:
-        return cls(*map(tables.read, ("packages", "package_versions", "resource_links", "associations")))
+        return cls(*map(tables.read, ("packages", "package_versions", "resource_links")))
 
 
 def is_finite(number: Column) -> Column:
@@ -102,16 +101,14 @@ def association_edges(packages: DataFrame, associations: DataFrame) -> DataFrame
     return keyed_associations(packages, associations).groupBy(*EDGE).agg(F.count("*").alias("n_associations"))
 
 
-def dependency_edges(graph: PackageGraph, only: str | None = None, associated: DataFrame | None = None) -> DataFrame:
+def dependency_edges(graph: PackageGraph, associated: DataFrame, only: str | None = None) -> DataFrame:
     """The edges that inference walks, flagged ``by_resource`` and ``by_association``.
 
-    ``only`` keeps one kind, ``deps`` or ``assoc``. ``associated`` replaces the stored associations with
-    other edges, such as freshly mined ones.
+    ``associated`` holds the association edges, stored or freshly mined. ``only`` keeps one kind of edge,
+    ``deps`` or ``assoc``.
     """
     if only is not None and only not in RULE_FLAGS:
         raise ValueError(f"only must be one of {sorted(RULE_FLAGS)}, not {only!r}")
-    if associated is None:
-        associated = keyed_associations(graph.packages, graph.associations)
     by_resource = _resource_pairs(graph).select(*EDGE, F.lit(True).alias("is_resource"))
     by_association = associated.select(*EDGE, F.lit(False).alias("is_resource"))
     edges = (

@@ -41,9 +41,12 @@ def resolve_includes(files: DataFrame, contents: DataFrame) -> DataFrame:
     return targets.select("file_id", "seq", "url", outcome.alias("outcome"), "http_status", tokens.alias("tokens"))
 
 
-def parse_corpus(files: DataFrame, keep: Sequence[str] = (), lenient: bool = False) -> DataFrame:
-    """``(file_id, *keep, url, mentions, includes)`` for each corpus file that mentions anything."""
-    mentions = explode_if_any(extraction.file_mentions(lenient)).alias("mentions")
+def parse_corpus(
+    files: DataFrame, keep: Sequence[str] = (), lenient: bool = False, ftype: str | None = None
+) -> DataFrame:
+    """``(file_id, *keep, url, mentions, includes)`` for each file, of one type or both, that mentions anything."""
+    files = extraction.of_type(files, ftype) if ftype else files
+    mentions = explode_if_any(extraction.file_mentions(lenient, ftype)).alias("mentions")
     parsed = files.select("file_id", *keep, "remote_path", file_url().alias("url"), mentions)
     return parsed.withColumn("includes", _includes("mentions", "remote_path")).drop("remote_path")
 

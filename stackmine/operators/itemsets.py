@@ -1,21 +1,13 @@
 """Mine and condense frequent itemsets. ``itemsets`` holds ``(itemset, n_items, freq, support)``."""
 
-from itertools import count
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first
-from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, count_containing, item_counts, restrict
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, count_containing
+from stackmine.operators.joins import skew_join
+from stackmine.operators.pattern_growth import count_itemsets
 from stackmine.sources.scratch import materialize, task_count
 
-# FP-growth keeps a prefix tree in each task's memory and serializes it recursively. These limits
-# bound the tree's nodes and its depth; any input beyond them is mined level by level instead.
-MAX_TREE_NODES = 5_000_000
-MAX_TREE_DEPTH = 160
-
 # A sample is sized so that a set at the threshold occurs this often in it: a standard error of 5%.
 _SAMPLE_COUNT_AT_THRESHOLD = 400
 _CANDIDATES_PER_BLOCK = 256
@@ -26,86 +18,20 @@ def _with_support(counted: DataFrame, n_baskets: int) -> DataFrame:
     return counted.select("itemset", F.size("itemset").alias("n_items"), "freq", support.alias("support"))
 
 
-def _fp_growth(sets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
-    # MLlib takes a share and applies a ceiling to it, so aim half a basket below the count.
-    share = (min_count - 0.5) / n_baskets
-    tasks = sets.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(itemsCol="itemset", minSupport=share, numPartitions=tasks).fit(sets).freqItemsets
-    return found.select(F.sort_array("items").alias("itemset"), "freq")
-
-
-def _level_wise(sets: DataFrame, min_count: int, max_length: int | None) -> DataFrame:
-    """Apriori as a chain of aggregations, none of which holds more than one basket in a row.
-
-    A projection ``(prefix, rest, weight)`` says that baskets hold the frequent set ``prefix`` and,
-    after it, the items ``rest``. Counting ``rest`` per prefix gives the next level, and only the items
-    that extended a prefix are carried into its longer projections. Equal projections are merged as
-    they appear, so later levels shrink quickly.
-    """
-    # Numbering the rarest items first keeps the popular ones out of the prefixes.
-    items = item_counts(sets).where(F.col("freq") >= min_count).orderBy("freq", "token")
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    levels = [items.select(F.array("item").alias("ids"), "freq")]
-    no_items = F.array().cast("array<bigint>")
-    projections = restrict(sets, items, item="item").select(no_items.alias("prefix"), F.col("itemset").alias("rest"), "weight")
-    longer = F.array_append("prefix", F.col("item"))
-
-    for size in count(2) if max_length is None else range(2, max_length + 1):
-        projections = projections.where(F.size("rest") > 1)
-        if size > 2:
-            projections = projections.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight"))
-        if size != max_length:
-            projections = materialize(projections, spread=True)
-        heads = projections.select("*", F.posexplode("rest").alias("index", "item"))
-        grown = heads.select(longer.alias("prefix"), drop_first("rest", F.col("index") + 1).alias("rest"), "weight")
-        counted = grown.withColumn("item", F.explode("rest")).groupBy("prefix", "item").agg(F.sum("weight").alias("freq"))
-        level = materialize(counted.where(F.col("freq") >= min_count))
-        levels.append(level.select(longer.alias("ids"), "freq"))
-        # A frequent set of the next size needs all of its subsets on this level.
-        if size == max_length or level.count() <= size:
-            break
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        projections = skew_join(grown.where(F.size("rest") > 1), extensions, "prefix").select(
-            "prefix", F.array_intersect("rest", "extensions").alias("rest"), "weight"
-        )
-
-    members = union_all(levels).withColumn("item", F.explode("ids"))
-    named = skew_join(members, items.select("item", "token"), "item").groupBy("ids", "freq")
-    return named.agg(F.sort_array(F.collect_list("token")).alias("itemset")).drop("ids")
+def frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every frequent itemset, of any size."""
+    n_baskets = sets.count()
+    return _with_support(count_itemsets(sets, threshold.count_among(n_baskets), in_tasks=True), n_baskets)
 
 
 def apriori_itemsets(
     sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, max_length: int | None = None
 ) -> DataFrame:
-    """The frequent itemsets of at most ``max_length`` tokens, mined level by level."""
+    """The frequent itemsets of at most ``max_length`` tokens, mined strictly level by level."""
     if max_length is not None and max_length < 1:
         raise ValueError("max_length must be at least 1")
     n_baskets = sets.count()
-    return _with_support(_level_wise(sets, threshold.count_among(n_baskets), max_length), n_baskets)
-
-
-def _has_deep_basket(sets: DataFrame, min_count: int) -> bool:
-    is_long = F.size("itemset") > MAX_TREE_DEPTH
-    frequent = item_counts(sets).where(F.col("freq") >= min_count)
-    return not restrict(sets.where(is_long), frequent).where(is_long).isEmpty()
-
-
-def frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
-    """Every frequent itemset, of any size.
-
-    FP-growth is used while its trees are sure to fit in a task, and Apriori beyond that. Both are
-    exact, so the choice never shows in the result.
-    """
-    sets, size = sets.select("itemset"), F.size("itemset")
-    n_baskets, n_tokens, longest = sets.agg(F.count("*"), F.sum(size), F.max(size)).first()
-    min_count = threshold.count_among(n_baskets)
-    trees_fit = (
-        min_count <= n_baskets
-        and n_tokens <= MAX_TREE_NODES
-        and (longest <= MAX_TREE_DEPTH or not _has_deep_basket(sets, min_count))
-    )
-    counted = _fp_growth(sets, min_count, n_baskets) if trees_fit else _level_wise(sets, min_count, None)
-    return _with_support(counted, n_baskets)
+    return _with_support(count_itemsets(sets, threshold.count_among(n_baskets), max_length), n_baskets)
 
 
 def approx_frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, seed: int = 1) -> DataFrame:
@@ -118,7 +44,7 @@ def approx_frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THR
     sample_count = min(min_count, _SAMPLE_COUNT_AT_THRESHOLD)
     rate = sample_count / min_count
     sample = materialize(sets.sample(rate, seed)) if rate < 1 else sets
-    found = frequent_itemsets(sample, Threshold(sample_count, 0))
+    found = count_itemsets(sample, sample_count, in_tasks=True)
     return found.select("itemset", F.round(F.col("freq") / rate).cast("bigint").alias("est_freq"))
 
 

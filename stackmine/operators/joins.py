@@ -11,7 +11,7 @@ from stackmine.sources.scratch import materialize
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows``, in which a key may be hot, to ``lookup``, whose keys are never null.
+    """Equi-join ``rows``, in which a key may be hot, to ``lookup``. A null key matches a null key.
 
     Adaptive execution broadcasts a side that it measures as small and otherwise splits the hot
     partitions, but it can only split a join that has both shuffles to itself. A plain equi-join

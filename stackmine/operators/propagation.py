@@ -1,8 +1,8 @@
 """Whole-graph measures that pass one value per node along the edges, so no closure is ever stored.
 
 ``nodes`` holds ``node`` and ``edges`` holds distinct ``(src, dst)`` rows without loops. Both are read
-many times and should be materialized. Node ids are longs in no meaningful order, which is what
-makes the searches for a smallest id converge quickly.
+many times and should be materialized. Node ids are non-negative longs in no meaningful order, which
+is what makes the searches for a smallest id converge quickly.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.joins import skew_join
 from stackmine.sources.scratch import materialize
 
 _STEPS_PER_PASS = 6
@@ -23,7 +23,7 @@ def _unchanged(value: Column) -> Column:
     return value
 
 
-def _settle(
+def settle(
     values: DataFrame,
     edges: DataFrame,
     merge: Transform,
@@ -52,130 +52,41 @@ def _settle(
             values = shortcut(values.drop("changed"))
 
 
-def _endpoints(edges: DataFrame) -> DataFrame:
-    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
-def _with_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``src_value`` and ``dst_value`` from ``(node, value)`` rows."""
-    values = values.select("node", "value")
-    return skew_join(skew_join(edges, values.toDF("src", "src_value"), "src"), values.toDF("dst", "dst_value"), "dst")
-
-
-def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges between different groups, given each node's group as its ``value``."""
-    between = _with_ends(edges, groups).where(F.col("src_value") != F.col("dst_value"))
-    return between.select(F.col("src_value").alias("src"), F.col("dst_value").alias("dst")).distinct()
-
-
-def _smallest_relatives(edges: DataFrame) -> DataFrame:
-    """For each node, ``value`` is the smallest id ``below`` it and the smallest ``above`` it, itself included."""
-
-    def copy(node: str, is_reversed: bool) -> Column:
-        return F.struct(F.col(node).alias("id"), F.lit(is_reversed).alias("is_reversed"))
-
-    def follow_labels(labels: DataFrame) -> DataFrame:
-        pointers = labels.select("node", F.col("node").withField("id", F.col("value")).alias("label"))
-        return skew_join(pointers, labels.toDF("label", "value"), "label").drop("label")
-
-    # The graph and its reverse are searched as one, which halves the number of steps.
-    forward = edges.select(copy("src", False).alias("src"), copy("dst", False).alias("dst"))
-    both = forward.union(edges.select(copy("dst", True), copy("src", True)))
-    start = materialize(_endpoints(both).withColumn("value", F.col("node.id")))
-    labels = _settle(start, both, F.min, shortcut=follow_labels)
-    is_reversed = F.col("node.is_reversed")
-    below, above = (F.min(F.when(side, F.col("value"))) for side in (~is_reversed, is_reversed))
-    return labels.groupBy(F.col("node.id").alias("node")).agg(F.struct(below.alias("below"), above.alias("above")).alias("value"))
-
-
-def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, component)``: nodes that reach each other share a component, named after one of them.
-
-    A node whose smallest descendant is also its smallest ancestor lies on a cycle with that node. An
-    edge whose ends disagree on either lies on no cycle. Each pass settles the first kind, removes
-    the second, and goes on with what is left.
-    """
-    found = [nodes.select("node", F.col("node").alias("component"))]
-    while True:
-        # An edge on a cycle has another before it and another after it.
-        entered = skew_join(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-        edges = materialize(skew_join(entered, edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"))
-        if edges.isEmpty():
-            return union_all(found).groupBy("node").agg(F.min("component").alias("component"))
-        relatives = _smallest_relatives(edges)
-        is_settled = F.col("value.below") == F.col("value.above")
-        found.append(relatives.where(is_settled).select("node", F.col("value.below").alias("component")))
-        undecided = _with_ends(edges, relatives.where(~is_settled)).where(F.col("src_value") == F.col("dst_value"))
-        edges = materialize(undecided.select("src", "dst"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes on an edge, whatever its direction.
-
-    Each pass merges every node into the neighbour that draws the lowest random number. The graph
-    shrinks by a constant factor each time, so even a long chain takes few passes.
-    """
-    members = _endpoints(edges).withColumn("component", F.col("node"))
-    draw = 0
-    while not edges.isEmpty():
-        draw += 1
-        lot = F.xxhash64("candidate", F.lit(draw))
-        ends = F.explode(F.array("src", "dst"))
-        candidates = edges.withColumn("node", ends).withColumn("candidate", ends)
-        leaders = materialize(candidates.groupBy("node").agg(F.min_by("candidate", lot).alias("value")))
-        moved = skew_join(members, leaders.toDF("component", "leader"), "component", "left")
-        members = materialize(moved.select("node", F.coalesce("leader", "component").alias("component")))
-        edges = materialize(_contract(edges, leaders))
-    return members
-
-
-def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, layer)``: the length of the longest path that leaves the node's strong component."""
-
-    def path(length: Column, end: Column) -> Column:
-        return F.struct(length.alias("length"), end.alias("end"))
-
-    def join_paths(paths: DataFrame) -> DataFrame:
-        joined = skew_join(paths.select("node", "value.*"), paths.toDF("end", "onward"), "end")
-        return joined.select("node", path(F.col("length") + F.col("onward.length"), F.col("onward.end")).alias("value"))
-
-    components = materialize(strong_components(nodes, edges))
-    between = materialize(_contract(edges, components.toDF("node", "value")))
-    start = components.where(F.col("node") == F.col("component")).select("node", path(F.lit(0), F.col("node")).alias("value"))
-    longest = _settle(
-        start,
-        between,
-        F.max,
-        carry=lambda onward: path(onward["length"] + 1, onward["end"]),
-        measure=lambda best: best["length"],
-        shortcut=join_paths,
-    )
-    by_component = longest.select(F.col("node").alias("component"), F.col("value.length").alias("layer"))
-    return skew_join(components, by_component, "component").drop("component")
-
-
 def approx_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, est_size)``: about how many nodes each one reaches, itself included.
 
     Each node keeps a HyperLogLog sketch of at most two kilobytes, with a standard error of 2.3%.
     """
     own = nodes.groupBy("node").agg(F.hll_sketch_agg("node", _SKETCH_LOG2_BUCKETS).alias("value"))
-    sketches = _settle(materialize(own), edges, F.hll_union_agg, measure=F.hll_sketch_estimate)
+    sketches = settle(materialize(own), edges, F.hll_union_agg, measure=F.hll_sketch_estimate)
     return sketches.select("node", F.hll_sketch_estimate("value").alias("est_size"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(node, score)``. The score of nodes without edges is shared out evenly, so the scores sum to 1."""
-    n_nodes = max(nodes.count(), 1)
+    """``(node, score)``. The score of nodes without edges is shared out evenly, so the scores sum to 1.
+
+    The even share is kept as the score of one extra node, the null one. It links to every node, and
+    whatever flows into a node without edges also flows into it. No iteration then has to wait for a
+    global sum, so several run between two writes.
+    """
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
     nodes = materialize(nodes.select("node").join(degrees, "node", "left"))
-    score, degree = F.col("score"), F.col("degree")
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    for _ in range(iterations):
-        stranded = scores.where(degree.isNull()).agg(F.coalesce(F.sum(score), F.lit(0.0))).scalar()
-        evenly = nodes.withColumn("score", (1 - damping + damping * stranded) / n_nodes)
-        shares = scores.select(F.col("node").alias("src"), (damping * score / degree).alias("score"))
-        received = skew_join(edges, shares, "src").select(F.col("dst").alias("node"), score)
-        totals = evenly.unionByName(received, allowMissingColumns=True).groupBy("node")
-        scores = materialize(totals.agg(F.max(degree).alias("degree"), F.sum(score).alias("score")))
-    return scores.select("node", "score")
+    n_nodes, n_linking = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count("degree")).first()
+    pool, weight, base = F.lit(None).cast("bigint"), F.col("weight"), (1 - damping) / n_nodes
+
+    direct = skew_join(edges, nodes.toDF("src", "degree"), "src").select("src", "dst", (damping / F.col("degree")).alias("weight"))
+    direct = direct.union(nodes.select(pool, "node", F.lit(1.0)))
+    stranded = skew_join(direct, nodes.where(F.isnull("degree")).toDF("dst", "degree"), "dst", "left_semi")
+    one_row = nodes.sparkSession.range(0, 1, 1, 1)
+    # The weightless loop keeps the extra node alive in a graph where every node has an edge.
+    pooled = stranded.select("src", pool, weight * damping / n_nodes).union(one_row.select(pool, pool, F.lit(0.0)))
+    links = materialize(direct.union(pooled))
+
+    first_share = base + damping * (1 - n_linking / n_nodes) / n_nodes
+    scores = nodes.select("node", F.lit(1 / n_nodes)).union(one_row.select(pool, F.lit(first_share)))
+    new_score = F.sum(F.col("score") * weight) + F.when(F.isnull("dst"), base).otherwise(0)
+    for iteration in range(1, iterations + 1):
+        scores = skew_join(links, scores.toDF("src", "score"), "src").groupBy("dst").agg(new_score.alias("score"))
+        if iteration % _STEPS_PER_PASS == 0:
+            scores = materialize(scores)
+    return scores.toDF("node", "score").where(F.isnotnull("node"))

@@ -6,7 +6,7 @@ The itemsets given to these operators must be complete, subsets included, and ar
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.operators.baskets import (
@@ -26,14 +26,15 @@ DEFAULT_CONFIDENCE = 0.7
 
 def _confident_splits(itemsets: DataFrame, splits: DataFrame, min_confidence: float) -> DataFrame:
     """Score the rows of ``splits``, which are itemsets with a chosen ``consequent``."""
-    antecedents = itemsets.select(F.col("itemset").alias("antecedent"), F.col("freq").alias("antecedent_freq"))
-    consequents = itemsets.select(F.col("itemset").alias("consequent"), F.col("support").alias("consequent_support"))
+    antecedents = itemsets.select("itemset", "freq").toDF("antecedent", "antecedent_freq")
+    consequents = antecedents.toDF("consequent", "consequent_freq")
     confident = (
         skew_join(splits.withColumn("antecedent", F.array_except("itemset", "consequent")), antecedents, "antecedent")
         .withColumn("confidence", F.col("freq") / F.col("antecedent_freq"))
         .where(F.col("confidence") >= min_confidence)
     )
-    lift = F.col("confidence") / F.col("consequent_support")
+    n_baskets = F.rint(F.col("freq") / F.col("support"))
+    lift = F.col("confidence") * n_baskets / F.col("consequent_freq")
     return skew_join(confident, consequents, "consequent").select(
         "antecedent", "consequent", "freq", "support", "confidence", lift.alias("lift")
     )
@@ -97,7 +98,7 @@ def rule_holdout_accuracy(
     min_confidence: float = DEFAULT_CONFIDENCE,
 ) -> DataFrame:
     """Mine rules from the baskets logged before ``cutoff`` and measure their confidence on the rest."""
-    is_training: Column = F.col("logged_at") < F.lit(cutoff)
+    is_training = F.col("logged_at") < F.lit(cutoff)
     itemsets = materialize(frequent_itemsets(to_sets(baskets.where(is_training)), threshold))
     rules = materialize(association_rules(itemsets, min_confidence).select("antecedent", "consequent", "confidence"))
     return score_rules(rules, to_sets(baskets.where(~is_training))).select(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.names import PACKAGE, package_label
-from stackmine.operators import propagation
+from stackmine.operators import components, propagation
 from stackmine.operators.graph import DST, SRC, distinct_packages
 from stackmine.operators.joins import skew_join
 from stackmine.sources.scratch import materialize
@@ -24,32 +24,32 @@ class Topology:
     @classmethod
     def build(cls, packages: DataFrame, edges: DataFrame) -> Topology:
         """``edges`` holds one row per ordered pair of different packages."""
-        # The hash of one long is a permutation: it scrambles the order of the ids and cannot collide.
-        nodes = materialize(distinct_packages(packages).select(F.xxhash64("canonical_id").alias("node"), *PACKAGE))
+        shuffled = distinct_packages(packages).sortWithinPartitions(F.xxhash64(*PACKAGE))
+        nodes = materialize(shuffled.select(F.monotonically_increasing_id().alias("node"), *PACKAGE))
         with_ids = skew_join(skew_join(edges, nodes.toDF("src", *SRC), SRC), nodes.toDF("dst", *DST), DST)
         return cls(nodes, materialize(with_ids.select("src", "dst")))
 
     def _named(self, values: DataFrame) -> DataFrame:
         return self.nodes.join(values, "node").drop("node")
 
-    def _groups(self, components: DataFrame, kind: str) -> DataFrame:
+    def _groups(self, assigned: DataFrame, kind: str) -> DataFrame:
         """The members of components of two or more, with the smallest label and the size of each."""
-        members = materialize(self._named(components))
+        members = materialize(self._named(assigned))
         group_id, size = F.min(package_label()).alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
         groups = members.groupBy("component").agg(group_id, size).where(F.col(f"{kind}_size") > 1)
         return skew_join(members, groups, "component").drop("component")
 
     def cycles(self) -> DataFrame:
         """``(pkg_system, pkg_key, cycle_id, cycle_size)`` for the packages that depend on each other."""
-        return self._groups(propagation.strong_components(self.nodes, self.edges), "cycle")
+        return self._groups(components.strong_components(self.nodes, self.edges), "cycle")
 
     def families(self) -> DataFrame:
         """``(pkg_system, pkg_key, family_id, family_size)`` for the packages that edges tie in any direction."""
-        return self._groups(propagation.connected_components(self.edges), "family")
+        return self._groups(components.connected_components(self.edges), "family")
 
     def layers(self) -> DataFrame:
         """``(pkg_system, pkg_key, layer)``. A layer needs only lower layers, apart from cycles within it."""
-        return self._named(propagation.layers(self.nodes, self.edges))
+        return self._named(components.layers(self.nodes, self.edges))
 
     def ranks(self, iterations: int = 20) -> DataFrame:
         """``(pkg_system, pkg_key, score)``: PageRank, flowing from a package to its dependencies."""

@@ -33,19 +33,22 @@ def _fits_broadcast(edges: DataFrame) -> bool:
 
 
 def _advance(frontier: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None) -> DataFrame:
-    """Everything within one pass of the frontier, with ``hops`` counted from the frontier."""
-    node, hops, dst = F.col("node"), F.col("hops"), F.col("dst")
-    stay, move, best = [node, hops], [dst.alias("node"), (hops + 1).alias("hops")], [F.min(hops).alias("hops")]
+    """Everything within one pass of the frontier, with its ``age``: how many hops ago it was first found.
+
+    Counting backwards makes every hop the same code, which Spark then compiles once.
+    """
+    node, age, dst = F.col("node"), F.col("age"), F.col("dst")
+    stay, move, best = [node, (age + 1).alias("age")], [dst.alias("node"), F.lit(0).alias("age")], [F.max(age).alias("age")]
     if label:
         stay.append(F.col("path"))
         move.append(F.array_append("path", label(dst)).alias("path"))
-        best.append(F.min(F.struct(hops, "path"))["path"].alias("path"))
+        best.append(F.min(F.struct(-age, "path"))["path"].alias("path"))
     stay_and_move = F.inline(F.array(F.struct(*stay), F.struct(*move)))
-    leaves_node, is_found = node.eqNullSafe(F.col("src")), node.isNotNull()
+    leaves_new_node, is_found = node.eqNullSafe(F.col("src")) & (age == 0), node.isNotNull()
 
-    state = frontier.withColumn("hops", F.lit(0))
-    for hop in range(_HOPS_PER_PASS):
-        stepped = state.join(edges, leaves_node & (hops == hop), "left").select("root", stay_and_move)
+    state = frontier.withColumn("age", F.lit(0))
+    for _ in range(_HOPS_PER_PASS):
+        stepped = state.join(edges, leaves_new_node, "left").select("root", stay_and_move)
         state = stepped.where(is_found).groupBy("root", "node").agg(*best)
     return state
 
@@ -63,22 +66,25 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
     edges = F.broadcast(edges.select("src", "dst")) if is_small else edges.select("src", "dst")
     tasks = task_count(roots.sparkSession)
 
-    frontier = roots.select("root").distinct().withColumn("node", F.col("root"))
+    def by_root(rows: DataFrame) -> DataFrame:
+        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
+        return rows.repartition(tasks, "root") if is_small else rows
+
+    frontier = by_root(roots.select("root", F.col("root").alias("node")).distinct())
     if label:
         frontier = frontier.withColumn("path", F.array(label(F.col("root"))))
     passes: list[DataFrame] = []
     radius = 0
     while True:
-        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
-        found = _advance(frontier.repartition(tasks, "root") if is_small else frontier, edges, label)
+        radius += _HOPS_PER_PASS
+        found = _advance(frontier, edges, label).withColumn("hops", radius - F.col("age")).drop("age")
         if passes:
             found = found.join(union_all(passes), ["root", "node"], "left_anti")
-        found = materialize(found.withColumn("hops", F.col("hops") + radius))
-        passes.append(found)
-        radius += _HOPS_PER_PASS
-        frontier = found.where(F.col("hops") == radius)
-        if frontier.isEmpty():
+        passes.append(materialize(found))
+        farthest = passes[-1].where(F.col("hops") == radius)
+        if farthest.isEmpty():
             return union_all(passes)
+        frontier = by_root(farthest)
         if len(passes) == _MAX_OPEN_PASSES:
             passes = [materialize(union_all(passes))]
 
@@ -125,8 +131,8 @@ def depth_first_tours(edges: DataFrame) -> DataFrame:
     """
     walk_type = edges.schema["walk"].dataType.simpleString()
     schema = f"walk {walk_type}, step int, node string, depth int, after int, until int"
-    by_walk = edges.select("walk", "start", "src", "ordinal", "dst").repartition("walk").sortWithinPartitions("walk")
-    return by_walk.mapInPandas(_tours, schema)
+    by_walk = edges.select("walk", "start", "src", "ordinal", "dst").repartition(task_count(edges.sparkSession), "walk")
+    return by_walk.sortWithinPartitions("walk").mapInPandas(_tours, schema)
 
 
 def edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from stackmine.operators.graph import PackageGraph
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.plans.association_graph import rules_to_graph
 from stackmine.plans.extraction import extract_baskets
-from stackmine.plans.inference import Inference, Knowledge
+from stackmine.plans.inference import Inference
+from stackmine.plans.knowledge import Dependencies, Knowledge
 from stackmine.sources.folders import Folder
 from stackmine.sources.rule_files import write_rules_json
 from stackmine.sources.tables import Tables
@@ -37,8 +38,8 @@ def corpus_to_dockerfiles(
     write_rules_json(rules.select(*sides, "freq", "support", "confidence", "lift"), (out / "rules_json").path)
     mined = rules_to_graph(rules, (out / "graph").path)
 
-    resources = PackageGraph(*map(tables.read, ("packages", "package_versions", "resource_links")), mined.associations.limit(0))
     associated = graph.keyed_associations(mined.packages, mined.associations)
-    knowledge = Knowledge.of(resources, tables.read("registry_log"), tables.read("stdlib_modules"), associated)
-    inference = Inference(tables.read("projects"), tables.read_spread("source_files"), knowledge, out / "inference")
+    knowledge = Knowledge.load(tables, Dependencies(PackageGraph.load(tables), associated))
+    projects, source_files = tables.read("projects"), tables.read_spread("source_files")
+    inference = Inference.start(projects, source_files, knowledge, out / "inference")
     return (out / "dockerfiles").table(lambda: rendering.render_dockerfiles(inference.plans, image))

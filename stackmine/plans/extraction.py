@@ -8,6 +8,7 @@ from stackmine.functions.dates import utc_month
 from stackmine.functions.names import token_of
 from stackmine.operators import crawl, extraction, includes
 from stackmine.operators.extraction import DOCKERFILE, REQUIREMENTS
+from stackmine.plans.concurrency import concurrently
 from stackmine.sources.basket_files import read_baskets, write_baskets
 from stackmine.sources.corpus import read_corpus
 from stackmine.sources.folders import Folder
@@ -23,7 +24,7 @@ def extract_file_baskets(
     ``corpus`` is a table of files or a root of numbered folders. Includes are not expanded.
     """
     files = read_corpus(spark, corpus) if isinstance(corpus, str) else corpus
-    baskets = extraction.file_baskets(extraction.of_type(files, ftype), lenient)
+    baskets = extraction.file_baskets(files, ftype, lenient)
     write_baskets(baskets.withColumnRenamed("file_id", "basket_id"), output)
     return read_baskets(spark, output).select(F.col("basket_id").alias("file_id"), "tokens")
 
@@ -43,10 +44,15 @@ def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient
 
     def own_baskets(ftype: str) -> DataFrame:
         stage = out / f"{ftype.lower()}_baskets"
-        return stage.table(lambda: includes.parse_corpus(extraction.of_type(files, ftype), ["ftype"], lenient))
-
-    parsed = own_baskets(DOCKERFILE).unionByName(own_baskets(REQUIREMENTS))
-    fetched = (out / "fetched_files").table(lambda: includes.parse_fetched(crawl.current_contents(fetch_log)))
+        return stage.table(lambda: includes.parse_corpus(files, ["ftype"], lenient, ftype))
+
+    dockerfiles, requirements, fetched = concurrently(
+        out.spark,
+        lambda: own_baskets(DOCKERFILE),
+        lambda: own_baskets(REQUIREMENTS),
+        lambda: (out / "fetched_files").table(lambda: includes.parse_fetched(crawl.current_contents(fetch_log))),
+    )
+    parsed = dockerfiles.unionByName(requirements)
     visits = (out / "include_visits").table(lambda: includes.include_visits(parsed, fetched))
     (out / "broken_includes").table(lambda: includes.broken_includes(visits, fetched))
     baskets = (out / "baskets").table(lambda: includes.expanded_baskets(includes.expand(parsed, fetched, visits)))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,94 +10,60 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.names import PACKAGE
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
-from stackmine.operators import closure, graph, python_sources, registry, rendering, resolution
-from stackmine.operators.graph import PackageGraph
+from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
+from stackmine.plans.concurrency import concurrently
+from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
-from stackmine.sources.scratch import materialize, scratch_path
-from stackmine.sources.tables import Tables
+from stackmine.sources.scratch import scratch_folder
 
 ANSWER_SCHEMA = "project_id bigint, out_format string, error string, output_text string"
 
 
 @dataclass(frozen=True)
-class Knowledge:
-    """Everything that inference knows apart from the projects themselves."""
-
-    stdlib: DataFrame
-    index: DataFrame
-    edges: DataFrame
-    snapshot: DataFrame
-
-    @classmethod
-    def of(
-        cls, package_graph: PackageGraph, registry_log: DataFrame, stdlib: DataFrame, associated: DataFrame | None = None
-    ) -> Knowledge:
-        """``associated`` replaces the graph's own association edges."""
-        edges = graph.dependency_edges(package_graph, associated=associated)
-        return cls(stdlib, resolution.module_index(package_graph), edges, registry.registry_snapshot(registry_log))
-
-    @classmethod
-    def load(cls, tables: Tables, only_strong: bool = False) -> Knowledge:
-        """With ``only_strong``, associations count only if they are confident and their lift stands out."""
-        package_graph = PackageGraph.load(tables)
-        if only_strong:
-            package_graph = replace(package_graph, associations=graph.strong_associations(package_graph.associations))
-        return cls.of(package_graph, tables.read("registry_log"), tables.read("stdlib_modules"))
-
-    def materialized(self) -> Knowledge:
-        """Computed once, for use by many inferences."""
-        return Knowledge(self.stdlib, materialize(self.index), materialize(self.edges), materialize(self.snapshot))
-
-
 class Planner:
     """From accepted ``requests`` and their ``imports`` to install plans.
 
-    Each stage that is read more than once is written to ``folder`` when it is first needed, and is
-    taken from there if it exists already. The default is a scratch folder.
+    The stages that are read more than once are written to ``folder`` when they are first needed, and
+    are taken from there if they exist already.
     """
 
-    def __init__(
-        self,
-        requests: DataFrame,
-        imports: DataFrame,
-        knowledge: Knowledge,
-        folder: Folder | None = None,
-        whole_segments: bool = False,
-    ):
-        self.requests, self.imports, self.knowledge = requests, imports, knowledge
-        self.folder = folder or Folder(requests.sparkSession, scratch_path(requests.sparkSession))
-        self._whole_segments = whole_segments
-
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return (self.folder / name).table(build)
+    requests: DataFrame
+    imports: DataFrame
+    knowledge: Knowledge
+    folder: Folder
 
     @cached_property
     def direct(self) -> DataFrame:
         """``resolution.direct_dependencies`` with each project's ``only_rules``."""
-        index, snapshot = self.knowledge.index, self.knowledge.snapshot
-        found = resolution.direct_dependencies(self.imports, index, snapshot, self._whole_segments)
-        return self._stage("direct", lambda: skew_join(found, self.requests.select("project_id", "only_rules"), "project_id"))
 
-    @cached_property
-    def routes(self) -> DataFrame:
-        return self._stage("routes", lambda: closure.route_edges(self.knowledge.edges))
+        def build() -> DataFrame:
+            index, snapshot = self.knowledge.dependencies.index, self.knowledge.snapshot
+            found = resolution.direct_dependencies(self.imports, index, snapshot, self.knowledge.whole_segments)
+            return skew_join(found, self.requests.select("project_id", "only_rules"), "project_id")
+
+        return (self.folder / "direct").table(build)
+
+    def walk_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The direct dependencies, routes and registry snapshot that the ``closure`` operators take."""
+        direct, routes = concurrently(self.folder.spark, lambda: self.direct, lambda: self.knowledge.dependencies.routes)
+        return direct, routes, self.knowledge.snapshot
 
     def closure(self) -> DataFrame:
-        return closure.dependency_closure(self.direct, self.routes, self.knowledge.snapshot)
+        return closure.dependency_closure(*self.walk_inputs())
 
     def paths(self) -> DataFrame:
-        return closure.dependency_paths(self.direct, self.routes, self.knowledge.snapshot)
+        return closure.dependency_paths(*self.walk_inputs())
 
     def _planned(self) -> DataFrame:
-        return closure.planned_packages(self.direct, self.routes, self.knowledge.snapshot)
+        return closure.planned_packages(*self.walk_inputs())
 
     def install_order(self) -> DataFrame:
         return closure.install_order(self._planned())
 
     @cached_property
     def plans(self) -> DataFrame:
-        return self._stage("plans", lambda: rendering.install_plans(self.requests, self._planned()))
+        return (self.folder / "plans").table(lambda: rendering.install_plans(self.requests, self._planned()))
 
     def install_steps(self, versions: DataFrame) -> DataFrame:
         """The steps of every plan, also pinned to ``versions (pkg_system, pkg_key, version)``."""
@@ -109,44 +74,58 @@ class Planner:
         return rendering.inference_summary(self.plans, self.imports, self.direct)
 
 
+@dataclass(frozen=True)
 class Inference(Planner):
-    """A ``Planner`` that starts from raw projects and their source files, and can answer them in full.
+    """A ``Planner`` that has the ``parsed`` files and the ``rejected`` requests too, and so can answer in full."""
 
-    Listing calls takes longer than listing imports, and only the metadata shows them. So they are
-    listed for the projects that ask for metadata, or with ``explain_all`` for every project.
-    """
+    parsed: DataFrame
+    rejected: DataFrame
 
-    def __init__(
-        self,
+    @classmethod
+    def start(
+        cls,
         projects: DataFrame,
         source_files: DataFrame,
         knowledge: Knowledge,
         folder: Folder | None = None,
-        whole_segments: bool = False,
         explain_all: bool = False,
-    ):
-        folder = folder or Folder(projects.sparkSession, scratch_path(projects.sparkSession))
-        checked = resolution.validate_requests(projects)
-        self._rejected = checked.where(F.isnotnull("error"))
+    ) -> Inference:
+        """Check the requests and parse their files, into a scratch folder unless one is given.
+
+        Listing calls takes longer than listing imports, and only the metadata shows them. So they are
+        listed for the projects that ask for metadata, or with ``explain_all`` for every project.
+        """
+        folder = folder or scratch_folder(projects.sparkSession)
+        checked, is_accepted = resolution.validate_requests(projects), F.isnull("error")
         is_explained = F.lit(explain_all) | (F.col("out_format") == "metadata")
-        accepted = checked.where(F.isnull("error")).drop("error").withColumn("is_explained", is_explained)
-        files = python_sources.project_files(accepted, source_files)
-        self._parsed = (folder / "sources").table(lambda: python_sources.parse_sources(files, F.col("is_explained")))
-        imports = python_sources.project_imports(self._parsed, knowledge.stdlib).drop("n_files")
-        super().__init__(accepted, imports, knowledge, folder, whole_segments)
+        accepted = checked.where(is_accepted).drop("error").withColumn("is_explained", is_explained)
+
+        def parse() -> DataFrame:
+            files = python_sources.project_files(accepted, source_files)
+            return python_sources.parse_sources(files, F.col("is_explained"))
+
+        parsed, *_ = concurrently(
+            folder.spark,
+            lambda: (folder / "sources").table(parse),
+            lambda: knowledge.dependencies.index,
+            lambda: knowledge.snapshot,
+        )
+        imports = python_sources.project_imports(parsed, knowledge.stdlib).drop("n_files")
+        return cls(accepted, imports, knowledge, folder, parsed, checked.where(~is_accepted))
 
     def metadata(self, image: BaseImage = DEFAULT_IMAGE, plans: DataFrame | None = None) -> DataFrame:
         """``(project_id, metadata_json)`` for the explained projects, optionally only those among ``plans``."""
         plans = (self.plans if plans is None else plans).where("is_explained")
         imports, direct, parsed = (
-            skew_join(rows, plans, "project_id", "left_semi") for rows in (self.imports, self.direct, self._parsed)
+            skew_join(rows, plans, "project_id", "left_semi") for rows in (self.imports, self.direct, self.parsed)
         )
-        return rendering.render_metadata(plans, imports, direct, rendering.parse_results(parsed, self.knowledge.stdlib), image)
+        results = rendering.parse_results(parsed, self.knowledge.stdlib)
+        return rendering.render_metadata(plans, imports, direct, results, image)
 
     def failures(self) -> DataFrame:
         """``(project_id, out_format, error)`` for bad requests and for plans that need an unsupported system."""
         unsupported = self.plans.where("needs_other_system").withColumn("error", F.lit("system"))
-        return union_all(rows.select("project_id", "out_format", "error") for rows in (self._rejected, unsupported))
+        return union_all(rows.select("project_id", "out_format", "error") for rows in (self.rejected, unsupported))
 
     def outputs(self, image: BaseImage = DEFAULT_IMAGE) -> DataFrame:
         """``(project_id, out_format, output_text)`` for all other projects, each in the format it asked for."""
@@ -172,25 +151,19 @@ def check_requests(projects: DataFrame, output: str) -> DataFrame:
 
 
 def infer_environments(
-    projects: DataFrame,
-    source_files: DataFrame,
-    knowledge: Knowledge,
-    output: str,
-    image: BaseImage = DEFAULT_IMAGE,
-    whole_segments: bool = False,
+    projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, output: str, image: BaseImage = DEFAULT_IMAGE
 ) -> DataFrame:
     """Answer every project as it asks, and return ``(project_id, out_format, error, output_text)``.
 
     Each stage is a folder under ``output``, and a run that finds one there goes on after it:
 
-    - ``sources``, ``direct`` and ``routes``: the parsed files, their direct dependencies and the graph
+    - ``sources`` and ``direct``: the parsed files and each project's direct dependencies
     - ``plans``: each accepted project's packages in install order
     - ``failed``: the projects without an answer, with the reason
     - ``outputs``: the answers, in one subfolder per format
     """
     out = Folder(projects.sparkSession, output)
-    inference = Inference(projects, source_files, knowledge, out, whole_segments)
+    inference = Inference.start(projects, source_files, knowledge, out)
     failures = (out / "failed").table(inference.failures)
     (out / "outputs").publish(lambda path: inference.outputs(image).write.partitionBy("out_format").parquet(path))
-    outputs = out.spark.read.schema(ANSWER_SCHEMA).parquet((out / "outputs").path)
-    return combine_answers(failures, outputs)
+    return combine_answers(failures, out.spark.read.schema(ANSWER_SCHEMA).parquet((out / "outputs").path))

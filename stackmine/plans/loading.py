@@ -1,6 +1,7 @@
 """Load the raw graph export and the raw registry log into clean tables, setting flawed rows aside."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from stackmine.functions.render import SYSTEMS
 from stackmine.operators import registry
 from stackmine.operators.graph import PackageGraph, is_finite, keyed_nodes
 from stackmine.operators.joins import skew_join, union_all
+from stackmine.plans.concurrency import concurrently
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 
@@ -36,51 +38,41 @@ def _report(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     return totals.unpivot([], list(checks), "check_name", "n_rows")
 
 
-def _quarantined(table: str, rows: DataFrame, original: DataFrame) -> DataFrame:
-    record = F.to_json(F.struct(*original.columns))
-    return rows.where(F.isnotnull("reason")).select(F.lit(table).alias("table_name"), "reason", record.alias("record"))
+def _quarantined(table: str, checked: DataFrame, original: DataFrame) -> DataFrame:
+    record = F.to_json(F.struct(*original.columns)).alias("record")
+    return checked.where(F.isnotnull("reason")).select(F.lit(table).alias("table_name"), "reason", record)
 
 
-def load_graph(graph: PackageGraph, output: str) -> DataFrame:
-    """Write the graph as six tables in which every id resolves, and return ``(check_name, n_rows)``.
+def _clean(checked: DataFrame, original: DataFrame) -> DataFrame:
+    return checked.where(F.isnull("reason")).select(*original.columns)
 
-    The tables under ``output`` are ``packages``, ``versions``, ``resources``, ``provides``, ``needs`` and
-    ``associations``. Rows that cannot be loaded go to ``quarantine`` with their reason. The returned
-    ``report`` counts each kind of flaw in the raw tables, independently of the others.
-    """
-    out = Folder(graph.packages.sparkSession, output)
-    package_ids = graph.packages.select("package_id")
-    has_package, is_clean = F.col("has_package"), F.isnull("reason")
-
-    versions = _flag_present(graph.versions, "package_id", package_ids, "has_package")
-    versions = materialize(versions.withColumn("reason", F.when(~has_package, "orphan_version")))
-
-    is_bad_link = ~F.col("link_type").isin(*_LINK_TYPES) | (F.coalesce("resource_name", F.lit("")) == "")
-    link_reason = (
-        F.when(has_package.isNull(), "orphan_link")
-        .when(is_bad_link, "bad_link")
-        .when(~has_package, "link_of_orphan_version")
+
+def _check_versions(graph: PackageGraph) -> DataFrame:
+    versions = _flag_present(graph.versions, "package_id", graph.packages.select("package_id"), "has_package")
+    return versions.withColumn("reason", F.when(~F.col("has_package"), "orphan_version"))
+
+
+def _check_links(links: DataFrame, versions: DataFrame) -> DataFrame:
+    """The distinct links, with their number of ``copies``."""
+    distinct = links.groupBy(*links.columns).agg(F.count("*").alias("copies"))
+    is_bad = ~F.col("link_type").isin(*_LINK_TYPES) | (F.coalesce("resource_name", F.lit("")) == "")
+    is_orphan = F.isnull("has_package")
+    reason = (
+        F.when(is_orphan, "orphan_link").when(is_bad, "bad_link").when(~F.col("has_package"), "link_of_orphan_version")
     )
-    links = graph.links.groupBy(*graph.links.columns).agg(F.count("*").alias("copies"))
-    links = skew_join(links, versions.select("version_id", has_package), "version_id", "left")
-    links = materialize(links.withColumn("reason", link_reason))
-
-    associations = _flag_present(graph.associations, "src_id", package_ids, "has_src")
-    associations = _flag_present(associations, "dst_id", package_ids, "has_dst")
-    associations = associations.withColumn("reason", F.when(~(F.col("has_src") & F.col("has_dst")), "orphan_association"))
-
-    checked = {
-        "package_versions": (versions, graph.versions),
-        "resource_links": (links, graph.links),
-        "associations": (associations, graph.associations),
-    }
-    (out / "quarantine").publish(union_all(_quarantined(table, *rows) for table, rows in checked.items()).write.parquet)
-    (out / "packages").publish(keyed_nodes(graph.packages).write.parquet)
-    (out / "versions").publish(versions.where(is_clean).select(*graph.versions.columns).write.parquet)
-    (out / "associations").publish(associations.where(is_clean).select(*graph.associations.columns).write.parquet)
-    _write_links(links.where(is_clean), out)
+    with_version = skew_join(distinct, versions.select("version_id", "has_package"), "version_id", "left")
+    return with_version.withColumns({"is_orphan": is_orphan, "is_bad": is_bad, "reason": reason})
+
 
-    nodes = _flag_present(keyed_nodes(graph.packages), "package_id", graph.versions.select("package_id").distinct(), "has_version")
+def _check_associations(associations: DataFrame, packages: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        associations = _flag_present(associations, f"{end}_id", packages.select("package_id"), f"has_{end}")
+    return associations.withColumn("reason", F.when(~(F.col("has_src") & F.col("has_dst")), "orphan_association"))
+
+
+def _count_flaws(graph: PackageGraph, versions: DataFrame, links: DataFrame, associations: DataFrame) -> DataFrame:
+    versioned = graph.versions.select("package_id").distinct()
+    nodes = _flag_present(keyed_nodes(graph.packages), "package_id", versioned, "has_version")
     copies, lift = F.col("copies"), F.col("lift")
     is_measured = F.col("confidence").between(0, 1) & is_finite(lift) & (lift >= 0)
     node_checks = {
@@ -89,8 +81,8 @@ def load_graph(graph: PackageGraph, output: str) -> DataFrame:
         "package_without_version": F.count_if(~F.col("has_version")),
     }
     link_checks = {
-        "orphan_link": F.sum(F.when(has_package.isNull(), copies)),
-        "bad_link": F.sum(F.when(is_bad_link, copies)),
+        "orphan_link": F.sum(F.when(F.col("is_orphan"), copies)),
+        "bad_link": F.sum(F.when(F.col("is_bad"), copies)),
         "repeated_link": F.sum(copies - 1),
     }
     association_checks = {
@@ -98,18 +90,49 @@ def load_graph(graph: PackageGraph, output: str) -> DataFrame:
         "self_association": F.count_if(F.col("src_id") == F.col("dst_id")),
         "bad_measure": F.count("*") - F.count_if(is_measured),
     }
-    reports = [
-        _report(nodes, node_checks),
-        _report(versions, {"orphan_version": F.count("reason")}),
-        _report(links, link_checks),
-        _report(associations, association_checks),
-    ]
-    return (out / "report").table(lambda: union_all(reports))
+    return union_all(
+        [
+            _report(nodes, node_checks),
+            _report(versions, {"orphan_version": F.count("reason")}),
+            _report(links, link_checks),
+            _report(associations, association_checks),
+        ]
+    )
 
 
 def _write_links(links: DataFrame, out: Folder) -> None:
-    names = links.select("resource_name").distinct()
-    resources = (out / "resources").table(lambda: names.select(F.monotonically_increasing_id().alias("resource_id"), "*"))
+    numbered = links.select("resource_name").distinct().withColumn("resource_id", F.monotonically_increasing_id())
+    resources = (out / "resources").table(lambda: numbered)
     for link_type in _LINK_TYPES:
         typed = skew_join(links.where(F.col("link_type") == link_type), resources, "resource_name")
         (out / link_type).publish(typed.select("version_id", "resource_id").write.parquet)
+
+
+def load_graph(graph: PackageGraph, associations: DataFrame, output: str) -> DataFrame:
+    """Write the graph as six tables in which every id resolves, and return ``(check_name, n_rows)``.
+
+    The tables under ``output`` are ``packages``, ``versions``, ``resources``, ``provides``, ``needs`` and
+    ``associations``. Rows that cannot be loaded go to ``quarantine`` with their reason. The returned
+    ``report`` counts each kind of flaw in the raw tables, independently of the others.
+    """
+    out = Folder(associations.sparkSession, output)
+    versions, edges = _check_versions(graph), _check_associations(associations, graph.packages)
+    links = materialize(_check_links(graph.links, versions))
+    flawed = [
+        _quarantined("package_versions", versions, graph.versions),
+        _quarantined("resource_links", links, graph.links),
+        _quarantined("associations", edges, associations),
+    ]
+    tables = {
+        "packages": keyed_nodes(graph.packages),
+        "versions": _clean(versions, graph.versions),
+        "associations": _clean(edges, associations),
+        "quarantine": union_all(flawed),
+    }
+    report, *_ = concurrently(
+        out.spark,
+        lambda: (out / "report").table(lambda: _count_flaws(graph, versions, links, edges)),
+        lambda: _write_links(_clean(links, graph.links), out),
+        *(partial((out / name).publish, rows.write.parquet) for name, rows in tables.items()),
+    )
+    return report

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stackmine.functions import render
 from stackmine.functions.names import package_label
 from stackmine.functions.text import or_empty
-from stackmine.plans.inference import Inference, Knowledge, Planner
+from stackmine.plans.inference import Inference, Planner
+from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import materialize, scratch_folder
 from stackmine.sources.stores import UpsertTable
 
 _REQUEST = ["project_id", "only_rules", "imports"]
@@ -29,7 +30,7 @@ class PlanStore:
 
     def add(self, projects: DataFrame, source_files: DataFrame, knowledge: Knowledge) -> None:
         """Infer and store the plans of the accepted projects, replacing any that they have."""
-        inference = Inference(projects, source_files, knowledge)
+        inference = Inference.start(projects, source_files, knowledge)
         imports = inference.imports.groupBy("project_id").agg(F.sort_array(F.collect_list("module_name")).alias("imports"))
         plans = inference.plans.join(imports, "project_id", "left").withColumn("imports", or_empty("imports"))
         self._table.upsert(self._table.next_number(), _as_stored(plans))
@@ -41,7 +42,7 @@ class PlanStore:
         """
         stored = self.read()
         imports = stored.select("project_id", F.explode("imports").alias("module_name"))
-        current = _as_stored(Planner(stored.select(*_REQUEST), imports, knowledge).plans)
+        current = _as_stored(Planner(stored.select(*_REQUEST), imports, knowledge, scratch_folder(stored.sparkSession)).plans)
         old = stored.select("project_id", "packages", "install_commands").toDF("project_id", "old_packages", "old_commands")
         commands_differ = F.col("install_commands") != F.col("old_commands")
         changed = materialize(current.join(old, "project_id").where(commands_differ | (F.col("packages") != F.col("old_packages"))))

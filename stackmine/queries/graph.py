@@ -8,6 +8,7 @@ from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import EDGE, PackageGraph
 from stackmine.operators.topology import Topology
 from stackmine.plans import association_graph, loading
+from stackmine.plans.knowledge import Dependencies
 from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import Tables
 
@@ -17,8 +18,7 @@ def _graph(spark: SparkSession, data_dir: str) -> PackageGraph:
 
 
 def _topology(spark: SparkSession, data_dir: str) -> Topology:
-    package_graph = _graph(spark, data_dir)
-    return Topology.build(package_graph.packages, graph.dependency_edges(package_graph))
+    return Topology.build(Tables(spark, data_dir).read("packages"), dependency_edges(spark, data_dir))
 
 
 def _package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,13 @@ def _package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exported graph into clean tables, and count each kind of flaw."""
-    return loading.load_graph(_graph(spark, data_dir), scratch_path(spark))
+    associations = Tables(spark, data_dir).read("associations")
+    return loading.load_graph(_graph(spark, data_dir), associations, scratch_path(spark))
 
 
 def registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current spelling and release state of each pip package."""
-    return loading.load_registry(Tables(spark, data_dir).read("registry_log"), scratch_path(spark))
+    return loading.load_registry(Tables(spark, data_dir).read_spread("registry_log"), scratch_path(spark))
 
 
 def normalize_packages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def validate_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the graph's packages can be installed, and under which name."""
     tables = Tables(spark, data_dir)
     packages = graph.distinct_packages(tables.read("packages")).select(*PACKAGE)
-    return registry.validate_packages(packages, registry.registry_snapshot(tables.read("registry_log")))
+    return registry.validate_packages(packages, registry.registry_snapshot(tables.read_spread("registry_log")))
 
 
 def resource_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def association_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of dependency as one graph, with the origin of each edge."""
-    return graph.dependency_edges(_graph(spark, data_dir))
+    return Dependencies.load(Tables(spark, data_dir)).edges()
 
 
 def strong_associations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that read Python projects and infer what they need installed."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from stackmine.operators import graph, python_sources, registry, rendering, repo
 from stackmine.operators.graph import PackageGraph
 from stackmine.plans import end_to_end
 from stackmine.plans import inference as jobs
-from stackmine.plans.inference import Inference, Knowledge
+from stackmine.plans.inference import Inference
+from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
 from stackmine.sources import metadata_files
 from stackmine.sources.scratch import materialize, scratch_path
@@ -26,7 +28,7 @@ def _parsed(tables: Tables, with_calls: bool = False) -> DataFrame:
 def _inference(spark: SparkSession, data_dir: str, explain_all: bool = False) -> Inference:
     tables = Tables(spark, data_dir)
     projects, source_files = tables.read("projects"), tables.read_spread("source_files")
-    return Inference(projects, source_files, Knowledge.load(tables), explain_all=explain_all)
+    return Inference.start(projects, source_files, Knowledge.load(tables), explain_all=explain_all)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def unresolved_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imports that lead to no installable package, and how many projects each affects."""
     tables = Tables(spark, data_dir)
     index = resolution.module_index(PackageGraph.load(tables))
-    snapshot = registry.registry_snapshot(tables.read("registry_log"))
+    snapshot = registry.registry_snapshot(tables.read_spread("registry_log"))
     return resolution.unresolved_imports(materialize(project_imports(spark, data_dir)), index, snapshot)
 
 
@@ -156,17 +158,17 @@ def corpus_to_dockerfiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plans as of mid-February 2024, then replace those that the registry has changed since."""
     tables, store = Tables(spark, data_dir), PlanStore(spark, scratch_path(spark))
-    known_then = tables.read("registry_log").where(F.col("fetched_at") < F.lit(LAST_PLANNED_AT))
-    earlier = Knowledge.of(PackageGraph.load(tables), known_then, tables.read("stdlib_modules"))
+    today = Knowledge.load(tables)
+    earlier = replace(today, registry_log=today.registry_log.where(F.col("fetched_at") < F.lit(LAST_PLANNED_AT)))
     store.add(tables.read("projects"), tables.read_spread("source_files"), earlier)
-    return store.refresh(Knowledge.load(tables))
+    return store.refresh(today)
 
 
 def rule_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many packages each project would install under each kind of rule."""
     tables, inference = Tables(spark, data_dir), _inference(spark, data_dir)
     strong = graph.keyed_associations(tables.read("packages"), graph.strong_associations(tables.read("associations")))
-    edges, snapshot = inference.knowledge.edges, inference.knowledge.snapshot
+    edges, snapshot = inference.knowledge.dependencies.edges(), inference.knowledge.snapshot
     return reports.rule_source_comparison(inference.requests, inference.direct, edges, strong, snapshot)
 
 
@@ -184,5 +186,5 @@ def shared_environments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many packages and projects would be affected if a package broke."""
-    inference = _inference(spark, data_dir)
-    return reports.package_impact(Tables(spark, data_dir).read("packages"), inference.direct, inference.routes)
+    direct, routes, _ = _inference(spark, data_dir).walk_inputs()
+    return reports.package_impact(Tables(spark, data_dir).read("packages"), direct, routes)

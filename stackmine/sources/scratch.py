@@ -23,9 +23,13 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A folder that does not exist yet, for data that is only needed until the application ends."""
+    return TemporaryFolder(_scope.get() or _checkpoint_folder(spark)).folder / "data"
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """A path that does not exist yet, for data that is only needed until the application ends."""
-    return (TemporaryFolder(_scope.get() or _checkpoint_folder(spark)).folder / "data").path
+    return scratch_folder(spark).path
 
 
 @contextmanager

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
-from stackmine.plans.inference import ANSWER_SCHEMA, Inference, Knowledge, combine_answers
+from stackmine.plans.inference import ANSWER_SCHEMA, Inference, combine_answers
+from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import AppendTable
 from stackmine.streaming.runner import start_stream
@@ -21,10 +22,11 @@ class InferenceStream:
         self, projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, interval: str | None = None
     ) -> StreamingQuery:
         """``projects`` is a stream. The graph and the registry are prepared once when it starts."""
-        knowledge = knowledge.materialized()
+        # Made inside a batch, these tables would be removed with that batch's scratch data.
+        knowledge.prepare()
 
         def store(batch: DataFrame, number: int) -> None:
-            inference = Inference(batch, source_files, knowledge)
+            inference = Inference.start(batch, source_files, knowledge)
             self._answers.append(number, combine_answers(inference.failures(), inference.outputs(self._image)))
 
         return start_stream(projects, store, self._answers, self._output, interval)
