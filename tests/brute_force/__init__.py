@@ -3,3 +3,15 @@
 The modules mirror ``stackmine.queries``. A function named after a query takes a ``Data`` and returns
 the expected rows as tuples. Nothing here imports the library.
 """
+
+from tests.brute_force import crawl, extraction, graph, inference, mining, quality, streams
+from tests.compare import assert_same_rows, rows_of
+
+
+def check(name, data, result):
+    """Assert that ``result`` is a right answer to the query ``name``."""
+    if hasattr(quality, name):
+        getattr(quality, name)(data, rows_of(result))
+        return
+    (module,) = (module for module in (crawl, extraction, graph, inference, mining, streams) if hasattr(module, name))
+    assert_same_rows(result, getattr(module, name)(data))

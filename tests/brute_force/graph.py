@@ -8,7 +8,7 @@ from tests.brute_force import mining
 from tests.brute_force.data import grouped, label, package, pip_key
 
 
-def _record(row):
+def record_of(row):
     if row.http_status == 404:
         return None, 0
     try:
@@ -27,7 +27,7 @@ def registry(data, before=None):
     """key -> (name, n_release_files, fetched_at)"""
     rows = sorted(data.registry_log, key=lambda row: (row.fetched_at, row.lookup_id))
     rows = [row for row in rows if before is None or row.fetched_at < before]
-    return {pip_key(row.asked_name): (*record, row.fetched_at) for row in rows if (record := _record(row))}
+    return {pip_key(row.asked_name): (*record, row.fetched_at) for row in rows if (record := record_of(row))}
 
 
 def install_name(known, found):

@@ -6,6 +6,10 @@ from tests.odd_rows import ODD_ROWS
 from tests.tables import sample_dir, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables", help="a folder of input tables to check the queries on, instead of the samples")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -24,9 +28,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data(tmp_path_factory):
+def data(request, tmp_path_factory):
     """The sample tables with the odd rows added."""
-    return Data(write_tables(tmp_path_factory.mktemp("tables"), ODD_ROWS, base=sample_dir()))
+    chosen = request.config.getoption("--tables", None)
+    return Data(chosen or write_tables(tmp_path_factory.mktemp("tables"), ODD_ROWS, base=sample_dir()))
 
 
 @pytest.fixture
