@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from stackmine.plans.crawl import crawl_corpus
 from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.extraction import extract_baskets
 from stackmine.plans.inference import infer_environments
-from stackmine.plans.knowledge import Dependencies, Knowledge
+from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.loading import load_graph
 from stackmine.plans.mining import mine_rules
 from stackmine.session import build_session
@@ -40,7 +41,7 @@ def _baskets(tables: Tables, options: Options) -> DataFrame:
 
 
 def _knowledge(tables: Tables, options: Options) -> Knowledge:
-    return Knowledge.load(tables, Dependencies.load(tables, options.only_strong), options.whole_segments)
+    return replace(Knowledge.load(tables, options.only_strong), whole_segments=options.whole_segments)
 
 
 def _image(text: str) -> BaseImage:

@@ -1 +1,5 @@
-"""Column expressions. Each works on one row at a time and never shuffles."""
+"""Column expressions, from which the operators are built."""
+
+from pyspark.sql import Column
+
+ColumnOrName = Column | str

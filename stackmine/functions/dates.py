@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import ColumnOrName
+from stackmine.functions import ColumnOrName
 
 _SECONDS_PER_DAY = 86_400
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stackmine.functions import installs, shell
-from stackmine.functions.text import filter_map, find_all, flat_map, let, split_blanks, trim_blanks, without_bom
+from stackmine.functions.arrays import filter_map, flat_map, let
+from stackmine.functions.text import find_all, split_blanks, trim_blanks, without_bom
 
 _CODE_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n#][^\r\n]*+"
 _CONTINUATION = r"\\[ \t]*+(?:\n|\z)"

@@ -7,7 +7,8 @@ command with one word per line, which pairs options with their values in one lin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first, filter_map, find_all, flat_map, let, split_blanks
+from stackmine.functions.arrays import drop_first, filter_map, flat_map, let
+from stackmine.functions.text import find_all, split_blanks
 
 # apt-get subcommands, which are never taken for packages.
 APT_SUBCOMMANDS = (

@@ -7,7 +7,7 @@ included requirements file, or ``pip_vcs_URL`` for something installed from a UR
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import ColumnOrName
+from stackmine.functions import ColumnOrName
 
 PACKAGE = ["pkg_system", "pkg_key"]
 
@@ -33,7 +33,8 @@ def package_label(system: ColumnOrName = "pkg_system", key: ColumnOrName = "pkg_
 
 def token_of(mention: Column) -> Column:
     """The token of a ``struct<pkg_system, kind, mention>``."""
-    return F.concat_ws("_", mention["pkg_system"], F.when(mention["kind"] != "pkg", mention["kind"]), mention["mention"])
+    tag = F.when(mention["kind"] != "pkg", mention["kind"])
+    return F.concat_ws("_", mention["pkg_system"], tag, mention["mention"])
 
 
 def is_package_token(token: Column) -> Column:

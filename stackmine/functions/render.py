@@ -1,11 +1,12 @@
 """Turn a project's ordered ``packages``, ``array<struct<pkg_system, install_name, ...>>``, into text."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first
+from stackmine.functions.arrays import drop_first
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 
 
@@ -47,34 +48,32 @@ def _lines(lines: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
 
 
+def _by_system(package: Column, value: Callable[[PackageSystem], str | list[str]]) -> Column:
+    return F.coalesce(*(F.when(package["pkg_system"] == name, F.lit(value(SYSTEMS[name]))) for name in SYSTEMS))
+
+
 def install_steps(packages: Column) -> Column:
     """``array<struct<command, args>>``: the setup of each system in use, then one step per package."""
 
+    def set_up(name: str, system: PackageSystem) -> Column:
+        step = _step(F.lit(system.command), F.lit(list(system.setup_args)))
+        return F.when(F.array_contains(packages["pkg_system"], name), step)
+
     def install(package: Column) -> Column:
-        options = (
-            F.when(
-                package["pkg_system"] == name,
-                _step(F.lit(system.command), F.array_append(F.lit(list(system.install_args)), package["install_name"])),
-            )
-            for name, system in SYSTEMS.items()
-        )
-        return F.coalesce(*options)
-
-    setups = [
-        F.when(F.array_contains(packages["pkg_system"], name), _step(F.lit(system.command), F.lit(list(system.setup_args))))
-        for name, system in SYSTEMS.items()
-        if system.setup_args
-    ]
-    return F.concat(F.array_compact(F.array(*setups)), F.transform(packages, install))
+        command = _by_system(package, lambda system: system.command)
+        options = _by_system(package, lambda system: list(system.install_args))
+        return _step(command, F.array_append(options, package["install_name"]))
+
+    setups = F.array(*(set_up(name, system) for name, system in SYSTEMS.items() if system.setup_args))
+    return F.concat(F.array_compact(setups), F.transform(packages, install))
 
 
 def pinned(packages: Column) -> Column:
     """The packages with their ``version``, where they have one, made part of the name."""
 
     def pin(package: Column) -> Column:
-        separators = (F.when(package["pkg_system"] == name, system.version_separator) for name, system in SYSTEMS.items())
-        with_version = F.concat(package["install_name"], F.coalesce(*separators), package["version"])
-        return package.withField("install_name", F.coalesce(with_version, package["install_name"]))
+        name, separator = package["install_name"], _by_system(package, lambda system: system.version_separator)
+        return package.withField("install_name", F.coalesce(F.concat(name, separator, package["version"]), name))
 
     return F.transform(packages, pin)
 

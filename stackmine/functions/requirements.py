@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stackmine.functions import installs
-from stackmine.functions.text import find_all, flat_map, trim_blanks, without_bom
+from stackmine.functions.arrays import flat_map
+from stackmine.functions.text import find_all, trim_blanks, without_bom
 
 # A line up to its comment, environment marker or version. Long options do not match, and neither do
 # lines starting with three digits, which is how saved HTTP error pages start.

@@ -9,7 +9,8 @@ open quotes and parentheses.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first, find_all, let, split_blanks
+from stackmine.functions.arrays import drop_first, let
+from stackmine.functions.text import find_all, split_blanks
 
 _QUOTED = r"""'[^']*+'|"(?:[^"\\]++|\\.)*+"|\\.?+"""
 _WORD = rf"""(?!#)(?:[^ \t;&|()<>'"\\]++|{_QUOTED})++"""

@@ -1,35 +1,9 @@
-"""Small string and array helpers. A blank is a space or a tab, never any other white space."""
-
-from collections.abc import Callable
+"""Small string helpers. A blank is a space or a tab, never any other white space."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``.
-
-    Spark shares no work between repeated expressions inside a lambda, so a costly value that is
-    used twice there has to be bound to a lambda variable.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def flat_map(array: ColumnOrName, expand: Callable[[Column], Column]) -> Column:
-    """Concatenate the arrays that ``expand`` gives for the elements; a null one counts as empty."""
-    return F.flatten(F.array_compact(F.transform(array, expand)))
-
-
-def filter_map(array: ColumnOrName, convert: Callable[[Column], Column]) -> Column:
-    """Convert the elements and keep the results that are not null."""
-    return F.array_compact(F.transform(array, convert))
-
-
-def drop_first(array: ColumnOrName, count: Column) -> Column:
-    """The array without its first ``count`` elements."""
-    return F.slice(array, count + 1, F.size(array))
+from stackmine.functions import ColumnOrName
 
 
 def find_all(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
@@ -53,16 +27,3 @@ def without_bom(text: Column) -> Column:
 def decode_utf8(data: Column) -> Column:
     """Bytes as text, or null when they are not valid UTF-8."""
     return F.try_validate_utf8(data.cast("string"))
-
-
-def or_empty(array: ColumnOrName) -> Column:
-    """An empty array in place of a null one."""
-    return F.coalesce(array, F.array())
-
-
-def explode_if_any(array: Column) -> Column:
-    """A generator that yields the array itself, and no row if it is null or empty.
-
-    Filtering on a computed array instead would push a second copy of its expression into the scan.
-    """
-    return F.explode(F.filter(F.array(array), lambda items: F.size(items) > 0))

@@ -18,9 +18,11 @@ from stackmine.models.holdout import is_test_basket
 from stackmine.operators.baskets import occurrences_by_id
 from stackmine.operators.joins import skew_join
 from stackmine.sources.scratch import materialize
+from stackmine.sources.stores import empty_table
 
 # Baskets of average behaviour added to every token's own, so that rare tokens say little.
 _SMOOTHING = 2.0
+_RIDGE_PENALTY = 1e-4
 _FEATURES = ["prior", "lowest", "mean", "highest", "agreement"]
 _RESULT = "basket_id bigint, apt_token string, is_installed boolean, probability double"
 
@@ -29,18 +31,19 @@ def _is_from(system: str) -> Column:
     return F.col("token").startswith(f"{system}_")
 
 
-def _with_labels(pip_rows: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Repeat each row for every label, as ``apt_token`` with its ``prior``."""
+def _evidence(pip_rows: DataFrame, counts: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """Each row once per label ``apt_token``, with its token's ``n_baskets`` and the label's ``hits`` among them."""
     labels = (F.struct(F.lit(token).alias("apt_token"), F.lit(prior).alias("prior")) for token, prior in priors.items())
-    return pip_rows.select("*", F.inline(F.array(*labels)))
+    rows = skew_join(pip_rows, counts, "token", "left").select("*", F.inline(F.array(*labels)))
+    return rows.withColumn("hits", F.col("hits")[F.col("apt_token")]).fillna(0, ["hits", "n_baskets"])
 
 
-def _features(estimates: DataFrame, hits: Column, total: Column, *keep: str) -> DataFrame:
-    """Summarize the smoothed shares ``hits / total`` of each basket's tokens, per label."""
-    share = (hits + _SMOOTHING * F.col("prior")) / (total + _SMOOTHING)
+def _features(evidence: DataFrame, *keep: str) -> DataFrame:
+    """Summarize, per basket and label, the smoothed shares that the basket's tokens suggest."""
+    share = (F.col("hits") + _SMOOTHING * F.col("prior")) / (F.col("n_baskets") + _SMOOTHING)
     # Whole numbers add up the same in any order, so equal baskets get equal features.
     mean = F.sum(F.floor(share * 1e6)) / F.count("*") / 1e6
-    summary = estimates.groupBy("basket_id", "apt_token", "prior", *keep).agg(
+    summary = evidence.groupBy("basket_id", "apt_token", "prior", *keep).agg(
         F.min(share).alias("lowest"), mean.alias("mean"), F.max(share).alias("highest")
     )
     summary = summary.withColumn("agreement", F.col("mean") * F.col("highest"))
@@ -58,21 +61,22 @@ class AptNeedsModel:
     @classmethod
     def fit(cls, pip_rows: DataFrame, priors: dict[str, float]) -> AptNeedsModel:
         """``pip_rows`` holds distinct ``(basket_id, token)`` rows with the labels ``installed`` in the basket."""
-        hits = [part for label in priors for part in (F.lit(label), F.count_if(F.array_contains("installed", label)))]
-        counts = pip_rows.groupBy("token").agg(F.count("*").alias("n_baskets"), F.create_map(*hits).alias("hits"))
-        counts = materialize(counts)
+        per_label = F.array(*(F.count_if(F.array_contains("installed", label)) for label in priors))
+        hits = F.map_from_arrays(F.lit(list(priors)), per_label)
+        counts = materialize(pip_rows.groupBy("token").agg(F.count("*").alias("n_baskets"), hits.alias("hits")))
+
         label = F.array_contains("installed", F.col("apt_token")).cast("double")
-        estimates = _with_labels(skew_join(pip_rows, counts, "token"), priors).withColumn("label", label)
-        # Each basket is left out of its own estimates, which makes them as good as they will be on new ones.
-        examples = _features(estimates, F.col("hits")[F.col("apt_token")] - F.col("label"), F.col("n_baskets") - 1, "label")
-        return cls(priors, counts, LinearRegression(solver="normal", regParam=1e-4).fit(materialize(examples)))
+        evidence = _evidence(pip_rows, counts, priors).withColumn("label", label)
+        # Each basket is left out of its own counts, which makes them as good as they will be for new baskets.
+        of_others = evidence.withColumns({"hits": F.col("hits") - label, "n_baskets": F.col("n_baskets") - 1})
+        examples = materialize(_features(of_others, "label").select("features", "label"))
+        return cls(priors, counts, LinearRegression(solver="normal", regParam=_RIDGE_PENALTY).fit(examples))
 
     def predict(self, pip_rows: DataFrame) -> DataFrame:
         """``(basket_id, apt_token, probability)`` for distinct ``(basket_id, token)`` rows."""
-        estimates = _with_labels(skew_join(pip_rows.select("basket_id", "token"), self.counts, "token", "left"), self.priors)
-        features = _features(estimates, F.zeroifnull(F.col("hits")[F.col("apt_token")]), F.zeroifnull("n_baskets"))
+        predicted = self.regression.transform(_features(_evidence(pip_rows, self.counts, self.priors)))
         probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-        return self.regression.transform(features).select("basket_id", "apt_token", probability.alias("probability"))
+        return predicted.select("basket_id", "apt_token", probability.alias("probability"))
 
 
 def predict_held_out(baskets: DataFrame, n_labels: int = 10) -> DataFrame:
@@ -84,7 +88,7 @@ def predict_held_out(baskets: DataFrame, n_labels: int = 10) -> DataFrame:
     training = rows.where(~is_test_basket() & _is_from("apt"))
     common = training.groupBy("token").count().orderBy(F.desc("count"), "token").take(n_labels)
     if not common:
-        return baskets.sparkSession.createDataFrame([], _RESULT)
+        return empty_table(baskets.sparkSession, _RESULT)
     n_training = training.select("basket_id").distinct().count()
     priors = {token: count / n_training for token, count in common}
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import collect_sorted, or_empty
 from stackmine.functions.names import pip_key
-from stackmine.functions.text import or_empty
 from stackmine.operators.joins import best_per_key, skew_join, union_all
 from stackmine.operators.python_sources import top_module
 from stackmine.sources.scratch import materialize
@@ -45,8 +45,8 @@ def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int =
     keys = materialize(declared.select("project_id", F.explode("declared").alias("pkg_key")))
     uses = imports.select("project_id", top_module("module_name").alias("module_name")).distinct()
     uses = skew_join(uses, keys.select("project_id").distinct(), "project_id", "left_semi")
-    modules = uses.groupBy("module_name").agg(F.count("*").alias("n_projects")).where(F.col("n_projects") >= min_projects)
-    uses = materialize(skew_join(uses, modules, "module_name"))
+    modules = uses.groupBy("module_name").agg(F.count("*").alias("n_projects"))
+    uses = materialize(skew_join(uses, modules.where(F.col("n_projects") >= min_projects), "module_name"))
     key_counts = keys.groupBy("pkg_key").agg(F.count("*").alias("n_declaring"))
 
     candidates = _candidates(uses.select("module_name").distinct(), uses, keys, key_counts)
@@ -64,5 +64,5 @@ def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int =
 def with_known_providers(predicted: DataFrame, provided: DataFrame) -> DataFrame:
     """Add ``known_providers`` from the graph's ``(resource_name, pkg_key)`` rows, to score the predictions."""
     wanted = skew_join(provided.toDF("module_name", "provider"), predicted, "module_name", "left_semi")
-    known = wanted.groupBy("module_name").agg(F.sort_array(F.collect_list("provider")).alias("known_providers"))
+    known = wanted.groupBy("module_name").agg(collect_sorted("provider").alias("known_providers"))
     return predicted.join(known, "module_name", "left").withColumn("known_providers", or_empty("known_providers"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import collect_sorted, or_empty
 from stackmine.models.holdout import FOLDS, is_test_basket
 from stackmine.operators.baskets import Threshold, item_counts, occurrences_by_id, to_sets
 from stackmine.operators.joins import rank_rows, skew_join, top_per_key
@@ -31,8 +32,9 @@ class Recommender:
         rules = confident_pairs(sets, _MIN_PAIR_COUNT, _MIN_CONFIDENCE)
         # Summing these weights ranks by the chance that at least one of the rules holds.
         weight = -F.log1p(-F.col("freq") / (F.col("src_freq") + _SMOOTHING))
+        affinities = rules.select("src", "dst", weight.cast("decimal(8,6)").alias("weight"))
         popularity = rank_rows(item_counts(sets), [], [F.desc("freq"), "token"])
-        return cls(rules.select("src", "dst", weight.cast("decimal(18,9)").alias("weight")), popularity.select("token", "rank_no"))
+        return cls(affinities, popularity.select("token", "rank_no"))
 
     def suggest(self, visible: DataFrame, count: int = 5) -> DataFrame:
         """``(basket_id, suggestions)``, best first, for distinct ``(basket_id, token)`` rows."""
@@ -48,7 +50,7 @@ class Recommender:
             .join(visible, ["basket_id", "token"], "left_anti")
         )
         best = top_per_key(scored, ["basket_id"], [F.desc("score"), F.asc_nulls_last("popularity"), "token"], count)
-        in_order = F.sort_array(F.collect_list(F.struct("rank_no", "token")))
+        in_order = collect_sorted("rank_no", "token")
         return best.groupBy("basket_id").agg(in_order["token"].alias("suggestions"))
 
 
@@ -57,7 +59,7 @@ def predict_hidden_tokens(baskets: DataFrame, count: int = 5) -> DataFrame:
     model = Recommender.fit(to_sets(baskets.where(~is_test_basket())))
     tokens = rank_rows(occurrences_by_id(baskets.where(is_test_basket())).distinct(), ["basket_id"], ["token"])
     is_hidden = F.col("rank_no") - 1 == F.abs(F.expr(f"basket_id div {FOLDS}")) % F.col("group_size")
-    tokens = materialize(tokens.where(F.col("group_size") > 1).select("basket_id", "token", is_hidden.alias("is_hidden")))
+    tokens = materialize(tokens.where(F.col("group_size") > 1).withColumn("is_hidden", is_hidden))
     hidden = tokens.where("is_hidden").select("basket_id", F.col("token").alias("hidden_token"))
     suggested = model.suggest(tokens.where(~F.col("is_hidden")).select("basket_id", "token"), count)
-    return hidden.join(suggested, "basket_id", "left").withColumn("suggestions", F.coalesce("suggestions", F.array()))
+    return hidden.join(suggested, "basket_id", "left").withColumn("suggestions", or_empty("suggestions"))

@@ -2,11 +2,11 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import or_empty
-from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, item_counts, restrict
+from stackmine.functions.arrays import collect_sorted
+from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, TokenCounts, restrict
 from stackmine.operators.joins import top_per_key
 from stackmine.sources.scratch import materialize
 
@@ -21,26 +21,26 @@ def cluster_stacks(
     Equal baskets are merged into one weighted point first. The support threshold bounds the number
     of dimensions, whatever the size of the corpus.
     """
-    frequent = materialize(item_counts(sets).where(F.col("freq") >= threshold.count_among(sets.count())))
+    frequent = materialize(TokenCounts.of(sets, threshold).frequent())
     n_tokens = frequent.count()
     points = materialize(restrict(sets, frequent), spread=True)
     if not n_tokens:
         return points.withColumn("cluster_id", F.lit(0))
-    vectors = CountVectorizer(inputCol="itemset", outputCol="features", vocabSize=n_tokens).fit(points).transform(points)
+    encoder = CountVectorizer(inputCol="itemset", outputCol="features", vocabSize=n_tokens)
+    vectors = encoder.fit(points).transform(points)
     means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_id", maxIter=_MAX_ITERATIONS, seed=seed)
     return means.fit(vectors).transform(vectors).drop("features")
 
 
 def describe_clusters(clustered: DataFrame, n_typical: int = 10) -> DataFrame:
     """``(cluster_id, n_baskets, typical)``, where ``typical`` lists the commonest tokens with their share."""
+
+    def with_share(top: Column) -> Column:
+        return F.struct(top["token"].alias("token"), (top["freq"] / F.col("n_baskets")).alias("share"))
+
     sizes = clustered.groupBy("cluster_id").agg(F.sum("weight").alias("n_baskets"))
-    tokens = clustered.withColumn("token", F.explode("itemset")).groupBy("cluster_id", "token").agg(F.sum("weight").alias("freq"))
-    commonest = (
-        top_per_key(tokens, ["cluster_id"], [F.desc("freq"), "token"], n_typical)
-        .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank_no", "token", "freq"))).alias("commonest"))
-    )
-    typical = F.transform(
-        "commonest", lambda top: F.struct(top["token"].alias("token"), (top["freq"] / F.col("n_baskets")).alias("share"))
-    )
-    return sizes.join(commonest, "cluster_id").select("cluster_id", "n_baskets", or_empty(typical).alias("typical"))
+    tokens = clustered.withColumn("token", F.explode("itemset"))
+    counts = tokens.groupBy("cluster_id", "token").agg(F.sum("weight").alias("freq"))
+    commonest = top_per_key(counts, ["cluster_id"], [F.desc("freq"), "token"], n_typical)
+    listed = commonest.groupBy("cluster_id").agg(collect_sorted("rank_no", "token", "freq").alias("typical"))
+    return sizes.join(listed, "cluster_id").withColumn("typical", F.transform("typical", with_share))

@@ -5,6 +5,8 @@
 has a ``weight`` that says how many it stands for.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -13,7 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import ColumnOrName
+from stackmine.functions import ColumnOrName
 from stackmine.operators.joins import skew_join
 from stackmine.sources.scratch import materialize
 
@@ -65,10 +67,33 @@ def item_counts(sets: DataFrame) -> DataFrame:
     return tokens.groupBy("token").agg(F.sum("weight").alias("freq"))
 
 
+def with_total_token(sets: DataFrame) -> DataFrame:
+    """Add a null token to every set, so that counting the tokens also counts the baskets."""
+    return sets.withColumn("itemset", F.array_append("itemset", F.lit(None)))
+
+
+@dataclass(frozen=True)
+class TokenCounts:
+    """What one pass over the baskets shows: ``table (token, freq)``, their number, and what is frequent."""
+
+    table: DataFrame
+    n_baskets: int
+    min_count: int
+
+    @classmethod
+    def of(cls, sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> TokenCounts:
+        counts, is_total = materialize(item_counts(with_total_token(sets))), F.isnull("token")
+        n_baskets = counts.where(is_total).agg(F.zeroifnull(F.sum("freq"))).first()[0]
+        return cls(counts.where(~is_total), n_baskets, threshold.count_among(n_baskets))
+
+    def frequent(self) -> DataFrame:
+        return self.table.where(F.col("freq") >= self.min_count)
+
+
 def frequent_items(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """``(token, freq, support, is_frequent)`` for every token."""
-    total, freq = sets.count(), F.col("freq")
-    return item_counts(sets).withColumns({"support": freq / total, "is_frequent": freq >= threshold.count_among(total)})
+    counts, freq = TokenCounts.of(sets, threshold), F.col("freq")
+    return counts.table.withColumns({"support": freq / counts.n_baskets, "is_frequent": freq >= counts.min_count})
 
 
 def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), item: str = "token") -> DataFrame:
@@ -93,8 +118,8 @@ def prune_baskets(baskets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD)
     """``(basket_id, tokens)``: each basket's frequent tokens, most common first, ties by token descending."""
     # Copies of a row are counted per input partition, so that no single task has to restore them all.
     sets = to_sets(baskets, ["basket_id", F.spark_partition_id().alias("partition")])
-    frequent = item_counts(sets).where(F.col("freq") >= threshold.count_among(sets.count()))
-    frequent = materialize(frequent).select("token", F.struct("freq", "token").alias("popularity"))
+    frequent = materialize(TokenCounts.of(sets, threshold).frequent())
+    frequent = frequent.select("token", F.struct("freq", "token").alias("popularity"))
     pruned = restrict(sets, frequent, by=["basket_id", "partition"], item="popularity")
     copies = pruned.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
     return copies.select("basket_id", F.reverse("itemset.token").alias("tokens"))

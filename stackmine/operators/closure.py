@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackmine.functions import ColumnOrName
 from stackmine.functions.names import PACKAGE, package_label
 from stackmine.functions.render import SYSTEMS
-from stackmine.functions.text import ColumnOrName
 from stackmine.operators import traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
 from stackmine.operators.joins import skew_join
@@ -72,7 +72,8 @@ def dependency_paths(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
 
     roots = project_roots(direct)
     paths = _validated(traversal.reachable(roots, routes, label), snapshot).where("is_valid")
-    best = skew_join(roots, paths, "root").groupBy("project_id", *PACKAGE).agg(F.min(F.struct("hops", "path")).alias("best"))
+    shortest = F.min(F.struct("hops", "path"))
+    best = skew_join(roots, paths, "root").groupBy("project_id", *PACKAGE).agg(shortest.alias("best"))
     return best.where(F.col("best.hops") > 0).select("project_id", *PACKAGE, F.col("best.path").alias("chain"))
 
 

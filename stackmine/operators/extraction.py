@@ -4,14 +4,14 @@
 table. All of them are one pass over the files without a shuffle, except ``build_baskets``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import dockerfile, installs, requirements, shell
+from stackmine.functions.arrays import collect_sorted, drop_first, explode_if_any, flat_map, let
 from stackmine.functions.names import token_of
-from stackmine.functions.text import drop_first, explode_if_any, flat_map, let
 
 DOCKERFILE = "Dockerfile"
 REQUIREMENTS = "Requirements"
@@ -42,7 +42,8 @@ def env_bindings(instructions: DataFrame) -> DataFrame:
     """``(file_id, pos, var_name, var_value)``. Within one instruction the last value of a name wins."""
 
     def last_of_each_name(pairs: Column) -> Column:
-        return F.filter(pairs, lambda pair, i: ~F.array_contains(drop_first(pairs, i + 1)["var_name"], pair["var_name"]))
+        names = pairs["var_name"]
+        return F.filter(pairs, lambda pair, index: ~F.array_contains(drop_first(names, index + 1), pair["var_name"]))
 
     pairs = let(dockerfile.env_pairs(F.col("arg")), last_of_each_name)
     return instructions.where(F.col("op") == "ENV").select("file_id", "pos", F.inline(pairs))
@@ -116,7 +117,7 @@ def file_baskets(files: DataFrame, ftype: str, lenient: bool = False) -> DataFra
 
 def build_baskets(mentions: DataFrame) -> DataFrame:
     """Gather mention rows ``(file_id, seq, token)``, perhaps filtered or edited, into ``(file_id, tokens)``."""
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "token")))
+    in_order = collect_sorted("seq", "token")
     return mentions.groupBy("file_id").agg(in_order["token"].alias("tokens"))
 
 

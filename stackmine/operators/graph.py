@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.names import PACKAGE, package_key, package_label
 from stackmine.operators.joins import skew_join
 from stackmine.sources.tables import Tables
@@ -147,7 +148,7 @@ def resource_conflicts(graph: PackageGraph) -> DataFrame:
     resources = (
         provided.unionByName(needed, allowMissingColumns=True)
         .groupBy("resource_name")
-        .agg(F.sort_array(F.collect_list("provider")).alias("providers"), F.count_if(F.isnull("provider")).alias("n_needers"))
+        .agg(collect_sorted("provider").alias("providers"), F.count_if(F.isnull("provider")).alias("n_needers"))
     )
     n_providers = F.size("providers")
     problem = F.when(n_providers == 0, "unprovided").otherwise("ambiguous")

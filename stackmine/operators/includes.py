@@ -13,13 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions import requirements
+from stackmine.functions import ColumnOrName, requirements
+from stackmine.functions.arrays import collect_sorted, explode_if_any, or_empty
 from stackmine.functions.names import token_of
-from stackmine.functions.text import ColumnOrName, explode_if_any, or_empty
 from stackmine.functions.urls import file_url, parent_of, resolve_path
 from stackmine.operators import crawl, extraction, traversal
 from stackmine.operators.joins import skew_join
-from stackmine.sources.scratch import materialize
 
 
 def _includes(mentions: ColumnOrName, folder: ColumnOrName) -> Column:
@@ -57,13 +56,17 @@ def parse_fetched(contents: DataFrame) -> DataFrame:
     return parsed.withColumn("includes", _includes("mentions", parent_of("url")))
 
 
-def include_visits(parsed: DataFrame, fetched: DataFrame) -> DataFrame:
+def include_links(fetched: DataFrame) -> DataFrame:
+    """``(src, ordinal, dst)`` for each include in a fetched file."""
+    return fetched.select(F.col("url").alias("src"), F.inline("includes"))
+
+
+def include_visits(parsed: DataFrame, links: DataFrame) -> DataFrame:
     """``(file_id, step, url, depth, after, until)``: the stretches of text that make up each file, in order.
 
     A stretch lies between the mentions ``after`` and ``until`` of the file at ``url``. The walk is depth
     first and reads each URL once per corpus file, so cycles end. Both inputs should be materialized.
     """
-    links = fetched.select(F.col("url").alias("src"), F.inline("includes"))
     own = parsed.select(F.col("file_id").alias("walk"), F.col("url").alias("start"), F.inline("includes"))
     entries = own.select("walk", "start", F.col("dst").alias("root"))
     deeper = skew_join(entries, traversal.edges_below(entries, links), "root").drop("root")
@@ -98,12 +101,13 @@ def _passage(url: Column, depth: Column, mentions: Column) -> Column:
 def expand(parsed: DataFrame, fetched: DataFrame, visits: DataFrame) -> DataFrame:
     """``parsed`` with its mentions as ``passages``, each a ``struct<source_url, include_depth, mentions>``."""
     mentions = F.col("mentions")
-    included = F.when(F.col("depth") > 0, _between(mentions, F.col("after"), F.col("until")))
-    stretch = F.struct("step", "url", "depth", "after", "until", included.alias("mentions"))
+    is_own = F.col("depth") == 0
+    included = skew_join(visits.where(~is_own), fetched.select("url", mentions), "url")
     stretches = (
-        skew_join(visits, fetched, "url", "left")
+        included.withColumn("mentions", _between(mentions, F.col("after"), F.col("until")))
+        .unionByName(visits.where(is_own), allowMissingColumns=True)
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+        .agg(collect_sorted("step", "url", "depth", "after", "until", mentions).alias("stretches"))
     )
 
     def filled(stretch: Column) -> Column:
@@ -117,12 +121,6 @@ def expand(parsed: DataFrame, fetched: DataFrame, visits: DataFrame) -> DataFram
     return plain.unionByName(including).drop("url", "mentions", "includes")
 
 
-def expand_corpus(files: DataFrame, fetched: DataFrame, keep: Sequence[str] = (), lenient: bool = False) -> DataFrame:
-    """``(file_id, *keep, passages)``: all three steps at once, given a materialized ``parse_fetched``."""
-    parsed = materialize(parse_corpus(files, keep, lenient))
-    return expand(parsed, fetched, include_visits(parsed, fetched))
-
-
 def expanded_mentions(expanded: DataFrame) -> DataFrame:
     """One row per mention, adding ``(seq, source_url, include_depth, pkg_system, kind, mention, token)``."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, count_containing
+from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, TokenCounts, count_containing
 from stackmine.operators.joins import skew_join
 from stackmine.operators.pattern_growth import count_itemsets
 from stackmine.sources.scratch import materialize, task_count
@@ -20,8 +20,8 @@ def _with_support(counted: DataFrame, n_baskets: int) -> DataFrame:
 
 def frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """Every frequent itemset, of any size."""
-    n_baskets = sets.count()
-    return _with_support(count_itemsets(sets, threshold.count_among(n_baskets), in_tasks=True), n_baskets)
+    tokens = TokenCounts.of(sets, threshold)
+    return _with_support(count_itemsets(sets, tokens, in_tasks=True), tokens.n_baskets)
 
 
 def apriori_itemsets(
@@ -30,8 +30,8 @@ def apriori_itemsets(
     """The frequent itemsets of at most ``max_length`` tokens, mined strictly level by level."""
     if max_length is not None and max_length < 1:
         raise ValueError("max_length must be at least 1")
-    n_baskets = sets.count()
-    return _with_support(count_itemsets(sets, threshold.count_among(n_baskets), max_length), n_baskets)
+    tokens = TokenCounts.of(sets, threshold)
+    return _with_support(count_itemsets(sets, tokens, max_length), tokens.n_baskets)
 
 
 def approx_frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, seed: int = 1) -> DataFrame:
@@ -44,8 +44,8 @@ def approx_frequent_itemsets(sets: DataFrame, threshold: Threshold = DEFAULT_THR
     sample_count = min(min_count, _SAMPLE_COUNT_AT_THRESHOLD)
     rate = sample_count / min_count
     sample = materialize(sets.sample(rate, seed)) if rate < 1 else sets
-    found = count_itemsets(sample, sample_count, in_tasks=True)
-    return found.select("itemset", F.round(F.col("freq") / rate).cast("bigint").alias("est_freq"))
+    found = frequent_itemsets(sample, Threshold(sample_count, 0))
+    return found.select("itemset", F.rint(F.col("freq") / rate).cast("bigint").alias("est_freq"))
 
 
 def itemset_support(itemsets: DataFrame, sets: DataFrame, period: str) -> DataFrame:
@@ -76,9 +76,9 @@ def candidate_itemsets(itemsets: DataFrame) -> DataFrame:
     lows = ends.select("prefix", "low", F.pmod(F.xxhash64("low"), F.col("n_blocks")).alias("block"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     highs = ends.select("prefix", F.col("low").alias("high"), every_block.alias("block"))
-    tasks = task_count(itemsets.sparkSession)
-    merged = lows.repartition(tasks, "prefix", "block").join(highs, ["prefix", "block"]).where(F.col("low") < F.col("high"))
-    candidates = merged.select(F.concat("prefix", F.array("low", "high")).alias("itemset"))
+    blocks = lows.repartition(task_count(itemsets.sparkSession), "prefix", "block").join(highs, ["prefix", "block"])
+    union = F.concat("prefix", F.array("low", "high"))
+    candidates = blocks.where(F.col("low") < F.col("high")).select(union.alias("itemset"))
     return candidates.join(itemsets.select("itemset", "freq"), "itemset", "left").select(
         "itemset", F.size("itemset").alias("n_items"), F.col("freq").isNotNull().alias("is_frequent")
     )

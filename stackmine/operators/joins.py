@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import ColumnOrName
+from stackmine.functions import ColumnOrName
 from stackmine.sources.scratch import materialize
 
 

@@ -1,13 +1,22 @@
 """One-to-one rules between tokens, exact down to small counts and without pairing up long baskets."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.names import is_package_token, normalized_token, token_name, token_system
-from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, fingerprint, item_counts, restrict, to_sets
+from stackmine.operators.baskets import (
+    DEFAULT_THRESHOLD,
+    Threshold,
+    TokenCounts,
+    fingerprint,
+    item_counts,
+    restrict,
+    to_sets,
+)
 from stackmine.operators.joins import skew_join
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.scratch import materialize
@@ -84,31 +93,29 @@ def confident_pairs(
 
     ``is_src`` and ``is_dst`` say which tokens may stand on each side. The result is exact.
     """
-    n_baskets = sets.count()
-    min_count = threshold.count_among(n_baskets)
-    token, freq = F.col("token"), F.col("freq")
-    items = materialize(item_counts(sets).where((freq >= min_count) & (is_src(token) | is_dst(token))))
+    tokens, token, freq = TokenCounts.of(sets, threshold), F.col("token"), F.col("freq")
+    items = materialize(tokens.frequent().where(is_src(token) | is_dst(token)))
     weighted = materialize(restrict(sets, items).where(F.size("itemset") > 1), spread=True)
 
     is_long = F.size("itemset") > MAX_PROPOSING_SIZE
     counts = _summed(neighbours(weighted.where(~is_long), is_src, is_dst))
     if not weighted.where(is_long).isEmpty():
-        need = F.greatest(F.lit(min_count), freq * min_confidence)
+        need = F.greatest(F.lit(tokens.min_count), freq * min_confidence)
         needs = items.where(is_src(token)).select(token.alias("src"), need.alias("need"))
         counts = _complete_counts(counts, weighted.where(is_long), needs, is_dst)
-    return score_pairs(counts.withColumnRenamed("weight", "freq"), items, n_baskets, min_count, min_confidence)
+    return score_pairs(counts.withColumnRenamed("weight", "freq"), replace(tokens, table=items), min_confidence)
 
 
-def score_pairs(counts: DataFrame, items: DataFrame, n_baskets: int, min_count: int, min_confidence: float) -> DataFrame:
-    """Turn pair counts ``(src, dst, freq)`` and token counts ``(token, freq)`` into the rules that pass."""
-    frequent = counts.where(F.col("freq") >= min_count)
+def score_pairs(counts: DataFrame, tokens: TokenCounts, min_confidence: float) -> DataFrame:
+    """Turn the pair counts ``(src, dst, freq)`` into the rules that pass."""
+    frequent, items = counts.where(F.col("freq") >= tokens.min_count), tokens.frequent()
     confident = (
-        skew_join(frequent, items.select("token", "freq").toDF("src", "src_freq"), "src")
+        skew_join(frequent, items.toDF("src", "src_freq"), "src")
         .withColumn("confidence", F.col("freq") / F.col("src_freq"))
         .where(F.col("confidence") >= min_confidence)
     )
-    support, lift = F.col("freq") / n_baskets, F.col("confidence") * n_baskets / F.col("dst_freq")
-    return skew_join(confident, items.select("token", "freq").toDF("dst", "dst_freq"), "dst").select(
+    support, lift = F.col("freq") / tokens.n_baskets, F.col("confidence") * tokens.n_baskets / F.col("dst_freq")
+    return skew_join(confident, items.toDF("dst", "dst_freq"), "dst").select(
         "src", "dst", "freq", "src_freq", "dst_freq", support.alias("support"), "confidence", lift.alias("lift")
     )
 
@@ -118,8 +125,9 @@ def package_rules(
 ) -> DataFrame:
     """``confident_pairs`` between apt and pip packages, with each end split into its system and name."""
     rules = confident_pairs(sets, threshold, min_confidence, is_package_token, is_package_token)
-    ends = {f"{end}_{part}": read(end) for end in ("src", "dst") for part, read in (("system", token_system), ("name", token_name))}
-    return rules.withColumns(ends)
+    for end in ("src", "dst"):
+        rules = rules.withColumns({f"{end}_system": token_system(end), f"{end}_name": token_name(end)})
+    return rules
 
 
 def system_package_rules(

@@ -22,8 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first
-from stackmine.operators.baskets import item_counts, restrict
+from stackmine.functions.arrays import collect_sorted, drop_first
+from stackmine.operators.baskets import TokenCounts, restrict
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
@@ -113,18 +113,20 @@ def _longer_sets(projections: DataFrame, min_count: int, max_length: int | None,
         )
 
 
-def count_itemsets(sets: DataFrame, min_count: int, max_length: int | None = None, in_tasks: bool = False) -> DataFrame:
-    """``(itemset, freq)`` for the sets in at least ``min_count`` baskets.
+def count_itemsets(
+    sets: DataFrame, tokens: TokenCounts, max_length: int | None = None, in_tasks: bool = False
+) -> DataFrame:
+    """``(itemset, freq)`` for the frequent sets, given the counts of the single ``tokens``.
 
     ``in_tasks`` allows small databases to be mined to the end, and so excludes a ``max_length``.
     """
     # Numbering the rarest items first keeps the popular ones out of the prefixes.
-    items = item_counts(sets).where(F.col("freq") >= min_count).orderBy("freq", "token")
+    items = tokens.frequent().orderBy("freq", "token")
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
     no_items = F.array().cast("array<bigint>").alias("prefix")
     projections = restrict(sets, items, item="item").select(no_items, F.col("itemset").alias("rest"), "weight")
 
     singles = items.select(F.array("item").alias("ids"), "freq")
-    counted = union_all([singles, *_longer_sets(projections, min_count, max_length, in_tasks)])
+    counted = union_all([singles, *_longer_sets(projections, tokens.min_count, max_length, in_tasks)])
     members = skew_join(counted.withColumn("item", F.explode("ids")), items.drop("freq"), "item")
-    return members.groupBy("ids", "freq").agg(F.sort_array(F.collect_list("token")).alias("itemset")).drop("ids")
+    return members.groupBy("ids", "freq").agg(collect_sorted("token").alias("itemset")).drop("ids")

@@ -37,7 +37,7 @@ def settle(
     between two passes, so that a long chain does not cost one step per edge.
     """
     # A loop at every node hands it its own value, so that a step reads the values only once.
-    links = edges.select("src", "dst").unionByName(values.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+    links = edges.select("src", "dst").union(values.select("node", "node"))
     value, is_own = F.col("value"), F.col("src") == F.col("dst")
     merged = merge(F.when(is_own, value).otherwise(carry(value))).alias("value")
     before = F.max(F.when(is_own, measure(value))).alias("before")
@@ -72,15 +72,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
     nodes = materialize(nodes.select("node").join(degrees, "node", "left"))
     n_nodes, n_linking = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count("degree")).first()
+    one_row = nodes.sparkSession.range(1, numPartitions=1)
     pool, weight, base = F.lit(None).cast("bigint"), F.col("weight"), (1 - damping) / n_nodes
 
-    direct = skew_join(edges, nodes.toDF("src", "degree"), "src").select("src", "dst", (damping / F.col("degree")).alias("weight"))
-    direct = direct.union(nodes.select(pool, "node", F.lit(1.0)))
-    stranded = skew_join(direct, nodes.where(F.isnull("degree")).toDF("dst", "degree"), "dst", "left_semi")
-    one_row = nodes.sparkSession.range(0, 1, 1, 1)
+    weighted = skew_join(edges, nodes.toDF("src", "degree"), "src").withColumn("weight", damping / F.col("degree"))
+    into_nodes = weighted.select("src", "dst", weight).union(nodes.select(pool, "node", F.lit(1.0)))
+    dead_ends = nodes.where(F.isnull("degree")).select(F.col("node").alias("dst"))
+    into_pool = skew_join(into_nodes, dead_ends, "dst").select("src", pool, weight * damping / n_nodes)
     # The weightless loop keeps the extra node alive in a graph where every node has an edge.
-    pooled = stranded.select("src", pool, weight * damping / n_nodes).union(one_row.select(pool, pool, F.lit(0.0)))
-    links = materialize(direct.union(pooled))
+    links = materialize(into_nodes.union(into_pool).union(one_row.select(pool, pool, F.lit(0.0))))
 
     first_share = base + damping * (1 - n_linking / n_nodes) / n_nodes
     scores = nodes.select("node", F.lit(1 / n_nodes)).union(one_row.select(pool, F.lit(first_share)))

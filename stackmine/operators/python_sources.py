@@ -7,8 +7,8 @@ the standard library in ``module_name``.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackmine.functions import ColumnOrName
 from stackmine.functions.python_syntax import python_syntax
-from stackmine.functions.text import ColumnOrName
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 from stackmine.operators.joins import skew_join, top_per_key
 
@@ -35,10 +35,9 @@ def parse_sources(files: DataFrame, with_calls: Column | bool = False) -> DataFr
 
 def _mark_third_party(rows: DataFrame, module: str, stdlib: DataFrame) -> DataFrame:
     """Add ``is_third_party``: whether the top-level name of ``module`` is outside the standard library."""
-    standard = stdlib.select(F.col("module_name").alias("standard_name"))
-    # A language has a few hundred standard modules, whatever the size of the corpus.
-    marked = rows.join(F.broadcast(standard), top_module(module) == F.col("standard_name"), "left")
-    return marked.withColumn("is_third_party", F.isnull("standard_name")).drop("standard_name")
+    standard = stdlib.select(F.col("module_name").alias("top_module"), F.lit(False).alias("is_third_party"))
+    marked = skew_join(rows.withColumn("top_module", top_module(module)), standard, "top_module", "left")
+    return marked.fillna(True, ["is_third_party"]).drop("top_module")
 
 
 def python_imports(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import let
 from stackmine.functions.names import PACKAGE, pip_key
-from stackmine.functions.text import let
 from stackmine.operators.joins import best_per_key, skew_join
 
 ANSWER_ORDER = ["fetched_at", "lookup_id"]

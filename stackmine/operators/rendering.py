@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import render
+from stackmine.functions.arrays import collect_sorted, count_of, or_empty
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
-from stackmine.functions.text import or_empty
 from stackmine.operators.python_sources import FILE, qualify_calls, third_party_imports
 
 
@@ -17,7 +17,7 @@ def install_plans(requests: DataFrame, planned: DataFrame) -> DataFrame:
     """Each request with its ``packages`` in install order, and whether it ``needs_other_system``."""
     package = F.struct(*planned.drop("project_id", "position").columns)
     is_installable = F.isnotnull("install_name")
-    in_order = F.sort_array(F.collect_list(F.when(is_installable, F.struct("position", package.alias("package")))))
+    in_order = collect_sorted(F.when(is_installable, F.struct("position", package.alias("package"))))
     plans = planned.groupBy("project_id").agg(
         in_order["package"].alias("packages"), F.bool_or(~is_installable).alias("needs_other_system")
     )
@@ -43,7 +43,8 @@ def with_texts(plans: DataFrame, image: BaseImage = DEFAULT_IMAGE, separator: st
     return (
         plans.withColumn("steps", render.install_steps(F.col("packages")))
         .withColumn("dockerfile_data", render.dockerfile_data(F.col("project_path"), F.col("cmd"), steps, image))
-        .withColumns({"dockerfile": render.dockerfile(data), "install_commands": render.install_commands(steps, separator)})
+        .withColumn("dockerfile", render.dockerfile(data))
+        .withColumn("install_commands", render.install_commands(steps, separator))
         .drop("steps")
     )
 
@@ -55,14 +56,13 @@ def render_install_commands(plans: DataFrame, separator: str = ",") -> DataFrame
 
 def render_dockerfiles(plans: DataFrame, image: BaseImage = DEFAULT_IMAGE) -> DataFrame:
     """``(project_id, n_packages, dockerfile)``: an image that installs what the project needs and runs it."""
-    return with_texts(plans, image).select("project_id", F.size("packages").cast("bigint").alias("n_packages"), "dockerfile")
+    return with_texts(plans, image).select("project_id", count_of("packages").alias("n_packages"), "dockerfile")
 
 
 def render_requirements(plans: DataFrame) -> DataFrame:
     """``(project_id, requirements_text, n_packages)``: the pip packages in install order."""
-    packages = F.col("packages")
-    n_packages = F.size(render.pip_names(packages)).cast("bigint")
-    return plans.select("project_id", render.requirements_file(packages).alias("requirements_text"), n_packages.alias("n_packages"))
+    text, names = render.requirements_file(F.col("packages")), render.pip_names(F.col("packages"))
+    return plans.select("project_id", text.alias("requirements_text"), count_of(names).alias("n_packages"))
 
 
 def _transitive() -> Column:
@@ -71,35 +71,32 @@ def _transitive() -> Column:
 
 def _with_summary(plans: DataFrame, imports: DataFrame, direct: DataFrame) -> DataFrame:
     """Add ``imports``, ``direct_names`` and ``n_name_resolutions``, the graph matches not imported by name."""
-    imported = imports.groupBy("project_id").agg(F.sort_array(F.collect_list("module_name")).alias("imports"))
+    imported = imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
     spelled_alike = imports.withColumn("install_name", F.col("module_name"))
     resolved = (
         direct.join(spelled_alike, ["project_id", "install_name"], "left")
         .groupBy("project_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("pkg_key", "install_name")))["install_name"].alias("direct_names"),
+            collect_sorted("pkg_key", "install_name")["install_name"].alias("direct_names"),
             F.count_if(F.col("from_graph") & F.isnull("module_name")).alias("n_name_resolutions"),
         )
     )
     joined = plans.join(imported, "project_id", "left").join(resolved, "project_id", "left")
-    return joined.withColumns({name: or_empty(name) for name in ("imports", "direct_names")}).fillna(0, ["n_name_resolutions"])
+    lists = {name: or_empty(name) for name in ("imports", "direct_names")}
+    return joined.withColumns(lists).fillna(0, ["n_name_resolutions"])
 
 
 def inference_summary(plans: DataFrame, imports: DataFrame, direct: DataFrame) -> DataFrame:
     """Per project: its imports, its direct and its transitive dependencies, each as a count and a list."""
-
-    def length(name: str) -> Column:
-        return F.size(name).cast("bigint")
-
     summary = _with_summary(plans, imports, direct).withColumn("transitive_names", _transitive()["install_name"])
     return summary.select(
         "project_id",
-        length("imports").alias("n_imports"),
+        count_of("imports").alias("n_imports"),
         "imports",
-        length("direct_names").alias("n_direct"),
+        count_of("direct_names").alias("n_direct"),
         "direct_names",
         "n_name_resolutions",
-        length("transitive_names").alias("n_transitive"),
+        count_of("transitive_names").alias("n_transitive"),
         "transitive_names",
     )
 
@@ -109,9 +106,9 @@ def parse_results(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:
     findings = parsed.select(*FILE)
     for found in (third_party_imports(parsed, stdlib), qualify_calls(parsed, stdlib)):
         findings = findings.unionByName(found, allowMissingColumns=True)
-    imports, calls = (F.sort_array(F.collect_list(name)) for name in ("module_name", "call_name"))
+    imports, calls = (collect_sorted(name) for name in ("module_name", "call_name"))
     files = findings.groupBy(*FILE).agg(F.struct(imports.alias("imports"), calls.alias("calls")).alias("result"))
-    by_path = F.map_from_entries(F.sort_array(F.collect_list(F.struct("file_path", "result"))))
+    by_path = F.map_from_entries(collect_sorted("file_path", "result"))
     return files.groupBy("project_id").agg(by_path.alias("files"))
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import requirements
+from stackmine.functions.arrays import collect_sorted, filter_map
 from stackmine.functions.dates import utc_month
 from stackmine.functions.names import PACKAGE, mention_key, normalized_token, package_label, package_token, token_of
-from stackmine.functions.text import filter_map, or_empty
 from stackmine.functions.urls import without_trailing_slashes
-from stackmine.operators import closure, extraction, pairs, traversal
+from stackmine.operators import closure, extraction, graph, pairs, traversal
 from stackmine.operators.baskets import item_counts, to_sets, weighted_baskets
-from stackmine.operators.graph import DST, EDGE, SRC, distinct_packages
+from stackmine.operators.graph import DST, EDGE, SRC, PackageGraph, distinct_packages
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.registry import validate_packages
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
@@ -45,12 +45,12 @@ def approx_package_reach(files: DataFrame) -> DataFrame:
 
     Only one sketch per task, package and month is shuffled, and the total is the union of the months.
     """
-    mentions = files.select("repo", utc_month("saved_at").alias("month"), F.explode(extraction.file_mentions()).alias("found"))
+    mentions = files.select("repo", "saved_at", F.explode(extraction.file_mentions()).alias("found"))
     # Sketches ignore empty strings, but not their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("repo"), _SKETCH_LOG2_BUCKETS)
     monthly = (
         mentions.where(F.col("found.kind") == "pkg")
-        .groupBy(token_of(F.col("found")).alias("token"), "month")
+        .groupBy(token_of(F.col("found")).alias("token"), utc_month("saved_at").alias("month"))
         .agg(sketch.alias("sketch"))
     )
     periods = F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
@@ -80,18 +80,20 @@ def association_evidence(edges: DataFrame, baskets: DataFrame, min_confidence: f
 
 
 def rule_source_comparison(
-    requests: DataFrame, direct: DataFrame, edges: DataFrame, strong: DataFrame, snapshot: DataFrame
+    requests: DataFrame, direct: DataFrame, package_graph: PackageGraph, associations: DataFrame, snapshot: DataFrame
 ) -> DataFrame:
     """Per request: how many valid packages it installs directly and under each choice of edges.
 
-    ``strong`` lists the association edges that the last choice adds to the resource edges.
+    The last choice adds only the strong associations to the resource edges.
     """
-    edges = edges.join(strong.select(*EDGE).distinct().withColumn("is_strong", F.lit(True)), EDGE, "left")
+    nodes = package_graph.packages
+    edges = graph.dependency_edges(package_graph, graph.keyed_associations(nodes, associations))
+    edges = edges.join(graph.association_edges(nodes, graph.strong_associations(associations)), EDGE, "left")
     choices = {
         "deps": F.col("by_resource"),
         "assoc": F.col("by_association"),
         "both": F.lit(True),
-        "strong": F.col("by_resource") | F.col("is_strong"),
+        "strong": F.col("by_resource") | F.isnotnull("n_associations"),
     }
     every_choice = direct.select("pkg_key", F.explode(F.lit(list(choices))).alias("rules"))
     roots = every_choice.select(closure.node_name("rules", F.lit("pip"), "pkg_key").alias("root"))
@@ -114,7 +116,7 @@ def rule_source_comparison(
 
 
 def declared_requirements(projects: DataFrame, source_files: DataFrame) -> DataFrame:
-    """``(project_id, declared)``: the distinct pip keys in each project's own ``requirements.txt``."""
+    """The projects that have their own ``requirements.txt``, with its distinct pip keys in ``declared``."""
     name, path = "/requirements.txt", F.col("file_path")
     candidates = source_files.where(path.endswith(name) & F.isnotnull("source_text"))
     own = skew_join(candidates, projects, "project_id")
@@ -123,7 +125,7 @@ def declared_requirements(projects: DataFrame, source_files: DataFrame) -> DataF
         requirements.mentions(F.col("source_text")),
         lambda found: F.when(found["kind"] == "pkg", mention_key(found["pkg_system"], found["mention"])),
     )
-    return own.select("project_id", F.array_distinct(F.array_remove(keys, "")).alias("declared"))
+    return own.select(*projects.columns, F.array_distinct(F.array_remove(keys, "")).alias("declared"))
 
 
 def declared_vs_inferred(declared: DataFrame, project_closure: DataFrame) -> DataFrame:
@@ -139,15 +141,15 @@ def declared_vs_inferred(declared: DataFrame, project_closure: DataFrame) -> Dat
         .agg(
             F.count_if(is_declared).alias("n_declared"),
             F.count_if(is_declared & is_installed).alias("n_confirmed"),
-            F.sort_array(F.collect_list(F.when(is_declared & ~is_installed, key))).alias("unused"),
-            F.sort_array(F.collect_list(F.when(~is_declared & (F.col("hops") == 0), key))).alias("undeclared"),
+            collect_sorted(F.when(is_declared & ~is_installed, key)).alias("unused"),
+            collect_sorted(F.when(~is_declared & (F.col("hops") == 0), key)).alias("undeclared"),
         )
     )
 
 
 def shared_environments(project_closure: DataFrame) -> DataFrame:
     """``(first_project_id, environment, n_projects)`` for each distinct set of installed packages."""
-    environment = F.sort_array(F.collect_list(package_label())).alias("environment")
+    environment = collect_sorted(package_label()).alias("environment")
     return (
         project_closure.where("is_valid")
         .groupBy("project_id")

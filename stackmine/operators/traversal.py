@@ -35,10 +35,12 @@ def _fits_broadcast(edges: DataFrame) -> bool:
 def _advance(frontier: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None) -> DataFrame:
     """Everything within one pass of the frontier, with its ``age``: how many hops ago it was first found.
 
-    Counting backwards makes every hop the same code, which Spark then compiles once.
+    Counting backwards makes every pass the same code, which Spark then compiles once.
     """
     node, age, dst = F.col("node"), F.col("age"), F.col("dst")
-    stay, move, best = [node, (age + 1).alias("age")], [dst.alias("node"), F.lit(0).alias("age")], [F.max(age).alias("age")]
+    stay = [node, (age + 1).alias("age")]
+    move = [dst.alias("node"), F.lit(0).alias("age")]
+    best = [F.max(age).alias("age")]
     if label:
         stay.append(F.col("path"))
         move.append(F.array_append("path", label(dst)).alias("path"))
@@ -77,10 +79,10 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
     radius = 0
     while True:
         radius += _HOPS_PER_PASS
-        found = _advance(frontier, edges, label).withColumn("hops", radius - F.col("age")).drop("age")
+        found = _advance(frontier, edges, label)
         if passes:
             found = found.join(union_all(passes), ["root", "node"], "left_anti")
-        passes.append(materialize(found))
+        passes.append(materialize(found).withColumn("hops", radius - F.col("age")).drop("age"))
         farthest = passes[-1].where(F.col("hops") == radius)
         if farthest.isEmpty():
             return union_all(passes)

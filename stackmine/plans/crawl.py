@@ -60,8 +60,9 @@ class CorpusStore:
         incoming = crawl.file_catalog(manifests, base_url).select(*_FILE_KEY).join(fetched, "url")
         # Digests stand in for the stored texts, so that the corpus itself is not shuffled.
         stored = self._table.read().select(*_FILE_KEY, "saved_at", F.sha2("file_text", 256).alias("digest"))
+        is_newer = F.col("fetched_at") > F.col("saved_at")
         differs = ~F.col("digest").eqNullSafe(F.sha2("body_text", 256))
-        action = F.when(F.isnull("saved_at"), "inserted").when((F.col("fetched_at") > F.col("saved_at")) & differs, "updated")
+        action = F.when(F.isnull("saved_at"), "inserted").when(is_newer & differs, "updated")
         changes = incoming.join(stored, _FILE_KEY, "left").withColumns(
             {"merge_action": action, "file_text": F.col("body_text"), "saved_at": F.col("fetched_at")}
         )

@@ -1,17 +1,21 @@
 """All three stages in one job: extract baskets, mine associations, and write Dockerfiles with them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
-from stackmine.operators import graph, pairs, rendering
+from stackmine.operators import pairs
 from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, to_sets
 from stackmine.operators.graph import PackageGraph
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
-from stackmine.plans.association_graph import rules_to_graph
+from stackmine.plans.association_graph import AssociationGraph, rules_to_graph
+from stackmine.plans.concurrency import concurrently
+from stackmine.plans.exports import export_dockerfiles
 from stackmine.plans.extraction import extract_baskets
 from stackmine.plans.inference import Inference
-from stackmine.plans.knowledge import Dependencies, Knowledge
+from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
 from stackmine.sources.rule_files import write_rules_json
 from stackmine.sources.tables import Tables
@@ -31,15 +35,19 @@ def corpus_to_dockerfiles(
     on after it.
     """
     out = Folder(tables.spark, output)
-    baskets = extract_baskets(tables.read_spread("build_files"), tables.read("fetch_log"), (out / "extraction").path)
-
-    rules = (out / "rules").table(lambda: pairs.package_rules(to_sets(baskets), threshold, min_confidence))
-    sides = F.array("src").alias("antecedent"), F.array("dst").alias("consequent")
-    write_rules_json(rules.select(*sides, "freq", "support", "confidence", "lift"), (out / "rules_json").path)
-    mined = rules_to_graph(rules, (out / "graph").path)
-
-    associated = graph.keyed_associations(mined.packages, mined.associations)
-    knowledge = Knowledge.load(tables, Dependencies(PackageGraph.load(tables), associated))
-    projects, source_files = tables.read("projects"), tables.read_spread("source_files")
-    inference = Inference.start(projects, source_files, knowledge, out / "inference")
-    return (out / "dockerfiles").table(lambda: rendering.render_dockerfiles(inference.plans, image))
+    known = Knowledge.of(tables.read("stdlib_modules"), PackageGraph.load(tables), tables.read_spread("registry_log"))
+
+    def mine_corpus() -> AssociationGraph:
+        files, fetch_log = tables.read_spread("build_files"), tables.read("fetch_log")
+        sets = to_sets(extract_baskets(files, fetch_log, (out / "extraction").path))
+        rules = (out / "rules").table(lambda: pairs.package_rules(sets, threshold, min_confidence))
+        sides = F.array("src").alias("antecedent"), F.array("dst").alias("consequent")
+        write_rules_json(rules.select(*sides, "freq", "support", "confidence", "lift"), (out / "rules_json").path)
+        return rules_to_graph(rules, (out / "graph").path)
+
+    def read_projects() -> Inference:
+        return Inference.start(tables.read("projects"), tables.read_spread("source_files"), known, out / "inference")
+
+    mined, inference = concurrently(out.spark, mine_corpus, read_projects)
+    inference = replace(inference, knowledge=known.with_associations(mined.packages, mined.associations))
+    return export_dockerfiles(inference.plans, (out / "dockerfiles").path, image)

@@ -1,5 +1,9 @@
 """Turn a corpus of build files into the baskets that mining reads."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +11,8 @@ from stackmine.functions import dockerfile
 from stackmine.functions.dates import utc_month
 from stackmine.functions.names import token_of
 from stackmine.operators import crawl, extraction, includes
-from stackmine.operators.extraction import DOCKERFILE, REQUIREMENTS
+from stackmine.operators.extraction import DOCKERFILE, FILE_TYPES
+from stackmine.operators.joins import union_all
 from stackmine.plans.concurrency import concurrently
 from stackmine.sources.basket_files import read_baskets, write_baskets
 from stackmine.sources.corpus import read_corpus
@@ -29,33 +34,52 @@ def extract_file_baskets(
     return read_baskets(spark, output).select(F.col("basket_id").alias("file_id"), "tokens")
 
 
-def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient: bool = False) -> DataFrame:
-    """Parse both file types, expand all includes, and return the merged ``(file_id, ftype, tokens)``.
+class ParsedCorpus(NamedTuple):
+    """The arguments of ``includes.expand``."""
+
+    parsed: DataFrame
+    fetched: DataFrame
+    visits: DataFrame
+
 
-    Each stage is a folder under ``output``, and a run that finds one there goes on after it:
+def parse_with_includes(
+    files: DataFrame, fetch_log: DataFrame, out: Folder, keep: Sequence[str] = (), lenient: bool = False
+) -> ParsedCorpus:
+    """Parse the corpus and the responses, and follow the includes. These stages are written under ``out``:
 
     - ``dockerfile_baskets`` and ``requirements_baskets``: each file's own mentions
-    - ``fetched_files``: the mentions of every response, read as a requirements file
+    - ``fetched_files`` and ``include_links``: every response, read as a requirements file
     - ``include_visits``: the order in which each file reads its includes
+    """
+
+    def parse_own(ftype: str) -> DataFrame:
+        return (out / f"{ftype.lower()}_baskets").table(lambda: includes.parse_corpus(files, keep, lenient, ftype))
+
+    def parse_responses() -> tuple[DataFrame, DataFrame]:
+        responses = (out / "fetched_files").table(lambda: includes.parse_fetched(crawl.current_contents(fetch_log)))
+        return responses, (out / "include_links").table(lambda: includes.include_links(responses))
+
+    (fetched, links), *own = concurrently(out.spark, parse_responses, *(partial(parse_own, t) for t in FILE_TYPES))
+    parsed = union_all(own)
+    return ParsedCorpus(parsed, fetched, (out / "include_visits").table(lambda: includes.include_visits(parsed, links)))
+
+
+def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient: bool = False) -> DataFrame:
+    """Parse both file types, expand all includes, and return the merged ``(file_id, ftype, tokens)``.
+
+    Each stage is a folder under ``output``, and a run that finds one there goes on after it. Those of
+    ``parse_with_includes`` are followed by:
+
     - ``broken_includes``: a report of the includes that could not be fetched
     - ``baskets``: the result, and ``samples``: the same as text lines
     """
     out = Folder(files.sparkSession, output)
-
-    def own_baskets(ftype: str) -> DataFrame:
-        stage = out / f"{ftype.lower()}_baskets"
-        return stage.table(lambda: includes.parse_corpus(files, ["ftype"], lenient, ftype))
-
-    dockerfiles, requirements, fetched = concurrently(
+    corpus = parse_with_includes(files, fetch_log, out, ["ftype"], lenient)
+    baskets, _ = concurrently(
         out.spark,
-        lambda: own_baskets(DOCKERFILE),
-        lambda: own_baskets(REQUIREMENTS),
-        lambda: (out / "fetched_files").table(lambda: includes.parse_fetched(crawl.current_contents(fetch_log))),
+        lambda: (out / "baskets").table(lambda: includes.expanded_baskets(includes.expand(*corpus))),
+        lambda: (out / "broken_includes").table(lambda: includes.broken_includes(corpus.visits, corpus.fetched)),
     )
-    parsed = dockerfiles.unionByName(requirements)
-    visits = (out / "include_visits").table(lambda: includes.include_visits(parsed, fetched))
-    (out / "broken_includes").table(lambda: includes.broken_includes(visits, fetched))
-    baskets = (out / "baskets").table(lambda: includes.expanded_baskets(includes.expand(parsed, fetched, visits)))
     write_baskets(baskets.withColumnRenamed("file_id", "basket_id"), (out / "samples").path)
     return baskets
 

@@ -38,7 +38,7 @@ class Planner:
         """``resolution.direct_dependencies`` with each project's ``only_rules``."""
 
         def build() -> DataFrame:
-            index, snapshot = self.knowledge.dependencies.index, self.knowledge.snapshot
+            index, snapshot = self.knowledge.index(), self.knowledge.snapshot()
             found = resolution.direct_dependencies(self.imports, index, snapshot, self.knowledge.whole_segments)
             return skew_join(found, self.requests.select("project_id", "only_rules"), "project_id")
 
@@ -46,8 +46,8 @@ class Planner:
 
     def walk_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The direct dependencies, routes and registry snapshot that the ``closure`` operators take."""
-        direct, routes = concurrently(self.folder.spark, lambda: self.direct, lambda: self.knowledge.dependencies.routes)
-        return direct, routes, self.knowledge.snapshot
+        direct, routes = concurrently(self.folder.spark, lambda: self.direct, self.knowledge.routes)
+        return direct, routes, self.knowledge.snapshot()
 
     def closure(self) -> DataFrame:
         return closure.dependency_closure(*self.walk_inputs())
@@ -102,14 +102,9 @@ class Inference(Planner):
 
         def parse() -> DataFrame:
             files = python_sources.project_files(accepted, source_files)
-            return python_sources.parse_sources(files, F.col("is_explained"))
+            return (folder / "sources").table(lambda: python_sources.parse_sources(files, F.col("is_explained")))
 
-        parsed, *_ = concurrently(
-            folder.spark,
-            lambda: (folder / "sources").table(parse),
-            lambda: knowledge.dependencies.index,
-            lambda: knowledge.snapshot,
-        )
+        parsed, _, _ = concurrently(folder.spark, parse, knowledge.index, knowledge.snapshot)
         imports = python_sources.project_imports(parsed, knowledge.stdlib).drop("n_files")
         return cls(accepted, imports, knowledge, folder, parsed, checked.where(~is_accepted))
 

@@ -1,64 +1,67 @@
-"""What inference knows apart from the projects. Each lookup table is computed once, when it is first needed."""
+"""What inference knows apart from the projects: the standard library, the package graph and the registry."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from stackmine.operators import closure, graph, registry, resolution
 from stackmine.operators.graph import PackageGraph
-from stackmine.plans.concurrency import concurrently
 from stackmine.sources.scratch import materialize
+from stackmine.sources.stores import empty_table
 from stackmine.sources.tables import Tables
 
+LazyTable = Callable[[], DataFrame]
 
-@dataclass(frozen=True)
-class Dependencies:
-    """The modules of a package graph together with ``associated``, a table of association edges."""
 
-    package_graph: PackageGraph
-    associated: DataFrame
+def _once(build: LazyTable) -> LazyTable:
+    return cache(lambda: materialize(build()))
 
-    @classmethod
-    def load(cls, tables: Tables, only_strong: bool = False) -> Dependencies:
-        """With ``only_strong``, an association counts only if it is confident and its lift stands out."""
-        package_graph, stored = PackageGraph.load(tables), tables.read("associations")
-        chosen = graph.strong_associations(stored) if only_strong else stored
-        return cls(package_graph, graph.keyed_associations(package_graph.packages, chosen))
 
-    def edges(self) -> DataFrame:
-        return graph.dependency_edges(self.package_graph, self.associated)
+def _routes(package_graph: PackageGraph, associated: DataFrame) -> LazyTable:
+    return _once(lambda: closure.route_edges(graph.dependency_edges(package_graph, associated)))
 
-    @cached_property
-    def index(self) -> DataFrame:
-        return materialize(resolution.module_index(self.package_graph))
 
-    @cached_property
-    def routes(self) -> DataFrame:
-        return materialize(closure.route_edges(self.edges()))
+def _snapshot(registry_log: DataFrame) -> LazyTable:
+    return _once(lambda: registry.registry_snapshot(registry_log))
 
 
 @dataclass(frozen=True)
 class Knowledge:
-    """With ``whole_segments``, a provided module matches an import only up to a dot."""
+    """``index``, ``routes`` and ``snapshot`` compute their table on the first call and keep it.
+
+    With ``whole_segments``, a provided module matches an import only up to a dot.
+    """
 
-    dependencies: Dependencies
-    registry_log: DataFrame
     stdlib: DataFrame
+    package_graph: PackageGraph
+    index: LazyTable
+    routes: LazyTable
+    snapshot: LazyTable
     whole_segments: bool = False
 
     @classmethod
-    def load(cls, tables: Tables, dependencies: Dependencies | None = None, whole_segments: bool = False) -> Knowledge:
-        dependencies = dependencies or Dependencies.load(tables)
-        return cls(dependencies, tables.read_spread("registry_log"), tables.read("stdlib_modules"), whole_segments)
-
-    @cached_property
-    def snapshot(self) -> DataFrame:
-        return materialize(registry.registry_snapshot(self.registry_log))
-
-    def prepare(self) -> None:
-        """Compute all lookup tables now."""
-        spark, dependencies = self.stdlib.sparkSession, self.dependencies
-        concurrently(spark, lambda: dependencies.index, lambda: dependencies.routes, lambda: self.snapshot)
+    def of(cls, stdlib: DataFrame, package_graph: PackageGraph, registry_log: DataFrame) -> Knowledge:
+        """Knowledge without any associations."""
+        index = _once(lambda: resolution.module_index(package_graph))
+        no_edges = empty_table(stdlib.sparkSession, ", ".join(f"{name} string" for name in graph.EDGE))
+        return cls(stdlib, package_graph, index, _routes(package_graph, no_edges), _snapshot(registry_log))
+
+    @classmethod
+    def load(cls, tables: Tables, only_strong: bool = False) -> Knowledge:
+        """With ``only_strong``, an association counts only if it is confident and its lift stands out."""
+        package_graph, stored = PackageGraph.load(tables), tables.read("associations")
+        known = cls.of(tables.read("stdlib_modules"), package_graph, tables.read_spread("registry_log"))
+        chosen = graph.strong_associations(stored) if only_strong else stored
+        return known.with_associations(package_graph.packages, chosen)
+
+    def with_associations(self, nodes: DataFrame, associations: DataFrame) -> Knowledge:
+        """The same with other associations, whose ``nodes`` need not be part of the package graph."""
+        return replace(self, routes=_routes(self.package_graph, graph.keyed_associations(nodes, associations)))
+
+    def with_registry(self, registry_log: DataFrame) -> Knowledge:
+        """The same with another state of the registry."""
+        return replace(self, snapshot=_snapshot(registry_log))

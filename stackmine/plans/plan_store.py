@@ -1,11 +1,11 @@
 """Keep stored install plans current as the registry and the package graph change."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions import render
+from stackmine.functions.arrays import collect_sorted, count_of, or_empty
 from stackmine.functions.names import package_label
-from stackmine.functions.text import or_empty
 from stackmine.plans.inference import Inference, Planner
 from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
@@ -31,7 +31,7 @@ class PlanStore:
     def add(self, projects: DataFrame, source_files: DataFrame, knowledge: Knowledge) -> None:
         """Infer and store the plans of the accepted projects, replacing any that they have."""
         inference = Inference.start(projects, source_files, knowledge)
-        imports = inference.imports.groupBy("project_id").agg(F.sort_array(F.collect_list("module_name")).alias("imports"))
+        imports = inference.imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
         plans = inference.plans.join(imports, "project_id", "left").withColumn("imports", or_empty("imports"))
         self._table.upsert(self._table.next_number(), _as_stored(plans))
 
@@ -42,23 +42,20 @@ class PlanStore:
         """
         stored = self.read()
         imports = stored.select("project_id", F.explode("imports").alias("module_name"))
-        current = _as_stored(Planner(stored.select(*_REQUEST), imports, knowledge, scratch_folder(stored.sparkSession)).plans)
-        old = stored.select("project_id", "packages", "install_commands").toDF("project_id", "old_packages", "old_commands")
-        commands_differ = F.col("install_commands") != F.col("old_commands")
-        changed = materialize(current.join(old, "project_id").where(commands_differ | (F.col("packages") != F.col("old_packages"))))
+        planner = Planner(stored.select(*_REQUEST), imports, knowledge, scratch_folder(stored.sparkSession))
+        old = stored.select("project_id", F.struct("packages", "install_commands").alias("old"))
+        changed = _as_stored(planner.plans).join(old, "project_id")
+        changed = materialize(changed.where(F.struct("packages", "install_commands") != F.col("old")))
         if not changed.isEmpty():
-            self._table.upsert(self._table.next_number(), changed.select(*stored.columns))
-
-        def n_only_in(first: str, second: str) -> Column:
-            return F.size(F.array_except(first, second)).cast("bigint")
-
-        return changed.where(commands_differ).select(
+            self._table.upsert(self._table.next_number(), changed.drop("old"))
+        report = changed.select(
             "project_id",
-            "old_commands",
+            F.col("old.install_commands").alias("old_commands"),
             F.col("install_commands").alias("new_commands"),
-            n_only_in("packages", "old_packages").alias("n_added"),
-            n_only_in("old_packages", "packages").alias("n_removed"),
+            count_of(F.array_except("packages", "old.packages")).alias("n_added"),
+            count_of(F.array_except("old.packages", "packages")).alias("n_removed"),
         )
+        return report.where(F.col("old_commands") != F.col("new_commands"))
 
     def read(self) -> DataFrame:
         return self._table.read()

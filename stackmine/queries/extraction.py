@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stackmine.operators import crawl, extraction, includes, registry, reports
 from stackmine.operators.extraction import DOCKERFILE, REQUIREMENTS
 from stackmine.plans import extraction as jobs
-from stackmine.sources.scratch import materialize, scratch_path
+from stackmine.sources.scratch import scratch_folder, scratch_path
 from stackmine.sources.tables import Tables
 
 
@@ -13,13 +13,13 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read_spread("build_files")
 
 
-def _contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl.current_contents(Tables(spark, data_dir).read("fetch_log"))
+def _parsed(spark: SparkSession, data_dir: str, *keep: str) -> jobs.ParsedCorpus:
+    fetch_log = Tables(spark, data_dir).read("fetch_log")
+    return jobs.parse_with_includes(_files(spark, data_dir), fetch_log, scratch_folder(spark), keep)
 
 
 def _expanded_mentions(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    fetched = materialize(includes.parse_fetched(_contents(spark, data_dir)))
-    return includes.expanded_mentions(includes.expand_corpus(_files(spark, data_dir), fetched, keep))
+    return includes.expanded_mentions(includes.expand(*_parsed(spark, data_dir, *keep)))
 
 
 def docker_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def nested_shell_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_includes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file behind each include, one level deep, or why there is none."""
-    return includes.resolve_includes(_files(spark, data_dir), _contents(spark, data_dir))
+    contents = crawl.current_contents(Tables(spark, data_dir).read("fetch_log"))
+    return includes.resolve_includes(_files(spark, data_dir), contents)
 
 
 def expand_includes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +110,8 @@ def expand_includes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_includes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The includes, at any depth, that lead to no file, an undecodable one or an error page."""
-    fetched = materialize(includes.parse_fetched(_contents(spark, data_dir)))
-    parsed = materialize(includes.parse_corpus(_files(spark, data_dir)).drop("mentions"))
-    return includes.broken_includes(includes.include_visits(parsed, fetched), fetched)
+    corpus = _parsed(spark, data_dir)
+    return includes.broken_includes(corpus.visits, corpus.fetched)
 
 
 def extract_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

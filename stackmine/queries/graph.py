@@ -8,7 +8,6 @@ from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import EDGE, PackageGraph
 from stackmine.operators.topology import Topology
 from stackmine.plans import association_graph, loading
-from stackmine.plans.knowledge import Dependencies
 from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import Tables
 
@@ -61,7 +60,8 @@ def association_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of dependency as one graph, with the origin of each edge."""
-    return Dependencies.load(Tables(spark, data_dir)).edges()
+    package_graph, associations = _graph(spark, data_dir), Tables(spark, data_dir).read("associations")
+    return graph.dependency_edges(package_graph, graph.keyed_associations(package_graph.packages, associations))
 
 
 def strong_associations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Queries that read Python projects and infer what they need installed."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stackmine.operators import graph, python_sources, registry, rendering, reports, resolution
 from stackmine.operators.graph import PackageGraph
-from stackmine.plans import end_to_end
+from stackmine.plans import end_to_end, exports
 from stackmine.plans import inference as jobs
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
@@ -74,7 +73,8 @@ def qualify_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_usage_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most widely used functions and classes of each third-party library."""
     tables = Tables(spark, data_dir)
-    return python_sources.api_usage_ranking(materialize(_parsed(tables, with_calls=True)), tables.read("stdlib_modules"))
+    parsed = materialize(_parsed(tables, with_calls=True))
+    return python_sources.api_usage_ranking(parsed, tables.read("stdlib_modules"))
 
 
 def lookup_packages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,13 +127,13 @@ def render_install_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_dockerfiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table with a Dockerfile for every project."""
-    return materialize(rendering.render_dockerfiles(_inference(spark, data_dir).plans).drop("n_packages"))
+    """Write a Dockerfile for every project."""
+    return exports.export_dockerfiles(_inference(spark, data_dir).plans, scratch_path(spark)).drop("n_packages")
 
 
 def render_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table with a requirements file for every project."""
-    return materialize(rendering.render_requirements(_inference(spark, data_dir).plans))
+    """Write a requirements file for every project."""
+    return exports.export_requirements(_inference(spark, data_dir).plans, scratch_path(spark))
 
 
 def render_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,24 +159,25 @@ def stale_plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plans as of mid-February 2024, then replace those that the registry has changed since."""
     tables, store = Tables(spark, data_dir), PlanStore(spark, scratch_path(spark))
     today = Knowledge.load(tables)
-    earlier = replace(today, registry_log=today.registry_log.where(F.col("fetched_at") < F.lit(LAST_PLANNED_AT)))
+    earlier = today.with_registry(tables.read("registry_log").where(F.col("fetched_at") < F.lit(LAST_PLANNED_AT)))
     store.add(tables.read("projects"), tables.read_spread("source_files"), earlier)
     return store.refresh(today)
 
 
 def rule_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many packages each project would install under each kind of rule."""
-    tables, inference = Tables(spark, data_dir), _inference(spark, data_dir)
-    strong = graph.keyed_associations(tables.read("packages"), graph.strong_associations(tables.read("associations")))
-    edges, snapshot = inference.knowledge.dependencies.edges(), inference.knowledge.snapshot
-    return reports.rule_source_comparison(inference.requests, inference.direct, edges, strong, snapshot)
+    inference, associations = _inference(spark, data_dir), Tables(spark, data_dir).read("associations")
+    package_graph, snapshot = inference.knowledge.package_graph, inference.knowledge.snapshot()
+    return reports.rule_source_comparison(inference.requests, inference.direct, package_graph, associations, snapshot)
 
 
 def declared_vs_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's unused requirements and undeclared dependencies."""
-    inference = _inference(spark, data_dir)
-    declared = reports.declared_requirements(inference.requests, Tables(spark, data_dir).read("source_files"))
-    return reports.declared_vs_inferred(materialize(declared), inference.closure())
+    tables = Tables(spark, data_dir)
+    accepted = resolution.validate_requests(tables.read("projects")).where(F.isnull("error"))
+    declaring = materialize(reports.declared_requirements(accepted, tables.read("source_files")))
+    inference = Inference.start(declaring, tables.read_spread("source_files"), Knowledge.load(tables))
+    return reports.declared_vs_inferred(declaring, inference.closure())
 
 
 def shared_environments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,5 +51,6 @@ def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_infer_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer inference requests as projects are submitted."""
     tables, stream = Tables(spark, data_dir), InferenceStream(spark, scratch_path(spark))
-    stream.start(tables.stream("projects"), tables.read_spread("source_files"), Knowledge.load(tables)).awaitTermination()
+    projects, source_files = tables.stream("projects"), tables.read_spread("source_files")
+    stream.start(projects, source_files, Knowledge.load(tables)).awaitTermination()
     return stream.read()

@@ -12,6 +12,8 @@ SETTINGS = {
     # The graph loops run the same generated code in every pass.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Those loops chain many aggregations in one task, and each takes at least one page of memory.
+    "spark.buffer.pageSize": "4m",
     # Recording a call site for every column costs more than building the extraction expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackmine.functions.text import drop_first, explode_if_any, find_all, split_blanks
+from stackmine.functions.arrays import drop_first, explode_if_any
+from stackmine.functions.text import find_all, split_blanks
 from stackmine.sources.folders import Folder
 
 

@@ -4,52 +4,22 @@ This layout is for exchange with tools that want real files. Listing it costs a
 so a corpus that is read more than once is better kept as a table.
 """
 
-import sys
-from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions.text import decode_utf8
 from stackmine.sources.folders import Folder
-
-# Tasks carry this module's functions with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stackmine.sources.plain_files import write_files
 
 FILE_NAMES = {"Dockerfile": "Dockerfile", "Requirements": "requirements.txt"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(quote(root, safe="/:@"))
-    # A task may be run twice at once, so each attempt writes under its own name and then renames.
-    attempt = f"_attempt-{TaskContext.get().taskAttemptId()}"
-    for batch in batches:
-        for row in batch.to_pylist():
-            folder = f"{base}/{row['ftype']}/{row['file_id']}"
-            system.create_dir(folder)
-            with system.open_output_stream(f"{folder}/{attempt}") as stream:
-                stream.write(row["content"])
-            system.move(f"{folder}/{attempt}", f"{folder}/{FILE_NAMES[row['ftype']]}")
-        yield batch.select(["file_id"])
-
-
 def write_corpus(files: DataFrame, root: str) -> None:
     """Lay ``(file_id, ftype, file_text)`` rows out as files. Null texts and other types get none."""
-    spark = files.sparkSession
-    rows = files.where(F.col("ftype").isin(*FILE_NAMES) & F.isnotnull("file_text"))
-    rows = rows.select("file_id", "ftype", F.col("file_text").cast("binary").alias("content"))
-
-    def write(path: str) -> None:
-        Folder(spark, path).create()
-        rows.mapInArrow(partial(_write_files, path), "file_id bigint").count()
-
-    Folder(spark, root).publish(write)
+    name = F.coalesce(*(F.when(F.col("ftype") == ftype, name) for ftype, name in FILE_NAMES.items()))
+    rows = files.where(name.isNotNull() & F.isnotnull("file_text"))
+    write_files(rows, F.concat_ws("/", "ftype", "file_id", name), F.col("file_text"), Folder(files.sparkSession, root))
 
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Read the source files of projects that are given as file and folder paths.
+"""Read and write ordinary files from tasks, where Spark's own sources cannot.
 
-Spark's own file readers hide every name that starts with an underscore, such as ``__init__.py``.
-Tasks therefore list and read the paths themselves, which also spreads the listing over the cluster.
+Spark's writers choose their file names themselves, and its readers hide every name that starts
+with an underscore, such as ``__init__.py``.
 """
 
 import posixpath
@@ -13,9 +13,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import task_count
@@ -27,6 +27,35 @@ _SOURCE_FILE = pa.struct([("project_id", pa.int64()), ("file_path", pa.string())
 _FILES_PER_BATCH = 500
 
 
+def _open_root(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(root, safe="/:@"))
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = _open_root(root)
+    for batch in batches:
+        for row in batch.to_pylist():
+            path = f"{base}/{row['path']}"
+            # A task may be run twice at once, so each attempt writes under its own name and then renames.
+            draft = f"{posixpath.dirname(path)}/_attempt-{TaskContext.get().taskAttemptId()}"
+            system.create_dir(posixpath.dirname(path))
+            with system.open_output_stream(draft) as stream:
+                stream.write(row["content"])
+            system.move(draft, path)
+        yield batch.select(["path"])
+
+
+def write_files(rows: DataFrame, path: Column, text: Column, root: Folder) -> None:
+    """Publish ``root`` with one UTF-8 file per row, at its relative ``path``."""
+    files = rows.select(path.alias("path"), text.cast("binary").alias("content"))
+
+    def write(draft: str) -> None:
+        Folder(root.spark, draft).create()
+        files.mapInArrow(partial(_write_files, draft), "path string").write.format("noop").mode("append").save()
+
+    root.publish(write)
+
+
 def _read_text(system: FileSystem, path: str) -> str | None:
     try:
         with system.open_input_stream(path, compression=None) as stream:
@@ -38,6 +67,8 @@ def _read_text(system: FileSystem, path: str) -> str | None:
 def _read_project(system: FileSystem, base: str, project_id: int, project_path: str) -> Iterator[tuple]:
     shown = project_path.rstrip("/")
     path = posixpath.normpath(posixpath.join(base, project_path))
+    if not f"{path}/".startswith(f"{base.rstrip('/')}/"):
+        return
     kind = system.get_file_info(path).type
     if kind == FileType.File:
         yield project_id, shown, _read_text(system, path)
@@ -48,19 +79,20 @@ def _read_project(system: FileSystem, base: str, project_id: int, project_path:
 
 
 def _read_projects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = FileSystem.from_uri(quote(root, safe="/:@"))
+    system, base = _open_root(root)
     files = (file for batch in batches for row in batch.to_pylist() for file in _read_project(system, base, **row))
     for rows in batched(files, _FILES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _SOURCE_FILE))
 
 
-def read_source_files(projects: DataFrame, root: str = ".") -> DataFrame:
+def read_source_files(projects: DataFrame, root: str) -> DataFrame:
     """``(project_id, file_path, source_text)`` for each ``project_path``, taken relative to ``root``.
 
     A file is read whatever its extension. A folder gives its top-level Python files and its
-    ``requirements.txt``. A missing path gives nothing, and an unreadable file has a null text.
+    ``requirements.txt``. A path that is missing or leads out of ``root`` gives nothing, and an
+    unreadable file has a null text.
     """
     spark = projects.sparkSession
     paths = projects.select("project_id", "project_path").repartition(task_count(spark), "project_id")
     read = partial(_read_projects, Folder(spark, root).qualified_path())
-    return paths.mapInArrow(read, from_arrow_schema(pa.schema(_SOURCE_FILE)))
+    return paths.mapInArrow(read, from_arrow_type(_SOURCE_FILE))

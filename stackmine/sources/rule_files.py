@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from stackmine.sources.folders import Folder
 
-SCHEMA = "antecedent array<string>, consequent array<string>, freq bigint, support double, confidence double, lift double"
+SCHEMA = (
+    "antecedent array<string>, consequent array<string>, freq bigint, support double, confidence double, lift double"
+)
 
 
 def write_rules_json(rules: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stackmine.operators import crawl, includes
 from stackmine.sources.folders import Folder
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import materialize, task_count
 from stackmine.sources.stores import AppendTable
 from stackmine.streaming.runner import start_stream
 
@@ -21,9 +21,13 @@ class BasketStream:
     def start(self, files: DataFrame, fetch_log: DataFrame, interval: str | None = None) -> StreamingQuery:
         """``files`` is a stream. ``fetch_log`` is a table, which is parsed once when the stream starts."""
         fetched = materialize(includes.parse_fetched(crawl.current_contents(fetch_log)))
+        links = materialize(includes.include_links(fetched))
 
         def store(batch: DataFrame, number: int) -> None:
-            expanded = includes.expand_corpus(batch, fetched, ["ftype", "saved_at"])
+            # A batch is often a single file, which would be parsed on a single core.
+            spread = batch.repartition(task_count(batch.sparkSession))
+            parsed = materialize(includes.parse_corpus(spread, ["ftype", "saved_at"]))
+            expanded = includes.expand(parsed, fetched, includes.include_visits(parsed, links))
             self._baskets.append(number, includes.expanded_baskets(expanded))
 
         return start_stream(files, store, self._baskets, self._output, interval)

@@ -36,8 +36,9 @@ class FetchMatchStream:
         if first is None:
             return stored.limit(0)
         margin = self._deadline // timedelta(microseconds=1)
-        in_period = F.col(stored_time).between(*(F.timestamp_micros(F.lit(end)) for end in (first - margin, last + margin)))
-        return skew_join(stored.where(in_period), arrived.select("url").distinct(), "url", "left_semi")
+        start, end = F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))
+        in_period = stored.where(F.col(stored_time).between(start, end))
+        return skew_join(in_period, arrived.select("url").distinct(), "url", "left_semi")
 
     def _store(self, batch: DataFrame, number: int) -> None:
         self._fetches.append(number, batch.where(F.isnotnull("fetched_at")).select("url", "fetched_at"))
@@ -48,7 +49,11 @@ class FetchMatchStream:
         self._entries.upsert(number, crawl.first_fetches(entries, fetches, self._deadline))
 
     def start(
-        self, manifests: DataFrame, fetch_log: DataFrame, interval: str | None = None, base_url: str = crawl.DEFAULT_BASE_URL
+        self,
+        manifests: DataFrame,
+        fetch_log: DataFrame,
+        interval: str | None = None,
+        base_url: str = crawl.DEFAULT_BASE_URL,
     ) -> StreamingQuery:
         """Both inputs are streams."""
         listings = crawl.listed_urls(manifests, base_url).select(*_ENTRY)

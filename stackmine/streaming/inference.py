@@ -1,9 +1,11 @@
 """Answer inference requests as projects are submitted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.plans.concurrency import concurrently
 from stackmine.plans.inference import ANSWER_SCHEMA, Inference, combine_answers
 from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
@@ -23,10 +25,12 @@ class InferenceStream:
     ) -> StreamingQuery:
         """``projects`` is a stream. The graph and the registry are prepared once when it starts."""
         # Made inside a batch, these tables would be removed with that batch's scratch data.
-        knowledge.prepare()
+        concurrently(self._output.spark, knowledge.index, knowledge.routes, knowledge.snapshot)
 
         def store(batch: DataFrame, number: int) -> None:
-            inference = Inference.start(batch, source_files, knowledge)
+            # Ids mostly arrive in order, so their range lets the scan skip nearly all source files.
+            first, last = batch.agg(F.min("project_id"), F.max("project_id")).first()
+            inference = Inference.start(batch, source_files.where(F.col("project_id").between(first, last)), knowledge)
             self._answers.append(number, combine_answers(inference.failures(), inference.outputs(self._image)))
 
         return start_stream(projects, store, self._answers, self._output, interval)

@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stackmine.operators import pairs
-from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, item_counts, restrict, to_sets, weighted_baskets
+from stackmine.operators.baskets import (
+    DEFAULT_THRESHOLD,
+    Threshold,
+    TokenCounts,
+    item_counts,
+    restrict,
+    to_sets,
+    weighted_baskets,
+    with_total_token,
+)
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import AppendTable, Batches, empty_table
 from stackmine.streaming.runner import start_stream
 
+_SCHEMAS = {
+    "items": "token string, freq bigint, is_tracked boolean",
+    "pairs": "src string, dst string, freq bigint",
+    "rules": "antecedent string, consequent string, freq bigint, confidence double, lift double",
+}
+
 
 def _count_pairs(sets: DataFrame, tracked: DataFrame) -> DataFrame:
     """``(src, dst, freq)`` rows, still to be summed, with the smaller token first."""
@@ -46,22 +61,22 @@ class PairRuleStream:
         self._archive = AppendTable(self._output / "baskets", "itemset array<string>, weight bigint")
         self._versions = Batches(self._output / "versions")
 
-    def _latest(self, name: str, schema: str) -> DataFrame:
-        latest, spark = self._versions.latest(), self._output.spark
+    def _latest(self, name: str) -> DataFrame:
+        latest, spark, schema = self._versions.latest(), self._output.spark, _SCHEMAS[name]
         return spark.read.schema(schema).parquet((latest / name).path) if latest else empty_table(spark, schema)
 
     def _updated_items(self, arrived: DataFrame, known: DataFrame, min_count: int) -> DataFrame:
-        # Every basket also counts under a null token, which gives the number of baskets.
-        counted = item_counts(arrived.withColumn("itemset", F.array_append("itemset", F.lit(None))))
+        counted = item_counts(with_total_token(arrived))
         totals = known.unionByName(counted.withColumn("is_tracked", F.lit(False))).groupBy("token")
         freq, was_tracked = F.sum("freq"), F.bool_or("is_tracked")
         is_tracked = F.isnotnull("token") & ((freq >= min_count) | (was_tracked & (2 * freq >= min_count)))
-        return totals.agg(freq.alias("freq"), is_tracked.alias("is_tracked"), (is_tracked & ~was_tracked).alias("is_new"))
+        is_new = is_tracked & ~was_tracked
+        return totals.agg(freq.alias("freq"), is_tracked.alias("is_tracked"), is_new.alias("is_new"))
 
     def _updated_pairs(self, arrived: DataFrame, history: DataFrame, tracked: DataFrame) -> DataFrame:
         parts = [_count_pairs(arrived, tracked)]
         if self._versions.numbers():
-            parts.append(_mark_new(self._latest("pairs", "src string, dst string, freq bigint"), tracked).drop("is_new"))
+            parts.append(_mark_new(self._latest("pairs"), tracked).drop("is_new"))
             newcomers = tracked.where("is_new")
             if not newcomers.isEmpty():
                 relevant = history.where(F.arrays_overlap("itemset", newcomers.agg(F.collect_list("token")).scalar()))
@@ -71,17 +86,19 @@ class PairRuleStream:
     def _store(self, batch: DataFrame, number: int) -> None:
         self._archive.append(number, weighted_baskets(to_sets(batch)))
         arrived, history = self._archive.read(F.col("batch") == number), self._archive.read(F.col("batch") < number)
-        known = self._latest("items", "token string, freq bigint, is_tracked boolean")
+        known = self._latest("items")
         weights = known.where(F.isnull("token")).select("freq").union(arrived.select("weight"))
         n_baskets = weights.agg(F.zeroifnull(F.sum("freq"))).first()[0]
         min_count = self._threshold.count_among(n_baskets)
 
         def write(path: str) -> None:
             version = Folder(self._output.spark, path)
-            tracked = (version / "items").table(lambda: self._updated_items(arrived, known, min_count)).where("is_tracked")
+            items = (version / "items").table(lambda: self._updated_items(arrived, known, min_count))
+            tracked = items.where("is_tracked")
             counts = (version / "pairs").table(lambda: self._updated_pairs(arrived, history, tracked))
             both_ways = counts.union(counts.select("dst", "src", "freq"))
-            rules = pairs.score_pairs(both_ways, tracked, n_baskets, min_count, self._min_confidence)
+            tokens = TokenCounts(tracked.select("token", "freq"), n_baskets, min_count)
+            rules = pairs.score_pairs(both_ways, tokens, self._min_confidence)
             rules.withColumnsRenamed({"src": "antecedent", "dst": "consequent"}).write.parquet((version / "rules").path)
 
         self._versions.folder(number).publish(write)
@@ -91,4 +108,4 @@ class PairRuleStream:
 
     def read(self) -> DataFrame:
         """The rules as of the last finished batch."""
-        return self._latest("rules", "antecedent string, consequent string, freq bigint, confidence double, lift double")
+        return self._latest("rules")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stackmine.functions.dates import utc_week
-from stackmine.operators.baskets import to_sets
+from stackmine.operators.baskets import to_sets, with_total_token
 from stackmine.operators.joins import skew_join
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import UpsertTable
@@ -29,8 +29,7 @@ class WeeklySupportStream:
 
     def start(self, baskets: DataFrame, interval: str | None = None) -> StreamingQuery:
         sets = to_sets(baskets, [utc_week("logged_at").alias("week_start")])
-        # Every basket also counts under a null token, which gives the week's total.
-        tokens = sets.select("week_start", F.explode(F.array_append("itemset", F.lit(None))).alias("token"))
+        tokens = with_total_token(sets).select("week_start", F.explode("itemset").alias("token"))
         counts = tokens.groupBy("week_start", "token").agg(F.count("*").alias("freq"))
         return start_stream(counts, self._store, self._counts, self._output, interval, "update")
 

@@ -28,9 +28,10 @@ class RegistryStream:
     def _store(self, batch: DataFrame, number: int) -> None:
         answers = materialize(registry.read_answers(batch))
         self.quarantine.append(number, registry.unusable_answers(answers))
-        order = F.struct(*registry.ANSWER_ORDER)
-        stored = self._snapshot.read().select("pkg_key", order.alias("stored"))
-        compared = registry.latest_answers(answers).join(stored, "pkg_key", "left")
+        latest, order = registry.latest_answers(answers), F.struct(*registry.ANSWER_ORDER)
+        # Narrowing the snapshot to the batch's keys first spares the rest of it a shuffle.
+        stored = self._snapshot.read().join(answers.select("pkg_key").distinct(), "pkg_key", "left_semi")
+        compared = latest.join(stored.select("pkg_key", order.alias("stored")), "pkg_key", "left")
         self._snapshot.upsert(number, compared.where(F.isnull("stored") | (order > F.col("stored"))).drop("stored"))
 
     def start(self, registry_log: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -38,7 +38,8 @@ def fetch(data, url, success):
 
 
 def read_manifest(data):
-    return [(r.ftype, r.repo or None, r.git_ref or None, r.file_path or None, is_complete(r)) for r in data.manifest_rows]
+    for row in data.manifest_rows:
+        yield row.ftype, row.repo or None, row.git_ref or None, row.file_path or None, is_complete(row)
 
 
 def file_catalog(data):

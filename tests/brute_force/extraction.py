@@ -174,7 +174,8 @@ def expansion(data, file):
                 rows.append((found, url, depth))
             elif (target := target_url(folder, found[2])) not in followed:
                 followed[target] = depth + 1
-                read(requirement_mentions(crawl.fetch(data, target, "")[1]), target, target.rsplit("/", 1)[0], depth + 1)
+                _, text, _ = crawl.fetch(data, target, "fetched")
+                read(requirement_mentions(text), target, target.rsplit("/", 1)[0], depth + 1)
 
     read(own_mentions(file), crawl.saved_url(file), file.remote_path, 0)
     return rows, list(followed.items())[1:]
@@ -198,8 +199,8 @@ def env_bindings(data):
 
 
 def shell_commands(data):
-    runs = [(file_id, pos, shell.split_commands(arg)) for file_id, pos, op, arg in docker_instructions(data) if op == "RUN"]
-    return [(file_id, pos, *command) for file_id, pos, found in runs for command in enumerate(found, 1)]
+    runs = [(file_id, pos, arg) for file_id, pos, op, arg in docker_instructions(data) if op == "RUN"]
+    return [(*place, *command) for *place, arg in runs for command in enumerate(shell.split_commands(arg), 1)]
 
 
 def expand_variables(data):
@@ -219,7 +220,8 @@ def apt_packages(data):
 
 def pip_packages(data):
     def read(text):
-        return [(*at, *found) for *at, words in commands(text) for found in pip_operands(install_arguments(words, "pip"))]
+        for *place, words in commands(text):
+            yield from ((*place, *found) for found in pip_operands(install_arguments(words, "pip")))
 
     return _numbered(data, "Dockerfile", read)
 

@@ -1,4 +1,5 @@
 import json
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
@@ -34,7 +35,7 @@ def files(data):
         found[project.project_id] = [
             (file, analyse(file.source_text, stdlib))
             for file in sorted(_sources(data)[project.project_id], key=lambda file: file.file_path)
-            if file.file_path == root or (file.file_path.rpartition("/")[:2] == (root, "/") and file.file_path[-3:] == ".py")
+            if re.fullmatch(re.escape(root) + r"(/[^/]*\.py)?", file.file_path)
         ]
     return found
 
@@ -58,7 +59,8 @@ def matches(data, module):
     hits = [(pip_key(module), (False, True, True))] if module in _pip_names(data) else []
     for end in range(1, len(module) + 1):
         providers = graph.links(data, "provides").get(module[:end], ())
-        hits += [(key, (True, False, module[end : end + 1] in ("", "."))) for system, key in providers if system == "pip"]
+        on_boundary = module[end : end + 1] in ("", ".")
+        hits += [(key, (True, False, on_boundary)) for system, key in providers if system == "pip"]
     return {key: [any(flag) for flag in zip(*flags)] for key, flags in grouped(hits).items()}
 
 
@@ -324,7 +326,8 @@ def declared_vs_inferred(data):
     for plan in plans(data):
         if (declared := declared_keys(data, plan.project)) is not None:
             installed, direct = {key for system, key in plan.order if system == "pip"}, {key for _, key in plan.roots}
-            yield plan.id, len(declared), len(declared & installed), sorted(declared - installed), sorted(direct - declared)
+            unused, undeclared = sorted(declared - installed), sorted(direct - declared)
+            yield plan.id, len(declared), len(declared & installed), unused, undeclared
 
 
 def shared_environments(data):

@@ -102,7 +102,8 @@ def weighted_baskets(data):
 
 def frequent_items(data):
     sets = _sets(data)
-    return [(t, len(found), len(found) / len(sets), len(found) >= threshold(sets)) for t, found in holders(sets).items()]
+    for token, found in holders(sets).items():
+        yield token, len(found), len(found) / len(sets), len(found) >= threshold(sets)
 
 
 def prune_baskets(data):

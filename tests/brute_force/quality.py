@@ -102,7 +102,8 @@ def learned_apt_needs(data, rows):
     predicted = _keyed(rows)
     assert predicted.keys() == {(i, name, name in sets[i]) for i in sets if i % 5 == 0 for name in labels}
     assert all(0 <= probability <= 1 for probability in predicted.values())
-    inputs = grouped(((frozenset(t for t in sets[i] if t[:4] == "pip_"), name), p) for (i, name, _), p in predicted.items())
+    pip_sets = {i: frozenset(token for token in tokens if token.startswith("pip_")) for i, tokens in sets.items()}
+    inputs = grouped(((pip_sets[i], name), probability) for (i, name, _), probability in predicted.items())
     assert all(len(set(probabilities)) == 1 for probabilities in inputs.values())
     error = _share((probability - truth) ** 2 for (_, _, truth), probability in predicted.items())
     baseline = _share((priors[name] - truth) ** 2 for _, name, truth in predicted)
@@ -133,7 +134,8 @@ def learned_import_resolver(data, rows):
         if (keys := inference.declared_keys(data, project))
         for module in {name.split(".")[0] for name in inference.imports(data, project.project_id)}
     )
-    assert sorted(row[:2] for row in rows) == sorted((name, len(keys)) for name, keys in declared.items() if len(keys) > 2)
+    common = [(module, len(projects)) for module, projects in declared.items() if len(projects) >= 3]
+    assert sorted(row[:2] for row in rows) == sorted(common)
     for module, _, key, providers in rows:
         assert any(key in keys for keys in declared[module])
         known = graph.links(data, "provides").get(module, ())

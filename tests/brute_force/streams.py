@@ -22,10 +22,11 @@ def stream_pair_rules(data):
 
 
 def stream_fetch_match(data):
-    times = grouped((row.url, row.fetched_at) for row in data.fetch_log if row.http_status == 200 and row.body is not None)
+    successes = (row for row in data.fetch_log if row.http_status == 200 and row.body is not None)
+    times = grouped((row.url, row.fetched_at) for row in successes)
     for row in filter(crawl.is_complete, data.manifest_rows):
-        url = crawl.listed_url(row)
-        first = min((time for time in times[url] if row.listed_at <= time <= row.listed_at + timedelta(1)), default=None)
+        url, deadline = crawl.listed_url(row), row.listed_at + timedelta(hours=24)
+        first = min((time for time in times[url] if row.listed_at <= time <= deadline), default=None)
         yield row.entry_id, url, first, first is None
 
 

@@ -21,6 +21,7 @@ def _numbered(rows):
 
 
 _LISTED_PATHS = ["a\nb", "a\r\nb\r", "c\\", '\\"', '""', " padded\t", "#hash", f"{BOM}x", "nul\0", "null", SNAKE, "\n"]
+_AROUND_DEADLINES = [day(number, microseconds=shift) for number in (4, 5) for shift in (-1, 0, 1)]
 MANIFEST_ROWS = _numbered(
     [
         *(("Dockerfile", path, "main", path, day(3)) for path in _LISTED_PATHS),
@@ -30,8 +31,8 @@ MANIFEST_ROWS = _numbered(
         ("Dockerfile", "odd/repo", "refs/heads/", "Dockerfile/", day(3)),
         ("", "odd/repo", "main", "left.txt", day(3)),
         ("some/other=type", "odd/repo", "main", "left.txt", day(3)),
-        *(("Requirements", "odd/repo", "main", name, day(3)) for name in ("empty.txt", "latin.txt", "tie.txt", "r0.txt")),
-        *(("Requirements", "odd/repo", "main", "left.txt", day(number, microseconds=shift)) for number in (4, 5) for shift in (-1, 0, 1)),
+        *(("Requirements", "odd/repo", "main", f"{name}.txt", day(3)) for name in ("empty", "latin", "tie", "r0")),
+        *(("Requirements", "odd/repo", "main", "left.txt", time) for time in _AROUND_DEADLINES),
     ]
 )
 
@@ -50,34 +51,39 @@ FETCH_LOG = _numbered(
         (f"{HOME}/tie.txt", day(5), 503, b"winner"),
         (f"{HOME}/tie.txt", day(6), None, None),
         ("https://raw.example/top.txt", day(5), 200, b"top"),
-        *((f"{HOME}/chain{n}.txt", day(5), 200, f"before{n}\n-r chain{n + 1}.txt\nafter{n}".encode()) for n in range(10)),
+        *((f"{HOME}/link{n}", day(5), 200, f"before{n}\n-r link{n + 1}\nafter{n}".encode()) for n in range(10)),
     ]
 )
 
 _DOCKERFILES = [
-    f"{BOM}run apt-get install a \\ \t\r\n# comment\r\n\r\n  b\\\rc\rRUN\nENV\n\\\nRUNS pip install no\n\tRuN\tpip install d \\",
+    f"{BOM}run apt-get install a \\ \t\r\n# comment\r\n\r\n  b\\\rc\r"
+    "RUN\nENV\n\\\nRUNS pip install no\n\tRuN\tpip install d \\",
     "ENV P six\nRUN pip install -i $NO ${P} py$P '$P' ${P:-x} $P_\nENV P=''\nRUN $P pip install a$P $P \"\" b\nRUN $P",
-    'ENV A="gcc make" B=git A=\'x  y\' =v bare C=a\\ b D="q\\"\\n"\nENV E "one" "two"\nENV F="open\nRUN apt-get install $A $B $C $D $E $F',
+    'ENV A="gcc make" B=git A=\'x  y\' =v bare C=a\\ b D="q\\"\\n"\nENV E "one" "two"\n'
+    'ENV F="open\nRUN apt-get install $A $B $C $D $E $F',
     "ENV A $B\nENV B b\nENV Q '\nENV G=1 \\\n H=2\nRUN pip install $A c==$A $G$H $Q",
     "RUN pip install a>=1 b 2>&1 c &>log d >>out e<in '2'>x f;pip install g#h #i\nRUN pip install j||pip install k&",
     "RUN pip install $(echo $(echo $(echo ')' \"(\") (x))) a `b; c` d==$(cat v) \"$(echo \"e f\")\" g # don't $(",
     "RUN pip install $(open\nRUN pip install `open\nRUN pip install 'open\nRUN pip install closed",
-    "RUN pip install -r -i a -i -r b -rU c -rUx -e . -e git+ssh://h/r HTTPS://h/x.zip Git+x gitfoo install install==1 -r",
-    "RUN pip install a!b c~d e!=1 f~=2 'g h' 'i;j' =k ./l /m --index=n o -Ur left.txt && apt-get -o X::Y install -t s ::z 'p q=1' 'r=$V s' check=1",
+    "RUN pip install -r -i a -i -r b -rU c -rUx -e .",
+    "RUN pip install -e git+ssh://h/r HTTPS://h/x.zip Git+x gitfoo install install==1 -r",
+    "RUN pip install a!b c~d e!=1 f~=2 'g h' 'i;j' =k ./l /m --index=n o -Ur left.txt",
+    "RUN apt-get -o X::Y install -t s ::z 'p q=1' 'r=$V s' check=1",
     f"RUN pip install a{LINE_SEPARATOR}b c{NO_BREAK_SPACE}d e\x0cf '{SNAKE}' \\{SNAKE} [extra] req_x\x85",
-    "RUN A=1 sudo B='x y' python3.9 -m pip install a; sudo -H pip install b; pip3.1 install c; apt install d; python -m pip3 install e",
+    "RUN A=1 sudo B='x y' python3.9 -m pip install a; sudo -H pip install b",
+    "RUN pip3.1 install c; apt install d; python -m pip3 install e",
     "RUN if pip install a; then do else pip install b; fi; f() { apt-get install c; }; X=$(pip install d)",
     "",
 ]
 _REQUIREMENTS = [
     "own1\n-r left.txt\nown2\n-r right.txt\n-r left.txt\nown3",
-    "-r right.txt\n-r latin.txt\n-r surrogate.txt\n-r empty.txt\n-r ../../../../../top.txt\n-r chain0.txt\n-r .",
+    "-r right.txt\n-r latin.txt\n-r surrogate.txt\n-r empty.txt\n-r ../../../../../top.txt\n-r link0\n-r .",
     "-r gone.txt",
     f"{BOM} a = 1\r\n\t404: Not Found\r12b\n --index-url x\nc d --hash=e -r f\n-r\ng\n-e ./h\nI_J[k] ;l\n$m\nn!o~p\n=q",
 ]
 BUILD_FILES = _numbered(
     [
-        *(("Dockerfile", "odd/repo", HOME, f"d{n}", text, day(31, microseconds=-n)) for n, text in enumerate(_DOCKERFILES)),
+        *(("Dockerfile", "odd", HOME, f"d{n}", text, day(31, microseconds=-n)) for n, text in enumerate(_DOCKERFILES)),
         *(("Requirements", "", HOME, f"r{n}.txt", text, day(40)) for n, text in enumerate(_REQUIREMENTS)),
         ("Requirements", "odd/repo", HOME, "left.txt", None, day(1)),
         ("Pipfile", "odd/repo", HOME, "Pipfile", "RUN pip install no", day(1)),
@@ -85,11 +91,12 @@ BUILD_FILES = _numbered(
 )
 
 _ODD_TOKENS = [f"pip_{SNAKE}", f"pip_{WIDE_Z}", "", None, "pip_", 'a,"b"\\']
+_SPELLINGS = ["pip_Odd_A[x]", "pip_odd_a", "pip_Odd-A", "apt_odd-lib", "pip_req_x"]
 INSTALL_BASKETS = [
     *[(-5, _ODD_TOKENS, day(-1))] * 6,
-    *((-10 - n, ["pip_Odd_A[x]", "pip_odd_a", "pip_Odd-A", "apt_odd-lib", "pip_req_x"], day(60, microseconds=n - 6)) for n in range(7)),
+    *((-10 - n, _SPELLINGS, day(60, microseconds=n - 6)) for n in range(7)),
     *((-20 - n, ["pip_odd_a", "pip_[x]"], day(7)) for n in range(3)),
-    *((-30 - n, [token, "pip_x"], day(7)) for n, token in enumerate(["a b", "a\tb", "a\nb", "a\rb", f"a{LINE_SEPARATOR}"])),
+    *((-30 - n, [f"a{space}b", "pip_x"], day(7)) for n, space in enumerate(f" \t\n\r{LINE_SEPARATOR}")),
     (-40, [None], day(7)),
     (-41, [""], day(7)),
     (-42, [], day(400)),
@@ -121,10 +128,28 @@ match a:
 """
 _LONG_NAME = "odd_" + "long" * 20
 _PROJECTS = [
-    (("odd/app//", None, [None], "metadata", None), {"odd/app/a.py": _ALIASES, "odd/app/.py": "", "odd/app/B.PY": "import no", "odd/app/sub/c.py": "import no", "odd/app/requirements.txt": "Odd_A[x]\n[y]\nunused\n-r more.txt"}),
-    ((f'odd/"{SNAKE}"\t', "", ["a\n\\", None, ""], "metadata", "deps"), {f'odd/"{SNAKE}"\t': f"{BOM}import odd_a, odd_b\r\n'{SNAKE}'"}),
-    (("/", "python", [], "", "assoc"), {"/a.py": "import odd_a", "/b.py": "print 'x'", "/c.py": None, "/d.py": "\0", "/requirements.txt": ""}),
-    (("chain.py", None, None, "install-commands", ""), {"chain.py": f"import odd_cycle_3, odd_unreleased, {_LONG_NAME}.x, {_LONG_NAME[:-1]}"}),
+    (
+        ("odd/app//", None, [None], "metadata", None),
+        {
+            "odd/app/a.py": _ALIASES,
+            "odd/app/.py": "",
+            "odd/app/B.PY": "import no",
+            "odd/app/sub/c.py": "import no",
+            "odd/app/requirements.txt": "Odd_A[x]\n[y]\nunused\n-r more.txt",
+        },
+    ),
+    (
+        (f'odd/"{SNAKE}"\t', "", ["a\n\\", None, ""], "metadata", "deps"),
+        {f'odd/"{SNAKE}"\t': f"{BOM}import odd_a, odd_b\r\n'{SNAKE}'"},
+    ),
+    (
+        ("/", "python", [], "", "assoc"),
+        {"/a.py": "import odd_a", "/b.py": "print 'x'", "/c.py": None, "/d.py": "\0", "/requirements.txt": ""},
+    ),
+    (
+        ("chain.py", None, None, "install-commands", ""),
+        {"chain.py": f"import odd_cycle_3, odd_unreleased, {_LONG_NAME}.x, {_LONG_NAME[:-1]}"},
+    ),
     (("foreign.py", None, None, "metadata", None), {"foreign.py": "import odd_d"}),
     (("bad", "Python", None, "Dockerfile", "both"), {"bad": "import odd_a"}),
     (("bad", "ruby", None, None, " deps"), {}),
@@ -151,7 +176,9 @@ _NODES = [
     *(("pip", f"odd_cycle_{n}", [f"odd_cycle_{n}"], [f"odd_cycle_{(n + 1) % _CYCLE}"]) for n in range(_CYCLE)),
 ]
 PACKAGES = _numbered(node[:2] for node in _NODES)
-PACKAGE_VERSIONS = _numbered([*((FIRST_ID + n, f"1.{n}") for n in range(len(_NODES))), (FIRST_ID, ""), (FIRST_ID, None), (-1, "0")])
+PACKAGE_VERSIONS = _numbered(
+    [*((FIRST_ID + n, f"1.{n}") for n in range(len(_NODES))), (FIRST_ID, ""), (FIRST_ID, None), (-1, "0")]
+)
 RESOURCE_LINKS = [
     *((FIRST_ID + n, "provides", name) for n, node in enumerate(_NODES) for name in node[2]),
     *((FIRST_ID + n, "needs", name) for n, node in enumerate(_NODES) for name in node[3]),

@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from stackmine.sources import basket_files, corpus, manifests, metadata_files, projects, rule_files
+from stackmine.sources import basket_files, corpus, manifests, metadata_files, plain_files, rule_files
 from tests.compare import assert_same_rows
 from tests.odd_rows import LINE_SEPARATOR, day
 from tests.tables import frame
@@ -51,17 +51,20 @@ def test_a_corpus_is_laid_out_by_type_and_id(spark, tmp_path):
 
 def test_projects_are_read_from_file_and_folder_paths(spark, tmp_path):
     # The invalid UTF-8 is made up for the test.
-    files = {"my app/__init__.py": b"", "my app/bad.py": b"\xff", "my app/a.txt": b"", "my app/sub/b.py": b"", "run": b"x"}
-    paths = spark.createDataFrame([(1, "my app/"), (2, "run"), (3, "gone")], ["project_id", "project_path"])
-    found = projects.read_source_files(paths, _write(tmp_path, files))
-    assert_same_rows(found, [(1, "my app/__init__.py", ""), (1, "my app/bad.py", None), (2, "run", "x")])
+    files = {"my app/__init__.py": b"", "my app/bad.py": b"\xff", "my app/a.txt": b"", "my app/sub/b.py": b""}
+    root = _write(tmp_path / "root", files | {"run": b"x", "../outside.py": b""})
+    requested = enumerate(["my app/", "run", "gone", "../outside.py"])
+    paths = spark.createDataFrame(requested, ["project_id", "project_path"])
+    expected = [(0, "my app/__init__.py", ""), (0, "my app/bad.py", None), (1, "run", "x")]
+    assert_same_rows(plain_files.read_source_files(paths, root), expected)
 
 
 def test_basket_csv_is_standard_csv(spark, tmp_path):
     tokens = ["a,b", '"', '""x', "back\\", " spaced ", *(f"t{n}" for n in range(30_000))]
-    basket_files.write_baskets(frame(spark, "install_baskets", [(7, tokens, day(0))]), f"{tmp_path}/csv", basket_files.CSV)
+    path = str(tmp_path / "csv")
+    basket_files.write_baskets(frame(spark, "install_baskets", [(7, tokens, day(0))]), path, basket_files.CSV)
     assert list(csv.reader(_lines(tmp_path / "csv"))) == [["7", *tokens]]
-    assert_same_rows(basket_files.read_baskets(spark, f"{tmp_path}/csv", basket_files.CSV).drop("line_text"), [(7, tokens)])
+    assert_same_rows(basket_files.read_baskets(spark, path, basket_files.CSV).drop("line_text"), [(7, tokens)])
 
 
 def test_a_basket_that_does_not_fit_a_line_is_quarantined_or_refused(spark, tmp_path):

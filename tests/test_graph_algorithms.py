@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from stackmine.operators import components, graph, traversal
 from stackmine.operators.graph import EDGE
 from stackmine.operators.topology import Topology
-from stackmine.plans.knowledge import Dependencies
+from stackmine.queries.graph import association_edges
 from stackmine.sources.scratch import materialize
 from stackmine.sources.tables import Tables
 from tests import brute_force
@@ -38,15 +38,16 @@ def _topology(spark, folder, pairs):
         "associations": [(number, *pair, 1.0, 1.0) for number, pair in enumerate(pairs)],
     }
     tables = Tables(spark, write_tables(folder, rows))
-    return Data(folder), Topology.build(tables.read("packages"), Dependencies.load(tables).edges())
+    return Data(folder), Topology.build(tables.read("packages"), association_edges(spark, tables.folder))
 
 
 def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(traversal, "_MAX_OPEN_PASSES", 2)
     exits, edges = _named_graph(spark, _random_pairs(30, 50, seed=1) + [(n, n + 1) for n in range(29, 45)])
-    found = traversal.reachable(_table(spark, root=["n29", "n29", "n1", "unknown"]), edges)
-    assert_same_rows(found, [(root, *row) for root in ("n29", "n1", "unknown") for row in distances(exits, [root]).items()])
+    roots = ["n29", "n1", "unknown"]
+    found = traversal.reachable(_table(spark, root=roots * 2), edges)
+    assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
 
 
 def test_finishing_order_is_that_of_a_recursive_walk(spark):
@@ -77,7 +78,7 @@ def test_large_regions_are_cut_again_before_they_are_searched_for_cycles(spark,
     brute_force.check("dependency_cycles", data, topology.cycles())
 
 
-def test_long_cycles_and_chains_take_few_passes(spark, tmp_path):
+def test_long_cycles_and_chains_are_followed_to_their_end(spark, tmp_path):
     ring_and_tail = [(n, n + 1) for n in range(200)] + [(100, 0)]
     data, topology = _topology(spark, tmp_path, ring_and_tail)
     brute_force.check("install_layers", data, topology.layers())
@@ -87,7 +88,9 @@ def test_long_cycles_and_chains_take_few_passes(spark, tmp_path):
 def test_ranks_are_right_when_no_package_is_without_edges(spark):
     nodes = _table(spark, node=[0, 1, 2], pkg_system=["apt"] * 3, pkg_key="abc")
     ranks = Topology(nodes, _table(spark, src=[0, 1, 2], dst=[1, 0, 0])).ranks(iterations=2)
-    assert_same_rows(ranks.select("pkg_key", "score"), [("a", 0.451 / 1.2), ("b", 0.689 / 1.2), ("c", 0.05)])
+    a, b, c = 0.05 + 0.85 * 2 / 3, 0.05 + 0.85 / 3, 0.05
+    expected = [("a", 0.05 + 0.85 * (b + c)), ("b", 0.05 + 0.85 * a), ("c", 0.05)]
+    assert_same_rows(ranks.select("pkg_key", "score"), expected)
 
 
 def test_closure_sizes_stay_close_once_the_sketches_fill_up(spark, tmp_path):
@@ -96,9 +99,9 @@ def test_closure_sizes_stay_close_once_the_sketches_fill_up(spark, tmp_path):
 
 
 def test_one_kind_of_edge_can_be_chosen(spark, data):
-    known = Dependencies.load(Tables(spark, data.folder))
+    known = graph.PackageGraph.load(Tables(spark, data.folder)), association_edges(spark, data.folder)
     for only, pairs in {"deps": resource_pairs(data), "assoc": association_pairs(data)}.items():
-        edges = graph.dependency_edges(known.package_graph, known.associated, only)
+        edges = graph.dependency_edges(*known, only)
         assert_same_rows(edges.select(*EDGE), [(*src, *dst) for src, dst in pairs])
     with pytest.raises(ValueError, match="only must be"):
-        graph.dependency_edges(known.package_graph, known.associated, "both")
+        graph.dependency_edges(*known, "both")

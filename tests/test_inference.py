@@ -3,6 +3,7 @@ from dataclasses import replace
 import pytest
 
 from stackmine.operators import python_sources, rendering
+from stackmine.plans import exports
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
@@ -71,6 +72,12 @@ def test_a_plan_is_rendered_in_each_format(inference):
     assert rows_of(rendering.render_requirements(plan)) == [(0, "psycopg2\n", 1)]
 
 
+def test_exports_can_be_real_files(inference, tmp_path):
+    exports.export_requirements(inference.plans, str(tmp_path), as_files=True)
+    assert len(list(tmp_path.glob("files/*/*"))) == len(PLANS)
+    assert (tmp_path / "files/3/requirements.txt").read_text() == "six\nPyYAML\n"
+
+
 def test_whole_segments_keep_a_module_from_matching_a_longer_name(tables, inference):
     strict = Inference.start(*_inputs(tables), replace(inference.knowledge, whole_segments=True))
     lost = inference.direct.exceptAll(strict.direct).select("project_id", "pkg_key")

@@ -76,7 +76,8 @@ def test_rules_are_mined_from_text_lines(spark, tmp_path):
 
 
 def test_graph_nodes_get_the_same_ids_on_a_rerun(spark, tmp_path):
-    rules = spark.createDataFrame([("pip", "A", "apt", "b", 0.8, 2.0), ("apt", "b", "pip", "a", 0.9, 3.0)], RULE_COLUMNS)
+    mined = [("pip", "A", "apt", "b", 0.8, 2.0), ("apt", "b", "pip", "a", 0.9, 3.0)]
+    rules = spark.createDataFrame(mined, RULE_COLUMNS)
     first = association_graph.rules_to_graph(rules, f"{tmp_path}/first")
     second = association_graph.rules_to_graph(rules.orderBy("src_system"), f"{tmp_path}/second")
     assert first.packages.count() == 3
@@ -87,8 +88,9 @@ def test_graph_nodes_get_the_same_ids_on_a_rerun(spark, tmp_path):
 
 def test_a_graph_upsert_is_all_or_nothing_keeps_ids_and_can_be_repeated(spark, tmp_path):
     nodes = [(1, "pip", "My_A"), (2, "apt", "b")]
-    rules = [("pip", "my-a", "apt", "b", 0.8, 9.0), ("pip", "MY_A", "apt", "b", 0.9, 2.0), ("apt", "b", "pip", "C", 0.7, 1.0)]
-    store, rules = GraphStore(spark, str(tmp_path)), spark.createDataFrame(rules, RULE_COLUMNS)
+    spellings = [("pip", "my-a", "apt", "b", 0.8, 9.0), ("pip", "MY_A", "apt", "b", 0.9, 2.0)]
+    rules = spark.createDataFrame([*spellings, ("apt", "b", "pip", "C", 0.7, 1.0)], RULE_COLUMNS)
+    store = GraphStore(spark, str(tmp_path))
     store.create(frame(spark, "packages", nodes), frame(spark, "associations", [(7, 1, 2, None, None)]))
     with stopped_at("batch=1"):
         store.upsert(rules)
@@ -137,7 +139,7 @@ def test_a_stopped_inference_goes_on_without_reading_the_sources_again(data, tab
 
 
 def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, data, tables, tmp_path):
-    for stage in ("/extraction/baskets", "/graph", "/dockerfiles"):
+    for stage in ("/extraction/baskets", "/graph", "/dockerfiles/table"):
         with stopped_at(stage):
             corpus_to_dockerfiles(tables, str(tmp_path))
     earlier = written_files(tmp_path)

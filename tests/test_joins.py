@@ -8,7 +8,7 @@ from tests.compare import assert_same_rows
 @pytest.fixture
 def lopsided(spark):
     """Key 0 holds a third of the rows."""
-    return spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    return spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
 
 
 def _plan_after_running(rows):

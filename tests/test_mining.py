@@ -46,6 +46,15 @@ def test_a_meaningless_threshold_is_refused(arguments):
         Threshold(*arguments)
 
 
+def test_the_textbook_example(spark):
+    # The six baskets commonly used to teach FP-growth, with one letter per item.
+    baskets = ["rzhjp", "zyxwvuts", "z", "rxnos", "yrxzqtp", "yzxeqstm"]
+    found = materialize(itemsets.frequent_itemsets(_sets(spark, baskets), Threshold(3, 0)))
+    thrice = dict.fromkeys(map(tuple, "r s t y sx tx ty tz xy xz yz txy txz tyz xyz txyz".split()), 3)
+    assert _counts(found) == {("z",): 5, ("x",): 4} | thrice
+    assert Counter(len(rule[1]) for rule in rows_of(rules.all_rules(found))) == {1: 27, 2: 15, 3: 3}
+
+
 def test_itemsets_and_rules_equal_those_of_mllib(spark):
     sets = _sets(spark, _random_baskets(300))
     model = FPGrowth(itemsCol="itemset", minSupport=4.5 / 300, minConfidence=0.7).fit(sets)
