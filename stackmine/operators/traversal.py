@@ -3,7 +3,7 @@
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
 import pandas as pd
@@ -17,42 +17,39 @@ from stackmine.sources.scratch import materialize, task_count
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most memory that an edge list may take in a broadcast; a larger one is joined by shuffle.
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 100
-_HOPS_PER_PASS = 7
+_JUMPS_PER_PASS = 7
+# Most walks end within this many passes. Only longer ones are worth a table of longer jumps.
+_PASSES_BEFORE_DOUBLING = 4
+# Scheduling a pass costs about as much as joining this many rows.
+_PASS_OVERHEAD_ROWS = 1_000_000
 _MAX_OPEN_PASSES = 8
 _ROWS_PER_BATCH = 50_000
 
 
-def _fits_broadcast(edges: DataFrame) -> bool:
-    if edges.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    row_bytes = 2 * F.octet_length("src") + F.octet_length("dst") + _ROW_OVERHEAD_BYTES
-    return (edges.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def _extend(walks: DataFrame, jumps: DataFrame, lengths: Iterable[int]) -> DataFrame:
+    """For each of ``lengths`` in turn, add a jump to the walks of that many hops, and keep the shortest walks.
 
-
-def _advance(frontier: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None) -> DataFrame:
-    """Everything within one pass of the frontier, with its ``age``: how many hops ago it was first found.
-
-    Counting backwards makes every pass the same code, which Spark then compiles once.
+    Both tables hold ``(root, node, hops)`` and may hold a ``path``.
     """
-    node, age, dst = F.col("node"), F.col("age"), F.col("dst")
-    stay = [node, (age + 1).alias("age")]
-    move = [dst.alias("node"), F.lit(0).alias("age")]
-    best = [F.max(age).alias("age")]
-    if label:
-        stay.append(F.col("path"))
-        move.append(F.array_append("path", label(dst)).alias("path"))
-        best.append(F.min(F.struct(-age, "path"))["path"].alias("path"))
-    stay_and_move = F.inline(F.array(F.struct(*stay), F.struct(*move)))
-    leaves_new_node, is_found = node.eqNullSafe(F.col("src")) & (age == 0), node.isNotNull()
-
-    state = frontier.withColumn("age", F.lit(0))
-    for _ in range(_HOPS_PER_PASS):
-        stepped = state.join(edges, leaves_new_node, "left").select("root", stay_and_move)
-        state = stepped.where(is_found).groupBy("root", "node").agg(*best)
-    return state
+    node, hops = F.col("node"), F.col("hops")
+    onward = {"node": F.col("jump_node"), "hops": hops + F.col("jump_hops")}
+    shortest = [F.min(hops).alias("hops")]
+    if "path" in walks.columns:
+        onward["path"] = F.concat("path", "jump_path")
+        shortest.append(F.min(F.struct(hops, "path"))["path"].alias("path"))
+    with_and_without = F.inline(F.array(F.struct(*onward), F.struct(*(onward[name].alias(name) for name in onward))))
+    jumps = jumps.toDF(*(f"jump_{name}" for name in jumps.columns))
+    meets_jump, is_found = node.eqNullSafe(F.col("jump_root")), node.isNotNull()
+    for length in lengths:
+        candidates = walks.join(jumps, meets_jump & (hops == length), "left").select("root", with_and_without)
+        walks = candidates.where(is_found).groupBy("root", "node").agg(*shortest)
+    return walks
+
+
+def _doubling_cost(jumps: DataFrame, stride: int) -> int:
+    """The number of rows that joining the longest jumps to all jumps would give."""
+    exits = jumps.groupBy(F.col("root").alias("node")).count()
+    return skew_join(jumps.where(F.col("hops") == stride), exits, "node").agg(F.zeroifnull(F.sum("count"))).first()[0]
 
 
 def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -61,34 +58,34 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
     With ``label``, a ``path`` column lists the labels along the shortest path, the smallest list
     winning ties. ``edges`` is read many times, so it should be materialized.
 
-    The search is breadth-first and advances several hops between two writes. An edge list that is
-    measured to be small is broadcast; a pass then stays partitioned by root and needs no shuffle.
+    The search is breadth-first and makes several jumps between two writes. Where Spark measures the
+    jumps as small enough to broadcast, such a pass stays partitioned by root and needs no shuffle.
+    A jump is one edge at first. On long chains its length is doubled whenever that costs less than
+    the passes so far have, which keeps dense graphs from being squared for nothing.
     """
-    is_small = _fits_broadcast(edges)
-    edges = F.broadcast(edges.select("src", "dst")) if is_small else edges.select("src", "dst")
-    tasks = task_count(roots.sparkSession)
-
-    def by_root(rows: DataFrame) -> DataFrame:
-        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
-        return rows.repartition(tasks, "root") if is_small else rows
-
-    frontier = by_root(roots.select("root", F.col("root").alias("node")).distinct())
+    jumps = edges.select("src", "dst", F.lit(1)).toDF("root", "node", "hops")
+    frontier = roots.select("root", F.col("root").alias("node")).distinct()
     if label:
-        frontier = frontier.withColumn("path", F.array(label(F.col("root"))))
+        jumps, frontier = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, frontier))
     passes: list[DataFrame] = []
-    radius = 0
-    while True:
-        radius += _HOPS_PER_PASS
-        found = _advance(frontier, edges, label)
+    radius, stride = 0, 1
+    for n_passes in count(1):
+        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
+        start = frontier.withColumn("hops", F.lit(0)).repartition(task_count(roots.sparkSession), "root")
+        found = _extend(start, jumps, range(0, _JUMPS_PER_PASS * stride, stride))
         if passes:
             found = found.join(union_all(passes), ["root", "node"], "left_anti")
-        passes.append(materialize(found).withColumn("hops", radius - F.col("age")).drop("age"))
-        farthest = passes[-1].where(F.col("hops") == radius)
-        if farthest.isEmpty():
-            return union_all(passes)
-        frontier = by_root(farthest)
+        passes.append(materialize(found).withColumn("hops", F.col("hops") + radius))
+        radius += _JUMPS_PER_PASS * stride
+        frontier = passes[-1].where(F.col("hops") == radius)
+        if frontier.isEmpty():
+            break
         if len(passes) == _MAX_OPEN_PASSES:
             passes = [materialize(union_all(passes))]
+        is_long = n_passes >= _PASSES_BEFORE_DOUBLING
+        if is_long and _doubling_cost(jumps, stride) <= n_passes * (jumps.count() + _PASS_OVERHEAD_ROWS):
+            jumps, stride = materialize(_extend(jumps, jumps, [stride])), 2 * stride
+    return union_all(passes)
 
 
 def _tour(start: str, edges: Iterable[tuple]) -> Iterator[tuple]:

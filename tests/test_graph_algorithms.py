@@ -50,6 +50,19 @@ def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, m
     assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
 
 
+def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "_JUMPS_PER_PASS", 2)
+    monkeypatch.setattr(traversal, "_PASSES_BEFORE_DOUBLING", 1)
+    ladder = [(n, n + step) for n in range(100) for step in (1, 2)] + [(60, 5)]
+    exits, edges = _named_graph(spark, ladder)
+    paths = {"n3": ["n3"]}
+    for node in distances(exits, ["n3"]):
+        for other in exits.get(node, ()):
+            paths.setdefault(other, [*paths[node], other])
+    found = traversal.reachable(_table(spark, root=["n3"]), edges, label=lambda node: node)
+    assert_same_rows(found, [("n3", node, len(path) - 1, path) for node, path in paths.items()])
+
+
 def test_finishing_order_is_that_of_a_recursive_walk(spark):
     exits, edges = _named_graph(spark, _random_pairs(40, 120, seed=2))
 
