@@ -23,14 +23,31 @@ from stackmine.plans.inference import infer_environments
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.loading import load_graph
 from stackmine.plans.mining import mine_rules
+from stackmine.queries.catalog import all_queries
 from stackmine.session import build_session
 from stackmine.sources.basket_files import read_baskets
-from stackmine.sources.projects import read_source_files
+from stackmine.sources.folders import Folder
+from stackmine.sources.plain_files import read_source_files
 from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import SCHEMAS, Tables
+from stackmine.streaming.extraction import BasketStream
+from stackmine.streaming.fetch_match import FetchMatchStream
+from stackmine.streaming.inference import InferenceStream
+from stackmine.streaming.pair_rules import PairRuleStream
+from stackmine.streaming.popularity import WeeklySupportStream
+from stackmine.streaming.registry import RegistryStream
 
 Options = argparse.Namespace
 
+STREAMS = {
+    "baskets": BasketStream,
+    "weekly-support": WeeklySupportStream,
+    "pair-rules": PairRuleStream,
+    "fetch-match": FetchMatchStream,
+    "registry": RegistryStream,
+    "inference": InferenceStream,
+}
+
 
 def _threshold(options: Options) -> Threshold:
     return Threshold(options.min_count, options.min_support)
@@ -90,6 +107,17 @@ def _run_all(tables: Tables, options: Options) -> None:
     corpus_to_dockerfiles(tables, options.output, _threshold(options), options.min_confidence, options.image)
 
 
+def _stream(tables: Tables, options: Options) -> None:
+    """Keep a result current as files arrive in the input tables."""
+    STREAMS[options.name](tables.spark, options.output).follow(tables, options.interval).awaitTermination()
+
+
+def _query(tables: Tables, options: Options) -> None:
+    """Write the result of a ready-made query as Parquet, in a subfolder of its name."""
+    query = all_queries()[options.name]
+    (Folder(tables.spark, options.output) / options.name).table(lambda: query(tables.spark, tables.folder))
+
+
 def _show(tables: Tables, options: Options) -> None:
     """Print the environment of one Python file or folder."""
     spark, path = tables.spark, Path(options.path).resolve()
@@ -136,6 +164,13 @@ def _parser() -> argparse.ArgumentParser:
     add("load-graph", _load_graph, output)
     add("infer", _infer, output, lookup, image)
     add("all", _run_all, output, mining, image)
+    stream = add("stream", _stream, output)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--interval", help="such as '1 minute'; without it the stream ends once it has caught up")
+    query = add("query", _query, output)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in all_queries().items())
     show = add("show", _show, lookup, image)
     show.add_argument("path", nargs="?", default=".")
     show.add_argument("--language", choices=LANGUAGES)

@@ -83,4 +83,5 @@ def python_syntax(text: Column, with_calls: Column) -> Column:
 
     The last two kinds are listed only where ``with_calls`` is true.
     """
-    return F.arrow_udf(_read_batch, from_arrow_type(_SYNTAX))(text, with_calls)
+    # A deterministic call would be copied into filters, which parses each file twice.
+    return F.arrow_udf(_read_batch, from_arrow_type(_SYNTAX)).asNondeterministic()(text, with_calls)

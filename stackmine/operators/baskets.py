@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
+from stackmine.functions.arrays import explode_if_any
 from stackmine.operators.joins import skew_join
 from stackmine.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ DEFAULT_THRESHOLD = Threshold()
 def to_sets(baskets: DataFrame, keep: Sequence[ColumnOrName] = (), tokens: ColumnOrName = "tokens") -> DataFrame:
     """``(*keep, itemset)`` for each basket that holds a token."""
     itemset = F.sort_array(F.array_except(tokens, F.array(F.lit(None))))
-    return baskets.where(F.array_max(tokens).isNotNull()).select(*keep, itemset.alias("itemset"))
+    return baskets.select(*keep, explode_if_any(itemset).alias("itemset"))
 
 
 def occurrences_by_id(baskets: DataFrame) -> DataFrame:
@@ -114,23 +115,27 @@ def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), ite
     return kept.groupBy(*by, "itemset").agg(F.sum(F.expr("token_weight div size(itemset)")).alias("weight"))
 
 
+def as_items(counts: DataFrame) -> DataFrame:
+    """A vocabulary whose ``item`` is ``struct<freq, token>``, which sorts the rarest tokens first."""
+    return counts.select("token", F.struct("freq", "token").alias("item"))
+
+
 def prune_baskets(baskets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) -> DataFrame:
     """``(basket_id, tokens)``: each basket's frequent tokens, most common first, ties by token descending."""
     # Copies of a row are counted per input partition, so that no single task has to restore them all.
     sets = to_sets(baskets, ["basket_id", F.spark_partition_id().alias("partition")])
-    frequent = materialize(TokenCounts.of(sets, threshold).frequent())
-    frequent = frequent.select("token", F.struct("freq", "token").alias("popularity"))
-    pruned = restrict(sets, frequent, by=["basket_id", "partition"], item="popularity")
+    frequent = as_items(materialize(TokenCounts.of(sets, threshold).frequent()))
+    pruned = restrict(sets, frequent, by=["basket_id", "partition"], item="item")
     copies = pruned.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
     return copies.select("basket_id", F.reverse("itemset.token").alias("tokens"))
 
 
-def containing(sets: DataFrame, patterns: DataFrame, pattern: str) -> DataFrame:
+def containing(sets: DataFrame, patterns: DataFrame, pattern: str, condition: Column | bool = True) -> DataFrame:
     """Join each set to the rows of ``patterns`` whose non-empty ``pattern`` array it contains.
 
     A pattern is filed under its rarest token and only meets the sets that hold that token. Cut the
     sets down to the patterns' tokens and materialize them first: they are read twice, and each
-    travels once per token.
+    travels once per token. A further ``condition`` is checked before the costlier containment.
     """
     tokens = patterns.select(pattern, F.explode(pattern).alias("token"))
     anchors = (
@@ -140,7 +145,10 @@ def containing(sets: DataFrame, patterns: DataFrame, pattern: str) -> DataFrame:
     )
     filed = materialize(skew_join(patterns, anchors, pattern))
     candidates = skew_join(sets.withColumn("anchor", F.explode("itemset")), filed, "anchor")
-    return candidates.where(F.size(F.array_intersect("itemset", pattern)) == F.size(pattern)).drop("anchor")
+    # Two plain searches settle most candidates without building a hash set.
+    first, last = (F.array_contains("itemset", F.element_at(pattern, end)) for end in (1, -1))
+    rest = (F.size(pattern) <= 2) | (F.size(F.array_intersect("itemset", pattern)) == F.size(pattern))
+    return candidates.where(F.lit(condition) & first & last & rest).drop("anchor")
 
 
 def count_containing(sets: DataFrame, patterns: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.propagation import settle
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import materialize, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,7 +67,7 @@ def _post_order(exits: dict[int, list[int]], starts: Iterable[int], visited: set
             pending += [(node, True), *((other, False) for other in exits[node])]
 
 
-def _cycles_in_region(edges: pa.Table) -> pa.Table:
+def _cycles_in_regions(edges: pa.Table) -> pa.Table:
     """Kosaraju's algorithm: the last node to finish is reached backwards by its own component only."""
     forward, backward = defaultdict(list), defaultdict(list)
     for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
@@ -102,8 +102,10 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         inside = _with_ends(edges, regions.where(~is_component)).where(F.col("src_value") == F.col("dst_value"))
         inside = materialize(inside.select("src", "dst", F.col("src_value").alias("region")))
         large = inside.groupBy("region").count().where(F.col("count") > MAX_EDGES_PER_TASK)
-        small = skew_join(inside, large, "region", "left_anti").groupBy("region")
-        found.append(small.applyInArrow(_cycles_in_region, "node bigint, component bigint"))
+        # Most regions have a handful of edges, so several share a call.
+        n_lots = max(task_count(inside.sparkSession), inside.count() // MAX_EDGES_PER_TASK)
+        small = skew_join(inside, large, "region", "left_anti").withColumn("lot", F.pmod(F.hash("region"), n_lots))
+        found.append(small.groupBy("lot").applyInArrow(_cycles_in_regions, "node bigint, component bigint"))
         edges = skew_join(inside, large, "region", "left_semi").drop("region")
     return union_all(found).groupBy("node").agg(F.min("component").alias("component"))
 

@@ -1,7 +1,9 @@
-"""One-to-one rules between tokens, exact down to small counts and without pairing up long baskets."""
+"""One-to-one rules between tokens, exact down to small counts and without pairing up long baskets.
+
+While pairs are counted, an item is a ``struct<freq, token>``, so a pair carries its tokens' counts along.
+"""
 
 from collections.abc import Callable
-from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -12,27 +14,28 @@ from stackmine.operators.baskets import (
     DEFAULT_THRESHOLD,
     Threshold,
     TokenCounts,
+    as_items,
     fingerprint,
     item_counts,
     restrict,
     to_sets,
 )
-from stackmine.operators.joins import skew_join
+from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.scratch import materialize
 
 # In baskets up to this size, tokens propose their partners. Longer baskets only confirm proposals.
 MAX_PROPOSING_SIZE = 64
 
-TokenTest = Callable[[Column], Column]
+PairTest = Callable[[Column, Column], Column]
 
 
-def _any_token(_: Column) -> Column:
-    return F.lit(True)
+def _differ(src: Column, dst: Column) -> Column:
+    return src["token"] != dst["token"]
 
 
 def _occurrences(weighted: DataFrame) -> DataFrame:
-    """``(basket, weight, src)`` for each token of distinct weighted sets."""
+    """``(basket, weight, src)`` for each item of distinct weighted sets."""
     keyed = weighted.select("itemset", "weight", fingerprint().alias("basket"))
     return keyed.select("basket", "weight", F.explode("itemset").alias("src"))
 
@@ -40,7 +43,7 @@ def _occurrences(weighted: DataFrame) -> DataFrame:
 def find_pairs(weighted: DataFrame, pairs: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` for each of the distinct ``weighted`` sets that holds one of the distinct ``pairs``.
 
-    The sets of ``src`` are searched for ``dst``, so it pays to put the rarer token first.
+    The sets of ``src`` are searched for ``dst``, so it pays to put the rarer item first.
     """
     occurrences = _occurrences(weighted)
     wanted = skew_join(occurrences, pairs.select("src", "dst"), "src")
@@ -48,85 +51,85 @@ def find_pairs(weighted: DataFrame, pairs: DataFrame) -> DataFrame:
     return wanted.join(held, ["basket", "dst"], "left_semi").select("src", "dst", "weight")
 
 
-def neighbours(weighted: DataFrame, is_src: TokenTest = _any_token, is_dst: TokenTest = _any_token) -> DataFrame:
-    """``(src, dst, weight)`` for the tokens that share a set. The sets must be of a bounded size."""
-    sources = weighted.withColumn("src", F.explode("itemset")).where(is_src(F.col("src")))
-    pairs = sources.select("src", F.explode("itemset").alias("dst"), "weight")
-    return pairs.where(is_dst(F.col("dst")) & (F.col("src") != F.col("dst")))
+def neighbours(weighted: DataFrame, may_pair: PairTest) -> DataFrame:
+    """``(src, dst, weight)`` for the items that share a set. The sets must be of a bounded size."""
+    pairs = weighted.withColumn("src", F.explode("itemset")).withColumn("dst", F.explode("itemset"))
+    return pairs.where(may_pair(F.col("src"), F.col("dst"))).select("src", "dst", "weight")
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
+def _summed(*parts: DataFrame) -> DataFrame:
+    pairs = union_all(part.select("src", "dst", "weight") for part in parts)
     return pairs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _complete_counts(proposed: DataFrame, long: DataFrame, needs: DataFrame, is_dst: TokenTest) -> DataFrame:
-    """Add the long baskets' share to the counts of all pairs that can still reach their ``need``.
+def _complete_counts(proposed: DataFrame, long: DataFrame, need: Column, may_pair: PairTest) -> DataFrame:
+    """Add the long baskets' share to the counts of all pairs that can still reach the ``need`` of their ``src``.
 
-    A token that has less than half of its need in long baskets must have met its partners in short
-    ones, so only those few are looked up. Any other token is paired with all that its long baskets hold.
+    An item that has less than half of its need in long baskets must have met its partners in short
+    ones, so only those few are looked up. Any other item is paired with all that its long baskets hold.
     """
-    in_long = item_counts(long).toDF("src", "in_long")
-    needs = materialize(needs.join(in_long, "src", "left").fillna(0, ["in_long"]))
-    leans_on_long = F.col("in_long") * 2 >= F.col("need")
+    in_long = materialize(item_counts(long).toDF("src", "in_long"))
+    leans_on_long = F.zeroifnull("in_long") * 2 >= need
     # One basket of slack keeps floating-point error in the need from losing a pair.
-    within_reach = F.col("weight") + F.col("in_long") + 1 > F.col("need")
-    hopeful = materialize(skew_join(proposed, needs, "src").where(within_reach))
-    confirmed = find_pairs(long, hopeful.where(~leans_on_long))
+    within_reach = F.col("weight") + F.zeroifnull("in_long") + 1 > need
+    hopeful = materialize(skew_join(proposed, in_long, "src", "left").where(within_reach))
+    confirmed = find_pairs(long, hopeful.where(F.isnotnull("in_long") & ~leans_on_long))
 
     occurrences = _occurrences(long)
-    leaning = skew_join(occurrences, needs.where(leans_on_long), "src", "left_semi")
-    partners = occurrences.select("basket", F.col("src").alias("dst")).where(is_dst(F.col("dst")))
-    searched = skew_join(partners, leaning, "basket").where(F.col("src") != F.col("dst"))
+    leaning = skew_join(occurrences, in_long.where(leans_on_long), "src", "left_semi")
+    searched = skew_join(occurrences.select("basket", F.col("src").alias("dst")), leaning, "basket")
+    return _summed(hopeful, confirmed, searched.where(may_pair(F.col("src"), F.col("dst"))))
+
+
+def score_pairs(counts: DataFrame, n_baskets: int, min_count: int, min_confidence: float) -> DataFrame:
+    """Turn the counts ``(src, dst, weight)`` of pairs of items into the rules that pass.
+
+    A rule is ``(src, dst, freq, src_freq, dst_freq, support, confidence, lift)`` with tokens for ends.
+    """
+    freq = F.col("weight")
+    confidence = freq / F.col("src.freq")
+    return counts.where((freq >= min_count) & (confidence >= min_confidence)).select(
+        F.col("src.token").alias("src"),
+        F.col("dst.token").alias("dst"),
+        freq.alias("freq"),
+        F.col("src.freq").alias("src_freq"),
+        F.col("dst.freq").alias("dst_freq"),
+        (freq / n_baskets).alias("support"),
+        confidence.alias("confidence"),
+        (confidence * n_baskets / F.col("dst.freq")).alias("lift"),
+    )
 
-    columns = ["src", "dst", "weight"]
-    return _summed(hopeful.select(*columns).unionByName(confirmed).unionByName(searched.select(*columns)))
+
+def _mine(sets: DataFrame, tokens: TokenCounts, min_count: int, min_confidence: float, may_pair: PairTest) -> DataFrame:
+    items = as_items(materialize(tokens.frequent()))
+    weighted = materialize(restrict(sets, items, item="item").where(F.size("itemset") > 1), spread=True)
+    is_long = F.size("itemset") > MAX_PROPOSING_SIZE
+    counts = _summed(neighbours(weighted.where(~is_long), may_pair))
+    if not weighted.where(is_long).isEmpty():
+        need = F.greatest(F.lit(min_count), F.col("src.freq") * min_confidence)
+        counts = _complete_counts(counts, weighted.where(is_long), need, may_pair)
+    return score_pairs(counts, tokens.n_baskets, min_count, min_confidence)
 
 
 def confident_pairs(
     sets: DataFrame,
     threshold: Threshold = DEFAULT_THRESHOLD,
     min_confidence: float = DEFAULT_CONFIDENCE,
-    is_src: TokenTest = _any_token,
-    is_dst: TokenTest = _any_token,
+    may_pair: PairTest = _differ,
 ) -> DataFrame:
-    """``(src, dst, freq, src_freq, dst_freq, support, confidence, lift)`` for each frequent, confident pair.
-
-    ``is_src`` and ``is_dst`` say which tokens may stand on each side. The result is exact.
-    """
-    tokens, token, freq = TokenCounts.of(sets, threshold), F.col("token"), F.col("freq")
-    items = materialize(tokens.frequent().where(is_src(token) | is_dst(token)))
-    weighted = materialize(restrict(sets, items).where(F.size("itemset") > 1), spread=True)
-
-    is_long = F.size("itemset") > MAX_PROPOSING_SIZE
-    counts = _summed(neighbours(weighted.where(~is_long), is_src, is_dst))
-    if not weighted.where(is_long).isEmpty():
-        need = F.greatest(F.lit(tokens.min_count), freq * min_confidence)
-        needs = items.where(is_src(token)).select(token.alias("src"), need.alias("need"))
-        counts = _complete_counts(counts, weighted.where(is_long), needs, is_dst)
-    return score_pairs(counts.withColumnRenamed("weight", "freq"), replace(tokens, table=items), min_confidence)
-
-
-def score_pairs(counts: DataFrame, tokens: TokenCounts, min_confidence: float) -> DataFrame:
-    """Turn the pair counts ``(src, dst, freq)`` into the rules that pass."""
-    frequent, items = counts.where(F.col("freq") >= tokens.min_count), tokens.frequent()
-    confident = (
-        skew_join(frequent, items.toDF("src", "src_freq"), "src")
-        .withColumn("confidence", F.col("freq") / F.col("src_freq"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-    support, lift = F.col("freq") / tokens.n_baskets, F.col("confidence") * tokens.n_baskets / F.col("dst_freq")
-    return skew_join(confident, items.toDF("dst", "dst_freq"), "dst").select(
-        "src", "dst", "freq", "src_freq", "dst_freq", support.alias("support"), "confidence", lift.alias("lift")
-    )
+    """The frequent, confident rules between two tokens whose items ``may_pair``, as ``score_pairs`` gives them."""
+    tokens = TokenCounts.of(sets, threshold)
+    return _mine(sets, tokens, tokens.min_count, min_confidence, may_pair)
 
 
 def package_rules(
     sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD, min_confidence: float = DEFAULT_CONFIDENCE
 ) -> DataFrame:
     """``confident_pairs`` between apt and pip packages, with each end split into its system and name."""
-    rules = confident_pairs(sets, threshold, min_confidence, is_package_token, is_package_token)
+    rules = confident_pairs(sets, threshold, min_confidence)
     for end in ("src", "dst"):
-        rules = rules.withColumns({f"{end}_system": token_system(end), f"{end}_name": token_name(end)})
+        parts = {f"{end}_system": token_system(end), f"{end}_name": token_name(end)}
+        rules = rules.where(is_package_token(F.col(end))).withColumns(parts)
     return rules
 
 
@@ -139,16 +142,15 @@ def system_package_rules(
     that rare pip packages get their rules too.
     """
 
-    def is_pip(token: Column) -> Column:
-        return token.startswith("pip_")
+    def is_mixed(tokens: Column) -> Column:
+        return token_system(F.array_min(tokens)) != token_system(F.array_max(tokens))
 
-    def is_apt(token: Column) -> Column:
-        return token.startswith("apt_")
+    def is_pip_to_apt(src: Column, dst: Column) -> Column:
+        return src["token"].startswith("pip_") & dst["token"].startswith("apt_")
 
     packages = F.filter(F.transform("tokens", normalized_token), lambda token: token_name(token) != "")
-    if_mixed = F.filter(F.array(packages), lambda tokens: F.exists(tokens, is_pip) & F.exists(tokens, is_apt))
-    sets = to_sets(baskets.select(F.explode(if_mixed).alias("tokens")))
-    rules = confident_pairs(materialize(sets), Threshold(min_count, 0), min_confidence, is_pip, is_apt)
+    sets = materialize(to_sets(baskets, tokens=F.flatten(F.filter(F.array(packages), is_mixed))))
+    rules = confident_pairs(sets, Threshold(min_count, 0), min_confidence, is_pip_to_apt)
     names = token_name("src").alias("pip_key"), token_name("dst").alias("apt_name")
     return rules.select(*names, "freq", "confidence", "lift")
 
@@ -156,13 +158,15 @@ def system_package_rules(
 def similar_packages(sets: DataFrame, min_similarity: float = 0.5, min_baskets: int = 5) -> DataFrame:
     """``(token_a, token_b, similarity)`` for the tokens whose baskets have a high Jaccard similarity.
 
-    The similarity of a pair is never above its confidence in either direction, so the confident
-    pairs hold every similar one and the result is exact.
+    A similarity is at most the confidence from the rarer token to the other, and at most the ratio
+    of their counts. The pairs that pass both tests hold every similar one, so the result is exact.
     """
-    together = Threshold(max(1, ceil(min_baskets * min_similarity)), 0)
-    pairs = confident_pairs(sets, together, min_similarity)
+
+    def is_slightly_rarer(src: Column, dst: Column) -> Column:
+        return (src < dst) & (src["freq"] / dst["freq"] >= min_similarity)
+
+    tokens = TokenCounts.of(sets, Threshold(min_baskets, 0))
+    pairs = _mine(sets, tokens, ceil(min_baskets * min_similarity), min_similarity, is_slightly_rarer)
     similarity = F.col("freq") / (F.col("src_freq") + F.col("dst_freq") - F.col("freq"))
-    is_similar = (F.least("src_freq", "dst_freq") >= min_baskets) & (similarity >= min_similarity)
-    return pairs.where((F.col("src") < F.col("dst")) & is_similar).select(
-        F.col("src").alias("token_a"), F.col("dst").alias("token_b"), similarity.alias("similarity")
-    )
+    in_order = F.least("src", "dst").alias("token_a"), F.greatest("src", "dst").alias("token_b")
+    return pairs.where(similarity >= min_similarity).select(*in_order, similarity.alias("similarity"))

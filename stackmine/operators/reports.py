@@ -125,7 +125,9 @@ def declared_requirements(projects: DataFrame, source_files: DataFrame) -> DataF
         requirements.mentions(F.col("source_text")),
         lambda found: F.when(found["kind"] == "pkg", mention_key(found["pkg_system"], found["mention"])),
     )
-    return own.select(*projects.columns, F.array_distinct(F.array_remove(keys, "")).alias("declared"))
+    # As a generator, the parse stays above the join whatever filters follow.
+    declared = F.explode(F.array(F.array_distinct(F.array_remove(keys, ""))))
+    return own.select(*projects.columns, declared.alias("declared"))
 
 
 def declared_vs_inferred(declared: DataFrame, project_closure: DataFrame) -> DataFrame:

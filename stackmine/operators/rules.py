@@ -75,7 +75,7 @@ def basket_completions(baskets: DataFrame, rules: DataFrame, count: int = 3) ->
     relevant = skew_join(occurrences_by_id(baskets), vocabulary, "token")
     sets = materialize(relevant.groupBy("basket_id").agg(F.collect_set("token").alias("itemset")), spread=True)
     predictions = rules.select("antecedent", "confidence", F.explode("consequent").alias("token"))
-    fired = containing(sets, predictions, "antecedent").where(~F.array_contains("itemset", F.col("token")))
+    fired = containing(sets, predictions, "antecedent", ~F.array_contains("itemset", F.col("token")))
     suggestions = fired.groupBy("basket_id", "token").agg(F.max("confidence").alias("confidence"))
     best = top_per_key(suggestions, ["basket_id"], [F.desc("confidence"), "token"], count)
     return best.select("basket_id", "rank_no", "token", "confidence")

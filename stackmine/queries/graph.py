@@ -21,7 +21,7 @@ def _topology(spark: SparkSession, data_dir: str) -> Topology:
 
 
 def _package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.package_rules(to_sets(Tables(spark, data_dir).read("install_baskets")))
+    return pairs.package_rules(to_sets(Tables(spark, data_dir).read_spread("install_baskets")))
 
 
 def graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def resource_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the baskets still support each stored association."""
-    baskets = Tables(spark, data_dir).read("install_baskets")
+    baskets = Tables(spark, data_dir).read_spread("install_baskets")
     return reports.association_evidence(association_edges(spark, data_dir), baskets)
 
 

@@ -15,7 +15,7 @@ HOLDOUT_START = datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("install_baskets")
+    return Tables(spark, data_dir).read_spread("install_baskets")
 
 
 def _sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,17 @@ from stackmine.sources.tables import Tables
 
 def learned_package_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five guesses at a package that was hidden from each held-out basket."""
-    return recommender.predict_hidden_tokens(Tables(spark, data_dir).read("install_baskets"))
+    return recommender.predict_hidden_tokens(Tables(spark, data_dir).read_spread("install_baskets"))
 
 
 def learned_apt_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each held-out basket is to install the ten commonest apt packages, given its pip packages."""
-    return apt_needs.predict_held_out(Tables(spark, data_dir).read("install_baskets"))
+    return apt_needs.predict_held_out(Tables(spark, data_dir).read_spread("install_baskets"))
 
 
 def learned_stack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the baskets to twenty typical stacks, and write a description of each stack."""
-    clustered = materialize(stacks.cluster_stacks(to_sets(Tables(spark, data_dir).read("install_baskets"))))
+    clustered = materialize(stacks.cluster_stacks(to_sets(Tables(spark, data_dir).read_spread("install_baskets"))))
     stacks.describe_clusters(clustered).write.json(scratch_path(spark))
     return clustered
 

@@ -1,8 +1,9 @@
 """Queries that follow the input tables as streams until they are drained, and return the result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stackmine.plans.inference import Knowledge
 from stackmine.sources.scratch import scratch_path
 from stackmine.sources.tables import Tables
 from stackmine.streaming.extraction import BasketStream
@@ -11,46 +12,40 @@ from stackmine.streaming.inference import InferenceStream
 from stackmine.streaming.pair_rules import PairRuleStream
 from stackmine.streaming.popularity import WeeklySupportStream
 from stackmine.streaming.registry import RegistryStream
+from stackmine.streaming.runner import Stream
+
+
+def _drain(job: Callable[[SparkSession, str], Stream], spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = job(spark, scratch_path(spark))
+    stream.follow(Tables(spark, data_dir)).awaitTermination()
+    return stream.read()
 
 
 def stream_extract_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract baskets as build files arrive."""
-    tables, stream = Tables(spark, data_dir), BasketStream(spark, scratch_path(spark))
-    stream.start(tables.stream("build_files"), tables.read("fetch_log")).awaitTermination()
-    return stream.read()
+    return _drain(BasketStream, spark, data_dir)
 
 
 def stream_weekly_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly package popularity up to date as baskets arrive."""
-    stream = WeeklySupportStream(spark, scratch_path(spark))
-    stream.start(Tables(spark, data_dir).stream("install_baskets")).awaitTermination()
-    return stream.read()
+    return _drain(WeeklySupportStream, spark, data_dir)
 
 
 def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the one-to-one rules as baskets arrive."""
-    stream = PairRuleStream(spark, scratch_path(spark))
-    stream.start(Tables(spark, data_dir).stream("install_baskets")).awaitTermination()
-    return stream.read()
+    return _drain(PairRuleStream, spark, data_dir)
 
 
 def stream_fetch_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which listed files were fetched within a day and which are overdue."""
-    tables, stream = Tables(spark, data_dir), FetchMatchStream(spark, scratch_path(spark))
-    stream.start(tables.stream("manifest_rows"), tables.stream("fetch_log")).awaitTermination()
-    return stream.read()
+    return _drain(FetchMatchStream, spark, data_dir)
 
 
 def stream_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the registry snapshot current as lookups arrive."""
-    stream = RegistryStream(spark, scratch_path(spark))
-    stream.start(Tables(spark, data_dir).stream("registry_log")).awaitTermination()
-    return stream.read()
+    return _drain(RegistryStream, spark, data_dir)
 
 
 def stream_infer_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer inference requests as projects are submitted."""
-    tables, stream = Tables(spark, data_dir), InferenceStream(spark, scratch_path(spark))
-    projects, source_files = tables.stream("projects"), tables.read_spread("source_files")
-    stream.start(projects, source_files, Knowledge.load(tables)).awaitTermination()
-    return stream.read()
+    return _drain(InferenceStream, spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stackmine.functions.text import decode_utf8
 from stackmine.sources.folders import Folder
 from stackmine.sources.plain_files import write_files
+from stackmine.sources.scratch import task_count
 
 FILE_NAMES = {"Dockerfile": "Dockerfile", "Requirements": "requirements.txt"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -30,11 +31,11 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="{" + ",".join(FILE_NAMES.values()) + "}"
     )
-    # Spark would start one listing task per folder, which takes far longer than the listing itself.
-    configured = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(configured), 4 * spark.sparkContext.defaultParallelism))
+    # Spark would list one folder and read some thirty files per task, which is mostly overhead.
+    configured, tasks = spark.conf.get(_LISTING_TASKS), 4 * task_count(spark)
+    spark.conf.set(_LISTING_TASKS, min(int(configured), tasks))
     try:
-        files = reader.load(root)
+        files = reader.load(root).coalesce(tasks)
     finally:
         spark.conf.set(_LISTING_TASKS, configured)
 

@@ -26,6 +26,7 @@ SCHEMAS = {
 
 # Below this many bytes per core, a table is likely to have fewer row groups than there are cores.
 _SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
+_STREAM_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
 
     def read_spread(self, name: str) -> DataFrame:
-        """Read a table whose rows are costly to parse, spreading a small one over all cores.
+        """Read a table whose rows are costly to process, spreading a small one over all cores.
 
         A large table already has enough splits and is not shuffled.
         """
@@ -50,11 +51,10 @@ class Tables:
         is_small = self._location(name).size_in_bytes() < cores * _SPREAD_BYTES_PER_CORE
         return self.read(name).repartition(cores) if is_small else self.read(name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow a table as a stream: every file that appears in it is read once."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str) -> DataFrame:
+        """Follow a table as a stream: every file that appears in it is read once, a backlog in several batches."""
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _STREAM_BYTES_PER_CORE
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # Spark skips files a week older than the newest it has seen, but late files count here.
         reader = reader.option("maxFileAge", "36500d")
         # Given as a pattern, the path may be a single file as well as a folder.

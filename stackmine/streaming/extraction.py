@@ -7,6 +7,7 @@ from stackmine.operators import crawl, includes
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize, task_count
 from stackmine.sources.stores import AppendTable
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 
@@ -32,5 +33,8 @@ class BasketStream:
 
         return start_stream(files, store, self._baskets, self._output, interval)
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        return self.start(tables.stream("build_files"), tables.read("fetch_log"), interval)
+
     def read(self) -> DataFrame:
         return self._baskets.read()

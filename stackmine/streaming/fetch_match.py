@@ -11,6 +11,7 @@ from stackmine.operators.joins import skew_join
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import AppendTable, UpsertTable
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 _ENTRY = ["entry_id", "url", "listed_at"]
@@ -61,6 +62,9 @@ class FetchMatchStream:
         events = listings.unionByName(fetches, allowMissingColumns=True)
         return start_stream(events, self._store, self._entries, self._output, interval)
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        return self.start(tables.stream("manifest_rows"), tables.stream("fetch_log"), interval)
+
     def read(self) -> DataFrame:
         """``(entry_id, url, first_fetched_at, is_overdue)``."""
         return self._entries.read().drop("listed_at").withColumn("is_overdue", F.isnull("first_fetched_at"))

@@ -10,6 +10,7 @@ from stackmine.plans.inference import ANSWER_SCHEMA, Inference, combine_answers
 from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import AppendTable
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 
@@ -35,5 +36,9 @@ class InferenceStream:
 
         return start_stream(projects, store, self._answers, self._output, interval)
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        source_files = tables.read_spread("source_files")
+        return self.start(tables.stream("projects"), source_files, Knowledge.load(tables), interval)
+
     def read(self) -> DataFrame:
         return self._answers.read()

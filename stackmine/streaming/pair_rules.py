@@ -6,6 +6,8 @@ state, whatever the length of the baskets or of the stream. When a token starts
 earlier pairs are counted once from the archived baskets that hold it, so the rules are always exact.
 """
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from stackmine.operators import pairs
 from stackmine.operators.baskets import (
     DEFAULT_THRESHOLD,
     Threshold,
-    TokenCounts,
+    as_items,
     item_counts,
     restrict,
     to_sets,
@@ -25,6 +27,7 @@ from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import AppendTable, Batches, empty_table
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 _SCHEMAS = {
@@ -36,8 +39,7 @@ _SCHEMAS = {
 
 def _count_pairs(sets: DataFrame, tracked: DataFrame) -> DataFrame:
     """``(src, dst, freq)`` rows, still to be summed, with the smaller token first."""
-    together = pairs.neighbours(restrict(sets, tracked.select("token")))
-    return together.where(F.col("src") < F.col("dst")).toDF("src", "dst", "freq")
+    return pairs.neighbours(restrict(sets, tracked.select("token")), operator.lt).toDF("src", "dst", "freq")
 
 
 def _mark_new(counts: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -47,6 +49,14 @@ def _mark_new(counts: DataFrame, tracked: DataFrame) -> DataFrame:
     return counts.select("src", "dst", "freq", (F.col("src_is_new") | F.col("dst_is_new")).alias("is_new"))
 
 
+def _item_pairs(counts: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The counts in both directions, in the form that ``pairs.score_pairs`` takes."""
+    counts = counts.union(counts.select("dst", "src", "freq")).toDF("src", "dst", "weight")
+    for end in ("src", "dst"):
+        counts = skew_join(counts, as_items(tracked).toDF(end, "item"), end).drop(end).withColumnRenamed("item", end)
+    return counts
+
+
 class PairRuleStream:
     """After each batch, publishes the token counts, the pair counts and the rules together."""
 
@@ -96,9 +106,7 @@ class PairRuleStream:
             items = (version / "items").table(lambda: self._updated_items(arrived, known, min_count))
             tracked = items.where("is_tracked")
             counts = (version / "pairs").table(lambda: self._updated_pairs(arrived, history, tracked))
-            both_ways = counts.union(counts.select("dst", "src", "freq"))
-            tokens = TokenCounts(tracked.select("token", "freq"), n_baskets, min_count)
-            rules = pairs.score_pairs(both_ways, tokens, self._min_confidence)
+            rules = pairs.score_pairs(_item_pairs(counts, tracked), n_baskets, min_count, self._min_confidence)
             rules.withColumnsRenamed({"src": "antecedent", "dst": "consequent"}).write.parquet((version / "rules").path)
 
         self._versions.folder(number).publish(write)
@@ -106,6 +114,9 @@ class PairRuleStream:
     def start(self, baskets: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(baskets, self._store, self._versions, self._output, interval)
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        return self.start(tables.stream("install_baskets"), interval)
+
     def read(self) -> DataFrame:
         """The rules as of the last finished batch."""
         return self._latest("rules")

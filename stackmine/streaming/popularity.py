@@ -9,6 +9,7 @@ from stackmine.operators.baskets import to_sets, with_total_token
 from stackmine.operators.joins import skew_join
 from stackmine.sources.folders import Folder
 from stackmine.sources.stores import UpsertTable
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 
@@ -33,6 +34,9 @@ class WeeklySupportStream:
         counts = tokens.groupBy("week_start", "token").agg(F.count("*").alias("freq"))
         return start_stream(counts, self._store, self._counts, self._output, interval, "update")
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        return self.start(tables.stream("install_baskets"), interval)
+
     def read(self) -> DataFrame:
         """``(week_start, token, freq, support)``."""
         counts, is_total = self._counts.read(), F.isnull("token")

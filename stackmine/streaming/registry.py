@@ -9,6 +9,7 @@ from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import AppendTable, UpsertTable
 from stackmine.sources.tables import SCHEMAS
+from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
 _SNAPSHOT = (
@@ -37,6 +38,9 @@ class RegistryStream:
     def start(self, registry_log: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(registry_log, self._store, self._snapshot, self._output, interval)
 
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        return self.start(tables.stream("registry_log"), interval)
+
     def read(self) -> DataFrame:
         """The snapshot, with the ``fetched_at`` of each winning answer."""
         return self._snapshot.read().drop("lookup_id")

@@ -1,6 +1,7 @@
 """Run a stream through a function that stores each batch."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import scratch_scope
 from stackmine.sources.stores import Batches
+from stackmine.sources.tables import Tables
+
+
+class Stream(Protocol):
+    """A streaming job, made from a session and the folder of its checkpoint and its tables."""
+
+    def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
+        """Start on the files of the input tables. The job's ``start`` takes any other streaming source."""
+
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
 
 
 def start_stream(

@@ -39,6 +39,15 @@ def test_each_job_reads_what_the_one_before_it_wrote(spark, tmp_path):
     assert Tables(spark, f"{tmp_path}/graph").read("associations").count() == 2
 
 
+def test_a_stream_and_a_query_write_the_same_snapshot(spark, tmp_path):
+    folders = ["--tables", write_tables(tmp_path / "tables", small_ecosystem.ROWS), "--output", str(tmp_path)]
+    main(["stream", "registry", *folders])
+    main(["query", "registry_snapshot", *folders])
+    queried = spark.read.parquet(f"{tmp_path}/registry_snapshot")
+    assert queried.count() == len(small_ecosystem.ROWS["registry_log"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot").select(queried.columns), queried)
+
+
 @pytest.mark.parametrize("arguments", [["show", "--image", "python"], ["show", "no/such/path"], ["infer"]])
 def test_bad_arguments_end_the_program(spark, arguments):
     with pytest.raises(SystemExit) as ended:

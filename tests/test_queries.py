@@ -1,22 +1,14 @@
 """Every ready-made query, on the sample tables with the odd rows added."""
 
-import inspect
-
 import duckdb
 import pytest
 
-from stackmine.queries import crawl, extraction, graph, inference, mining, models, sql, streams
+from stackmine.queries import sql
+from stackmine.queries.catalog import all_queries
 from stackmine.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
-QUERIES = {
-    name: query
-    for module in (crawl, extraction, mining, graph, inference, streams, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 @pytest.fixture(scope="module")
 def database(data):
@@ -26,9 +18,9 @@ def database(data):
         yield connection
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", all_queries())
 def test_query_agrees_with_brute_force_and_sql(spark, data, database, name):
-    result = QUERIES[name](spark, data.folder)
+    result = all_queries()[name](spark, data.folder)
     rows = rows_of(result)
     assert rows
     brute_force.check(name, data, rows)
