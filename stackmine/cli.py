@@ -57,8 +57,9 @@ def _baskets(tables: Tables, options: Options) -> DataFrame:
     return read_baskets(tables.spark, options.baskets) if options.baskets else tables.read("install_baskets")
 
 
-def _knowledge(tables: Tables, options: Options) -> Knowledge:
-    return replace(Knowledge.load(tables, options.only_strong), whole_segments=options.whole_segments)
+def _answer(projects: DataFrame, source_files: DataFrame, output: str, tables: Tables, options: Options) -> DataFrame:
+    knowledge = replace(Knowledge.load(tables, options.only_strong), whole_segments=options.whole_segments)
+    return infer_environments(projects, source_files, knowledge, output, options.image, options.recover_imports)
 
 
 def _image(text: str) -> BaseImage:
@@ -88,7 +89,7 @@ def _mine(tables: Tables, options: Options) -> None:
 def _build_graph(tables: Tables, options: Options) -> None:
     """Mine one-to-one rules and write them as packages and associations."""
     rules = pairs.package_rules(to_sets(_baskets(tables, options)), _threshold(options), options.min_confidence)
-    rules_to_graph(materialize(rules), f"{options.output}/graph")
+    rules_to_graph(materialize(rules), options.output)
 
 
 def _load_graph(tables: Tables, options: Options) -> None:
@@ -99,7 +100,7 @@ def _load_graph(tables: Tables, options: Options) -> None:
 def _infer(tables: Tables, options: Options) -> None:
     """Answer every project with a Dockerfile, install commands or metadata."""
     projects, source_files = tables.read("projects"), tables.read_spread("source_files")
-    infer_environments(projects, source_files, _knowledge(tables, options), options.output, options.image)
+    _answer(projects, source_files, options.output, tables, options)
 
 
 def _run_all(tables: Tables, options: Options) -> None:
@@ -125,8 +126,8 @@ def _show(tables: Tables, options: Options) -> None:
         sys.exit(f"{path} does not exist")
     request = (1, path.name, options.language, options.cmd, options.format, options.only, None)
     projects = spark.createDataFrame([request], SCHEMAS["projects"])
-    source_files, knowledge = read_source_files(projects, f"file:{path.parent}"), _knowledge(tables, options)
-    answer = infer_environments(projects, source_files, knowledge, scratch_path(spark), options.image).first()
+    source_files = read_source_files(projects, f"file:{path.parent}")
+    answer = _answer(projects, source_files, scratch_path(spark), tables, options).first()
     if answer.error:
         sys.exit(f"{path} needs an unsupported {answer.error}")
     print(answer.output_text.removesuffix("\n"))
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     mining.add_argument("--min-confidence", type=float, default=DEFAULT_CONFIDENCE)
     lookup.add_argument("--only-strong", action="store_true", help="follow only associations that stand out")
     lookup.add_argument("--whole-segments", action="store_true", help="match provided modules only up to a dot")
+    lookup.add_argument("--recover-imports", action="store_true", help="also read imports from Python 2 files")
     image.add_argument("--image", type=_image, default=DEFAULT_IMAGE, help="the base image, as NAME:VERSION")
 
     parser = argparse.ArgumentParser(prog="stackmine", description="Mine package dependencies and infer environments.")

@@ -41,15 +41,17 @@ def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int =
 
     A candidate scores by how well its declaring projects coincide with the module's importing ones
     (their Dice coefficient), plus how alike the two are spelled. The package graph plays no part.
+    ``declared`` is read several times and should be materialized.
     """
-    keys = materialize(declared.select("project_id", F.explode("declared").alias("pkg_key")))
+    keys = declared.select("project_id", F.explode("declared").alias("pkg_key"))
     uses = imports.select("project_id", top_module("module_name").alias("module_name")).distinct()
-    uses = skew_join(uses, keys.select("project_id").distinct(), "project_id", "left_semi")
+    uses = materialize(skew_join(uses, keys.select("project_id").distinct(), "project_id", "left_semi"))
     modules = uses.groupBy("module_name").agg(F.count("*").alias("n_projects"))
-    uses = materialize(skew_join(uses, modules.where(F.col("n_projects") >= min_projects), "module_name"))
+    modules = modules.where(F.col("n_projects") >= min_projects)
+    uses = skew_join(uses, modules, "module_name")
     key_counts = keys.groupBy("pkg_key").agg(F.count("*").alias("n_declaring"))
 
-    candidates = _candidates(uses.select("module_name").distinct(), uses, keys, key_counts)
+    candidates = _candidates(modules, uses, keys, key_counts)
     confirmed = skew_join(uses, candidates, "module_name").join(keys, ["project_id", "pkg_key"], "left_semi")
     together = skew_join(confirmed.groupBy("module_name", "n_projects", "pkg_key").count(), key_counts, "pkg_key")
 

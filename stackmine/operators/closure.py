@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stackmine.functions import ColumnOrName
 from stackmine.functions.names import PACKAGE, package_label
 from stackmine.functions.render import SYSTEMS
-from stackmine.operators import traversal
+from stackmine.operators import depth_first, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
 from stackmine.operators.joins import skew_join
 from stackmine.operators.registry import validate_packages
@@ -89,7 +89,7 @@ def planned_packages(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
     such plans. Invalid pip packages are walked through and left out.
     """
     roots = project_roots(direct)
-    walks = _validated(traversal.finishing_order(roots, routes), snapshot)
+    walks = _validated(depth_first.finishing_order(roots, routes), snapshot)
     walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*SYSTEMS))
     walks = walks.select("root", "step", *PACKAGE, "install_name", (F.col("node") == F.col("root")).alias("is_root"))
     return (

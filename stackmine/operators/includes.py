@@ -17,8 +17,9 @@ from stackmine.functions import ColumnOrName, requirements
 from stackmine.functions.arrays import collect_sorted, explode_if_any, or_empty
 from stackmine.functions.names import token_of
 from stackmine.functions.urls import file_url, parent_of, resolve_path
-from stackmine.operators import crawl, extraction, traversal
+from stackmine.operators import crawl, depth_first, extraction
 from stackmine.operators.joins import skew_join
+from stackmine.sources.scratch import materialize
 
 
 def _includes(mentions: ColumnOrName, folder: ColumnOrName) -> Column:
@@ -34,10 +35,12 @@ def _includes(mentions: ColumnOrName, folder: ColumnOrName) -> Column:
 def resolve_includes(files: DataFrame, contents: DataFrame) -> DataFrame:
     """``(file_id, seq, url, outcome, http_status, tokens)`` for each include, one level deep."""
     includes = files.select("file_id", F.inline(_includes(extraction.file_mentions(), "remote_path")))
-    targets = skew_join(includes.toDF("file_id", "seq", "url"), contents, "url", "left")
+    includes = materialize(includes.toDF("file_id", "seq", "url"))
+    targets = includes.select("url").distinct().join(contents, "url", "left")
     tokens = or_empty(F.transform(requirements.mentions(F.col("body_text")), token_of))
     outcome = crawl.fetch_outcome("fetched")
-    return targets.select("file_id", "seq", "url", outcome.alias("outcome"), "http_status", tokens.alias("tokens"))
+    resolved = targets.select("url", outcome.alias("outcome"), "http_status", tokens.alias("tokens"))
+    return skew_join(includes, resolved, "url")
 
 
 def parse_corpus(
@@ -69,10 +72,10 @@ def include_visits(parsed: DataFrame, links: DataFrame) -> DataFrame:
     """
     own = parsed.select(F.col("file_id").alias("walk"), F.col("url").alias("start"), F.inline("includes"))
     entries = own.select("walk", "start", F.col("dst").alias("root"))
-    deeper = skew_join(entries, traversal.edges_below(entries, links), "root").drop("root")
+    deeper = skew_join(entries, depth_first.edges_below(entries, links), "root").drop("root")
     # The corpus text of a file stands for its URL, even where a fetched copy differs.
     deeper = deeper.where(F.col("src") != F.col("start"))
-    tours = traversal.depth_first_tours(own.withColumn("src", F.col("start")).unionByName(deeper))
+    tours = depth_first.depth_first_tours(own.withColumn("src", F.col("start")).unionByName(deeper), links.count())
     return tours.withColumnsRenamed({"walk": "file_id", "node": "url"})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
+from stackmine.functions.import_scan import scan_imports
 from stackmine.functions.python_syntax import python_syntax
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 from stackmine.operators.joins import skew_join, top_per_key
@@ -26,11 +27,26 @@ def project_files(projects: DataFrame, source_files: DataFrame) -> DataFrame:
     return skew_join(source_files, projects, "project_id").where((path == root) | is_top_level_script)
 
 
-def parse_sources(files: DataFrame, with_calls: Column | bool = False) -> DataFrame:
-    """``(project_id, file_path, n_chars, parse_status, events)``. A broken file has no events."""
-    syntax = python_syntax(F.col("source_text"), F.lit(with_calls))
-    n_chars = F.length("source_text").cast("bigint")
-    return files.select(*FILE, n_chars.alias("n_chars"), syntax.alias("syntax")).select(*FILE, "n_chars", "syntax.*")
+def _scanned_events(text: Column) -> Column:
+    def event(module: Column) -> Column:
+        return F.struct(F.lit("import"), module, module, F.lit(None), F.lit(None))
+
+    return F.transform(scan_imports(text), event)
+
+
+def parse_sources(files: DataFrame, with_calls: Column | bool = False, recover: bool = False) -> DataFrame:
+    """``(project_id, file_path, n_chars, parse_status, events)``.
+
+    A file that does not parse has no events. With ``recover`` it has the imports that a scan of its
+    text finds, which is how Python 2 projects get their environments.
+    """
+    text = F.col("source_text")
+    parsed = files.withColumn("syntax", python_syntax(text, F.lit(with_calls))).select(*FILE, text, "syntax.*")
+    events = F.col("events")
+    if recover:
+        scanned = _scanned_events(text).cast(parsed.schema["events"].dataType)
+        events = F.when(F.col("parse_status") == "syntax_error", scanned).otherwise(events)
+    return parsed.select(*FILE, F.length(text).cast("bigint").alias("n_chars"), "parse_status", events.alias("events"))
 
 
 def _mark_third_party(rows: DataFrame, module: str, stdlib: DataFrame) -> DataFrame:

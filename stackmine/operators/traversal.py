@@ -1,29 +1,20 @@
-"""Walk a directed graph from many starting points at once. Edges are ``(src, dst)`` rows."""
+"""Find what many starting points reach in a directed graph, all at once. Edges are ``(src, dst)`` rows."""
 
-import sys
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count, groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterable
+from itertools import count
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
-# Tasks carry this module's functions with them, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _JUMPS_PER_PASS = 7
 # Most walks end within this many passes. Only longer ones are worth a table of longer jumps.
 _PASSES_BEFORE_DOUBLING = 4
 # Scheduling a pass costs about as much as joining this many rows.
 _PASS_OVERHEAD_ROWS = 1_000_000
 _MAX_OPEN_PASSES = 8
-_ROWS_PER_BATCH = 50_000
 
 
 def _extend(walks: DataFrame, jumps: DataFrame, lengths: Iterable[int]) -> DataFrame:
@@ -86,67 +77,3 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
         if is_long and _doubling_cost(jumps, stride) <= n_passes * (jumps.count() + _PASS_OVERHEAD_ROWS):
             jumps, stride = materialize(_extend(jumps, jumps, [stride])), 2 * stride
     return union_all(passes)
-
-
-def _tour(start: str, edges: Iterable[tuple]) -> Iterator[tuple]:
-    exits = defaultdict(list)
-    for _, _, src, ordinal, dst in edges:
-        exits[src].append((ordinal, dst))
-    visited = {start}
-    trail = [(start, iter(sorted(exits[start])), 0)]
-    while trail:
-        node, untried, after = trail.pop()
-        for ordinal, dst in untried:
-            if dst not in visited:
-                visited.add(dst)
-                yield node, len(trail), after, ordinal
-                trail += [(node, untried, ordinal), (dst, iter(sorted(exits[dst])), 0)]
-                break
-        else:
-            yield node, len(trail), after, None
-
-
-def _tours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = chain.from_iterable(zip(*(batch[name].tolist() for name in batch), strict=True) for batch in batches)
-    stays = (
-        (walk, step, *stay)
-        for (walk, start), own_edges in groupby(edges, itemgetter(0, 1))
-        for step, stay in enumerate(_tour(start, own_edges))
-    )
-    while rows := list(islice(stays, _ROWS_PER_BATCH)):
-        yield pd.DataFrame(rows)
-
-
-def depth_first_tours(edges: DataFrame) -> DataFrame:
-    """Trace a depth-first walk through each of many small graphs.
-
-    ``edges`` holds ``(walk, start, src, ordinal, dst)``. A walk begins at its ``start``, tries a
-    node's edges by ``(ordinal, dst)`` and enters each node once. The result has one row for each stay
-    at a node, ``(walk, step, node, depth, after, until)``: the walk came back over the node's edge
-    ``after`` (0 on arrival) and goes on over its edge ``until`` (null once the node is finished).
-
-    Depth-first order is inherently sequential, so each walk runs in one task. Use ``reachable`` to
-    give it only the edges it can meet.
-    """
-    walk_type = edges.schema["walk"].dataType.simpleString()
-    schema = f"walk {walk_type}, step int, node string, depth int, after int, until int"
-    by_walk = edges.select("walk", "start", "src", "ordinal", "dst").repartition(task_count(edges.sparkSession), "walk")
-    return by_walk.sortWithinPartitions("walk").mapInPandas(_tours, schema)
-
-
-def edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``root``, the rows of ``edges`` that a walk from it can meet."""
-    return skew_join(reachable(roots, edges).select("root", F.col("node").alias("src")), edges, "src")
-
-
-def finishing_order(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(root, node, step)``: a depth-first walk from ``root`` finishes its nodes by ascending ``step``.
-
-    Neighbours are tried in ascending order. ``roots`` and ``edges`` should be materialized.
-    """
-    root = F.col("root")
-    walks = edges_below(roots, edges).withColumns({"walk": root, "start": root, "ordinal": F.lit(0)})
-    below = depth_first_tours(walks).where(F.col("until").isNull() & (F.col("depth") > 0))
-    # A root finishes last, and one without edges has no walk at all.
-    last = roots.select(root, root.alias("node"), F.lit(sys.maxsize).alias("step")).distinct()
-    return below.select(F.col("walk").alias("root"), "node", "step").unionByName(last)

@@ -80,10 +80,13 @@ def _new_nodes(names: DataFrame) -> DataFrame:
 
 
 def rules_to_graph(rules: DataFrame, output: str) -> AssociationGraph:
-    """Write ``pairs.package_rules`` as a graph, with one node per spelling. ``rules`` is read three times."""
+    """Write ``pairs.package_rules`` as a ``graph`` under ``output``, with one node per spelling.
+
+    ``rules`` is read three times and should be materialized.
+    """
     src, dst = ["src_system", "src_name"], ["dst_system", "dst_name"]
     edges = rules.withColumns({"src_id": _id_of(*src), "dst_id": _id_of(*dst)})
-    folder = Folder(rules.sparkSession, output)
+    folder = Folder(rules.sparkSession, output) / "graph"
     folder.publish(AssociationGraph(_new_nodes(_ends(rules, src, dst)), _new_associations(edges)).write)
     return AssociationGraph.read(folder)
 

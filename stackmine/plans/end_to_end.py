@@ -43,7 +43,7 @@ def corpus_to_dockerfiles(
         rules = (out / "rules").table(lambda: pairs.package_rules(sets, threshold, min_confidence))
         sides = F.array("src").alias("antecedent"), F.array("dst").alias("consequent")
         write_rules_json(rules.select(*sides, "freq", "support", "confidence", "lift"), (out / "rules_json").path)
-        return rules_to_graph(rules, (out / "graph").path)
+        return rules_to_graph(rules, output)
 
     def read_projects() -> Inference:
         return Inference.start(tables.read("projects"), tables.read_spread("source_files"), known, out / "inference")

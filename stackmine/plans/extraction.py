@@ -24,14 +24,15 @@ from stackmine.sources.stores import AppendTable
 def extract_file_baskets(
     spark: SparkSession, corpus: DataFrame | str, ftype: str, output: str, lenient: bool = False
 ) -> DataFrame:
-    """Write the baskets of one file type as text lines, and return them as ``(file_id, tokens)``.
+    """Write the baskets of one file type as text lines under ``output``, and return them as ``(file_id, tokens)``.
 
     ``corpus`` is a table of files or a root of numbered folders. Includes are not expanded.
     """
     files = read_corpus(spark, corpus) if isinstance(corpus, str) else corpus
     baskets = extraction.file_baskets(files, ftype, lenient)
-    write_baskets(baskets.withColumnRenamed("file_id", "basket_id"), output)
-    return read_baskets(spark, output).select(F.col("basket_id").alias("file_id"), "tokens")
+    lines = (Folder(spark, output) / f"{ftype.lower()}_samples").path
+    write_baskets(baskets.withColumnRenamed("file_id", "basket_id"), lines)
+    return read_baskets(spark, lines).select(F.col("basket_id").alias("file_id"), "tokens")
 
 
 class ParsedCorpus(NamedTuple):

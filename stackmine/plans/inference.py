@@ -89,11 +89,13 @@ class Inference(Planner):
         knowledge: Knowledge,
         folder: Folder | None = None,
         explain_all: bool = False,
+        recover_imports: bool = False,
     ) -> Inference:
         """Check the requests and parse their files, into a scratch folder unless one is given.
 
         Listing calls takes longer than listing imports, and only the metadata shows them. So they are
-        listed for the projects that ask for metadata, or with ``explain_all`` for every project.
+        listed for the projects that ask for metadata, or with ``explain_all`` for every project. With
+        ``recover_imports``, files that do not parse are scanned for imports.
         """
         folder = folder or scratch_folder(projects.sparkSession)
         checked, is_accepted = resolution.validate_requests(projects), F.isnull("error")
@@ -102,7 +104,8 @@ class Inference(Planner):
 
         def parse() -> DataFrame:
             files = python_sources.project_files(accepted, source_files)
-            return (folder / "sources").table(lambda: python_sources.parse_sources(files, F.col("is_explained")))
+            parsed_files = python_sources.parse_sources(files, F.col("is_explained"), recover_imports)
+            return (folder / "sources").table(lambda: parsed_files)
 
         parsed, _, _ = concurrently(folder.spark, parse, knowledge.index, knowledge.snapshot)
         imports = python_sources.project_imports(parsed, knowledge.stdlib).drop("n_files")
@@ -139,14 +142,19 @@ def combine_answers(failures: DataFrame, outputs: DataFrame) -> DataFrame:
 
 
 def check_requests(projects: DataFrame, output: str) -> DataFrame:
-    """Return ``resolution.validate_requests``, and write the rejected requests to ``output``."""
+    """Return ``resolution.validate_requests``, and write the ``rejected`` requests under ``output``."""
     requests = resolution.validate_requests(projects)
-    Folder(projects.sparkSession, output).publish(requests.where(F.isnotnull("error")).write.parquet)
+    (Folder(projects.sparkSession, output) / "rejected").publish(requests.where(F.isnotnull("error")).write.parquet)
     return requests
 
 
 def infer_environments(
-    projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, output: str, image: BaseImage = DEFAULT_IMAGE
+    projects: DataFrame,
+    source_files: DataFrame,
+    knowledge: Knowledge,
+    output: str,
+    image: BaseImage = DEFAULT_IMAGE,
+    recover_imports: bool = False,
 ) -> DataFrame:
     """Answer every project as it asks, and return ``(project_id, out_format, error, output_text)``.
 
@@ -158,7 +166,7 @@ def infer_environments(
     - ``outputs``: the answers, in one subfolder per format
     """
     out = Folder(projects.sparkSession, output)
-    inference = Inference.start(projects, source_files, knowledge, out)
+    inference = Inference.start(projects, source_files, knowledge, out, recover_imports=recover_imports)
     failures = (out / "failed").table(inference.failures)
     (out / "outputs").publish(lambda path: inference.outputs(image).write.partitionBy("out_format").parquet(path))
     return combine_answers(failures, out.spark.read.schema(ANSWER_SCHEMA).parquet((out / "outputs").path))

@@ -41,8 +41,8 @@ def mine_rules(
 def mine_short_itemsets(
     spark: SparkSession, baskets: DataFrame | str, output: str, min_support: float = 0.01, max_length: int = 3
 ) -> DataFrame:
-    """Write and return the frequent itemsets up to a length, from a table or a basket CSV file."""
+    """Write and return the frequent ``itemsets`` up to a length, from a table or a basket CSV file."""
     threshold = Threshold(1, min_support)
-    return Folder(spark, output).table(
+    return (Folder(spark, output) / "itemsets").table(
         lambda: itemsets.apriori_itemsets(_load_sets(spark, baskets, basket_files.CSV), threshold, max_length)
     )

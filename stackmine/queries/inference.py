@@ -19,9 +19,9 @@ from stackmine.sources.tables import Tables
 LAST_PLANNED_AT = datetime(2024, 2, 15, tzinfo=UTC)
 
 
-def _parsed(tables: Tables, with_calls: bool = False) -> DataFrame:
+def _parsed(tables: Tables, with_calls: bool = False, recover: bool = False) -> DataFrame:
     files = python_sources.project_files(tables.read("projects"), tables.read_spread("source_files"))
-    return python_sources.parse_sources(files, with_calls)
+    return python_sources.parse_sources(files, with_calls, recover)
 
 
 def _inference(spark: SparkSession, data_dir: str, explain_all: bool = False) -> Inference:
@@ -53,6 +53,13 @@ def third_party_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return python_sources.third_party_imports(_parsed(tables), tables.read("stdlib_modules"))
 
 
+def recovered_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imports that can still be found in the files that do not parse, such as Python 2 ones."""
+    tables = Tables(spark, data_dir)
+    broken = _parsed(tables, recover=True).where(F.col("parse_status") == "syntax_error")
+    return python_sources.python_imports(broken, tables.read("stdlib_modules"))
+
+
 def project_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's distinct third-party imports."""
     tables = Tables(spark, data_dir)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stackmine.models import apt_needs, import_resolver, recommender, stacks
-from stackmine.operators import reports, resolution
+from stackmine.operators import python_sources, reports, resolution
 from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import PackageGraph
-from stackmine.queries.inference import third_party_imports
 from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import Tables
 
@@ -31,6 +30,8 @@ def learned_stack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_import_resolver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider of each module as learned from declared requirements, beside those the graph knows."""
     tables = Tables(spark, data_dir)
-    declared = reports.declared_requirements(tables.read("projects"), tables.read("source_files"))
-    predicted = materialize(import_resolver.learn_providers(third_party_imports(spark, data_dir), declared))
+    declaring = materialize(reports.declared_requirements(tables.read("projects"), tables.read("source_files")))
+    parsed = python_sources.parse_sources(python_sources.project_files(declaring, tables.read_spread("source_files")))
+    imports = python_sources.third_party_imports(parsed, tables.read("stdlib_modules"))
+    predicted = materialize(import_resolver.learn_providers(imports, declaring))
     return import_resolver.with_known_providers(predicted, resolution.provided_modules(PackageGraph.load(tables)))

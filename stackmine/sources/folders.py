@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -28,10 +30,6 @@ class Folder:
         system, path = self._locate()
         return system.exists(path)
 
-    def create(self) -> None:
-        system, path = self._locate()
-        system.mkdirs(path)
-
     def qualified_path(self) -> str:
         """The absolute path with its scheme, which means the same on every executor."""
         system, path = self._locate()
@@ -48,24 +46,33 @@ class Folder:
         system, path = self._locate()
         return system.getContentSummary(path).getLength()
 
+    def is_published(self) -> bool:
+        """Whether the folder is there and finished. It is an error if something else has taken its place."""
+        if not self.exists():
+            return False
+        if not (self / _MARKER).exists():
+            raise FileExistsError(f"{self.path} exists, but is not a finished output")
+        return True
+
     def publish(self, write: Callable[[str], object]) -> None:
         """Have ``write`` fill a hidden sibling, then rename that to this folder.
 
-        A folder that exists is finished, so it is left alone and ``write`` is not called. This is
+        A folder that was published before is left alone and ``write`` is not called. This is
         what lets a stopped job run again without repeating or overwriting anything. It relies on
         one writer at a time and on a file system that renames folders atomically.
         """
-        system, path = self._locate()
-        if system.exists(path):
+        if self.is_published():
             return
+        system, path = self._locate()
         draft = Folder(self.spark, system.makeQualified(path).getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
+        system.createNewFile((draft / _MARKER)._locate()[1])
         if not system.rename(draft._locate()[1], path):
             raise OSError(f"could not rename {draft.path} to {self.path}")
 
     def table(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the Parquet table in this folder, first building and publishing it if it is absent."""
-        if self.exists():
+        if self.is_published():
             return self.spark.read.parquet(self.path)
         rows = build()
         self.publish(rows.write.parquet)

@@ -50,7 +50,6 @@ def write_files(rows: DataFrame, path: Column, text: Column, root: Folder) -> No
     files = rows.select(path.alias("path"), text.cast("binary").alias("content"))
 
     def write(draft: str) -> None:
-        Folder(root.spark, draft).create()
         files.mapInArrow(partial(_write_files, draft), "path string").write.format("noop").mode("append").save()
 
     root.publish(write)

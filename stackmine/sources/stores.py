@@ -28,7 +28,7 @@ class Batches:
         return sorted(int(name.removeprefix("batch=")) for name in self.root.names() if name.startswith("batch="))
 
     def has(self, batch: int) -> bool:
-        return self.folder(batch).exists()
+        return self.folder(batch).is_published()
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1

@@ -28,7 +28,7 @@ class BasketStream:
             # A batch is often a single file, which would be parsed on a single core.
             spread = batch.repartition(task_count(batch.sparkSession))
             parsed = materialize(includes.parse_corpus(spread, ["ftype", "saved_at"]))
-            expanded = includes.expand(parsed, fetched, includes.include_visits(parsed, links))
+            expanded = includes.expand(parsed, fetched, materialize(includes.include_visits(parsed, links)))
             self._baskets.append(number, includes.expanded_baskets(expanded))
 
         return start_stream(files, store, self._baskets, self._output, interval)

@@ -6,7 +6,7 @@ from functools import cache
 
 from tests.brute_force import extraction, graph
 from tests.brute_force.data import grouped, label, pip_key
-from tests.brute_force.python_source import analyse
+from tests.brute_force.python_source import analyse, salvage
 
 
 def _json(value):
@@ -189,6 +189,12 @@ def third_party_imports(data):
     return [row[:3] for row in python_imports(data) if row[3]]
 
 
+def recovered_imports(data):
+    stdlib = {row.module_name for row in data.stdlib_modules}
+    broken = [file for file, found in _all_files(data) if found.status == "syntax_error"]
+    return [(*f[:2], name, name.split(".")[0] not in stdlib) for f in broken for name in salvage(f.source_text)]
+
+
 def project_imports(data):
     return [(*key, count) for key, count in Counter((row[0], row[2]) for row in third_party_imports(data)).items()]
 

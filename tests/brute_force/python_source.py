@@ -1,6 +1,7 @@
 """What one Python file imports and calls, by a single recursive pass that carries the bindings along."""
 
 import ast
+import re
 import warnings
 from collections import Counter
 from dataclasses import dataclass, field
@@ -30,6 +31,14 @@ def _path(node):
     return [getattr(node, "id", type(node).__name__.lower())]
 
 
+def salvage(text):
+    """The modules of those lines of a broken file that parse on their own, outside long strings."""
+    code = re.sub(r"(?s)('{3}|\"{3}).*?(\1|\Z)", "''", text.removeprefix("\N{BYTE ORDER MARK}"))
+    lines = re.sub(r"\\\r?\n", " ", code).splitlines()
+    statements = (re.sub(r"^(from .*? import\b).*", r"\1 x", line.strip()) for line in lines)
+    return {module for statement in statements for module in analyse(statement, ()).modules}
+
+
 def analyse(text, stdlib):
     if text is None:
         return Findings("unreadable")

@@ -11,12 +11,12 @@ from tests.tables import write_tables
 
 def test_one_folder_gets_its_dockerfile(spark, tmp_path, capsys):
     (tmp_path / "app").mkdir()
-    (tmp_path / "app" / "__main__.py").write_text("import psycopg2")
+    (tmp_path / "app" / "__main__.py").write_text("import psycopg2\nprint 'written for Python 2'")
     tables = write_tables(tmp_path / "tables", small_ecosystem.ROWS)
-    options = ["--tables", tables, "--only", "deps", "--image", "python:3.13", "--cmd", "python", "-m", "app"]
-    main(["show", str(tmp_path / "app"), *options])
+    options = ["--tables", tables, "--only", "deps", "--image", "python:2.7.18", "--cmd", "python", "-m", "app"]
+    main(["show", str(tmp_path / "app"), "--recover-imports", *options])
     assert capsys.readouterr().out.splitlines() == [
-        "FROM python:3.13",
+        "FROM python:2.7.18",
         "COPY app /app",
         'RUN ["pip","install","psycopg2"]',
         'CMD ["python","-m","app"]',

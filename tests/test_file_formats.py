@@ -45,7 +45,7 @@ def test_a_corpus_is_laid_out_by_type_and_id(spark, tmp_path):
     root = tmp_path / "odd name é"
     rows = [(-1, "Dockerfile", "a"), (2, "Requirements", "é"), (3, "Dockerfile", None), (4, "../Other", "b")]
     corpus.write_corpus(spark.createDataFrame(rows, ["file_id", "ftype", "file_text"]), str(root))
-    written = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    written = {str(path.relative_to(root)): path.read_bytes() for path in root.glob("*/**/*") if path.is_file()}
     assert written == {"Dockerfile/-1/Dockerfile": b"a", "Requirements/2/requirements.txt": "é".encode()}
 
 

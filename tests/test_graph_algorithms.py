@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stackmine.operators import components, graph, traversal
+from stackmine.operators import components, depth_first, graph, traversal
 from stackmine.operators.graph import EDGE
 from stackmine.operators.topology import Topology
 from stackmine.queries.graph import association_edges
@@ -74,16 +74,30 @@ def test_finishing_order_is_that_of_a_recursive_walk(spark):
         yield node
 
     roots = [f"n{n}" for n in range(41)]
-    rows = sorted(rows_of(traversal.finishing_order(_table(spark, root=roots), edges)), key=lambda row: row[2])
+    rows = sorted(rows_of(depth_first.finishing_order(_table(spark, root=roots), edges)), key=lambda row: row[2])
     assert grouped(row[:2] for row in rows) == {root: list(finished(root, set())) for root in roots}
 
 
 def test_a_tour_has_no_depth_limit(spark):
     _, edges = _named_graph(spark, [(n, n + 1) for n in range(5000)])
-    tour = traversal.depth_first_tours(edges.withColumns({"walk": F.lit(1), "start": F.lit("n0"), "ordinal": F.lit(1)}))
+    walk = edges.withColumns({"walk": F.lit(1), "start": F.lit("n0"), "ordinal": F.lit(1)})
+    tour = depth_first.depth_first_tours(walk, 5000)
     assert rows_of(tour.agg(F.max("depth"), F.count("*"))) == [(5000, 10_001)]
 
 
+def test_a_walk_too_large_for_one_task_gives_the_same_tour_by_joins(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [
+        (walk, "n0", f"n{src}", draw.randint(1, 3), f"n{dst}")
+        for walk, n_edges in enumerate([8, 25, 30, 40])
+        for src, dst in [(0, 1), (1, 1), (1, 0), *_random_pairs(10, n_edges, seed=walk)]
+    ]
+    edges = _table(spark, **dict(zip(["walk", "start", "src", "ordinal", "dst"], zip(*rows))))
+    in_tasks = rows_of(depth_first.depth_first_tours(edges, len(rows)))
+    monkeypatch.setattr(depth_first, "MAX_EDGES_PER_TASK", 15)
+    assert_same_rows(depth_first.depth_first_tours(edges, len(rows)), in_tasks)
+
+
 def test_large_regions_are_cut_again_before_they_are_searched_for_cycles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 20)
     chained_rings = [pair for n in range(0, 60, 2) for pair in [(n, n + 1), (n + 1, n), (n, n // 4 * 2 + 1)]]

@@ -1,7 +1,9 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from stackmine.functions.import_scan import scan_imports
 from stackmine.operators import python_sources, rendering
 from stackmine.plans import exports
 from stackmine.plans.inference import Inference
@@ -10,6 +12,7 @@ from stackmine.plans.plan_store import PlanStore
 from stackmine.sources.tables import Tables
 from tests import small_ecosystem
 from tests.brute_force.data import grouped
+from tests.brute_force.python_source import analyse
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import day
 from tests.tables import frame, write_tables
@@ -89,7 +92,7 @@ def test_a_refresh_replaces_only_stale_plans_and_then_nothing(spark, tables, inf
     store.add(*_inputs(tables), inference.knowledge)
     before = dict(rows_of(store.read().select("project_id", "install_commands")))
     news = frame(spark, "registry_log", [small_ecosystem.release(50, "ghost"), (51, "requests", day(1), 404, None)])
-    today = replace(inference.knowledge, registry_log=tables.read("registry_log").union(news))
+    today = inference.knowledge.with_registry(tables.read("registry_log").union(news))
 
     changes = {3: "pip install six,pip install ghost,pip install PyYAML", 5: ""}
     assert_same_rows(store.refresh(today), [(3, before[3], changes[3], 1, 0), (5, "pip install requests", "", 0, 1)])
@@ -106,6 +109,18 @@ def test_calls_are_qualified_by_the_bindings_before_them(spark, tables):
     assert {text: found[n] for n, text in enumerate(CALLS)} == CALLS
 
 
+def test_scanning_finds_the_imports_that_parsing_does(spark, data):
+    tricky = [
+        "import a as b, \\\n c.d; from e import (f,\n g)  # ; import no\nif x: import é",
+        "'''it's\nimport no\n'''; s = '#'; import a\nt = \"\\\"; import no\"",
+        "from . import no\nfrom .no import x\nraise A \\\n from no\nimportant = 1",
+    ]
+    texts = tricky + [file.source_text for file in data.source_files if analyse(file.source_text, ()).status == "ok"]
+    files = frame(spark, "source_files", [(n, "a.py", text) for n, text in enumerate(texts)])
+    scanned = files.select("source_text", F.sort_array(scan_imports(F.col("source_text"))))
+    assert_same_rows(scanned, [(text, sorted(analyse(text, ()).modules)) for text in texts])
+
+
 def test_source_is_never_executed(spark, tmp_path):
     files = frame(spark, "source_files", [(1, "a.py", f"open({str(tmp_path / 'ran')!r}, 'w')")])
     assert python_sources.parse_sources(files, True).first().parse_status == "ok"

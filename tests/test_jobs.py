@@ -81,7 +81,7 @@ def test_graph_nodes_get_the_same_ids_on_a_rerun(spark, tmp_path):
     first = association_graph.rules_to_graph(rules, f"{tmp_path}/first")
     second = association_graph.rules_to_graph(rules.orderBy("src_system"), f"{tmp_path}/second")
     assert first.packages.count() == 3
-    assert_same_rows(first.packages, Tables(spark, f"{tmp_path}/second").read("packages"))
+    assert_same_rows(first.packages, Tables(spark, f"{tmp_path}/second/graph").read("packages"))
     with pytest.raises(ValueError, match="belongs to 0 nodes"):
         AssociationGraph(second.packages.where("pkg_system = 'pip'"), second.associations).check()
 
@@ -122,7 +122,7 @@ def test_unusable_registry_answers_and_rejected_requests_are_kept_with_a_reason(
     loading.load_registry(tables.read("registry_log"), str(tmp_path))
     reasons = spark.read.parquet(f"{tmp_path}/quarantine").select("reason").distinct()
     assert_same_rows(reasons, [("failed_lookup",), ("unreadable_body",)])
-    inference.check_requests(tables.read("projects"), f"{tmp_path}/rejected")
+    inference.check_requests(tables.read("projects"), str(tmp_path))
     expected = [(row[0], row[-1]) for row in brute_force.inference.validate_requests(data) if row[-1]]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected").select("project_id", "error"), expected)
 

@@ -29,6 +29,11 @@ def test_a_failed_write_publishes_nothing_and_a_finished_one_is_kept(spark, tmp_
     assert folder.table(lambda: pytest.fail("built twice")).count() == 2
 
 
+def test_a_folder_made_by_someone_else_is_not_taken_for_a_finished_output(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        Folder(spark, str(tmp_path)).publish(spark.range(1).write.parquet)
+
+
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(Folder(spark, str(tmp_path)), "id bigint")
     assert table.read().isEmpty()
