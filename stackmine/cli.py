@@ -1,6 +1,7 @@
 """Run the jobs from the command line: ``python -m stackmine <job> --tables DIR --output DIR``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -151,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         job.add_argument("--tables", required=True, help="the folder of the input tables")
+        job.add_argument("--verbose", action="store_true", help="log each stage to standard error")
         job.set_defaults(run=run)
         return job
 
@@ -184,4 +186,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    if options.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("stackmine").setLevel(logging.INFO)
     options.run(Tables(SparkSession.getActiveSession() or build_session(), options.tables), options)

@@ -1,5 +1,6 @@
 """Find what many starting points reach in a directed graph, all at once. Edges are ``(src, dst)`` rows."""
 
+import logging
 from collections.abc import Callable, Iterable
 from itertools import count
 
@@ -16,6 +17,8 @@ _PASSES_BEFORE_DOUBLING = 4
 _PASS_OVERHEAD_ROWS = 1_000_000
 _MAX_OPEN_PASSES = 8
 
+logger = logging.getLogger(__name__)
+
 
 def _extend(walks: DataFrame, jumps: DataFrame, lengths: Iterable[int]) -> DataFrame:
     """For each of ``lengths`` in turn, add a jump to the walks of that many hops, and keep the shortest walks.
@@ -71,6 +74,7 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
         frontier = passes[-1].where(F.col("hops") == radius)
         if frontier.isEmpty():
             break
+        logger.info("some walks go on beyond %d hops", radius)
         if len(passes) == _MAX_OPEN_PASSES:
             passes = [materialize(union_all(passes))]
         is_long = n_passes >= _PASSES_BEFORE_DOUBLING

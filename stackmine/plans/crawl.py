@@ -7,7 +7,7 @@ from stackmine.functions.urls import file_url
 from stackmine.operators import crawl
 from stackmine.operators.joins import best_per_key
 from stackmine.sources.corpus import write_corpus
-from stackmine.sources.folders import Folder
+from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.manifests import read_manifests
 from stackmine.sources.stores import UpsertTable
 
@@ -24,15 +24,17 @@ def crawl_corpus(
     """Catalog the listed files and save their latest responses.
 
     ``manifests`` is a table of manifest rows or a folder of CSV manifests. Under ``output`` the job
-    writes ``quarantine`` (incomplete rows), ``catalog`` and ``files``, which it returns. With
-    ``as_folders`` it also lays the files out as numbered ``folders``.
+    writes ``quarantine`` (incomplete rows), ``catalog``, and the ``files`` that it returns, partitioned by
+    type and sorted by id. With ``as_folders`` it also lays the files out as numbered ``folders``.
     """
-    out = Folder(fetch_log.sparkSession, output)
+    out = job_folder(fetch_log.sparkSession, output, "crawl", base_url)
     rows = read_manifests(out.spark, manifests) if isinstance(manifests, str) else manifests
     (out / "quarantine").publish(rows.where(~crawl.is_complete()).write.parquet)
     catalog = (out / "catalog").table(lambda: crawl.file_catalog(rows, base_url))
     saved = crawl.attach_content(catalog, crawl.current_contents(fetch_log))
-    files = (out / "files").table(lambda: saved.sortWithinPartitions("ftype", "file_id"))
+    (out / "files").publish(saved.sortWithinPartitions("ftype", "file_id").write.partitionBy("ftype").parquet)
+    # Spark reads an empty folder value as null.
+    files = out.spark.read.schema(saved.schema).parquet((out / "files").path).fillna("", ["ftype"])
     if as_folders:
         write_corpus(files, (out / "folders").path)
     return files

@@ -16,7 +16,7 @@ from stackmine.plans.exports import export_dockerfiles
 from stackmine.plans.extraction import extract_baskets
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
-from stackmine.sources.folders import Folder
+from stackmine.sources.folders import job_folder
 from stackmine.sources.rule_files import write_rules_json
 from stackmine.sources.tables import Tables
 
@@ -34,7 +34,7 @@ def corpus_to_dockerfiles(
     ``rules_json``, ``graph``, ``inference`` and ``dockerfiles``, and a run that finds a stage there goes
     on after it.
     """
-    out = Folder(tables.spark, output)
+    out = job_folder(tables.spark, output, "end_to_end", threshold, min_confidence, image)
     known = Knowledge.of(tables.read("stdlib_modules"), PackageGraph.load(tables), tables.read_spread("registry_log"))
 
     def mine_corpus() -> AssociationGraph:

@@ -16,7 +16,7 @@ from stackmine.operators.joins import union_all
 from stackmine.plans.concurrency import concurrently
 from stackmine.sources.basket_files import read_baskets, write_baskets
 from stackmine.sources.corpus import read_corpus
-from stackmine.sources.folders import Folder
+from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import AppendTable
 
@@ -30,7 +30,7 @@ def extract_file_baskets(
     """
     files = read_corpus(spark, corpus) if isinstance(corpus, str) else corpus
     baskets = extraction.file_baskets(files, ftype, lenient)
-    lines = (Folder(spark, output) / f"{ftype.lower()}_samples").path
+    lines = (job_folder(spark, output, "extraction", lenient) / f"{ftype.lower()}_samples").path
     write_baskets(baskets.withColumnRenamed("file_id", "basket_id"), lines)
     return read_baskets(spark, lines).select(F.col("basket_id").alias("file_id"), "tokens")
 
@@ -74,7 +74,7 @@ def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient
     - ``broken_includes``: a report of the includes that could not be fetched
     - ``baskets``: the result, and ``samples``: the same as text lines
     """
-    out = Folder(files.sparkSession, output)
+    out = job_folder(files.sparkSession, output, "extraction", lenient)
     corpus = parse_with_includes(files, fetch_log, out, ["ftype"], lenient)
     baskets, _ = concurrently(
         out.spark,

@@ -14,7 +14,7 @@ from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.plans.concurrency import concurrently
 from stackmine.plans.knowledge import Knowledge
-from stackmine.sources.folders import Folder
+from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.scratch import scratch_folder
 
 ANSWER_SCHEMA = "project_id bigint, out_format string, error string, output_text string"
@@ -165,7 +165,7 @@ def infer_environments(
     - ``failed``: the projects without an answer, with the reason
     - ``outputs``: the answers, in one subfolder per format
     """
-    out = Folder(projects.sparkSession, output)
+    out = job_folder(projects.sparkSession, output, "inference", image, recover_imports, knowledge.whole_segments)
     inference = Inference.start(projects, source_files, knowledge, out, recover_imports=recover_imports)
     failures = (out / "failed").table(inference.failures)
     (out / "outputs").publish(lambda path: inference.outputs(image).write.partitionBy("out_format").parquet(path))

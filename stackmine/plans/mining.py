@@ -6,7 +6,7 @@ from stackmine.operators import itemsets, rules
 from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, to_sets
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources import basket_files, rule_files
-from stackmine.sources.folders import Folder
+from stackmine.sources.folders import job_folder
 from stackmine.sources.scratch import materialize
 
 
@@ -28,7 +28,7 @@ def mine_rules(
     ``baskets`` is a table with ``tokens`` or the path of basket text lines. Under ``output`` the job writes
     ``itemsets``, ``rules_json`` and ``rules_text``.
     """
-    out = Folder(spark, output)
+    out = job_folder(spark, output, "mining", threshold, min_confidence)
     frequent = (out / "itemsets").table(
         lambda: itemsets.frequent_itemsets(_load_sets(spark, baskets, basket_files.TEXT), threshold)
     )
@@ -43,6 +43,6 @@ def mine_short_itemsets(
 ) -> DataFrame:
     """Write and return the frequent ``itemsets`` up to a length, from a table or a basket CSV file."""
     threshold = Threshold(1, min_support)
-    return (Folder(spark, output) / "itemsets").table(
+    return (job_folder(spark, output, "mining", threshold, max_length) / "itemsets").table(
         lambda: itemsets.apriori_itemsets(_load_sets(spark, baskets, basket_files.CSV), threshold, max_length)
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -46,6 +51,11 @@ class Folder:
         system, path = self._locate()
         return system.getContentSummary(path).getLength()
 
+    def touch(self) -> None:
+        """Make an empty file at this path, unless there is one."""
+        system, path = self._locate()
+        system.createNewFile(path)
+
     def is_published(self) -> bool:
         """Whether the folder is there and finished. It is an error if something else has taken its place."""
         if not self.exists():
@@ -62,23 +72,37 @@ class Folder:
         one writer at a time and on a file system that renames folders atomically.
         """
         if self.is_published():
+            logger.info("keeping %s", self.path)
             return
+        started = time.monotonic()
         system, path = self._locate()
         draft = Folder(self.spark, system.makeQualified(path).getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
-        system.createNewFile((draft / _MARKER)._locate()[1])
+        (draft / _MARKER).touch()
         if not system.rename(draft._locate()[1], path):
             raise OSError(f"could not rename {draft.path} to {self.path}")
+        logger.info("published %s in %.1f s", self.path, time.monotonic() - started)
 
     def table(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the Parquet table in this folder, first building and publishing it if it is absent."""
         if self.is_published():
+            logger.info("keeping %s", self.path)
             return self.spark.read.parquet(self.path)
         rows = build()
         self.publish(rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
 
+def job_folder(spark: SparkSession, output: str, job: str, *options: object) -> Folder:
+    """The output folder of a job, which refuses to resume a run that was started with other ``options``."""
+    folder = Folder(spark, output)
+    runs, digest = folder / f"_{job}_options", hashlib.sha256(repr(options).encode()).hexdigest()
+    if set(runs.names()) - {digest}:
+        raise FileExistsError(f"{output} holds a run of {job} with other options; choose a new folder")
+    (runs / digest).touch()
+    return folder
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``, removed on ``close`` or when the application ends."""
 

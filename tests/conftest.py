@@ -15,9 +15,10 @@ def spark():
     session = build_session(
         "stackmine-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

@@ -73,6 +73,8 @@ def test_rules_are_mined_from_text_lines(spark, tmp_path):
     assert_same_rows(rules, [(["a"], ["b"], 5, 0.5, 1.0, 1.0)])
     assert spark.read.parquet(f"{tmp_path}/itemsets").count() == 3
     assert rows_of(spark.read.text(f"{tmp_path}/rules_text")) == [('["a"] --> ["b"] conf:1.0000',)]
+    with pytest.raises(FileExistsError, match="other options"):
+        mining.mine_rules(spark, f"{tmp_path}/baskets.txt", str(tmp_path), min_confidence=0.5)
 
 
 def test_graph_nodes_get_the_same_ids_on_a_rerun(spark, tmp_path):

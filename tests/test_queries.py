@@ -1,4 +1,6 @@
-"""Every ready-made query, on the sample tables with the odd rows added."""
+"""Every ready-made query, on the sample tables with the odd rows added, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -7,7 +9,9 @@ from stackmine.queries import sql
 from stackmine.queries.catalog import all_queries
 from stackmine.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.compare import assert_same_rows, rows_of
+from tests.brute_force.data import Data
+from tests.compare import assert_same_rows
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -18,13 +22,44 @@ def database(data):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def no_data(tmp_path_factory):
+    return Data(write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
+def _run_ahead(request, spark, data):
+    """Start the queries of all selected tests that use the requesting fixture, a few at a time."""
+
+    def run(name):
+        return all_queries()[name](spark, data.folder).toArrow()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data):
+    return _run_ahead(request, spark, data)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, no_data):
+    return _run_ahead(request, spark, no_data)
+
+
 @pytest.mark.parametrize("name", all_queries())
-def test_query_agrees_with_brute_force_and_sql(spark, data, database, name):
-    result = all_queries()[name](spark, data.folder)
-    rows = rows_of(result)
-    assert rows
-    brute_force.check(name, data, rows)
+def test_query_agrees_with_brute_force_and_sql(data, database, results, name):
+    result = results[name].result()
+    assert result.num_rows
+    brute_force.check(name, data, result)
     if name in sql.names():
         stated = database.sql(sql.statement(name))
-        assert stated.columns == result.columns
-        assert_same_rows(rows, stated.fetchall())
+        assert stated.columns == result.column_names
+        assert_same_rows(result, stated.fetchall())
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_copes_with_empty_tables(no_data, empty_results, name):
+    brute_force.check(name, no_data, empty_results[name].result())
