@@ -8,6 +8,7 @@ import ast
 import sys
 import warnings
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -67,8 +68,9 @@ def _read(text: str | None, with_calls: bool) -> tuple[str, list[tuple]]:
 
 
 def _read_batch(texts: pa.Array, with_calls: pa.Array) -> pa.Array:
+    read_copies_once = cache(_read)
     with warnings.catch_warnings(action="ignore"):
-        return pa.array(list(map(_read, texts.to_pylist(), with_calls.to_pylist())), _SYNTAX)
+        return pa.array(list(map(read_copies_once, texts.to_pylist(), with_calls.to_pylist())), _SYNTAX)
 
 
 def python_syntax(text: Column, with_calls: Column) -> Column:

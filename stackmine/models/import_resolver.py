@@ -10,6 +10,8 @@ from stackmine.operators.python_sources import top_module
 from stackmine.sources.scratch import materialize
 
 _EXACT_NAME_BONUS = 0.5
+# The share of a module's projects that must propose a key for it to be a plausible provider.
+_MIN_PROPOSING_SHARE = 0.125
 
 
 def _stem(key: Column) -> Column:
@@ -18,22 +20,24 @@ def _stem(key: Column) -> Column:
 
 
 def _candidates(modules: DataFrame, uses: DataFrame, keys: DataFrame, key_counts: DataFrame) -> DataFrame:
-    """``(module_name, pkg_key)``: the keys spelled like a module, and all keys of its leaner projects.
+    """``(module_name, pkg_key)``: the keys spelled like a module, and those common in its leaner projects.
 
-    A provider is declared by most projects that import the module, so it shows up in the half of them
+    A provider is declared by most projects that import the module, so it is common in the half of them
     with the shortest requirements files. Long files then only confirm candidates and are not paired
-    with everything that their project imports.
+    with everything that their project imports, and a popular module has as few candidates as any.
     """
     sized = skew_join(uses, keys.groupBy("project_id").agg(F.count("*").alias("n_keys")), "project_id")
     medians = sized.groupBy("module_name").agg(F.median("n_keys").alias("median_keys"))
     leaner = skew_join(sized, medians, "module_name").where(F.col("n_keys") <= F.col("median_keys"))
+    proposed = materialize(skew_join(leaner, keys, "project_id").groupBy(*modules.columns, "pkg_key").count())
+    common = proposed.where(F.col("count") >= _MIN_PROPOSING_SHARE * F.col("n_projects"))
+    commonest = best_per_key(proposed, ["module_name"], ["count", "pkg_key"])
     spelled_alike = skew_join(
         modules.withColumn("stem", _stem(pip_key("module_name"))),
         key_counts.withColumn("stem", _stem(F.col("pkg_key"))),
         "stem",
     )
-    proposals = [skew_join(leaner, keys, "project_id"), spelled_alike]
-    return union_all(proposal.select("module_name", "pkg_key") for proposal in proposals).distinct()
+    return union_all(part.select("module_name", "pkg_key") for part in (common, commonest, spelled_alike)).distinct()
 
 
 def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int = 3) -> DataFrame:

@@ -1,9 +1,11 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +25,14 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+@cache
+def _application_folder(checkpoint_folder: Folder) -> Folder:
+    return TemporaryFolder(checkpoint_folder).folder
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A folder that does not exist yet, for data that is only needed until the application ends."""
-    return TemporaryFolder(_scope.get() or _checkpoint_folder(spark)).folder / "data"
+    return (_scope.get() or _application_folder(_checkpoint_folder(spark))) / uuid.uuid4().hex
 
 
 def scratch_path(spark: SparkSession) -> str:

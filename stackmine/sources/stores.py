@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 
+_SNAPSHOT_MARKER = "_SNAPSHOT"
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     # The limit tells the optimizer that there are no rows, so it drops the joins that read them.
@@ -59,30 +61,39 @@ class AppendTable(Batches):
 class UpsertTable(Batches):
     """A table with one row per key, where a batch holds only the rows that it adds or replaces.
 
-    The first batch and every ``snapshot_every``-th after it hold the whole table, which bounds the
-    number of batches that a read has to merge.
+    Every ``snapshot_every``-th batch holds the whole table instead, and is marked with a ``_SNAPSHOT``
+    file. Reads start from the last such batch, so the ones before it can be archived.
     """
 
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 16
 
+    def _live_batches(self) -> list[int]:
+        """The last snapshot, or else the first batch, and all batches after it."""
+        numbers = self.numbers()
+        snapshots = (number for number in reversed(numbers) if (self.folder(number) / _SNAPSHOT_MARKER).exists())
+        first = next(snapshots, 0)
+        return [number for number in numbers if number >= first]
+
     def upsert(self, batch: int, changes: DataFrame) -> None:
         """Apply ``changes``, which hold each key at most once, unless the batch is already there."""
-        applied = len(self.numbers())
-        if applied and applied % self.snapshot_every == 0:
-            changes = self._overlay(self.read(), materialize(changes))
-        self.folder(batch).publish(changes.write.parquet)
+
+        def write_snapshot(path: str) -> None:
+            self._overlay(self.read(), materialize(changes)).write.parquet(path)
+            (Folder(self.root.spark, path) / _SNAPSHOT_MARKER).touch()
+
+        is_due = len(self._live_batches()) >= self.snapshot_every
+        self.folder(batch).publish(write_snapshot if is_due else changes.write.parquet)
 
     def read(self) -> DataFrame:
-        numbers = self.numbers()
-        if not numbers:
+        live = self._live_batches()
+        if not live:
             return empty_table(self.root.spark, self.schema)
-        snapshot, *later = numbers[(len(numbers) - 1) // self.snapshot_every * self.snapshot_every :]
-        rows = self._scan([snapshot]).drop("batch")
-        if not later:
+        rows = self._scan(live[:1]).drop("batch")
+        if len(live) == 1:
             return rows
-        newest = self._scan(later).groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
+        newest = self._scan(live[1:]).groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
         return self._overlay(rows, newest.select("row.*"))
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:

@@ -49,6 +49,7 @@ def test_upserts_replace_rows_by_key_across_snapshots(spark, tmp_path):
         table.upsert(value * 2, spark.range(first, end).selectExpr("nullif(id, 0) AS key", f"{value} AS value"))
         expected |= {key or None: value for key in range(first, end)}
         assert_same_rows(table.read(), expected.items())
+    assert all("batch=12/" in path for path in table.read().inputFiles())
 
 
 def test_scratch_data_lies_in_the_shared_checkpoint_folder(spark):
