@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
@@ -189,4 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.verbose:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("stackmine").setLevel(logging.INFO)
-    options.run(Tables(SparkSession.getActiveSession() or build_session(), options.tables), options)
+    try:
+        options.run(Tables(SparkSession.getActiveSession() or build_session(), options.tables), options)
+    except (AnalysisException, FileExistsError) as error:
+        sys.exit(str(error))

@@ -45,7 +45,8 @@ def _regions(edges: DataFrame) -> DataFrame:
 
     def follow_labels(labels: DataFrame) -> DataFrame:
         label = F.when(F.col("node") >= 0, F.col("value")).otherwise(F.bitwise_not("value"))
-        return skew_join(labels.select("node", label.alias("label")), labels.toDF("label", "value"), "label")
+        pointers = labels.select("node", label.alias("label"))
+        return skew_join(pointers, labels.withColumnRenamed("node", "label"), "label")
 
     # The graph and its reverse, whose nodes get the complement of their id, are searched as one.
     both = edges.select("src", "dst").union(edges.select(F.bitwise_not("dst"), F.bitwise_not("src")))
@@ -137,7 +138,7 @@ def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return F.struct(length.alias("length"), end.alias("end"))
 
     def join_paths(paths: DataFrame) -> DataFrame:
-        joined = skew_join(paths.select("node", "value.*"), paths.toDF("end", "onward"), "end")
+        joined = skew_join(paths.select("node", "value.*"), paths.drop("changed").toDF("end", "onward"), "end")
         return joined.withColumn("value", path(F.col("length") + F.col("onward.length"), F.col("onward.end")))
 
     node = F.col("node")

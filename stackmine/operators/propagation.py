@@ -6,6 +6,7 @@ is what makes the searches for a smallest id converge quickly.
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,29 +28,44 @@ def settle(
     values: DataFrame,
     edges: DataFrame,
     merge: Transform,
+    shortcut: Callable[[DataFrame], DataFrame],
     carry: Transform = _unchanged,
     measure: Transform = _unchanged,
-    shortcut: Callable[[DataFrame], DataFrame] | None = None,
+    patience: int = 0,
 ) -> DataFrame:
     """Have each node ``merge`` its ``value`` with those that its edges ``carry`` back, until none changes.
 
-    ``measure`` gives the number by which a change is noticed. ``shortcut`` may improve the values
-    between two passes, so that a long chain does not cost one step per edge.
+    ``measure`` gives the number by which a change is noticed. After the first ``patience`` passes,
+    ``shortcut`` improves the ``(node, value, changed)`` rows between passes, so that a long chain does
+    not cost one step per edge.
     """
     # A loop at every node hands it its own value, so that a step reads the values only once.
     links = edges.select("src", "dst").union(values.select("node", "node"))
     value, is_own = F.col("value"), F.col("src") == F.col("dst")
     merged = merge(F.when(is_own, value).otherwise(carry(value))).alias("value")
     before = F.max(F.when(is_own, measure(value))).alias("before")
-    while True:
+    for n_passes in count(1):
         for _ in range(_STEPS_PER_PASS):
             offers = skew_join(links, values.select(F.col("node").alias("dst"), value), "dst")
             values = offers.groupBy(F.col("src").alias("node")).agg(merged, before)
         values = materialize(values.select("node", value, (measure(value) != F.col("before")).alias("changed")))
         if values.where("changed").isEmpty():
-            return values.drop("changed")
-        if shortcut:
-            values = shortcut(values.drop("changed"))
+            break
+        if n_passes > patience:
+            values = shortcut(values)
+    return values.drop("changed")
+
+
+def _merge_along_chains(sketches: DataFrame, edges: DataFrame) -> DataFrame:
+    """Point each node at a successor that is still changing, and merge along the pointers by doubling them."""
+    changing = sketches.where("changed").select(F.col("node").alias("dst"))
+    pointers = skew_join(edges, changing, "dst").groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("next"))
+    linked, has_next = materialize(sketches.drop("changed").join(pointers, "node", "left")), F.isnotnull("next")
+    for _ in range(changing.count().bit_length()):
+        jumped = skew_join(linked.where(has_next), linked.toDF("next", "ahead", "after_next"), "next")
+        merged = jumped.select("node", F.hll_union("value", "ahead"), "after_next")
+        linked = materialize(linked.where(~has_next).union(merged))
+    return linked
 
 
 def approx_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -58,7 +74,14 @@ def approx_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each node keeps a HyperLogLog sketch of at most two kilobytes, with a standard error of 2.3%.
     """
     own = nodes.groupBy("node").agg(F.hll_sketch_agg("node", _SKETCH_LOG2_BUCKETS).alias("value"))
-    sketches = settle(materialize(own), edges, F.hll_union_agg, measure=F.hll_sketch_estimate)
+    sketches = settle(
+        materialize(own),
+        edges,
+        F.hll_union_agg,
+        shortcut=lambda unsettled: _merge_along_chains(unsettled, edges),
+        measure=F.hll_sketch_estimate,
+        patience=4,
+    )
     return sketches.select("node", F.hll_sketch_estimate("value").alias("est_size"))
 
 

@@ -41,9 +41,10 @@ def _extend(walks: DataFrame, jumps: DataFrame, lengths: Iterable[int]) -> DataF
 
 
 def _doubling_cost(jumps: DataFrame, stride: int) -> int:
-    """The number of rows that joining the longest jumps to all jumps would give."""
+    """The number of rows, or of labels on their paths, that joining the longest jumps to all jumps would give."""
     exits = jumps.groupBy(F.col("root").alias("node")).count()
-    return skew_join(jumps.where(F.col("hops") == stride), exits, "node").agg(F.zeroifnull(F.sum("count"))).first()[0]
+    joined = skew_join(jumps.where(F.col("hops") == stride), exits, "node")
+    return joined.agg(F.zeroifnull(F.sum("count"))).first()[0] * (stride if "path" in jumps.columns else 1)
 
 
 def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None) -> DataFrame:

@@ -47,9 +47,9 @@ class Tables:
 
         A large table already has enough splits and is not shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
+        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
         is_small = self._location(name).size_in_bytes() < cores * _SPREAD_BYTES_PER_CORE
-        return self.read(name).repartition(cores) if is_small else self.read(name)
+        return rows.repartition(cores) if is_small else rows
 
     def stream(self, name: str) -> DataFrame:
         """Follow a table as a stream: every file that appears in it is read once, a backlog in several batches."""

@@ -48,7 +48,7 @@ def test_a_stream_and_a_query_write_the_same_snapshot(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/snapshot").select(queried.columns), queried)
 
 
-@pytest.mark.parametrize("arguments", [["show", "--image", "python"], ["show", "no/such/path"], ["infer"]])
+@pytest.mark.parametrize("arguments", [["show", "--image", "python"], ["show", "no/such/path"], ["show"], ["infer"]])
 def test_bad_arguments_end_the_program(spark, arguments):
     with pytest.raises(SystemExit) as ended:
         main([*arguments, "--tables", "unused"])
