@@ -14,6 +14,9 @@ _IMPORTED = r"(?U)(?<![^\r\n;:])[ \t]*+(?:from|import)[ \t]++(\w[\w.]*+(?=[ \t]+
 
 
 def scan_imports(text: Column) -> Column:
-    """The distinct modules that absolute import statements name, outside strings and comments."""
+    """The distinct modules that absolute import statements name, outside strings and comments.
+
+    Aliases are not checked, so a statement that is broken only there still gives its module.
+    """
     lists = find_all(F.regexp_replace(without_bom(text), _NOT_CODE, " "), _IMPORTED, 1)
     return F.array_distinct(flat_map(lists, lambda names: find_all(names, r"(?:\A|,)[ \t]*+([^ \t,]++)", 1)))

@@ -56,15 +56,22 @@ def fingerprint(itemset: ColumnOrName = "itemset") -> Column:
     return F.unhex(F.sha2(F.to_json(itemset), 224))
 
 
+def _weight(sets: DataFrame) -> Column:
+    return (F.col("weight") if "weight" in sets.columns else F.lit(1)).alias("weight")
+
+
+def _merged(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return weighted.groupBy(*by, "itemset").agg(F.sum("weight").alias("weight"))
+
+
 def weighted_baskets(sets: DataFrame) -> DataFrame:
     """``(itemset, weight)`` for each distinct set."""
-    return sets.groupBy("itemset").agg(F.count("*").alias("weight"))
+    return _merged(sets.select("itemset", _weight(sets)))
 
 
 def item_counts(sets: DataFrame) -> DataFrame:
     """``(token, freq)``: the number of baskets that hold each token."""
-    weight = F.col("weight") if "weight" in sets.columns else F.lit(1)
-    tokens = sets.select(F.explode("itemset").alias("token"), weight.alias("weight"))
+    tokens = sets.select(F.explode("itemset").alias("token"), _weight(sets))
     return tokens.groupBy("token").agg(F.sum("weight").alias("freq"))
 
 
@@ -103,16 +110,15 @@ def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), ite
     ``vocabulary`` has one row per ``token``, and its ``item`` column is what the result lists in the
     token's place. Sets left empty are dropped. The vocabulary may be of any size.
     """
-    weight = F.col("weight") if "weight" in sets.columns else F.lit(1)
-    keyed = sets.select(*by, "itemset", fingerprint().alias("basket"), weight.alias("weight"))
+    keyed = sets.select(*by, "itemset", fingerprint().alias("basket"), _weight(sets))
     tokens = keyed.select(*by, "basket", "weight", F.explode("itemset").alias("token"))
     kept = (
         skew_join(tokens, vocabulary, "token")
         .groupBy(*by, "basket")
-        .agg(F.sort_array(F.collect_set(item)).alias("itemset"), F.sum("weight").alias("token_weight"))
+        .agg(F.sort_array(F.collect_set(item)).alias("itemset"), F.sum("weight").alias("weight"))
     )
     # Each copy of a basket brought its weight along once per token.
-    return kept.groupBy(*by, "itemset").agg(F.sum(F.expr("token_weight div size(itemset)")).alias("weight"))
+    return _merged(kept.withColumn("weight", F.expr("weight div size(itemset)")), by)
 
 
 def as_items(counts: DataFrame) -> DataFrame:

@@ -100,7 +100,13 @@ def score_pairs(counts: DataFrame, n_baskets: int, min_count: int, min_confidenc
     )
 
 
-def _mine(sets: DataFrame, tokens: TokenCounts, min_count: int, min_confidence: float, may_pair: PairTest) -> DataFrame:
+def _mine(
+    sets: DataFrame, tokens: TokenCounts, min_count: int, min_confidence: float, is_wanted: PairTest
+) -> DataFrame:
+    def may_pair(src: Column, dst: Column) -> Column:
+        # A pair is never more frequent than its consequent.
+        return (dst["freq"] / src["freq"] >= min_confidence) & is_wanted(src, dst)
+
     items = as_items(materialize(tokens.frequent()))
     weighted = materialize(restrict(sets, items, item="item").where(F.size("itemset") > 1), spread=True)
     is_long = F.size("itemset") > MAX_PROPOSING_SIZE

@@ -126,6 +126,7 @@ match a:
     case 1:
         import ODD_ONLY_LISTED
 """
+_BROKEN = "import odd_b.sub as not.a_name, os\nprint 'import no'"
 _LONG_NAME = "odd_" + "long" * 20
 _PROJECTS = [
     (
@@ -144,7 +145,7 @@ _PROJECTS = [
     ),
     (
         ("/", "python", [], "", "assoc"),
-        {"/a.py": "import odd_a", "/b.py": "print 'x'", "/c.py": None, "/d.py": "\0", "/requirements.txt": ""},
+        {"/a.py": "import odd_a", "/b.py": _BROKEN, "/c.py": None, "/d.py": "\0", "/requirements.txt": ""},
     ),
     (
         ("chain.py", None, None, "install-commands", ""),
