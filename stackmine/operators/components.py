@@ -6,8 +6,8 @@
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from stackmine.sources.scratch import materialize, task_count
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most edges that a region of the graph may have to be searched for cycles in one task.
+# The most edges that one task is given to search for cycles or components.
 MAX_EDGES_PER_TASK = 100_000
 
 
@@ -111,23 +111,40 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all(found).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def spanning_stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of edges held in memory, and the smallest node that each is connected to."""
+    nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+    return nodes, nodes[root]
+
+
+def _leaders_in_task(edges: pa.Table) -> pa.Table:
+    return pa.table(list(spanning_stars(edges["src"].to_numpy(), edges["dst"].to_numpy())), names=["node", "leader"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the nodes on an edge, whatever its direction.
+    """``(node, component)`` for the nodes on an edge, whatever its direction. A component is named after a member.
 
     Each pass merges every node into the neighbour that draws the lowest random number. The graph
-    shrinks by a constant factor each time, so even a long chain takes few passes.
+    shrinks by a constant factor each time, so even a long chain takes few passes. What is left
+    once it counts no more than ``MAX_EDGES_PER_TASK`` edges is merged in one step.
     """
-    members = _endpoints(edges).withColumn("component", F.col("node"))
-    ends = F.explode(F.array("src", "dst"))
-    for draw in count():
-        if edges.isEmpty():
-            break
+    passes, ends = [], F.explode(F.array("src", "dst"))
+    while edges.count() > MAX_EDGES_PER_TASK:
         candidates = edges.withColumn("node", ends).withColumn("candidate", ends)
-        leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(draw)))
-        leaders = materialize(candidates.groupBy("node").agg(leader.alias("leader")))
-        moved = skew_join(members, leaders.toDF("component", "leader"), "component", "left")
-        members = moved.select("node", F.coalesce("leader", "component").alias("component"))
-        edges = materialize(_contract(edges, leaders))
+        leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(len(passes))))
+        passes.append(materialize(candidates.groupBy("node").agg(leader.alias("leader"))))
+        edges = materialize(_contract(edges, passes[-1]))
+    rest = edges.select("src", "dst").groupBy().applyInArrow(_leaders_in_task, "node bigint, leader bigint")
+    members = materialize(rest).toDF("node", "component")
+    for leaders in reversed(passes):
+        moved = skew_join(leaders, members.toDF("leader", "component"), "leader", "left")
+        members = materialize(moved.select("node", F.coalesce("component", "leader").alias("component")))
     return members
 
 

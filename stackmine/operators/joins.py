@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import materialize, task_count
+
+# A key is not split into parts that give fewer output rows than this.
+_MIN_ROWS_PER_SALT = 100
+_HOT_KEYS_PER_TASK = 4
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +29,35 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", fans_out: bool = False
+) -> DataFrame:
+    """An inner or left equi-join whose output is spread evenly over the tasks, whatever the session's settings.
+
+    The rows of each heavy key are dealt over salts by their content, and its ``lookup`` rows are
+    copied once per salt. A key weighs as many rows as it has, times its rows in ``lookup`` if that
+    ``fans_out``. Only the four heaviest keys per task are salted: that bounds the broadcast list,
+    and no key outside it can fill more than a quarter of a task. Both sides are read twice.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    n_tasks = task_count(rows.sparkSession)
+    weights = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight"))
+    if fans_out:
+        matches = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"))
+        weights = weights.join(matches, keys).withColumn("_weight", F.col("_weight") * F.col("_matches"))
+    heavy = weights.where(F.col("_weight") > _MIN_ROWS_PER_SALT).orderBy(F.desc("_weight"), *keys)
+    wanted = F.least(F.ceil(F.col("_weight") / _MIN_ROWS_PER_SALT), F.lit(n_tasks)).alias("_n_salts")
+    hot = F.broadcast(heavy.limit(_HOT_KEYS_PER_TASK * n_tasks).select(*keys, wanted))
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if fans_out:
+        # Left to itself, Spark would merge these partitions, as it sees only their small input.
+        dealt = dealt.repartition(n_tasks, *keys, "_salt")
+    return dealt.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
