@@ -107,7 +107,7 @@ class NoticeFinder:
             cuts = [len(wording) * seed // (notice.max_errors + 1) for seed in range(notice.max_errors + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 seeds[wording[start:end]].append((number, end))
-            fuzzy = f"(?<![^ ])(?=[^ ])(?:{regex.escape(wording)}){{e<={notice.max_errors}}}(?<=[^ ])(?= )"
+            fuzzy = f" (?=[^ ])(?:{regex.escape(wording)}){{e<={notice.max_errors}}}(?<=[^ ]) "
             self._patterns.append(regex.compile(fuzzy, regex.BESTMATCH))
         if not seeds:
             raise ValueError("there must be a notice to look for")
@@ -117,12 +117,13 @@ class NoticeFinder:
         self._seeds.make_automaton()
 
     def _verified(self, words: str) -> Iterator[_Hit]:
-        """Matches of whole words. ``words`` ends with a space."""
+        """Matches of whole words. The patterns include the spaces around them, which are not part of a hit."""
+        padded = f" {words} "
         candidates = {(number, last + 1 - end) for last, uses in self._seeds.iter(words) for number, end in uses}
         for number, start in candidates:
             slack, length = self._notices[number].max_errors, len(self._wordings[number])
-            if match := self._patterns[number].search(words, max(start - slack, 0), start + length + slack + 1):
-                yield _Hit(*match.span(), sum(match.fuzzy_counts), number)
+            if match := self._patterns[number].search(padded, max(start - slack, 0), start + length + slack + 2):
+                yield _Hit(match.start(), match.end() - 2, sum(match.fuzzy_counts), number)
 
     def _closest(self, hits: set[_Hit]) -> list[_Hit]:
         """Every hit of an exact notice, and of overlapping others the one that agrees in the most characters."""
@@ -144,7 +145,7 @@ class NoticeFinder:
         """The number of words of a text, and its notices as described at ``scan_licenses``."""
         codes, stays = _folded(text)
         words = _words(codes, stays)
-        n_words, hits = words.count(" ") + bool(words), self._closest(set(self._verified(words + " ")))
+        n_words, hits = words.count(" ") + bool(words), self._closest(set(self._verified(words)))
         if not hits:
             return n_words, []
         origin = np.flatnonzero(stays[(codes & 0xC0) != 0x80])

@@ -19,7 +19,7 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     docs = [doc | {"source": "dominant"} if doc["doc_id"] % 2 else doc for doc in sample_rows("documents")]
     good = {label["doc_id"] for label in sample_rows("labels") if label["quality"]}
     original = max((doc for doc in docs if doc["doc_id"] in good), key=lambda doc: len(doc["text"]))
-    texts = ["BUY!! NOW!! " * 99, original["text"].replace(" ", "  ", 5), original["text"].lower()]
+    texts = ["BUY!! NOW!! " * 99, original["text"].replace(" ", "  ", 5), original["text"].encode().lower().decode()]
     planted = [original | {"doc_id": 5000 + stage, "text": text} for stage, text in enumerate(texts)]
     folder = _write_corpus(tmp_path, docs + planted)
 
