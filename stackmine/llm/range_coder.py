@@ -2,263 +2,196 @@
 
 Ids are coded in blocks. A block starts with an empty model, so it can be decoded on its own:
 
-    n_ids (u32) | CRC-32 of the ids as little-endian u32 (u32) | the coder's 32-bit words
+    n_ids (u32) | vocabulary size (u32) | CRC-32 of the ids as little-endian u32 (u32) | 24-bit words
 
 The probability of the next id is a weighted sum of
 
-- order 0: how often each id has occurred in the block, with an escape to the whole vocabulary;
-- order 1: the id that last followed the previous id;
-- order 2: the id that last followed the previous two ids.
+- order 0: how often each id has occurred in the block;
+- order 1: the id that usually follows the previous id;
+- order 2: the id that usually follows the previous two ids.
 
-The predictions are updated after every id. The counts and the mixing weights are refitted each
-time the coded part of the block has doubled. All arithmetic is on integers, so a block decodes the
-same on every machine. Coding is sequential within a block, so NumPy is applied across blocks: many
-of them advance in lockstep, and every array below has one entry or one row per block.
+Range coding is sequential, so a block is cut into stripes that each have a coder, share the model and
+advance in lockstep, and NumPy works across the stripes. The predictions learn from every step. The
+counts and the mixing weights are refitted each time the coded part of the block has doubled. All
+numbers are whole, so a block decodes the same on every machine.
 """
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
 from stackmine.llm.token_ids import ID_TYPE
 
-BLOCK_IDS = 4096
+MAX_BLOCK_IDS = 1 << 22
 MAX_VOCABULARY = 1 << 20
 
-_HEADER, _HEADER_BYTES = "<II", 8
-_FIRST_REFIT = 32
-# One occurrence of an id is worth 2 ** _UNIT_BITS of the frequencies that the coder works with.
-_UNIT_BITS = 10
-_MAX_BONUS = 1 << 26
-# The range stays between 2 ** 31 and 2 ** 63, far above any total frequency, and leaves one bit for a carry.
-_LOW_BITS = np.uint64(31)
-_WORD_BITS = np.uint64(32)
-_MIN_RANGE = np.uint64(1 << 31)
-_FULL_RANGE = np.uint64(1 << 63)
-
-# Mixing weights are kept apart for four situations: the previous id is new; only order 1 has a prediction; the two
-# orders disagree; they agree. These are the hits of orders 0, 1 and 2 that each starts a block with.
-_PRIOR_HITS = np.array([[16, 14, 10, 8], [0, 2, 2, 0], [0, 0, 4, 8]])
+_HEADER, _HEADER_BYTES = "<III", 12
+_STRIPE_IDS = 512
+# A coder's range stays between one word and two, and no total frequency exceeds one word.
+_WORD_BITS = 24
+_WORD = 1 << _WORD_BITS
+_COUNTED_TOTAL = 1 << 19
+_MAX_BONUS = 7 << 20
+# While few ids have been seen, one occurrence outweighs only this many unseen ids.
+_MAX_COUNT_WEIGHT = 256
+_ORDER_TWO_CONTEXTS = 1 << 17
+# The mixing weights learn from this many stripes, in this many parts of an id.
+_WATCHED_STRIPES = 256
+_CREDIT = 256
+
+# A prediction has a confidence from 0 to 3, which falls with a miss and rises with a hit. One at 0 is replaced.
+_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 1, 2, 3, 3])
+_N_SITUATIONS = 16
 
 
 class CorruptBlockError(ValueError):
     """A block does not decode to the ids that its checksum was made from."""
 
 
+def _quotient(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """Floor division, which floating point does faster, and exactly for numbers below 2 ** 53."""
+    return (dividend / divisor).astype(np.int64)
+
+
 class _Model:
-    """The mixed distributions of many blocks.
+    """The mixed distribution of the next id of each stripe.
 
-    Within a block, ids are known by *codes*, numbered in order of first appearance. Code ``c`` owns
-    the order-0 slots ``first_slot[c] .. first_slot[c + 1]``. The slots of the codes in use are
-    followed by the escape region, where the next new id is spelled out. Each of the two predicted
-    codes has its interval widened by a bonus, which is its order's weight in the mix.
+    Id ``i`` owns the frequencies from ``starts[i]`` on, ``sizes[i]`` of them, by its order-0 count.
+    The guesses of orders 1 and 2 each have their interval widened by a bonus, which is that order's
+    weight in the mix and depends on the *situation*: the confidences of the two guesses. Arrays
+    with two rows hold order 1 and order 2.
     """
 
-    def __init__(self, n_blocks: int, n_steps: int, vocabulary: int):
-        self.vocabulary = vocabulary
-        self.blocks = np.arange(n_blocks, dtype=np.int32)
-        # An odd stride keeps the rows of a table from falling on the same cache lines.
-        self.rows = self.blocks * (BLOCK_IDS + 33)
-        self.weight_rows = self.blocks * 4
-        self.after_one = np.zeros(n_blocks * (BLOCK_IDS + 33), np.int16)
-        self.after_two = np.full(len(self.after_one), BLOCK_IDS << 16, np.int32)
-        self.codes = np.empty((n_steps, n_blocks), np.int16)
-        self.outcomes = np.empty((n_steps, n_blocks), np.int8)
-        self.counts = np.zeros((n_blocks, 0), np.int32)
-        self.hits = np.tile(_PRIOR_HITS, (n_blocks, 1, 1))
-        self.last, self.before_last, self.n_codes, self.used_slots = np.zeros((4, n_blocks), np.int32)
-        self.last_was_known = np.zeros(n_blocks, bool)
-        self.step = self.fitted_at = self.next_refit = 0
-
-    def _tally(self, values: np.ndarray, width: int) -> np.ndarray:
-        """For each block, how often each value below ``width`` has occurred since the last refit."""
-        cells = values[self.fitted_at : self.step].T.copy() + (self.blocks * width)[:, None]
-        return np.bincount(cells.ravel(), minlength=len(self.blocks) * width).reshape(-1, width)
+    def __init__(self, n_steps: int, n_stripes: int, vocabulary: int):
+        self.history = np.empty((n_steps, n_stripes), ID_TYPE)
+        self._counts = np.zeros(vocabulary, np.int64)
+        # An entry is an id and, in its low two bits, a confidence. The contexts of order 2 come first.
+        self._predictions = np.zeros(_ORDER_TWO_CONTEXTS + vocabulary, np.int32)
+        self._contexts = np.zeros((2, n_stripes), np.int64) + [[_ORDER_TWO_CONTEXTS], [0]]
+        self._credits = np.tile([[4 * _CREDIT], [_CREDIT], [_CREDIT]], _N_SITUATIONS)
+        self._step = self._fitted_at = 0
+        self._refit()
 
     def _refit(self) -> None:
-        self.next_refit = max(2 * self.step, _FIRST_REFIT)
-        counts = self._tally(self.codes, int(self.n_codes.max()) + 1).astype(np.int32)
-        counts[:, : self.counts.shape[1]] += self.counts
-        self.counts = counts
-        self.hits += self._tally(self.outcomes, 12).reshape(self.hits.shape)
-        self.fitted_at = self.step
-
-        # A code that appears before the next refit gets one slot.
-        self.sizes = np.ones((len(self.blocks), counts.shape[1] + self.next_refit - self.step), np.int16)
-        self.sizes[:, : counts.shape[1]] = np.maximum(counts, 1)
-        self.first_slot = (np.cumsum(self.sizes, axis=1, dtype=np.int16) - self.sizes).ravel()
-        self.code_rows = self.blocks * self.sizes.shape[1]
-        self.used_slots[:] = self.step
-
-        # New ids are about as likely as ids seen once have been (Good-Turing).
-        expected_new = (counts == 1).sum(axis=1) + _FIRST_REFIT // 2
-        self.escape_size = np.maximum((expected_new << _UNIT_BITS) // self.vocabulary, 1).astype(np.int32)
-        self.escape_total = self.escape_size * self.vocabulary
-        order_zero = ((self.step << _UNIT_BITS) + self.escape_total)[:, None, None]
-        bonuses = np.minimum(order_zero * self.hits // self.hits[:, :1], _MAX_BONUS).astype(np.int32)
-        self.bonuses_one, self.bonuses_two = bonuses[:, 1].ravel(), bonuses[:, 2].ravel()
+        self._counts += np.bincount(self.history[self._fitted_at : self._step].ravel(), minlength=len(self._counts))
+        self._fitted_at, self._owners = self._step, None
+        n_seen = max(self._counts.sum(), _COUNTED_TOTAL // _MAX_COUNT_WEIGHT)
+        self._sizes = self._counts * _COUNTED_TOTAL // n_seen + 1
+        self._starts, self._total = np.cumsum(self._sizes) - self._sizes, int(self._sizes.sum())
+        self._weights = np.minimum(self._total * self._credits[1:] // self._credits[0], _MAX_BONUS)
+        self._credits = (self._credits + 1) // 2
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next id, and return its total frequency."""
-        if self.step == self.next_refit:
+        if self._step >= max(2 * self._fitted_at, 1):
             self._refit()
-        self.context_one = self.rows + self.last
-        self.context_two = self.rows + ((self.before_last * 1237 + self.last) & (BLOCK_IDS - 1))
-        self.guess_one = self.after_one.take(self.context_one).astype(np.int32)
-        entry = self.after_two.take(self.context_two)
-        self.guess_two, has_two = entry & 0xFFFF, entry >> 16 == self.before_last
-        agree = has_two & (self.guess_one == self.guess_two)
-        self.situation = self.last_was_known.view(np.int8) + has_two.view(np.int8) + agree.view(np.int8)
-        weights = (self.weight_rows + self.situation).astype(np.intp)
-        self.bonus_one, self.bonus_two = self.bonuses_one.take(weights), self.bonuses_two.take(weights)
-        self.escape_start = self.used_slots << _UNIT_BITS
-        return self.escape_start + self.escape_total + self.bonus_one + self.bonus_two
-
-    def accept(self, code: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn the next id and return the start and size of its interval. ``token`` counts only for a new code."""
-        is_known = code != self.n_codes
-        is_new = (~is_known).astype(np.int32)
-        cell = (self.code_rows + code).astype(np.intp)
-        start = self.first_slot.take(cell).astype(np.int32) << _UNIT_BITS
-        size = (self.first_slot[1:].take(cell).astype(np.int32) << _UNIT_BITS) - start
-        start += is_new * token * self.escape_size
-        size += is_new * (self.escape_size - size)
-        hit_one, hit_two = code == self.guess_one, code == self.guess_two
-        start += self.bonus_one * (self.guess_one < code) + self.bonus_two * (self.guess_two < code)
-        size += self.bonus_one * hit_one + self.bonus_two * hit_two
-
-        self.codes[self.step] = code
-        self.outcomes[self.step] = self.situation + ((hit_one | hit_two).view(np.int8) + hit_two.view(np.int8)) * 4
-        self.after_one.put(self.context_one, self.codes[self.step])
-        self.after_two.put(self.context_two, self.before_last << 16 | code)
-        self.before_last, self.last, self.last_was_known = self.last, code, is_known
-        self.n_codes += is_new
-        self.used_slots += is_new
-        self.step += 1
+        entries = self._predictions.take(self._contexts).astype(np.int64)
+        self._guesses, self._confidences = entries >> 2, entries & 3
+        self._situation = self._confidences[0] << 2 | self._confidences[1]
+        self._bonuses = np.stack([weights.take(self._situation) for weights in self._weights])
+        return self._bonuses[0] + self._bonuses[1] + self._total
+
+    def locate(self, point: np.ndarray) -> np.ndarray:
+        """The id whose interval holds ``point``. Taking the bonuses out leaves a point of the order-0 distribution."""
+        if self._owners is None:
+            vocabulary = len(self._sizes)
+            self._owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), self._sizes)
+        starts = self._starts.take(self._guesses)
+        starts[1] += self._bonuses[0] * (self._guesses[0] <= self._guesses[1])
+        for start, bonus in zip(starts[::-1], self._bonuses[::-1], strict=True):
+            point = np.maximum(point - bonus, np.minimum(point, start))
+        return self._owners.take(point, mode="clip").astype(np.int64)
+
+    def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the next ids, and return the start and the size of their intervals."""
+        hits = self._guesses == ids
+        passed, gained = self._bonuses * (self._guesses < ids), self._bonuses * hits
+        counted = self._sizes.take(ids)
+        start, size = self._starts.take(ids) + passed[0] + passed[1], counted + gained[0] + gained[1]
+
+        # Each order is credited with its part of the probability that the id was given.
+        watched = slice(None, None, -(-len(ids) // _WATCHED_STRIPES))
+        for credits, part in zip(self._credits, (counted, *gained), strict=True):
+            np.add.at(credits, self._situation[watched], _quotient(part[watched] * _CREDIT, size[watched]))
+
+        guesses = self._guesses + (ids - self._guesses) * (self._confidences == 0)
+        confidences = _NEXT_CONFIDENCE.take(self._confidences | hits.view(np.uint8) * np.uint8(4))
+        self._predictions.put(self._contexts, (guesses << 2 | confidences).astype(np.int32))
+        self._contexts[1] = (self._contexts[0] * 40503 + ids) & (_ORDER_TWO_CONTEXTS - 1)
+        self._contexts[0] = ids + _ORDER_TWO_CONTEXTS
+        self.history[self._step] = ids
+        self._step += 1
         return start, size
 
 
-class _InvertibleModel(_Model):
-    """A model that can also tell which id a point of the distribution belongs to."""
-
-    def _refit(self) -> None:
-        super()._refit()
-        codes = np.tile(np.arange(self.sizes.shape[1], dtype=np.int16), len(self.blocks))
-        self.owners = np.repeat(codes, self.sizes.ravel())
-        n_slots = self.sizes.sum(axis=1, dtype=np.int32)
-        self.slot_rows = np.cumsum(n_slots, dtype=np.int32) - n_slots
-
-    def locate(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The code at ``point`` and, where that code is new, its id."""
-        one_is_first = self.guess_one <= self.guess_two
-        start_one = self.first_slot.take(self.code_rows + self.guess_one).astype(np.int32) << _UNIT_BITS
-        start_two = self.first_slot.take(self.code_rows + self.guess_two).astype(np.int32) << _UNIT_BITS
-        # Taking the bonuses out again leaves a point of the order-0 distribution.
-        point = point - np.minimum(np.maximum(point - start_two - self.bonus_one * one_is_first, 0), self.bonus_two)
-        point -= np.minimum(np.maximum(point - start_one, 0), self.bonus_one)
-        code = self.owners.take(self.slot_rows + np.minimum(point >> _UNIT_BITS, self.used_slots))
-        return code.astype(np.int32), ((point - self.escape_start) / self.escape_size).astype(np.int32)
+def _layout(n_ids: int) -> tuple[int, int]:
+    """The number of steps and of stripes. The last stripe is filled up with zeros."""
+    n_stripes = max(-(-n_ids // _STRIPE_IDS), 1)
+    return -(-n_ids // n_stripes), n_stripes
 
 
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, ID_TYPE))
 
 
-def _first_appearance_codes(tokens: np.ndarray, vocabulary: int) -> np.ndarray:
-    codes, steps = np.empty(tokens.shape, np.int16), np.arange(tokens.shape[1], dtype=np.int16)
-    first_step = np.empty(vocabulary, np.int16)
-    for row, block in zip(codes, tokens, strict=True):
-        block = block.astype(np.intp)
-        first_step[block[::-1]] = steps[::-1]
-        first = first_step.take(block)
-        row[:] = (np.cumsum(first == steps, dtype=np.int16) - 1).take(first)
-    return codes
-
-
-def _with_carries_added(words: np.ndarray) -> bytes:
-    """The bytes of a number whose 32-bit digits, most significant first, may each hold a carry."""
-    digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> _WORD_BITS))
-    return (digits + (carries << 32)).to_bytes(4 * len(words))
-
-
-def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[bytes]:
-    """Compress ids below ``vocabulary`` into blocks of ``BLOCK_IDS``; the last may be shorter."""
-    if not len(ids):
-        return []
-    if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
-        raise ValueError(f"ids must lie below the vocabulary size, which may be at most {MAX_VOCABULARY}")
-    parts = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
-    n_blocks, n_steps = len(parts), len(parts[0])
-    tokens = np.zeros((n_blocks, n_steps), np.int32)
-    tokens.ravel()[: len(ids)] = ids
-    codes = _first_appearance_codes(tokens, vocabulary).T.copy()
-    tokens = tokens.T.copy()
-
-    model = _Model(n_blocks, n_steps, vocabulary)
-    low, span = np.zeros(n_blocks, np.uint64), np.full(n_blocks, _FULL_RANGE)
-    words, cursor = np.zeros((n_steps + 1) * n_blocks, np.uint64), np.arange(n_blocks)
-
-    def finished(block: int) -> bytes:
-        # The span is at least one unit of the next word, so rounding up stays inside it.
-        closing = (low[block] + (_MIN_RANGE - np.uint64(1))) >> _LOW_BITS
-        payload = _with_carries_added(np.append(words[block : cursor[block] : n_blocks], closing))
-        return struct.pack(_HEADER, len(parts[block]), _checksum(parts[block])) + payload
-
-    for step in range(n_steps):
-        unit = span // model.predict().astype(np.uint64)
-        start, size = model.accept(codes[step].astype(np.int32), tokens[step])
-        low += unit * start.astype(np.uint64)
-        span = unit * size.astype(np.uint64)
-        is_narrow = (span < _MIN_RANGE).astype(np.uint64)
-        settled = (low >> _LOW_BITS) * is_narrow
-        words.put(cursor, settled)
-        cursor += is_narrow.view(np.int64) * n_blocks
-        shift = is_narrow * _WORD_BITS
-        low = (low - (settled << _LOW_BITS)) << shift
-        span <<= shift
-        if step + 1 == len(parts[-1]):
-            last_block = finished(n_blocks - 1)
-    return [*map(finished, range(n_blocks - 1)), last_block]
-
-
-def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
-    """The ids of any blocks, one after the other. Raises ``CorruptBlockError`` if one was damaged."""
-    if not blocks:
-        return np.empty(0, ID_TYPE)
-    if any(len(block) <= _HEADER_BYTES or len(block) % 4 for block in blocks):
-        raise CorruptBlockError("a block is truncated")
-    lengths, checksums = zip(*(struct.unpack_from(_HEADER, block) for block in blocks), strict=True)
-    if (n_steps := max(lengths)) > BLOCK_IDS:
-        raise CorruptBlockError("a block claims more ids than a block can hold")
-    payloads = [block[_HEADER_BYTES:] + bytes(4) for block in blocks]
-    words = np.frombuffer(b"".join(payloads), ">u4").astype(np.uint32)
-    cursor = np.cumsum([0, *(len(payload) // 4 for payload in payloads[:-1])])
-
-    model = _InvertibleModel(len(blocks), n_steps, vocabulary)
-    # The decoder holds two whole words, which is one bit more than the encoder's range.
-    value, span = words[cursor].astype(np.uint64) << _WORD_BITS | words[cursor + 1], np.full(len(blocks), _FULL_RANGE)
-    cursor += 2
-    spelled = np.empty((n_steps, len(blocks)), np.int32)
-    for step in range(n_steps):
-        total = model.predict().astype(np.uint64)
-        unit = span // total
-        double_unit = unit + unit
-        code, spelled[step] = model.locate(np.minimum(value // double_unit, total).astype(np.int32))
-        start, size = model.accept(code, spelled[step])
-        value -= double_unit * start.astype(np.uint64)
-        span = unit * size.astype(np.uint64)
-        is_narrow = (span < _MIN_RANGE).astype(np.uint64)
-        shift = is_narrow * _WORD_BITS
-        value = value << shift | words.take(cursor, mode="clip") * is_narrow
-        cursor += is_narrow.view(np.int64)
-        span <<= shift
-
-    decoded = []
-    for codes, tokens, length, checksum in zip(model.codes.T.copy(), spelled.T, lengths, checksums, strict=True):
-        first_steps = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=np.int16(-1)))
-        decoded.append(tokens[first_steps].astype(ID_TYPE).take(codes[:length]))
-        if _checksum(decoded[-1]) != checksum:
-            raise CorruptBlockError(f"block {len(decoded) - 1} fails its checksum")
-    return np.concatenate(decoded)
+def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
+    """Compress at most ``MAX_BLOCK_IDS`` ids that lie below ``vocabulary``."""
+    if len(ids) > MAX_BLOCK_IDS or not 0 <= ids.min(initial=0) <= ids.max(initial=0) < vocabulary <= MAX_VOCABULARY:
+        raise ValueError(f"a block holds up to {MAX_BLOCK_IDS} ids of a vocabulary of up to {MAX_VOCABULARY}")
+    n_steps, n_stripes = _layout(len(ids))
+    model = _Model(n_steps, n_stripes, vocabulary)
+    low, span = np.zeros(n_stripes, np.int64), np.full(n_stripes, _WORD**2)
+    # Words get their places in the order in which the decoder will read them, which is two ahead of their values.
+    words, previous = np.zeros((2, (n_steps + 2) * n_stripes), np.int32)
+    newest, n_words = np.arange(n_stripes, 2 * n_stripes), 2 * n_stripes
+    previous[newest] = np.arange(n_stripes)
+    for step_ids in np.pad(ids, (0, n_steps * n_stripes - len(ids))).reshape(n_stripes, n_steps).T:
+        unit = _quotient(span, model.predict())
+        start, size = model.accept(step_ids.astype(np.int64))
+        low, span = low + unit * start, unit * size
+
+        narrow = np.flatnonzero(span < _WORD)
+        settling, places = low[narrow], np.arange(n_words, n_words := n_words + len(narrow))
+        previous[places] = pending = newest[narrow]
+        words[previous[pending]], newest[narrow] = settling >> _WORD_BITS, places
+        low[narrow] = (settling & (_WORD - 1)) << _WORD_BITS
+        span[narrow] <<= _WORD_BITS
+
+    words = words[:n_words]
+    words[previous[newest]], words[newest] = np.divmod(low, _WORD)
+    while len(carrying := np.flatnonzero(words >= _WORD)):
+        words[carrying] -= _WORD
+        words[previous[carrying]] += 1
+    payload = words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+    return struct.pack(_HEADER, len(ids), vocabulary, _checksum(ids)) + payload
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptBlockError`` if it was damaged."""
+    if len(block) <= _HEADER_BYTES or (len(block) - _HEADER_BYTES) % 3:
+        raise CorruptBlockError("the block is truncated")
+    n_ids, vocabulary, checksum = struct.unpack_from(_HEADER, block)
+    if n_ids > MAX_BLOCK_IDS or not 0 < vocabulary <= MAX_VOCABULARY:
+        raise CorruptBlockError("the block's header is impossible")
+    low_bytes, middle_bytes, high_bytes = np.frombuffer(block, np.uint8, offset=_HEADER_BYTES).reshape(-1, 3).T
+    words = high_bytes.astype(np.int32) << 16 | middle_bytes.astype(np.int32) << 8 | low_bytes
+
+    n_steps, n_stripes = _layout(n_ids)
+    model = _Model(n_steps, n_stripes, vocabulary)
+    first, second = np.resize(words, (2, n_stripes)).astype(np.int64)
+    value, span, n_read = first << _WORD_BITS | second, np.full(n_stripes, _WORD**2), 2 * n_stripes
+    for _ in range(n_steps):
+        unit = _quotient(span, model.predict())
+        start, size = model.accept(model.locate(_quotient(value, unit)))
+        value, span = value - unit * start, unit * size
+
+        narrow = np.flatnonzero(span < _WORD)
+        incoming = words.take(np.arange(n_read, n_read := n_read + len(narrow)), mode="clip")
+        value[narrow] = (value[narrow] & (_WORD - 1)) << _WORD_BITS | incoming
+        span[narrow] <<= _WORD_BITS
+
+    ids = model.history.T.ravel()[:n_ids]
+    if n_read != len(words) or _checksum(ids) != checksum:
+        raise CorruptBlockError("the block fails its checksum")
+    return ids

@@ -10,7 +10,6 @@ A store is a folder of two Parquet tables, so that Spark can keep it on any file
 import math
 import os
 from collections.abc import Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,20 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stackmine.llm.batches import clean_text, slices
-from stackmine.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks
+from stackmine.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from stackmine.llm.token_ids import ids_column, ids_type
 from stackmine.llm.word_encoder import WordEncoder
 from stackmine.sources.folders import Folder
 
-# So many blocks are coded in lockstep. More are faster per id and take more memory, about 100 kB each.
-_BLOCKS_PER_FRAME = 1024
-
 _FRAMES = pa.schema(
     {
         "shard": pa.int32(),
         "start_in_shard": pa.int64(),
         "n_ids": pa.int64(),
-        "vocabulary": pa.int32(),
         "doc_ids": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.int64()),
         "blocks": pa.list_(pa.binary()),
@@ -86,6 +81,7 @@ def write_token_files(
     id_column: str = "doc_id",
     text_column: str = "text",
     docs_per_shard: int = 50_000,
+    max_block_ids: int = MAX_BLOCK_IDS,
 ) -> None:
     """Tokenize every whole text, append ``end_id`` to each, and publish the store at ``path``.
 
@@ -93,19 +89,21 @@ def write_token_files(
     ids are integers. A null or empty text is stored as the end id alone. Null ids come first, rows
     with one id are ordered by text, and repeated rows are stored as often as they occur. The store
     appears whole or not at all, and one that is already there is left as it is.
+
+    A frame is closed once it fills half a block, so only a very long text needs several. Smaller
+    blocks limit what damage can cost, but compress less and are slower per id.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
-    frame_ids = _BLOCKS_PER_FRAME * BLOCK_IDS
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs one task per core, so the library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, shard, start = WordEncoder(definition), TaskContext.get().partitionId(), 0
         vocabulary = max(encoder.vocabulary, end_id + 1)
-        for doc_ids, ids, lengths in _gathered(_tokenized(batches, encoder, end_id), frame_ids):
-            parts = np.array_split(ids, math.ceil(len(ids) / (2 * frame_ids)))
-            blocks = [block for part in parts for block in encode_blocks(part, vocabulary)]
-            row = shard, start, len(ids), vocabulary, doc_ids.to_pylist(), lengths, blocks
+        for doc_ids, ids, lengths in _gathered(_tokenized(batches, encoder, end_id), max_block_ids // 2):
+            parts = np.array_split(ids, math.ceil(len(ids) / max_block_ids))
+            blocks = [encode_block(part, vocabulary) for part in parts]
+            row = shard, start, len(ids), doc_ids.to_pylist(), lengths, blocks
             yield pa.RecordBatch.from_pylist([dict(zip(_FRAMES.names, row, strict=True))], _FRAMES)
             start += len(ids)
 
@@ -136,9 +134,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows)):
-            parts = batched(frame["blocks"], 2 * _BLOCKS_PER_FRAME)
-            ids = np.concatenate([decode_blocks(blocks, frame["vocabulary"]) for blocks in parts])
-            lengths = np.array(frame["lengths"])
+            ids, lengths = np.concatenate(list(map(decode_block, frame["blocks"]))), np.array(frame["lengths"])
             if lengths.sum() != len(ids):
                 raise ValueError(f"a frame of shard {frame['shard']} holds {len(ids)} ids, not {lengths.sum()}")
             starts = frame["shard_start"] + frame["start_in_shard"] + np.cumsum(lengths) - lengths

@@ -3,13 +3,14 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stackmine.llm import queries, token_files
-from stackmine.llm.range_coder import BLOCK_IDS, MAX_VOCABULARY, CorruptBlockError, decode_blocks, encode_blocks
+from stackmine.llm.range_coder import MAX_VOCABULARY, CorruptBlockError, decode_block, encode_block
 from stackmine.llm.token_ids import tokenizer_file
 from stackmine.llm.word_encoder import WordEncoder
 from tests.compare import assert_same_rows
@@ -38,47 +39,41 @@ def _stored(library, rows):
 
 
 def _bits_per_id(ids, vocabulary):
-    blocks = encode_blocks(ids, vocabulary)
-    np.testing.assert_array_equal(decode_blocks(blocks, vocabulary), ids)
-    return 8 * sum(map(len, blocks)) / max(len(ids), 1)
+    block = encode_block(ids, vocabulary)
+    np.testing.assert_array_equal(decode_block(block), ids)
+    return 8 * len(block) / max(len(ids), 1)
 
 
-@pytest.mark.parametrize("length", [0, 1, 33, BLOCK_IDS, 20 * BLOCK_IDS + 1])
-@pytest.mark.parametrize("vocabulary", [1, 300, MAX_VOCABULARY])
+@pytest.mark.parametrize("length", [0, 1, 33, 512, 513, 100_001])
+@pytest.mark.parametrize("vocabulary", [1, 256, MAX_VOCABULARY])
 def test_any_ids_survive_the_round_trip(length, vocabulary):
     bits = _bits_per_id(RANDOM.integers(vocabulary, size=length), vocabulary)
-    assert length < BLOCK_IDS or bits < np.log2(vocabulary) + 1.5
+    assert length < 100_000 or bits < np.log2(vocabulary) + 1
 
 
 def test_each_order_of_the_model_pays_off():
-    skewed = RANDOM.choice([7, 4000, 50_000, 9], BLOCK_IDS)
-    cycle = np.resize(RANDOM.choice(50_000, 50, replace=False), BLOCK_IDS)
+    skewed = RANDOM.choice([7, 4000, 50_000, 9], 50_000)
+    cycle = np.resize(RANDOM.choice(50_000, 50, replace=False), 50_000)
     # Every second id is the same, so only the two ids before tell what follows it.
-    interleaved = np.stack([cycle, np.full(BLOCK_IDS, 50_001)], axis=1).ravel()
+    interleaved = np.stack([cycle, np.full(50_000, 50_001)], axis=1).ravel()
     assert _bits_per_id(skewed, 50_257) < 2.4
     assert _bits_per_id(cycle, 50_257) < 0.8
     assert _bits_per_id(interleaved, 50_257) < 0.9
 
 
-def test_blocks_decode_alone_and_in_any_order():
-    ids = RANDOM.zipf(1.3, 2 * BLOCK_IDS + 100) % 50_000
-    first, _, last = encode_blocks(ids, 50_000)
-    np.testing.assert_array_equal(decode_blocks([last, first], 50_000), np.concatenate([ids[-100:], ids[:BLOCK_IDS]]))
-    assert encode_blocks(ids[-100:], 50_000) == [last]
-
-
 def test_damage_is_noticed():
-    (block,) = encode_blocks(RANDOM.zipf(1.3, 200) % 50_000, 50_000)
+    block = encode_block(RANDOM.zipf(1.3, 200) % 50_000, 50_000)
     # These blocks are corrupted on purpose.
-    flipped = [block[:at] + bytes([block[at] ^ 0x40]) + block[at + 1 :] for at in (0, 3, 5, 8, 9, 60, len(block) - 12)]
-    for damaged in (*flipped, block[:40], block[:5], block[:8] + b"\xff" * (len(block) - 8)):
+    places = 0, 3, 5, 7, 8, 12, 60, len(block) - 12
+    flipped = [block[:at] + bytes([block[at] ^ 0x40]) + block[at + 1 :] for at in places]
+    for damaged in (*flipped, block[:42], block[:5], block + bytes(3), block[:12] + b"\xff" * (len(block) - 12)):
         with pytest.raises(CorruptBlockError):
-            decode_blocks([damaged], 50_000)
+            decode_block(damaged)
 
 
 def test_ids_outside_the_vocabulary_are_refused():
     with pytest.raises(ValueError, match="vocabulary"):
-        encode_blocks(np.array([1, 5]), 5)
+        encode_block(np.array([1, 5]), 5)
 
 
 FRAGMENTS = [*" \n\t\x1c\u0085 　'st.,!9é語😀", "  ", "'ll", "the", " The", "<|endoftext|>"]
@@ -97,12 +92,16 @@ def test_a_tokenizer_whose_words_depend_on_their_neighbours_is_refused():
         WordEncoder(tokenizer_file("word_bpe_49k.json").read_text("utf-8"))
 
 
-def test_odd_documents_come_back_in_order_across_frames_and_shards(spark, library, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "_BLOCKS_PER_FRAME", 20)
-    rows = [*ODD_DOCS, *((900 - n, prose(n, 40 * n)) for n in range(40))]
-    token_files.write_token_files(documents(spark, rows), str(tmp_path / "store"), TOKENIZER, docs_per_shard=15)
-    assert spark.read.parquet(str(tmp_path / "store" / "shards")).count() == 4
-    assert_same_rows(token_files.read_token_files(spark, str(tmp_path / "store")), _stored(library, rows))
+def test_odd_documents_come_back_in_order_across_frames_and_shards(spark, library, tmp_path):
+    rows, store = [*ODD_DOCS, *((900 - n, prose(n, 40 * n)) for n in range(40))], str(tmp_path / "store")
+    token_files.write_token_files(documents(spark, rows), store, TOKENIZER, docs_per_shard=15, max_block_ids=100_000)
+    expected = list(_stored(library, rows))
+    assert_same_rows(token_files.read_token_files(spark, store), expected)
+
+    files = sorted((tmp_path / "store" / "frames").glob("part-*"))
+    blocks = [block for file in files for frame in pq.read_table(file)["blocks"].to_pylist() for block in frame]
+    assert len(blocks) > len(files) == 4
+    assert np.concatenate(list(map(decode_block, blocks))).tolist() == [n for *_, ids in expected for n in ids]
 
 
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
