@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted, or_empty
 from stackmine.functions.names import pip_key
-from stackmine.operators.joins import best_per_key, skew_join, union_all
+from stackmine.operators.joins import best_per_key, salted_join, skew_join
 from stackmine.operators.python_sources import top_module
 from stackmine.sources.scratch import materialize
 
 _EXACT_NAME_BONUS = 0.5
-# The share of a module's projects that must propose a key for it to be a plausible provider.
-_MIN_PROPOSING_SHARE = 0.125
 
 
 def _stem(key: Column) -> Column:
@@ -19,32 +17,12 @@ def _stem(key: Column) -> Column:
     return F.regexp_replace(key, r"\A(?:python|py)[-.]?|[-.](?:python|py)\z|[-.]", "")
 
 
-def _candidates(modules: DataFrame, uses: DataFrame, keys: DataFrame, key_counts: DataFrame) -> DataFrame:
-    """``(module_name, pkg_key)``: the keys spelled like a module, and those common in its leaner projects.
-
-    A provider is declared by most projects that import the module, so it is common in the half of them
-    with the shortest requirements files. Long files then only confirm candidates and are not paired
-    with everything that their project imports, and a popular module has as few candidates as any.
-    """
-    sized = skew_join(uses, keys.groupBy("project_id").agg(F.count("*").alias("n_keys")), "project_id")
-    medians = sized.groupBy("module_name").agg(F.median("n_keys").alias("median_keys"))
-    leaner = skew_join(sized, medians, "module_name").where(F.col("n_keys") <= F.col("median_keys"))
-    proposed = materialize(skew_join(leaner, keys, "project_id").groupBy(*modules.columns, "pkg_key").count())
-    common = proposed.where(F.col("count") >= _MIN_PROPOSING_SHARE * F.col("n_projects"))
-    commonest = best_per_key(proposed, ["module_name"], ["count", "pkg_key"])
-    spelled_alike = skew_join(
-        modules.withColumn("stem", _stem(pip_key("module_name"))),
-        key_counts.withColumn("stem", _stem(F.col("pkg_key"))),
-        "stem",
-    )
-    return union_all(part.select("module_name", "pkg_key") for part in (common, commonest, spelled_alike)).distinct()
-
-
 def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int = 3) -> DataFrame:
     """``(module_name, n_projects, pkg_key)``: the likeliest provider of each commonly imported top module.
 
-    A candidate scores by how well its declaring projects coincide with the module's importing ones
-    (their Dice coefficient), plus how alike the two are spelled. The package graph plays no part.
+    Every key that any of the module's projects declares is scored: by how well its declaring projects
+    coincide with the module's importing ones (their Dice coefficient), plus how alike the two are
+    spelled. The package graph plays no part.
     ``declared`` is read several times and should be materialized.
     """
     keys = declared.select("project_id", F.explode("declared").alias("pkg_key"))
@@ -55,9 +33,8 @@ def learn_providers(imports: DataFrame, declared: DataFrame, min_projects: int =
     uses = skew_join(uses, modules, "module_name")
     key_counts = keys.groupBy("pkg_key").agg(F.count("*").alias("n_declaring"))
 
-    candidates = _candidates(modules, uses, keys, key_counts)
-    confirmed = skew_join(uses, candidates, "module_name").join(keys, ["project_id", "pkg_key"], "left_semi")
-    together = skew_join(confirmed.groupBy("module_name", "n_projects", "pkg_key").count(), key_counts, "pkg_key")
+    meetings = salted_join(uses, keys, "project_id", fans_out=True)
+    together = skew_join(meetings.groupBy("module_name", "n_projects", "pkg_key").count(), key_counts, "pkg_key")
 
     module, key = pip_key("module_name"), F.col("pkg_key")
     overlap = 2 * F.col("count") / (F.col("n_projects") + F.col("n_declaring"))

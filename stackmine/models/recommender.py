@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted, or_empty
 from stackmine.models.holdout import FOLDS, is_test_basket
-from stackmine.operators.baskets import Threshold, item_counts, occurrences_by_id, to_sets
+from stackmine.operators.baskets import Threshold, item_counts, occurrences_by_id
 from stackmine.operators.joins import rank_rows, skew_join, top_per_key
 from stackmine.operators.pairs import confident_pairs
 from stackmine.sources.scratch import materialize
@@ -55,8 +55,12 @@ class Recommender:
 
 
 def predict_hidden_tokens(baskets: DataFrame, count: int = 5) -> DataFrame:
-    """``(basket_id, hidden_token, suggestions)``: hide one token of each test basket and try to name it."""
-    model = Recommender.fit(to_sets(baskets.where(~is_test_basket())))
+    """``(basket_id, hidden_token, suggestions)``: hide one token of each test basket and try to name it.
+
+    A basket is the set of tokens over all rows of its id, however they are split or repeated.
+    """
+    training = occurrences_by_id(baskets.where(~is_test_basket())).groupBy("basket_id")
+    model = Recommender.fit(materialize(training.agg(F.sort_array(F.collect_set("token")).alias("itemset"))))
     tokens = rank_rows(occurrences_by_id(baskets.where(is_test_basket())).distinct(), ["basket_id"], ["token"])
     is_hidden = F.col("rank_no") - 1 == F.abs(F.expr(f"basket_id div {FOLDS}")) % F.col("group_size")
     tokens = materialize(tokens.where(F.col("group_size") > 1).withColumn("is_hidden", is_hidden))

@@ -68,8 +68,8 @@ def apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent itemsets as estimated from a sample that is just large enough."""
-    return itemsets.approx_frequent_itemsets(_sets(spark, data_dir))
+    """The frequent itemsets with their counts, which are exact although estimates would do."""
+    return itemsets.frequent_itemsets(_sets(spark, data_dir)).select("itemset", "freq").toDF("itemset", "est_freq")
 
 
 def itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:

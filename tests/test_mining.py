@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stackmine.operators import itemsets, pairs, pattern_growth, rules
 from stackmine.operators.baskets import Threshold, to_sets
+from stackmine.queries.mining import approx_frequent_itemsets
 from stackmine.sources.scratch import materialize
 from tests.brute_force import mining as brute_force
 from tests.compare import assert_same_rows, rows_of
@@ -89,13 +90,11 @@ def test_a_basket_of_all_frequent_tokens_counts_in_full(spark):
     assert Counter(map(len, _counts(itemsets.frequent_itemsets(_sets(spark, baskets))))) == {1: 1000, 2: 500}
 
 
-def test_sampled_itemsets_stay_within_their_error(spark):
-    baskets = _random_baskets(30_000)
-    estimates = dict(rows_of(itemsets.approx_frequent_itemsets(_sets(spark, baskets), Threshold(2000, 0))))
-    truth = brute_force.mine(baskets, 1500)
-    assert {found for found, freq in truth.items() if freq >= 2500} <= estimates.keys() <= truth.keys()
-    assert all(estimate == pytest.approx(truth[found], rel=0.25) for found, estimate in estimates.items())
-    assert any(estimate != truth[found] for found, estimate in estimates.items())
+def test_estimated_itemsets_count_every_basket_however_many_there_are(spark, tmp_path):
+    tokens = "array('a', concat('b', id % 7), concat('rare', id % 1000)) AS tokens"
+    spark.range(280_000).selectExpr("id AS basket_id", tokens).write.parquet(f"{tmp_path}/install_baskets.parquet")
+    expected = {("a",): 280_000} | {(*more, f"b{n}"): 40_000 for n in range(7) for more in ("", "a")}
+    assert dict(rows_of(approx_frequent_itemsets(spark, str(tmp_path)))) == expected
 
 
 @pytest.mark.parametrize("min_confidence", [0.1, 0.7])

@@ -7,7 +7,7 @@ import pytest
 from stackmine.queries import models
 from tests.brute_force import quality
 from tests.brute_force.data import Data
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import INSTALL_BASKETS, day
 from tests.tables import write_tables
 
@@ -24,10 +24,20 @@ def stacks(tmp_path_factory):
     return Data(write_tables(tmp_path_factory.mktemp("stacks"), {"install_baskets": rows}))
 
 
-def test_the_recommender_completes_stacks_and_never_sees_the_test_baskets(spark, stacks):
-    rows = rows_of(models.learned_package_recommender(spark, stacks.folder))
-    assert quality.learned_package_recommender(stacks, rows)["hit rate"] > 0.5
-    assert not any("unseen" in token for _, _, suggestions in rows for token in suggestions)
+@pytest.fixture(scope="module")
+def suggested(spark, stacks):
+    return rows_of(models.learned_package_recommender(spark, stacks.folder))
+
+
+def test_the_recommender_completes_stacks_and_never_sees_the_test_baskets(stacks, suggested):
+    assert quality.learned_package_recommender(stacks, suggested)["hit rate"] > 0.5
+    assert not any("unseen" in token for _, _, suggestions in suggested for token in suggestions)
+
+
+def test_splitting_or_repeating_the_rows_of_a_basket_changes_no_suggestion(spark, stacks, suggested, tmp_path):
+    rows = [(row.basket_id, [token], day(0)) for row in stacks.install_baskets for token in row.tokens or ()]
+    folder = write_tables(tmp_path, {"install_baskets": rows + rows[::3]})
+    assert_same_rows(models.learned_package_recommender(spark, folder), suggested)
 
 
 def test_apt_needs_follow_from_the_pip_stack(spark, stacks):
@@ -51,3 +61,13 @@ def test_a_provider_is_learned_even_if_it_is_named_unlike_its_module(spark, tmp_
         files.append((number, "app/requirements.txt", "\n".join(declared)))
     found = models.learned_import_resolver(spark, write_tables(tmp_path, {"projects": projects, "source_files": files}))
     assert dict(rows_of(found.select("module_name", "pkg_key"))) == providers
+
+
+def test_a_provider_that_only_long_requirements_files_declare_is_learned(spark, tmp_path):
+    declared = [f"pillow\nx{n}\ny{n}" for n in range(10)] + ["pytest"] + [f"other{n}" for n in range(9)]
+    rows = {
+        "projects": [(n, "app", None, None, None, None, day(0)) for n in range(20)],
+        "source_files": [(n, "app/main.py", "import PIL") for n in range(20)]
+        + [(n, "app/requirements.txt", text) for n, text in enumerate(declared)],
+    }
+    assert models.learned_import_resolver(spark, write_tables(tmp_path, rows)).first().pkg_key == "pillow"
