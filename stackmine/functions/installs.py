@@ -59,6 +59,8 @@ PIP_VALUE_OPTIONS = (
 # pip options whose value is a requirements file, and those whose value is an editable install.
 PIP_INCLUDE_OPTIONS = ("-r", "-rU", "-Ur", "--requirement")
 PIP_EDITABLE_OPTIONS = ("-e", "--editable")
+# A text in which this finds nothing includes nothing.
+INCLUDE_OPTION = rf"(?=-)(?<!\w)(?:{'|'.join(PIP_INCLUDE_OPTIONS)})"
 
 _PIP_OPTIONS = "|".join(PIP_VALUE_OPTIONS + PIP_INCLUDE_OPTIONS + PIP_EDITABLE_OPTIONS)
 # What decides the fate of a word: the option before it, an attached `-r`, or being a flag or `install`.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
 from stackmine.functions.arrays import explode_if_any
-from stackmine.operators.joins import skew_join
+from stackmine.operators.joins import salted_join, skew_join
 from stackmine.sources.scratch import materialize
 
 
@@ -140,7 +140,7 @@ def containing(sets: DataFrame, patterns: DataFrame, pattern: str, condition: Co
     """Join each set to the rows of ``patterns`` whose non-empty ``pattern`` array it contains.
 
     A pattern is filed under its rarest token and only meets the sets that hold that token. Cut the
-    sets down to the patterns' tokens and materialize them first: they are read twice, and each
+    sets down to the patterns' tokens and materialize them first: they are read three times, and each
     travels once per token. A further ``condition`` is checked before the costlier containment.
     """
     tokens = patterns.select(pattern, F.explode(pattern).alias("token"))
@@ -150,7 +150,7 @@ def containing(sets: DataFrame, patterns: DataFrame, pattern: str, condition: Co
         .agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
     )
     filed = materialize(skew_join(patterns, anchors, pattern))
-    candidates = skew_join(sets.withColumn("anchor", F.explode("itemset")), filed, "anchor")
+    candidates = salted_join(sets.withColumn("anchor", F.explode("itemset")), filed, "anchor", fans_out=True)
     # Two plain searches settle most candidates without building a hash set.
     first, last = (F.array_contains("itemset", F.element_at(pattern, end)) for end in (1, -1))
     rest = (F.size(pattern) <= 2) | (F.size(F.array_intersect("itemset", pattern)) == F.size(pattern))

@@ -17,8 +17,9 @@ from stackmine.functions.names import PACKAGE, package_label
 from stackmine.functions.render import SYSTEMS
 from stackmine.operators import depth_first, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
-from stackmine.operators.joins import skew_join
+from stackmine.operators.joins import salted_join
 from stackmine.operators.registry import validate_packages
+from stackmine.sources.scratch import materialize
 
 ALL_RULES = "all"
 # Sorts before every other character, so node names sort like (rules, system, key).
@@ -51,14 +52,19 @@ def project_roots(direct: DataFrame) -> DataFrame:
     return direct.select("project_id", node_name(rules, F.lit("pip"), "pkg_key").alias("root"))
 
 
+def by_project(roots: DataFrame, walks: DataFrame) -> DataFrame:
+    """Give each project the rows of the ``walks`` from its roots. A popular root is spread over many tasks."""
+    return salted_join(roots, materialize(walks), "root", fans_out=True)
+
+
 def _validated(walks: DataFrame, snapshot: DataFrame) -> DataFrame:
-    return validate_packages(walks.withColumns(node_parts("node")), snapshot)
+    return validate_packages(walks.withColumns(node_parts("node")).drop("rules"), snapshot)
 
 
 def dependency_closure(direct: DataFrame, routes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """``(project_id, pkg_system, pkg_key, hops, is_valid)``. Invalid packages are walked through."""
     roots = project_roots(direct)
-    reached = skew_join(roots, _validated(traversal.reachable(roots, routes), snapshot), "root")
+    reached = by_project(roots, _validated(traversal.reachable(roots, routes), snapshot))
     nearest = reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
     return nearest.select("project_id", *PACKAGE, "hops", "is_valid")
 
@@ -73,7 +79,7 @@ def dependency_paths(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
     roots = project_roots(direct)
     paths = _validated(traversal.reachable(roots, routes, label), snapshot).where("is_valid")
     shortest = F.min(F.struct("hops", "path"))
-    best = skew_join(roots, paths, "root").groupBy("project_id", *PACKAGE).agg(shortest.alias("best"))
+    best = by_project(roots, paths).groupBy("project_id", *PACKAGE).agg(shortest.alias("best"))
     return best.where(F.col("best.hops") > 0).select("project_id", *PACKAGE, F.col("best.path").alias("chain"))
 
 
@@ -93,7 +99,7 @@ def planned_packages(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
     walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*SYSTEMS))
     walks = walks.select("root", "step", *PACKAGE, "install_name", (F.col("node") == F.col("root")).alias("is_root"))
     return (
-        skew_join(roots, walks, "root")
+        by_project(roots, walks)
         .groupBy("project_id", *PACKAGE, "install_name")
         .agg(F.bool_or("is_root").alias("is_direct"), F.min(F.struct("root", "step", "is_root")).alias("position"))
         .withColumn("is_transitive", ~F.col("position.is_root"))

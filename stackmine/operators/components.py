@@ -6,6 +6,7 @@
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.operators.propagation import settle
-from stackmine.sources.scratch import materialize, task_count
+from stackmine.sources.scratch import LoopTable, materialize, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -134,12 +135,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor each time, so even a long chain takes few passes. What is left
     once it counts no more than ``MAX_EDGES_PER_TASK`` edges is merged in one step.
     """
-    passes, ends = [], F.explode(F.array("src", "dst"))
+    passes, remaining, ends = [], LoopTable(), F.explode(F.array("src", "dst"))
     while edges.count() > MAX_EDGES_PER_TASK:
         candidates = edges.withColumn("node", ends).withColumn("candidate", ends)
         leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(len(passes))))
         passes.append(materialize(candidates.groupBy("node").agg(leader.alias("leader"))))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = remaining.write(_contract(edges, passes[-1]))
     rest = edges.select("src", "dst").groupBy().applyInArrow(_leaders_in_task, "node bigint, leader bigint")
     members = materialize(rest).toDF("node", "component")
     for leaders in reversed(passes):
@@ -148,8 +149,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return members
 
 
-def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, layer)``: the length of the longest path that leaves the node's strong component."""
+def _heights(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(component, layer)`` for distinct ``components`` and the acyclic ``edges`` between them."""
 
     def path(length: Column, end: Column) -> Column:
         return F.struct(length.alias("length"), end.alias("end"))
@@ -158,15 +159,42 @@ def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         joined = skew_join(paths.select("node", "value.*"), paths.drop("changed").toDF("end", "onward"), "end")
         return joined.withColumn("value", path(F.col("length") + F.col("onward.length"), F.col("onward.end")))
 
-    node = F.col("node")
-    components = materialize(strong_components(nodes, edges))
     longest = settle(
-        components.where(node == F.col("component")).select(node, path(F.lit(0), node).alias("value")),
-        materialize(_contract(edges, components)),
+        components.select(F.col("component").alias("node"), path(F.lit(0), F.col("component")).alias("value")),
+        edges,
         F.max,
         carry=lambda onward: path(onward["length"] + 1, onward["end"]),
         measure=lambda best: best["length"],
         shortcut=join_paths,
     )
-    by_component = longest.select(node.alias("component"), F.col("value.length").alias("layer"))
+    return longest.select(F.col("node").alias("component"), F.col("value.length").alias("layer"))
+
+
+def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, layer)``: the length of the longest path that leaves the node's strong component."""
+    components = materialize(strong_components(nodes, edges))
+    firsts = components.where(F.col("node") == F.col("component"))
+    by_component = _heights(firsts, materialize(_contract(edges, components)))
     return skew_join(components, by_component, "component").drop("component")
+
+
+@dataclass(frozen=True)
+class Condensation:
+    """A graph with each cycle as one node: ``members (name, component)`` and the ``edges`` between components."""
+
+    members: DataFrame
+    edges: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame, more_names: DataFrame | None = None) -> "Condensation":
+        """Condense materialized ``(src, dst)`` rows between names of any type, and any names without edges."""
+        names = _endpoints(edges) if more_names is None else _endpoints(edges).union(more_names).distinct()
+        shuffled = names.toDF("name").sortWithinPartitions(F.xxhash64("name"))
+        nodes = materialize(shuffled.withColumn("node", F.monotonically_increasing_id()))
+        numbered = materialize(_contract(edges, nodes))
+        members = materialize(nodes.join(strong_components(nodes, numbered), "node"))
+        return cls(members.drop("node"), materialize(_contract(numbered, members.select("node", "component"))))
+
+    def layers(self) -> DataFrame:
+        """``(component, layer)``: the length of the longest path that leaves each component."""
+        return _heights(materialize(self.members.select("component").distinct()), self.edges)

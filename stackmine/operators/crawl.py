@@ -11,6 +11,7 @@ from stackmine.operators.joins import best_per_key, skew_join
 from stackmine.sources import manifests
 
 DEFAULT_BASE_URL = "https://raw.example"
+RESPONSE_ORDER = ["fetched_at", "fetch_id"]
 _SLOT_SECONDS = 600
 
 
@@ -42,7 +43,7 @@ def current_contents(fetch_log: DataFrame) -> DataFrame:
     An error page replaces earlier content but a failed connection does not. ``body_text`` is null
     when the body is not UTF-8.
     """
-    latest = best_per_key(fetch_log.where(F.col("body").isNotNull()), ["url"], ["fetched_at", "fetch_id"])
+    latest = best_per_key(fetch_log.where(F.col("body").isNotNull()), ["url"], RESPONSE_ORDER)
     return latest.select("url", "fetched_at", "http_status", decode_utf8(F.col("body")).alias("body_text"))
 
 

@@ -1,133 +1,137 @@
-"""Depth-first walks through many graphs at once.
+"""Depth-first walks from many roots of one graph.
 
-Depth-first order is inherently sequential, so the work is spread over the walks: each is traced in
-one task, which receives only the edges that it can meet. A walk with too many edges for that is
-worked out with joins instead, at the price of one pass per level of its tree.
+Depth-first order is inherently sequential, so the work is spread over the roots. They are dealt into
+*lots*, and a task receives the edges below its lot once, however many of its roots reach them.
+
+A lot with too many edges for one task is walked in *blocks* instead: bounded parts of the graph that
+no cycle leaves. A walk within a block notes where it leaves the block, and each such exit is then
+replaced by the walk from there, without the nodes that came earlier. This takes a pass per block on a
+path, not per edge. Only a single cycle is never cut, as its order depends on every edge in it.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from itertools import batched
+from math import ceil
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import rank_rows, skew_join
+from stackmine.operators import components
+from stackmine.operators.joins import best_per_key, rank_rows, salted_join, skew_join
 from stackmine.operators.traversal import reachable
-from stackmine.sources.scratch import materialize, task_count
+from stackmine.sources.scratch import LoopTable, materialize, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EDGES_PER_TASK = 1_000_000
-_ROWS_PER_BATCH = 50_000
-_LAST = 2**31 - 1
+# Sending every edge to every lot is cheaper than searching for the needed ones, up to this many copies in all.
+_MAX_UNSEARCHED_EDGES = 1_000_000
+_ROWS_PER_BATCH = 100_000
+_WALKS = "root string, barred string, node string, step bigint, depth int, is_exit boolean"
 
 
-def _tour(start: str, edges: Iterable[tuple]) -> Iterator[tuple]:
-    exits = defaultdict(set)
-    for _, _, src, ordinal, dst in edges:
-        exits[src].add((ordinal, dst))
-    visited = {start}
-    trail = [(start, iter(sorted(exits[start])), 0)]
+def _post_order(root: int, visited: set[int], starts: memoryview, targets: memoryview) -> Iterator[tuple[int, int]]:
+    """``(node, depth)``. The edges of node ``n`` lead to ``targets[starts[n] : starts[n + 1]]``."""
+    trail = [(root, iter(targets[starts[root] : starts[root + 1]]))]
     while trail:
-        node, untried, after = trail.pop()
-        for ordinal, dst in untried:
-            if dst not in visited:
-                visited.add(dst)
-                yield node, len(trail), after, ordinal
-                trail += [(node, untried, ordinal), (dst, iter(sorted(exits[dst])), 0)]
+        for node in trail[-1][1]:
+            if node not in visited:
+                visited.add(node)
+                trail.append((node, iter(targets[starts[node] : starts[node + 1]])))
                 break
         else:
-            yield node, len(trail), after, None
-
-
-def _tours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = chain.from_iterable(zip(*(batch[name].tolist() for name in batch), strict=True) for batch in batches)
-    stays = (
-        (walk, step, *stay)
-        for (walk, start), own_edges in groupby(edges, itemgetter(0, 1))
-        for step, stay in enumerate(_tour(start, own_edges), 1)
+            yield trail.pop()[0], len(trail)
+
+
+def _walk_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches).sort_by([("ordinal", "ascending"), ("dst", "ascending")])
+    ends = pa.concat_arrays([*rows["src"].chunks, *rows["dst"].chunks]).dictionary_encode(null_encoding="encode")
+    src, dst = ends.indices.to_numpy().reshape(2, -1)
+    is_edge = pc.is_valid(rows["ordinal"]).to_numpy()
+    degrees = np.bincount(src[is_edge], minlength=len(ends.dictionary))
+    graph = np.append(0, np.cumsum(degrees)).data, dst[is_edge][np.argsort(src[is_edge], kind="stable")].data
+    finished = (
+        (root, barred, node, step, depth)
+        for root, barred in zip(src[~is_edge].tolist(), dst[~is_edge].tolist(), strict=True)
+        for step, (node, depth) in enumerate(_post_order(root, {root, barred}, *graph))
     )
-    for rows in batched(stays, _ROWS_PER_BATCH):
-        yield pd.DataFrame(rows)
-
-
-def _tours_in_tasks(edges: DataFrame) -> DataFrame:
-    walk_type = edges.schema["walk"].dataType.simpleString()
-    schema = f"walk {walk_type}, step bigint, node string, depth int, after int, until int"
-    by_walk = edges.repartition(task_count(edges.sparkSession), "walk").sortWithinPartitions("walk")
-    return by_walk.mapInPandas(_tours, schema)
-
-
-def _tree_paths(edges: DataFrame) -> DataFrame:
-    """``(walk, path)`` for each node that a walk enters, as a list of ``struct<ordinal, dst>`` from the start.
-
-    A depth-first walk enters a node along the smallest path to it that repeats no node. So paths
-    are extended until no node is offered a smaller one.
-    """
-    path, move = F.col("path"), F.struct("ordinal", "dst")
-    starts = edges.select("walk", F.lit(0).alias("ordinal"), F.col("start").alias("dst")).distinct()
-    best = improved = materialize(starts.select("walk", F.col("dst").alias("src"), F.array(move).alias("path")))
-    while not improved.isEmpty():
-        onward = skew_join(edges, improved, ["walk", "src"]).where(~F.array_contains(path["dst"], F.col("dst")))
-        offers = onward.select("walk", "dst", F.array_append(path, move), F.lit(True))
-        choices = best.select("walk", "src", path, F.lit(False).alias("is_new")).union(offers)
-        smallest = choices.groupBy("walk", "src").agg(F.min(F.struct(path, "is_new")).alias("choice"))
-        best = materialize(smallest.select("walk", "src", "choice.*"))
-        improved = best.where("is_new")
-    return best.select("walk", path)
-
-
-def _tours_by_joins(edges: DataFrame) -> DataFrame:
-    paths, path = _tree_paths(edges), F.col("path")
-    last, depth = F.element_at(path, -1), F.size(path) - 1
-    arrivals = paths.select("walk", path, last["dst"], depth, F.lit(0), last["ordinal"])
-    # The return to a node's parent sorts after everything below the node.
-    after_subtree = F.array_append(path, last.withField("ordinal", F.lit(_LAST)))
-    parent = F.element_at(path, -2)["dst"]
-    returns = paths.where(depth > 0).select("walk", after_subtree, parent, depth - 1, last["ordinal"], F.lit(None))
-    stays = arrivals.union(returns).toDF("walk", "path", "node", "depth", "after", "arrived_over")
-    stays = materialize(rank_rows(stays, ["walk"], ["path"]).drop("path").withColumnRenamed("rank_no", "step"))
-    departures = stays.select("walk", F.col("step") - 1, "arrived_over").toDF("walk", "step", "until")
-    return stays.join(departures, ["walk", "step"], "left").select("walk", "step", "node", "depth", "after", "until")
-
-
-def depth_first_tours(edges: DataFrame, graph_size: int) -> DataFrame:
-    """Trace the walks through ``edges (walk, start, src, ordinal, dst)``, which stem from ``graph_size`` edges.
-
-    A walk begins at its ``start``, tries a node's edges by ``(ordinal, dst)`` and enters each node once.
-    The result has one row for each stay at a node, ``(walk, step, node, depth, after, until)``: the walk
-    came back over the node's edge ``after`` (0 on arrival) and goes on over its edge ``until`` (null
-    once the node is finished).
-    """
-    edges = edges.select("walk", "start", "src", "ordinal", "dst")
-    if graph_size <= MAX_EDGES_PER_TASK:
-        return _tours_in_tasks(edges)
-    oversized = materialize(edges.groupBy("walk").count().where(F.col("count") > MAX_EDGES_PER_TASK))
-    tours = _tours_in_tasks(skew_join(edges, oversized, "walk", "left_anti"))
-    if oversized.isEmpty():
-        return tours
-    return tours.union(_tours_by_joins(materialize(skew_join(edges, oversized, "walk", "left_semi").distinct())))
-
-
-def edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``root``, the rows of ``edges`` that a walk from it can meet."""
-    return skew_join(reachable(roots, edges).select("root", F.col("node").alias("src")), edges, "src")
+    for part in batched(finished, _ROWS_PER_BATCH):
+        root, barred, node, step, depth = np.array(part).T
+        is_exit = (depth > 0) & (degrees[node] == 0)
+        columns = [*map(ends.dictionary.take, (root, barred, node)), step, depth.astype(np.int32), is_exit]
+        yield pa.record_batch(columns, names=["root", "barred", "node", "step", "depth", "is_exit"])
+
+
+def _walk_lots(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """Walk from ``roots`` over the ``edges`` of their ``lot``. An exit is another node that has none there."""
+    # A root travels as an edge without an ordinal, to the node that it must not enter.
+    starts = roots.select("lot", "root", F.lit(None), "barred")
+    rows = edges.select("lot", "src", "ordinal", "dst").union(starts)
+    return rows.repartition(task_count(rows.sparkSession), "lot").groupBy("lot").applyInArrow(_walk_lot, _WALKS)
+
+
+def _edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``lot``, the rows of ``edges`` that a walk from any of its roots can meet."""
+    reached = reachable(roots.select(F.col("lot").alias("root"), F.col("root").alias("node")), edges, start="node")
+    return skew_join(reached.select("root", "node").toDF("lot", "src"), edges, "src")
+
+
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """Add the ``block`` of each edge's source. Blocks follow the layers of the graph, so no path returns to one."""
+    condensed = components.Condensation.of(edges)
+    places = skew_join(condensed.members, condensed.layers(), "component").withColumnRenamed("name", "src")
+    n_blocks = ceil(2 * edges.count() / MAX_EDGES_PER_TASK)
+    ranges = skew_join(edges, places, "src").repartitionByRange(n_blocks, "layer", "component")
+    return materialize(ranges.select("src", "ordinal", "dst", F.spark_partition_id().alias("block")))
+
+
+def _walk_blocks(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    edges, n_lots = _in_blocks(edges), task_count(edges.sparkSession)
+    homes = edges.select(F.col("src").alias("root"), "block").distinct()
+    order = roots.selectExpr("root", "barred", "root AS node", "0L AS step", "0 AS depth", "true AS is_exit")
+    table = LoopTable()
+    while not (exits := order.where("is_exit").withColumn("entry", F.struct("node", "barred"))).isEmpty():
+        entries = exits.select(F.col("node").alias("root"), "barred").distinct().join(homes, "root", "left")
+        entries = materialize(entries.withColumn("lot", F.struct("block", F.pmod(F.hash("root"), n_lots))))
+        walks = _walk_lots(entries, skew_join(edges, entries.select("block", "lot").distinct(), "block"))
+        inner = walks.select(F.struct(F.col("root").alias("node"), "barred").alias("entry"), F.struct("*").alias("new"))
+        entered = salted_join(exits, materialize(inner), "entry", fans_out=True).select(
+            "root", "barred", "new.node", "step", F.col("depth") + F.col("new.depth"), "new.is_exit", "new.step"
+        )
+        both = order.where(~F.col("is_exit")).withColumn("inner_step", F.lit(0)).union(entered)
+        firsts = best_per_key(both, ["root", "node"], [-F.col("step"), -F.col("inner_step")])
+        ranked = rank_rows(firsts, ["root"], ["step", "inner_step"]).withColumn("step", F.col("rank_no"))
+        order = table.write(ranked.select(*order.columns))
+    return order
 
 
 def finishing_order(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(root, node, step)``: a depth-first walk from ``root`` finishes its nodes by ascending ``step``.
+    """``(root, node, step, depth)``: a depth-first walk from ``root`` finishes its nodes by ascending ``step``.
 
-    Neighbours are tried in ascending order. ``roots`` and ``edges`` should be materialized.
+    ``edges`` holds ``(src, dst)`` and should be materialized. A node's edges are tried in the order of
+    their ``ordinal``, if there is such a column, and then of ``dst``. If ``roots`` has a column
+    ``barred``, it names for each root one node that the walk never enters.
     """
-    root = F.col("root")
-    walks = edges_below(roots, edges).withColumns({"walk": root, "start": root, "ordinal": F.lit(0)})
-    below = depth_first_tours(walks, edges.count()).where(F.isnull("until") & (F.col("depth") > 0))
-    # A root finishes last, and one without edges has no walk at all.
-    last = roots.select(root, root.alias("node"), F.lit(sys.maxsize).alias("step")).distinct()
-    return below.select(F.col("walk").alias("root"), "node", "step").unionByName(last)
+    edges = edges if "ordinal" in edges.columns else edges.withColumn("ordinal", F.lit(0))
+    barred = F.col("barred") if "barred" in roots.columns else F.lit(None).cast("string")
+    n_edges = edges.count()
+    n_lots = max(task_count(edges.sparkSession), ceil(4 * n_edges / MAX_EDGES_PER_TASK))
+    roots = roots.select("root", barred.alias("barred"), F.pmod(F.xxhash64("root"), n_lots).alias("lot")).distinct()
+    result = ["root", "node", "step", "depth"]
+    if n_edges <= MAX_EDGES_PER_TASK and n_edges * n_lots <= _MAX_UNSEARCHED_EDGES:
+        every_lot = F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
+        return _walk_lots(roots, edges.withColumn("lot", every_lot)).select(result)
+
+    below = materialize(_edges_below(roots, edges))
+    oversized = materialize(below.groupBy("lot").count().where(F.col("count") > MAX_EDGES_PER_TASK))
+    walks = _walk_lots(*(skew_join(rows, oversized, "lot", "left_anti") for rows in (roots, below))).select(result)
+    if oversized.isEmpty():
+        return walks
+    roots, below = (skew_join(rows, oversized, "lot", "left_semi").drop("lot") for rows in (roots, below))
+    return walks.union(_walk_blocks(roots, materialize(below.distinct())).select(result))

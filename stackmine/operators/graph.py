@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.names import PACKAGE, package_key, package_label
-from stackmine.operators.joins import skew_join
-from stackmine.sources.tables import Tables
+from stackmine.operators.joins import salted_join, skew_join
+from stackmine.sources.stores import empty_table
+from stackmine.sources.tables import SCHEMAS, Tables
 
 SRC = ["src_system", "src_key"]
 DST = ["dst_system", "dst_key"]
@@ -20,6 +21,7 @@ EDGE = [*SRC, *DST]
 RULE_FLAGS = {"deps": "by_resource", "assoc": "by_association"}
 
 _LIFT_TOLERANCE = 1e-9
+_TABLES = ("packages", "package_versions", "resource_links")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,11 @@ class PackageGraph:
 
     @classmethod
     def load(cls, tables: Tables) -> PackageGraph:
-        return cls(*map(tables.read, ("packages", "package_versions", "resource_links")))
+        return cls(*map(tables.read, _TABLES))
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> PackageGraph:
+        return cls(*(empty_table(spark, SCHEMAS[name]) for name in _TABLES))
 
 
 def is_finite(number: Column) -> Column:
@@ -82,7 +88,7 @@ def is_self_edge() -> Column:
 def _resource_pairs(graph: PackageGraph) -> DataFrame:
     needs = package_links(graph, "needs").toDF(*SRC, "resource_name")
     provides = package_links(graph, "provides").toDF(*DST, "resource_name")
-    return skew_join(needs, provides, "resource_name").where(~is_self_edge())
+    return salted_join(needs, provides, "resource_name", fans_out=True).where(~is_self_edge())
 
 
 def resource_edges(graph: PackageGraph) -> DataFrame:

@@ -1,11 +1,12 @@
 """Follow ``-r`` includes from corpus files into the fetched requirements files that they name.
 
 ``files`` holds ``(file_id, ftype, remote_path, fname, file_text)``, and ``contents`` is the table
-that ``crawl.current_contents`` gives. Expansion has three steps:
+that ``crawl.current_contents`` gives. Expansion has four steps:
 
-1. ``parse_corpus`` and ``parse_fetched`` read every text once, however many files include it.
+1. ``parse_corpus`` reads each corpus file, and ``include_links`` the few responses that can include anything.
 2. ``include_visits`` works out the reading order of each corpus file from the links alone.
-3. ``expand`` fills that order with mentions. Files without includes skip every shuffle.
+3. ``parse_fetched`` reads the responses that were reached, each once, however many files include it.
+4. ``expand`` fills the reading order with mentions. Files without includes skip every shuffle.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions import ColumnOrName, requirements
+from stackmine.functions import ColumnOrName, installs, requirements
 from stackmine.functions.arrays import collect_sorted, explode_if_any, or_empty
 from stackmine.functions.names import token_of
+from stackmine.functions.text import decode_utf8
 from stackmine.functions.urls import file_url, parent_of, resolve_path
 from stackmine.operators import crawl, depth_first, extraction
-from stackmine.operators.joins import skew_join
+from stackmine.operators.joins import best_per_key, skew_join
 from stackmine.sources.scratch import materialize
 
 
@@ -53,37 +55,75 @@ def parse_corpus(
     return parsed.withColumn("includes", _includes("mentions", "remote_path")).drop("remote_path")
 
 
-def parse_fetched(contents: DataFrame) -> DataFrame:
-    """``(url, http_status, mentions, includes)``; ``mentions`` is null for an undecodable body."""
-    parsed = contents.select("url", "http_status", requirements.mentions(F.col("body_text")).alias("mentions"))
-    return parsed.withColumn("includes", _includes("mentions", parent_of("url")))
+def include_links(fetch_log: DataFrame) -> DataFrame:
+    """``(url, includes)`` for each URL whose latest response includes other files. No body is shuffled."""
+    text = F.when(F.col("body").cast("string").rlike(installs.INCLUDE_OPTION), decode_utf8(F.col("body")))
+    includes = _includes(requirements.mentions(text), parent_of("url")).alias("includes")
+    responses = fetch_log.where(F.isnotnull("body")).select("url", *crawl.RESPONSE_ORDER, includes)
+    latest = best_per_key(responses, ["url"], crawl.RESPONSE_ORDER)
+    return latest.where(F.size("includes") > 0).select("url", "includes")
+
+
+def _stretch(
+    url: Column, file_id: Column | None = None, after: Column | None = None, until: Column | None = None
+) -> Column:
+    """The name of a stretch of text as a node of the reading graph. A file as a whole stands for its last stretch."""
+    numbers = (F.coalesce(F.lit(number).cast("string"), F.lit("")) for number in (file_id, after, until))
+    return F.concat_ws(":", *numbers, url)
 
 
-def include_links(fetched: DataFrame) -> DataFrame:
-    """``(src, ordinal, dst)`` for each include in a fetched file."""
-    return fetched.select(F.col("url").alias("src"), F.inline("includes"))
+def _reading_edges(including: DataFrame) -> DataFrame:
+    """From each file, in turn, to the stretch before an include and to the file that it includes."""
+    file_id, url = F.col("file_id"), F.col("url")
+
+    def targets(include: Column, index: Column) -> Column:
+        after = F.coalesce(F.get("includes", index - 1)["ordinal"], F.lit(0))
+        return F.array(_stretch(url, file_id, after, include["ordinal"]), _stretch(include["dst"]))
+
+    edges = including.select(_stretch(url, file_id), F.posexplode(F.flatten(F.transform("includes", targets))))
+    return edges.toDF("src", "ordinal", "dst")
 
 
 def include_visits(parsed: DataFrame, links: DataFrame) -> DataFrame:
     """``(file_id, step, url, depth, after, until)``: the stretches of text that make up each file, in order.
 
-    A stretch lies between the mentions ``after`` and ``until`` of the file at ``url``. The walk is depth
-    first and reads each URL once per corpus file, so cycles end. Both inputs should be materialized.
+    A stretch lies between the mentions ``after`` and ``until`` of the file at ``url``. Both are null for
+    the one after its last include. The walk is depth first and reads each URL once per corpus file,
+    so cycles end. ``parsed`` should be materialized.
     """
-    own = parsed.select(F.col("file_id").alias("walk"), F.col("url").alias("start"), F.inline("includes"))
-    entries = own.select("walk", "start", F.col("dst").alias("root"))
-    deeper = skew_join(entries, depth_first.edges_below(entries, links), "root").drop("root")
+    own = parsed.where(F.size("includes") > 0).select("file_id", "url", "includes")
+    edges = materialize(_reading_edges(own.unionByName(links, allowMissingColumns=True)))
     # The corpus text of a file stands for its URL, even where a fetched copy differs.
-    deeper = deeper.where(F.col("src") != F.col("start"))
-    tours = depth_first.depth_first_tours(own.withColumn("src", F.col("start")).unionByName(deeper), links.count())
-    return tours.withColumnsRenamed({"walk": "file_id", "node": "url"})
+    roots = own.select(_stretch(F.col("url"), F.col("file_id")), _stretch(F.col("url"))).toDF("root", "barred")
+    parts = F.split("node", ":", 4)
+    return depth_first.finishing_order(roots, edges).select(
+        F.substring_index("root", ":", 1).cast("bigint").alias("file_id"),
+        "step",
+        parts[3].alias("url"),
+        # In the graph, a stretch before an include lies one level below its file.
+        (F.col("depth") - (parts[2] != "").cast("int")).alias("depth"),
+        parts[1].try_cast("int").alias("after"),
+        parts[2].try_cast("int").alias("until"),
+    )
+
+
+def _included_files(visits: DataFrame) -> DataFrame:
+    return visits.where((F.col("depth") > 0) & F.isnull("until"))
+
+
+def parse_fetched(fetch_log: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(url, http_status, mentions, last_include)`` for the visited URLs; ``mentions`` is null if undecodable."""
+    contents = crawl.current_contents(fetch_log.join(_included_files(visits).select("url").distinct(), "url"))
+    parsed = contents.select("url", "http_status", requirements.mentions(F.col("body_text")).alias("mentions"))
+    ordinals = F.transform("mentions", lambda mention, index: F.when(mention["kind"] == "req", index + 1))
+    return parsed.withColumn("last_include", F.zeroifnull(F.array_max(ordinals)))
 
 
 def broken_includes(visits: DataFrame, fetched: DataFrame) -> DataFrame:
     """``(file_id, url, include_depth, problem, http_status)`` for the includes that could not be fetched."""
-    arrivals = visits.where((F.col("depth") > 0) & (F.col("after") == 0))
+    arrivals = _included_files(visits)
     problem = (
-        F.when(F.isnull("includes"), "missing")
+        F.when(F.isnull("last_include"), "missing")
         .when(F.isnull("mentions"), "undecodable")
         .when(F.col("http_status") != 200, "error_page")
     )
@@ -105,16 +145,17 @@ def expand(parsed: DataFrame, fetched: DataFrame, visits: DataFrame) -> DataFram
     """``parsed`` with its mentions as ``passages``, each a ``struct<source_url, include_depth, mentions>``."""
     mentions = F.col("mentions")
     is_own = F.col("depth") == 0
-    included = skew_join(visits.where(~is_own), fetched.select("url", mentions), "url")
+    included = skew_join(visits.where(~is_own), fetched.drop("http_status"), "url")
     stretches = (
-        included.withColumn("mentions", _between(mentions, F.col("after"), F.col("until")))
+        included.withColumn("mentions", _between(mentions, F.coalesce("after", "last_include"), F.col("until")))
         .unionByName(visits.where(is_own), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(collect_sorted("step", "url", "depth", "after", "until", mentions).alias("stretches"))
     )
 
     def filled(stretch: Column) -> Column:
-        own = _between(mentions, stretch["after"], stretch["until"])
+        after = F.coalesce(stretch["after"], F.element_at("includes", -1)["ordinal"])
+        own = _between(mentions, after, stretch["until"])
         return _passage(stretch["url"], stretch["depth"], F.coalesce(stretch["mentions"], own))
 
     has_includes = F.size("includes") > 0

@@ -58,8 +58,9 @@ def salted_join(
     return dealt.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """The rows of all tables, matched by column name. With ``pad``, a column that a table lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), tables)
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.operators.joins import skew_join
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import LoopTable, materialize
 
 _STEPS_PER_PASS = 6
 _SKETCH_LOG2_BUCKETS = 11
@@ -44,11 +44,12 @@ def settle(
     value, is_own = F.col("value"), F.col("src") == F.col("dst")
     merged = merge(F.when(is_own, value).otherwise(carry(value))).alias("value")
     before = F.max(F.when(is_own, measure(value))).alias("before")
+    table = LoopTable()
     for n_passes in count(1):
         for _ in range(_STEPS_PER_PASS):
             offers = skew_join(links, values.select(F.col("node").alias("dst"), value), "dst")
             values = offers.groupBy(F.col("src").alias("node")).agg(merged, before)
-        values = materialize(values.select("node", value, (measure(value) != F.col("before")).alias("changed")))
+        values = table.write(values.select("node", value, (measure(value) != F.col("before")).alias("changed")))
         if values.where("changed").isEmpty():
             break
         if n_passes > patience:
@@ -60,11 +61,12 @@ def _merge_along_chains(sketches: DataFrame, edges: DataFrame) -> DataFrame:
     """Point each node at a successor that is still changing, and merge along the pointers by doubling them."""
     changing = sketches.where("changed").select(F.col("node").alias("dst"))
     pointers = skew_join(edges, changing, "dst").groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("next"))
-    linked, has_next = materialize(sketches.drop("changed").join(pointers, "node", "left")), F.isnotnull("next")
+    table, has_next = LoopTable(), F.isnotnull("next")
+    linked = table.write(sketches.drop("changed").join(pointers, "node", "left"))
     for _ in range(changing.count().bit_length()):
         jumped = skew_join(linked.where(has_next), linked.toDF("next", "ahead", "after_next"), "next")
         merged = jumped.select("node", F.hll_union("value", "ahead"), "after_next")
-        linked = materialize(linked.where(~has_next).union(merged))
+        linked = table.write(linked.where(~has_next).union(merged))
     return linked
 
 
@@ -108,8 +110,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     first_share = base + damping * (1 - n_linking / n_nodes) / n_nodes
     scores = nodes.select("node", F.lit(1 / n_nodes)).union(one_row.select(pool, F.lit(first_share)))
     new_score = F.sum(F.col("score") * weight) + F.when(F.isnull("dst"), base).otherwise(0)
+    table = LoopTable()
     for iteration in range(1, iterations + 1):
         scores = skew_join(links, scores.toDF("src", "score"), "src").groupBy("dst").agg(new_score.alias("score"))
         if iteration % _STEPS_PER_PASS == 0:
-            scores = materialize(scores)
+            scores = table.write(scores)
     return scores.toDF("node", "score").where(F.isnotnull("node"))

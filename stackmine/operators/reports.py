@@ -10,8 +10,9 @@ from stackmine.functions.names import PACKAGE, mention_key, normalized_token, pa
 from stackmine.functions.urls import without_trailing_slashes
 from stackmine.operators import closure, extraction, graph, pairs, traversal
 from stackmine.operators.baskets import item_counts, to_sets, weighted_baskets
+from stackmine.operators.components import Condensation
 from stackmine.operators.graph import DST, EDGE, SRC, PackageGraph, distinct_packages
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.operators.registry import validate_packages
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.scratch import materialize
@@ -20,14 +21,18 @@ from stackmine.sources.scratch import materialize
 _SKETCH_LOG2_BUCKETS = 13
 
 
+def _named_packages(mentions: DataFrame) -> DataFrame:
+    keyed = mentions.withColumn("pkg_key", mention_key(F.col("pkg_system"), F.col("mention")))
+    return keyed.where((F.col("kind") == "pkg") & (F.col("pkg_key") != ""))
+
+
 def corpus_package_usage(mentions: DataFrame, packages: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per package: its files, repositories and spellings, and whether the graph and the registry know it.
 
     ``mentions`` holds ``(file_id, repo, pkg_system, kind, mention)``.
     """
     usage = (
-        mentions.withColumn("pkg_key", mention_key(F.col("pkg_system"), F.col("mention")))
-        .where((F.col("kind") == "pkg") & (F.col("pkg_key") != ""))
+        _named_packages(mentions)
         .groupBy(*PACKAGE)
         .agg(
             F.count_distinct("file_id").alias("n_files"),
@@ -40,6 +45,41 @@ def corpus_package_usage(mentions: DataFrame, packages: DataFrame, snapshot: Dat
     return validate_packages(known, snapshot).drop("install_name")
 
 
+def apt_audit(mentions: DataFrame, packages: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each file that installs from pip: the apt packages that the graph expects of it, against those it installs.
+
+    A row is ``(file_id, n_pip, n_unknown, confirmed, missing, unexplained)``. The graph is walked
+    once per distinct pip package, and files meet only the apt packages that were found.
+    """
+    installed = materialize(_named_packages(mentions).select("file_id", *PACKAGE).distinct())
+    is_apt, key = F.col("pkg_system") == "apt", F.col("pkg_key")
+    node = closure.node_name(F.lit(closure.ALL_RULES), *PACKAGE)
+    roots = installed.where(~is_apt).select("file_id", node.alias("root"))
+    routes = materialize(closure.route_edges(edges, {closure.ALL_RULES: F.lit(True)}))
+    reached = traversal.reachable(roots, routes).withColumns(closure.node_parts("node")).where(is_apt)
+    expected = salted_join(roots, reached.select("root", *PACKAGE), "root", fans_out=True)
+
+    facts = (
+        skew_join(installed, distinct_packages(packages), PACKAGE, "left")
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy("file_id", *PACKAGE)
+        .agg(
+            F.bool_or(F.isnull("root")).alias("is_installed"),
+            F.bool_or(F.isnotnull("root")).alias("is_expected"),
+            F.bool_or(F.isnotnull("canonical_id")).alias("is_known"),
+        )
+    )
+    is_installed, is_expected = F.col("is_installed"), F.col("is_expected")
+    audits = facts.groupBy("file_id").agg(
+        F.count_if(~is_apt).alias("n_pip"),
+        F.count_if(~is_apt & ~F.col("is_known")).alias("n_unknown"),
+        collect_sorted(F.when(is_expected & is_installed, key)).alias("confirmed"),
+        collect_sorted(F.when(is_expected & ~is_installed, key)).alias("missing"),
+        collect_sorted(F.when(is_apt & ~is_expected, key)).alias("unexplained"),
+    )
+    return audits.where(F.col("n_pip") > 0)
+
+
 def approx_package_reach(files: DataFrame) -> DataFrame:
     """``(token, period, est_repos)``: about how many repositories install a package, per month and in ``all``.
 
@@ -106,7 +146,7 @@ def rule_source_comparison(
     flags = flags.withColumn("direct", (F.col("pkg_system") == "pip") & (F.col("pkg_key") == F.col("root")))
     kinds = ["direct", *choices]
     counts = (
-        skew_join(direct.select("project_id", F.col("pkg_key").alias("root")), flags, "root")
+        closure.by_project(direct.select("project_id", F.col("pkg_key").alias("root")), flags)
         .groupBy("project_id", *PACKAGE)
         .agg(*(F.bool_or(kind).alias(kind) for kind in kinds))
         .groupBy("project_id")
@@ -163,22 +203,30 @@ def shared_environments(project_closure: DataFrame) -> DataFrame:
 
 
 def package_impact(packages: DataFrame, direct: DataFrame, routes: DataFrame) -> DataFrame:
-    """Per package: how many other packages and how many projects depend on it, directly and at all."""
-    known = distinct_packages(packages).select(*PACKAGE)
+    """Per package: how many other packages and how many projects depend on it, directly and at all.
+
+    The members of a cycle have the same dependents, so the graph is closed with each cycle as one
+    node, which counts for as many packages as it has.
+    """
     roots = closure.project_roots(direct)
-    every_package = known.select(closure.node_name(F.lit(closure.ALL_RULES), *PACKAGE).alias("root"))
-    reached = traversal.reachable(union_all([every_package, roots.select("root")]), routes)
-    reached, hops = reached.withColumns(closure.node_parts("node")), F.col("hops")
-    dependents = (
-        reached.where((F.col("rules") == closure.ALL_RULES) & (hops > 0))
-        .groupBy(*PACKAGE)
-        .agg(F.count_if(hops == 1).alias("n_direct_dependents"), F.count("*").alias("n_dependents"))
-    )
-    projects = (
-        skew_join(roots, reached, "root")
-        .groupBy("project_id", *PACKAGE)
-        .agg(F.min(hops).alias("hops"))
-        .groupBy(*PACKAGE)
-        .agg(F.count_if(hops == 0).alias("n_direct_projects"), F.count("*").alias("n_projects"))
-    )
-    return known.join(dependents, PACKAGE, "left").join(projects, PACKAGE, "left").fillna(0)
+    condensed = Condensation.of(routes, roots.select("root"))
+    members = condensed.members.withColumns(closure.node_parts("name"))
+    has_all_rules = F.col("rules") == closure.ALL_RULES
+    sizes = members.where(has_all_rules).groupBy(F.col("component").alias("root")).count()
+    entered = skew_join(roots.toDF("project_id", "name"), condensed.members, "name")
+    entered = materialize(entered.select("project_id", F.col("component").alias("root")))
+    reached = traversal.reachable(sizes.select("root").union(entered.select("root")), condensed.edges)
+    reached = reached.select("root", F.col("node").alias("component"))
+
+    dependents = skew_join(reached, sizes, "root").groupBy("component").agg((F.sum("count") - 1).alias("n_dependents"))
+    users = salted_join(entered, reached, "root", fans_out=True).groupBy("component")
+    totals = dependents.join(users.agg(F.count_distinct("project_id").alias("n_projects")), "component", "full")
+    tallies = [
+        routes.withColumns({**closure.node_parts("dst"), "n_direct_dependents": F.lit(1)}).where(has_all_rules),
+        roots.withColumns({**closure.node_parts("root"), "n_direct_projects": F.lit(1)}),
+        skew_join(members, totals, "component"),
+    ]
+    measures = ["n_direct_dependents", "n_dependents", "n_direct_projects", "n_projects"]
+    counts = union_all(tallies, pad=True).groupBy(*PACKAGE)
+    counts = counts.agg(*(F.sum(name).alias(name) for name in measures))
+    return distinct_packages(packages).select(*PACKAGE).join(counts, PACKAGE, "left").fillna(0)

@@ -47,9 +47,12 @@ def _doubling_cost(jumps: DataFrame, stride: int) -> int:
     return joined.agg(F.zeroifnull(F.sum("count"))).first()[0] * (stride if "path" in jumps.columns else 1)
 
 
-def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None) -> DataFrame:
+def reachable(
+    roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None, start: str = "root"
+) -> DataFrame:
     """``(root, node, hops)`` for every node that a ``root`` reaches, itself included, at any depth.
 
+    If ``start`` names another column, a root is only a label for the search from all its nodes there.
     With ``label``, a ``path`` column lists the labels along the shortest path, the smallest list
     winning ties. ``edges`` is read many times, so it should be materialized.
 
@@ -59,7 +62,7 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Callable[[Column], Colu
     the passes so far have, which keeps dense graphs from being squared for nothing.
     """
     jumps = edges.select("src", "dst", F.lit(1)).toDF("root", "node", "hops")
-    frontier = roots.select("root", F.col("root").alias("node")).distinct()
+    frontier = roots.select("root", F.col(start).alias("node")).distinct()
     if label:
         jumps, frontier = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, frontier))
     passes: list[DataFrame] = []

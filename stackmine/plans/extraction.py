@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stackmine.functions import dockerfile
 from stackmine.functions.dates import utc_month
 from stackmine.functions.names import token_of
-from stackmine.operators import crawl, extraction, includes
+from stackmine.operators import extraction, includes
 from stackmine.operators.extraction import DOCKERFILE, FILE_TYPES
 from stackmine.operators.joins import union_all
 from stackmine.plans.concurrency import concurrently
@@ -20,6 +20,8 @@ from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import AppendTable
 
+_BATCHES_PER_MONTH = 1_000_000
+
 
 def extract_file_baskets(
     spark: SparkSession, corpus: DataFrame | str, ftype: str, output: str, lenient: bool = False
@@ -46,27 +48,31 @@ class ParsedCorpus(NamedTuple):
 def parse_with_includes(
     files: DataFrame, fetch_log: DataFrame, out: Folder, keep: Sequence[str] = (), lenient: bool = False
 ) -> ParsedCorpus:
-    """Parse the corpus and the responses, and follow the includes. These stages are written under ``out``:
+    """Parse the corpus and follow its includes. These stages are written under ``out``:
 
     - ``dockerfile_baskets`` and ``requirements_baskets``: each file's own mentions
-    - ``fetched_files`` and ``include_links``: every response, read as a requirements file
+    - ``include_links``: what the responses include, read as requirements files
     - ``include_visits``: the order in which each file reads its includes
+    - ``fetched_files``: the mentions of the responses that are included
     """
 
     def parse_own(ftype: str) -> DataFrame:
         return (out / f"{ftype.lower()}_baskets").table(lambda: includes.parse_corpus(files, keep, lenient, ftype))
 
-    def parse_responses() -> tuple[DataFrame, DataFrame]:
-        responses = (out / "fetched_files").table(lambda: includes.parse_fetched(crawl.current_contents(fetch_log)))
-        return responses, (out / "include_links").table(lambda: includes.include_links(responses))
+    def find_links() -> DataFrame:
+        return (out / "include_links").table(lambda: includes.include_links(fetch_log))
 
-    (fetched, links), *own = concurrently(out.spark, parse_responses, *(partial(parse_own, t) for t in FILE_TYPES))
+    links, *own = concurrently(out.spark, find_links, *(partial(parse_own, ftype) for ftype in FILE_TYPES))
     parsed = union_all(own)
-    return ParsedCorpus(parsed, fetched, (out / "include_visits").table(lambda: includes.include_visits(parsed, links)))
+    visits = (out / "include_visits").table(lambda: includes.include_visits(parsed, links))
+    fetched = (out / "fetched_files").table(lambda: includes.parse_fetched(fetch_log, visits))
+    return ParsedCorpus(parsed, fetched, visits)
 
 
-def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient: bool = False) -> DataFrame:
-    """Parse both file types, expand all includes, and return the merged ``(file_id, ftype, tokens)``.
+def extract_baskets(
+    files: DataFrame, fetch_log: DataFrame, output: str, lenient: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Parse both file types, expand all includes, and return the merged ``(file_id, ftype, *keep, tokens)``.
 
     Each stage is a folder under ``output``, and a run that finds one there goes on after it. Those of
     ``parse_with_includes`` are followed by:
@@ -75,7 +81,7 @@ def extract_baskets(files: DataFrame, fetch_log: DataFrame, output: str, lenient
     - ``baskets``: the result, and ``samples``: the same as text lines
     """
     out = job_folder(files.sparkSession, output, "extraction", lenient)
-    corpus = parse_with_includes(files, fetch_log, out, ["ftype"], lenient)
+    corpus = parse_with_includes(files, fetch_log, out, ["ftype", *keep], lenient)
     baskets, _ = concurrently(
         out.spark,
         lambda: (out / "baskets").table(lambda: includes.expanded_baskets(includes.expand(*corpus))),
@@ -89,29 +95,40 @@ class BasketStore:
     """An append-only log of ``(basket_id, tokens, origin)``. Nothing in it is merged or rewritten."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(Folder(spark, path), "basket_id bigint, tokens array<string>, origin string")
+        schema = "basket_id bigint, tokens array<string>, origin string, saved_at timestamp"
+        self._table = AppendTable(Folder(spark, path), schema)
 
     def create(self, baskets: DataFrame) -> None:
         """Start the store, as batch 0, unless it has been started before."""
         self._table.append(0, baskets.select("basket_id", "tokens", F.lit("existing").alias("origin")))
 
     @staticmethod
-    def _extract(files: DataFrame, *keep: str) -> DataFrame:
+    def _extract(files: DataFrame) -> DataFrame:
         tokens = F.transform(dockerfile.mentions(F.col("file_text")), token_of)
         arrived = extraction.of_type(files, DOCKERFILE).where(F.isnotnull("file_text"))
         columns = F.col("file_id").alias("basket_id"), tokens.alias("tokens"), F.lit("appended").alias("origin")
-        return arrived.select(*columns, *keep)
+        return arrived.select(*columns, "saved_at")
 
     def append(self, batch: int, files: DataFrame) -> None:
         """Add one basket per Dockerfile, empty if it installs nothing. A repeated ``batch`` number lands once."""
         self._table.append(batch, self._extract(files))
 
     def append_by_month(self, files: DataFrame) -> None:
-        """Catch up on a backlog of whole months, as one batch per month of ``saved_at``, numbered like 202401."""
-        dated = files.withColumn("month", F.date_format(utc_month("saved_at"), "yyyyMM").cast("int"))
-        baskets = materialize(self._extract(dated, "month"))
-        for month in baskets.agg(F.sort_array(F.collect_set("month"))).first()[0]:
-            self._table.append(month, baskets.where(F.col("month") == month).drop("month"))
+        """Add a delivery as one batch per month of ``saved_at``. January's third is numbered 202401000002.
+
+        A file is known by its id and ``saved_at``, and lands once however the deliveries are cut: a late
+        one joins its month in a new batch, and one that a stopped call has stored is skipped.
+        """
+        month = F.date_format(utc_month("saved_at"), "yyyyMM").cast("bigint")
+        baskets = materialize(self._extract(files))
+        for number in baskets.agg(F.sort_array(F.collect_set(month))).first()[0]:
+            own = range(number * _BATCHES_PER_MONTH, (number + 1) * _BATCHES_PER_MONTH)
+            arrived, n_batches = baskets.where(month == number), sum(batch in own for batch in self._table.numbers())
+            if n_batches:
+                stored = self._table.read(F.col("batch").between(own[0], own[-1]))
+                arrived = materialize(arrived.join(stored, ["basket_id", "saved_at"], "left_anti"))
+            if not (n_batches and arrived.isEmpty()):
+                self._table.append(own[n_batches], arrived)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("saved_at")

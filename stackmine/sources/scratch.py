@@ -1,5 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +22,9 @@ def _checkpoint_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stackmine-"))
+        own_folder = tempfile.mkdtemp(prefix="stackmine-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
@@ -30,9 +34,13 @@ def _application_folder(checkpoint_folder: Folder) -> Folder:
     return TemporaryFolder(checkpoint_folder).folder
 
 
+def _parent_folder(spark: SparkSession) -> Folder:
+    return _scope.get() or _application_folder(_checkpoint_folder(spark))
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A folder that does not exist yet, for data that is only needed until the application ends."""
-    return (_scope.get() or _application_folder(_checkpoint_folder(spark))) / uuid.uuid4().hex
+    return _parent_folder(spark) / uuid.uuid4().hex
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -55,6 +63,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
@@ -63,6 +76,18 @@ def materialize(rows: DataFrame, spread: bool = False) -> DataFrame:
     many files, for a table that is small itself but feeds a step that multiplies it.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
-    (rows.repartition(task_count(spark)) if spread else rows).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows.repartition(task_count(spark)) if spread else rows, scratch_path(spark))
+
+
+class LoopTable:
+    """The state of a loop. Each version is written like ``materialize``, and then the one before it is removed."""
+
+    def __init__(self):
+        self._current: TemporaryFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        superseded, self._current = self._current, TemporaryFolder(_parent_folder(rows.sparkSession))
+        written = _written(rows, (self._current.folder / "rows").path)
+        if superseded:
+            superseded.close()
+        return written

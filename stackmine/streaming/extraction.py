@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stackmine.operators import crawl, includes
+from stackmine.operators import includes
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize, task_count
 from stackmine.sources.stores import AppendTable
@@ -20,15 +20,15 @@ class BasketStream:
         self._baskets = AppendTable(self._output / "baskets", schema)
 
     def start(self, files: DataFrame, fetch_log: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """``files`` is a stream. ``fetch_log`` is a table, which is parsed once when the stream starts."""
-        fetched = materialize(includes.parse_fetched(crawl.current_contents(fetch_log)))
-        links = materialize(includes.include_links(fetched))
+        """``files`` is a stream. ``fetch_log`` is a table, whose links are found once when the stream starts."""
+        links = materialize(includes.include_links(fetch_log))
 
         def store(batch: DataFrame, number: int) -> None:
             # A batch is often a single file, which would be parsed on a single core.
             spread = batch.repartition(task_count(batch.sparkSession))
             parsed = materialize(includes.parse_corpus(spread, ["ftype", "saved_at"]))
-            expanded = includes.expand(parsed, fetched, materialize(includes.include_visits(parsed, links)))
+            visits = materialize(includes.include_visits(parsed, links))
+            expanded = includes.expand(parsed, materialize(includes.parse_fetched(fetch_log, visits)), visits)
             self._baskets.append(number, includes.expanded_baskets(expanded))
 
         return start_stream(files, store, self._baskets, self._output, interval)

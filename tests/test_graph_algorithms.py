@@ -4,17 +4,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stackmine.operators import components, depth_first, graph, traversal
+from stackmine.operators import components, depth_first, graph, reports, traversal
 from stackmine.operators.graph import EDGE
 from stackmine.operators.topology import Topology
 from stackmine.queries.graph import association_edges
-from stackmine.sources.scratch import materialize
+from stackmine.sources.scratch import materialize, task_count
 from stackmine.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force.data import Data, grouped
 from tests.brute_force.graph import adjacency, association_pairs, distances, resource_pairs
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import write_tables
+from tests.tables import frame, write_tables
 
 
 def _table(spark, **columns):
@@ -63,39 +63,66 @@ def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch):
     assert_same_rows(found, [("n3", node, len(path) - 1, path) for node, path in paths.items()])
 
 
-def test_finishing_order_is_that_of_a_recursive_walk(spark):
-    exits, edges = _named_graph(spark, _random_pairs(40, 120, seed=2))
+def _finished(exits, node, visited, depth=0):
+    visited.add(node)
+    for other in exits.get(node, ()):
+        if other not in visited:
+            yield from _finished(exits, other, visited, depth + 1)
+    yield node, depth
 
-    def finished(node, visited):
-        visited.add(node)
-        for other in exits.get(node, ()):
-            if other not in visited:
-                yield from finished(other, visited)
-        yield node
 
+def _walks(found):
+    return grouped((root, (node, depth)) for root, node, _, depth in sorted(rows_of(found), key=lambda row: row[2]))
+
+
+@pytest.mark.parametrize("max_unsearched", [1_000_000, 0])
+def test_finishing_order_is_that_of_a_recursive_walk_and_no_root_gets_its_own_edges(spark, monkeypatch, max_unsearched):
+    sent, walk_lots = [], depth_first._walk_lots
+    monkeypatch.setattr(depth_first, "_MAX_UNSEARCHED_EDGES", max_unsearched)
+    monkeypatch.setattr(depth_first, "_walk_lots", lambda roots, edges: sent.append(edges) or walk_lots(roots, edges))
+    exits, edges = _named_graph(spark, _random_pairs(40, 120, seed=2))
     roots = [f"n{n}" for n in range(41)]
-    rows = sorted(rows_of(depth_first.finishing_order(_table(spark, root=roots), edges)), key=lambda row: row[2])
-    assert grouped(row[:2] for row in rows) == {root: list(finished(root, set())) for root in roots}
+    found = depth_first.finishing_order(_table(spark, root=roots * 2), edges)
+    assert _walks(found) == {root: list(_finished(exits, root, set())) for root in roots}
+    assert sum(table.count() for table in sent) <= task_count(spark) * edges.count()
 
 
-def test_a_tour_has_no_depth_limit(spark):
+def test_a_walk_has_no_depth_limit(spark):
     _, edges = _named_graph(spark, [(n, n + 1) for n in range(5000)])
-    walk = edges.withColumns({"walk": F.lit(1), "start": F.lit("n0"), "ordinal": F.lit(1)})
-    tour = depth_first.depth_first_tours(walk, 5000)
-    assert rows_of(tour.agg(F.max("depth"), F.count("*"))) == [(5000, 10_001)]
+    found = depth_first.finishing_order(_table(spark, root=["n0"]), edges)
+    assert rows_of(found.agg(F.max("depth"), F.count("*"))) == [(5000, 5001)]
 
 
-def test_a_walk_too_large_for_one_task_gives_the_same_tour_by_joins(spark, monkeypatch):
+def test_a_graph_too_large_for_one_task_gives_the_same_order_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(depth_first, "MAX_EDGES_PER_TASK", 80)
     draw = random.Random(3)
-    rows = [
-        (walk, "n0", f"n{src}", draw.randint(1, 3), f"n{dst}")
-        for walk, n_edges in enumerate([8, 25, 30, 40])
-        for src, dst in [(0, 1), (1, 1), (1, 0), *_random_pairs(10, n_edges, seed=walk)]
-    ]
-    edges = _table(spark, **dict(zip(["walk", "start", "src", "ordinal", "dst"], zip(*rows))))
-    in_tasks = rows_of(depth_first.depth_first_tours(edges, len(rows)))
-    monkeypatch.setattr(depth_first, "MAX_EDGES_PER_TASK", 15)
-    assert_same_rows(depth_first.depth_first_tours(edges, len(rows)), in_tasks)
+    # Edges run both ways within each ten nodes, and only upwards between them.
+    local = [(base + src, base + dst) for base in range(0, 50, 10) for src, dst in _random_pairs(10, 18, seed=base)]
+    pairs = local + [tuple(sorted(pair)) for pair in _random_pairs(55, 50, seed=1)] + [(1, 1), (1, 2), (1, 2)]
+    rows = sorted((f"n{src}", draw.randint(1, 3), f"n{dst}") for src, dst in pairs)
+    exits, edges = grouped(row[::2] for row in rows), _table(spark, **dict(zip(["src", "ordinal", "dst"], zip(*rows))))
+    barred = {f"n{n}": f"n{n * 7 % 50}" if n % 2 else None for n in range(56)}
+    found = depth_first.finishing_order(_table(spark, root=barred, barred=barred.values()), edges)
+    assert _walks(found) == {root: list(_finished(exits, root, {node})) for root, node in barred.items()}
+
+
+def test_a_huge_cycle_is_counted_without_storing_its_pairs(spark):
+    """Its 20,000 packages would make 400 million."""
+    size, draw = 20_000, random.Random(4)
+    pairs = {(n, other) for n in range(size) for other in ((n + 1) % size, draw.randrange(size)) if other != n}
+    src, dst = zip(*((f"all\0pip\0n{a}", f"all\0pip\0n{b}") for a, b in [*pairs, (0, size), (size + 1, 0)]))
+    packages = frame(spark, "packages", [(n, "pip", f"n{n}") for n in range(size + 2)])
+    direct = _table(spark, project_id=[1, 1, 2], only_rules=[None, None, "deps"], pkg_key=["n5", "n6", "n5"])
+    impact = reports.package_impact(packages, direct, _table(spark, src=src, dst=dst))
+    expected = [(size, 1, size - 1), (size, 2, 1), (size + 1, 1, 1), (0, 0, 1)]
+    assert_same_rows(impact.groupBy("n_dependents", "n_projects").count(), expected)
+
+
+def test_components_of_many_edges_are_contracted_before_a_task_finishes_them(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_EDGES_PER_TASK", 30)
+    src, dst = zip(*((n, n + 3) for n in range(300)), (-5, 1000))
+    members = grouped(row[::-1] for row in rows_of(components.connected_components(_table(spark, src=src, dst=dst))))
+    assert sorted(map(sorted, members.values())) == [[-5, 1000], *(list(range(start, 303, 3)) for start in range(3))]
 
 
 def test_large_regions_are_cut_again_before_they_are_searched_for_cycles(spark, tmp_path, monkeypatch):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import rank_rows, skew_join, top_per_key
+from stackmine.operators.joins import rank_rows, salted_join, skew_join, top_per_key
 from tests.compare import assert_same_rows
 
 
@@ -31,6 +31,22 @@ def test_a_hot_key_is_split_even_between_two_groupings_on_it(lopsided, settings)
     assert "skew=true" in _plan_after_running(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_row_of_a_join(spark, lopsided, how):
+    lookup = spark.range(20).selectExpr("id div 2 AS key", "id AS value")
+    rows = lopsided.where("id < 3000")
+    assert_same_rows(salted_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
+
+
+def test_a_key_with_little_input_and_much_output_is_spread_under_the_default_skew_settings(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, rows.toDF("other", "key"), "key", fans_out=True)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 * 300 + 600
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_the_best_rows_are_chosen_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in _plan_after_running(top_per_key(lopsided, ["key"], ["id"], 3))
 

@@ -6,7 +6,7 @@ import pytest
 
 from stackmine.plans.concurrency import concurrently
 from stackmine.sources.folders import Folder
-from stackmine.sources.scratch import materialize, scratch_path, scratch_scope
+from stackmine.sources.scratch import LoopTable, materialize, scratch_path, scratch_scope
 from stackmine.sources.stores import AppendTable, UpsertTable
 from tests.compare import assert_same_rows
 
@@ -71,6 +71,13 @@ def test_a_scope_removes_its_own_scratch_data_only(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    table = LoopTable()
+    first_file = _file_of(first := table.write(spark.range(1)))
+    assert_same_rows(table.write(first.selectExpr("id + 1 AS id")), [(1,)])
+    assert not first_file.exists()
+
+
 def test_concurrent_stages_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
