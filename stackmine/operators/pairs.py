@@ -20,7 +20,7 @@ from stackmine.operators.baskets import (
     restrict,
     to_sets,
 )
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.scratch import materialize
 
@@ -77,15 +77,11 @@ def _complete_counts(proposed: DataFrame, long: DataFrame, need: Column, may_pai
 
     occurrences = _occurrences(long)
     leaning = skew_join(occurrences, in_long.where(leans_on_long), "src", "left_semi")
-    searched = skew_join(occurrences.select("basket", F.col("src").alias("dst")), leaning, "basket")
+    searched = salted_join(occurrences.select("basket", F.col("src").alias("dst")), leaning, "basket", fans_out=True)
     return _summed(hopeful, confirmed, searched.where(may_pair(F.col("src"), F.col("dst"))))
 
 
-def score_pairs(counts: DataFrame, n_baskets: int, min_count: int, min_confidence: float) -> DataFrame:
-    """Turn the counts ``(src, dst, weight)`` of pairs of items into the rules that pass.
-
-    A rule is ``(src, dst, freq, src_freq, dst_freq, support, confidence, lift)`` with tokens for ends.
-    """
+def _score_pairs(counts: DataFrame, n_baskets: int, min_count: int, min_confidence: float) -> DataFrame:
     freq = F.col("weight")
     confidence = freq / F.col("src.freq")
     return counts.where((freq >= min_count) & (confidence >= min_confidence)).select(
@@ -100,21 +96,40 @@ def score_pairs(counts: DataFrame, n_baskets: int, min_count: int, min_confidenc
     )
 
 
+def _may_be_confident(min_confidence: float, is_wanted: PairTest) -> PairTest:
+    """A pair is never more frequent than its consequent."""
+    return lambda src, dst: (dst["freq"] / src["freq"] >= min_confidence) & is_wanted(src, dst)
+
+
+def is_long() -> Column:
+    return F.size("itemset") > MAX_PROPOSING_SIZE
+
+
+def rules_from_counts(
+    counts: DataFrame,
+    long: DataFrame,
+    n_baskets: int,
+    min_count: int,
+    min_confidence: float,
+    is_wanted: PairTest = _differ,
+) -> DataFrame:
+    """The rules that pass, given the ``(src, dst, weight)`` of pairs of items in all sets but the ``long`` ones.
+
+    A rule is ``(src, dst, freq, src_freq, dst_freq, support, confidence, lift)`` with tokens for ends.
+    """
+    if not long.isEmpty():
+        need = F.greatest(F.lit(min_count), F.col("src.freq") * min_confidence)
+        counts = _complete_counts(counts, long, need, _may_be_confident(min_confidence, is_wanted))
+    return _score_pairs(counts, n_baskets, min_count, min_confidence)
+
+
 def _mine(
     sets: DataFrame, tokens: TokenCounts, min_count: int, min_confidence: float, is_wanted: PairTest
 ) -> DataFrame:
-    def may_pair(src: Column, dst: Column) -> Column:
-        # A pair is never more frequent than its consequent.
-        return (dst["freq"] / src["freq"] >= min_confidence) & is_wanted(src, dst)
-
     items = as_items(materialize(tokens.frequent()))
     weighted = materialize(restrict(sets, items, item="item").where(F.size("itemset") > 1), spread=True)
-    is_long = F.size("itemset") > MAX_PROPOSING_SIZE
-    counts = _summed(neighbours(weighted.where(~is_long), may_pair))
-    if not weighted.where(is_long).isEmpty():
-        need = F.greatest(F.lit(min_count), F.col("src.freq") * min_confidence)
-        counts = _complete_counts(counts, weighted.where(is_long), need, may_pair)
-    return score_pairs(counts, tokens.n_baskets, min_count, min_confidence)
+    counts = _summed(neighbours(weighted.where(~is_long()), _may_be_confident(min_confidence, is_wanted)))
+    return rules_from_counts(counts, weighted.where(is_long()), tokens.n_baskets, min_count, min_confidence, is_wanted)
 
 
 def confident_pairs(
@@ -123,7 +138,7 @@ def confident_pairs(
     min_confidence: float = DEFAULT_CONFIDENCE,
     may_pair: PairTest = _differ,
 ) -> DataFrame:
-    """The frequent, confident rules between two tokens whose items ``may_pair``, as ``score_pairs`` gives them."""
+    """The frequent, confident rules between two tokens whose items ``may_pair``; see ``rules_from_counts``."""
     tokens = TokenCounts.of(sets, threshold)
     return _mine(sets, tokens, tokens.min_count, min_confidence, may_pair)
 

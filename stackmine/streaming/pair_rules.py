@@ -1,9 +1,10 @@
 """Maintain one-to-one association rules as baskets arrive, without mining the history again.
 
-Every token is counted, but pairs only among the tracked tokens: a token is tracked from the time
-it is frequent until it falls below half the threshold. The support threshold thus bounds the pair
-state, whatever the length of the baskets or of the stream. When a token starts to be tracked, its
-earlier pairs are counted once from the archived baskets that hold it, so the rules are always exact.
+Every token is counted, but pairs only in short baskets and among the tracked tokens: a token is
+tracked from the time it is frequent until it falls below half the threshold. When a token starts
+to be tracked, its earlier pairs are counted once from the archived baskets that hold it. The few
+long baskets are kept apart and only confirm pairs, as in ``operators.pairs``. The rules are always
+exact, and a batch writes only the counts that it changes.
 """
 
 import operator
@@ -23,18 +24,20 @@ from stackmine.operators.baskets import (
     weighted_baskets,
     with_total_token,
 )
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.joins import skew_join
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.sources.folders import Folder
-from stackmine.sources.stores import AppendTable, Batches, empty_table
+from stackmine.sources.scratch import materialize
+from stackmine.sources.stores import AppendTable, Batches, UpsertTable, empty_table
 from stackmine.sources.tables import Tables
 from stackmine.streaming.runner import start_stream
 
-_SCHEMAS = {
-    "items": "token string, freq bigint, is_tracked boolean",
-    "pairs": "src string, dst string, freq bigint",
-    "rules": "antecedent string, consequent string, freq bigint, confidence double, lift double",
-}
+_RULES = "antecedent string, consequent string, freq bigint, confidence double, lift double"
+
+
+def _n_baskets(items: DataFrame) -> int:
+    """Every basket holds the null token."""
+    return items.where(F.isnull("token")).agg(F.zeroifnull(F.sum("freq"))).first()[0]
 
 
 def _count_pairs(sets: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def _mark_new(counts: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 def _item_pairs(counts: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The counts in both directions, in the form that ``pairs.score_pairs`` takes."""
+    """The counts in both directions, in the form that ``pairs.rules_from_counts`` takes."""
     counts = counts.union(counts.select("dst", "src", "freq")).toDF("src", "dst", "weight")
     for end in ("src", "dst"):
         counts = skew_join(counts, as_items(tracked).toDF(end, "item"), end).drop(end).withColumnRenamed("item", end)
@@ -58,7 +61,7 @@ def _item_pairs(counts: DataFrame, tracked: DataFrame) -> DataFrame:
 
 
 class PairRuleStream:
-    """After each batch, publishes the token counts, the pair counts and the rules together."""
+    """After each batch, updates the token counts and the pair counts, and then publishes the rules."""
 
     def __init__(
         self,
@@ -68,48 +71,54 @@ class PairRuleStream:
         min_confidence: float = DEFAULT_CONFIDENCE,
     ):
         self._output, self._threshold, self._min_confidence = Folder(spark, output), threshold, min_confidence
-        self._archive = AppendTable(self._output / "baskets", "itemset array<string>, weight bigint")
+        self._short, self._long = (
+            AppendTable(self._output / name, "itemset array<string>, weight bigint")
+            for name in ("baskets", "long_baskets")
+        )
+        self._items = UpsertTable(self._output / "items", "token string, freq bigint, tracked_since bigint", ["token"])
+        self._pairs = UpsertTable(self._output / "pairs", "src string, dst string, freq bigint", ["src", "dst"])
         self._versions = Batches(self._output / "versions")
 
-    def _latest(self, name: str) -> DataFrame:
-        latest, spark, schema = self._versions.latest(), self._output.spark, _SCHEMAS[name]
-        return spark.read.schema(schema).parquet((latest / name).path) if latest else empty_table(spark, schema)
-
-    def _updated_items(self, arrived: DataFrame, known: DataFrame, min_count: int) -> DataFrame:
-        counted = item_counts(with_total_token(arrived))
-        totals = known.unionByName(counted.withColumn("is_tracked", F.lit(False))).groupBy("token")
-        freq, was_tracked = F.sum("freq"), F.bool_or("is_tracked")
-        is_tracked = F.isnotnull("token") & ((freq >= min_count) | (was_tracked & (2 * freq >= min_count)))
-        is_new = is_tracked & ~was_tracked
-        return totals.agg(freq.alias("freq"), is_tracked.alias("is_tracked"), is_new.alias("is_new"))
-
-    def _updated_pairs(self, arrived: DataFrame, history: DataFrame, tracked: DataFrame) -> DataFrame:
-        parts = [_count_pairs(arrived, tracked)]
-        if self._versions.numbers():
-            parts.append(_mark_new(self._latest("pairs"), tracked).drop("is_new"))
-            newcomers = tracked.where("is_new")
-            if not newcomers.isEmpty():
-                relevant = history.where(F.arrays_overlap("itemset", newcomers.agg(F.collect_list("token")).scalar()))
-                parts.append(_mark_new(_count_pairs(relevant, tracked), tracked).where("is_new").drop("is_new"))
-        return union_all(parts).groupBy("src", "dst").agg(F.sum("freq").alias("freq"))
+    def _changed_items(self, arrived: DataFrame, number: int) -> DataFrame:
+        known = self._items.read()
+        added = item_counts(with_total_token(arrived)).withColumn("has_arrived", F.lit(True))
+        both = known.unionByName(materialize(added), allowMissingColumns=True)
+        min_count, freq, since = self._threshold.count_among(_n_baskets(both)), F.sum("freq"), F.max("tracked_since")
+        newly = F.when(F.isnotnull("token") & (freq >= min_count), F.lit(number).cast("bigint"))
+        now_since = F.coalesce(F.when(2 * freq >= min_count, since), newly)
+        is_changed = (F.count("has_arrived") > 0) | ~now_since.eqNullSafe(since)
+        totals = both.groupBy("token").agg(freq, now_since, is_changed).toDF(*known.columns, "is_changed")
+        return totals.where("is_changed").drop("is_changed")
+
+    def _changed_pairs(self, tracked: DataFrame, number: int) -> DataFrame:
+        counted = _count_pairs(self._short.read(F.col("batch") == number), tracked)
+        newcomers = tracked.where("is_new")
+        if self._pairs.numbers() and not newcomers.isEmpty():
+            history = self._short.read(F.col("batch") < number)
+            relevant = history.where(F.arrays_overlap("itemset", newcomers.agg(F.collect_list("token")).scalar()))
+            counted = counted.union(_mark_new(_count_pairs(relevant, tracked), tracked).where("is_new").drop("is_new"))
+        # What is stored for a token from an earlier spell of being tracked is out of date, and is replaced.
+        valid = _mark_new(self._pairs.read(), tracked).where(~F.col("is_new")).withColumnRenamed("freq", "before")
+        changes = counted.groupBy("src", "dst").agg(F.sum("freq").alias("added")).join(valid, ["src", "dst"], "left")
+        return changes.select("src", "dst", (F.zeroifnull("before") + F.col("added")).alias("freq"))
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        self._archive.append(number, weighted_baskets(to_sets(batch)))
-        arrived, history = self._archive.read(F.col("batch") == number), self._archive.read(F.col("batch") < number)
-        known = self._latest("items")
-        weights = known.where(F.isnull("token")).select("freq").union(arrived.select("weight"))
-        n_baskets = weights.agg(F.zeroifnull(F.sum("freq"))).first()[0]
-        min_count = self._threshold.count_among(n_baskets)
-
-        def write(path: str) -> None:
-            version = Folder(self._output.spark, path)
-            items = (version / "items").table(lambda: self._updated_items(arrived, known, min_count))
-            tracked = items.where("is_tracked")
-            counts = (version / "pairs").table(lambda: self._updated_pairs(arrived, history, tracked))
-            rules = pairs.score_pairs(_item_pairs(counts, tracked), n_baskets, min_count, self._min_confidence)
-            rules.withColumnsRenamed({"src": "antecedent", "dst": "consequent"}).write.parquet((version / "rules").path)
-
-        self._versions.folder(number).publish(write)
+        arrived = materialize(weighted_baskets(to_sets(batch)))
+        self._short.append(number, arrived.where(~pairs.is_long()))
+        self._long.append(number, arrived.where(pairs.is_long()))
+        self._items.upsert(number, self._changed_items(arrived, number))
+
+        kept = materialize(self._items.read().where(F.isnull("token") | F.isnotnull("tracked_since")))
+        tracked = kept.where(F.isnotnull("token")).withColumn("is_new", F.col("tracked_since") == number)
+        self._pairs.upsert(number, self._changed_pairs(tracked, number))
+
+        min_count = self._threshold.count_among(n_baskets := _n_baskets(kept))
+        frequent = tracked.where(F.col("freq") >= min_count)
+        long = materialize(restrict(self._long.read(), as_items(frequent), item="item"))
+        counts = _item_pairs(self._pairs.read(), frequent)
+        rules = pairs.rules_from_counts(counts, long, n_baskets, min_count, self._min_confidence)
+        named = rules.withColumnsRenamed({"src": "antecedent", "dst": "consequent"})
+        self._versions.folder(number).publish(named.write.parquet)
 
     def start(self, baskets: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_stream(baskets, self._store, self._versions, self._output, interval)
@@ -119,4 +128,5 @@ class PairRuleStream:
 
     def read(self) -> DataFrame:
         """The rules as of the last finished batch."""
-        return self._latest("rules")
+        latest, spark = self._versions.latest(), self._output.spark
+        return spark.read.schema(_RULES).parquet(latest.path) if latest else empty_table(spark, _RULES)

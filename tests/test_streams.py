@@ -109,3 +109,14 @@ def test_a_pair_keeps_its_whole_count_when_it_fades_and_comes_back(spark, arriva
         stream.start(arrivals.tables.stream("install_baskets")).awaitTermination()
         expected = [("a", "b", freq), ("b", "a", freq)] if freq else []
         assert_same_rows(stream.read().select("antecedent", "consequent", "freq"), expected)
+
+
+def test_a_huge_basket_leaves_no_pairs_behind_and_a_small_batch_writes_few_counts(spark, arrivals, tmp_path):
+    """Its 30,000 tokens are all frequent, and would make 450 million pairs."""
+    stream, tokens = PairRuleStream(spark, str(tmp_path), Threshold(5, 0)), [f"t{n}" for n in range(30_000)]
+    for baskets in ([tokens] + [tokens[n : n + 2] for n in range(0, len(tokens), 2)] * 4, [tokens[:2]]):
+        arrivals.deliver("install_baskets", [(1, basket, day(0)) for basket in baskets])
+        stream.start(arrivals.tables.stream("install_baskets")).awaitTermination()
+    assert_same_rows(stream.read().groupBy("freq").count(), [(5, len(tokens) - 2), (6, 2)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/pairs").groupBy("batch").count(), [(0, len(tokens) // 2), (1, 1)])
+    assert spark.read.parquet(f"{tmp_path}/items/batch=1").count() == 3
