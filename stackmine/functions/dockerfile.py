@@ -1,7 +1,5 @@
 """Read a Dockerfile's ENV and RUN instructions. A file is one row throughout, so nothing is shuffled."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ _CONTINUATION = r"\\[ \t]*+(?:\n|\z)"
 _FIRST_WORD = r"\A[^ \t]*+"
 _VARIABLE_OR_TEXT = r"\$[A-Za-z_]\w*+|\$\{[A-Za-z_]\w*+\}|[^$]++|\$"
 
-Expand = Callable[[Column], Column]
-
 
 def _after_first_word(text: Column) -> Column:
     return trim_blanks(F.regexp_replace(text, _FIRST_WORD, ""))
@@ -50,21 +46,43 @@ def env_pairs(arg: Column) -> Column:
     return F.when(name.contains("="), assignments).when(rest != "", F.array(pair(name, unwrapped)))
 
 
-def _bindings(steps: Column) -> Column:
+def runs(steps: Column) -> Column:
+    return F.filter(steps, lambda step: step["op"] == "RUN")
+
+
+def bindings(steps: Column) -> Column:
+    """What the ENV ``instructions`` of a file bind, sorted by name and then in written order."""
+
     def of_step(step: Column) -> Column:
-        pairs = F.transform(env_pairs(step["arg"]), lambda pair: pair.withField("pos", step["pos"]))
-        return F.when(step["op"] == "ENV", pairs)
+        def binding(pair: Column, index: Column) -> Column:
+            key = F.struct(pair["var_name"].alias("name"), step["pos"].alias("pos"))
+            return F.struct(key.alias("key"), index.alias("index"), pair["var_value"].alias("value"))
+
+        return F.when(step["op"] == "ENV", F.transform(env_pairs(step["arg"]), binding))
+
+    return F.sort_array(flat_map(steps, of_step))
+
+
+def _value_before(bound: Column, name: Column, pos: Column) -> Column:
+    """The last value that ``bound`` gives a name before an instruction, found by binary search."""
+
+    def advance(n_earlier: Column, power: Column) -> Column:
+        further = n_earlier + F.pow(2, power).cast("int")
+        is_earlier = F.get(bound, further - 1)["key"] < F.struct(name.alias("name"), pos.alias("pos"))
+        return F.when(is_earlier, further).otherwise(n_earlier)
+
+    def last_value(n_earlier: Column) -> Column:
+        last = F.get(bound, n_earlier - 1)
+        return F.when(last["key"]["name"] == name, last["value"])
 
-    return flat_map(steps, of_step)
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(bound) + 1)), F.lit(0)), F.lit(0), advance, last_value)
 
 
-def _expand(words: Column, bindings: Column, pos: Column) -> Column:
-    """Substitute ``$NAME`` and ``${NAME}`` in one pass, and split the words that changed at blanks."""
+def expand(words: Column, bound: Column, pos: Column) -> Column:
+    """Substitute ``$NAME`` and ``${NAME}`` from the ``bindings`` before ``pos``, and split changed words at blanks."""
 
     def value(piece: Column) -> Column:
-        name = F.btrim(piece, F.lit("${}"))
-        earlier = F.filter(bindings, lambda binding: (binding["pos"] < pos) & (binding["var_name"] == name))
-        return F.when(piece.startswith("$"), F.try_element_at(earlier, F.lit(-1))["var_value"])
+        return F.when(piece.startswith("$"), _value_before(bound, F.btrim(piece, F.lit("${}")), pos))
 
     def substituted(pieces: Column) -> Column:
         def fill(values: Column) -> Column:
@@ -80,32 +98,20 @@ def _expand(words: Column, bindings: Column, pos: Column) -> Column:
     return F.when(F.exists(words, lambda word: word.contains("$")), flat_map(words, expanded)).otherwise(words)
 
 
-def for_each_run(text: Column, read: Callable[[Column, Expand], Column]) -> Column:
-    """Concatenate ``read(instruction, expand)`` over the RUN instructions.
-
-    ``expand`` substitutes into a list of words the ENV values in force at that instruction.
-    """
-
-    def over(steps: Column) -> Column:
-        runs = F.filter(steps, lambda step: step["op"] == "RUN")
-        return let(
-            _bindings(steps),
-            lambda bindings: flat_map(runs, lambda run: read(run, lambda words: _expand(words, bindings, run["pos"]))),
-        )
-
-    return let(instructions(text), over)
-
-
 def commands(text: Column) -> Column:
     """Every shell command with its variables substituted, as ``array<struct<pos, cmd_pos, words>>``."""
 
-    def read(run: Column, expand: Expand) -> Column:
+    def read(run: Column, bound: Column) -> Column:
         def command(words: Column, index: Column) -> Column:
-            return F.struct(run["pos"].alias("pos"), (index + 1).alias("cmd_pos"), expand(words).alias("words"))
+            expanded = expand(words, bound, run["pos"])
+            return F.struct(run["pos"].alias("pos"), (index + 1).alias("cmd_pos"), expanded.alias("words"))
 
         return F.transform(shell.split_commands(run["arg"]), command)
 
-    return for_each_run(text, read)
+    def over(steps: Column) -> Column:
+        return let(bindings(steps), lambda bound: flat_map(runs(steps), lambda run: read(run, bound)))
+
+    return let(instructions(text), over)
 
 
 def mentions(text: Column, lenient: bool = False) -> Column:

@@ -9,7 +9,7 @@ open quotes and parentheses.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stackmine.functions.arrays import drop_first, let
+from stackmine.functions.arrays import drop_first, filter_map, flat_map, let
 from stackmine.functions.text import find_all, split_blanks
 
 _QUOTED = r"""'[^']*+'|"(?:[^"\\]++|\\.)*+"|\\.?+"""
@@ -25,7 +25,10 @@ _PLAIN_WORD = rf"""(?:[^ \t'"\\]++|{_QUOTED})++"""
 _NESTING_LEXEME = r"""(?s)\\.|\$\(|[^\\$'"`()]++|."""
 
 # Reserved words that open the body of a conditional or a loop.
-BODY_KEYWORDS = ("then", "do", "else")
+_BODY_KEYWORDS = ("then", "do", "else")
+# Reserved words that may stand in front of a command in a compound statement.
+_NESTING_KEYWORDS = (*_BODY_KEYWORDS, "if", "elif", "while", "until", "time", "!", "{", "function")
+_SHELL = r"(?:\A|/)(?:a|ba|da|k|z)?sh\z"
 
 
 def _unquote(word: Column) -> Column:
@@ -47,13 +50,41 @@ def split_words(text: Column) -> Column:
     return F.when(is_closed, F.transform(find_all(text, f"(?s){_PLAIN_WORD}"), _unquote))
 
 
-def drop_leading(words: Column, keywords: tuple[str, ...]) -> Column:
+def _drop_leading(words: Column, keywords: tuple[str, ...]) -> Column:
     """The words from the first one that is not a keyword."""
     are_keywords = F.array_append(F.transform(words, lambda word: word.isin(*keywords)), False)
     n_leading = F.array_position(are_keywords, False) - 1
     return F.when(F.get(words, 0).isin(*keywords), drop_first(words, n_leading)).otherwise(words)
 
 
+def simple_command(words: Column) -> Column:
+    """The words without all the reserved words and function headers in front of the command."""
+
+    def is_prefix(word: Column, index: Column) -> Column:
+        return word.isin(*_NESTING_KEYWORDS) | F.get(words, index - 1).eqNullSafe("function")
+
+    return drop_first(words, F.array_position(F.array_append(F.transform(words, is_prefix), False), False) - 1)
+
+
+def passed_script(words: Column) -> Column:
+    """The script that a command gives to a shell with ``-c``, or to ``eval``; null for any other command."""
+    flag = F.array_position(F.transform(words, lambda word: word.rlike(r"\A-[a-z]*c[a-z]*\z")), True)
+    operands = F.filter(drop_first(words, F.when(flag > 0, flag)), lambda word: ~word.rlike(r"\A[-+]|\Apipefail\z"))
+    program, arguments = F.get(words, 0), F.array_join(drop_first(words, F.lit(1)), " ")
+    return F.when(program.rlike(_SHELL), F.get(operands, 0)).when(program == "eval", arguments)
+
+
+def exec_form_command(text: Column) -> Column:
+    """A command that is written as a JSON list of words, as a script; null for any other text."""
+
+    def quoted(word: Column) -> Column:
+        return F.concat(F.lit("'"), F.replace(word, F.lit("'"), F.lit(r"'\''")), F.lit("'"))
+
+    words = F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    is_one_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(text.startswith("[") & is_one_list, F.array_join(F.transform(words, quoted), " "))
+
+
 def _open_after(opened: Column, lexeme: Column) -> Column:
     """What is open after a lexeme, innermost first: quotes, ``$`` for ``$(``, and parentheses inside one."""
     innermost, closed = F.substring(opened, 1, 1), F.substr(opened, F.lit(2))
@@ -139,7 +170,7 @@ def split_flat_commands(script: Column) -> Column:
         written = F.array_remove(find_all(command, f"(?s){_REDIRECTION}|({_WORD})", 1), "")
         is_plain = command.rlike(r"""\A[^'"\\<>]*+\z""")
         unquoted = F.when(is_plain, split_blanks(command)).otherwise(F.transform(written, _unquote))
-        return let(unquoted, lambda found: drop_leading(found, BODY_KEYWORDS))
+        return let(unquoted, lambda found: _drop_leading(found, _BODY_KEYWORDS))
 
     commands = F.transform(find_all(script, rf"(?s)\G{_SEPARATOR}*?({_COMMAND})", 1), words)
     return F.when(_is_well_formed(script), F.filter(commands, lambda command: F.size(command) > 0))
@@ -159,27 +190,37 @@ def split_commands(script: Column) -> Column:
 def unnest_substitutions(script: Column) -> Column:
     """A script without substitutions for each depth of nesting, the deepest first and depth 0 last.
 
-    Gives ``array<struct<depth, text>>``, or null if the script is malformed. Substitutions inside a
-    comment are left out.
+    Gives ``array<struct<depth, text, is_flat>>``, or null if the script is malformed. Substitutions
+    inside a comment are left out. Backquotes that may hide further substitutions give a script of their
+    own, which is unescaped but not flat, and has to be unnested in turn.
     """
 
-    def level(depth: Column, text: Column) -> Column:
-        return F.struct(depth.alias("depth"), text.alias("text"))
+    def level(depth: Column, text: Column, is_flat: bool = True) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"), F.lit(is_flat).alias("is_flat"))
+
+    def hides_more(piece: Column) -> Column:
+        return piece["text"].rlike(r"(?s)\A`.*?(?:\\|\$\()")
+
+    def unescaped(piece: Column) -> Column:
+        return level(piece["depth"], F.regexp_replace(piece["text"], r"\\([\\`$])|`", "$1"), is_flat=False)
 
     def text_at(depth: Column, pieces: Column) -> Column:
         def written(piece: Column) -> Column:
             # The stand-in for an unknown output keeps the offsets, and its `$` keeps it from naming a package.
             return (
                 F.when(piece["depth"] > depth, F.lpad(F.lit("@"), F.octet_length(piece["text"]), "$"))
-                .when(piece["depth"] == depth, F.regexp_replace(piece["text"], r"\A`|(?<!\\)`\z", ";"))
-                .otherwise(";")
+                .when((piece["depth"] < depth) | hides_more(piece), ";")
+                .otherwise(F.regexp_replace(piece["text"], r"\A`|(?<!\\)`\z", ";"))
             )
 
         return F.array_join(F.transform(pieces, written), "")
 
     def levels(pieces: Column) -> Column:
-        depths = F.sequence(F.array_max(pieces["depth"]), F.lit(0))
-        return F.transform(depths, lambda depth: level(depth, text_at(depth, pieces)))
+        def at(depth: Column) -> Column:
+            own = filter_map(pieces, lambda one: F.when((one["depth"] == depth) & hides_more(one), unescaped(one)))
+            return F.concat(own, F.array(level(depth, text_at(depth, pieces))))
+
+        return flat_map(F.sequence(F.array_max(pieces["depth"]), F.lit(0)), at)
 
     def unnest(pieces: Column) -> Column:
         outermost = F.concat(text_at(F.lit(0), pieces), _unclosed_mark(pieces))

@@ -17,9 +17,6 @@ DOCKERFILE = "Dockerfile"
 REQUIREMENTS = "Requirements"
 FILE_TYPES = (DOCKERFILE, REQUIREMENTS)
 
-# Reserved words that may stand in front of a command in a compound shell statement.
-_NESTING_KEYWORDS = (*shell.BODY_KEYWORDS, "if", "elif", "while", "until", "time", "!", "{")
-
 
 def of_type(files: DataFrame, ftype: str) -> DataFrame:
     if ftype not in FILE_TYPES:
@@ -142,29 +139,3 @@ def lenient_baskets(files: DataFrame) -> DataFrame:
     rows = of_type(files, DOCKERFILE).select("file_id", explode_if_any(found).alias("found"))
     n_gained = F.size(F.filter("found", lambda item: item["gained"]))
     return rows.select("file_id", F.col("found.token").alias("tokens"), n_gained.alias("n_gained"))
-
-
-def nested_shell_installs(files: DataFrame) -> DataFrame:
-    """Every apt and pip install of a RUN script, wherever in the script it stands.
-
-    This also looks into conditions, brace groups, function bodies and command substitutions of any
-    depth. A row is ``(file_id, seq, pos, substitution_depth, is_nested, pkg_system, kind, mention,
-    token)``. ``is_nested`` marks the rows that ``classify_mentions`` lacks. Within an instruction,
-    substitutions come before the script around them.
-    """
-
-    def read(run: Column, expand: dockerfile.Expand) -> Column:
-        def of_command(depth: Column, words: Column) -> Column:
-            unnamed = F.when(F.get(words, 0) == "function", drop_first(words, F.lit(2))).otherwise(words)
-            found = let(expand(shell.drop_leading(unnamed, _NESTING_KEYWORDS)), installs.command_mentions)
-            is_nested = (depth > 0) | F.get(words, 0).isin("function", *_NESTING_KEYWORDS)
-            place = F.struct(run["pos"].alias("pos"), depth.alias("substitution_depth"), is_nested.alias("is_nested"))
-            return F.transform(found, lambda mention: F.struct(place.alias("place"), mention.alias("found")))
-
-        def of_script(script: Column) -> Column:
-            return flat_map(shell.split_flat_commands(script["text"]), lambda words: of_command(script["depth"], words))
-
-        return flat_map(shell.unnest_substitutions(run["arg"]), of_script)
-
-    rows = _numbered(of_type(files, DOCKERFILE), dockerfile.for_each_run(F.col("file_text"), read))
-    return rows.select("file_id", "seq", "item.place.*", "item.found.*", token_of(F.col("item.found")).alias("token"))

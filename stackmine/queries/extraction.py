@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stackmine.operators import crawl, extraction, includes, registry, reports
+from stackmine.operators import crawl, extraction, includes, nested_installs, registry, reports
 from stackmine.operators.extraction import DOCKERFILE, REQUIREMENTS
 from stackmine.plans import extraction as jobs
+from stackmine.queries import graph
 from stackmine.sources.scratch import scratch_folder, scratch_path
 from stackmine.sources.tables import Tables
 
@@ -94,7 +95,7 @@ def lenient_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_shell_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Installs anywhere in a RUN script, including conditions, groups, functions and substitutions."""
-    return extraction.nested_shell_installs(_files(spark, data_dir))
+    return nested_installs.nested_shell_installs(_files(spark, data_dir))
 
 
 def resolve_includes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +135,14 @@ def corpus_package_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.corpus_package_usage(_expanded_mentions(spark, data_dir, "repo"), tables.read("packages"), snapshot)
 
 
+def dockerfile_apt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apt packages that each Dockerfile's pip packages call for, and which of them it lacks."""
+    tables, dockerfiles = Tables(spark, data_dir), extraction.of_type(_files(spark, data_dir), DOCKERFILE)
+    corpus = jobs.parse_with_includes(dockerfiles, tables.read("fetch_log"), scratch_folder(spark))
+    mentions = includes.expanded_mentions(includes.expand(*corpus))
+    return reports.apt_audit(mentions, tables.read("packages"), graph.dependency_edges(spark, data_dir))
+
+
 def approx_package_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many repositories install each package, per month and overall."""
     return reports.approx_package_reach(_files(spark, data_dir))

@@ -1,4 +1,5 @@
 import re
+from collections import namedtuple
 from functools import cache
 
 from tests.brute_force import crawl, graph, shell
@@ -10,6 +11,8 @@ PIP_VALUE_OPTIONS = """-b -c -f -i -t --abi --build --cache-dir --constraint --e
     --prefix --progress-bar --python-version --root --src --target --timeout --upgrade-strategy"""
 BLANKS = " \t"
 
+_Saved = namedtuple("_Saved", ["ftype", "remote_path", "fname", "file_text"])
+
 
 def blank_split(text):
     return re.findall(r"[^ \t]+", text)
@@ -311,3 +314,28 @@ def corpus_package_usage(data):
         for used, rows in uses.items()
         if used[1]
     ]
+
+
+def dockerfile_apt_audit(data):
+    for file in data.build_files:
+        named = [(system, name) for (system, kind, name), _, _ in expansion(data, file)[0] if kind == "pkg"]
+        pips = {package(system, name.split("[")[0]) for system, name in named if system == "pip"} - {("pip", "")}
+        if file.ftype == "Dockerfile" and pips:
+            installed = {name for system, name in named if system == "apt"}
+            expected = {key for system, key in graph.distances(graph.all_edges(data), pips) if system == "apt"}
+            lists = map(sorted, (expected & installed, expected - installed, installed - expected))
+            yield file.file_id, len(pips), len(pips.difference(graph.nodes(data).values())), *lists
+
+
+def recrawl_to_graph(data):
+    def edges(texts):
+        files = (_Saved(ftype, *url.rsplit("/", 1), text) for (ftype, url), text in texts.items())
+        sets = [found for file in files if (found := {token(mention) for mention, _, _ in expansion(data, file)[0]})]
+        return {rule[:4]: rule[4:] for rule in graph.package_rules(sets)}
+
+    oldest_first = sorted(data.build_files, key=lambda file: (file.saved_at, file.file_id))
+    old = edges({(file.ftype, crawl.saved_url(file)): file.file_text for file in oldest_first})
+    new = edges({row[:2]: row[2] for row in crawl.corpus_refresh_upsert(data)})
+    for edge in old | new:
+        change = "added" if edge not in old else "kept" if edge in new else "dropped"
+        yield *edge, change, *old.get(edge, (None, None)), *new.get(edge, (None, None))
