@@ -71,7 +71,7 @@ def test_list_decoding_finds_exactly_the_filters_that_are_exceeded():
     assert sorted(zip(rows, filters)) == sorted(expected) != []
 
 
-@pytest.mark.parametrize(("n_vectors", "n_dimensions", "cosine"), [(10**3, 8, 0.98), (10**9, 64, 0.98), (500, 300, 0.9)])
+@pytest.mark.parametrize(("n_vectors", "n_dimensions", "cosine"), [(999, 8, 0.98), (10**9, 64, 0.98), (500, 300, 0.9)])
 def test_pairs_at_the_limit_share_a_filter_whatever_the_size_of_the_code(n_vectors, n_dimensions, cosine):
     random, codes = np.random.default_rng(2), ProductCodes.tuned(n_vectors, cosine, miss_rate=1e-5)
     vectors, rotations = random.standard_normal((1000, n_dimensions)), codes.rotations(n_dimensions)

@@ -65,7 +65,8 @@ def test_addresses_are_split_into_host_domain_and_suffix(spark):
 
 def test_unclosed_markup_is_read_in_linear_time(spark, model):
     pages = [(n, None, broken * 200_000) for n, broken in enumerate(["<!--", "<script ", "<a ", "<html ", "<meta "])]
-    assert [row.text_lang for row in identify_languages(spark.createDataFrame(pages, SCHEMA), model).collect()] == [None] * 5
+    found = identify_languages(spark.createDataFrame(pages, SCHEMA), model).collect()
+    assert [row.text_lang for row in found] == [None] * 5
 
 
 def test_without_labels_every_page_is_undetermined_and_no_pages_give_no_rows(spark, model):

@@ -43,7 +43,7 @@ def _edit_distance(left, right):
 
 
 def test_the_query_finds_every_exact_name_and_leaves_clean_documents_alone(spark, tmp_path):
-    rows = [*ODD_DOCS, *enumerate(PLANTED, 50), *((100 + doc["doc_id"], doc["text"]) for doc in sample_rows("documents"))]
+    rows = [*ODD_DOCS, *enumerate([*PLANTED, *(doc["text"] for doc in sample_rows("documents"))], 50)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     found = queries.license_findings(spark, str(tmp_path)).collect()
     assert_same_rows([row[:6] for row in found], [_named_places(*row) for row in rows])

@@ -48,14 +48,16 @@ def test_the_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
     def leaf(row, tree, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(row, tree, 2 * node + (2 if goes_right else 1))
 
     margins = np.array([forest.bias + sum(leaf(row, tree) for tree in range(30)) for row in rows[:50]])
     np.testing.assert_allclose(forest.probabilities(rows[:50]), 1 / (1 + np.exp(-margins)))
 
 
 def test_statistics_describe_the_whole_text():
-    short, long = (dict(zip(STATISTICS, row)) for row in text_statistics([b"Go go go.\nGo go go.", b"a b " * 10**5 + b"#" * 10**5]))
+    texts = [b"Go go go.\nGo go go.", b"a b " * 10**5 + b"#" * 10**5]
+    short, long = (dict(zip(STATISTICS, row)) for row in text_statistics(texts))
     assert (short["distinct_line_share"], short["ended_line_share"], short["distinct_word_share"]) == (0.5, 1, 0.5)
     assert long["symbol_share"] == 0.2
 
