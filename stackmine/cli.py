@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -9,15 +10,16 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
-from stackmine.operators import pairs
 from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, to_sets
 from stackmine.operators.crawl import DEFAULT_BASE_URL
+from stackmine.operators.extraction import FILE_TYPES
 from stackmine.operators.graph import RULE_FLAGS, PackageGraph
 from stackmine.operators.resolution import FORMATS, LANGUAGES
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
-from stackmine.plans.association_graph import rules_to_graph
+from stackmine.plans.association_graph import mine_graph
 from stackmine.plans.crawl import crawl_corpus
 from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.extraction import extract_baskets
@@ -25,12 +27,16 @@ from stackmine.plans.inference import infer_environments
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.loading import load_graph
 from stackmine.plans.mining import mine_rules
+from stackmine.plans.recrawl import recrawl_to_graph
+from stackmine.plans.stored_graph import build_stored_graph
 from stackmine.queries.catalog import all_queries
 from stackmine.session import build_session
 from stackmine.sources.basket_files import read_baskets
 from stackmine.sources.folders import Folder
+from stackmine.sources.graph_files import write_graph_files
+from stackmine.sources.manifests import Manifests
 from stackmine.sources.plain_files import read_source_files
-from stackmine.sources.scratch import materialize, scratch_path
+from stackmine.sources.scratch import scratch_path
 from stackmine.sources.tables import SCHEMAS, Tables
 from stackmine.streaming.extraction import BasketStream
 from stackmine.streaming.fetch_match import FetchMatchStream
@@ -59,8 +65,13 @@ def _baskets(tables: Tables, options: Options) -> DataFrame:
     return read_baskets(tables.spark, options.baskets) if options.baskets else tables.read("install_baskets")
 
 
+def _manifests(tables: Tables, options: Options) -> Manifests:
+    return dict(options.manifest or ()) or options.manifests or tables.read("manifest_rows")
+
+
 def _answer(projects: DataFrame, source_files: DataFrame, output: str, tables: Tables, options: Options) -> DataFrame:
-    knowledge = replace(Knowledge.load(tables, options.only_strong), whole_segments=options.whole_segments)
+    loaded = Knowledge.load(tables, options.only_strong, options.graph)
+    knowledge = replace(loaded, whole_segments=options.whole_segments)
     return infer_environments(projects, source_files, knowledge, output, options.image, options.recover_imports)
 
 
@@ -71,12 +82,26 @@ def _image(text: str) -> BaseImage:
     return BaseImage(name, version)
 
 
+def _typed_path(text: str) -> tuple[str, str]:
+    ftype, _, path = text.partition("=")
+    if ftype not in FILE_TYPES or not path:
+        raise argparse.ArgumentTypeError(f"expected FTYPE=PATH with one of the types {', '.join(FILE_TYPES)}")
+    return path, ftype
+
+
 def _crawl(tables: Tables, options: Options) -> None:
     """Turn manifests and fetched responses into a catalog and a saved corpus."""
-    manifests = options.manifests or tables.read("manifest_rows")
+    manifests = _manifests(tables, options)
     crawl_corpus(manifests, tables.read("fetch_log"), options.output, options.base_url, options.as_folders)
 
 
+def _recrawl(tables: Tables, options: Options) -> None:
+    """Merge a new crawl into the corpus, mine a new graph, and report the edges that change."""
+    inputs = _manifests(tables, options), tables.read("fetch_log"), tables.read("build_files")
+    changes = recrawl_to_graph(*inputs, options.output, _threshold(options), options.min_confidence, options.base_url)
+    (Folder(tables.spark, options.output) / "edge_changes").publish(changes.write.parquet)
+
+
 def _extract(tables: Tables, options: Options) -> None:
     """Extract one basket of packages from every Dockerfile and requirements file."""
     files = tables.spark.read.parquet(options.files) if options.files else tables.read_spread("build_files")
@@ -90,8 +115,11 @@ def _mine(tables: Tables, options: Options) -> None:
 
 def _build_graph(tables: Tables, options: Options) -> None:
     """Mine one-to-one rules and write them as packages and associations."""
-    rules = pairs.package_rules(to_sets(_baskets(tables, options)), _threshold(options), options.min_confidence)
-    rules_to_graph(materialize(rules), options.output)
+    mining = to_sets(_baskets(tables, options)), options.output, _threshold(options), options.min_confidence
+    if options.with_export:
+        build_stored_graph(PackageGraph.load(tables), tables.read("associations"), *mining)
+    else:
+        mine_graph(*mining)
 
 
 def _load_graph(tables: Tables, options: Options) -> None:
@@ -99,6 +127,12 @@ def _load_graph(tables: Tables, options: Options) -> None:
     load_graph(PackageGraph.load(tables), tables.read("associations"), options.output).show(truncate=False)
 
 
+def _export_graph(tables: Tables, options: Options) -> None:
+    """Write the package graph as CSV files for a graph database."""
+    path = (Folder(tables.spark, options.output) / "graph_files").path
+    write_graph_files(PackageGraph.load(tables), tables.read("associations"), path)
+
+
 def _infer(tables: Tables, options: Options) -> None:
     """Answer every project with a Dockerfile, install commands or metadata."""
     projects, source_files = tables.read("projects"), tables.read_spread("source_files")
@@ -107,12 +141,14 @@ def _infer(tables: Tables, options: Options) -> None:
 
 def _run_all(tables: Tables, options: Options) -> None:
     """Extract, mine and infer in one go."""
-    corpus_to_dockerfiles(tables, options.output, _threshold(options), options.min_confidence, options.image)
+    mining = _threshold(options), options.min_confidence
+    corpus_to_dockerfiles(tables, options.output, *mining, options.image, options.recover_imports)
 
 
 def _stream(tables: Tables, options: Options) -> None:
     """Keep a result current as files arrive in the input tables."""
-    STREAMS[options.name](tables.spark, options.output).follow(tables, options.interval).awaitTermination()
+    settings = {"recover_imports": options.recover_imports} if options.name == "inference" else {}
+    STREAMS[options.name](tables.spark, options.output, **settings).follow(tables, options.interval).awaitTermination()
 
 
 def _query(tables: Tables, options: Options) -> None:
@@ -126,9 +162,12 @@ def _show(tables: Tables, options: Options) -> None:
     spark, path = tables.spark, Path(options.path).resolve()
     if not path.exists():
         sys.exit(f"{path} does not exist")
-    request = (1, path.name, options.language, options.cmd, options.format, options.only, None)
+    # Docker resolves the source of a COPY against the folder that it builds in.
+    shown = os.path.relpath(path)
+    request = (1, shown, options.language, options.cmd, options.format, options.only, None)
     projects = spark.createDataFrame([request], SCHEMAS["projects"])
-    source_files = read_source_files(projects, f"file:{path.parent}")
+    found = read_source_files(projects.withColumn("project_path", F.lit(path.name)), f"file:{path.parent}")
+    source_files = found.withColumn("file_path", F.overlay("file_path", F.lit(shown), 1, len(path.name)))
     answer = _answer(projects, source_files, scratch_path(spark), tables, options).first()
     if answer.error:
         sys.exit(f"{path} needs an unsupported {answer.error}")
@@ -136,15 +175,22 @@ def _show(tables: Tables, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output, baskets, mining, lookup, image = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    output, crawling, baskets, mining, lookup, recovery, image = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    )
     output.add_argument("--output", required=True, help="a new folder, or that of a stopped run to resume it")
+    listed = crawling.add_mutually_exclusive_group()
+    listed.add_argument("--manifests", help="a folder of CSV manifests to read instead of the manifest_rows table")
+    listed.add_argument("--manifest", action="append", type=_typed_path, metavar="FTYPE=PATH", help="a plain CSV file")
+    crawling.add_argument("--base-url", default=DEFAULT_BASE_URL)
     baskets.add_argument("--baskets", help="basket text lines to read instead of the install_baskets table")
     mining.add_argument("--min-count", type=int, default=DEFAULT_THRESHOLD.min_count)
     mining.add_argument("--min-support", type=float, default=DEFAULT_THRESHOLD.min_support)
     mining.add_argument("--min-confidence", type=float, default=DEFAULT_CONFIDENCE)
+    lookup.add_argument("--graph", help="the output of load-graph, build-graph or both, to use instead of the export")
     lookup.add_argument("--only-strong", action="store_true", help="follow only associations that stand out")
     lookup.add_argument("--whole-segments", action="store_true", help="match provided modules only up to a dot")
-    lookup.add_argument("--recover-imports", action="store_true", help="also read imports from Python 2 files")
+    recovery.add_argument("--recover-imports", action="store_true", help="also read imports from Python 2 files")
     image.add_argument("--image", type=_image, default=DEFAULT_IMAGE, help="the base image, as NAME:VERSION")
 
     parser = argparse.ArgumentParser(prog="stackmine", description="Mine package dependencies and infer environments.")
@@ -157,26 +203,27 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    crawl = add("crawl", _crawl, output)
-    crawl.add_argument("--manifests", help="a folder of CSV manifests to read instead of the manifest_rows table")
-    crawl.add_argument("--base-url", default=DEFAULT_BASE_URL)
+    crawl = add("crawl", _crawl, output, crawling)
     crawl.add_argument("--as-folders", action="store_true", help="also write the files into numbered folders")
+    add("recrawl", _recrawl, output, crawling, mining)
     extract = add("extract", _extract, output)
     extract.add_argument("--files", help="the files of a crawl to read instead of the build_files table")
     extract.add_argument("--lenient", action="store_true", help="also accept sudo, pip3, apt and the like")
     add("mine", _mine, output, baskets, mining)
-    add("build-graph", _build_graph, output, baskets, mining)
+    build = add("build-graph", _build_graph, output, baskets, mining)
+    build.add_argument("--with-export", action="store_true", help="also load the exported graph, and merge the two")
     add("load-graph", _load_graph, output)
-    add("infer", _infer, output, lookup, image)
-    add("all", _run_all, output, mining, image)
-    stream = add("stream", _stream, output)
+    add("export-graph", _export_graph, output)
+    add("infer", _infer, output, lookup, recovery, image)
+    add("all", _run_all, output, mining, recovery, image)
+    stream = add("stream", _stream, output, recovery)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it the stream ends once it has caught up")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in all_queries().items())
-    show = add("show", _show, lookup, image)
+    show = add("show", _show, lookup, recovery, image)
     show.add_argument("path", nargs="?", default=".")
     show.add_argument("--language", choices=LANGUAGES)
     show.add_argument("--format", choices=FORMATS)
@@ -192,5 +239,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.getLogger("stackmine").setLevel(logging.INFO)
     try:
         options.run(Tables(SparkSession.getActiveSession() or build_session(), options.tables), options)
-    except (AnalysisException, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
         sys.exit(str(error))

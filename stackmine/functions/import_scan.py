@@ -1,5 +1,7 @@
 """Find the imports of Python source that does not parse, which is mostly Python 2."""
 
+import keyword
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,15 +10,36 @@ from stackmine.functions.text import find_all, without_bom
 
 _LONG_STRINGS = [rf"{quote}{{3}}(?:[^{quote}\\]++|\\.|(?!{quote}{{3}}){quote})*+(?:{quote}{{3}})?" for quote in "'\""]
 _SHORT_STRINGS = [rf"{quote}(?:[^{quote}\\\r\n]++|\\\r\n|\\.)*+{quote}?" for quote in "'\""]
-_NOT_CODE = "(?s)" + "|".join([r"#[^\r\n]*+", r"\\(?:\r\n?|\n)", *_LONG_STRINGS, *_SHORT_STRINGS])
-# What follows `from` or `import` at the start of a statement, up to the end of the module names.
-_IMPORTED = r"(?U)(?<![^\r\n;:])[ \t]*+(?:from|import)[ \t]++(\w[\w.]*+(?=[ \t]++import\b)|\w[\w., \t]*+(?![^\r\n;]))"
+_NOT_CODE = r"(?s)#[^\r\n]*+|\\(?:\r\n?|\n)|" + rf"""(?=(['"]))(?:{"|".join(_LONG_STRINGS + _SHORT_STRINGS)})"""
+
+# The words that both Python 2.7 and Python 3 reserve.
+_KEYWORDS = sorted(set(keyword.kwlist) - {"False", "True", "async", "await", "nonlocal"})
+_GAP, _ANY_GAP = r"[ \t\f]*+", r"[ \t\f\r\n]*+"
+_NAME = rf"(?!(?:{'|'.join(_KEYWORDS)})\b)(?!\d)\w++"
+_MODULE = rf"{_NAME}(?:{_GAP}\.{_GAP}{_NAME})*+"
+
+
+def _list_of(item: str, gap: str = _GAP) -> str:
+    aliased = rf"{gap}{item}(?:{gap}as\b{gap}{_NAME})?+{gap}"
+    return rf"{aliased}(?:,{aliased})*+"
+
+
+_END = rf"{_GAP}(?![^\r\n;])"
+_TARGETS = rf"{_GAP}(?:\*|\({_list_of(_NAME, _ANY_GAP)},?+{_ANY_GAP}\)|{_list_of(_NAME)})"
+# An import statement up to the end of its module names, provided that the rest of it is well-formed too.
+_STATEMENT = (
+    rf"(?U)(?<![^\r\n;:]){_GAP}"
+    rf"(?:import\b{_list_of(_MODULE)}(?={_END})|from\b{_GAP}{_MODULE}(?={_GAP}import\b{_TARGETS}{_END}))"
+)
 
 
 def scan_imports(text: Column) -> Column:
-    """The distinct modules that absolute import statements name, outside strings and comments.
+    """The distinct modules that well-formed absolute import statements name, outside strings and comments."""
+
+    def modules(statement: Column) -> Column:
+        names = find_all(statement, rf"(?U)(?:\A{_GAP}(?:import|from)|,){_GAP}({_MODULE})", 1)
+        return F.transform(names, lambda name: F.translate(name, " \t\f", ""))
 
-    Aliases are not checked, so a statement that is broken only there still gives its module.
-    """
-    lists = find_all(F.regexp_replace(without_bom(text), _NOT_CODE, " "), _IMPORTED, 1)
-    return F.array_distinct(flat_map(lists, lambda names: find_all(names, r"(?:\A|,)[ \t]*+([^ \t,]++)", 1)))
+    # A string leaves its opening quote behind, so that it still spoils a statement that it stands in.
+    code = F.regexp_replace(without_bom(text), _NOT_CODE, " $1")
+    return F.array_distinct(flat_map(find_all(code, _STATEMENT), modules))

@@ -61,20 +61,16 @@ def _read(text: str | None, with_calls: bool) -> tuple[str, list[tuple]]:
         return "unreadable", []
     try:
         tree = ast.parse(text.removeprefix("\N{BYTE ORDER MARK}"))
-    # The parser reports absurdly deep nesting as running out of memory or of stack.
-    except (SyntaxError, ValueError, MemoryError, RecursionError):
+    except (SyntaxError, ValueError):
         return "syntax_error", []
+    # The parser reports a chain of thousands of operators or branches as running out of memory or of stack.
+    except (MemoryError, RecursionError):
+        return "too_deep", []
     return "ok", list(_events(tree, with_calls))
 
 
-def _read_batch(texts: pa.Array, with_calls: pa.Array) -> pa.Array:
-    read_copies_once = cache(_read)
-    with warnings.catch_warnings(action="ignore"):
-        return pa.array(list(map(read_copies_once, texts.to_pylist(), with_calls.to_pylist())), _SYNTAX)
-
-
-def python_syntax(text: Column, with_calls: Column) -> Column:
-    """``struct<parse_status, events>``, where the status is ``ok``, ``syntax_error`` or ``unreadable``.
+def python_syntax(text: Column, with_calls: bool) -> Column:
+    """``struct<parse_status, events>``. The status is ``ok``, ``syntax_error``, ``too_deep`` or ``unreadable``.
 
     Events are in the pre-order of the syntax tree, as ``struct<kind, module, name, alias, suffix>``:
 
@@ -83,7 +79,13 @@ def python_syntax(text: Column, with_calls: Column) -> Column:
     - ``assign``: the bare ``name`` is assigned to ``alias`` or to an attribute of it.
     - ``call``: ``name`` followed by the attributes ``suffix`` is called.
 
-    The last two kinds are listed only where ``with_calls`` is true.
+    The last two kinds are listed only ``with_calls``.
     """
+
+    def read_batch(texts: pa.Array) -> pa.Array:
+        read_copies_once = cache(_read)
+        with warnings.catch_warnings(action="ignore"):
+            return pa.array([read_copies_once(source, with_calls) for source in texts.to_pylist()], _SYNTAX)
+
     # A deterministic call would be copied into filters, which parses each file twice.
-    return F.arrow_udf(_read_batch, from_arrow_type(_SYNTAX)).asNondeterministic()(text, with_calls)
+    return F.arrow_udf(read_batch, from_arrow_type(_SYNTAX)).asNondeterministic()(text)

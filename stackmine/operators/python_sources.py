@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
+from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.import_scan import scan_imports
 from stackmine.functions.python_syntax import python_syntax
 from stackmine.functions.urls import last_segment, without_trailing_slashes
@@ -20,13 +21,6 @@ def top_module(name: ColumnOrName) -> Column:
     return F.substring_index(name, ".", 1)
 
 
-def project_files(projects: DataFrame, source_files: DataFrame) -> DataFrame:
-    """The files that make up each project: the file it names, or the ``.py`` files directly in its folder."""
-    root, path = without_trailing_slashes("project_path"), F.col("file_path")
-    is_top_level_script = path.endswith(".py") & (path == F.concat(root, F.lit("/"), last_segment(path)))
-    return skew_join(source_files, projects, "project_id").where((path == root) | is_top_level_script)
-
-
 def _scanned_events(text: Column) -> Column:
     def event(module: Column) -> Column:
         return F.struct(F.lit("import"), module, module, F.lit(None), F.lit(None))
@@ -34,19 +28,39 @@ def _scanned_events(text: Column) -> Column:
     return F.transform(scan_imports(text), event)
 
 
-def parse_sources(files: DataFrame, with_calls: Column | bool = False, recover: bool = False) -> DataFrame:
+def parse_sources(files: DataFrame, with_calls: bool = False, recover: bool = False) -> DataFrame:
     """``(project_id, file_path, n_chars, parse_status, events)``.
 
     A file that does not parse has no events. With ``recover`` it has the imports that a scan of its
-    text finds, which is how Python 2 projects get their environments.
+    text finds, which is how Python 2 projects get their environments. A file that is merely too deep
+    for the parser counts as ``ok``, and always has its scanned imports, though no calls.
     """
-    text = F.col("source_text")
-    parsed = files.withColumn("syntax", python_syntax(text, F.lit(with_calls))).select(*FILE, text, "syntax.*")
-    events = F.col("events")
-    if recover:
-        scanned = _scanned_events(text).cast(parsed.schema["events"].dataType)
-        events = F.when(F.col("parse_status") == "syntax_error", scanned).otherwise(events)
-    return parsed.select(*FILE, F.length(text).cast("bigint").alias("n_chars"), "parse_status", events.alias("events"))
+    text, status = F.col("source_text"), F.col("parse_status")
+    parsed = files.withColumn("syntax", python_syntax(text, with_calls)).select(*FILE, text, "syntax.*")
+    is_scanned = status.isin("too_deep", *(["syntax_error"] if recover else []))
+    scanned = _scanned_events(text).cast(parsed.schema["events"].dataType)
+    return parsed.select(
+        *FILE,
+        F.length(text).cast("bigint").alias("n_chars"),
+        F.when(status == "too_deep", "ok").otherwise(status).alias("parse_status"),
+        F.when(is_scanned, scanned).otherwise(F.col("events")).alias("events"),
+    )
+
+
+def parse_projects(
+    projects: DataFrame, source_files: DataFrame, with_calls: bool = False, recover: bool = False
+) -> DataFrame:
+    """``parse_sources`` for each project's files: the one it names, or the ``.py`` files directly in its folder.
+
+    ``.py`` files are parsed where they are read, and only their events are joined to the projects.
+    The few files of other names that are a project by themselves are picked out first.
+    """
+    path, root, is_script = F.col("file_path"), F.col("root"), F.col("file_path").endswith(".py")
+    roots = projects.select("project_id", without_trailing_slashes("project_path").alias("root"))
+    others = skew_join(source_files.where(~is_script), roots.toDF(*FILE).where(~is_script), FILE, "left_semi")
+    parsed = parse_sources(source_files.where(is_script).unionByName(others), with_calls, recover)
+    is_in_folder = is_script & (path == F.concat(root, F.lit("/"), last_segment(path)))
+    return skew_join(parsed, roots, "project_id").where((path == root) | is_in_folder).drop("root")
 
 
 def _mark_third_party(rows: DataFrame, module: str, stdlib: DataFrame) -> DataFrame:
@@ -72,6 +86,15 @@ def project_imports(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:
     return third_party_imports(parsed, stdlib).groupBy("project_id", "module_name").agg(F.count("*").alias("n_files"))
 
 
+def recovery_report(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:
+    """``(project_id, n_unparsed, recovered)``: the files that do not parse, and the modules that only they import."""
+    is_unparsed = F.col("parse_status") == "syntax_error"
+    scanned, known = (project_imports(parsed.where(side), stdlib) for side in (is_unparsed, ~is_unparsed))
+    gained = scanned.join(known, ["project_id", "module_name"], "left_anti").groupBy("project_id")
+    counts = parsed.where(is_unparsed).groupBy("project_id").agg(F.count("*").alias("n_unparsed"))
+    return counts.join(gained.agg(collect_sorted("module_name").alias("recovered")), "project_id", "left")
+
+
 def python_call_sites(parsed: DataFrame) -> DataFrame:
     """``(project_id, file_path, call_root, call_suffix, n_calls)``, with aliases left as they are written."""
     calls = parsed.select(*FILE, F.inline("events")).where(F.col("kind") == "call")

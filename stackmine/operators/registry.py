@@ -10,7 +10,9 @@ from stackmine.operators.joins import best_per_key, skew_join
 ANSWER_ORDER = ["fetched_at", "lookup_id"]
 SNAPSHOT_COLUMNS = ["pkg_key", "registry_name", "n_release_files", "is_valid"]
 
-_ENVELOPE = "body struct<info: struct<name: variant>, releases: map<string, variant>>"
+# Spark reads any JSON value as a string on request. Real strings, keys too, get a leading mark to be told apart.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_ENVELOPE = "body struct<_info: struct<_name: string>, _releases: map<string, string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -23,15 +25,15 @@ def _read_body(body: Column) -> Column:
     # Spark's parser ignores whatever follows the first value. Only one whole value fits both between
     # brackets and between braces.
     is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    envelope = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    envelope = F.concat(F.lit('{"body":'), F.regexp_replace(body, _JSON_STRING, '"_$1"'), F.lit("}"))
 
     def add_files(total: Column, files: Column) -> Column:
-        return total + F.coalesce(F.array_size(F.try_variant_get(files, "$", "array<variant>")), F.lit(0))
+        return total + F.coalesce(F.json_array_length(files), F.lit(0))
 
     def read(parsed: Column) -> Column:
-        name, releases = parsed["body"]["info"]["name"], parsed["body"]["releases"]
+        name, releases = parsed["body"]["_info"]["_name"], parsed["body"]["_releases"]
         n_files = F.coalesce(F.aggregate(F.map_values(releases), F.lit(0), add_files), F.lit(0))
-        return F.when(F.schema_of_variant(name) == "STRING", _record(name.cast("string"), n_files))
+        return F.when(name.startswith("_"), _record(F.substr(name, F.lit(2)), n_files))
 
     return F.when(is_one_value, let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), read))
 

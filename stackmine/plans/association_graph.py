@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.functions.names import PACKAGE
-from stackmine.operators import graph
+from stackmine.operators import graph, pairs
+from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold
 from stackmine.operators.graph import DST, EDGE, SRC
 from stackmine.operators.joins import best_per_key, skew_join
-from stackmine.sources.folders import Folder
+from stackmine.operators.rules import DEFAULT_CONFIDENCE
+from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import Batches
 from stackmine.sources.tables import SCHEMAS
@@ -82,15 +84,25 @@ def _new_nodes(names: DataFrame) -> DataFrame:
 def rules_to_graph(rules: DataFrame, output: str) -> AssociationGraph:
     """Write ``pairs.package_rules`` as a ``graph`` under ``output``, with one node per spelling.
 
-    ``rules`` is read three times and should be materialized.
+    ``rules`` is read several times and should be materialized. A folder with the graph of other rules is refused.
     """
     src, dst = ["src_system", "src_name"], ["dst_system", "dst_name"]
     edges = rules.withColumns({"src_id": _id_of(*src), "dst_id": _id_of(*dst)})
-    folder = Folder(rules.sparkSession, output) / "graph"
+    digest = rules.agg(F.bit_xor(F.xxhash64(*src, *dst, *_MEASURES))).first()[0]
+    folder = job_folder(rules.sparkSession, output, "rules_to_graph", digest) / "graph"
     folder.publish(AssociationGraph(_new_nodes(_ends(rules, src, dst)), _new_associations(edges)).write)
     return AssociationGraph.read(folder)
 
 
+def mine_graph(
+    sets: DataFrame, output: str, threshold: Threshold = DEFAULT_THRESHOLD, min_confidence: float = DEFAULT_CONFIDENCE
+) -> AssociationGraph:
+    """Write the ``graph_rules`` of ``sets`` and their ``graph``. A folder mined with other thresholds is refused."""
+    out = job_folder(sets.sparkSession, output, "graph_mining", threshold, min_confidence)
+    rules = (out / "graph_rules").table(lambda: pairs.package_rules(sets, threshold, min_confidence))
+    return rules_to_graph(rules, output)
+
+
 def merge_edges(stored: AssociationGraph, mined: DataFrame) -> AssociationGraph:
     """Give known edges the measures of ``graph.mined_edges``, and add the others with any nodes they need.
 

@@ -8,14 +8,14 @@ from stackmine.operators import crawl
 from stackmine.operators.joins import best_per_key
 from stackmine.sources.corpus import write_corpus
 from stackmine.sources.folders import Folder, job_folder
-from stackmine.sources.manifests import read_manifests
+from stackmine.sources.manifests import Manifests, manifest_rows
 from stackmine.sources.stores import UpsertTable
 
 _FILE_KEY = ["ftype", "url"]
 
 
 def crawl_corpus(
-    manifests: DataFrame | str,
+    manifests: Manifests,
     fetch_log: DataFrame,
     output: str,
     base_url: str = crawl.DEFAULT_BASE_URL,
@@ -23,12 +23,12 @@ def crawl_corpus(
 ) -> DataFrame:
     """Catalog the listed files and save their latest responses.
 
-    ``manifests`` is a table of manifest rows or a folder of CSV manifests. Under ``output`` the job
+    ``manifests`` is a table, a folder of CSV manifests, or CSV paths with their types. Under ``output`` the job
     writes ``quarantine`` (incomplete rows), ``catalog``, and the ``files`` that it returns, partitioned by
     type and sorted by id. With ``as_folders`` it also lays the files out as numbered ``folders``.
     """
     out = job_folder(fetch_log.sparkSession, output, "crawl", base_url)
-    rows = read_manifests(out.spark, manifests) if isinstance(manifests, str) else manifests
+    rows = manifest_rows(out.spark, manifests)
     (out / "quarantine").publish(rows.where(~crawl.is_complete()).write.parquet)
     catalog = (out / "catalog").table(lambda: crawl.file_catalog(rows, base_url))
     saved = crawl.attach_content(catalog, crawl.current_contents(fetch_log))
@@ -70,8 +70,15 @@ class CorpusStore:
         )
         self._write(self._table.next_number(), changes.where(F.isnotnull("merge_action")))
 
+    def n_refreshes(self) -> int:
+        return self._table.next_number() - 1
+
+    def read_first(self) -> DataFrame:
+        """``(ftype, url, file_text, saved_at)`` as the store was started."""
+        return self._table.scan([0]).select(*_FILE_KEY, "file_text", "saved_at")
+
     def read(self) -> DataFrame:
         """``(ftype, url, file_text, saved_at, merge_action)``, with what the last refresh did to each file."""
-        in_last_refresh = F.col("refresh") == self._table.next_number() - 1
+        in_last_refresh = F.col("refresh") == self.n_refreshes()
         action = F.when(in_last_refresh, F.col("merge_action")).otherwise("kept")
         return self._table.read().withColumn("merge_action", action).drop("refresh")

@@ -27,14 +27,15 @@ def corpus_to_dockerfiles(
     threshold: Threshold = DEFAULT_THRESHOLD,
     min_confidence: float = DEFAULT_CONFIDENCE,
     image: BaseImage = DEFAULT_IMAGE,
+    recover_imports: bool = False,
 ) -> DataFrame:
     """Return ``(project_id, n_packages, dockerfile)``, with associations mined from the corpus itself.
 
     The stored associations are not read. Under ``output`` the job writes ``extraction``, ``rules``,
     ``rules_json``, ``graph``, ``inference`` and ``dockerfiles``, and a run that finds a stage there goes
-    on after it.
+    on after it. With ``recover_imports``, files that do not parse are scanned for imports.
     """
-    out = job_folder(tables.spark, output, "end_to_end", threshold, min_confidence, image)
+    out = job_folder(tables.spark, output, "end_to_end", threshold, min_confidence, image, recover_imports)
     known = Knowledge.of(tables.read("stdlib_modules"), PackageGraph.load(tables), tables.read_spread("registry_log"))
 
     def mine_corpus() -> AssociationGraph:
@@ -46,7 +47,8 @@ def corpus_to_dockerfiles(
         return rules_to_graph(rules, output)
 
     def read_projects() -> Inference:
-        return Inference.start(tables.read("projects"), tables.read_spread("source_files"), known, out / "inference")
+        projects, source_files = tables.read("projects"), tables.read_spread("source_files")
+        return Inference.start(projects, source_files, known, out / "inference", recover_imports=recover_imports)
 
     mined, inference = concurrently(out.spark, mine_corpus, read_projects)
     inference = replace(inference, knowledge=known.with_associations(mined.packages, mined.associations))

@@ -8,11 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import or_empty
 from stackmine.functions.names import PACKAGE
 from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
 from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.plans.concurrency import concurrently
+from stackmine.plans.exports import export_dockerfiles
 from stackmine.plans.knowledge import Knowledge
 from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.scratch import scratch_folder
@@ -88,26 +90,26 @@ class Inference(Planner):
         source_files: DataFrame,
         knowledge: Knowledge,
         folder: Folder | None = None,
-        explain_all: bool = False,
+        explain: bool | None = False,
         recover_imports: bool = False,
     ) -> Inference:
         """Check the requests and parse their files, into a scratch folder unless one is given.
 
-        Listing calls takes longer than listing imports, and only the metadata shows them. So they are
-        listed for the projects that ask for metadata, or with ``explain_all`` for every project. With
+        Listing calls takes longer than listing imports, and only the metadata shows them. So ``explain``
+        says which projects can get metadata: all, none, or, if it is ``None``, those that ask for it. With
         ``recover_imports``, files that do not parse are scanned for imports.
         """
         folder = folder or scratch_folder(projects.sparkSession)
         checked, is_accepted = resolution.validate_requests(projects), F.isnull("error")
-        is_explained = F.lit(explain_all) | (F.col("out_format") == "metadata")
+        is_explained = F.col("out_format") == "metadata" if explain is None else F.lit(explain)
         accepted = checked.where(is_accepted).drop("error").withColumn("is_explained", is_explained)
 
         def parse() -> DataFrame:
-            files = python_sources.project_files(accepted, source_files)
-            parsed_files = python_sources.parse_sources(files, F.col("is_explained"), recover_imports)
-            return (folder / "sources").table(lambda: parsed_files)
+            with_calls = not accepted.where("is_explained").isEmpty()
+            return python_sources.parse_projects(accepted, source_files, with_calls, recover_imports)
 
-        parsed, _, _ = concurrently(folder.spark, parse, knowledge.index, knowledge.snapshot)
+        stages = lambda: (folder / "sources").table(parse), knowledge.index, knowledge.snapshot
+        parsed, _, _ = concurrently(folder.spark, *stages)
         imports = python_sources.project_imports(parsed, knowledge.stdlib).drop("n_files")
         return cls(accepted, imports, knowledge, folder, parsed, checked.where(~is_accepted))
 
@@ -165,8 +167,30 @@ def infer_environments(
     - ``failed``: the projects without an answer, with the reason
     - ``outputs``: the answers, in one subfolder per format
     """
-    out = job_folder(projects.sparkSession, output, "inference", image, recover_imports, knowledge.whole_segments)
-    inference = Inference.start(projects, source_files, knowledge, out, recover_imports=recover_imports)
+    out = job_folder(projects.sparkSession, output, "inference", image, recover_imports, knowledge.options())
+    inference = Inference.start(projects, source_files, knowledge, out, explain=None, recover_imports=recover_imports)
     failures = (out / "failed").table(inference.failures)
     (out / "outputs").publish(lambda path: inference.outputs(image).write.partitionBy("out_format").parquet(path))
     return combine_answers(failures, out.spark.read.schema(ANSWER_SCHEMA).parquet((out / "outputs").path))
+
+
+def infer_dockerfiles(
+    projects: DataFrame,
+    source_files: DataFrame,
+    knowledge: Knowledge,
+    output: str,
+    image: BaseImage = DEFAULT_IMAGE,
+    recover_imports: bool = False,
+) -> DataFrame:
+    """Write ``dockerfiles`` for all accepted projects, and return ``(project_id, n_packages, dockerfile)``.
+
+    With ``recover_imports`` the rows also tell how many of a project's files do not parse, in
+    ``n_unparsed``, and list the third-party modules that only those import, in ``recovered``.
+    """
+    out = job_folder(projects.sparkSession, output, "dockerfiles", image, recover_imports, knowledge.options())
+    inference = Inference.start(projects, source_files, knowledge, out / "inference", recover_imports=recover_imports)
+    dockerfiles = export_dockerfiles(inference.plans, (out / "dockerfiles").path, image)
+    if not recover_imports:
+        return dockerfiles
+    report = dockerfiles.join(python_sources.recovery_report(inference.parsed, knowledge.stdlib), "project_id", "left")
+    return report.withColumns({"n_unparsed": F.zeroifnull("n_unparsed"), "recovered": or_empty("recovered")})

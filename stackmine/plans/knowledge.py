@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from stackmine.operators import closure, graph, registry, resolution
 from stackmine.operators.graph import PackageGraph
+from stackmine.plans.association_graph import AssociationGraph
+from stackmine.plans.stored_graph import read_stored_graph
+from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import empty_table
 from stackmine.sources.tables import Tables
@@ -33,7 +36,8 @@ def _snapshot(registry_log: DataFrame) -> LazyTable:
 class Knowledge:
     """``index``, ``routes`` and ``snapshot`` compute their table on the first call and keep it.
 
-    With ``whole_segments``, a provided module matches an import only up to a dot.
+    With ``whole_segments``, a provided module matches an import only up to a dot. The last two fields
+    record how the knowledge was loaded.
     """
 
     stdlib: DataFrame
@@ -42,6 +46,8 @@ class Knowledge:
     routes: LazyTable
     snapshot: LazyTable
     whole_segments: bool = False
+    only_strong: bool = False
+    stored_graph: str | None = None
 
     @classmethod
     def of(cls, stdlib: DataFrame, package_graph: PackageGraph, registry_log: DataFrame) -> Knowledge:
@@ -51,12 +57,24 @@ class Knowledge:
         return cls(stdlib, package_graph, index, _routes(package_graph, no_edges), _snapshot(registry_log))
 
     @classmethod
-    def load(cls, tables: Tables, only_strong: bool = False) -> Knowledge:
-        """With ``only_strong``, an association counts only if it is confident and its lift stands out."""
-        package_graph, stored = PackageGraph.load(tables), tables.read("associations")
+    def load(cls, tables: Tables, only_strong: bool = False, stored_graph: str | None = None) -> Knowledge:
+        """Read the graph from the export in ``tables``, or from the folder of a ``stored_graph``.
+
+        With ``only_strong``, an association counts only if it is confident and its lift stands out.
+        """
+        if stored_graph:
+            package_graph, edges = read_stored_graph(Folder(tables.spark, stored_graph))
+        else:
+            package_graph = PackageGraph.load(tables)
+            edges = AssociationGraph(package_graph.packages, tables.read("associations"))
         known = cls.of(tables.read("stdlib_modules"), package_graph, tables.read_spread("registry_log"))
-        chosen = graph.strong_associations(stored) if only_strong else stored
-        return known.with_associations(package_graph.packages, chosen)
+        chosen = graph.strong_associations(edges.associations) if only_strong else edges.associations
+        known = replace(known, only_strong=only_strong, stored_graph=stored_graph)
+        return known.with_associations(edges.packages, chosen)
+
+    def options(self) -> tuple:
+        """The choices that shape a result, which a resumed job must not change."""
+        return self.whole_segments, self.only_strong, self.stored_graph
 
     def with_associations(self, nodes: DataFrame, associations: DataFrame) -> Knowledge:
         """The same with other associations, whose ``nodes`` need not be part of the package graph."""

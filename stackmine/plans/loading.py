@@ -136,3 +136,14 @@ def load_graph(graph: PackageGraph, associations: DataFrame, output: str) -> Dat
         *(partial((out / name).publish, rows.write.parquet) for name, rows in tables.items()),
     )
     return report
+
+
+def read_loaded_graph(folder: Folder) -> tuple[PackageGraph, DataFrame]:
+    """The graph and the associations that ``load_graph`` wrote."""
+
+    def read(name: str) -> DataFrame:
+        return folder.spark.read.parquet((folder / name).path)
+
+    typed = union_all(read(link_type).withColumn("link_type", F.lit(link_type)) for link_type in _LINK_TYPES)
+    links = skew_join(typed, read("resources"), "resource_id").drop("resource_id")
+    return PackageGraph(read("packages").drop("pkg_key"), read("versions"), links), read("associations")

@@ -28,9 +28,14 @@ class PlanStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = UpsertTable(Folder(spark, path), _SCHEMA, ["project_id"])
 
-    def add(self, projects: DataFrame, source_files: DataFrame, knowledge: Knowledge) -> None:
-        """Infer and store the plans of the accepted projects, replacing any that they have."""
-        inference = Inference.start(projects, source_files, knowledge)
+    def add(
+        self, projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, recover_imports: bool = False
+    ) -> None:
+        """Infer and store the plans of the accepted projects, replacing any that they have.
+
+        With ``recover_imports``, the imports of files that do not parse count too, now and in every refresh.
+        """
+        inference = Inference.start(projects, source_files, knowledge, recover_imports=recover_imports)
         imports = inference.imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
         plans = inference.plans.join(imports, "project_id", "left").withColumn("imports", or_empty("imports"))
         self._table.upsert(self._table.next_number(), _as_stored(plans))

@@ -7,8 +7,9 @@ from stackmine.operators import graph, pairs, registry, reports
 from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import EDGE, PackageGraph
 from stackmine.operators.topology import Topology
-from stackmine.plans import association_graph, loading
-from stackmine.sources.scratch import materialize, scratch_path
+from stackmine.plans import association_graph, loading, recrawl
+from stackmine.sources import graph_files
+from stackmine.sources.scratch import scratch_path
 from stackmine.sources.tables import Tables
 
 
@@ -20,8 +21,8 @@ def _topology(spark: SparkSession, data_dir: str) -> Topology:
     return Topology.build(Tables(spark, data_dir).read("packages"), dependency_edges(spark, data_dir))
 
 
-def _package_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.package_rules(to_sets(Tables(spark, data_dir).read_spread("install_baskets")))
+def _sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_sets(Tables(spark, data_dir).read_spread("install_baskets"))
 
 
 def graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,15 +83,27 @@ def association_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rules_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine one-to-one rules and store them as package nodes and weighted edges."""
-    rules = materialize(_package_rules(spark, data_dir))
-    return association_graph.rules_to_graph(rules, scratch_path(spark)).named_edges()
+    return association_graph.mine_graph(_sets(spark, data_dir), scratch_path(spark)).named_edges()
+
+
+def recrawl_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new crawl into the corpus, mine a new graph from it, and show which edges appear or vanish."""
+    inputs = map(Tables(spark, data_dir).read, ("manifest_rows", "fetch_log", "build_files"))
+    return recrawl.recrawl_to_graph(*inputs, scratch_path(spark))
+
+
+def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the graph as CSV files for a graph database, and read its nodes and relationships back."""
+    path = scratch_path(spark)
+    graph_files.write_graph_files(_graph(spark, data_dir), Tables(spark, data_dir).read("associations"), path)
+    return graph_files.read_graph_files(spark, path)
 
 
 def graph_association_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly mined rules into the stored associations, and show what happened to each edge."""
     tables, store = Tables(spark, data_dir), association_graph.GraphStore(spark, scratch_path(spark))
     store.create(tables.read("packages"), tables.read("associations"))
-    store.upsert(_package_rules(spark, data_dir))
+    store.upsert(pairs.package_rules(_sets(spark, data_dir)))
     return store.read().current_edges().select(*EDGE, "confidence", "lift", "merge_action")
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.operators import graph, python_sources, registry, rendering, reports, resolution
+from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import PackageGraph
 from stackmine.plans import end_to_end, exports
 from stackmine.plans import inference as jobs
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
+from stackmine.plans.stored_graph import build_stored_graph
 from stackmine.sources import metadata_files
 from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import Tables
@@ -19,15 +21,17 @@ from stackmine.sources.tables import Tables
 LAST_PLANNED_AT = datetime(2024, 2, 15, tzinfo=UTC)
 
 
+def _projects_and_files(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return tables.read("projects"), tables.read_spread("source_files")
+
+
 def _parsed(tables: Tables, with_calls: bool = False, recover: bool = False) -> DataFrame:
-    files = python_sources.project_files(tables.read("projects"), tables.read_spread("source_files"))
-    return python_sources.parse_sources(files, with_calls, recover)
+    return python_sources.parse_projects(*_projects_and_files(tables), with_calls, recover)
 
 
-def _inference(spark: SparkSession, data_dir: str, explain_all: bool = False) -> Inference:
+def _inference(spark: SparkSession, data_dir: str, explain: bool = False) -> Inference:
     tables = Tables(spark, data_dir)
-    projects, source_files = tables.read("projects"), tables.read_spread("source_files")
-    return Inference.start(projects, source_files, Knowledge.load(tables), explain_all=explain_all)
+    return Inference.start(*_projects_and_files(tables), Knowledge.load(tables), explain=explain)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,15 +150,31 @@ def render_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a JSON document that explains each project's inference, and read the documents back."""
     path = scratch_path(spark)
-    metadata_files.write_metadata(_inference(spark, data_dir, explain_all=True).metadata(), path)
+    metadata_files.write_metadata(_inference(spark, data_dir, explain=True).metadata(), path)
     return metadata_files.read_metadata(spark, path)
 
 
 def infer_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole inference: each project gets a Dockerfile, install commands or metadata, as it asks."""
     tables = Tables(spark, data_dir)
-    projects, source_files = tables.read("projects"), tables.read_spread("source_files")
-    return jobs.infer_environments(projects, source_files, Knowledge.load(tables), scratch_path(spark))
+    return jobs.infer_environments(*_projects_and_files(tables), Knowledge.load(tables), scratch_path(spark))
+
+
+def infer_from_stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exported graph with freshly mined rules merged in, and write every Dockerfile from that store."""
+    tables, store = Tables(spark, data_dir), scratch_path(spark)
+    sets = to_sets(tables.read_spread("install_baskets"))
+    build_stored_graph(PackageGraph.load(tables), tables.read("associations"), sets, store)
+    knowledge = Knowledge.load(tables, stored_graph=store)
+    return jobs.infer_dockerfiles(*_projects_and_files(tables), knowledge, scratch_path(spark))
+
+
+def infer_legacy_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every Dockerfile with the imports of Python 2 files included, and show what those added."""
+    tables = Tables(spark, data_dir)
+    arguments = *_projects_and_files(tables), Knowledge.load(tables), scratch_path(spark)
+    report = jobs.infer_dockerfiles(*arguments, recover_imports=True)
+    return report.select("project_id", "n_unparsed", "recovered", "dockerfile")
 
 
 def corpus_to_dockerfiles(spark: SparkSession, data_dir: str) -> DataFrame:

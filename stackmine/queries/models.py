@@ -31,7 +31,7 @@ def learned_import_resolver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider of each module as learned from declared requirements, beside those the graph knows."""
     tables = Tables(spark, data_dir)
     declaring = materialize(reports.declared_requirements(tables.read("projects"), tables.read("source_files")))
-    parsed = python_sources.parse_sources(python_sources.project_files(declaring, tables.read_spread("source_files")))
+    parsed = python_sources.parse_projects(declaring, tables.read_spread("source_files"))
     imports = python_sources.third_party_imports(parsed, tables.read("stdlib_modules"))
     predicted = materialize(import_resolver.learn_providers(imports, declaring))
     return import_resolver.with_known_providers(predicted, resolution.provided_modules(PackageGraph.load(tables)))

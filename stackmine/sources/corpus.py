@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.text import decode_utf8
 from stackmine.sources.folders import Folder
-from stackmine.sources.plain_files import write_files
-from stackmine.sources.scratch import task_count
+from stackmine.sources.plain_files import read_files, write_files
 
 FILE_NAMES = {"Dockerfile": "Dockerfile", "Requirements": "requirements.txt"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_corpus(files: DataFrame, root: str) -> None:
@@ -28,22 +26,13 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
 
     Gaps in the numbering and files of other names are skipped. Text that is not UTF-8 is null.
     """
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="{" + ",".join(FILE_NAMES.values()) + "}"
-    )
-    # Spark would list one folder and read some thirty files per task, which is mostly overhead.
-    configured, tasks = spark.conf.get(_LISTING_TASKS), 4 * task_count(spark)
-    spark.conf.set(_LISTING_TASKS, min(int(configured), tasks))
-    try:
-        files = reader.load(root).coalesce(tasks)
-    finally:
-        spark.conf.set(_LISTING_TASKS, configured)
-
+    files = read_files(Folder(spark, root), set(FILE_NAMES.values()))
+    n_bytes = F.length("content").cast("bigint")
     file_id = F.regexp_extract("path", r"/(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
     ftype = F.coalesce(*(F.when(F.col("path").endswith(name), ftype) for ftype, name in FILE_NAMES.items()))
-    return files.where(file_id.isNotNull() & (F.col("length") > 0)).select(
+    return files.where(file_id.isNotNull() & (n_bytes > 0)).select(
         file_id.alias("file_id"),
         ftype.alias("ftype"),
         decode_utf8(F.col("content")).alias("file_text"),
-        F.col("length").alias("n_bytes"),
+        n_bytes.alias("n_bytes"),
     )

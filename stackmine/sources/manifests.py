@@ -1,8 +1,11 @@
 """Crawl manifests: headerless CSV files of repository, git ref and path, one manifest per file type."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.operators.joins import union_all
 from stackmine.sources.folders import Folder
 
 FIELDS = ["repo", "git_ref", "file_path"]
@@ -10,6 +13,9 @@ _SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
 # Standard CSV, with every character of a field kept as it is.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A table of manifest rows, a folder that ``write_manifests`` laid out, or the ``ftype`` of each plain CSV path.
+Manifests = DataFrame | str | Mapping[str, str]
+
 
 def write_manifests(rows: DataFrame, path: str) -> None:
     """Write one manifest per ``ftype``, as the folders ``ftype=...`` under ``path``."""
@@ -30,5 +36,15 @@ def read_manifest(spark: SparkSession, path: str, ftype: str) -> DataFrame:
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """The same from all manifests that ``write_manifests`` laid out."""
+    if not all(name.startswith(("ftype=", "_", ".")) for name in Folder(spark, path).names()):
+        raise ValueError(f"{path} has no folder per file type, so each manifest has to be given with its ftype")
     # Spark reads an empty folder value as null.
     return _read(spark, path, f"{_SCHEMA}, ftype string").fillna("", ["ftype"])
+
+
+def manifest_rows(spark: SparkSession, manifests: Manifests) -> DataFrame:
+    """The rows of manifests in any of their forms, each with an ``entry_id`` of its own."""
+    if isinstance(manifests, Mapping):
+        rows = union_all(read_manifest(spark, path, ftype) for path, ftype in manifests.items())
+        return rows.withColumn("entry_id", F.monotonically_increasing_id())
+    return read_manifests(spark, manifests) if isinstance(manifests, str) else manifests

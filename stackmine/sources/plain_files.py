@@ -1,12 +1,12 @@
 """Read and write ordinary files from tasks, where Spark's own sources cannot.
 
-Spark's writers choose their file names themselves, and its readers hide every name that starts
-with an underscore, such as ``__init__.py``.
+Spark's writers choose their file names themselves. Its readers hide every name that starts with an
+underscore, such as ``__init__.py``, and keep a list of all files in one process.
 """
 
 import posixpath
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from stackmine.operators.joins import union_all
 from stackmine.sources.folders import Folder
-from stackmine.sources.scratch import task_count
+from stackmine.sources.scratch import materialize, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,10 +57,48 @@ def write_files(rows: DataFrame, path: Column, text: Column, root: Folder) -> No
     root.publish(write)
 
 
+def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def read_files(root: Folder, names: Collection[str]) -> DataFrame:
+    """``(path, content)`` for the files with one of ``names`` at any depth below ``root``, except in hidden folders.
+
+    Tasks list the tree a level at a time, and deal what they find out again before the next.
+    """
+    if not root.exists():
+        raise FileNotFoundError(f"{root.path} does not exist")
+    location, n_tasks = root.qualified_path(), task_count(root.spark)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = _open_root(location)
+        entries = (entry for path in _paths(batches) for entry in system.get_file_info(FileSelector(path or base)))
+        wanted = (e for e in entries if (e.base_name in names if e.is_file else not e.base_name.startswith(("_", "."))))
+        for found in batched(wanted, _FILES_PER_BATCH):
+            yield pa.record_batch({"path": [e.path for e in found], "is_file": [e.is_file for e in found]})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _open_root(location)
+        for paths in batched(_paths(batches), _FILES_PER_BATCH):
+            yield pa.record_batch({"path": paths, "content": [_read_bytes(system, path) for path in paths]})
+
+    folders, files = root.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        dealt = folders.repartition(n_tasks, "path")
+        level = materialize(dealt.mapInArrow(list_folders, "path string, is_file boolean"))
+        files.append(level.where("is_file"))
+        folders = level.where(~F.col("is_file"))
+    return union_all(files).repartition(n_tasks, "path").mapInArrow(read, "path string, content binary")
+
+
+def _read_bytes(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
 def _read_text(system: FileSystem, path: str) -> str | None:
     try:
-        with system.open_input_stream(path, compression=None) as stream:
-            return stream.read().decode()
+        return _read_bytes(system, path).decode()
     except (PermissionError, UnicodeDecodeError):
         return None
 

@@ -90,13 +90,14 @@ class UpsertTable(Batches):
         live = self._live_batches()
         if not live:
             return empty_table(self.root.spark, self.schema)
-        rows = self._scan(live[:1]).drop("batch")
+        rows = self.scan(live[:1]).drop("batch")
         if len(live) == 1:
             return rows
-        newest = self._scan(live[1:]).groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
+        newest = self.scan(live[1:]).groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
         return self._overlay(rows, newest.select("row.*"))
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+    def scan(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that were written in ``batches``, with their ``batch``."""
         reader = self.root.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.root.path)
         return reader.parquet(*(self.folder(batch).path for batch in batches))
 

@@ -17,8 +17,10 @@ from stackmine.streaming.runner import start_stream
 class InferenceStream:
     """Appends one ``(project_id, out_format, error, output_text)`` row for each submitted project."""
 
-    def __init__(self, spark: SparkSession, output: str, image: BaseImage = DEFAULT_IMAGE):
-        self._output, self._image = Folder(spark, output), image
+    def __init__(
+        self, spark: SparkSession, output: str, image: BaseImage = DEFAULT_IMAGE, recover_imports: bool = False
+    ):
+        self._output, self._image, self._recover_imports = Folder(spark, output), image, recover_imports
         self._answers = AppendTable(self._output / "answers", ANSWER_SCHEMA)
 
     def start(
@@ -31,7 +33,8 @@ class InferenceStream:
         def store(batch: DataFrame, number: int) -> None:
             # Ids mostly arrive in order, so their range lets the scan skip nearly all source files.
             first, last = batch.agg(F.min("project_id"), F.max("project_id")).first()
-            inference = Inference.start(batch, source_files.where(F.col("project_id").between(first, last)), knowledge)
+            files = source_files.where(F.col("project_id").between(first, last))
+            inference = Inference.start(batch, files, knowledge, explain=None, recover_imports=self._recover_imports)
             self._answers.append(number, combine_answers(inference.failures(), inference.outputs(self._image)))
 
         return start_stream(projects, store, self._answers, self._output, interval)

@@ -196,6 +196,26 @@ def graph_association_upsert(data):
     return [(*src, *dst, *state) for (src, dst), state in edges.items() if src != dst]
 
 
+def graph_export(data):
+    rows = {f"package:{row.package_id}": (row.pkg_name, row.pkg_system, None, None) for row in data.packages}
+    outgoing = set()
+    for version_id, package_id, _ in data.package_versions:
+        if package_id in nodes(data):
+            rows[f"version:{version_id}"] = None, None, None, None
+            outgoing.add((f"package:{package_id}", f"version>version:{version_id}"))
+    for version_id, link_type, name in data.resource_links:
+        kind = {"provides": "resource", "needs": "resource_dependency"}.get(link_type)
+        if kind and name and f"version:{version_id}" in rows:
+            rows[f"resource:{name}"] = name, None, None, None
+            outgoing.add((f"version:{version_id}", f"{kind}>resource:{name}"))
+    for number, src, dst, *measures in data.associations:
+        if src in nodes(data) and dst in nodes(data):
+            rows[own := f"association:{number}"] = None, None, *measures
+            outgoing |= {(f"package:{src}", f"association>{own}"), (own, f"association>package:{dst}")}
+    lists = grouped(sorted(outgoing))
+    return [(node, node.split(":")[0], *values, lists[node]) for node, values in rows.items()]
+
+
 def _cycle_of(data):
     below = reach(data)
     return {node: frozenset(other for other in below[node] if node in below[other]) for node in below}

@@ -77,9 +77,14 @@ def declared_keys(data, project):
 class Plan:
     """The whole inference for one project."""
 
-    def __init__(self, data, project, edge_sets, registry):
+    def __init__(self, data, project, edge_sets, registry, recover=False):
         self.id, self.project, self.registry = project.project_id, project, registry
         self.files, self.imports = files(data)[self.id], imports(data, self.id)
+        self.unparsed = [file.source_text for file, found in self.files if found.status == "syntax_error"]
+        stdlib = {row.module_name for row in data.stdlib_modules}
+        salvaged = {name for text in self.unparsed * recover for name in salvage(text)}
+        self.recovered = sorted(name for name in salvaged - {*self.imports} if name.split(".")[0] not in stdlib)
+        self.imports += self.recovered
         self.matched = {key for module in self.imports for key in matches(data, module)}
         candidates = self.matched | set(map(pip_key, self.imports))
         self.roots = sorted(("pip", key) for key in candidates if self.is_valid(("pip", key)))
@@ -159,7 +164,7 @@ class Plan:
 
 
 @cache
-def plans(data, before=None, associated=None):
+def plans(data, before=None, associated=None, recover=False):
     resources = graph.resource_pairs(data)
     associated = graph.association_pairs(data) if associated is None else associated
     edge_sets = {
@@ -167,7 +172,7 @@ def plans(data, before=None, associated=None):
         "deps": graph.adjacency(resources),
         "assoc": graph.adjacency(associated),
     }
-    return [Plan(data, p, edge_sets, graph.registry(data, before)) for p in data.projects if not _error(p)]
+    return [Plan(data, p, edge_sets, graph.registry(data, before), recover) for p in data.projects if not _error(p)]
 
 
 def validate_requests(data):
@@ -304,6 +309,15 @@ def infer_environments(data):
         yield project_id, out_format, error, None if error else renderers[out_format](by_id[project_id])
 
 
+def infer_from_stored_graph(data):
+    merged = frozenset((edge[:2], edge[2:4]) for edge in graph.graph_association_upsert(data))
+    return [(plan.id, len(plan.order), plan.dockerfile()) for plan in plans(data, associated=merged)]
+
+
+def infer_legacy_projects(data):
+    return [(plan.id, len(plan.unparsed), plan.recovered, plan.dockerfile()) for plan in plans(data, recover=True)]
+
+
 def corpus_to_dockerfiles(data):
     rules = graph.package_rules([set(tokens) for _, _, tokens in extraction.extract_baskets(data)])
     mined = frozenset((graph.package(*rule[:2]), graph.package(*rule[2:4])) for rule in rules)

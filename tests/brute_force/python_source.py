@@ -32,10 +32,9 @@ def _path(node):
 
 
 def salvage(text):
-    """The modules of those lines of a broken file that parse on their own once their aliases are gone."""
+    """The modules of those statements of a broken file that parse on their own."""
     code = re.sub(r"(?s)('{3}|\"{3}).*?(\1|\Z)", "''", text.removeprefix("\N{BYTE ORDER MARK}"))
-    lines = re.sub(r"\\\r?\n| as [\w.]+", " ", code).splitlines()
-    statements = (re.sub(r"^(from .*? import\b).*", r"\1 x", line.strip()) for line in lines)
+    statements = re.findall(r"from [\w.]+ import \([^)]*\)|\S[^\r\n]*", re.sub(r"\\\r?\n", " ", code))
     return {module for statement in statements for module in analyse(statement, ()).modules}
 
 

@@ -6,18 +6,20 @@ from stackmine.sources.tables import Tables
 from tests import small_ecosystem
 from tests.compare import assert_same_rows
 from tests.odd_rows import day
+from tests.stops import written_files
 from tests.tables import write_tables
 
 
-def test_one_folder_gets_its_dockerfile(spark, tmp_path, capsys):
-    (tmp_path / "app").mkdir()
-    (tmp_path / "app" / "__main__.py").write_text("import psycopg2\nprint 'written for Python 2'")
+def test_one_folder_gets_its_dockerfile(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    (tmp_path / "src/app").mkdir(parents=True)
+    (tmp_path / "src/app/__main__.py").write_text("import psycopg2\nprint 'written for Python 2'")
     tables = write_tables(tmp_path / "tables", small_ecosystem.ROWS)
     options = ["--tables", tables, "--only", "deps", "--image", "python:2.7.18", "--cmd", "python", "-m", "app"]
-    main(["show", str(tmp_path / "app"), "--recover-imports", *options])
+    main(["show", str(tmp_path / "src/app"), "--recover-imports", *options])
     assert capsys.readouterr().out.splitlines() == [
         "FROM python:2.7.18",
-        "COPY app /app",
+        "COPY src/app /app",
         'RUN ["pip","install","psycopg2"]',
         'CMD ["python","-m","app"]',
     ]
@@ -39,6 +41,27 @@ def test_each_job_reads_what_the_one_before_it_wrote(spark, tmp_path):
     assert Tables(spark, f"{tmp_path}/graph").read("associations").count() == 2
 
 
+def test_inference_reads_a_stored_graph_and_refuses_stale_folders(spark, tmp_path):
+    rows = small_ecosystem.with_projects(["import yaml, psycopg2"])
+    baskets = {"install_baskets": [(n, ["pip_psycopg2", "apt_gcc"], day(0)) for n in range(5)]}
+    store = ["--tables", write_tables(tmp_path / "export", rows | baskets), "--output", f"{tmp_path}/store"]
+    requests = {name: rows[name] for name in ("projects", "source_files", "registry_log")}
+    infer = ["infer", "--tables", write_tables(tmp_path / "requests", requests), "--graph", f"{tmp_path}/store"]
+
+    for job, expected in {"build-graph": "gcc psycopg2", "load-graph": "gcc libpq-dev psycopg2 six PyYAML"}.items():
+        main([job, *store])
+        stored = written_files(tmp_path / "store")
+        main([*infer, "--output", f"{tmp_path}/after-{job}"])
+        plan = spark.read.parquet(f"{tmp_path}/after-{job}/plans").first()
+        assert [package.install_name for package in plan.packages] == expected.split()
+        assert written_files(tmp_path / "store") == stored
+
+    other_lookup = [*infer, "--output", f"{tmp_path}/after-load-graph", "--only-strong"]
+    for changed in (["build-graph", *store, "--min-confidence", "0.99"], other_lookup):
+        with pytest.raises(SystemExit, match="other options"):
+            main(changed)
+
+
 def test_a_stream_and_a_query_write_the_same_snapshot(spark, tmp_path):
     folders = ["--tables", write_tables(tmp_path / "tables", small_ecosystem.ROWS), "--output", str(tmp_path)]
     main(["stream", "registry", *folders])

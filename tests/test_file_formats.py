@@ -3,10 +3,14 @@ import json
 
 import pytest
 
-from stackmine.sources import basket_files, corpus, manifests, metadata_files, plain_files, rule_files
+from stackmine.operators.graph import PackageGraph
+from stackmine.sources import basket_files, corpus, graph_files, manifests, metadata_files, plain_files, rule_files
+from stackmine.sources.tables import Tables
+from tests import brute_force
+from tests.brute_force.data import Data
 from tests.compare import assert_same_rows
 from tests.odd_rows import LINE_SEPARATOR, day
-from tests.tables import frame
+from tests.tables import frame, write_tables
 
 
 def _write(root, files):
@@ -36,9 +40,11 @@ def test_numbered_folders_may_have_gaps_and_strays(spark, tmp_path):
         "70/requirements.txt": b"\xff",
         "71/Dockerfile": b"",
         "backup/Dockerfile": b"no",
+        "_draft/5/Dockerfile": b"no",
     }
     found = corpus.read_corpus(spark, _write(tmp_path, files))
     assert_same_rows(found, [(3, "Dockerfile", "a\r\n", 3), (70, "Requirements", None, 1)])
+    assert not any(str(tmp_path) in path for path in found.inputFiles())
 
 
 def test_a_corpus_is_laid_out_by_type_and_id(spark, tmp_path):
@@ -76,6 +82,21 @@ def test_a_basket_that_does_not_fit_a_line_is_quarantined_or_refused(spark, tmp_
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [(2, ["c d"])])
 
 
+def test_graph_files_keep_every_character_and_number(spark, tmp_path):
+    names = ["", " a ", 'a,"b""', "a\\", "a\nb", "a\r\nb", "a\r", "#a", "\0", "\N{BYTE ORDER MARK}é", "null", '""']
+    measures = [None, float("nan"), float("inf"), -float("inf"), 1e-300, 0.1 + 0.2]
+    rows = {
+        "packages": [(n, name, name) for n, name in enumerate(names)],
+        "package_versions": [(1, 0, None)],
+        "resource_links": [(1, "needs", name) for name in names * 2],
+        "associations": [(n, 0, n, value, value) for n, value in enumerate(measures)],
+    }
+    tables = Tables(spark, write_tables(tmp_path / "tables", rows))
+    graph_files.write_graph_files(PackageGraph.load(tables), tables.read("associations"), f"{tmp_path}/csv")
+    brute_force.check("graph_export", Data(tables.folder), graph_files.read_graph_files(spark, f"{tmp_path}/csv"))
+    assert _lines(tmp_path / "csv/nodes/label=version")[0] == '"node_id","node_name","pkg_system","confidence","lift"'
+
+
 def test_a_rule_is_one_line_of_text(spark, tmp_path):
     rules = spark.createDataFrame([(["a", "b\n"], ["c"], 3, 0.5, 0.75, 1.5)], rule_files.SCHEMA)
     rule_files.write_rules_text(rules, f"{tmp_path}/text")

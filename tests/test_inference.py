@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.import_scan import scan_imports
 from stackmine.operators import python_sources, rendering
+from stackmine.operators.registry import registry_snapshot
 from stackmine.plans import exports
+from stackmine.plans.concurrency import concurrently
+from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
 from stackmine.sources.tables import Tables
+from stackmine.streaming.inference import InferenceStream
 from tests import small_ecosystem
 from tests.brute_force.data import grouped
 from tests.brute_force.python_source import analyse
@@ -121,6 +125,59 @@ def test_scanning_finds_the_imports_that_parsing_does(spark, data):
     assert_same_rows(scanned, [(text, sorted(analyse(text, ()).modules)) for text in texts])
 
 
+def test_scanning_takes_only_well_formed_statements(spark):
+    expected = {
+        "print 'x'\ntry: import a . b, print as c\nexcept E, e: from d import(f as g, # )\n h,)": ["a.b", "print", "d"],
+        "import no as a.b\nimport no,\nfrom no import\nfrom no import (a\nimport no 'x'\nimport no and run it": [],
+        "s = 'unclosed; import no\rfrom a import *\r\n\'\'\'unclosed\nimport no": ["a"],
+    }
+    files = frame(spark, "source_files", [(1, "a.py", text) for text in expected])
+    assert_same_rows(files.select("source_text", scan_imports(F.col("source_text"))), expected.items())
+
+
+def test_a_file_too_deep_for_the_parser_keeps_its_imports(spark):
+    deep = ["x = " + "1 + " * 12_000 + "1", "if x: pass\n" + "elif x: pass\n" * 7000]
+    files = frame(spark, "source_files", [(1, "a.py", f"import numpy\n{text}") for text in deep])
+    parsed = python_sources.parse_sources(files)
+    assert_same_rows(parsed.select("parse_status", "events.module"), [("ok", ["numpy"])] * 2)
+
+
+def test_the_text_of_python_files_is_not_shuffled(spark, data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    parsed = python_sources.parse_projects(*_inputs(Tables(spark, data.folder)))
+    pending, moved = [parsed._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange" and "source_text" in node.output().toString():
+            moved.append(node.toString())
+    assert all("NOT EndsWith(file_path" in plan and "Union" not in plan for plan in moved)
+
+
+def test_every_job_can_recover_the_imports_of_python_2(spark, tmp_path):
+    tables = Tables(spark, write_tables(tmp_path / "tables", small_ecosystem.with_projects(["import six\nprint 'x'"])))
+    store = PlanStore(spark, f"{tmp_path}/store")
+    stream = InferenceStream(spark, f"{tmp_path}/stream", recover_imports=True)
+    chained, _, _ = concurrently(
+        spark,
+        lambda: corpus_to_dockerfiles(tables, f"{tmp_path}/all", recover_imports=True),
+        lambda: store.add(*_inputs(tables), Knowledge.load(tables), recover_imports=True),
+        lambda: stream.follow(tables).awaitTermination(),
+    )
+    assert store.read().first().install_commands == "pip install six"
+    assert '"six"' in chained.first().dockerfile == stream.read().first().output_text
+
+
+def test_release_files_are_counted_whatever_they_hold(spark):
+    bodies = {
+        "repeated-key": '{"info":{"name":"A"},"releases":{"1":[{"f":1,"f":2}],"2":[1]}}',
+        "not-arrays": r'{"info":{"name":"_\"b\u00e9"},"releases":{"1":"[1,2]","2":{"a":[1]},"3":null}}',
+        "not-a-name": '{"info":{"name":7},"releases":{"1":[1]}}',
+    }
+    log = frame(spark, "registry_log", [(1, name, day(0), 200, body) for name, body in bodies.items()])
+    assert_same_rows(registry_snapshot(log), [("repeated-key", "A", 2, True), ("not-arrays", '_"bé', 0, False)])
+
+
 def test_source_is_never_executed(spark, tmp_path):
     files = frame(spark, "source_files", [(1, "a.py", f"open({str(tmp_path / 'ran')!r}, 'w')")])
     assert python_sources.parse_sources(files, True).first().parse_status == "ok"

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stackmine.operators.baskets import Threshold
 from stackmine.operators.extraction import DOCKERFILE
 from stackmine.operators.graph import EDGE, PackageGraph
-from stackmine.plans import association_graph, crawl, extraction, inference, loading, mining
+from stackmine.plans import association_graph, crawl, extraction, inference, loading, mining, recrawl
 from stackmine.plans.association_graph import AssociationGraph, GraphStore
 from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.knowledge import Knowledge
@@ -15,6 +16,7 @@ from stackmine.sources.rule_files import read_rules_json
 from stackmine.sources.tables import Tables
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
+from tests.odd_rows import day
 from tests.stops import stopped_at, written_files
 from tests.tables import frame
 
@@ -55,18 +57,45 @@ def test_a_corpus_refresh_is_all_or_nothing_and_can_be_repeated(spark, data, tab
     assert_same_rows(store.read(), [(*row[:-1], "kept") for row in brute_force.crawl.corpus_refresh_upsert(data)])
 
 
-def test_an_interrupted_month_of_baskets_lands_once(spark, data, tables, tmp_path):
-    store = extraction.BasketStore(spark, str(tmp_path))
+def test_an_interrupted_month_and_late_files_each_land_once(spark, data, tables, tmp_path):
+    store, files, is_late = extraction.BasketStore(spark, str(tmp_path)), tables.read("build_files"), "file_id % 9 = 0"
     store.create(tables.read("install_baskets"))
-    with stopped_at("batch=202402"):
-        store.append_by_month(tables.read("build_files"))
+    with stopped_at("batch=202402000000"):
+        store.append_by_month(files.where(f"NOT {is_late}"))
     earlier = written_files(tmp_path)
-    store.append_by_month(tables.read("build_files"))
-    store.append(202403, tables.read("build_files"))
+    store.append_by_month(files.where(f"NOT {is_late}"))
+    store.append_by_month(files.where(is_late))
+    store.append(202403000001, files)
     assert earlier.items() <= written_files(tmp_path).items()
     brute_force.check("append_baskets", data, store.read())
 
 
+def test_a_recrawl_from_plain_manifests_resumes_after_a_stop(spark, tmp_path):
+    def saved(file_id, text):
+        return file_id, "Requirements", "o/r", "https://raw.example/o/r/main", f"{file_id}.txt", text, day(0)
+
+    def fetched(name, body):
+        return len(name), f"https://raw.example/o/r/main/{name}", day(1), 200, body
+
+    (tmp_path / "lists.csv").write_text("o/r,main,1.txt\no/r,,incomplete\n")
+    (tmp_path / "images.csv").write_text("o/r,refs/heads/main,Dockerfile\n")
+    arguments = (
+        {f"{tmp_path}/lists.csv": "Requirements", f"{tmp_path}/images.csv": DOCKERFILE},
+        frame(spark, "fetch_log", [fetched("1.txt", b"a"), fetched("Dockerfile", b"RUN pip install a new")]),
+        frame(spark, "build_files", [saved(1, "a\nold"), saved(2, "a\nsame")]),
+        f"{tmp_path}/out",
+        Threshold(1, 0),
+    )
+    with stopped_at("/versions"):
+        recrawl.recrawl_to_graph(*arguments)
+    changes = recrawl.recrawl_to_graph(*arguments).select("src_name", "dst_name", "edge_change")
+    assert_same_rows(changes, [("old", "a", "dropped"), ("new", "a", "added"), ("same", "a", "kept")])
+    assert Tables(spark, f"{tmp_path}/out/graph").read("associations").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+    with pytest.raises(ValueError, match="with its ftype"):
+        crawl.crawl_corpus(f"{tmp_path}/lists.csv", arguments[1], f"{tmp_path}/untyped")
+
+
 def test_rules_are_mined_from_text_lines(spark, tmp_path):
     (tmp_path / "baskets.txt").write_text("1 a b \n" * 5 + "\n2\n3 b\n" * 5)
     rules = mining.mine_rules(spark, f"{tmp_path}/baskets.txt", str(tmp_path))
@@ -84,6 +113,8 @@ def test_graph_nodes_get_the_same_ids_on_a_rerun(spark, tmp_path):
     second = association_graph.rules_to_graph(rules.orderBy("src_system"), f"{tmp_path}/second")
     assert first.packages.count() == 3
     assert_same_rows(first.packages, Tables(spark, f"{tmp_path}/second/graph").read("packages"))
+    with pytest.raises(FileExistsError, match="other options"):
+        association_graph.rules_to_graph(rules.where("confidence > 0.85"), f"{tmp_path}/first")
     with pytest.raises(ValueError, match="belongs to 0 nodes"):
         AssociationGraph(second.packages.where("pkg_system = 'pip'"), second.associations).check()
 
@@ -151,5 +182,8 @@ def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, data, tables,
     samples = read_baskets(spark, f"{tmp_path}/extraction/samples").drop("line_text")
     assert_same_rows(samples, [(row[0], row[2]) for row in brute_force.extraction.extract_baskets(data)])
     brute_force.check("broken_includes", data, spark.read.parquet(f"{tmp_path}/extraction/broken_includes"))
+    included = {url for file in data.build_files for url, _ in brute_force.extraction.expansion(data, file)[1]}
+    parsed = [row.url for row in spark.read.parquet(f"{tmp_path}/extraction/fetched_files").collect()]
+    assert sorted(parsed) == sorted(included & brute_force.crawl.responses(data).keys())
     n_edges = Tables(spark, f"{tmp_path}/graph").read("associations").count()
     assert read_rules_json(spark, f"{tmp_path}/rules_json").count() == n_edges > 0
