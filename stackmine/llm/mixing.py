@@ -43,15 +43,23 @@ def _apportion(weights: Sequence[float], period: int) -> list[int]:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Target weights by source, in any unit. ``None`` names the null source, and all unnamed ones share ``others``."""
+    """Target weights by source. ``None`` names the null source, and all unnamed ones share ``others``.
+
+    The weights and ``block_size`` count documents, or else the unit of ``size_column``, such as tokens.
+    A document belongs to the block in which it starts, and a null or smaller size counts as 1.
+    """
 
     weights: Mapping[str | None, float]
     others: float = 0
+    block_size: int = 1
+    size_column: str | None = None
 
     def __post_init__(self):
         weights = [*self.weights.values(), self.others]
         if not (all(0 <= weight < math.inf for weight in weights) and any(weights)):
             raise ValueError("weights must be finite and not negative, and one must be positive")
+        if self.block_size < 1:
+            raise ValueError("block_size must be at least 1")
 
     def lanes(self) -> tuple[list[str | None], list[int]]:
         """The named sources in order, and the slots per period of each, followed by those of the others."""
@@ -59,26 +67,33 @@ class Mixture:
         return names, _apportion([*map(self.weights.get, names), self.others], MAX_PERIOD)
 
 
+def _size(size_column: str | None) -> Column:
+    return F.greatest(F.col(size_column).cast("long"), F.lit(1)) if size_column else F.lit(1)
+
+
 def flattened_mixture(
     docs: DataFrame,
     source_column: str = "source",
     keep_share: float = 0.8,
     exponent: float = 0.5,
     max_sources: int = 200,
+    block_size: int = 1,
+    size_column: str | None = None,
 ) -> Mixture:
     """Weights in proportion to each source's size to the power ``exponent``, as far as no document is repeated.
 
-    The mixture can be filled with ``keep_share`` of all documents. Sources that are too small for
+    The mixture can be filled with ``keep_share`` of the corpus. Sources that are too small for
     their weight are used whole, and the largest ones give up the rest. Only the ``max_sources``
     largest sources are named; all others count as one. A weight below ``1 / MAX_PERIOD`` is zero.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must lie in (0, 1]")
-    counts = docs.groupBy(F.col(source_column).cast("string").alias("source")).count()
-    named = dict(counts.orderBy(F.desc("count"), "source").limit(max_sources).collect())
+    by_source = docs.groupBy(F.col(source_column).cast("string").alias("source"))
+    totals = by_source.agg(F.sum(_size(size_column)).alias("size"))
+    named = dict(totals.orderBy(F.desc("size"), "source").limit(max_sources).collect())
     if not named:
-        return Mixture({}, others=1)
-    sizes = np.array([*named.values(), docs.count() - sum(named.values())], float)
+        return Mixture({}, 1, block_size, size_column)
+    sizes = np.array([*named.values(), totals.agg(F.sum("size")).first()[0] - sum(named.values())], float)
     budget, low, high = keep_share * sizes.sum(), 0.0, sizes.sum()
     for _ in range(100):
         level = (low + high) / 2
@@ -87,7 +102,7 @@ def flattened_mixture(
     shares = np.floor(np.minimum(sizes, low * sizes**exponent) / budget * MAX_PERIOD).astype(int)
     for _ in range(MAX_PERIOD - shares.sum()):
         shares[np.argmax(sizes / (shares + 1))] += 1
-    return Mixture(dict(zip(named, shares.tolist())), others=int(shares[-1]))
+    return Mixture(dict(zip(named, shares.tolist())), int(shares[-1]), block_size, size_column)
 
 
 def one_period(shares: Sequence[int]) -> list[int]:
@@ -110,46 +125,44 @@ def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
-def _numbered(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """Add ``number``, from 0 in each ``lane``, in the order of ``draw``. A lane is cut into buckets of draws."""
+def _laid_out(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Add ``start``: the ``size`` of all rows of the ``lane`` with a lower ``draw``. A lane is cut into buckets."""
     rows = rows.withColumn("bucket", F.floor(F.col("draw") / _DRAWS * n_buckets))
-    through = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
-    offsets = rows.groupBy("lane", "bucket").count().withColumn("offset", through - F.col("count"))
-    within = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy("draw", "id"))
-    return rows.join(offsets, ["lane", "bucket"]).withColumn("number", F.col("offset") + within - 1)
+    totals = rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("total")
+    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "id", "size")
+    start = F.col("offset") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    return rows.join(totals.withColumn("offset", before), ["lane", "bucket"]).withColumn("start", start)
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _schedule(
-    docs: DataFrame, mixture: Mixture, id_column: str, source_column: str, block_size: int, seed: int
-) -> DataFrame:
+def _schedule(docs: DataFrame, mixture: Mixture, id_column: str, source_column: str, seed: int) -> DataFrame:
     """The input ``row`` as a struct, its ``id`` and ``source``, and the columns of ``schedule_sources``."""
-    if block_size < 1:
-        raise ValueError("block_size must be at least 1")
-    spark, (names, shares) = docs.sparkSession, mixture.lanes()
+    spark, block_size, (names, shares) = docs.sparkSession, mixture.block_size, mixture.lanes()
     period, slots = sum(shares), [[] for _ in shares]
     for slot, lane in enumerate(one_period(shares)):
         slots[lane].append(slot)
 
-    rows = docs.select(F.struct("*"), F.col(id_column), F.col(source_column)).toDF("row", "id", "source")
+    rows = docs.select(F.struct("*"), F.col(id_column), F.col(source_column), _size(mixture.size_column))
+    rows = rows.toDF("row", "id", "source", "size")
     named = _small_table(spark, name=pa.array(names, pa.string()), lane=pa.array(range(len(names)), pa.int32()))
     rows = rows.join(named, F.col("source").cast("string").eqNullSafe(F.col("name")), "left").drop("name")
     draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
     rows = rows.withColumns({"lane": F.coalesce("lane", F.lit(len(names))), "draw": draw})
 
-    sizes = dict(rows.groupBy("lane").count().collect())
+    sizes = dict(rows.groupBy("lane").sum("size").collect())
     first_missing = {lane: divmod(-(-sizes.get(lane, 0) // block_size), n) for lane, n in enumerate(shares) if n}
     end = min(cycle * period + slots[lane][turn] for lane, (cycle, turn) in first_missing.items())
 
     lanes = pa.array(range(len(shares)), pa.int32())
     turns = _small_table(spark, lane=lanes, slots=pa.array([own or None for own in slots], pa.list_(pa.int32())))
-    block, share = _quotient(F.col("number"), block_size), F.array_size("slots")
+    block, share = _quotient(F.col("start"), block_size), F.array_size("slots")
     slot = _quotient(block, share) * period + F.get("slots", (block % share).cast("int"))
     return (
-        _numbered(rows, _BUCKETS_PER_TASK * task_count(spark))
+        _laid_out(rows, _BUCKETS_PER_TASK * task_count(spark))
         .join(turns, "lane")
         .select(
             "row",
@@ -160,23 +173,18 @@ def _schedule(
             _quotient(block * period, share).alias("release"),
             _quotient((block + 1) * period + share - 1, share).alias("deadline"),
             slot.alias("slot"),
-            (slot * block_size + F.col("number") % block_size).alias("position"),
+            (slot * block_size + F.col("start") % block_size).alias("position"),
             F.coalesce(slot < end, F.lit(False)).alias("selected"),
         )
     )
 
 
 def schedule_sources(
-    docs: DataFrame,
-    mixture: Mixture,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-    block_size: int = 1,
-    seed: int = 0,
+    docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", source_column: str = "source", seed: int = 0
 ) -> DataFrame:
     """One row per input row: ``(id, source, weight, block, release, deadline, slot, position, selected)``.
 
-    A source's documents are shuffled by ``seed`` and cut into blocks of ``block_size``, of which the
+    A source's documents are shuffled by ``seed`` and cut into the mixture's blocks, of which the
     last may be shorter. ``position`` orders the documents. The mixture ends at the first slot whose
     source has run out, so a weighted source without documents ends it within one period. The rows
     before that slot are ``selected``, and the others are their source's surplus.
@@ -184,18 +192,13 @@ def schedule_sources(
     A source of weight zero has no slots and is not selected. Null is a source like any other. Rows
     with a null or repeated id each get a position of their own. Texts are not read.
     """
-    scheduled = _schedule(docs, mixture, id_column, source_column, block_size, seed).drop("row")
+    scheduled = _schedule(docs, mixture, id_column, source_column, seed).drop("row")
     return scheduled.toDF(id_column, source_column, *scheduled.columns[2:])
 
 
 def mix_sources(
-    docs: DataFrame,
-    mixture: Mixture,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-    block_size: int = 1,
-    seed: int = 0,
+    docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", source_column: str = "source", seed: int = 0
 ) -> DataFrame:
     """The rows that ``schedule_sources`` selects, with their columns unchanged, sorted into the mixture's order."""
-    scheduled = _schedule(docs, mixture, id_column, source_column, block_size, seed)
+    scheduled = _schedule(docs, mixture, id_column, source_column, seed)
     return scheduled.where("selected").select("row", "position").orderBy("position").select("row.*")

@@ -12,8 +12,8 @@ _SYLLABLES = "ba ce di fo gu la me ni po ru sa te vi wo zu ar en il on ur".split
 
 # Names that the operators use for their results or while they work.
 CLASHING_NAMES = (
-    "_result _salt _n_salts id row key digest rank count node lane bucket number position selected score predicted "
-    "kept component_id token_ids n_tokens decoded secrets notices n_words host label vector with.dot"
+    "_result _salt _n_salts id row key digest rank count node lane bucket size start position selected score "
+    "predicted kept component_id token_ids n_tokens decoded secrets notices n_words host label vector with.dot"
 ).split()
 
 
