@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.llm.batches import clean_text, utf8, word_windows
-from stackmine.llm.sampling import bounded_sample
-from stackmine.sources.scratch import materialize
+from stackmine.llm.sampling import stratified_sample
 
-MAX_TRAINING_DOCS = 5_000
+MAX_DOCS_PER_LANGUAGE = 1_000
 MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 15
@@ -50,20 +49,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, text_column: str = "text", language_column: str = "lang", max_docs: int = MAX_TRAINING_DOCS
+    docs: DataFrame, text_column: str = "text", language_column: str = "lang", max_docs: int = MAX_DOCS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Count the trigrams of a repeatable sample of at most ``max_docs`` whole labelled texts.
+    """Count the trigrams of a repeatable sample of at most ``max_docs`` whole texts per language.
 
     Rows with a null language are ignored, and without any other the only language is ``und``, for
     undetermined. More than ``MAX_LANGUAGES`` different labels are an error.
     """
     language = F.lower(F.col(language_column).cast("string")).alias("language")
     labelled = docs.select(language, clean_text(text_column).alias("text")).dropna()
-    sample = bounded_sample(labelled, F.col("text"), max_docs)
-    sample = materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    languages = sorted(row[0] for row in sample.select("language").distinct().take(MAX_LANGUAGES + 1)) or ["und"]
-    if len(languages) > MAX_LANGUAGES:
+    sizes = dict(labelled.groupBy("language").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")
+    sample = stratified_sample(labelled, F.col("text"), max_docs, "language", sizes)
+    sample, languages = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism), sorted(sizes) or ["und"]
     shape = len(languages), 1 << _BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -169,6 +169,7 @@ def scan_licenses(
     notices, and repeated rows get equal results.
     """
     notices = tuple(notices)
+    # This refuses unusable notices before any task starts.
     NoticeFinder(notices)
 
     def make_kernel() -> Kernel:

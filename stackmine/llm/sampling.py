@@ -3,15 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.operators.joins import top_per_key
+
 _DRAWS = 1 << 52
 
 
+def _draw(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
+
+
+def _shortlist(rows: DataFrame, key: Column, max_rows: int, n_rows: Column | int) -> DataFrame:
+    """About twice ``max_rows`` distinct rows. All others are filtered out in the scan."""
+    return rows.where(_draw(key) * n_rows < 2 * max_rows + 20).distinct()
+
+
 def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows: those whose ``key`` hashes lowest, however the table is partitioned.
-
-    All but about twice that many are filtered out in the scan, so the final choice is a small one.
-    Rows with one key share their fate, so the key should tell rows apart.
-    """
-    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
-    share = min(1.0, (2 * max_rows + 20) / max(rows.count(), 1))
-    return rows.where(draw < int(share * _DRAWS)).orderBy(draw).limit(max_rows)
+    """At most ``max_rows`` distinct rows: those whose ``key`` hashes lowest, however the table is partitioned."""
+    return _shortlist(rows, key, max_rows, rows.count()).orderBy(_draw(key)).limit(max_rows)
+
+
+def stratified_sample(rows: DataFrame, key: Column, max_rows: int, by: str, sizes: dict[str, int]) -> DataFrame:
+    """A ``bounded_sample`` for each value of the column ``by``, given the ``sizes`` of these groups."""
+    n_rows = F.coalesce(*(F.when(F.col(by) == value, size) for value, size in sizes.items()), F.lit(0))
+    return top_per_key(_shortlist(rows, key, max_rows, n_rows), [by], [_draw(key)], max_rows).drop("rank_no")

@@ -28,7 +28,7 @@ _MIN_VALUE_LENGTH = 6
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 # One more symbol stands for all other characters, and another for the start of a string.
 _OTHER, _START, _N_SYMBOLS = range(len(_ALPHABET), len(_ALPHABET) + 3)
-_SYMBOLS = np.array([_ALPHABET.index(chr(byte)) if chr(byte) in _ALPHABET else _OTHER for byte in range(128)])
+_SYMBOLS = np.uint8([_ALPHABET.index(chr(byte)) if chr(byte) in _ALPHABET else _OTHER for byte in range(128)])
 # As how many observations the distribution of the next shorter context counts.
 _BACKOFF_WEIGHT = 40
 # The share of a model's belief that any symbol may follow, which limits what one odd character can prove.
@@ -52,7 +52,7 @@ _PROGRAM_WORDS = (
 
 def _trigrams(strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In runs of bounded length: for each character, its string's number and its cell with the two before it."""
-    symbols = _SYMBOLS.astype(np.uint8)[np.frombuffer("".join(strings).encode("ascii", "replace"), np.uint8)]
+    symbols = _SYMBOLS[np.frombuffer("".join(strings).encode("ascii", "replace"), np.uint8)]
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
     padded = np.insert(symbols, np.repeat(np.cumsum(lengths) - lengths, 2), _START)
     ends = np.cumsum(lengths + 2)

@@ -26,6 +26,12 @@ def test_held_out_texts_are_recognised(model, held_out):
     assert sum(guess == doc["lang"] for guess, doc in zip(guesses, held_out)) >= 0.97 * len(held_out)
 
 
+def test_neither_a_common_language_nor_copies_crowd_others_out_of_the_sample(spark):
+    rows = [("the same again", "en")] * 3000 + [("quick brown fox", "en"), ("zwölf boxkämpfer", "DE")]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"), max_docs=1500)
+    assert [model.languages[model.log_likelihoods(text).argmax()] for text in (b"brown", b"boxk")] == ["en", "de"]
+
+
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark, model, held_out):
     text = {doc["lang"]: doc["text"] for doc in held_out if len(doc["text"]) > 3000}
     crawl = [(0, f"https://site-{lang}.com/{n}", text[lang]) for lang in text for n in range(10)]

@@ -6,7 +6,9 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stackmine.llm import queries
 from stackmine.llm.secret_scan import fit_secret_model, labelled_strings, scan_secrets
@@ -58,8 +60,7 @@ def test_unseen_keys_and_the_names_in_real_modules_are_told_apart(model):
     draw = random.Random(1)
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 48))) for _ in range(1000)]
-    modules = (np, np.testing, pytest, __import__("pyspark.sql.functions").sql.functions, __import__("pyarrow"))
-    names = sorted({name for module in modules for name in dir(module) if len(name) >= 20})
+    names = sorted({name for module in (np, np.testing, pa, pytest, F) for name in dir(module) if len(name) >= 20})
     assert len(names) > 50
     assert np.mean(model.evidence(keys) >= 12) > 0.95
     assert np.mean(model.evidence(names) >= 12) < 0.03
