@@ -79,7 +79,7 @@ def _walk_lots(roots: DataFrame, edges: DataFrame) -> DataFrame:
 def _edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``lot``, the rows of ``edges`` that a walk from any of its roots can meet."""
     reached = reachable(roots.select(F.col("lot").alias("root"), F.col("root").alias("node")), edges, start="node")
-    return skew_join(reached.select("root", "node").toDF("lot", "src"), edges, "src")
+    return salted_join(reached.select("root", "node").toDF("lot", "src"), edges, "src", fans_out=True)
 
 
 def _in_blocks(edges: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def _walk_blocks(roots: DataFrame, edges: DataFrame) -> DataFrame:
     while not (exits := order.where("is_exit").withColumn("entry", F.struct("node", "barred"))).isEmpty():
         entries = exits.select(F.col("node").alias("root"), "barred").distinct().join(homes, "root", "left")
         entries = materialize(entries.withColumn("lot", F.struct("block", F.pmod(F.hash("root"), n_lots))))
-        walks = _walk_lots(entries, skew_join(edges, entries.select("block", "lot").distinct(), "block"))
+        lots = entries.select("block", "lot").distinct()
+        walks = _walk_lots(entries, salted_join(edges, lots, "block", fans_out=True))
         inner = walks.select(F.struct(F.col("root").alias("node"), "barred").alias("entry"), F.struct("*").alias("new"))
         entered = salted_join(exits, materialize(inner), "entry", fans_out=True).select(
             "root", "barred", "new.node", "step", F.col("depth") + F.col("new.depth"), "new.is_exit", "new.step"
