@@ -41,7 +41,7 @@ _WATCHED_STRIPES = 256
 _CREDIT = 256
 
 # A prediction has a confidence from 0 to 3, which falls with a miss and rises with a hit. One at 0 is replaced.
-_NEXT_CONFIDENCE = np.array([0, 0, 1, 2, 1, 2, 3, 3])
+_MAX_CONFIDENCE = 3
 _N_SITUATIONS = 16
 
 
@@ -68,7 +68,7 @@ class _Model:
         self._counts = np.zeros(vocabulary, np.int64)
         # An entry is an id and, in its low two bits, a confidence. The contexts of order 2 come first.
         self._predictions = np.zeros(_ORDER_TWO_CONTEXTS + vocabulary, np.int32)
-        self._contexts = np.zeros((2, n_stripes), np.int64) + [[_ORDER_TWO_CONTEXTS], [0]]
+        self._contexts = np.zeros((2, n_stripes), np.intp) + [[_ORDER_TWO_CONTEXTS], [0]]
         self._credits = np.tile([[4 * _CREDIT], [_CREDIT], [_CREDIT]], _N_SITUATIONS)
         self._step = self._fitted_at = 0
         self._refit()
@@ -77,19 +77,19 @@ class _Model:
         self._counts += np.bincount(self.history[self._fitted_at : self._step].ravel(), minlength=len(self._counts))
         self._fitted_at, self._owners = self._step, None
         n_seen = max(self._counts.sum(), _COUNTED_TOTAL // _MAX_COUNT_WEIGHT)
-        self._sizes = self._counts * _COUNTED_TOTAL // n_seen + 1
-        self._starts, self._total = np.cumsum(self._sizes) - self._sizes, int(self._sizes.sum())
-        self._weights = np.minimum(self._total * self._credits[1:] // self._credits[0], _MAX_BONUS)
+        self._sizes = (self._counts * _COUNTED_TOTAL // n_seen + 1).astype(np.int32)
+        self._starts, self._total = np.cumsum(self._sizes, dtype=np.int32) - self._sizes, int(self._sizes.sum())
+        self._weights = np.minimum(self._total * self._credits[1:] // self._credits[0], _MAX_BONUS).astype(np.int32)
         self._credits = (self._credits + 1) // 2
 
     def predict(self) -> np.ndarray:
         """Mix the distribution of the next id, and return its total frequency."""
         if self._step >= max(2 * self._fitted_at, 1):
             self._refit()
-        entries = self._predictions.take(self._contexts).astype(np.int64)
+        entries = self._predictions.take(self._contexts, mode="clip")
         self._guesses, self._confidences = entries >> 2, entries & 3
-        self._situation = self._confidences[0] << 2 | self._confidences[1]
-        self._bonuses = np.stack([weights.take(self._situation) for weights in self._weights])
+        self._situation = (self._confidences[0] << 2 | self._confidences[1]).astype(np.intp)
+        self._bonuses = self._weights.take(self._situation, axis=1, mode="clip")
         return self._bonuses[0] + self._bonuses[1] + self._total
 
     def locate(self, point: np.ndarray) -> np.ndarray:
@@ -97,29 +97,31 @@ class _Model:
         if self._owners is None:
             vocabulary = len(self._sizes)
             self._owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), self._sizes)
-        starts = self._starts.take(self._guesses)
+        starts = self._starts.take(self._guesses, mode="clip")
         starts[1] += self._bonuses[0] * (self._guesses[0] <= self._guesses[1])
         for start, bonus in zip(starts[::-1], self._bonuses[::-1], strict=True):
             point = np.maximum(point - bonus, np.minimum(point, start))
-        return self._owners.take(point, mode="clip").astype(np.int64)
+        return self._owners.take(point, mode="clip").astype(np.int32)
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn the next ids, and return the start and the size of their intervals."""
         hits = self._guesses == ids
         passed, gained = self._bonuses * (self._guesses < ids), self._bonuses * hits
-        counted = self._sizes.take(ids)
-        start, size = self._starts.take(ids) + passed[0] + passed[1], counted + gained[0] + gained[1]
+        counted = self._sizes.take(index := ids.astype(np.intp), mode="clip")
+        start, size = self._starts.take(index, mode="clip") + passed[0] + passed[1], counted + gained[0] + gained[1]
 
         # Each order is credited with its part of the probability that the id was given.
         watched = slice(None, None, -(-len(ids) // _WATCHED_STRIPES))
         for credits, part in zip(self._credits, (counted, *gained), strict=True):
             np.add.at(credits, self._situation[watched], _quotient(part[watched] * _CREDIT, size[watched]))
 
-        guesses = self._guesses + (ids - self._guesses) * (self._confidences == 0)
-        confidences = _NEXT_CONFIDENCE.take(self._confidences | hits.view(np.uint8) * np.uint8(4))
-        self._predictions.put(self._contexts, (guesses << 2 | confidences).astype(np.int32))
-        self._contexts[1] = (self._contexts[0] * 40503 + ids) & (_ORDER_TWO_CONTEXTS - 1)
-        self._contexts[0] = ids + _ORDER_TWO_CONTEXTS
+        is_unsure = self._confidences == 0
+        change = (hits & (self._confidences < _MAX_CONFIDENCE)).view(np.int8) - (~(hits | is_unsure)).view(np.int8)
+        guesses = self._guesses + (ids - self._guesses) * is_unsure
+        # Where stripes share a context, the last one's entry stays.
+        self._predictions[self._contexts.ravel()] = (guesses << 2 | self._confidences + change).ravel()
+        self._contexts[1] = (self._contexts[0] * 40503 + index) & (_ORDER_TWO_CONTEXTS - 1)
+        self._contexts[0] = index + _ORDER_TWO_CONTEXTS
         self.history[self._step] = ids
         self._step += 1
         return start, size
@@ -148,7 +150,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     previous[newest] = np.arange(n_stripes)
     for step_ids in np.pad(ids, (0, n_steps * n_stripes - len(ids))).reshape(n_stripes, n_steps).T:
         unit = _quotient(span, model.predict())
-        start, size = model.accept(step_ids.astype(np.int64))
+        start, size = model.accept(step_ids.astype(np.int32))
         low, span = low + unit * start, unit * size
 
         narrow = np.flatnonzero(span < _WORD)
@@ -183,7 +185,7 @@ def decode_block(block: bytes) -> np.ndarray:
     value, span, n_read = first << _WORD_BITS | second, np.full(n_stripes, _WORD**2), 2 * n_stripes
     for _ in range(n_steps):
         unit = _quotient(span, model.predict())
-        start, size = model.accept(model.locate(_quotient(value, unit)))
+        start, size = model.accept(model.locate(_quotient(value, unit).astype(np.int32)))
         value, span = value - unit * start, unit * size
 
         narrow = np.flatnonzero(span < _WORD)

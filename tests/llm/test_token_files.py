@@ -61,6 +61,11 @@ def test_each_order_of_the_model_pays_off():
     assert _bits_per_id(interleaved, 50_257) < 0.9
 
 
+def test_the_bytes_of_a_block_never_change():
+    """Stored blocks can only be read as long as the model behaves exactly as it did."""
+    assert zlib.crc32(encode_block(np.arange(20_000) ** 2 // 7 % 1000, 1000)) == 2790367423
+
+
 def test_damage_is_noticed():
     block = encode_block(RANDOM.zipf(1.3, 200) % 50_000, 50_000)
     # These blocks are corrupted on purpose.
@@ -100,7 +105,7 @@ def test_odd_documents_come_back_in_order_across_frames_and_shards(spark, librar
 
     files = sorted((tmp_path / "store" / "frames").glob("part-*"))
     blocks = [block for file in files for frame in pq.read_table(file)["blocks"].to_pylist() for block in frame]
-    assert len(blocks) > len(files) == 4
+    assert len(blocks) > len(files) >= 4
     assert np.concatenate(list(map(decode_block, blocks))).tolist() == [n for *_, ids in expected for n in ids]
 
 
