@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.names import PACKAGE, package_key, package_label
 from stackmine.operators.joins import salted_join, skew_join
+from stackmine.sources.scratch import materialize
 from stackmine.sources.stores import empty_table
 from stackmine.sources.tables import SCHEMAS, Tables
 
@@ -75,10 +76,18 @@ def latest_versions(graph: PackageGraph) -> DataFrame:
     return labelled.groupBy(*PACKAGE).agg(F.max_by("version_label", "version_id").alias("version"))
 
 
+def _typed_links(graph: PackageGraph) -> DataFrame:
+    links = skew_join(graph.links.where(F.col("resource_name") != ""), keyed_versions(graph), "version_id")
+    return links.select("link_type", *PACKAGE, "resource_name").distinct()
+
+
+def _of_type(links: DataFrame, link_type: str) -> DataFrame:
+    return links.where(F.col("link_type") == link_type).drop("link_type")
+
+
 def package_links(graph: PackageGraph, link_type: str) -> DataFrame:
     """``(pkg_system, pkg_key, resource_name)``: what any version of a package ``provides`` or ``needs``."""
-    links = graph.links.where((F.col("link_type") == link_type) & (F.col("resource_name") != ""))
-    return skew_join(links, keyed_versions(graph), "version_id").select(*PACKAGE, "resource_name").distinct()
+    return _of_type(_typed_links(graph), link_type)
 
 
 def is_self_edge() -> Column:
@@ -86,8 +95,9 @@ def is_self_edge() -> Column:
 
 
 def _resource_pairs(graph: PackageGraph) -> DataFrame:
-    needs = package_links(graph, "needs").toDF(*SRC, "resource_name")
-    provides = package_links(graph, "provides").toDF(*DST, "resource_name")
+    links = materialize(_typed_links(graph))
+    needs = _of_type(links, "needs").toDF(*SRC, "resource_name")
+    provides = _of_type(links, "provides").toDF(*DST, "resource_name")
     return salted_join(needs, provides, "resource_name", fans_out=True).where(~is_self_edge())
 
 

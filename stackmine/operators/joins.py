@@ -41,10 +41,10 @@ def salted_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     n_tasks = task_count(rows.sparkSession)
-    weights = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("_weight"))
+    counted, weight = rows.select(*keys, F.lit(1.0).alias("_row")), F.sum("_row")
     if fans_out:
-        matches = lookup.groupBy(*keys).agg(F.count("*").alias("_matches"))
-        weights = weights.join(matches, keys).withColumn("_weight", F.col("_weight") * F.col("_matches"))
+        counted, weight = counted.union(lookup.select(*keys, F.lit(0.0))), weight * (F.count("*") - weight)
+    weights = counted.groupBy(*keys).agg(weight.alias("_weight"))
     heavy = weights.where(F.col("_weight") > _MIN_ROWS_PER_SALT).orderBy(F.desc("_weight"), *keys)
     wanted = F.least(F.ceil(F.col("_weight") / _MIN_ROWS_PER_SALT), F.lit(n_tasks)).alias("_n_salts")
     hot = F.broadcast(heavy.limit(_HOT_KEYS_PER_TASK * n_tasks).select(*keys, wanted))

@@ -21,6 +21,8 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's time zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # Executors have no copy of the library, so the workers must not find it in the working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
         },
     )
