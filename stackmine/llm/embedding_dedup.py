@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.functions.arrays import collect_sorted
 from stackmine.llm.batches import group_starts, slices, whole_groups
 from stackmine.llm.cap_filters import ProductCodes
 from stackmine.llm.linkage import name_groups
@@ -54,30 +55,55 @@ def _postings(nodes: DataFrame, codes: ProductCodes) -> DataFrame:
     return passed.select(F.xxhash64("space", "filter").alias("bucket"), "node")
 
 
-def _tiles(nodes: DataFrame, postings: DataFrame, part_size: int) -> DataFrame:
-    """One row per vector and tile, with all ``buckets`` of the vector."""
+def _seats(postings: DataFrame) -> DataFrame:
+    """``(node, home, turn, bucket)`` for the buckets that a vector shares, of which its ``home`` is the first.
+
+    All vectors take buckets in one order, the largest first, and a pair counts in the first that it shares.
+    """
     members = F.bit_xor(F.xxhash64("node")).alias("members")
     buckets = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"), members)
     # Close vectors share many filters. Of buckets with the very same members, one is enough.
     distinct = buckets.where(F.col("size") > 1).groupBy("size", "first", "members").agg(F.min("bucket").alias("bucket"))
-    n_parts = F.ceil(F.col("size") / part_size).alias("n_parts")
-    places = skew_join(postings, distinct.select("bucket", n_parts), "bucket")
-    placed = places.groupBy("node").agg(F.collect_set(F.struct("bucket", "n_parts")).alias("places"))
-
-    vectors = nodes.select("node", "space", "vector", "n_copies").join(placed, "node")
-    rows = vectors.select("*", F.col("places.bucket").alias("buckets"), F.inline("places")).drop("places")
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts"))
-    rows = rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    in_order = F.sort_array(F.collect_set(F.struct((-F.col("size")).alias("smallness"), "bucket")))
+    ranked = skew_join(postings, distinct, "bucket").groupBy("node").agg(in_order.alias("ranks"))
+    return ranked.select("node", F.get("ranks", 0).alias("home"), F.posexplode("ranks.bucket").alias("turn", "bucket"))
+
+
+def _parts(seats: DataFrame, part_size: int) -> DataFrame:
+    """Add to each seat its ``part`` of the bucket, and with how many parts, from the first on, that is compared.
+
+    Members that all have the same earlier home have met there. They are *settled*, and form parts
+    that only meet the others. A large cluster is thus compared once, not once per filter it passes.
+    """
+    by_home = seats.groupBy("bucket", "home").count()
+    sizes = by_home.groupBy("bucket").agg(F.min(F.struct("home", "count")).alias("lead"), F.sum("count").alias("size"))
+    has_met = F.col("lead.home.bucket") != F.col("bucket")
+    n_settled = F.when(has_met, F.col("lead.count")).otherwise(0)
+    settled_parts, open_parts = F.ceil(n_settled / part_size), F.ceil((F.col("size") - n_settled) / part_size)
+
+    is_settled, draw = has_met & (F.col("home") == F.col("lead.home")), F.xxhash64("node")
+    part = F.when(is_settled, open_parts + F.pmod(draw, settled_parts)).otherwise(F.pmod(draw, open_parts))
+    n_others = F.when(is_settled, open_parts).otherwise(open_parts + settled_parts)
+    return skew_join(seats, sizes.where(open_parts > 0), "bucket").withColumns({"part": part, "n_others": n_others})
+
+
+def _tiles(nodes: DataFrame, postings: DataFrame, part_size: int) -> DataFrame:
+    """One row per vector and tile, with the vector's ``earlier`` buckets."""
+    parts = _parts(materialize(_seats(postings)), part_size)
+    placed = parts.groupBy("node").agg(collect_sorted("turn", "bucket", "part", "n_others").alias("places"))
+    vectors = nodes.select("node", "space", "vector", "n_copies")
+    rows = vectors.join(placed, "node").select("*", F.posexplode("places").alias("index", "place"))
+    rows = rows.select(*vectors.columns, "place.*", F.slice("places.bucket", 1, F.col("index")).alias("earlier"))
+    rows = rows.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
     corners = {"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")}
-    return rows.withColumns(corners).drop("n_parts")
+    return rows.withColumns(corners).drop("turn", "n_others")
 
 
-def _share_a_bucket(buckets: pa.Array, below: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For the rows ``left`` against the rows ``right``: whether their lists share a bucket ``below`` the given one."""
-    owners, listed = pc.list_parent_indices(buckets).to_numpy(), buckets.flatten().to_numpy()
-    earlier, columns = np.unique(listed[listed < below], return_inverse=True)
-    incidence = np.zeros((len(buckets), len(earlier)), np.float32)
-    incidence[owners[listed < below], columns] = 1
+def _share_a_bucket(buckets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the rows ``left`` against the rows ``right``: whether their lists of buckets overlap."""
+    listed, columns = np.unique(buckets.flatten().to_numpy(), return_inverse=True)
+    incidence = np.zeros((len(buckets), len(listed)), np.float32)
+    incidence[pc.list_parent_indices(buckets).to_numpy(), columns] = 1
     return incidence[left] @ incidence[right].T > 0
 
 
@@ -106,7 +132,7 @@ def _verify_tile(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
     if part[0] == other_part[0]:
         is_linked = np.triu(is_linked, 1)
     if is_linked.any():
-        is_linked &= ~_share_a_bucket(tile["buckets"], tile["bucket"][0].as_py(), left, right)
+        is_linked &= ~_share_a_bucket(tile["earlier"], left, right)
     if not is_linked.any():
         return np.empty((3, 0), np.int64)
 
