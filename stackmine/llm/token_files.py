@@ -80,7 +80,7 @@ def write_token_files(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    docs_per_shard: int = 50_000,
+    docs_per_shard: int = 10_000,
     max_block_ids: int = MAX_BLOCK_IDS,
 ) -> None:
     """Tokenize every whole text, append ``end_id`` to each, and publish the store at ``path``.
@@ -90,15 +90,20 @@ def write_token_files(
     with one id are ordered by text, and repeated rows are stored as often as they occur. The store
     appears whole or not at all, and one that is already there is left as it is.
 
+    As in the library, the string of an added token, such as ``<|endoftext|>``, becomes that token.
     A frame is closed once it fills half a block, so only a very long text needs several. Smaller
     blocks limit what damage can cost, but compress less and are slower per id.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
+    # A worker keeps a broadcast value from one task to the next, so the words that its encoder knows are kept too.
+    per_worker = spark.sparkContext.broadcast({})
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs one task per core, so the library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, shard, start = WordEncoder(definition), TaskContext.get().partitionId(), 0
+        if not per_worker.value:
+            per_worker.value["encoder"] = WordEncoder(definition)
+        encoder, shard, start = per_worker.value["encoder"], TaskContext.get().partitionId(), 0
         vocabulary = max(encoder.vocabulary, end_id + 1)
         for doc_ids, ids, lengths in _gathered(_tokenized(batches, encoder, end_id), max_block_ids // 2):
             parts = np.array_split(ids, math.ceil(len(ids) / max_block_ids))
@@ -109,7 +114,8 @@ def write_token_files(
 
     def write(draft: str) -> None:
         rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), clean_text(text_column).alias("text"))
-        n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / docs_per_shard))
+        n_cores = spark.sparkContext.defaultParallelism
+        n_shards = n_cores * max(1, math.ceil(rows.count() / docs_per_shard / n_cores))
         ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
         coded = ordered.mapInArrow(frames, from_arrow_schema(_FRAMES))
         coded.write.options(**_PARQUET_OPTIONS).parquet(f"{draft}/frames")
