@@ -14,12 +14,13 @@ import numpy as np
 from stackmine.llm.batches import ragged_range
 
 _MIN_DIMENSIONS = 64
-_MAX_CODEWORDS = 256
+_MAX_CODEWORDS = 1024
 # On average a vector passes so many filters of one code, and a code has so many filters for each vector.
-_LIST_SIZE = 3
-_FILTERS_PER_VECTOR = 2048
-_MIN_HIT_RATE = 0.2
-_TRIAL_PAIRS = 2000
+_LIST_SIZE = 1
+_FILTERS_PER_VECTOR = 128
+# A code in which a wanted pair meets more rarely than this is too fine for their angle.
+_MIN_HIT_RATE = 0.02
+_TRIAL_PAIRS = 4000
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -34,9 +35,10 @@ def list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.nd
     extended only while the best codewords of the remaining blocks could still save it.
     """
     best = scores.max(axis=2)
-    slack = best.sum(axis=1) - threshold
-    rows = np.flatnonzero(slack >= 0)
-    filters, left = np.zeros(len(rows), np.int64), slack[rows]
+    passing = np.flatnonzero(best.sum(axis=1) >= threshold)
+    scores, best = scores[passing], best[passing]
+    left = slack = best.sum(axis=1) - threshold
+    rows, filters = np.arange(len(passing)), np.zeros(len(passing), np.int64)
     for block in range(scores.shape[1]):
         owners, codewords = np.nonzero(scores[:, block] >= (best[:, block] - slack)[:, None])
         losses = best[owners, block] - scores[owners, block, codewords]
@@ -45,7 +47,7 @@ def list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.nd
         filters = np.repeat(filters, n_options[rows]) * scores.shape[2] + codewords[option]
         left = np.repeat(left, n_options[rows]) - losses[option]
         rows, filters, left = owners[option][left >= 0], filters[left >= 0], left[left >= 0]
-    return rows, filters, left
+    return passing[rows], filters, left
 
 
 @dataclass(frozen=True)
