@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackmine.llm.batches import clean_text
-from stackmine.llm.bloom import MAX_FILTER_BYTES, repeat_filter
+from stackmine.llm.bloom import MAX_FILTER_BYTES, member_filter, repeat_filter
 from stackmine.operators.joins import salted_join
 from stackmine.sources.scratch import materialize
 
@@ -52,13 +52,15 @@ def drop_copies(
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns. Of repeated rows exactly one stays.
 
-    Each task passes on only its best row of a group, so even a huge group sends few rows to one task.
+    Texts are normalised and digested once. The flagged rows are then recognised by a cheap hash of
+    their text as it is. Each task passes on only its best row of a group, however large that is.
     """
-    hashed = docs.select(
-        F.struct("*").alias("row"), F.col(id_column).alias("id"), text_digest(text_column).alias("digest")
-    )
-    key = F.xxhash64("digest")
-    may_repeat = repeat_filter(hashed, key, max_filter_bytes)(key)
-    rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("id")))
-    firsts = hashed.where(may_repeat).withColumn("rank", rank).where(F.col("rank") == 1)
-    return hashed.where(~may_repeat).select("row.*").union(firsts.select("row.*"))
+    rows = docs.select(F.struct("*"), F.col(id_column), F.col(text_column)).toDF("row", "id", "text")
+    digest, plain_hash, key = text_digest("text"), F.xxhash64("text"), F.col("key")
+    hashes = materialize(rows.select(F.xxhash64(digest).alias("key"), plain_hash.alias("plain_hash")))
+    suspects = materialize(hashes.where(repeat_filter(hashes, key, max_filter_bytes)(key)))
+    may_repeat = member_filter(suspects, F.col("plain_hash"), max_filter_bytes)(plain_hash)
+
+    rank = F.row_number().over(Window.partitionBy(digest).orderBy(F.asc_nulls_last("id")))
+    firsts = rows.where(may_repeat).withColumn("rank", rank).where(F.col("rank") == 1)
+    return rows.where(~may_repeat).select("row.*").union(firsts.select("row.*"))
