@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
-from stackmine.functions.arrays import explode_if_any
+from stackmine.functions.arrays import explode_if_any, filter_map
 from stackmine.operators.joins import salted_join, skew_join
+from stackmine.operators.lookups import in_row_lookup
 from stackmine.sources.scratch import materialize
 
 
@@ -104,12 +105,7 @@ def frequent_items(sets: DataFrame, threshold: Threshold = DEFAULT_THRESHOLD) ->
     return counts.table.withColumns({"support": freq / counts.n_baskets, "is_frequent": freq >= counts.min_count})
 
 
-def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), item: str = "token") -> DataFrame:
-    """``(*by, itemset, weight)``: the sets cut down to a vocabulary, with equal results merged.
-
-    ``vocabulary`` has one row per ``token``, and its ``item`` column is what the result lists in the
-    token's place. Sets left empty are dropped. The vocabulary may be of any size.
-    """
+def _restrict_by_join(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str], item: str) -> DataFrame:
     keyed = sets.select(*by, "itemset", fingerprint().alias("basket"), _weight(sets))
     tokens = keyed.select(*by, "basket", "weight", F.explode("itemset").alias("token"))
     kept = (
@@ -118,7 +114,21 @@ def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), ite
         .agg(F.sort_array(F.collect_set(item)).alias("itemset"), F.sum("weight").alias("weight"))
     )
     # Each copy of a basket brought its weight along once per token.
-    return _merged(kept.withColumn("weight", F.expr("weight div size(itemset)")), by)
+    return kept.withColumn("weight", F.expr("weight div size(itemset)"))
+
+
+def restrict(sets: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), item: str = "token") -> DataFrame:
+    """``(*by, itemset, weight)``: the sets cut down to a vocabulary, with equal results merged.
+
+    ``vocabulary`` has one row per ``token``, and its ``item`` column is what the result lists in the
+    token's place. Sets left empty are dropped. A small vocabulary, as a relative support gives, is
+    applied within the row, so that only merged sets are shuffled. One of any other size is joined.
+    """
+    item_of = in_row_lookup(vocabulary, "token", item)
+    if item_of is None:
+        return _merged(_restrict_by_join(sets, vocabulary, by, item), by)
+    itemset = explode_if_any(F.sort_array(filter_map("itemset", item_of)))
+    return _merged(sets.select(*by, itemset.alias("itemset"), _weight(sets)), by)
 
 
 def as_items(counts: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from stackmine.operators import itemsets, pairs, pattern_growth, rules
-from stackmine.operators.baskets import Threshold, to_sets
+from stackmine.operators import itemsets, lookups, pairs, pattern_growth, rules
+from stackmine.operators.baskets import Threshold, as_items, restrict, to_sets
 from stackmine.queries.mining import approx_frequent_itemsets
 from stackmine.sources.scratch import materialize
 from tests.brute_force import mining as brute_force
@@ -47,6 +47,28 @@ def test_a_meaningless_threshold_is_refused(arguments):
         Threshold(*arguments)
 
 
+@pytest.mark.parametrize("max_entries", [lookups.MAX_ENTRIES, 2])
+@pytest.mark.parametrize("odd_token", ['q"\\{,}', "naïve 😀", "", "x" * 600])
+def test_sets_are_cut_down_alike_within_the_row_and_by_a_join(spark, monkeypatch, max_entries, odd_token):
+    monkeypatch.setattr(lookups, "MAX_ENTRIES", max_entries)
+    sets = _sets(spark, [["a", "z", odd_token], [odd_token, "a"], "z", "b", "b"])
+    vocabulary = as_items(spark.createDataFrame([("a", 9), ("b", 1), (odd_token, 2)], "token string, freq bigint"))
+    cut = restrict(sets, vocabulary, item="item").collect()
+    assert_same_rows(cut, [([(2, odd_token), (9, "a")], 2), ([(1, "b")], 2)])
+
+
+def test_a_token_that_is_not_utf8_is_still_found(spark):
+    vocabulary = spark.sql("SELECT string(X'FF') AS token")
+    assert restrict(vocabulary.select(F.array("token").alias("itemset")), vocabulary).count() == 1
+
+
+def test_a_small_vocabulary_costs_no_shuffle_of_its_own(spark):
+    cut = restrict(_sets(spark, ["ab", "ac"]), spark.createDataFrame([("a",)], "token string"))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "from_json" not in plan
+    assert rows_of(cut) == [(("a",), 2)]
+
+
 def test_the_textbook_example(spark):
     # The six baskets commonly used to teach FP-growth, with one letter per item.
     baskets = ["rzhjp", "zyxwvuts", "z", "rxnos", "yrxzqtp", "yzxeqstm"]
