@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stackmine.llm.batches import clean_text
 from stackmine.llm.bloom import MAX_FILTER_BYTES, member_filter, repeat_filter
-from stackmine.operators.joins import salted_join
+from stackmine.operators.joins import salted_join, skew_join
 from stackmine.sources.scratch import materialize
 
 # Every run of ASCII white space except a lone space, which is already what it would be replaced by.
@@ -47,20 +47,32 @@ def find_copies(
     )
 
 
+def may_have_copy(docs: DataFrame, text_column: str = "text", max_filter_bytes: int = MAX_FILTER_BYTES) -> Column:
+    """A condition on ``docs`` that holds for every row with a copy, and for few others.
+
+    Texts are normalised and digested once. The hashes that the first filter flags are counted, and
+    a second filter knows the texts that do repeat by a cheap hash of their spelling. A corpus that
+    is too large for the first filter therefore shuffles more hashes, but no more texts.
+    """
+    key, spelling = F.col("key"), F.xxhash64(text_column)
+    hashes = materialize(docs.select(F.xxhash64(text_digest(text_column)).alias("key"), spelling.alias("spelling")))
+    suspects = hashes.where(repeat_filter(hashes, key, max_filter_bytes)(key))
+    spellings = materialize(suspects.groupBy("key", "spelling").count())
+    repeats = spellings.groupBy("key").agg(F.sum("count").alias("n_rows")).where(F.col("n_rows") > 1)
+    repeated = materialize(skew_join(spellings, repeats, "key", "left_semi").select("spelling"))
+    return member_filter(repeated, F.col("spelling"), max_filter_bytes)(spelling)
+
+
 def drop_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns. Of repeated rows exactly one stays.
 
-    Texts are normalised and digested once. The flagged rows are then recognised by a cheap hash of
-    their text as it is. Each task passes on only its best row of a group, however large that is.
+    Only the rows that ``may_have_copy`` are shuffled, and each task passes on only its best row of a
+    group, however large that is.
     """
     rows = docs.select(F.struct("*"), F.col(id_column), F.col(text_column)).toDF("row", "id", "text")
-    digest, plain_hash, key = text_digest("text"), F.xxhash64("text"), F.col("key")
-    hashes = materialize(rows.select(F.xxhash64(digest).alias("key"), plain_hash.alias("plain_hash")))
-    suspects = materialize(hashes.where(repeat_filter(hashes, key, max_filter_bytes)(key)))
-    may_repeat = member_filter(suspects, F.col("plain_hash"), max_filter_bytes)(plain_hash)
-
-    rank = F.row_number().over(Window.partitionBy(digest).orderBy(F.asc_nulls_last("id")))
+    may_repeat = may_have_copy(rows, "text", max_filter_bytes)
+    rank = F.row_number().over(Window.partitionBy(text_digest("text")).orderBy(F.asc_nulls_last("id")))
     firsts = rows.where(may_repeat).withColumn("rank", rank).where(F.col("rank") == 1)
     return rows.where(~may_repeat).select("row.*").union(firsts.select("row.*"))

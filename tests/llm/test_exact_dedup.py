@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackmine.llm import bloom, queries, sql
-from stackmine.llm.exact_dedup import drop_copies, find_copies
+from stackmine.llm.exact_dedup import drop_copies, find_copies, may_have_copy
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, sample_dir
 
@@ -42,6 +42,13 @@ def test_the_filter_flags_repeats_across_tasks_and_shards_and_few_other_keys(spa
     assert (flagged >= 1000).sum() < 1000
 
 
+def test_a_corpus_that_fills_the_first_filter_still_shuffles_few_texts(spark):
+    docs = spark.range(20_000, numPartitions=3).selectExpr("id", "concat('text ', id % 19950) AS text")
+    flagged = set(docs.where(may_have_copy(docs, max_filter_bytes=128)).toArrow()["id"].to_pylist())
+    assert flagged >= {*range(50), *range(19_950, 20_000)}
+    assert len(flagged) < 400
+
+
 def test_an_empty_table_has_no_copies(spark):
     empty = documents(spark, [])
     assert find_copies(empty).count() == drop_copies(empty).count() == 0
