@@ -70,7 +70,7 @@ def _evidence(pages: DataFrame, model: LanguageModel, columns: Sequence[str]) ->
     """One narrow row per page, with the ``likelihoods`` of its text and its ``vote``, which is zero without text."""
 
     def kernel(texts: pa.Array) -> list[list]:
-        return [[model.log_likelihoods(text) for text in utf8(texts)]]
+        return [[model.log_likelihoods(web_pages.spelled_out(text)) for text in utf8(texts)]]
 
     html = clean_text(columns[2])
     rows = pages.select(

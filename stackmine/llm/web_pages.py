@@ -1,13 +1,15 @@
-"""Column expressions that read a web page's visible text, its declared language and the parts of its address."""
+"""Read a web page's visible text, its declared language and the parts of its address."""
+
+import re
+from html import unescape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, code, navigation, tags and character references. Whatever is left open runs to the end of the page, as in
-# a browser, so no part of a page is searched twice.
-_NOT_TEXT = (
-    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav)(?=[\s/>]).*?(?:</\1\s*+>|\z)|[a-z/!?][^>]*+>?)|&#?\w{1,10}+;"
-)
+# Comments, code, navigation and tags. Whatever is left open runs to the end of the page, as in a browser, so no part
+# of a page is searched twice.
+_NOT_TEXT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav)(?=[\s/>]).*?(?:</\1\s*+>|\z)|[a-z/!?][^>]*+>?)"
+_CHARACTER_REFERENCE = re.compile(rb"&#?\w{1,10};")
 _PRIMARY_TAG = r"""\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])"""
 _DECLARATIONS = (
     rf"(?i)<html(?=\s)[^<>]*?\s(?:xml:)?lang{_PRIMARY_TAG}",
@@ -19,9 +21,20 @@ _REGISTRY_LEVELS = "ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org"
 
 
 def visible_text(html: Column) -> Column:
+    """The page without its markup. Character references stay, for ``spelled_out``."""
     return F.regexp_replace(html, _NOT_TEXT, " ")
 
 
+def spelled_out(text: bytes) -> bytes:
+    """UTF-8 text with references to letters, such as ``&eacute;``, as those letters, and all others as spaces."""
+
+    def letters(reference: re.Match) -> bytes:
+        characters = unescape(reference[0].decode())
+        return characters.encode() if characters.isalpha() else b" "
+
+    return _CHARACTER_REFERENCE.sub(letters, text)
+
+
 def declared_language(html: Column) -> Column:
     """The language of the ``html`` tag, or else of a Content-Language ``meta`` tag, as in ``en``; or null."""
     found = F.array(*(F.regexp_extract(html, pattern, 1) for pattern in _DECLARATIONS))

@@ -87,3 +87,12 @@ def test_the_query_names_the_language_of_every_page(spark):
     found = dict(queries.page_languages(spark, sample_dir()).select("page_id", "lang").collect())
     assert found.keys() == truth.keys()
     assert sum(found[page_id] == lang for page_id, lang in truth.items()) >= 0.97 * len(truth)
+
+
+def test_letters_that_are_written_as_references_count_as_text(spark):
+    texts = [("добрый день и добрый вечер", "ru"), ("good day and good evening", "en")]
+    two_languages = fit_language_model(spark.createDataFrame(texts, "text string, lang string"))
+    escaped = "".join(f"&#{ord(character)};" for character in "добрый вечер")
+    rows = [(1, None, f"<p>{escaped}</p>"), (2, None, "&nbsp;&amp;&#0;&#99999999;&unknown;")]
+    found = identify_languages(spark.createDataFrame(rows, SCHEMA), two_languages)
+    assert dict(found.select("page_id", "text_lang").collect()) == {1: "ru", 2: None}
