@@ -2,15 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus tables. All but the last return the columns of ``docs``.
+
+    spark-submit corpus_pipeline.py --tables /data/corpus --output /data/run1
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from stackmine.llm.batches import clean_text
 from stackmine.llm.token_ids import tokenizer_file
-from stackmine.sources.scratch import materialize
+from stackmine.session import build_session
+from stackmine.sources.folders import Folder, job_folder
+from stackmine.sources.scratch import LoopTable, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +58,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared checkpoint folder and read again. The one before
+    it is then removed, so that folder never holds more than two versions of the corpus.
+    """
+    docs, latest = queries.read_table(spark, sf_dir, "documents"), LoopTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.write(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_corpus(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Publish each stage's result under its name in ``output``, and return the rows of the input and of each stage.
+
+    A stage appears whole or not at all. A stopped job that is run again goes on after its last
+    finished stage, and a folder that was started from other tables is refused.
+    """
+    folder = job_folder(spark, output, "corpus", Folder(spark, sf_dir).qualified_path(), [name for name, _ in STAGES])
+    docs = queries.read_table(spark, sf_dir, "documents")
+    n_rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = (folder / name).table(partial(stage, spark, docs, sf_dir))
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("--tables", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run to resume it")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    for name, n_rows in build_corpus(spark, options.tables, options.output).items():
+        print(f"{name:20}{n_rows:>15,}")
+
+
+if __name__ == "__main__":
+    main()
