@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from stackmine.llm import queries
 from stackmine.sources.scratch import materialize
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, sample_dir, sample_rows, with_clashes
 
 
@@ -47,5 +48,23 @@ def test_every_stage_takes_odd_rows(spark, name, stage):
         assert result.columns == docs.columns and {row[:5] for row in result.collect()} <= set(rows)
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def stop(*_):
+        raise InterruptedError
+
+    stages, output = corpus_pipeline.STAGES, str(tmp_path / "run")
+    expected, stopping = corpus_pipeline.run(spark, sample_dir()), [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build_corpus(spark, sample_dir(), output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main(["--tables", sample_dir(), "--output", output])
+    assert_same_rows(spark.read.parquet(f"{output}/bpe_encoding"), expected)
+    assert capsys.readouterr().out.split()[-2:] == ["bpe_encoding", f"{expected.count():,}"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.build_corpus(spark, _write_corpus(tmp_path, []), output)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_corpus(tmp_path, [])).collect() == []
