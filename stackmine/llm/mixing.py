@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stackmine.sources.scratch import task_count
+from stackmine.sources.scratch import materialize, task_count
 
 # Weights are kept exactly if they are whole parts of this many, and are rounded to such parts if not.
 MAX_PERIOD = 10_000
+# A table of so many buckets takes about 100 MB in each executor. A larger one is joined by a shuffle.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 _BUCKETS_PER_TASK = 16
 _DRAWS = 1 << 40
@@ -125,58 +127,67 @@ def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
     return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
-def _laid_out(rows: DataFrame, n_buckets: int) -> DataFrame:
-    """Add ``start``: the ``size`` of all rows of the ``lane`` with a lower ``draw``. A lane is cut into buckets."""
-    rows = rows.withColumn("bucket", F.floor(F.col("draw") / _DRAWS * n_buckets))
-    totals = rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total"))
-    before = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("total")
-    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "id", "size")
-    start = F.col("offset") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return rows.join(totals.withColumn("offset", before), ["lane", "bucket"]).withColumn("start", start)
-
-
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _schedule(docs: DataFrame, mixture: Mixture, id_column: str, source_column: str, seed: int) -> DataFrame:
-    """The input ``row`` as a struct, its ``id`` and ``source``, and the columns of ``schedule_sources``."""
-    spark, block_size, (names, shares) = docs.sparkSession, mixture.block_size, mixture.lanes()
-    period, slots = sum(shares), [[] for _ in shares]
-    for slot, lane in enumerate(one_period(shares)):
-        slots[lane].append(slot)
-
-    rows = docs.select(F.struct("*"), F.col(id_column), F.col(source_column), _size(mixture.size_column))
-    rows = rows.toDF("row", "id", "source", "size")
-    named = _small_table(spark, name=pa.array(names, pa.string()), lane=pa.array(range(len(names)), pa.int32()))
-    rows = rows.join(named, F.col("source").cast("string").eqNullSafe(F.col("name")), "left").drop("name")
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
-    rows = rows.withColumns({"lane": F.coalesce("lane", F.lit(len(names))), "draw": draw})
-
-    sizes = dict(rows.groupBy("lane").sum("size").collect())
-    first_missing = {lane: divmod(-(-sizes.get(lane, 0) // block_size), n) for lane, n in enumerate(shares) if n}
-    end = min(cycle * period + slots[lane][turn] for lane, (cycle, turn) in first_missing.items())
-
-    lanes = pa.array(range(len(shares)), pa.int32())
-    turns = _small_table(spark, lane=lanes, slots=pa.array([own or None for own in slots], pa.list_(pa.int32())))
-    block, share = _quotient(F.col("start"), block_size), F.array_size("slots")
-    slot = _quotient(block, share) * period + F.get("slots", (block % share).cast("int"))
-    return (
-        _laid_out(rows, _BUCKETS_PER_TASK * task_count(spark))
-        .join(turns, "lane")
-        .select(
-            "row",
-            "id",
-            "source",
-            (F.coalesce(share, F.lit(0)) / period).alias("weight"),
-            block.alias("block"),
-            _quotient(block * period, share).alias("release"),
-            _quotient((block + 1) * period + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_size + F.col("start") % block_size).alias("position"),
-            F.coalesce(slot < end, F.lit(False)).alias("selected"),
-        )
-    )
+def _start(*bucket_keys: str) -> Column:
+    """The ``size`` of all rows of the lane with a lower ``draw``."""
+    in_bucket = Window.partitionBy(*bucket_keys).orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return F.col("offset") + F.sum("size").over(in_bucket) - F.col("size")
+
+
+class _Layout:
+    """A corpus dealt into the lanes of a mixture. A random ``draw`` orders each lane and cuts it into buckets.
+
+    ``rows`` holds ``(row, id, source, size, lane, draw, bucket)``, with the input row as a struct.
+    ``end`` is the first slot whose lane has run out.
+    """
+
+    def __init__(self, docs: DataFrame, mixture: Mixture, id_column: str, source_column: str, seed: int):
+        spark, (names, shares) = docs.sparkSession, mixture.lanes()
+        self.period, self.block_size, self.n_tasks = sum(shares), mixture.block_size, task_count(spark)
+        slots = [[] for _ in shares]
+        for slot, lane in enumerate(one_period(shares)):
+            slots[lane].append(slot)
+        lanes, turns = pa.array(range(len(shares)), pa.int32()), [own or None for own in slots]
+        self._turns = _small_table(spark, lane=lanes, slots=pa.array(turns, pa.list_(pa.int32())))
+
+        rows = docs.select(F.struct("*"), F.col(id_column), F.col(source_column), _size(mixture.size_column))
+        rows = rows.toDF("row", "id", "source", "size")
+        named = _small_table(spark, name=pa.array(names, pa.string()), lane=lanes[:-1])
+        rows = rows.join(named, F.col("source").cast("string").eqNullSafe(F.col("name")), "left").drop("name")
+        draw, per_lane = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS)), _BUCKETS_PER_TASK * self.n_tasks
+        lane, bucket = F.coalesce("lane", F.lit(len(names))), F.floor(draw / _DRAWS * per_lane).cast("int")
+        self.rows = rows.withColumns({"lane": lane, "draw": draw, "bucket": bucket})
+        self.max_buckets = len(shares) * per_lane
+
+        self._totals = materialize(self.rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total")))
+        sizes = dict(self._totals.groupBy("lane").sum("total").collect())
+        run_out = {lane: divmod(-(-sizes.get(lane, 0) // self.block_size), n) for lane, n in enumerate(shares) if n}
+        self.end = min(cycle * self.period + slots[lane][turn] for lane, (cycle, turn) in run_out.items())
+
+    def buckets(self) -> DataFrame:
+        """``(lane, bucket, total, offset)``: the size of each bucket, and of all before it in its lane."""
+        before = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("total")
+        return self._totals.withColumn("offset", before)
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slots`` of the row's lane within a period, which the methods below read."""
+        return rows.join(self._turns, "lane")
+
+    def slot(self, start: Column) -> Column:
+        """The slot of the block that holds the place ``start`` of a lane; null if the lane has no weight."""
+        block, share = _quotient(start, self.block_size), F.array_size("slots")
+        return _quotient(block, share) * self.period + F.get("slots", (block % share).cast("int"))
+
+    def position(self, start: Column) -> Column:
+        return self.slot(start) * self.block_size + start % self.block_size
+
+    def task(self, start: Column) -> Column:
+        """Which of ``n_tasks`` equal stretches of the mixture holds a place; null for the surplus."""
+        slots_per_task = max(1, -(-self.end // self.n_tasks))
+        return F.when(self.slot(start) < self.end, _quotient(self.slot(start), slots_per_task).cast("int"))
 
 
 def schedule_sources(
@@ -192,13 +203,44 @@ def schedule_sources(
     A source of weight zero has no slots and is not selected. Null is a source like any other. Rows
     with a null or repeated id each get a position of their own. Texts are not read.
     """
-    scheduled = _schedule(docs, mixture, id_column, source_column, seed).drop("row")
+    layout, start = _Layout(docs, mixture, id_column, source_column, seed), F.col("start")
+    placed = layout.rows.join(layout.buckets(), ["lane", "bucket"]).withColumn("start", _start("lane", "bucket"))
+    block, share = _quotient(start, layout.block_size), F.array_size("slots")
+    scheduled = layout.with_slots(placed).select(
+        "id",
+        "source",
+        (F.coalesce(share, F.lit(0)) / layout.period).alias("weight"),
+        block.alias("block"),
+        _quotient(block * layout.period, share).alias("release"),
+        _quotient((block + 1) * layout.period + share - 1, share).alias("deadline"),
+        layout.slot(start).alias("slot"),
+        layout.position(start).alias("position"),
+        F.coalesce(layout.slot(start) < layout.end, F.lit(False)).alias("selected"),
+    )
     return scheduled.toDF(id_column, source_column, *scheduled.columns[2:])
 
 
 def mix_sources(
     docs: DataFrame, mixture: Mixture, id_column: str = "doc_id", source_column: str = "source", seed: int = 0
 ) -> DataFrame:
-    """The rows that ``schedule_sources`` selects, with their columns unchanged, sorted into the mixture's order."""
-    scheduled = _schedule(docs, mixture, id_column, source_column, seed)
-    return scheduled.where("selected").select("row", "position").orderBy("position").select("row.*")
+    """The rows that ``schedule_sources`` selects, with their columns unchanged, sorted into the mixture's order.
+
+    Each task writes one stretch of the mixture. The sizes of the buckets tell which stretch a bucket
+    falls in, so its rows are shuffled once, straight there, and those of the surplus not at all.
+    Only the buckets that cross the end of a stretch, about one in sixteen, have to be ranked first.
+    """
+    layout, start, offset = _Layout(docs, mixture, id_column, source_column, seed), F.col("start"), F.col("offset")
+    task, last_task = layout.task(offset), layout.task(offset + F.col("total") - 1)
+    routes = layout.with_slots(layout.buckets()).withColumns({"task": task, "is_whole": task.eqNullSafe(last_task)})
+    routes = materialize(routes.dropna(subset="task").drop("slots", "total"))
+
+    def rows_of(buckets: DataFrame) -> DataFrame:
+        is_small = layout.max_buckets <= MAX_BROADCAST_BUCKETS
+        return layout.rows.join(F.broadcast(buckets) if is_small else buckets, ["lane", "bucket"])
+
+    crossing = rows_of(routes.where("NOT is_whole")).withColumn("start", _start("lane", "bucket"))
+    crossing = layout.with_slots(crossing).withColumn("task", layout.task(start)).dropna(subset="task").drop("slots")
+    routed = rows_of(routes.where("is_whole")).unionByName(crossing, allowMissingColumns=True)
+    dealt = routed.repartitionById(layout.n_tasks, "task")
+    placed = layout.with_slots(dealt.withColumn("start", F.coalesce(start, _start("task", "lane", "bucket"))))
+    return placed.select("row", layout.position(start).alias("place")).sortWithinPartitions("place").select("row.*")
