@@ -5,11 +5,10 @@ source with weight ``w`` is released at slot ``floor(k / w)`` and is due before
 ``ceil((k + 1) / w)``. Each slot takes the released block with the earliest deadline. All deadlines
 are met, so after any number of slots every source is less than one block away from its share.
 
-Weights are whole shares of a period, after which the schedule repeats. One period is worked out
-from the weights alone, and tasks place any number of documents in it by arithmetic.
+Weights are whole shares of a period, after which the schedule repeats. A period can be as long as
+the corpus, so its slots are a table that tasks work out, as are the sources and their weights.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,15 +19,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stackmine.llm.fair_slots import assign_slots
 from stackmine.sources.scratch import materialize, task_count
 
 # Weights are kept exactly if they are whole parts of this many, and are rounded to such parts if not.
 MAX_PERIOD = 10_000
 # A table of so many buckets takes about 100 MB in each executor. A larger one is joined by a shuffle.
 MAX_BROADCAST_BUCKETS = 1_000_000
+# The same for the tables of sources and of slots, which one plan joins several times.
+MAX_BROADCAST_ROWS = 100_000
 
 _BUCKETS_PER_TASK = 16
 _DRAWS = 1 << 40
+_LAST_LANE = (1 << 63) - 1
+_SLOTS_PER_LANE = 16
+_SLOTS_PER_STRETCH = 1 << 18
+_TURNS_PER_ROW = 1 << 12
+_WIDE = "decimal(38, 0)"
 
 
 def _apportion(weights: Sequence[float], period: int) -> list[int]:
@@ -47,19 +54,26 @@ def _apportion(weights: Sequence[float], period: int) -> list[int]:
 class Mixture:
     """Target weights by source. ``None`` names the null source, and all unnamed ones share ``others``.
 
+    ``weights`` can also be a table ``(source, quota)`` with one row per source and whole quotas that are not negative.
+    Sources that it does not list have weight zero.
+
     The weights and ``block_size`` count documents, or else the unit of ``size_column``, such as tokens.
     A document belongs to the block in which it starts, and a null or smaller size counts as 1.
     """
 
-    weights: Mapping[str | None, float]
+    weights: Mapping[str | None, float] | DataFrame
     others: float = 0
     block_size: int = 1
     size_column: str | None = None
 
     def __post_init__(self):
-        weights = [*self.weights.values(), self.others]
-        if not (all(0 <= weight < math.inf for weight in weights) and any(weights)):
-            raise ValueError("weights must be finite and not negative, and one must be positive")
+        if isinstance(self.weights, DataFrame):
+            if self.others:
+                raise ValueError("a table of weights leaves no share for others")
+        else:
+            weights = [*self.weights.values(), self.others]
+            if not (all(0 <= weight < math.inf for weight in weights) and any(weights)):
+                raise ValueError("weights must be finite and not negative, and one must be positive")
         if self.block_size < 1:
             raise ValueError("block_size must be at least 1")
 
@@ -78,59 +92,62 @@ def flattened_mixture(
     source_column: str = "source",
     keep_share: float = 0.8,
     exponent: float = 0.5,
-    max_sources: int = 200,
     block_size: int = 1,
     size_column: str | None = None,
 ) -> Mixture:
     """Weights in proportion to each source's size to the power ``exponent``, as far as no document is repeated.
 
-    The mixture can be filled with ``keep_share`` of the corpus. Sources that are too small for
-    their weight are used whole, and the largest ones give up the rest. Only the ``max_sources``
-    largest sources are named; all others count as one. A weight below ``1 / MAX_PERIOD`` is zero.
+    Every source gets a whole quota of blocks, and the quotas add up to ``keep_share`` of the corpus.
+    Sources that are too small for their weight are used whole, and the largest ones give up the rest.
+    A part of a block counts as a whole one, so no source is left out, however small it is.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must lie in (0, 1]")
     by_source = docs.groupBy(F.col(source_column).cast("string").alias("source"))
-    totals = by_source.agg(F.sum(_size(size_column)).alias("size"))
-    named = dict(totals.orderBy(F.desc("size"), "source").limit(max_sources).collect())
-    if not named:
+    totals = materialize(by_source.agg(_ceiling(F.sum(_size(size_column)), block_size).alias("size")))
+    # However many sources share n blocks, they have fewer than sqrt(2 n) different sizes.
+    histogram = sorted(totals.groupBy("size").count().collect())
+    if not histogram:
         return Mixture({}, 1, block_size, size_column)
-    sizes = np.array([*named.values(), totals.agg(F.sum("size")).first()[0] - sum(named.values())], float)
-    budget, low, high = keep_share * sizes.sum(), 0.0, sizes.sum()
+    sizes, counts = np.array(histogram, float).T
+    budget, low, high = keep_share * (counts @ sizes), 0.0, counts @ sizes
     for _ in range(100):
         level = (low + high) / 2
-        low, high = (level, high) if np.minimum(sizes, level * sizes**exponent).sum() < budget else (low, level)
-    # Rounding down asks no source for more than it has. The slots left over go where most documents remain.
-    shares = np.floor(np.minimum(sizes, low * sizes**exponent) / budget * MAX_PERIOD).astype(int)
-    for _ in range(MAX_PERIOD - shares.sum()):
-        shares[np.argmax(sizes / (shares + 1))] += 1
-    return Mixture(dict(zip(named, shares.tolist())), int(shares[-1]), block_size, size_column)
-
-
-def one_period(shares: Sequence[int]) -> list[int]:
-    """The lane that each slot of a period serves, earliest deadline first. Ties go to the first lane."""
-    period, served = sum(shares), [0] * len(shares)
-    waiting, released, order = [(0, lane) for lane, share in enumerate(shares) if share], [], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            lane = heapq.heappop(waiting)[1]
-            heapq.heappush(released, (math.ceil(Fraction((served[lane] + 1) * period, shares[lane])), lane))
-        lane = heapq.heappop(released)[1]
-        order.append(lane)
-        served[lane] += 1
-        heapq.heappush(waiting, (served[lane] * period // shares[lane], lane))
-    return order
-
-
-def _small_table(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    """A table whose size the mixture bounds."""
-    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+        low, high = (level, high) if counts @ np.minimum(sizes, level * sizes**exponent) < budget else (low, level)
+    quota = F.least("size", F.greatest(F.ceil(F.pow("size", exponent) * float(low)), F.lit(1)))
+    return Mixture(totals.select("source", quota.alias("quota")), 0, block_size, size_column)
 
 
 def _quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _ceiling(dividend: Column, divisor: Column | int) -> Column:
+    return _quotient(dividend + divisor - 1, divisor)
+
+
+def _wide(number: int) -> Column:
+    """A whole number whose products may exceed 64 bits."""
+    return F.lit(str(number)).cast(_WIDE)
+
+
+def _joinable(table: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
+def _named_lanes(spark: SparkSession, mixture: Mixture) -> tuple[DataFrame, int]:
+    """``(name, share, lane)`` with lane numbers that rise with the name, and the share of all other sources."""
+    if isinstance(mixture.weights, DataFrame):
+        quotas, others = mixture.weights, 0
+    else:
+        names, (*shares, others) = mixture.lanes()
+        columns = {"source": pa.array(names, pa.string()), "quota": pa.array(map(str, shares), pa.string())}
+        quotas = spark.createDataFrame(pa.table(columns))
+    named = quotas.select(F.col("source").cast("string").alias("name"), F.col("quota").cast(_WIDE).alias("share"))
+    numbered = named.orderBy(F.asc_nulls_last("name")).withColumn("lane", F.monotonically_increasing_id())
+    return materialize(numbered), others
+
+
 def _start(*bucket_keys: str) -> Column:
     """The ``size`` of all rows of the lane with a lower ``draw``."""
     in_bucket = Window.partitionBy(*bucket_keys).orderBy("draw", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -140,54 +157,78 @@ def _start(*bucket_keys: str) -> Column:
 class _Layout:
     """A corpus dealt into the lanes of a mixture. A random ``draw`` orders each lane and cuts it into buckets.
 
-    ``rows`` holds ``(row, id, source, size, lane, draw, bucket)``, with the input row as a struct.
+    ``rows`` holds ``(row, id, source, size, share, lane, draw, bucket)``, with the input row as a struct.
+    ``turns`` holds ``(lane, turn, slot)`` for the blocks of one period.
     ``end`` is the first slot whose lane has run out.
     """
 
     def __init__(self, docs: DataFrame, mixture: Mixture, id_column: str, source_column: str, seed: int):
-        spark, (names, shares) = docs.sparkSession, mixture.lanes()
-        self.period, self.block_size, self.n_tasks = sum(shares), mixture.block_size, task_count(spark)
-        slots = [[] for _ in shares]
-        for slot, lane in enumerate(one_period(shares)):
-            slots[lane].append(slot)
-        lanes, turns = pa.array(range(len(shares)), pa.int32()), [own or None for own in slots]
-        self._turns = _small_table(spark, lane=lanes, slots=pa.array(turns, pa.list_(pa.int32())))
+        spark = docs.sparkSession
+        named, others = _named_lanes(spark, mixture)
+        n_named, named_shares = named.agg(F.count("*"), F.sum("share")).first()
+        period = int(named_shares or 0) + others
+        if period <= 0:
+            raise ValueError("one of the weights must be positive")
+        self.period, self.block_size, self.n_tasks = _wide(period), mixture.block_size, task_count(spark)
 
         rows = docs.select(F.struct("*"), F.col(id_column), F.col(source_column), _size(mixture.size_column))
         rows = rows.toDF("row", "id", "source", "size")
-        named = _small_table(spark, name=pa.array(names, pa.string()), lane=lanes[:-1])
-        rows = rows.join(named, F.col("source").cast("string").eqNullSafe(F.col("name")), "left").drop("name")
+        is_named = F.col("source").cast("string").eqNullSafe(F.col("name"))
+        rows = rows.join(_joinable(named, n_named), is_named, "left").drop("name")
         draw, per_lane = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS)), _BUCKETS_PER_TASK * self.n_tasks
-        lane, bucket = F.coalesce("lane", F.lit(len(names))), F.floor(draw / _DRAWS * per_lane).cast("int")
-        self.rows = rows.withColumns({"lane": lane, "draw": draw, "bucket": bucket})
-        self.max_buckets = len(shares) * per_lane
-
-        self._totals = materialize(self.rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total")))
-        sizes = dict(self._totals.groupBy("lane").sum("total").collect())
-        run_out = {lane: divmod(-(-sizes.get(lane, 0) // self.block_size), n) for lane, n in enumerate(shares) if n}
-        self.end = min(cycle * self.period + slots[lane][turn] for lane, (cycle, turn) in run_out.items())
+        unnamed = {"share": _wide(others), "lane": F.lit(_LAST_LANE)}
+        rows = rows.withColumns({name: F.coalesce(name, value) for name, value in unnamed.items()})
+        self.rows = rows.withColumns({"draw": draw, "bucket": F.floor(draw / _DRAWS * per_lane).cast("int")})
+        self._totals = materialize(self.rows.groupBy("lane", "share", "bucket").agg(F.sum("size").alias("total")))
+
+        sizes = self._totals.groupBy("lane").agg(_ceiling(F.sum("total"), self.block_size).alias("n_blocks"))
+        lanes = named.select(*unnamed).union(spark.range(1, numPartitions=1).select(*unnamed.values()))
+        lanes = lanes.where("share > 0").join(sizes, "lane", "left").fillna(0, "n_blocks")
+        # The first block that a lane lacks is scheduled too, as its slot is where the lane runs out.
+        lanes = materialize(lanes.withColumn("n_turns", F.least(F.col("n_blocks") + 1, "share").cast("long")))
+        self.n_turns = lanes.agg(F.sum("n_turns")).first()[0]
+        length = min(max(self.n_turns // self.n_tasks, _SLOTS_PER_LANE * (n_named + 1)), _SLOTS_PER_STRETCH)
+        self.turns = materialize(assign_slots(self._blocks(lanes), length))
+        self.end = self.with_slot(lanes, F.col("n_blocks") * self.block_size).agg(F.min("slot")).first()[0]
+
+    def _blocks(self, lanes: DataFrame) -> DataFrame:
+        """A row for each turn of each lane, with its window. Long lanes are spread over the tasks first."""
+        first, last = F.col("first"), F.col("n_turns") - 1
+        runs = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_TURNS_PER_ROW))))
+        turn = F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW - 1, last)))
+        return runs.repartition(self.n_tasks).withColumn("turn", turn).withColumns(self.window(F.col("turn")))
+
+    def window(self, block: Column) -> dict[str, Column]:
+        """The ``release`` and ``deadline`` of a block of the row's lane."""
+        share, elapsed = F.nullif("share", F.lit(0)), block * self.period
+        return {"release": _quotient(elapsed, share), "deadline": _ceiling(elapsed + self.period, share)}
 
     def buckets(self) -> DataFrame:
-        """``(lane, bucket, total, offset)``: the size of each bucket, and of all before it in its lane."""
+        """``(lane, share, bucket, total, offset)``: the size of each bucket, and of all before it in its lane."""
         before = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("total")
         return self._totals.withColumn("offset", before)
 
-    def with_slots(self, rows: DataFrame) -> DataFrame:
-        """Add the ``slots`` of the row's lane within a period, which the methods below read."""
-        return rows.join(self._turns, "lane")
+    def with_slot(self, rows: DataFrame, start: Column) -> DataFrame:
+        """Add the ``slot`` of the block that holds the place ``start`` of a lane; null if the lane has no weight."""
+        block, share = _quotient(start, self.block_size), F.nullif("share", F.lit(0))
+        # Lanes without weight match no turn, and their block numbers spread them over the tasks.
+        rows = rows.withColumn("turn", F.coalesce((block % share).cast("long"), block))
+        rows = rows.join(_joinable(self.turns, self.n_turns), ["lane", "turn"], "left").drop("turn")
+        return rows.withColumn("slot", (_quotient(block, share) * self.period).cast("long") + F.col("slot"))
 
-    def slot(self, start: Column) -> Column:
-        """The slot of the block that holds the place ``start`` of a lane; null if the lane has no weight."""
-        block, share = _quotient(start, self.block_size), F.array_size("slots")
-        return _quotient(block, share) * self.period + F.get("slots", (block % share).cast("int"))
+    def with_task(self, rows: DataFrame, start: Column) -> DataFrame:
+        """Add the ``slot``, and as ``task`` which of ``n_tasks`` equal stretches holds it; null for the surplus."""
+        slot, slots_per_task = F.col("slot"), max(1, -(-self.end // self.n_tasks))
+        task = F.when(slot < self.end, _quotient(slot, slots_per_task).cast("int"))
+        return self.with_slot(rows, start).withColumn("task", task)
 
-    def position(self, start: Column) -> Column:
-        return self.slot(start) * self.block_size + start % self.block_size
+    def ranked(self) -> DataFrame:
+        """``rows`` with the ``start`` of each in its lane, and without the input row."""
+        rows = self.rows.drop("row").join(self.buckets().drop("share"), ["lane", "bucket"])
+        return rows.withColumn("start", _start("lane", "bucket"))
 
-    def task(self, start: Column) -> Column:
-        """Which of ``n_tasks`` equal stretches of the mixture holds a place; null for the surplus."""
-        slots_per_task = max(1, -(-self.end // self.n_tasks))
-        return F.when(self.slot(start) < self.end, _quotient(self.slot(start), slots_per_task).cast("int"))
+    def position(self) -> Column:
+        return F.col("slot") * self.block_size + F.col("start") % self.block_size
 
 
 def schedule_sources(
@@ -204,18 +245,16 @@ def schedule_sources(
     with a null or repeated id each get a position of their own. Texts are not read.
     """
     layout, start = _Layout(docs, mixture, id_column, source_column, seed), F.col("start")
-    placed = layout.rows.join(layout.buckets(), ["lane", "bucket"]).withColumn("start", _start("lane", "bucket"))
-    block, share = _quotient(start, layout.block_size), F.array_size("slots")
-    scheduled = layout.with_slots(placed).select(
+    block = _quotient(start, layout.block_size)
+    scheduled = layout.with_slot(layout.ranked(), start).select(
         "id",
         "source",
-        (F.coalesce(share, F.lit(0)) / layout.period).alias("weight"),
+        (F.col("share").cast("double") / layout.period.cast("double")).alias("weight"),
         block.alias("block"),
-        _quotient(block * layout.period, share).alias("release"),
-        _quotient((block + 1) * layout.period + share - 1, share).alias("deadline"),
-        layout.slot(start).alias("slot"),
-        layout.position(start).alias("position"),
-        F.coalesce(layout.slot(start) < layout.end, F.lit(False)).alias("selected"),
+        *(bound.alias(name) for name, bound in layout.window(block).items()),
+        "slot",
+        layout.position().alias("position"),
+        F.coalesce(F.col("slot") < layout.end, F.lit(False)).alias("selected"),
     )
     return scheduled.toDF(id_column, source_column, *scheduled.columns[2:])
 
@@ -230,17 +269,25 @@ def mix_sources(
     Only the buckets that cross the end of a stretch, about one in sixteen, have to be ranked first.
     """
     layout, start, offset = _Layout(docs, mixture, id_column, source_column, seed), F.col("start"), F.col("offset")
-    task, last_task = layout.task(offset), layout.task(offset + F.col("total") - 1)
-    routes = layout.with_slots(layout.buckets()).withColumns({"task": task, "is_whole": task.eqNullSafe(last_task)})
-    routes = materialize(routes.dropna(subset="task").drop("slots", "total"))
+    routes = layout.with_task(layout.buckets(), offset + F.col("total") - 1).withColumnRenamed("task", "last_task")
+    routes = layout.with_task(routes.drop("slot"), offset).dropna(subset="task")
+    is_whole = F.col("task").eqNullSafe(F.col("last_task")).alias("is_whole")
+    routes = materialize(routes.select("lane", "bucket", "offset", "task", is_whole))
+    is_small = routes.count() <= MAX_BROADCAST_BUCKETS
 
     def rows_of(buckets: DataFrame) -> DataFrame:
-        is_small = layout.max_buckets <= MAX_BROADCAST_BUCKETS
         return layout.rows.join(F.broadcast(buckets) if is_small else buckets, ["lane", "bucket"])
 
     crossing = rows_of(routes.where("NOT is_whole")).withColumn("start", _start("lane", "bucket"))
-    crossing = layout.with_slots(crossing).withColumn("task", layout.task(start)).dropna(subset="task").drop("slots")
+    crossing = layout.with_task(crossing, start).dropna(subset="task").drop("slot")
     routed = rows_of(routes.where("is_whole")).unionByName(crossing, allowMissingColumns=True)
     dealt = routed.repartitionById(layout.n_tasks, "task")
-    placed = layout.with_slots(dealt.withColumn("start", F.coalesce(start, _start("task", "lane", "bucket"))))
-    return placed.select("row", layout.position(start).alias("place")).sortWithinPartitions("place").select("row.*")
+    dealt = dealt.withColumn("start", F.coalesce(start, _start("task", "lane", "bucket")))
+    if layout.n_turns <= MAX_BROADCAST_ROWS:
+        placed = layout.with_slot(dealt, start)
+    else:
+        # The slots are dealt to the same tasks, so that the texts stay where they are.
+        keys = ["task", "lane", "start"]
+        slots = layout.with_task(layout.ranked(), start).dropna(subset="task").select(*keys, "slot")
+        placed = dealt.join(materialize(slots).repartitionById(layout.n_tasks, "task").hint("shuffle_hash"), keys)
+    return placed.select("row", layout.position().alias("place")).sortWithinPartitions("place").select("row.*")
