@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from stackmine.llm.fair_slots import assign_slots
 from stackmine.sources.scratch import materialize, task_count
 
-# Weights are kept exactly if they are whole parts of this many, and are rounded to such parts if not.
-MAX_PERIOD = 10_000
 # A table of so many buckets takes about 100 MB in each executor. A larger one is joined by a shuffle.
 MAX_BROADCAST_BUCKETS = 1_000_000
 # The same for the tables of sources and of slots, which one plan joins several times.
@@ -38,16 +36,12 @@ _TURNS_PER_ROW = 1 << 12
 _WIDE = "decimal(38, 0)"
 
 
-def _apportion(weights: Sequence[float], period: int) -> list[int]:
-    """Whole shares in the ratio of ``weights`` that add up to ``period`` at most, by the largest remainders."""
+def _whole_shares(weights: Sequence[float]) -> list[int]:
+    """The smallest whole numbers in the exact ratio of ``weights``."""
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(period, math.lcm(*((weight / total).denominator for weight in exact)))
-    quotas = [weight / total * period for weight in exact]
-    shares = [math.floor(quota) for quota in quotas]
-    for lane in sorted(range(len(shares)), key=lambda lane: shares[lane] - quotas[lane])[: period - sum(shares)]:
-        shares[lane] += 1
-    return shares
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
 @dataclass(frozen=True)
@@ -55,7 +49,8 @@ class Mixture:
     """Target weights by source. ``None`` names the null source, and all unnamed ones share ``others``.
 
     ``weights`` can also be a table ``(source, quota)`` with one row per source and whole quotas that are not negative.
-    Sources that it does not list have weight zero.
+    Sources that it does not list have weight zero. No weight is rounded; weights so far apart that
+    positions would not fit in 64 bits, or their products in 38 digits, are refused when they are used.
 
     The weights and ``block_size`` count documents, or else the unit of ``size_column``, such as tokens.
     A document belongs to the block in which it starts, and a null or smaller size counts as 1.
@@ -80,7 +75,7 @@ class Mixture:
     def lanes(self) -> tuple[list[str | None], list[int]]:
         """The named sources in order, and the slots per period of each, followed by those of the others."""
         names = sorted(self.weights, key=lambda name: (name is None, name))
-        return names, _apportion([*map(self.weights.get, names), self.others], MAX_PERIOD)
+        return names, _whole_shares([*map(self.weights.get, names), self.others])
 
 
 def _size(size_column: str | None) -> Column:
@@ -186,7 +181,11 @@ class _Layout:
         lanes = lanes.where("share > 0").join(sizes, "lane", "left").fillna(0, "n_blocks")
         # The first block that a lane lacks is scheduled too, as its slot is where the lane runs out.
         lanes = materialize(lanes.withColumn("n_turns", F.least(F.col("n_blocks") + 1, "share").cast("long")))
-        self.n_turns = lanes.agg(F.sum("n_turns")).first()[0]
+        needed = (F.col("n_blocks") + 2).cast("double")
+        extent = lanes.agg(F.sum("n_turns"), F.max(needed), F.max(needed / F.col("share")))
+        self.n_turns, n_blocks, n_periods = extent.first()
+        if n_blocks * period >= 1e38 or n_periods * period * self.block_size >= 1 << 63:
+            raise ValueError("the weights are too far apart to number the places of this corpus")
         length = min(max(self.n_turns // self.n_tasks, _SLOTS_PER_LANE * (n_named + 1)), _SLOTS_PER_STRETCH)
         self.turns = materialize(assign_slots(self._blocks(lanes), length))
         self.end = self.with_slot(lanes, F.col("n_blocks") * self.block_size).agg(F.min("slot")).first()[0]
