@@ -27,11 +27,15 @@ _FOLD = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in range(256)).lo
 
 @dataclass(frozen=True)
 class Notice:
-    """A wording that stands for the license ``label``, with up to ``max_errors`` characters changed, added or lost."""
+    """A wording that stands for the license ``label``, with up to ``max_errors`` characters changed, added or lost.
+
+    ``guard`` is a pattern that the text's words, each followed by a space, must match exactly where the notice begins.
+    """
 
     label: str
     wording: str
     max_errors: int = 0
+    guard: str = ""
 
 
 # The names of licenses, which count wherever their words stand together.
@@ -41,6 +45,7 @@ NAMES = (Notice("mit", "MIT License"), Notice("apache", "Apache License"), Notic
 WORDINGS = (
     Notice("agpl", "GNU Affero General Public License", 3),
     Notice("all-rights-reserved", "All rights reserved", 2),
+    Notice("apache", "Apache License", 1),
     Notice("apache", "Licensed under the Apache License", 3),
     Notice("apache", "Apache License, Version 2.0", 2),
     Notice("boost", "Boost Software License", 2),
@@ -63,9 +68,12 @@ WORDINGS = (
     Notice("cc0", "CC0 1.0 Universal", 1),
     Notice("epl", "Eclipse Public License", 2),
     Notice("gfdl", "GNU Free Documentation License", 3),
+    Notice("gpl", "General Public License", 2),
     Notice("gpl", "GNU General Public License", 3),
     Notice("isc", "under the ISC License", 1),
     Notice("lgpl", "GNU Lesser General Public License", 3),
+    # One edit turns this short name into ordinary words, such as "it license", "omit license" or its plural.
+    Notice("mit", "MIT License", 1, guard="mit (?!licenses )"),
     Notice("mit", "under the MIT License", 1),
     Notice("mit", "Released under the MIT License", 2),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", 5),
@@ -107,7 +115,7 @@ class NoticeFinder:
             cuts = [len(wording) * seed // (notice.max_errors + 1) for seed in range(notice.max_errors + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 seeds[wording[start:end]].append((number, end))
-            fuzzy = f" (?=[^ ])(?:{regex.escape(wording)}){{e<={notice.max_errors}}}(?<=[^ ]) "
+            fuzzy = f" (?=[^ ])(?={notice.guard})(?:{regex.escape(wording)}){{e<={notice.max_errors}}}(?<=[^ ]) "
             self._patterns.append(regex.compile(fuzzy, regex.BESTMATCH))
         if not seeds:
             raise ValueError("there must be a notice to look for")
@@ -131,11 +139,14 @@ class NoticeFinder:
         def merit(hit: _Hit) -> tuple[int, int]:
             return len(self._wordings[hit.number]) - 3 * hit.errors, -hit.number
 
-        exact, tolerant = [], []
-        for hit in sorted(hits):
-            if not self._notices[hit.number].max_errors:
-                exact.append(hit)
-            elif tolerant and hit.start < tolerant[-1].end:
+        def place(hit: _Hit) -> tuple[int, int, str]:
+            return hit.start, hit.end, self._notices[hit.number].label
+
+        exact, tolerant = [hit for hit in hits if not self._notices[hit.number].max_errors], []
+        # A wording can be listed both as exact and as tolerant, and is then reported once.
+        reported = set(map(place, exact))
+        for hit in sorted(hit for hit in hits if place(hit) not in reported):
+            if tolerant and hit.start < tolerant[-1].end:
                 tolerant[-1] = max(tolerant[-1], hit, key=merit)
             else:
                 tolerant.append(hit)

@@ -110,7 +110,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licenses: where they are named exactly, and all labels and spans of its notices."""
     names = [notice.wording for notice in license_scan.NAMES]
     notices = F.col("notices")
-    named = F.filter(notices, lambda notice: notice["wording"].isin(names))
+    named = F.filter(notices, lambda notice: notice["wording"].isin(names) & (notice["errors"] == 0))
 
     def labels(found: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")

@@ -53,6 +53,22 @@ def test_the_query_finds_every_exact_name_and_leaves_clean_documents_alone(spark
     assert {row.doc_id for row in found if row.labels} == with_notice - {52}
 
 
+def test_a_misspelled_name_that_stands_alone_is_labelled_but_is_no_exact_name(spark, tmp_path):
+    # These texts and their typos are made up for the test.
+    expected = {
+        "The MIT Licence": (0, "", "mit", 1 - 1 / 11, "mit:4:15"),
+        "Apache Licence 2.0": (0, "", "apache", 1 - 1 / 14, "apache:0:14"),
+        "General Public Licence": (0, "", "gpl", 1 - 1 / 22, "gpl:0:22"),
+        "the Genral Public Licence": (0, "", "gpl", 1 - 2 / 22, "gpl:4:25"),
+        "GNU Lesser General Public Licence": (0, "", "lgpl", 1 - 1 / 33, "lgpl:0:33"),
+        "MIT License, MIT Licnse": (1, "mit", "mit", 1.0, "mit:0:11,mit:13:23"),
+        "omit license, it license, kit license, submit licence, mit licenses": (0, "", "", 0.0, ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.license_findings(spark, str(tmp_path)).orderBy("doc_id")
+    assert found.select("n_base", "base_labels", "labels", "score", "spans").collect() == list(expected.values())
+
+
 @pytest.mark.parametrize(
     ("notice", "label", "errors"),
     [
