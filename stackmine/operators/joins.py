@@ -2,16 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil, sqrt
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stackmine.functions import ColumnOrName
 from stackmine.sources.scratch import materialize, task_count
 
-# A key is not split into parts that give fewer output rows than this.
-_MIN_ROWS_PER_SALT = 100
-_HOT_KEYS_PER_TASK = 4
+# A key is not cut into cells that give fewer output rows than this.
+_MIN_ROWS_PER_CELL = 250
+# Cells fall on tasks at random, so each task needs several for the load to even out.
+_CELLS_PER_TASK = 4
+_AXES = ("_row_part", "_lookup_part")
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,33 +34,71 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def grid_shape(n_rows: int, n_lookup: int, n_cells: int) -> tuple[int, int]:
+    """Into how many parts to cut the two sides of a key, so that they meet in ``n_cells`` cells with fewest copies.
+
+    Each side is copied once per part of the other, and neither gets more parts than it has rows.
+    """
+    row_parts = max(1, min(round(sqrt(n_cells * n_rows / n_lookup)), n_rows, n_cells))
+    return row_parts, min(ceil(n_cells / row_parts), n_lookup)
+
+
+def _weigh_keys(key_rows: DataFrame, n_tasks: int) -> tuple[float, list[Row]]:
+    """A task's share of a join's work, and ``(_key, n_rows, n_lookup, weight)`` for the keys that exceed it.
+
+    ``key_rows`` holds ``(_key, is_row)`` for both sides. Fewer than ``n_tasks`` keys can exceed the share.
+    """
+    # A key that one side lacks has no output, but the other side's rows still have to be read.
+    n_rows, n_lookup = (F.greatest(F.count_if(side), F.lit(1)) for side in (F.col("is_row"), ~F.col("is_row")))
+    counts = key_rows.groupBy("_key").agg(n_rows.alias("n_rows"), n_lookup.alias("n_lookup"))
+    weights = counts.withColumn("weight", F.col("n_rows").cast("double") * F.col("n_lookup"))
+    overall = weights.agg(F.zeroifnull(F.sum("weight")).alias("weight"))
+    listed = union_all([overall, weights.orderBy(F.desc("weight")).limit(n_tasks)], pad=True).collect()
+    share = max(row.weight for row in listed) / n_tasks
+    return share, [row for row in listed if row.n_rows and row.weight > max(share, _MIN_ROWS_PER_CELL)]
+
+
+def _in_cells(side: DataFrame, key: Column, grids: DataFrame, own: str, other: str) -> DataFrame:
+    """Deal each row of a heavy key to one part along the axis ``own``, and copy it to all parts along ``other``."""
+    rows = side.withColumns({"_key": key, "_draw": F.xxhash64("*")}).join(F.broadcast(grids), "_key", "left")
+    n_own, n_other = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
+    dealt = rows.withColumn(own, F.pmod("_draw", n_own)).drop("_key", "_draw")
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", fans_out: bool = False
 ) -> DataFrame:
     """An inner or left equi-join whose output is spread evenly over the tasks, whatever the session's settings.
 
-    The rows of each heavy key are dealt over salts by their content, and its ``lookup`` rows are
-    copied once per salt. A key weighs as many rows as it has, times its rows in ``lookup`` if that
-    ``fans_out``. Only the four heaviest keys per task are salted: that bounds the broadcast list,
-    and no key outside it can fill more than a quarter of a task. Both sides are read twice.
+    The keys are counted first, in ``lookup`` too if it ``fans_out``, so those sides are read twice. A
+    key is *heavy* if it gives more than one task's share of the output. Both its sides are then cut
+    into parts, and each pair of parts meets in a cell of a grid that any task can take. No other key
+    is copied at all. A left join cuts only ``rows``, so that each of them sees all its partners.
     """
     keys = [on] if isinstance(on, str) else list(on)
     n_tasks = task_count(rows.sparkSession)
-    counted, weight = rows.select(*keys, F.lit(1.0).alias("_row")), F.sum("_row")
-    if fans_out:
-        counted, weight = counted.union(lookup.select(*keys, F.lit(0.0))), weight * (F.count("*") - weight)
-    weights = counted.groupBy(*keys).agg(weight.alias("_weight"))
-    heavy = weights.where(F.col("_weight") > _MIN_ROWS_PER_SALT).orderBy(F.desc("_weight"), *keys)
-    wanted = F.least(F.ceil(F.col("_weight") / _MIN_ROWS_PER_SALT), F.lit(n_tasks)).alias("_n_salts")
-    hot = F.broadcast(heavy.limit(_HOT_KEYS_PER_TASK * n_tasks).select(*keys, wanted))
-
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    if fans_out:
+    # Grids are filed under a hash, which bounds their size. Keys that collide merely share a grid.
+    shared_types = rows.select(keys).union(lookup.select(keys)).schema
+    key = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared_types))
+    sides = [(rows, True), (lookup, False)] if fans_out else [(rows, True)]
+    key_rows = union_all(side.select(key.alias("_key"), F.lit(is_row).alias("is_row")) for side, is_row in sides)
+    share, heavy = _weigh_keys(key_rows, n_tasks)
+
+    cell_keys = keys
+    if heavy:
+        cell_rows = max(share / _CELLS_PER_TASK, _MIN_ROWS_PER_CELL)
+        shapes = [
+            (hashed, *grid_shape(n_rows, n_lookup if how == "inner" else 1, ceil(weight / cell_rows)))
+            for hashed, n_rows, n_lookup, weight in map(itemgetter("_key", "n_rows", "n_lookup", "weight"), heavy)
+        ]
+        grids = rows.sparkSession.createDataFrame(pa.table(list(zip(*shapes)), ["_key", *_AXES]))
+        rows, lookup = _in_cells(rows, key, grids, *_AXES), _in_cells(lookup, key, grids, *reversed(_AXES))
+        cell_keys = [*keys, *_AXES]
+    if fans_out and (heavy or share > _MIN_ROWS_PER_CELL):
         # Left to itself, Spark would merge these partitions, as it sees only their small input.
-        dealt = dealt.repartition(n_tasks, *keys, "_salt")
-    return dealt.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
+        rows, lookup = (side.repartition(n_tasks, *cell_keys) for side in (rows, lookup))
+    return rows.join(lookup, cell_keys, how).drop(*_AXES)
 
 
 def union_all(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:

@@ -1,8 +1,12 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import rank_rows, salted_join, skew_join, top_per_key
+from stackmine.operators.joins import grid_shape, rank_rows, salted_join, skew_join, top_per_key
+from stackmine.operators.key_filters import key_filter
 from tests.compare import assert_same_rows
+from tests.plans import NO_BROADCASTS, rows_per_task, shuffled_rows
 
 
 @pytest.fixture
@@ -47,6 +51,69 @@ def test_a_key_with_little_input_and_much_output_is_spread_under_the_default_ske
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_grid_changes_no_row_of_a_join(spark, how):
+    """Keys 0, 1 and 2 are hot on the left, the right and both sides. Key 3 and null are hot and match nothing."""
+
+    def side(sizes, key_type, name):
+        rows = [(key, "k", n // 2) for key, size in sizes.items() for n in range(size)]
+        return spark.createDataFrame(rows, f"key {key_type}, other_key string, {name} int")
+
+    rows = side({0: 1600, 1: 1, 2: 40, 3: 1500, None: 40, 4: 2}, "int", "mine")
+    lookup = side({0: 1, 1: 1600, 2: 40, None: 40, 4: 3, 5: 1}, "bigint", "theirs")
+    keys = ["key", "other_key"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("stackmine.operators.joins.task_count", lambda spark: 8)
+        assert_same_rows(salted_join(rows, lookup, keys, how, fans_out=True), rows.join(lookup, keys, how))
+
+
+@given(st.integers(1, 10**9), st.integers(1, 10**9), st.integers(1, 10**5))
+def test_a_grid_has_enough_cells_and_no_more_parts_than_rows(n_rows, n_lookup, n_cells):
+    row_parts, lookup_parts = grid_shape(n_rows, n_lookup, n_cells)
+    assert 1 <= row_parts <= n_rows and 1 <= lookup_parts <= n_lookup
+    assert min(n_cells, n_rows * n_lookup) / 2 <= row_parts * lookup_parts < 2 * n_cells
+
+
+@pytest.mark.parametrize("is_mirrored", [False, True])
+def test_a_key_that_is_hot_on_one_side_is_spread_without_copying_that_side(spark, settings, is_mirrored):
+    settings({"spark.sql.shuffle.partitions": "200", **NO_BROADCASTS})
+    projects = spark.range(10).selectExpr("id AS project_id", "id AS root")
+    walks = spark.range(200_000).selectExpr("id % 10 AS root", "id AS node")
+    joined = salted_join(*((walks, projects) if is_mirrored else (projects, walks)), "root", fans_out=True)
+    assert shuffled_rows(joined) < 1.01 * 200_010
+    sizes = rows_per_task(joined)
+    assert sum(sizes) == 200_000 and max(sizes) < 4_000
+
+
+def test_a_grid_spreads_its_output_even_where_a_side_is_broadcast(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    walk = spark.range(20_000, numPartitions=1).selectExpr("0L AS root", "id AS node")
+    assert max(rows_per_task(salted_join(spark.range(1).toDF("root"), walk, "root", fans_out=True))) < 4_000
+
+
+def test_even_keys_get_no_salt(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16", **NO_BROADCASTS})
+    rows = spark.range(3_000).selectExpr("id", "id % 100 AS key")
+    joined = salted_join(rows, rows.selectExpr("-id AS other", "key"), "key", fans_out=True)
+    assert shuffled_rows(joined) == 6_000
+    assert "_row_part" not in _plan_after_running(joined)
+
+
+@pytest.mark.parametrize(("max_bytes", "max_strays"), [(1 << 20, 1_000), (1 << 16, 12_000)])
+def test_a_key_filter_passes_all_keys_and_few_others(spark, max_bytes, max_strays):
+    values = spark.range(200_000).selectExpr("id < 100000 AS is_key", "concat('https://example.org/', id) AS url")
+    may_hold = key_filter(values.where("is_key").select("url"), max_bytes)
+    passed = dict(values.where(may_hold(F.col("url"))).groupBy("is_key").count().collect())
+    assert passed[True] == 100_000 and passed[False] < max_strays
+
+
+def test_a_key_filter_compares_values_not_types_and_ignores_nulls(spark):
+    values = spark.createDataFrame([(1,), (2,), (None,)], "value int")
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "key bigint")
+    assert_same_rows(values.where(key_filter(keys)(F.col("value"))), [(1,)])
+    assert values.where(key_filter(keys.limit(0))(F.col("value"))).isEmpty()
+
+
 def test_the_best_rows_are_chosen_before_the_shuffle(lopsided):
     assert "row_number(), 3, Partial" in _plan_after_running(top_per_key(lopsided, ["key"], ["id"], 3))
 
