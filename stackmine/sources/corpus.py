@@ -1,6 +1,6 @@
 """A corpus as numbered folders: ``<root>/<ftype>/<file_id>/<standard file name>``.
 
-This layout is for exchange with tools that want real files. Listing it costs a request per folder,
+This layout is for exchange with tools that want real files. Reading it costs a request per file,
 so a corpus that is read more than once is better kept as a table.
 """
 
@@ -9,26 +9,54 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.text import decode_utf8
 from stackmine.sources.folders import Folder
-from stackmine.sources.plain_files import read_files, write_files
+from stackmine.sources.plain_files import list_files, read_files, write_files
 
 FILE_NAMES = {"Dockerfile": "Dockerfile", "Requirements": "requirements.txt"}
 
+_LISTING = "_listing/paths"
+
 
 def write_corpus(files: DataFrame, root: str) -> None:
-    """Lay ``(file_id, ftype, file_text)`` rows out as files. Null texts and other types get none."""
+    """Lay ``(file_id, ftype, file_text)`` rows out as files. Null texts and other types get none.
+
+    A hidden table beside the files records their paths, so that nobody has to list them.
+    """
     name = F.coalesce(*(F.when(F.col("ftype") == ftype, name) for ftype, name in FILE_NAMES.items()))
-    rows = files.where(name.isNotNull() & F.isnotnull("file_text"))
-    write_files(rows, F.concat_ws("/", "ftype", "file_id", name), F.col("file_text"), Folder(files.sparkSession, root))
+    rows, folder = files.where(name.isNotNull() & F.isnotnull("file_text")), Folder(files.sparkSession, root)
+    write_files(rows, F.concat_ws("/", "ftype", "file_id", name), F.col("file_text"), folder, _LISTING)
+
 
+def _numbered_paths(root: Folder, ids: range | DataFrame) -> DataFrame:
+    """Where the files with these ids would be: in the folder of their type, or right in ``root`` if it has none."""
+    numbers = root.spark.range(ids.start, ids.stop, ids.step) if isinstance(ids, range) else ids.dropna().distinct()
+    folders = {ftype: ftype if (root / ftype).exists() else None for ftype in FILE_NAMES}
+    paths = (F.concat_ws("/", F.lit(folders[ftype]), "file_id", F.lit(name)) for ftype, name in FILE_NAMES.items())
+    return numbers.toDF("file_id").select(F.explode(F.array(*paths)).alias("path"))
 
-def read_corpus(spark: SparkSession, root: str) -> DataFrame:
+
+def _paths_to_try(root: Folder, ids: range | DataFrame | None, relist: bool) -> DataFrame:
+    if ids is not None:
+        return _numbered_paths(root, ids)
+    if not relist and (root / _LISTING).exists():
+        return root.spark.read.schema("path string").parquet((root / _LISTING).path)
+    return list_files(root, set(FILE_NAMES.values()).__contains__)
+
+
+def read_corpus(
+    spark: SparkSession, root: str, ids: range | DataFrame | None = None, relist: bool = False
+) -> DataFrame:
     """``(file_id, ftype, file_text, n_bytes)`` for each non-empty file in a numbered folder below ``root``.
 
     Gaps in the numbering and files of other names are skipped. Text that is not UTF-8 is null.
+
+    The ``ids`` to try, as a range or a table of one column, are dealt to the tasks, and no folder is
+    listed. The same holds without them for a corpus that ``write_corpus`` laid out. Any other corpus
+    is listed, which takes one task for all ids of a type. Ask to ``relist`` if files were added by hand.
     """
-    files = read_files(Folder(spark, root), set(FILE_NAMES.values()))
+    folder = Folder(spark, root)
+    files = read_files(folder, _paths_to_try(folder, ids, relist))
     n_bytes = F.length("content").cast("bigint")
-    file_id = F.regexp_extract("path", r"/(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+    file_id = F.regexp_extract("path", r"(?:\A|/)(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
     ftype = F.coalesce(*(F.when(F.col("path").endswith(name), ftype) for ftype, name in FILE_NAMES.items()))
     return files.where(file_id.isNotNull() & (n_bytes > 0)).select(
         file_id.alias("file_id"),

@@ -6,7 +6,7 @@ underscore, such as ``__init__.py``, and keep a list of all files in one process
 
 import posixpath
 import sys
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
@@ -26,15 +26,17 @@ from stackmine.sources.scratch import materialize, task_count
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SOURCE_FILE = pa.struct([("project_id", pa.int64()), ("file_path", pa.string()), ("source_text", pa.string())])
+_FILE = pa.struct([("path", pa.string()), ("content", pa.binary())])
 _FILES_PER_BATCH = 500
 
 
-def _open_root(root: str) -> tuple[FileSystem, str]:
+def open_root(root: str) -> tuple[FileSystem, str]:
+    """Within a task: the file system of a ``Folder.qualified_path``, and the folder's path on it."""
     return FileSystem.from_uri(quote(root, safe="/:@"))
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _open_root(root)
+    system, base = open_root(root)
     for batch in batches:
         for row in batch.to_pylist():
             path = f"{base}/{row['path']}"
@@ -47,12 +49,19 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.select(["path"])
 
 
-def write_files(rows: DataFrame, path: Column, text: Column, root: Folder) -> None:
-    """Publish ``root`` with one UTF-8 file per row, at its relative ``path``."""
+def write_files(rows: DataFrame, path: Column, text: Column, root: Folder, listing: str | None = None) -> None:
+    """Publish ``root`` with one UTF-8 file per row, at its relative ``path``.
+
+    A subfolder that is named by ``listing`` gets these paths as a Parquet table.
+    """
     files = rows.select(path.alias("path"), text.cast("binary").alias("content"))
 
     def write(draft: str) -> None:
-        files.mapInArrow(partial(_write_files, draft), "path string").write.format("noop").mode("append").save()
+        written = files.mapInArrow(partial(_write_files, draft), "path string")
+        if listing:
+            written.write.parquet(f"{draft}/{listing}")
+        else:
+            written.write.format("noop").mode("append").save()
 
     root.publish(write)
 
@@ -61,34 +70,47 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["path"].to_pylist())
 
 
-def read_files(root: Folder, names: Collection[str]) -> DataFrame:
-    """``(path, content)`` for the files with one of ``names`` at any depth below ``root``, except in hidden folders.
+def list_files(root: Folder, is_wanted: Callable[[str], bool]) -> DataFrame:
+    """The ``path`` of each file with a wanted name at any depth below ``root``, except in hidden folders.
 
-    Tasks list the tree a level at a time, and deal what they find out again before the next.
+    Tasks list the tree a level at a time, and deal what they find out again before the next. A file
+    system lists one folder in one piece, so that is the share of one task.
     """
     if not root.exists():
         raise FileNotFoundError(f"{root.path} does not exist")
     location, n_tasks = root.qualified_path(), task_count(root.spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_root(location)
-        entries = (entry for path in _paths(batches) for entry in system.get_file_info(FileSelector(path or base)))
-        wanted = (e for e in entries if (e.base_name in names if e.is_file else not e.base_name.startswith(("_", "."))))
+        system, base = open_root(location)
+        entries = (entry for path in _paths(batches) for entry in system.get_file_info(FileSelector(f"{base}/{path}")))
+        wanted = (e for e in entries if (is_wanted(e.base_name) if e.is_file else e.base_name[0] not in "_."))
         for found in batched(wanted, _FILES_PER_BATCH):
-            yield pa.record_batch({"path": [e.path for e in found], "is_file": [e.is_file for e in found]})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _open_root(location)
-        for paths in batched(_paths(batches), _FILES_PER_BATCH):
-            yield pa.record_batch({"path": paths, "content": [_read_bytes(system, path) for path in paths]})
+            paths = [posixpath.relpath(entry.path, base) for entry in found]
+            yield pa.record_batch({"path": paths, "is_file": [entry.is_file for entry in found]})
 
     folders, files = root.spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
     while not folders.isEmpty():
-        dealt = folders.repartition(n_tasks, "path")
+        dealt = folders.repartition(n_tasks, "path") if files else folders
         level = materialize(dealt.mapInArrow(list_folders, "path string, is_file boolean"))
         files.append(level.where("is_file"))
         folders = level.where(~F.col("is_file"))
-    return union_all(files).repartition(n_tasks, "path").mapInArrow(read, "path string, content binary")
+    return union_all(files).select("path")
+
+
+def read_files(root: Folder, paths: DataFrame) -> DataFrame:
+    """``(path, content)`` for each ``path`` below ``root`` at which there is a file. No folder is listed."""
+    if not root.exists():
+        raise FileNotFoundError(f"{root.path} does not exist")
+    location = root.qualified_path()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_root(location)
+        for tried in batched(_paths(batches), _FILES_PER_BATCH):
+            entries = zip(tried, system.get_file_info([f"{base}/{path}" for path in tried]), strict=True)
+            found = [(path, _read_bytes(system, entry.path)) for path, entry in entries if entry.is_file]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _FILE))
+
+    return paths.repartition(task_count(root.spark), "path").mapInArrow(read, from_arrow_type(_FILE))
 
 
 def _read_bytes(system: FileSystem, path: str) -> bytes:
@@ -118,7 +140,7 @@ def _read_project(system: FileSystem, base: str, project_id: int, project_path:
 
 
 def _read_projects(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = _open_root(root)
+    system, base = open_root(root)
     files = (file for batch in batches for row in batch.to_pylist() for file in _read_project(system, base, **row))
     for rows in batched(files, _FILES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _SOURCE_FILE))

@@ -10,6 +10,7 @@ from tests import brute_force
 from tests.brute_force.data import Data
 from tests.compare import assert_same_rows
 from tests.odd_rows import LINE_SEPARATOR, day
+from tests.plans import rows_per_task
 from tests.tables import frame, write_tables
 
 
@@ -51,10 +52,33 @@ def test_a_corpus_is_laid_out_by_type_and_id(spark, tmp_path):
     root = tmp_path / "odd name é"
     rows = [(-1, "Dockerfile", "a"), (2, "Requirements", "é"), (3, "Dockerfile", None), (4, "../Other", "b")]
     corpus.write_corpus(spark.createDataFrame(rows, ["file_id", "ftype", "file_text"]), str(root))
-    written = {str(path.relative_to(root)): path.read_bytes() for path in root.glob("*/**/*") if path.is_file()}
+    written = {str(path.relative_to(root)): path.read_bytes() for path in root.glob("[!_]*/**/*") if path.is_file()}
     assert written == {"Dockerfile/-1/Dockerfile": b"a", "Requirements/2/requirements.txt": "é".encode()}
 
 
+@pytest.mark.parametrize("folder", ["", "Dockerfile/"])
+def test_known_ids_are_dealt_to_tasks_and_no_folder_is_listed(spark, tmp_path, monkeypatch, folder):
+    monkeypatch.delattr(corpus, "list_files")
+    files = {f"{folder}{n}/Dockerfile": b"x" for n in range(0, 400, 2)}
+    strays = {f"{folder}3/Dockerfile/a": b"no", f"{folder}5": b"no"}
+    root = _write(tmp_path, files | strays | {"1/requirements.txt": b"yy"})
+    expected = [(1, "Requirements", "yy", 2), *((n, "Dockerfile", "x", 1) for n in range(0, 300, 2))]
+    found = corpus.read_corpus(spark, root, range(300))
+    assert_same_rows(found, expected)
+    assert max(rows_per_task(found)) < len(expected) / 2
+    chosen = spark.createDataFrame([(1,), (1,), (0,), (7,), (None,)], "id bigint")
+    assert_same_rows(corpus.read_corpus(spark, root, chosen), expected[:2])
+
+
+def test_a_written_corpus_is_read_without_listing_unless_that_is_asked_for(spark, tmp_path, monkeypatch):
+    root, rows = tmp_path / "corpus", [(-1, "Dockerfile", "a"), (1 << 62, "Requirements", "b")]
+    corpus.write_corpus(spark.createDataFrame(rows, ["file_id", "ftype", "file_text"]), str(root))
+    _write(root, {"Dockerfile/9/Dockerfile": b"c"})
+    assert_same_rows(corpus.read_corpus(spark, str(root), relist=True).drop("n_bytes"), [*rows, (9, "Dockerfile", "c")])
+    monkeypatch.delattr(corpus, "list_files")
+    assert_same_rows(corpus.read_corpus(spark, str(root)).drop("n_bytes"), rows)
+
+
 def test_projects_are_read_from_file_and_folder_paths(spark, tmp_path):
     # The invalid UTF-8 is made up for the test.
     files = {"my app/__init__.py": b"", "my app/bad.py": b"\xff", "my app/a.txt": b"", "my app/sub/b.py": b""}
