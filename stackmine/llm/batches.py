@@ -8,11 +8,14 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from stackmine.operators.joins import union_all
+from stackmine.sources.scratch import task_count
+
 SLICE_SIZE = 1 << 20
 
 _WHITE_SPACE = re.compile(rb"\s")
@@ -79,6 +82,18 @@ def add_columns(rows: DataFrame, source: Column, make_kernel: Callable[[], Kerne
     return rows.withColumn(result, call(source)).withColumns(added).drop(result)
 
 
+def per_worker[T](spark: SparkSession, unpack: Callable[..., T], *plain_values: object) -> Callable[[], T]:
+    """Broadcast values of built-in types. The result gives tasks what ``unpack`` makes of them, once per worker."""
+    shared = spark.sparkContext.broadcast({"packed": plain_values})
+
+    def unpacked() -> T:
+        if "unpacked" not in shared.value:
+            shared.value["unpacked"] = unpack(*shared.value["packed"])
+        return shared.value["unpacked"]
+
+    return unpacked
+
+
 def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The first row of each group, for rows that are sorted by the integer columns ``keys``."""
     values = np.stack([rows[key].to_numpy() for key in keys])
@@ -99,3 +114,33 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length``, one after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def stream_past(
+    heads: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    open_head: Callable[[dict], Callable[[pa.RecordBatch], pa.RecordBatch]],
+    schema: DataType | str,
+) -> DataFrame:
+    """Stream ``rows`` past the one large row of ``heads`` that has their ``keys``, which a join would copy for each.
+
+    ``open_head`` takes that row and returns what to do with each batch of its rows, however many they
+    are. Rows without a head are dropped, and heads without rows are not opened. No key may be null.
+    """
+
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = head_keys = handle = None
+        for batch in filter(len, batches):
+            differs = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+            for start, stop in pairwise([0, *np.flatnonzero(np.any(differs, axis=0)) + 1, len(batch)]):
+                own_keys = [batch[key][start].as_py() for key in keys]
+                if batch["head"][start].is_valid:
+                    head, head_keys, handle, start = batch["head"][start].as_py(), own_keys, None, start + 1
+                if start < stop and own_keys == head_keys:
+                    handle = handle or open_head(head)
+                    yield handle(pa.RecordBatch.from_struct_array(batch["row"][start:stop]))
+
+    sides = (side.select(*keys, F.struct("*").alias(name)) for name, side in {"head": heads, "row": rows}.items())
+    dealt = union_all(sides, pad=True).repartition(task_count(rows.sparkSession), *keys)
+    return dealt.sortWithinPartitions(*keys, F.isnull("head")).mapInArrow(process, schema)
