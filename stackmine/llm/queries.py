@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from stackmine.llm import bpe, exact_dedup, license_scan, mixing, quality, secret_scan, simhash, token_files
 from stackmine.llm.boosting import Forest
+from stackmine.llm.capture_index import read_index, resolve_revisits, write_index
+from stackmine.llm.divergence import audit_sources
 from stackmine.llm.embedding_dedup import find_near_vectors
 from stackmine.llm.language_id import identify_languages
 from stackmine.llm.language_model import fit_language_model
 from stackmine.llm.token_ids import tokenizer_file
+from stackmine.llm.warc import write_archives
 from stackmine.sources.scratch import scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -127,3 +130,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max(notices["score"]), F.lit(0.0)).alias("score"),
         F.array_join(spans, ",").alias("spans"),
     )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, index those, and give each page's record and its place in its history."""
+    archives, index = scratch_path(spark), scratch_path(spark)
+    write_archives(read_table(spark, data_dir, "pages"), archives, min_revisit_bytes=0)
+    write_index(spark, archives, index)
+    record = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return resolve_revisits(read_index(spark, index)).select(*record, "url_key", "capture_no", "position")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language: how far it is from every other, and the ten terms that set it apart."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_docs=10, smoothing=2, n_top_terms=10)

@@ -10,3 +10,39 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM hashed
 WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM words GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, in_lang, coalesce(n, 0) AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM words GROUP BY ALL) USING (lang, source, term)
+), shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+              1 + 1000000000::HUGEINT * (in_lang + 2) // sum(in_lang + 2) OVER own AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+), gaps AS (
+    SELECT a.lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS gap
+    FROM shares AS a JOIN shares AS b USING (lang, term)
+    UNION ALL
+    SELECT a.lang, a.source, b.source, 0 FROM sources AS a JOIN sources AS b USING (lang)
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap) AS value FROM gaps WHERE item <> source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""
