@@ -27,7 +27,8 @@ def key_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[
     The test is a built-in expression, so it runs in the scan of the table that it is applied to. Each
     key sets a few bits of one 64-bit word. Tasks build the words, and every task is sent all of them,
     in at most ``max_bytes``. With more keys than half that number, more of the other values pass: an
-    exact join always has to follow. ``keys`` is read twice, and a null key passes nothing.
+    exact join always has to follow. ``keys`` is read twice, and a null key passes nothing. The test
+    evaluates its argument several times, so that should be a column or a cheap expression.
     """
     (field,) = keys.schema
     keys = keys.toDF("key").dropna()
@@ -59,6 +60,7 @@ def key_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[
 
     def may_hold(value: Column) -> Column:
         page, word, mask = locate(value)
-        return value.isNotNull() & (F.get(F.get(pages.scalar(), page), word).bitwiseAND(mask) == mask)
+        missing_bits = mask.bitwiseAND(F.bitwise_not(F.get(F.get(pages.scalar(), page), word)))
+        return value.isNotNull() & (missing_bits == 0)
 
     return may_hold
