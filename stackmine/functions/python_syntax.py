@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from stackmine.functions.deep_syntax import parse_in_pieces
+
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,13 +27,12 @@ _HOLDS_STATEMENTS = (ast.stmt, ast.excepthandler, ast.match_case)
 
 
 def _callee(node: ast.AST) -> tuple[str, str]:
-    suffix = ""
+    attributes = []
     while isinstance(node, ast.Call | ast.Attribute):
         if isinstance(node, ast.Attribute):
-            node, suffix = node.value, f".{node.attr}{suffix}"
-        else:
-            node = node.func
-    return node.id if isinstance(node, ast.Name) else type(node).__name__.lower(), suffix
+            attributes.append(f".{node.attr}")
+        node = node.func if isinstance(node, ast.Call) else node.value
+    return node.id if isinstance(node, ast.Name) else type(node).__name__.lower(), "".join(reversed(attributes))
 
 
 def _events(tree: ast.AST, with_calls: bool) -> Iterator[tuple]:
@@ -56,21 +57,27 @@ def _events(tree: ast.AST, with_calls: bool) -> Iterator[tuple]:
         pending += reversed([child for child in ast.iter_child_nodes(node) if isinstance(child, wanted)])
 
 
+def _parse(source: str) -> ast.Module:
+    try:
+        return ast.parse(source)
+    # The parser reports a chain of thousands of operators or branches as running out of memory or of stack.
+    except (MemoryError, RecursionError):
+        return parse_in_pieces(source)
+
+
 def _read(text: str | None, with_calls: bool) -> tuple[str, list[tuple]]:
     if text is None:
         return "unreadable", []
     try:
-        tree = ast.parse(text.removeprefix("\N{BYTE ORDER MARK}"))
-    except (SyntaxError, ValueError):
+        tree = _parse(text.removeprefix("\N{BYTE ORDER MARK}"))
+    # The pieces of valid source are shallow, so one that is still too deep is no Python.
+    except (SyntaxError, ValueError, MemoryError, RecursionError):
         return "syntax_error", []
-    # The parser reports a chain of thousands of operators or branches as running out of memory or of stack.
-    except (MemoryError, RecursionError):
-        return "too_deep", []
     return "ok", list(_events(tree, with_calls))
 
 
 def python_syntax(text: Column, with_calls: bool) -> Column:
-    """``struct<parse_status, events>``. The status is ``ok``, ``syntax_error``, ``too_deep`` or ``unreadable``.
+    """``struct<parse_status, events>``. The status is ``ok``, ``syntax_error`` or ``unreadable``.
 
     Events are in the pre-order of the syntax tree, as ``struct<kind, module, name, alias, suffix>``:
 

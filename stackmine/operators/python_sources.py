@@ -13,6 +13,7 @@ from stackmine.functions.import_scan import scan_imports
 from stackmine.functions.python_syntax import python_syntax
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 from stackmine.operators.joins import skew_join, top_per_key
+from stackmine.operators.key_filters import key_filter
 
 FILE = ["project_id", "file_path"]
 
@@ -32,19 +33,23 @@ def parse_sources(files: DataFrame, with_calls: bool = False, recover: bool = Fa
     """``(project_id, file_path, n_chars, parse_status, events)``.
 
     A file that does not parse has no events. With ``recover`` it has the imports that a scan of its
-    text finds, which is how Python 2 projects get their environments. A file that is merely too deep
-    for the parser counts as ``ok``, and always has its scanned imports, though no calls.
+    text finds, which is how Python 2 projects get their environments. No file is too deep to be parsed.
     """
-    text, status = F.col("source_text"), F.col("parse_status")
+    text = F.col("source_text")
     parsed = files.withColumn("syntax", python_syntax(text, with_calls)).select(*FILE, text, "syntax.*")
-    is_scanned = status.isin("too_deep", *(["syntax_error"] if recover else []))
-    scanned = _scanned_events(text).cast(parsed.schema["events"].dataType)
-    return parsed.select(
-        *FILE,
-        F.length(text).cast("bigint").alias("n_chars"),
-        F.when(status == "too_deep", "ok").otherwise(status).alias("parse_status"),
-        F.when(is_scanned, scanned).otherwise(F.col("events")).alias("events"),
-    )
+    if recover:
+        scanned = _scanned_events(text).cast(parsed.schema["events"].dataType)
+        is_broken = F.col("parse_status") == "syntax_error"
+        parsed = parsed.withColumn("events", F.when(is_broken, scanned).otherwise(F.col("events")))
+    return parsed.select(*FILE, F.length(text).cast("bigint").alias("n_chars"), "parse_status", "events")
+
+
+def files_of(projects: DataFrame, source_files: DataFrame) -> DataFrame:
+    """The files of a few ``projects`` among many, and hardly any others. No text is shuffled to find them."""
+    ids = projects.select("project_id")
+    # Ids mostly arrive in order, so their range lets the scan skip most files unread.
+    first, last = ids.agg(F.min("project_id"), F.max("project_id")).first()
+    return source_files.where(F.col("project_id").between(first, last) & key_filter(ids)(F.col("project_id")))
 
 
 def parse_projects(
