@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.operators.joins import union_all
+from stackmine.sources.csv_records import read_records, record_fields
 from stackmine.sources.folders import Folder
 
 FIELDS = ["repo", "git_ref", "file_path"]
-_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
 # Standard CSV, with every character of a field kept as it is.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -24,14 +24,18 @@ def write_manifests(rows: DataFrame, path: str) -> None:
     Folder(rows.sparkSession, path).publish(writer.csv)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    rows = spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(path)
-    return rows.select(F.monotonically_increasing_id().alias("entry_id"), "*")
+def _read(spark: SparkSession, path: str, folder_columns: str = "") -> DataFrame:
+    records = read_records(spark, path, folder_columns).withColumn("record", record_fields(F.col("record")))
+    fields = (F.nullif(F.get("record", place), F.lit("")).alias(name) for place, name in enumerate(FIELDS))
+    return records.select(F.monotonically_increasing_id().alias("entry_id"), *fields, *records.columns[1:])
 
 
 def read_manifest(spark: SparkSession, path: str, ftype: str) -> DataFrame:
-    """``(entry_id, repo, git_ref, file_path, ftype)`` from one manifest. Empty and absent fields are null."""
-    return _read(spark, path, _SCHEMA).withColumn("ftype", F.lit(ftype))
+    """``(entry_id, repo, git_ref, file_path, ftype)`` from one manifest. Empty and absent fields are null.
+
+    A large file is read by many tasks, even if its fields hold line breaks.
+    """
+    return _read(spark, path).withColumn("ftype", F.lit(ftype))
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +43,7 @@ def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     if not all(name.startswith(("ftype=", "_", ".")) for name in Folder(spark, path).names()):
         raise ValueError(f"{path} has no folder per file type, so each manifest has to be given with its ftype")
     # Spark reads an empty folder value as null.
-    return _read(spark, path, f"{_SCHEMA}, ftype string").fillna("", ["ftype"])
+    return _read(spark, path, "ftype string").fillna("", ["ftype"])
 
 
 def manifest_rows(spark: SparkSession, manifests: Manifests) -> DataFrame:

@@ -1,16 +1,27 @@
 import csv
+import io
 import json
+import random
 
 import pytest
 
 from stackmine.operators.graph import PackageGraph
-from stackmine.sources import basket_files, corpus, graph_files, manifests, metadata_files, plain_files, rule_files
+from stackmine.sources import (
+    basket_files,
+    corpus,
+    csv_records,
+    graph_files,
+    manifests,
+    metadata_files,
+    plain_files,
+    rule_files,
+)
 from stackmine.sources.tables import Tables
 from tests import brute_force
 from tests.brute_force.data import Data
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import LINE_SEPARATOR, day
-from tests.plans import rows_per_task
+from tests.plans import rows_per_task, shuffled_rows
 from tests.tables import frame, write_tables
 
 
@@ -33,6 +44,43 @@ def test_a_manifest_from_another_tool_is_read_by_position(spark, tmp_path):
     assert_same_rows(rows.select(*manifests.FIELDS), expected)
 
 
+def _manifest(pieces, line_end):
+    """Random rows as CSV, followed by some that no writer would give, and what Python reads in that text."""
+    draw, text = random.Random(1), io.StringIO()
+    for number in range(600):
+        fields = ["".join(draw.choices(pieces, k=draw.choice([0, 2, 5, 5]))) for _ in range(2)]
+        csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow([number, *fields])
+        text.seek(text.tell() - 2)
+        text.write(line_end)
+        if number == 300:
+            text.write(f'"{pieces[-1] * 3000}",5" disk,x{line_end}{line_end}a,b,c,"d"{line_end}')
+    text.write("last,")
+    records = filter(None, csv.reader(io.StringIO(text.getvalue(), newline="")))
+    return text.getvalue().encode(), [tuple(field or None for field in [*row, "", ""][:3]) for row in records]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_manifest_without_line_feeds_in_its_fields_is_split_and_not_shuffled(spark, settings, tmp_path, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    content, expected = _manifest(["a", ",", '"', " ", "\\", "\r", "\0", "\uffff", "é"], line_end)
+    rows = manifests.read_manifest(spark, _write(tmp_path, {"m.csv": content}), "Dockerfile")
+    assert [row[1:4] for row in sorted(rows_of(rows))] == expected
+    assert shuffled_rows(rows) == 0 and rows.inputFiles() == [(tmp_path / "m.csv").as_uri()]
+    assert line_end == "\r" or max(rows_per_task(rows)) < 100
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_fields_survive_wherever_a_manifest_is_split(spark, settings, tmp_path, monkeypatch, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    read, join = [], csv_records._joined_lines
+    monkeypatch.setattr(csv_records, "_joined_lines", lambda lines, names: read.append(lines) or join(lines, names))
+    content, expected = _manifest(["a", ",", '"', "\r", "\r\n", "\n\n", "é", "\n"], line_end)
+    rows = manifests.read_manifest(spark, _write(tmp_path, {"m.csv": content, "n.csv": content}), "Dockerfile")
+    assert_same_rows(rows.select(*manifests.FIELDS), expected * 2)
+    assert rows.select("entry_id").distinct().count() == 2 * len(expected)
+    assert len(rows_per_task(read[0])) > 20
+
+
 def test_numbered_folders_may_have_gaps_and_strays(spark, tmp_path):
     # The invalid UTF-8 is made up for the test.
     files = {
