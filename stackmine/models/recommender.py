@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stackmine.functions.arrays import collect_sorted, or_empty
 from stackmine.models.holdout import FOLDS, is_test_basket
 from stackmine.operators.baskets import Threshold, item_counts, occurrences_by_id
-from stackmine.operators.joins import rank_rows, skew_join, top_per_key
+from stackmine.operators.joins import rank_rows, salted_join, skew_join, top_per_key
 from stackmine.operators.pairs import confident_pairs
 from stackmine.sources.scratch import materialize
 
@@ -34,11 +34,11 @@ class Recommender:
         weight = -F.log1p(-F.col("freq") / (F.col("src_freq") + _SMOOTHING))
         affinities = rules.select("src", "dst", weight.cast("decimal(8,6)").alias("weight"))
         popularity = rank_rows(item_counts(sets), [], [F.desc("freq"), "token"])
-        return cls(affinities, popularity.select("token", "rank_no"))
+        return cls(materialize(affinities), popularity.select("token", "rank_no"))
 
     def suggest(self, visible: DataFrame, count: int = 5) -> DataFrame:
         """``(basket_id, suggestions)``, best first, for distinct ``(basket_id, token)`` rows."""
-        related = skew_join(visible.toDF("basket_id", "src"), self.affinities, "src")
+        related = salted_join(visible.toDF("basket_id", "src"), self.affinities, "src", fans_out=True)
         related = related.select("basket_id", F.col("dst").alias("token"), "weight")
         # A basket of n tokens lacks at least `count` of the n + count most popular ones.
         ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank_no")

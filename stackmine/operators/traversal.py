@@ -1,15 +1,22 @@
-"""Find what many starting points reach in a directed graph, all at once. Edges are ``(src, dst)`` rows."""
+"""Find what many starting points reach in a directed graph, all at once. Edges are ``(src, dst)`` rows.
+
+Walks and jumps both hold ``(root, node, hops)``, and may hold a ``path``. A jump is a shortest walk of
+up to ``stride`` edges, and is one edge at first.
+"""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
+# The most rows that one jump may give a task for one root. A root that needs more is wide.
+MAX_ROWS_PER_ROOT = 10_000
+
 _JUMPS_PER_PASS = 7
 # Most walks end within this many passes. Only longer ones are worth a table of longer jumps.
 _PASSES_BEFORE_DOUBLING = 4
@@ -20,24 +27,71 @@ _MAX_OPEN_PASSES = 8
 logger = logging.getLogger(__name__)
 
 
-def _extend(walks: DataFrame, jumps: DataFrame, lengths: Iterable[int]) -> DataFrame:
-    """For each of ``lengths`` in turn, add a jump to the walks of that many hops, and keep the shortest walks.
+def _as_jumps(walks: DataFrame) -> DataFrame:
+    return walks.toDF(*(f"jump_{name}" for name in walks.columns))
+
+
+def _onward(walks: DataFrame) -> dict[str, Column]:
+    """The columns of a walk that change with a jump."""
+    changed = {"node": F.col("jump_node"), "hops": F.col("hops") + F.col("jump_hops")}
+    return changed | ({"path": F.concat("path", "jump_path")} if "path" in walks.columns else {})
+
+
+def _shortest(walks: DataFrame) -> DataFrame:
+    """One walk for each root and node. Of any further column, the greatest value is kept."""
+    best = {"hops": F.min("hops"), "path": F.min(F.struct("hops", "path"))["path"]}
+    kept = (best.get(name, F.max(name)).alias(name) for name in walks.drop("root", "node").columns)
+    return walks.groupBy("root", "node").agg(*kept)
+
+
+def _jump(walks: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Add every jump to every walk that ends at its start, in a grid where many meet at one node."""
+    joined = salted_join(walks, _as_jumps(jumps).withColumnRenamed("jump_root", "node"), "node", fans_out=True)
+    return joined.withColumns(_onward(walks)).select(jumps.columns)
 
-    Both tables hold ``(root, node, hops)`` and may hold a ``path``.
+
+def _unseen(walks: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+    """The walks to nodes that no earlier pass has reached, and all that newly mark their root as wide."""
+    return walks.join(union_all(passes), ["root", "node", "is_wide"], "left_anti") if passes else walks
+
+
+class _ByRoot:
+    """Makes several jumps in the task of each root, without a shuffle where Spark can broadcast the jumps.
+
+    Each walk knows how many jumps leave its end, so a wide root is marked and stopped before it grows.
     """
-    node, hops = F.col("node"), F.col("hops")
-    onward = {"node": F.col("jump_node"), "hops": hops + F.col("jump_hops")}
-    shortest = [F.min(hops).alias("hops")]
-    if "path" in walks.columns:
-        onward["path"] = F.concat("path", "jump_path")
-        shortest.append(F.min(F.struct(hops, "path"))["path"].alias("path"))
-    with_and_without = F.inline(F.array(F.struct(*onward), F.struct(*(onward[name].alias(name) for name in onward))))
-    jumps = jumps.toDF(*(f"jump_{name}" for name in jumps.columns))
-    meets_jump, is_found = node.eqNullSafe(F.col("jump_root")), node.isNotNull()
-    for length in lengths:
-        candidates = walks.join(jumps, meets_jump & (hops == length), "left").select("root", with_and_without)
-        walks = candidates.where(is_found).groupBy("root", "node").agg(*shortest)
-    return walks
+
+    def __init__(self, jumps: DataFrame, stride: int):
+        self._exits = jumps.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("n_exits"))
+        self._jumps = _as_jumps(materialize(skew_join(jumps, self._exits, "node", "left")))
+        self._stride, self.reach = stride, _JUMPS_PER_PASS * stride
+
+    def advance(self, frontier: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+        node, is_wide, n_tasks = F.col("node"), F.col("is_wide"), task_count(frontier.sparkSession)
+        onward = _onward(frontier) | {"n_exits": F.col("jump_n_exits")}
+        with_and_without = F.inline(F.array(F.struct(*onward), F.struct(*(onward[key].alias(key) for key in onward))))
+        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
+        walks = skew_join(frontier, self._exits, "node", "left").repartition(n_tasks, "root")
+        walks = walks.withColumn("is_wide", F.lit(False))
+        for length in range(0, self.reach, self._stride):
+            moves = F.col("hops") == length
+            n_rows = F.sum(1 + F.zeroifnull(F.when(moves, F.col("n_exits")))).over(Window.partitionBy("root"))
+            walks = walks.withColumn("is_wide", is_wide | (n_rows > MAX_ROWS_PER_ROOT))
+            joined = walks.join(self._jumps, node.eqNullSafe(F.col("jump_root")) & moves & ~is_wide, "left")
+            candidates = joined.select("root", "is_wide", with_and_without).where(node.isNotNull())
+            walks = _shortest(candidates.repartition(n_tasks, "root"))
+        return _unseen(walks, passes)
+
+
+class _ByNode:
+    """Makes one jump, with the walks of even a single root spread over all tasks."""
+
+    def __init__(self, jumps: DataFrame, stride: int):
+        self._jumps, self.reach = jumps, stride
+
+    def advance(self, frontier: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+        found = _shortest(_jump(frontier, self._jumps)).withColumn("is_wide", F.lit(False))
+        return _unseen(found, passes).repartition(task_count(frontier.sparkSession), "root", "node")
 
 
 def _doubling_cost(jumps: DataFrame, stride: int) -> int:
@@ -47,6 +101,29 @@ def _doubling_cost(jumps: DataFrame, stride: int) -> int:
     return joined.agg(F.zeroifnull(F.sum("count"))).first()[0] * (stride if "path" in jumps.columns else 1)
 
 
+def _search(frontier: DataFrame, jumps: DataFrame, method: type[_ByRoot | _ByNode]) -> tuple[DataFrame, bool]:
+    """Search breadth first, a pass at a time. The result also says if a root was stopped, as one that ``is_wide``."""
+    passes: list[DataFrame] = [frontier.withColumn("is_wide", F.lit(False))] if method is _ByNode else []
+    walker, radius, stride, is_partial = method(jumps, 1), 0, 1, False
+    for n_passes in count(1):
+        found = walker.advance(frontier.withColumn("hops", F.lit(0)).select(jumps.columns), passes)
+        found = materialize(found.select(*jumps.columns, "is_wide"))
+        passes.append(found.withColumn("hops", F.col("hops") + radius))
+        goes_on, radius = F.col("hops") == walker.reach, radius + walker.reach
+        is_unfinished, has_wide = found.agg(F.bool_or(goes_on), F.bool_or("is_wide")).first()
+        frontier, is_partial = found.where(goes_on), is_partial or bool(has_wide)
+        if not is_unfinished:
+            return union_all(passes), is_partial
+        logger.info("some walks go on beyond %d hops", radius)
+        if len(passes) >= _MAX_OPEN_PASSES:
+            passes = [materialize(union_all(passes))]
+        is_long = n_passes >= _PASSES_BEFORE_DOUBLING
+        if is_long and _doubling_cost(jumps, stride) <= n_passes * (jumps.count() + _PASS_OVERHEAD_ROWS):
+            longer = _jump(jumps.where(F.col("hops") == stride), jumps)
+            jumps, stride = materialize(_shortest(jumps.union(longer))), 2 * stride
+            walker = method(jumps, stride)
+
+
 def reachable(
     roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None, start: str = "root"
 ) -> DataFrame:
@@ -56,32 +133,17 @@ def reachable(
     With ``label``, a ``path`` column lists the labels along the shortest path, the smallest list
     winning ties. ``edges`` is read many times, so it should be materialized.
 
-    The search is breadth-first and makes several jumps between two writes. Where Spark measures the
-    jumps as small enough to broadcast, such a pass stays partitioned by root and needs no shuffle.
-    A jump is one edge at first. On long chains its length is doubled whenever that costs less than
-    the passes so far have, which keeps dense graphs from being squared for nothing.
+    Most roots reach little, and each is searched within one task. The few that turn out to be wide
+    are searched again by all tasks together. On long chains the length of a jump is doubled whenever
+    that costs less than the passes so far have, which keeps dense graphs from being squared for nothing.
     """
     jumps = edges.select("src", "dst", F.lit(1)).toDF("root", "node", "hops")
-    frontier = roots.select("root", F.col(start).alias("node")).distinct()
+    starts = roots.select("root", F.col(start).alias("node"), F.lit(0).alias("hops")).distinct()
     if label:
-        jumps, frontier = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, frontier))
-    passes: list[DataFrame] = []
-    radius, stride = 0, 1
-    for n_passes in count(1):
-        # A frontier grows a lot within a pass, so its task count is not left to its own small size.
-        start = frontier.withColumn("hops", F.lit(0)).repartition(task_count(roots.sparkSession), "root")
-        found = _extend(start, jumps, range(0, _JUMPS_PER_PASS * stride, stride))
-        if passes:
-            found = found.join(union_all(passes), ["root", "node"], "left_anti")
-        passes.append(materialize(found).withColumn("hops", F.col("hops") + radius))
-        radius += _JUMPS_PER_PASS * stride
-        frontier = passes[-1].where(F.col("hops") == radius)
-        if frontier.isEmpty():
-            break
-        logger.info("some walks go on beyond %d hops", radius)
-        if len(passes) == _MAX_OPEN_PASSES:
-            passes = [materialize(union_all(passes))]
-        is_long = n_passes >= _PASSES_BEFORE_DOUBLING
-        if is_long and _doubling_cost(jumps, stride) <= n_passes * (jumps.count() + _PASS_OVERHEAD_ROWS):
-            jumps, stride = materialize(_extend(jumps, jumps, [stride])), 2 * stride
-    return union_all(passes)
+        jumps, starts = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, starts))
+    walks, is_partial = _search(starts, jumps, _ByRoot)
+    if is_partial:
+        wide = materialize(walks.where("is_wide").select("root").distinct())
+        spread, _ = _search(materialize(skew_join(starts, wide, "root", "left_semi")), jumps, _ByNode)
+        walks = skew_join(walks, wide, "root", "left_anti").unionByName(spread)
+    return walks.drop("is_wide")
