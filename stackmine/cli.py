@@ -12,18 +12,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, to_sets
 from stackmine.operators.crawl import DEFAULT_BASE_URL
 from stackmine.operators.extraction import FILE_TYPES
 from stackmine.operators.graph import RULE_FLAGS, PackageGraph
-from stackmine.operators.resolution import FORMATS, LANGUAGES
+from stackmine.operators.resolution import FORMATS
 from stackmine.operators.rules import DEFAULT_CONFIDENCE
 from stackmine.plans.association_graph import mine_graph
 from stackmine.plans.crawl import crawl_corpus
 from stackmine.plans.end_to_end import corpus_to_dockerfiles
-from stackmine.plans.extraction import extract_baskets
-from stackmine.plans.inference import infer_environments
+from stackmine.plans.extraction import extract_baskets, extract_file_baskets
+from stackmine.plans.inference import containerize, infer_environments
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.loading import load_graph
 from stackmine.plans.mining import mine_rules
@@ -32,11 +32,12 @@ from stackmine.plans.stored_graph import build_stored_graph
 from stackmine.queries.catalog import all_queries
 from stackmine.session import build_session
 from stackmine.sources.basket_files import read_baskets
-from stackmine.sources.folders import Folder
+from stackmine.sources.corpus import read_corpus
+from stackmine.sources.folders import Folder, job_folder
 from stackmine.sources.graph_files import write_graph_files
 from stackmine.sources.manifests import Manifests
 from stackmine.sources.plain_files import read_source_files
-from stackmine.sources.scratch import scratch_path
+from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import SCHEMAS, Tables
 from stackmine.streaming.extraction import BasketStream
 from stackmine.streaming.fetch_match import FetchMatchStream
@@ -69,17 +70,37 @@ def _manifests(tables: Tables, options: Options) -> Manifests:
     return dict(options.manifest or ()) or options.manifests or tables.read("manifest_rows")
 
 
+def _ecosystems(options: Options) -> Ecosystems:
+    chosen = options.ecosystems or STANDARD
+    return chosen.with_image(*options.image) if options.image else chosen
+
+
+def _knowledge(tables: Tables, options: Options) -> Knowledge:
+    loaded = Knowledge.load(tables, options.only_strong, options.graph, _ecosystems(options))
+    return replace(loaded, whole_segments=options.whole_segments)
+
+
 def _answer(projects: DataFrame, source_files: DataFrame, output: str, tables: Tables, options: Options) -> DataFrame:
-    loaded = Knowledge.load(tables, options.only_strong, options.graph)
-    knowledge = replace(loaded, whole_segments=options.whole_segments)
-    return infer_environments(projects, source_files, knowledge, output, options.image, options.recover_imports)
+    return infer_environments(projects, source_files, _knowledge(tables, options), output, options.recover_imports)
 
 
-def _image(text: str) -> BaseImage:
+def _image(text: str) -> tuple[str, str]:
     name, _, version = text.rpartition(":")
     if not name or not version or "/" in version:
         raise argparse.ArgumentTypeError("expected NAME:VERSION")
-    return BaseImage(name, version)
+    return name, version
+
+
+def _ecosystems_file(path: str) -> Ecosystems:
+    try:
+        return Ecosystems.from_json(Path(path).read_text("utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _id_range(text: str) -> range:
+    first, _, last = text.partition(":")
+    return range(int(first), int(last) + 1)
 
 
 def _typed_path(text: str) -> tuple[str, str]:
@@ -108,6 +129,14 @@ def _extract(tables: Tables, options: Options) -> None:
     extract_baskets(files, tables.read("fetch_log"), options.output, options.lenient)
 
 
+def _extract_folders(tables: Tables, options: Options) -> None:
+    """Extract the baskets of a corpus of numbered folders, without following includes."""
+    files = materialize(read_corpus(tables.spark, tables.folder, options.ids))
+    output = job_folder(tables.spark, options.output, "folders", options.ids).path
+    for ftype in FILE_TYPES:
+        extract_file_baskets(tables.spark, files, ftype, output, options.lenient)
+
+
 def _mine(tables: Tables, options: Options) -> None:
     """Mine frequent itemsets and association rules from the baskets."""
     mine_rules(tables.spark, _baskets(tables, options), options.output, _threshold(options), options.min_confidence)
@@ -139,16 +168,22 @@ def _infer(tables: Tables, options: Options) -> None:
     _answer(projects, source_files, options.output, tables, options)
 
 
+def _containerize(tables: Tables, options: Options) -> None:
+    """Write a Dockerfile for every project, or the reason why it can have none."""
+    projects, source_files = tables.read("projects"), tables.read_spread("source_files")
+    containerize(projects, source_files, _knowledge(tables, options), options.output, options.recover_imports)
+
+
 def _run_all(tables: Tables, options: Options) -> None:
     """Extract, mine and infer in one go."""
     mining = _threshold(options), options.min_confidence
-    corpus_to_dockerfiles(tables, options.output, *mining, options.image, options.recover_imports)
+    corpus_to_dockerfiles(tables, options.output, *mining, _ecosystems(options), options.recover_imports)
 
 
 def _stream(tables: Tables, options: Options) -> None:
     """Keep a result current as files arrive in the input tables."""
-    settings = {"recover_imports": options.recover_imports} if options.name == "inference" else {}
-    STREAMS[options.name](tables.spark, options.output, **settings).follow(tables, options.interval).awaitTermination()
+    settings = (_ecosystems(options), options.recover_imports) if options.name == "inference" else ()
+    STREAMS[options.name](tables.spark, options.output, *settings).follow(tables, options.interval).awaitTermination()
 
 
 def _query(tables: Tables, options: Options) -> None:
@@ -175,7 +210,7 @@ def _show(tables: Tables, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output, crawling, baskets, mining, lookup, recovery, image = (
+    output, crawling, baskets, mining, lookup, recovery, targets = (
         argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     output.add_argument("--output", required=True, help="a new folder, or that of a stopped run to resume it")
@@ -191,14 +226,17 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--only-strong", action="store_true", help="follow only associations that stand out")
     lookup.add_argument("--whole-segments", action="store_true", help="match provided modules only up to a dot")
     recovery.add_argument("--recover-imports", action="store_true", help="also read imports from Python 2 files")
-    image.add_argument("--image", type=_image, default=DEFAULT_IMAGE, help="the base image, as NAME:VERSION")
+    targets.add_argument("--image", type=_image, help="the base image of the language python, as NAME:VERSION")
+    targets.add_argument("--ecosystems", type=_ecosystems_file, help="a JSON file of further systems and languages")
 
     parser = argparse.ArgumentParser(prog="stackmine", description="Mine package dependencies and infer environments.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, run: Callable, *shared: argparse.ArgumentParser, reads: str = "the folder of the input tables"
+    ) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        job.add_argument("--tables", required=True, help="the folder of the input tables")
+        job.add_argument("--tables", required=True, help=reads)
         job.add_argument("--verbose", action="store_true", help="log each stage to standard error")
         job.set_defaults(run=run)
         return job
@@ -208,24 +246,28 @@ def _parser() -> argparse.ArgumentParser:
     add("recrawl", _recrawl, output, crawling, mining)
     extract = add("extract", _extract, output)
     extract.add_argument("--files", help="the files of a crawl to read instead of the build_files table")
-    extract.add_argument("--lenient", action="store_true", help="also accept sudo, pip3, apt and the like")
+    folders = add("extract-folders", _extract_folders, output, reads="the root of the numbered folders")
+    folders.add_argument("--ids", type=_id_range, metavar="FIRST:LAST", help="the folders to try, instead of listing")
+    for job in (extract, folders):
+        job.add_argument("--lenient", action="store_true", help="also accept sudo, pip3, apt and the like")
     add("mine", _mine, output, baskets, mining)
     build = add("build-graph", _build_graph, output, baskets, mining)
     build.add_argument("--with-export", action="store_true", help="also load the exported graph, and merge the two")
     add("load-graph", _load_graph, output)
     add("export-graph", _export_graph, output)
-    add("infer", _infer, output, lookup, recovery, image)
-    add("all", _run_all, output, mining, recovery, image)
-    stream = add("stream", _stream, output, recovery)
+    add("infer", _infer, output, lookup, recovery, targets)
+    add("containerize", _containerize, output, lookup, recovery, targets)
+    add("all", _run_all, output, mining, recovery, targets)
+    stream = add("stream", _stream, output, recovery, targets)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it the stream ends once it has caught up")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in all_queries().items())
-    show = add("show", _show, lookup, recovery, image)
+    show = add("show", _show, lookup, recovery, targets)
     show.add_argument("path", nargs="?", default=".")
-    show.add_argument("--language", choices=LANGUAGES)
+    show.add_argument("--language", help="python, or one that --ecosystems adds")
     show.add_argument("--format", choices=FORMATS)
     show.add_argument("--only", choices=RULE_FLAGS, help="follow only module dependencies or only associations")
     show.add_argument("--cmd", nargs=argparse.REMAINDER, help="the container's command; takes the rest of the line")

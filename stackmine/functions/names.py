@@ -7,6 +7,7 @@ included requirements file, or ``pip_vcs_URL`` for something installed from a UR
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import ColumnOrName
 
 PACKAGE = ["pkg_system", "pkg_key"]
@@ -17,8 +18,8 @@ def pip_key(name: ColumnOrName) -> Column:
     return F.replace(F.lower(name), F.lit("_"), F.lit("-"))
 
 
-def package_key(system: Column, name: Column) -> Column:
-    return F.when(system == "pip", pip_key(name)).otherwise(name)
+def package_key(system: Column, name: Column, ecosystems: Ecosystems = STANDARD) -> Column:
+    return F.when(system.isin(ecosystems.folding), pip_key(name)).otherwise(name)
 
 
 def mention_key(system: Column, mention: Column) -> Column:

@@ -1,39 +1,24 @@
 """Turn a project's ordered ``packages``, ``array<struct<pkg_system, install_name, ...>>``, into text."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems, PackageSystem
 from stackmine.functions.arrays import drop_first
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 
+_STEPS = "array<struct<command: string, args: array<string>>>"
 
-@dataclass(frozen=True)
-class PackageSystem:
-    """How a package manager installs one package, and what it has to run once beforehand."""
 
-    command: str
-    install_args: tuple[str, ...]
-    version_separator: str
-    setup_args: tuple[str, ...] = ()
+def _literal(value: str | Sequence[str]) -> Column:
+    return F.lit(value) if isinstance(value, str) else F.lit(list(value)).cast("array<string>")
 
 
-@dataclass(frozen=True)
-class BaseImage:
-    """The image that a Dockerfile starts from, and the program in it that runs a project."""
-
-    name: str = "python"
-    version: str = "2.7.13"
-    interpreter: str = "python"
-
-
-SYSTEMS = {
-    "apt": PackageSystem("apt-get", ("install", "-y"), "=", setup_args=("update",)),
-    "pip": PackageSystem("pip", ("install",), "=="),
-}
-DEFAULT_IMAGE = BaseImage()
+def setting[T](name: Column, known: Mapping[str, T], value: Callable[[T], str | Sequence[str]]) -> Column:
+    """A ``value`` of the system or language with this ``name``; null if it is not ``known``."""
+    return F.coalesce(*(F.when(name == key, _literal(value(known[key]))) for key in known))
 
 
 def _step(command: Column, args: Column) -> Column:
@@ -48,31 +33,29 @@ def _lines(lines: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
 
 
-def _by_system(package: Column, value: Callable[[PackageSystem], str | list[str]]) -> Column:
-    return F.coalesce(*(F.when(package["pkg_system"] == name, F.lit(value(SYSTEMS[name]))) for name in SYSTEMS))
-
-
-def install_steps(packages: Column) -> Column:
-    """``array<struct<command, args>>``: the setup of each system in use, then one step per package."""
+def install_steps(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
+    """``array<struct<command, args>>``: the setup of each system in use, by name, then one step per package."""
+    systems = ecosystems.systems
 
     def set_up(name: str, system: PackageSystem) -> Column:
-        step = _step(F.lit(system.command), F.lit(list(system.setup_args)))
+        step = _step(F.lit(system.command), _literal(system.setup_args))
         return F.when(F.array_contains(packages["pkg_system"], name), step)
 
     def install(package: Column) -> Column:
-        command = _by_system(package, lambda system: system.command)
-        options = _by_system(package, lambda system: list(system.install_args))
+        command = setting(package["pkg_system"], systems, lambda system: system.command)
+        options = setting(package["pkg_system"], systems, lambda system: system.install_args)
         return _step(command, F.array_append(options, package["install_name"]))
 
-    setups = F.array(*(set_up(name, system) for name, system in SYSTEMS.items() if system.setup_args))
-    return F.concat(F.array_compact(setups), F.transform(packages, install))
+    setups = F.array(*(set_up(name, system) for name, system in systems.items() if system.setup_args))
+    return F.concat(F.array_compact(setups.cast(_STEPS)), F.transform(packages, install))
 
 
-def pinned(packages: Column) -> Column:
+def pinned(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
     """The packages with their ``version``, where they have one, made part of the name."""
 
     def pin(package: Column) -> Column:
-        name, separator = package["install_name"], _by_system(package, lambda system: system.version_separator)
+        name = package["install_name"]
+        separator = setting(package["pkg_system"], ecosystems.systems, lambda system: system.version_separator)
         return package.withField("install_name", F.coalesce(F.concat(name, separator, package["version"]), name))
 
     return F.transform(packages, pin)
@@ -92,15 +75,15 @@ def requirements_file(packages: Column) -> Column:
     return _lines(pip_names(packages))
 
 
-def dockerfile_data(project_path: Column, cmd: Column, steps: Column, image: BaseImage) -> Column:
+def dockerfile_data(project_path: Column, lang: Column, cmd: Column, steps: Column, ecosystems: Ecosystems) -> Column:
     """Everything that a Dockerfile says, as a struct. ``cmd`` defaults to running the copied project."""
     src = without_trailing_slashes(project_path)
     dst = F.concat(F.lit("/"), last_segment(src))
-    given = F.array_compact(cmd)
-    words = F.when(F.size(given) > 0, given).otherwise(F.array(F.lit(image.interpreter), dst))
+    given, run_command = F.array_compact(cmd), setting(lang, ecosystems.languages, lambda own: own.run_command)
+    words = F.when(F.size(given) > 0, given).otherwise(F.array(run_command, dst))
     return F.struct(
-        F.lit(image.name).alias("imagename"),
-        F.lit(image.version).alias("imageversion"),
+        setting(lang, ecosystems.languages, lambda own: own.image_name).alias("imagename"),
+        setting(lang, ecosystems.languages, lambda own: own.image_version).alias("imageversion"),
         _step(F.get(words, 0), drop_first(words, F.lit(1))).alias("cmd"),
         steps.alias("run"),
         F.array(F.struct(src.alias("src"), dst.alias("dst"))).alias("copy"),

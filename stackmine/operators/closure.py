@@ -3,8 +3,8 @@
 Projects far outnumber packages, so the graph is walked once per distinct direct dependency and
 never per project. A project's result is then a join and an aggregation over the walks of its roots.
 
-``direct`` holds ``(project_id, only_rules, pkg_key)``, ``routes`` is the materialized table that
-``route_edges`` gives, and ``snapshot`` is the registry snapshot.
+``direct`` holds ``(project_id, only_rules, pkg_system, pkg_key)``, ``routes`` is the materialized table
+that ``route_edges`` gives, and ``snapshot`` is the registry snapshot.
 """
 
 from collections.abc import Mapping
@@ -12,12 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import ColumnOrName
 from stackmine.functions.names import PACKAGE, package_label
-from stackmine.functions.render import SYSTEMS
 from stackmine.operators import depth_first, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
-from stackmine.operators.joins import salted_join
+from stackmine.operators.joins import rank_rows, salted_join
 from stackmine.operators.registry import validate_packages
 from stackmine.sources.scratch import materialize
 
@@ -49,27 +49,35 @@ def route_edges(edges: DataFrame, rule_sets: Mapping[str, Column] | None = None)
 def project_roots(direct: DataFrame) -> DataFrame:
     """``(project_id, root)``: the direct dependencies as nodes of the copy that the project chose."""
     rules = F.coalesce("only_rules", F.lit(ALL_RULES))
-    return direct.select("project_id", node_name(rules, F.lit("pip"), "pkg_key").alias("root"))
+    return direct.select("project_id", node_name(rules, *PACKAGE).alias("root"))
 
 
 def by_project(roots: DataFrame, walks: DataFrame) -> DataFrame:
-    """Give each project the rows of the ``walks`` from its roots. A popular root is spread over many tasks."""
+    """Give each project the rows of the ``walks`` from its roots.
+
+    A root with many projects or with a long walk is spread over many tasks, and a walk is never copied
+    more often than it has projects.
+    """
     return salted_join(roots, materialize(walks), "root", fans_out=True)
 
 
-def _validated(walks: DataFrame, snapshot: DataFrame) -> DataFrame:
-    return validate_packages(walks.withColumns(node_parts("node")).drop("rules"), snapshot)
+def _validated(walks: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems) -> DataFrame:
+    return validate_packages(walks.withColumns(node_parts("node")).drop("rules"), snapshot, ecosystems)
 
 
-def dependency_closure(direct: DataFrame, routes: DataFrame, snapshot: DataFrame) -> DataFrame:
+def dependency_closure(
+    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+) -> DataFrame:
     """``(project_id, pkg_system, pkg_key, hops, is_valid)``. Invalid packages are walked through."""
     roots = project_roots(direct)
-    reached = by_project(roots, _validated(traversal.reachable(roots, routes), snapshot))
+    reached = by_project(roots, _validated(traversal.reachable(roots, routes), snapshot, ecosystems))
     nearest = reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
     return nearest.select("project_id", *PACKAGE, "hops", "is_valid")
 
 
-def dependency_paths(direct: DataFrame, routes: DataFrame, snapshot: DataFrame) -> DataFrame:
+def dependency_paths(
+    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+) -> DataFrame:
     """``(project_id, pkg_system, pkg_key, chain)``: a shortest chain to each valid indirect dependency."""
 
     def label(node: Column) -> Column:
@@ -77,13 +85,15 @@ def dependency_paths(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
         return package_label(parts["pkg_system"], parts["pkg_key"])
 
     roots = project_roots(direct)
-    paths = _validated(traversal.reachable(roots, routes, label), snapshot).where("is_valid")
+    paths = _validated(traversal.reachable(roots, routes, label), snapshot, ecosystems).where("is_valid")
     shortest = F.min(F.struct("hops", "path"))
     best = by_project(roots, paths).groupBy("project_id", *PACKAGE).agg(shortest.alias("best"))
     return best.where(F.col("best.hops") > 0).select("project_id", *PACKAGE, F.col("best.path").alias("chain"))
 
 
-def planned_packages(direct: DataFrame, routes: DataFrame, snapshot: DataFrame) -> DataFrame:
+def planned_packages(
+    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+) -> DataFrame:
     """``(project_id, pkg_system, pkg_key, install_name, is_direct, is_transitive, position)``.
 
     Sorting a project's rows by ``position`` gives the depth-first post-order from its roots, taken in
@@ -92,11 +102,11 @@ def planned_packages(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
     therefore belongs to the first root that reaches it, at the place it has in that root's walk.
 
     Packages of an unsupported system are kept, without an ``install_name``, so that callers can refuse
-    such plans. Invalid pip packages are walked through and left out.
+    such plans. Other invalid packages are walked through and left out.
     """
     roots = project_roots(direct)
-    walks = _validated(depth_first.finishing_order(roots, routes), snapshot)
-    walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*SYSTEMS))
+    walks = _validated(depth_first.finishing_order(roots, routes), snapshot, ecosystems)
+    walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*ecosystems.systems))
     walks = walks.select("root", "step", *PACKAGE, "install_name", (F.col("node") == F.col("root")).alias("is_root"))
     return (
         by_project(roots, walks)
@@ -106,9 +116,16 @@ def planned_packages(direct: DataFrame, routes: DataFrame, snapshot: DataFrame)
     )
 
 
-def install_order(planned: DataFrame) -> DataFrame:
-    """Number the installable ``planned_packages`` of each project from 1, in ``install_pos``."""
-    install_pos = F.row_number().over(Window.partitionBy("project_id").orderBy("position"))
-    return planned.where(F.isnotnull("install_name")).select(
-        "project_id", install_pos.alias("install_pos"), *PACKAGE, "install_name", "is_direct", "is_transitive"
-    )
+def install_order(planned: DataFrame, routes: DataFrame) -> DataFrame:
+    """Number the installable ``planned_packages`` of each project from 1, in ``install_pos``.
+
+    A plan can be as long as the graph. Where that is too large for one task, plans are numbered in slices.
+    """
+    installed = planned.where(F.isnotnull("install_name"))
+    if routes.count() > depth_first.MAX_EDGES_PER_TASK:
+        ranked = rank_rows(materialize(installed), ["project_id"], ["position"])
+    else:
+        in_order = Window.partitionBy("project_id").orderBy("position")
+        ranked = installed.withColumn("rank_no", F.row_number().over(in_order))
+    install_pos = F.col("rank_no").cast("int").alias("install_pos")
+    return ranked.select("project_id", install_pos, *PACKAGE, "install_name", "is_direct", "is_transitive")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.names import PACKAGE, package_key, package_label
 from stackmine.operators.joins import salted_join, skew_join
@@ -27,11 +28,15 @@ _TABLES = ("packages", "package_versions", "resource_links")
 
 @dataclass(frozen=True)
 class PackageGraph:
-    """Packages, their versions and the versions' links to modules, as exported. No id is sure to resolve."""
+    """Packages, their versions and the versions' links to modules, as exported. No id is sure to resolve.
+
+    The ``ecosystems`` say which spellings of a name are one package.
+    """
 
     packages: DataFrame
     versions: DataFrame
     links: DataFrame
+    ecosystems: Ecosystems = STANDARD
 
     @classmethod
     def load(cls, tables: Tables) -> PackageGraph:
@@ -46,9 +51,9 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
-def keyed_nodes(packages: DataFrame) -> DataFrame:
+def keyed_nodes(packages: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """The nodes with their ``pkg_key``. Nodes that share a system and a key are one package."""
-    return packages.withColumn("pkg_key", package_key(F.col("pkg_system"), F.col("pkg_name")))
+    return packages.withColumn("pkg_key", package_key(F.col("pkg_system"), F.col("pkg_name"), ecosystems))
 
 
 def distinct_packages(packages: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def normalize_packages(packages: DataFrame) -> DataFrame:
 
 def keyed_versions(graph: PackageGraph) -> DataFrame:
     """The versions of known nodes, with their package."""
-    return skew_join(graph.versions, keyed_nodes(graph.packages), "package_id")
+    return skew_join(graph.versions, keyed_nodes(graph.packages, graph.ecosystems), "package_id")
 
 
 def latest_versions(graph: PackageGraph) -> DataFrame:
@@ -106,9 +111,9 @@ def resource_edges(graph: PackageGraph) -> DataFrame:
     return _resource_pairs(graph).groupBy(*EDGE).agg(F.count("*").alias("n_resources"))
 
 
-def keyed_associations(packages: DataFrame, associations: DataFrame) -> DataFrame:
+def keyed_associations(packages: DataFrame, associations: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """The associations between two different known packages, with the system and key of both ends."""
-    nodes = keyed_nodes(packages).select("package_id", *PACKAGE)
+    nodes = keyed_nodes(packages, ecosystems).select("package_id", *PACKAGE)
     with_src = skew_join(associations, nodes.toDF("src_id", *SRC), "src_id")
     return skew_join(with_src, nodes.toDF("dst_id", *DST), "dst_id").where(~is_self_edge())
 

@@ -1,10 +1,15 @@
-"""Reduce the pip registry's raw answers to the current state of each package."""
+"""Reduce a registry's raw answers to the current state of each package.
+
+Answers come from pip's registry. A log may add those of other systems, in the same form, if it names
+each one's system in a column ``pkg_system``. Its snapshot then has that column too.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions.arrays import let
-from stackmine.functions.names import PACKAGE, pip_key
+from stackmine.functions.names import PACKAGE, package_key
 from stackmine.operators.joins import best_per_key, skew_join
 
 ANSWER_ORDER = ["fetched_at", "lookup_id"]
@@ -38,7 +43,11 @@ def _read_body(body: Column) -> Column:
     return F.when(is_one_value, let(F.from_json(envelope, _ENVELOPE, _STRICT_JSON), read))
 
 
-def read_answers(registry_log: DataFrame) -> DataFrame:
+def _system(rows: DataFrame) -> Column:
+    return F.coalesce("pkg_system", F.lit("pip")) if "pkg_system" in rows.columns else F.lit("pip")
+
+
+def read_answers(registry_log: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """The log with ``pkg_key``, ``registry_name``, ``n_release_files``, ``is_valid`` and ``is_usable``.
 
     A usable answer is a 404, which says that the package is gone, or a 200 with a readable body.
@@ -46,8 +55,9 @@ def read_answers(registry_log: DataFrame) -> DataFrame:
     status = F.col("http_status")
     gone = _record(F.lit(None).cast("string"), F.lit(0))
     record = F.when(status == 404, gone).when(status == 200, _read_body(F.col("body")))
+    key = package_key(_system(registry_log), F.col("asked_name"), ecosystems)
     # As a generator, the record is parsed once however many filters follow.
-    answers = registry_log.select("*", pip_key("asked_name").alias("pkg_key"), F.inline_outer(F.array(record)))
+    answers = registry_log.select("*", key.alias("pkg_key"), F.inline_outer(F.array(record)))
     n_files = F.col("n_release_files")
     return answers.withColumns({"is_valid": n_files > 0, "is_usable": n_files.isNotNull()})
 
@@ -65,24 +75,24 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return best_per_key(answers.where("is_usable").select(*SNAPSHOT_COLUMNS, *ANSWER_ORDER), ["pkg_key"], ANSWER_ORDER)
 
 
-def registry_snapshot(registry_log: DataFrame) -> DataFrame:
+def registry_snapshot(registry_log: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """``(pkg_key, registry_name, n_release_files, is_valid)``. Valid means that there is a file to install."""
-    return latest_answers(read_answers(registry_log)).select(*SNAPSHOT_COLUMNS)
-
-
-def installable(snapshot: DataFrame) -> DataFrame:
-    """``(pkg_key, install_name)`` of the valid pip packages."""
-    return snapshot.where("is_valid").select("pkg_key", F.col("registry_name").alias("install_name"))
+    answers = read_answers(registry_log, ecosystems)
+    if "pkg_system" not in registry_log.columns:
+        return latest_answers(answers).select(*SNAPSHOT_COLUMNS)
+    usable = answers.where("is_usable").select(_system(answers).alias("pkg_system"), *SNAPSHOT_COLUMNS, *ANSWER_ORDER)
+    return best_per_key(usable, PACKAGE, ANSWER_ORDER).drop(*ANSWER_ORDER)
 
 
-def validate_packages(packages: DataFrame, snapshot: DataFrame) -> DataFrame:
+def validate_packages(packages: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """Add ``is_valid`` and ``install_name`` to rows with ``(pkg_system, pkg_key)``.
 
-    A pip package must be valid in the registry and takes its spelling from there. Apt packages are
-    trusted as they are, and no other system can be installed.
+    The packages of a trusted system, such as apt, are valid as they are. Those of another, such as pip,
+    must be valid in its registry and take their spelling from there. An unknown system has no valid ones.
     """
-    known = installable(snapshot).withColumn("pkg_system", F.lit("pip"))
-    name = F.when(F.col("pkg_system") == "apt", F.col("pkg_key")).otherwise(F.col("install_name"))
+    system, key = F.col("pkg_system"), F.col("pkg_key")
+    known = snapshot.where("is_valid").select(_system(snapshot).alias("pkg_system"), key, "registry_name")
+    name = F.when(system.isin(ecosystems.trusted), key).when(system.isin(*ecosystems.systems), F.col("registry_name"))
     return skew_join(packages, known, PACKAGE, "left").select(
         *packages.columns, name.isNotNull().alias("is_valid"), name.alias("install_name")
     )

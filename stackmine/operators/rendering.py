@@ -7,9 +7,9 @@ a projection of it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import render
 from stackmine.functions.arrays import collect_sorted, count_of, or_empty
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
 from stackmine.operators.python_sources import FILE, qualify_calls, third_party_imports
 
 
@@ -25,38 +25,38 @@ def install_plans(requests: DataFrame, planned: DataFrame) -> DataFrame:
     return with_empty.withColumn("packages", or_empty("packages")).fillna(False, ["needs_other_system"])
 
 
-def install_steps(plans: DataFrame) -> DataFrame:
+def install_steps(plans: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """``(project_id, step_no, command, args, pinned_args)``, for plans whose packages carry a ``version``."""
     packages = F.col("packages")
     steps = F.zip_with(
-        render.install_steps(packages),
-        render.install_steps(render.pinned(packages)),
+        render.install_steps(packages, ecosystems),
+        render.install_steps(render.pinned(packages, ecosystems), ecosystems),
         lambda step, pinned: step.withField("pinned_args", pinned["args"]),
     )
     rows = plans.select("project_id", F.posexplode(steps).alias("index", "step"))
     return rows.select("project_id", (F.col("index") + 1).alias("step_no"), "step.*")
 
 
-def with_texts(plans: DataFrame, image: BaseImage = DEFAULT_IMAGE, separator: str = ",") -> DataFrame:
+def with_texts(plans: DataFrame, ecosystems: Ecosystems = STANDARD, separator: str = ",") -> DataFrame:
     """Add ``dockerfile_data``, ``dockerfile`` and ``install_commands``; only those selected are computed."""
-    steps, data = F.col("steps"), F.col("dockerfile_data")
+    data = render.dockerfile_data(*map(F.col, ("project_path", "lang", "cmd", "steps")), ecosystems)
     return (
-        plans.withColumn("steps", render.install_steps(F.col("packages")))
-        .withColumn("dockerfile_data", render.dockerfile_data(F.col("project_path"), F.col("cmd"), steps, image))
-        .withColumn("dockerfile", render.dockerfile(data))
-        .withColumn("install_commands", render.install_commands(steps, separator))
+        plans.withColumn("steps", render.install_steps(F.col("packages"), ecosystems))
+        .withColumn("dockerfile_data", data)
+        .withColumn("dockerfile", render.dockerfile(F.col("dockerfile_data")))
+        .withColumn("install_commands", render.install_commands(F.col("steps"), separator))
         .drop("steps")
     )
 
 
-def render_install_commands(plans: DataFrame, separator: str = ",") -> DataFrame:
+def render_install_commands(plans: DataFrame, separator: str = ",", ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """``(project_id, install_commands)``: all steps on one line."""
-    return with_texts(plans, separator=separator).select("project_id", "install_commands")
+    return with_texts(plans, ecosystems, separator).select("project_id", "install_commands")
 
 
-def render_dockerfiles(plans: DataFrame, image: BaseImage = DEFAULT_IMAGE) -> DataFrame:
+def render_dockerfiles(plans: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """``(project_id, n_packages, dockerfile)``: an image that installs what the project needs and runs it."""
-    return with_texts(plans, image).select("project_id", count_of("packages").alias("n_packages"), "dockerfile")
+    return with_texts(plans, ecosystems).select("project_id", count_of("packages").alias("n_packages"), "dockerfile")
 
 
 def render_requirements(plans: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def parse_results(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:
 
 
 def render_metadata(
-    plans: DataFrame, imports: DataFrame, direct: DataFrame, results: DataFrame, image: BaseImage = DEFAULT_IMAGE
+    plans: DataFrame, imports: DataFrame, direct: DataFrame, results: DataFrame, ecosystems: Ecosystems = STANDARD
 ) -> DataFrame:
     """``(project_id, metadata_json)``: one document that explains each plan. ``results`` is ``parse_results``."""
 
@@ -126,7 +126,8 @@ def render_metadata(
     def section(values: Column, *details: Column) -> Column:
         return F.struct(F.size(values).alias("count"), *details, values.alias("items"))
 
-    direct_items = F.transform("direct_names", lambda name: item(name, F.lit("pip")))
+    own_system = render.setting(F.col("lang"), ecosystems.languages, lambda language: language.system)
+    direct_items = F.transform("direct_names", lambda name: item(name, own_system))
     document = F.struct(
         section(F.col("imports")).alias("importedResources"),
         section(direct_items, F.col("n_name_resolutions").alias("nameResolutions")).alias("directDependencies"),
@@ -138,4 +139,4 @@ def render_metadata(
         F.col("install_commands").alias("installCommands"),
     )
     explained = _with_summary(plans, imports, direct).join(results, "project_id", "left")
-    return with_texts(explained, image).select("project_id", F.to_json(document).alias("metadata_json"))
+    return with_texts(explained, ecosystems).select("project_id", F.to_json(document).alias("metadata_json"))

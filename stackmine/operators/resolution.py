@@ -1,26 +1,28 @@
-"""Check inference requests and resolve imported modules to installable pip packages.
+"""Check inference requests and resolve imported modules to installable packages.
 
-``imports`` holds distinct ``(project_id, module_name)`` rows, ``index`` is the table that
-``module_index`` gives, and ``snapshot`` is the registry snapshot.
+``imports`` holds distinct ``(project_id, module_name)`` rows, which are looked up in pip unless a
+column ``pkg_system`` says otherwise. ``index`` is the table that ``module_index`` gives, and
+``snapshot`` is the registry snapshot.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.names import pip_key
+from stackmine.ecosystems import DEFAULT_LANGUAGE, STANDARD, Ecosystems
+from stackmine.functions.names import PACKAGE, package_key
 from stackmine.operators.graph import RULE_FLAGS, PackageGraph, keyed_nodes, package_links
 from stackmine.operators.joins import skew_join
-from stackmine.operators.registry import installable
+from stackmine.operators.registry import validate_packages
 
-LANGUAGES = ("python",)
 FORMATS = ("dockerfile", "install-commands", "metadata")
 
 # Names are joined on at most this many leading characters and then compared in full, which bounds
 # the number of join keys per module without losing a match.
 _JOIN_KEY_LENGTH = 64
+_MODULE = ["pkg_system", "module_name"]
 
 
-def validate_requests(projects: DataFrame) -> DataFrame:
+def validate_requests(projects: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """The projects with their default options filled in, and the first failing check in ``error``."""
 
     def option(name: str, default: str | None) -> Column:
@@ -28,7 +30,7 @@ def validate_requests(projects: DataFrame) -> DataFrame:
 
     requests = projects.withColumns(
         {
-            "lang": option("lang", LANGUAGES[0]),
+            "lang": option("lang", DEFAULT_LANGUAGE),
             "out_format": option("out_format", FORMATS[0]),
             "only_rules": option("only_rules", None),
         }
@@ -36,7 +38,7 @@ def validate_requests(projects: DataFrame) -> DataFrame:
     error = (
         F.when(~F.col("out_format").isin(*FORMATS), "format")
         .when(~F.col("only_rules").isin(*RULE_FLAGS), "only")
-        .when(~F.col("lang").isin(*LANGUAGES), "language")
+        .when(~F.col("lang").isin(*ecosystems.languages), "language")
     )
     return requests.withColumn("error", error)
 
@@ -47,21 +49,30 @@ def provided_modules(graph: PackageGraph) -> DataFrame:
 
 
 def module_index(graph: PackageGraph) -> DataFrame:
-    """``(name, pkg_key, is_resource)``: the names that lead to a pip package, its modules and its own."""
-    modules = provided_modules(graph).toDF("name", "pkg_key").withColumn("is_resource", F.lit(True))
-    nodes = keyed_nodes(graph.packages).where(F.col("pkg_system") == "pip")
-    return modules.union(nodes.select("pkg_name", "pkg_key", F.lit(False)))
+    """``(name, pkg_system, pkg_key, is_resource)``: the names that lead to a package, its modules and its own.
+
+    Only the systems in which some language looks for its imports are indexed.
+    """
+    modules = package_links(graph, "provides").select("resource_name", *PACKAGE, F.lit(True))
+    nodes = keyed_nodes(graph.packages, graph.ecosystems).select("pkg_name", *PACKAGE, F.lit(False))
+    names = modules.union(nodes).toDF("name", *PACKAGE, "is_resource")
+    return names.where(F.col("pkg_system").isin(graph.ecosystems.importable))
+
+
+def _with_system(imports: DataFrame) -> DataFrame:
+    return imports if "pkg_system" in imports.columns else imports.withColumn("pkg_system", F.lit("pip"))
 
 
 def _matches(modules: DataFrame, index: DataFrame) -> DataFrame:
     """The index rows that match each module. Expanding it into its prefixes makes this an equi-join."""
     module, name = F.col("module_name"), F.col("name")
     lengths = F.explode(F.sequence(F.lit(1), F.least(F.length(module), F.lit(_JOIN_KEY_LENGTH))))
-    prefixes = modules.select(module, lengths.alias("length")).withColumn("start", F.left(module, "length"))
-    pairs = skew_join(prefixes, index.withColumn("start", F.substring(name, 1, _JOIN_KEY_LENGTH)), "start")
+    prefixes = modules.select(*_MODULE, lengths.alias("length")).withColumn("start", F.left(module, "length"))
+    starts = index.withColumn("start", F.substring(name, 1, _JOIN_KEY_LENGTH))
     on_boundary = (module == name) | module.startswith(F.concat(name, F.lit(".")))
     is_match = (module == name) | (F.col("is_resource") & module.startswith(name))
-    return pairs.where(is_match).select(module, "pkg_key", "is_resource", on_boundary.alias("on_boundary"))
+    pairs = skew_join(prefixes, starts, ["pkg_system", "start"]).where(is_match)
+    return pairs.select(*_MODULE, "pkg_key", "is_resource", on_boundary.alias("on_boundary"))
 
 
 def lookup_packages(imports: DataFrame, index: DataFrame) -> DataFrame:
@@ -71,7 +82,7 @@ def lookup_packages(imports: DataFrame, index: DataFrame) -> DataFrame:
     prefix need not end at a dot; ``on_boundary`` says whether one does.
     """
     is_resource = F.col("is_resource")
-    matches = _matches(imports.select("module_name").distinct(), index)
+    matches = _matches(_with_system(imports).select(_MODULE).distinct(), index)
     return matches.groupBy("module_name", "pkg_key").agg(
         F.bool_or(is_resource).alias("by_resource"),
         F.bool_or(~is_resource).alias("by_name"),
@@ -79,28 +90,35 @@ def lookup_packages(imports: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(modules: DataFrame, index: DataFrame, whole_segments: bool = False) -> DataFrame:
-    """``(module_name, pkg_key, from_graph)``: the graph's matches, and the module's own name as a fallback."""
+def _candidates(
+    modules: DataFrame, index: DataFrame, whole_segments: bool = False, ecosystems: Ecosystems = STANDARD
+) -> DataFrame:
+    """Each module with a ``pkg_key`` and ``from_graph``: the graph's matches, and its own name as a fallback."""
     matches = _matches(modules, index)
     if whole_segments:
         matches = matches.where("on_boundary")
-    fallbacks = modules.select("module_name", pip_key("module_name"), F.lit(False))
-    return matches.select("module_name", "pkg_key", F.lit(True).alias("from_graph")).union(fallbacks)
+    fallbacks = modules.select(*_MODULE, package_key(*map(F.col, _MODULE), ecosystems), F.lit(False))
+    return matches.select(*_MODULE, "pkg_key", F.lit(True).alias("from_graph")).union(fallbacks)
 
 
 def direct_dependencies(
-    imports: DataFrame, index: DataFrame, snapshot: DataFrame, whole_segments: bool = False
+    imports: DataFrame,
+    index: DataFrame,
+    snapshot: DataFrame,
+    whole_segments: bool = False,
+    ecosystems: Ecosystems = STANDARD,
 ) -> DataFrame:
-    """``(project_id, pkg_key, install_name, from_graph)``: the valid candidates of each project's imports.
+    """``(project_id, pkg_system, pkg_key, install_name, from_graph)``: the valid candidates of a project's imports.
 
     Each distinct module is resolved once, however many projects import it. With ``whole_segments`` the
     provider of ``six`` no longer matches ``sixer``.
     """
-    candidates = _candidates(imports.select("module_name").distinct(), index, whole_segments)
-    resolved = skew_join(candidates, installable(snapshot), "pkg_key")
+    imports = _with_system(imports)
+    candidates = _candidates(imports.select(_MODULE).distinct(), index, whole_segments, ecosystems)
+    resolved = validate_packages(candidates, snapshot, ecosystems).where("is_valid")
     return (
-        skew_join(imports, resolved, "module_name")
-        .groupBy("project_id", "pkg_key", "install_name")
+        skew_join(imports, resolved, _MODULE)
+        .groupBy("project_id", *PACKAGE, "install_name")
         .agg(F.bool_or("from_graph").alias("from_graph"))
     )
 
@@ -114,6 +132,6 @@ def unresolved_imports(imports: DataFrame, index: DataFrame, snapshot: DataFrame
         .when(F.count("is_valid") > 0, "not_released")
         .otherwise("unknown")
     )
-    checked = skew_join(_candidates(modules, index), snapshot, "pkg_key", "left")
+    checked = skew_join(_candidates(_with_system(modules), index), snapshot, "pkg_key", "left")
     reasons = checked.groupBy("module_name").agg(reason.alias("reason")).where(F.isnotnull("reason"))
     return modules.join(reasons, "module_name")

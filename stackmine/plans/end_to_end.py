@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.operators import pairs
 from stackmine.operators.baskets import DEFAULT_THRESHOLD, Threshold, to_sets
 from stackmine.operators.graph import PackageGraph
@@ -15,7 +15,7 @@ from stackmine.plans.concurrency import concurrently
 from stackmine.plans.exports import export_dockerfiles
 from stackmine.plans.extraction import extract_baskets
 from stackmine.plans.inference import Inference
-from stackmine.plans.knowledge import Knowledge
+from stackmine.plans.knowledge import Knowledge, read_registry_log
 from stackmine.sources.folders import job_folder
 from stackmine.sources.rule_files import write_rules_json
 from stackmine.sources.tables import Tables
@@ -26,7 +26,7 @@ def corpus_to_dockerfiles(
     output: str,
     threshold: Threshold = DEFAULT_THRESHOLD,
     min_confidence: float = DEFAULT_CONFIDENCE,
-    image: BaseImage = DEFAULT_IMAGE,
+    ecosystems: Ecosystems = STANDARD,
     recover_imports: bool = False,
 ) -> DataFrame:
     """Return ``(project_id, n_packages, dockerfile)``, with associations mined from the corpus itself.
@@ -35,8 +35,9 @@ def corpus_to_dockerfiles(
     ``rules_json``, ``graph``, ``inference`` and ``dockerfiles``, and a run that finds a stage there goes
     on after it. With ``recover_imports``, files that do not parse are scanned for imports.
     """
-    out = job_folder(tables.spark, output, "end_to_end", threshold, min_confidence, image, recover_imports)
-    known = Knowledge.of(tables.read("stdlib_modules"), PackageGraph.load(tables), tables.read_spread("registry_log"))
+    out = job_folder(tables.spark, output, "end_to_end", threshold, min_confidence, ecosystems, recover_imports)
+    package_graph = replace(PackageGraph.load(tables), ecosystems=ecosystems)
+    known = Knowledge.of(tables.read("stdlib_modules"), package_graph, read_registry_log(tables))
 
     def mine_corpus() -> AssociationGraph:
         files, fetch_log = tables.read_spread("build_files"), tables.read("fetch_log")
@@ -52,4 +53,4 @@ def corpus_to_dockerfiles(
 
     mined, inference = concurrently(out.spark, mine_corpus, read_projects)
     inference = replace(inference, knowledge=known.with_associations(mined.packages, mined.associations))
-    return export_dockerfiles(inference.plans, (out / "dockerfiles").path, image)
+    return export_dockerfiles(inference.plans, (out / "dockerfiles").path, ecosystems)

@@ -7,7 +7,7 @@ real file in ``files/<project_id>/``, which suits a few thousand projects and no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.operators import rendering
 from stackmine.sources.folders import Folder
 from stackmine.sources.plain_files import write_files
@@ -22,10 +22,10 @@ def _export(texts: DataFrame, column: str, file_name: str, output: str, as_files
 
 
 def export_dockerfiles(
-    plans: DataFrame, output: str, image: BaseImage = DEFAULT_IMAGE, as_files: bool = False
+    plans: DataFrame, output: str, ecosystems: Ecosystems = STANDARD, as_files: bool = False
 ) -> DataFrame:
     """Write and return ``rendering.render_dockerfiles``."""
-    return _export(rendering.render_dockerfiles(plans, image), "dockerfile", "Dockerfile", output, as_files)
+    return _export(rendering.render_dockerfiles(plans, ecosystems), "dockerfile", "Dockerfile", output, as_files)
 
 
 def export_requirements(plans: DataFrame, output: str, as_files: bool = False) -> DataFrame:

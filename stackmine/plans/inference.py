@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import or_empty
 from stackmine.functions.names import PACKAGE
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.functions.render import setting
 from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
 from stackmine.plans.concurrency import concurrently
@@ -35,13 +35,22 @@ class Planner:
     knowledge: Knowledge
     folder: Folder
 
+    def _imports_by_system(self) -> DataFrame:
+        """The imports with the ``pkg_system`` of their project's language."""
+        ecosystems = self.knowledge.ecosystems
+        if len(ecosystems.importable) == 1:
+            return self.imports.withColumn("pkg_system", F.lit(ecosystems.importable[0]))
+        system = setting(F.col("lang"), ecosystems.languages, lambda language: language.system)
+        return skew_join(self.imports, self.requests.select("project_id", system.alias("pkg_system")), "project_id")
+
     @cached_property
     def direct(self) -> DataFrame:
         """``resolution.direct_dependencies`` with each project's ``only_rules``."""
 
         def build() -> DataFrame:
-            index, snapshot = self.knowledge.index(), self.knowledge.snapshot()
-            found = resolution.direct_dependencies(self.imports, index, snapshot, self.knowledge.whole_segments)
+            known, imports = self.knowledge, self._imports_by_system()
+            lookup = known.index(), known.snapshot(), known.whole_segments, known.ecosystems
+            found = resolution.direct_dependencies(imports, *lookup)
             return skew_join(found, self.requests.select("project_id", "only_rules"), "project_id")
 
         return (self.folder / "direct").table(build)
@@ -52,16 +61,16 @@ class Planner:
         return direct, routes, self.knowledge.snapshot()
 
     def closure(self) -> DataFrame:
-        return closure.dependency_closure(*self.walk_inputs())
+        return closure.dependency_closure(*self.walk_inputs(), self.knowledge.ecosystems)
 
     def paths(self) -> DataFrame:
-        return closure.dependency_paths(*self.walk_inputs())
+        return closure.dependency_paths(*self.walk_inputs(), self.knowledge.ecosystems)
 
     def _planned(self) -> DataFrame:
-        return closure.planned_packages(*self.walk_inputs())
+        return closure.planned_packages(*self.walk_inputs(), self.knowledge.ecosystems)
 
     def install_order(self) -> DataFrame:
-        return closure.install_order(self._planned())
+        return closure.install_order(self._planned(), self.knowledge.routes())
 
     @cached_property
     def plans(self) -> DataFrame:
@@ -70,7 +79,7 @@ class Planner:
     def install_steps(self, versions: DataFrame) -> DataFrame:
         """The steps of every plan, also pinned to ``versions (pkg_system, pkg_key, version)``."""
         versioned = skew_join(self._planned(), versions, PACKAGE, "left")
-        return rendering.install_steps(rendering.install_plans(self.requests, versioned))
+        return rendering.install_steps(rendering.install_plans(self.requests, versioned), self.knowledge.ecosystems)
 
     def summary(self) -> DataFrame:
         return rendering.inference_summary(self.plans, self.imports, self.direct)
@@ -100,7 +109,7 @@ class Inference(Planner):
         ``recover_imports``, files that do not parse are scanned for imports.
         """
         folder = folder or scratch_folder(projects.sparkSession)
-        checked, is_accepted = resolution.validate_requests(projects), F.isnull("error")
+        checked, is_accepted = resolution.validate_requests(projects, knowledge.ecosystems), F.isnull("error")
         is_explained = F.col("out_format") == "metadata" if explain is None else F.lit(explain)
         accepted = checked.where(is_accepted).drop("error").withColumn("is_explained", is_explained)
 
@@ -113,33 +122,33 @@ class Inference(Planner):
         imports = python_sources.project_imports(parsed, knowledge.stdlib).drop("n_files")
         return cls(accepted, imports, knowledge, folder, parsed, checked.where(~is_accepted))
 
-    def metadata(self, image: BaseImage = DEFAULT_IMAGE, plans: DataFrame | None = None) -> DataFrame:
+    def metadata(self, plans: DataFrame | None = None) -> DataFrame:
         """``(project_id, metadata_json)`` for the explained projects, optionally only those among ``plans``."""
         plans = (self.plans if plans is None else plans).where("is_explained")
         imports, direct, parsed = (
             skew_join(rows, plans, "project_id", "left_semi") for rows in (self.imports, self.direct, self.parsed)
         )
         results = rendering.parse_results(parsed, self.knowledge.stdlib)
-        return rendering.render_metadata(plans, imports, direct, results, image)
+        return rendering.render_metadata(plans, imports, direct, results, self.knowledge.ecosystems)
 
     def failures(self) -> DataFrame:
         """``(project_id, out_format, error)`` for bad requests and for plans that need an unsupported system."""
         unsupported = self.plans.where("needs_other_system").withColumn("error", F.lit("system"))
         return union_all(rows.select("project_id", "out_format", "error") for rows in (self.rejected, unsupported))
 
-    def outputs(self, image: BaseImage = DEFAULT_IMAGE) -> DataFrame:
+    def outputs(self) -> DataFrame:
         """``(project_id, out_format, output_text)`` for all other projects, each in the format it asked for."""
         plans, out_format = self.plans.where(~F.col("needs_other_system")), F.col("out_format")
         text = F.when(out_format == "dockerfile", F.col("dockerfile")).otherwise(F.col("install_commands"))
-        texts = rendering.with_texts(plans.where(out_format != "metadata"), image)
-        documents = self.metadata(image, plans.where(out_format == "metadata"))
+        texts = rendering.with_texts(plans.where(out_format != "metadata"), self.knowledge.ecosystems)
+        documents = self.metadata(plans.where(out_format == "metadata"))
         return texts.select("project_id", out_format, text.alias("output_text")).union(
             documents.select("project_id", F.lit("metadata"), "metadata_json")
         )
 
 
 def combine_answers(failures: DataFrame, outputs: DataFrame) -> DataFrame:
-    """One row per project, with either an ``error`` or an ``output_text``."""
+    """One row per project, with either an ``error`` or its output."""
     return failures.unionByName(outputs, allowMissingColumns=True)
 
 
@@ -151,12 +160,7 @@ def check_requests(projects: DataFrame, output: str) -> DataFrame:
 
 
 def infer_environments(
-    projects: DataFrame,
-    source_files: DataFrame,
-    knowledge: Knowledge,
-    output: str,
-    image: BaseImage = DEFAULT_IMAGE,
-    recover_imports: bool = False,
+    projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, output: str, recover_imports: bool = False
 ) -> DataFrame:
     """Answer every project as it asks, and return ``(project_id, out_format, error, output_text)``.
 
@@ -167,30 +171,41 @@ def infer_environments(
     - ``failed``: the projects without an answer, with the reason
     - ``outputs``: the answers, in one subfolder per format
     """
-    out = job_folder(projects.sparkSession, output, "inference", image, recover_imports, knowledge.options())
+    out = job_folder(projects.sparkSession, output, "inference", recover_imports, knowledge.options())
     inference = Inference.start(projects, source_files, knowledge, out, explain=None, recover_imports=recover_imports)
     failures = (out / "failed").table(inference.failures)
-    (out / "outputs").publish(lambda path: inference.outputs(image).write.partitionBy("out_format").parquet(path))
+    (out / "outputs").publish(lambda path: inference.outputs().write.partitionBy("out_format").parquet(path))
     return combine_answers(failures, out.spark.read.schema(ANSWER_SCHEMA).parquet((out / "outputs").path))
 
 
 def infer_dockerfiles(
-    projects: DataFrame,
-    source_files: DataFrame,
-    knowledge: Knowledge,
-    output: str,
-    image: BaseImage = DEFAULT_IMAGE,
-    recover_imports: bool = False,
+    projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, output: str, recover_imports: bool = False
 ) -> DataFrame:
     """Write ``dockerfiles`` for all accepted projects, and return ``(project_id, n_packages, dockerfile)``.
 
     With ``recover_imports`` the rows also tell how many of a project's files do not parse, in
     ``n_unparsed``, and list the third-party modules that only those import, in ``recovered``.
     """
-    out = job_folder(projects.sparkSession, output, "dockerfiles", image, recover_imports, knowledge.options())
+    out = job_folder(projects.sparkSession, output, "dockerfiles", recover_imports, knowledge.options())
     inference = Inference.start(projects, source_files, knowledge, out / "inference", recover_imports=recover_imports)
-    dockerfiles = export_dockerfiles(inference.plans, (out / "dockerfiles").path, image)
+    dockerfiles = export_dockerfiles(inference.plans, (out / "dockerfiles").path, knowledge.ecosystems)
     if not recover_imports:
         return dockerfiles
     report = dockerfiles.join(python_sources.recovery_report(inference.parsed, knowledge.stdlib), "project_id", "left")
     return report.withColumns({"n_unparsed": F.zeroifnull("n_unparsed"), "recovered": or_empty("recovered")})
+
+
+def containerize(
+    projects: DataFrame, source_files: DataFrame, knowledge: Knowledge, output: str, recover_imports: bool = False
+) -> DataFrame:
+    """Give every project a Dockerfile or the reason why it can have none, whatever format it asks for.
+
+    The systems and languages are the ``ecosystems`` of ``knowledge``. A project that needs a package of
+    any other system fails with the error ``system``. The job writes ``failed`` and ``dockerfiles`` under
+    ``output``, and returns ``(project_id, error, n_packages, dockerfile)``.
+    """
+    out = job_folder(projects.sparkSession, output, "dockerfiles", "complete", recover_imports, knowledge.options())
+    inference = Inference.start(projects, source_files, knowledge, out / "inference", recover_imports=recover_imports)
+    failures = (out / "failed").table(lambda: inference.failures().drop("out_format"))
+    complete = inference.plans.where(~F.col("needs_other_system"))
+    return combine_answers(failures, export_dockerfiles(complete, (out / "dockerfiles").path, knowledge.ecosystems))

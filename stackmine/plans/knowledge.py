@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.operators import closure, graph, registry, resolution
 from stackmine.operators.graph import PackageGraph
 from stackmine.plans.association_graph import AssociationGraph
@@ -28,8 +29,13 @@ def _routes(package_graph: PackageGraph, associated: DataFrame) -> LazyTable:
     return _once(lambda: closure.route_edges(graph.dependency_edges(package_graph, associated)))
 
 
-def _snapshot(registry_log: DataFrame) -> LazyTable:
-    return _once(lambda: registry.registry_snapshot(registry_log))
+def _snapshot(registry_log: DataFrame, ecosystems: Ecosystems) -> LazyTable:
+    return _once(lambda: registry.registry_snapshot(registry_log, ecosystems))
+
+
+def read_registry_log(tables: Tables) -> DataFrame:
+    """The answers of all registries: pip's, and those of any system that a column ``pkg_system`` names."""
+    return tables.read_spread("registry_log", optional="pkg_system string")
 
 
 @dataclass(frozen=True)
@@ -54,32 +60,46 @@ class Knowledge:
         """Knowledge without any associations."""
         index = _once(lambda: resolution.module_index(package_graph))
         no_edges = empty_table(stdlib.sparkSession, ", ".join(f"{name} string" for name in graph.EDGE))
-        return cls(stdlib, package_graph, index, _routes(package_graph, no_edges), _snapshot(registry_log))
+        snapshot = _snapshot(registry_log, package_graph.ecosystems)
+        return cls(stdlib, package_graph, index, _routes(package_graph, no_edges), snapshot)
 
     @classmethod
-    def load(cls, tables: Tables, only_strong: bool = False, stored_graph: str | None = None) -> Knowledge:
+    def load(
+        cls,
+        tables: Tables,
+        only_strong: bool = False,
+        stored_graph: str | None = None,
+        ecosystems: Ecosystems = STANDARD,
+    ) -> Knowledge:
         """Read the graph from the export in ``tables``, or from the folder of a ``stored_graph``.
 
         With ``only_strong``, an association counts only if it is confident and its lift stands out.
+        The ``ecosystems`` are the package systems and languages that inference will support.
         """
         if stored_graph:
             package_graph, edges = read_stored_graph(Folder(tables.spark, stored_graph))
         else:
             package_graph = PackageGraph.load(tables)
             edges = AssociationGraph(package_graph.packages, tables.read("associations"))
-        known = cls.of(tables.read("stdlib_modules"), package_graph, tables.read_spread("registry_log"))
+        package_graph = replace(package_graph, ecosystems=ecosystems)
+        known = cls.of(tables.read("stdlib_modules"), package_graph, read_registry_log(tables))
         chosen = graph.strong_associations(edges.associations) if only_strong else edges.associations
         known = replace(known, only_strong=only_strong, stored_graph=stored_graph)
         return known.with_associations(edges.packages, chosen)
 
+    @property
+    def ecosystems(self) -> Ecosystems:
+        return self.package_graph.ecosystems
+
     def options(self) -> tuple:
         """The choices that shape a result, which a resumed job must not change."""
-        return self.whole_segments, self.only_strong, self.stored_graph
+        return self.whole_segments, self.only_strong, self.stored_graph, self.ecosystems
 
     def with_associations(self, nodes: DataFrame, associations: DataFrame) -> Knowledge:
         """The same with other associations, whose ``nodes`` need not be part of the package graph."""
-        return replace(self, routes=_routes(self.package_graph, graph.keyed_associations(nodes, associations)))
+        associated = graph.keyed_associations(nodes, associations, self.ecosystems)
+        return replace(self, routes=_routes(self.package_graph, associated))
 
     def with_registry(self, registry_log: DataFrame) -> Knowledge:
         """The same with another state of the registry."""
-        return replace(self, snapshot=_snapshot(registry_log))
+        return replace(self, snapshot=_snapshot(registry_log, self.ecosystems))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.names import PACKAGE
-from stackmine.functions.render import SYSTEMS
 from stackmine.operators import registry
 from stackmine.operators.graph import PackageGraph, is_finite, keyed_nodes
 from stackmine.operators.joins import skew_join, union_all
@@ -72,11 +71,11 @@ def _check_associations(associations: DataFrame, packages: DataFrame) -> DataFra
 
 def _count_flaws(graph: PackageGraph, versions: DataFrame, links: DataFrame, associations: DataFrame) -> DataFrame:
     versioned = graph.versions.select("package_id").distinct()
-    nodes = _flag_present(keyed_nodes(graph.packages), "package_id", versioned, "has_version")
+    nodes = _flag_present(keyed_nodes(graph.packages, graph.ecosystems), "package_id", versioned, "has_version")
     copies, lift = F.col("copies"), F.col("lift")
     is_measured = F.col("confidence").between(0, 1) & is_finite(lift) & (lift >= 0)
     node_checks = {
-        "unknown_system": F.count_if(~F.col("pkg_system").isin(*SYSTEMS)),
+        "unknown_system": F.count_if(~F.col("pkg_system").isin(*graph.ecosystems.systems)),
         "duplicate_package": F.count("*") - F.count_distinct(*PACKAGE),
         "package_without_version": F.count_if(~F.col("has_version")),
     }
@@ -124,7 +123,7 @@ def load_graph(graph: PackageGraph, associations: DataFrame, output: str) -> Dat
         _quarantined("associations", edges, associations),
     ]
     tables = {
-        "packages": keyed_nodes(graph.packages),
+        "packages": keyed_nodes(graph.packages, graph.ecosystems),
         "versions": _clean(versions, graph.versions),
         "associations": _clean(edges, associations),
         "quarantine": union_all(flawed),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import DEFAULT_LANGUAGE, Ecosystems
 from stackmine.functions import render
 from stackmine.functions.arrays import collect_sorted, count_of, or_empty
 from stackmine.functions.names import package_label
@@ -12,13 +13,16 @@ from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize, scratch_folder
 from stackmine.sources.stores import UpsertTable
 
-_REQUEST = ["project_id", "only_rules", "imports"]
-_SCHEMA = "project_id bigint, only_rules string, imports array<string>, packages array<string>, install_commands string"
+_REQUEST = ["project_id", "lang", "only_rules", "imports"]
+_SCHEMA = (
+    "project_id bigint, lang string, only_rules string, imports array<string>, packages array<string>, "
+    "install_commands string"
+)
 
 
-def _as_stored(plans: DataFrame) -> DataFrame:
+def _as_stored(plans: DataFrame, ecosystems: Ecosystems) -> DataFrame:
     labels = F.transform("packages", lambda package: package_label(package["pkg_system"], package["pkg_key"]))
-    commands = render.install_commands(render.install_steps(F.col("packages")))
+    commands = render.install_commands(render.install_steps(F.col("packages"), ecosystems))
     return plans.select(*_REQUEST, labels.alias("packages"), commands.alias("install_commands"))
 
 
@@ -38,18 +42,19 @@ class PlanStore:
         inference = Inference.start(projects, source_files, knowledge, recover_imports=recover_imports)
         imports = inference.imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
         plans = inference.plans.join(imports, "project_id", "left").withColumn("imports", or_empty("imports"))
-        self._table.upsert(self._table.next_number(), _as_stored(plans))
+        self._table.upsert(self._table.next_number(), _as_stored(plans, knowledge.ecosystems))
 
     def refresh(self, knowledge: Knowledge) -> DataFrame:
         """Replace the plans that ``knowledge`` changes, and write nothing if there are none.
 
         Returns ``(project_id, old_commands, new_commands, n_added, n_removed)`` for the changed commands.
+        The plans of a language that ``knowledge`` lacks are left as they are.
         """
-        stored = self.read()
+        stored = self.read().fillna(DEFAULT_LANGUAGE, "lang").where(F.col("lang").isin(*knowledge.ecosystems.languages))
         imports = stored.select("project_id", F.explode("imports").alias("module_name"))
         planner = Planner(stored.select(*_REQUEST), imports, knowledge, scratch_folder(stored.sparkSession))
         old = stored.select("project_id", F.struct("packages", "install_commands").alias("old"))
-        changed = _as_stored(planner.plans).join(old, "project_id")
+        changed = _as_stored(planner.plans, knowledge.ecosystems).join(old, "project_id")
         changed = materialize(changed.where(F.struct("packages", "install_commands") != F.col("old")))
         if not changed.isEmpty():
             self._table.upsert(self._table.next_number(), changed.drop("old"))

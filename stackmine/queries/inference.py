@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stackmine.ecosystems import Ecosystems, Language, PackageSystem
 from stackmine.operators import graph, python_sources, registry, rendering, reports, resolution
 from stackmine.operators.baskets import to_sets
 from stackmine.operators.graph import PackageGraph
@@ -19,6 +20,10 @@ from stackmine.sources.scratch import materialize, scratch_path
 from stackmine.sources.tables import Tables
 
 LAST_PLANNED_AT = datetime(2024, 2, 15, tzinfo=UTC)
+WITH_CONDA_AND_PYTHON_3 = Ecosystems(
+    systems={"conda": PackageSystem("conda", ["install", "-y"], setup_args=["update", "-y", "conda"], trusted=True)},
+    languages={"py3": Language("pip", image_name="python", image_version="3.13", run_command="python3")},
+)
 
 
 def _projects_and_files(tables: Tables) -> tuple[DataFrame, DataFrame]:
@@ -104,7 +109,7 @@ def unresolved_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The installable pip packages that each project needs directly."""
-    return _inference(spark, data_dir).direct.drop("only_rules")
+    return _inference(spark, data_dir).direct.drop("pkg_system", "only_rules")
 
 
 def dependency_closure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +182,13 @@ def infer_legacy_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("project_id", "n_unparsed", "recovered", "dockerfile")
 
 
+def infer_with_added_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every Dockerfile with conda as a further package system, and Python 3 as the language py3."""
+    tables = Tables(spark, data_dir)
+    knowledge = Knowledge.load(tables, ecosystems=WITH_CONDA_AND_PYTHON_3)
+    return jobs.containerize(*_projects_and_files(tables), knowledge, scratch_path(spark))
+
+
 def corpus_to_dockerfiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, mine and infer in one go, ending in a Dockerfile for every project."""
     return end_to_end.corpus_to_dockerfiles(Tables(spark, data_dir), scratch_path(spark))

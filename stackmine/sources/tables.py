@@ -39,15 +39,17 @@ class Tables:
     def _location(self, name: str) -> Folder:
         return Folder(self.spark, self.folder) / f"{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name).path)
+    def read(self, name: str, optional: str | None = None) -> DataFrame:
+        """The declared columns, and any ``optional`` ones, given in DDL, which are null where the files lack them."""
+        schema = f"{SCHEMAS[name]}, {optional}" if optional else SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(self._location(name).path)
 
-    def read_spread(self, name: str) -> DataFrame:
+    def read_spread(self, name: str, optional: str | None = None) -> DataFrame:
         """Read a table whose rows are costly to process, spreading a small one over all cores.
 
         A large table already has enough splits and is not shuffled.
         """
-        rows, cores = self.read(name), self.spark.sparkContext.defaultParallelism
+        rows, cores = self.read(name, optional), self.spark.sparkContext.defaultParallelism
         is_small = self._location(name).size_in_bytes() < cores * _SPREAD_BYTES_PER_CORE
         return rows.repartition(cores) if is_small else rows
 

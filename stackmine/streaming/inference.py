@@ -1,10 +1,10 @@
 """Answer inference requests as projects are submitted."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stackmine.functions.render import DEFAULT_IMAGE, BaseImage
+from stackmine.ecosystems import STANDARD, Ecosystems
+from stackmine.operators.python_sources import files_of
 from stackmine.plans.concurrency import concurrently
 from stackmine.plans.inference import ANSWER_SCHEMA, Inference, combine_answers
 from stackmine.plans.knowledge import Knowledge
@@ -18,9 +18,9 @@ class InferenceStream:
     """Appends one ``(project_id, out_format, error, output_text)`` row for each submitted project."""
 
     def __init__(
-        self, spark: SparkSession, output: str, image: BaseImage = DEFAULT_IMAGE, recover_imports: bool = False
+        self, spark: SparkSession, output: str, ecosystems: Ecosystems = STANDARD, recover_imports: bool = False
     ):
-        self._output, self._image, self._recover_imports = Folder(spark, output), image, recover_imports
+        self._output, self._ecosystems, self._recover_imports = Folder(spark, output), ecosystems, recover_imports
         self._answers = AppendTable(self._output / "answers", ANSWER_SCHEMA)
 
     def start(
@@ -31,17 +31,15 @@ class InferenceStream:
         concurrently(self._output.spark, knowledge.index, knowledge.routes, knowledge.snapshot)
 
         def store(batch: DataFrame, number: int) -> None:
-            # Ids mostly arrive in order, so their range lets the scan skip nearly all source files.
-            first, last = batch.agg(F.min("project_id"), F.max("project_id")).first()
-            files = source_files.where(F.col("project_id").between(first, last))
+            files = files_of(batch, source_files)
             inference = Inference.start(batch, files, knowledge, explain=None, recover_imports=self._recover_imports)
-            self._answers.append(number, combine_answers(inference.failures(), inference.outputs(self._image)))
+            self._answers.append(number, combine_answers(inference.failures(), inference.outputs()))
 
         return start_stream(projects, store, self._answers, self._output, interval)
 
     def follow(self, tables: Tables, interval: str | None = None) -> StreamingQuery:
-        source_files = tables.read_spread("source_files")
-        return self.start(tables.stream("projects"), source_files, Knowledge.load(tables), interval)
+        knowledge = Knowledge.load(tables, ecosystems=self._ecosystems)
+        return self.start(tables.stream("projects"), tables.read_spread("source_files"), knowledge, interval)
 
     def read(self) -> DataFrame:
         return self._answers.read()

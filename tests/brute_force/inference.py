@@ -13,12 +13,12 @@ def _json(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
-def _error(project):
+def _error(project, languages=("python",)):
     if (project.out_format or "dockerfile") not in ("dockerfile", "install-commands", "metadata"):
         return "format"
     if (project.only_rules or "deps") not in ("deps", "assoc"):
         return "only"
-    return None if (project.lang or "python") == "python" else "language"
+    return None if (project.lang or "python") in languages else "language"
 
 
 @cache
@@ -127,12 +127,14 @@ class Plan:
     def _copy_and_cmd(self):
         src = self.project.project_path.rstrip("/")
         dst = "/" + src.split("/")[-1]
-        return src, dst, [word for word in self.project.cmd or () if word is not None] or ["python", dst]
+        default = ["python3" if self.project.lang == "py3" else "python", dst]
+        return src, dst, [word for word in self.project.cmd or () if word is not None] or default
 
     def dockerfile(self):
         src, dst, cmd = self._copy_and_cmd()
         runs = "".join(f"RUN {_json(step)}\n" for step in self.steps())
-        return f"FROM python:2.7.13\nCOPY {src} {dst}\n{runs}CMD {_json(cmd)}\n"
+        version = "3.13" if self.project.lang == "py3" else "2.7.13"
+        return f"FROM python:{version}\nCOPY {src} {dst}\n{runs}CMD {_json(cmd)}\n"
 
     def metadata(self):
         def items(nodes):
@@ -163,15 +165,31 @@ class Plan:
         return _json(document)
 
 
-@cache
-def plans(data, before=None, associated=None, recover=False):
+class PlanWithConda(Plan):
+    def name(self, node):
+        return node[1] if node[0] == "conda" else super().name(node)
+
+    def steps(self):
+        used = {system for system, _ in self.order}
+        setups = {"apt": "apt-get update", "conda": "conda update -y conda"}
+        starts = {"apt": "apt-get install -y", "conda": "conda install -y", "pip": "pip install"}
+        installs = [[*starts[node[0]].split(), self.name(node)] for node in self.order]
+        return [step.split() for system, step in setups.items() if system in used] + installs
+
+
+def _edge_sets(data, associated=None):
     resources = graph.resource_pairs(data)
     associated = graph.association_pairs(data) if associated is None else associated
-    edge_sets = {
+    return {
         None: graph.adjacency(resources, associated),
         "deps": graph.adjacency(resources),
         "assoc": graph.adjacency(associated),
     }
+
+
+@cache
+def plans(data, before=None, associated=None, recover=False):
+    edge_sets = _edge_sets(data, associated)
     return [Plan(data, p, edge_sets, graph.registry(data, before), recover) for p in data.projects if not _error(p)]
 
 
@@ -318,6 +336,17 @@ def infer_legacy_projects(data):
     return [(plan.id, len(plan.unparsed), plan.recovered, plan.dockerfile()) for plan in plans(data, recover=True)]
 
 
+def infer_with_added_systems(data):
+    edge_sets = _edge_sets(data)
+    for project in data.projects:
+        error = _error(project, ("python", "py3"))
+        plan = None if error else PlanWithConda(data, project, edge_sets, graph.registry(data))
+        if error or any(system not in ("pip", "apt", "conda") for system, _ in plan.hops):
+            yield project.project_id, error or "system", None, None
+        else:
+            yield project.project_id, None, len(plan.order), plan.dockerfile()
+
+
 def corpus_to_dockerfiles(data):
     rules = graph.package_rules([set(tokens) for _, _, tokens in extraction.extract_baskets(data)])
     mined = frozenset((graph.package(*rule[:2]), graph.package(*rule[2:4])) for rule in rules)

@@ -31,3 +31,9 @@ def write_tables(folder, rows, base=None):
 def frame(spark, name, rows):
     """Rows of one input table as a DataFrame."""
     return spark.createDataFrame(arrow_table(name, rows))
+
+
+def add_column(folder, name, column, values):
+    """Give a written table one more column."""
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(pq.read_table(path).append_column(column, pa.array(values)), path)

@@ -41,6 +41,16 @@ def test_each_job_reads_what_the_one_before_it_wrote(spark, tmp_path):
     assert Tables(spark, f"{tmp_path}/graph").read("associations").count() == 2
 
 
+def test_numbered_folders_give_their_baskets(spark, tmp_path):
+    files = {"1/Dockerfile": "RUN apt-get install gcc", "4/requirements.txt": "six", "5/requirements.txt": "no"}
+    for name, text in files.items():
+        (tmp_path / "corpus" / name).parent.mkdir(parents=True)
+        (tmp_path / "corpus" / name).write_text(text)
+    main(["extract-folders", "--tables", f"{tmp_path}/corpus", "--ids", "0:4", "--output", str(tmp_path)])
+    lines = [line for part in tmp_path.glob("*_samples/part-*") for line in part.read_text().splitlines()]
+    assert sorted(lines) == ["1 apt_gcc", "4 pip_six"]
+
+
 def test_inference_reads_a_stored_graph_and_refuses_stale_folders(spark, tmp_path):
     rows = small_ecosystem.with_projects(["import yaml, psycopg2"])
     baskets = {"install_baskets": [(n, ["pip_psycopg2", "apt_gcc"], day(0)) for n in range(5)]}

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stackmine.operators import components, depth_first, graph, reports, traversal
+from stackmine.operators import closure, components, depth_first, graph, reports, traversal
 from stackmine.operators.graph import EDGE
 from stackmine.operators.topology import Topology
 from stackmine.queries.graph import association_edges
@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.brute_force.data import Data, grouped
 from tests.brute_force.graph import adjacency, association_pairs, distances, resource_pairs
 from tests.compare import assert_same_rows, rows_of
+from tests.plans import rows_per_task
 from tests.tables import frame, write_tables
 
 
@@ -50,7 +51,9 @@ def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, m
     assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
 
 
-def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch):
+@pytest.mark.parametrize("max_rows", [10_000, 12])
+def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch, max_rows):
+    monkeypatch.setattr(traversal, "MAX_ROWS_PER_ROOT", max_rows)
     monkeypatch.setattr(traversal, "_JUMPS_PER_PASS", 2)
     monkeypatch.setattr(traversal, "_PASSES_BEFORE_DOUBLING", 1)
     ladder = [(n, n + step) for n in range(100) for step in (1, 2)] + [(60, 5)]
@@ -63,6 +66,35 @@ def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch):
     assert_same_rows(found, [("n3", node, len(path) - 1, path) for node, path in paths.items()])
 
 
+def test_wide_and_narrow_roots_get_the_same_distances(spark, monkeypatch):
+    """Some roots are wide at once, some only after a pass along the chain, and some never."""
+    monkeypatch.setattr(traversal, "MAX_ROWS_PER_ROOT", 20)
+    monkeypatch.setattr(traversal, "_JUMPS_PER_PASS", 3)
+    hub, chain = [(0, n) for n in range(1, 30)], [(n + 1, n) for n in range(39, 44)]
+    exits, edges = _named_graph(spark, _random_pairs(40, 160, seed=5) + hub + chain + [(39, 50), (50, 51), (51, 50)])
+    roots = [f"n{n}" for n in range(53)]
+    found = traversal.reachable(_table(spark, root=roots), edges)
+    assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
+
+
+def test_one_project_with_a_very_large_closure_is_spread(spark, settings, monkeypatch):
+    pairs = [(0, n) for n in range(1, 20_001)] + [(n, n + 20_000) for n in range(1, 10_001)] + [(-1, -2)]
+    src, dst = zip(*((f"all\0apt\0n{a}", f"all\0apt\0n{b}") for a, b in pairs))
+    direct = _table(spark, project_id=[1, 2], only_rules=["all"] * 2, pkg_system=["apt"] * 2, pkg_key=["n0", "n-1"])
+    snapshot = _table(spark, pkg_key=["six"], registry_name=["six"], is_valid=[True])
+    written = []
+    monkeypatch.setattr(traversal, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    settings({"spark.sql.shuffle.partitions": "200"})
+
+    walks = traversal.reachable(closure.project_roots(direct), _table(spark, src=src, dst=dst))
+    passes = [table.groupBy(F.input_file_name()).count() for table in written if "is_wide" in table.columns]
+    assert max(size for table in passes for _, size in table.collect()) < 600
+    assert max(rows_per_task(closure.by_project(closure.project_roots(direct), walks))) < 2_000
+    monkeypatch.setattr(traversal, "reachable", lambda *_: walks)
+    found = closure.dependency_closure(direct, None, snapshot).groupBy("project_id", "hops").count()
+    assert_same_rows(found, [(1, 0, 1), (1, 1, 20_000), (1, 2, 10_000), (2, 0, 1), (2, 1, 1)])
+
+
 def _finished(exits, node, visited, depth=0):
     visited.add(node)
     for other in exits.get(node, ()):
@@ -113,6 +145,7 @@ def test_a_huge_cycle_is_counted_without_storing_its_pairs(spark):
     src, dst = zip(*((f"all\0pip\0n{a}", f"all\0pip\0n{b}") for a, b in [*pairs, (0, size), (size + 1, 0)]))
     packages = frame(spark, "packages", [(n, "pip", f"n{n}") for n in range(size + 2)])
     direct = _table(spark, project_id=[1, 1, 2], only_rules=[None, None, "deps"], pkg_key=["n5", "n6", "n5"])
+    direct = direct.withColumn("pkg_system", F.lit("pip"))
     impact = reports.package_impact(packages, direct, _table(spark, src=src, dst=dst))
     expected = [(size, 1, size - 1), (size, 2, 1), (size + 1, 1, 1), (0, 0, 1)]
     assert_same_rows(impact.groupBy("n_dependents", "n_projects").count(), expected)

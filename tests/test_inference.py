@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackmine.functions.import_scan import scan_imports
-from stackmine.operators import python_sources, rendering
+from stackmine.operators import closure, depth_first, python_sources, rendering
 from stackmine.operators.registry import registry_snapshot
 from stackmine.plans import exports
 from stackmine.plans.concurrency import concurrently
@@ -19,6 +19,7 @@ from tests.brute_force.data import grouped
 from tests.brute_force.python_source import analyse
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import day
+from tests.plans import NO_BROADCASTS, shuffled_rows
 from tests.tables import frame, write_tables
 
 # source -> (install order, direct, transitive, name resolutions)
@@ -64,6 +65,23 @@ def test_known_imports_give_their_plans(inference):
     assert dict(zip(PLANS, ((" ".join(order[project]), *rest) for project, *rest in counts))) == PLANS
 
 
+def test_plans_in_a_large_graph_are_numbered_in_slices_to_the_same_order(inference, monkeypatch):
+    planned, expected = closure.planned_packages(*inference.walk_inputs()), rows_of(inference.install_order())
+    monkeypatch.setattr(depth_first, "MAX_EDGES_PER_TASK", 0)
+    assert_same_rows(closure.install_order(planned, inference.knowledge.routes()), expected)
+
+
+def test_a_walk_is_never_copied_more_often_than_it_has_projects(spark, settings):
+    """Root 0 has one project and a long walk, root 1 has three, and root 2 has many projects and a short walk."""
+    settings({"spark.sql.shuffle.partitions": "200", **NO_BROADCASTS})
+    roots = spark.range(5_004).selectExpr("id AS project_id", "least((id + 2) div 3, 2) AS root")
+    walks = spark.range(40_002).selectExpr("id div 20000 AS root", "id AS step")
+    joined = closure.by_project(roots, walks)
+    assert shuffled_rows(joined, "step") < 1.01 * 40_002
+    assert shuffled_rows(joined, "project_id") < 1.25 * 5_004
+    assert joined.count() == 4 * 20_000 + 2 * 5_000
+
+
 def test_a_plan_is_rendered_in_each_format(inference):
     plan = inference.plans.where("project_id = 0")
     assert rendering.render_dockerfiles(plan).first().dockerfile.splitlines() == [
@@ -135,11 +153,34 @@ def test_scanning_takes_only_well_formed_statements(spark):
     assert_same_rows(files.select("source_text", scan_imports(F.col("source_text"))), expected.items())
 
 
-def test_a_file_too_deep_for_the_parser_keeps_its_imports(spark):
-    deep = ["x = " + "1 + " * 12_000 + "1", "if x: pass\n" + "elif x: pass\n" * 7000]
-    files = frame(spark, "source_files", [(1, "a.py", f"import numpy\n{text}") for text in deep])
-    parsed = python_sources.parse_sources(files)
-    assert_same_rows(parsed.select("parse_status", "events.module"), [("ok", ["numpy"])] * 2)
+def test_a_file_too_deep_for_the_parser_keeps_its_imports_and_calls_and_shows_its_errors(spark, tables):
+    deep = [
+        "x = " + "1 + " * 6000 + "np.inner() + " + "1 + " * 6000 + "1\n",
+        "if x: pass\n" + "elif x: pass\n" * 7000 + "else: np.inner()\n",
+    ]
+    texts = [f"import numpy as np\nnp.load(1)\n{text}import yaml as np\nnp.load(2)\n" for text in deep]
+    texts += [f'{text}print "x"' for text in texts]
+    files = frame(spark, "source_files", [(n, "a.py", text) for n, text in enumerate(texts)])
+    parsed = python_sources.parse_sources(files, with_calls=True)
+    statuses = [("ok", ["numpy", "yaml"]), ("syntax_error", [])] * 2
+    assert_same_rows(parsed.select("parse_status", F.array_compact("events.module")), statuses)
+    calls = [(n, "a.py", name) for n in (0, 1) for name in ("numpy.load", "numpy.inner", "yaml.load")]
+    assert_same_rows(python_sources.qualify_calls(parsed, tables.read("stdlib_modules")), calls)
+
+
+def test_a_batch_with_the_lowest_and_the_highest_id_parses_only_their_files(spark, inference, tmp_path, monkeypatch):
+    rows = small_ecosystem.with_projects(["import six"] * 300)
+    tables = Tables(spark, write_tables(tmp_path / "tables", rows | {"projects": rows["projects"][::299]}))
+    parsed, parse = [], python_sources.parse_sources
+
+    def spy(files, *options):
+        parsed.extend(rows_of(files.select("project_id")))
+        return parse(files, *options)
+
+    monkeypatch.setattr(python_sources, "parse_sources", spy)
+    stream = InferenceStream(spark, f"{tmp_path}/stream")
+    stream.start(tables.stream("projects"), tables.read("source_files"), inference.knowledge).awaitTermination()
+    assert sorted(parsed) == sorted(rows_of(stream.read().select("project_id"))) == [(0,), (299,)]
 
 
 def test_the_text_of_python_files_is_not_shuffled(spark, data, settings):
