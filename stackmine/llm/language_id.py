@@ -134,7 +134,7 @@ def identify_languages(
 
     A page with null, empty or letterless content has no ``text_lang`` and is judged by the rest. A
     declaration of an unknown language is ignored. Null and unreadable addresses share the empty
-    host. Repeated rows each vote, and get equal results.
+    host. Repeated rows each vote, and get equal results. A page of any length is read whole.
     """
     if not prior_strength > 0:
         raise ValueError("prior_strength must be positive")

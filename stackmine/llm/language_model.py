@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.llm.batches import clean_text, utf8, word_windows
-from stackmine.llm.sampling import stratified_sample
+from stackmine.llm.sampling import count_keys, stratified_sample
 
 MAX_DOCS_PER_LANGUAGE = 1_000
 MAX_LANGUAGES = 256
@@ -49,18 +49,22 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, text_column: str = "text", language_column: str = "lang", max_docs: int = MAX_DOCS_PER_LANGUAGE
+    docs: DataFrame,
+    text_column: str = "text",
+    language_column: str = "lang",
+    max_docs: int = MAX_DOCS_PER_LANGUAGE,
+    max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
-    """Count the trigrams of a repeatable sample of at most ``max_docs`` whole texts per language.
+    """Count the trigrams of a repeatable sample of at most ``max_docs`` distinct whole texts per language.
 
     Rows with a null language are ignored, and without any other the only language is ``und``, for
-    undetermined. More than ``MAX_LANGUAGES`` different labels are an error.
+    undetermined. More than ``max_languages`` different labels are an error, as each adds 256 KB to the model.
     """
     language = F.lower(F.col(language_column).cast("string")).alias("language")
     labelled = docs.select(language, clean_text(text_column).alias("text")).dropna()
-    sizes = dict(labelled.groupBy("language").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{language_column} has more than {MAX_LANGUAGES} different values")
+    sizes = dict(labelled.groupBy("language").agg(count_keys(F.col("text"))).take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"{language_column} has more than {max_languages} different values")
     sample = stratified_sample(labelled, F.col("text"), max_docs, "language", sizes)
     sample, languages = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism), sorted(sizes) or ["und"]
     shape = len(languages), 1 << _BUCKET_BITS

@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples for fitting models."""
+"""Bounded, repeatable samples for fitting models. However often a key is repeated, it takes one place."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +12,22 @@ def _draw(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) / _DRAWS
 
 
-def _shortlist(rows: DataFrame, key: Column, max_rows: int, n_rows: Column | int) -> DataFrame:
-    """About twice ``max_rows`` distinct rows. All others are filtered out in the scan."""
-    return rows.where(_draw(key) * n_rows < 2 * max_rows + 20).distinct()
+def count_keys(key: Column) -> Column:
+    """An aggregate that counts distinct keys to within a few percent, which is all that a shortlist needs."""
+    return F.approx_count_distinct(F.xxhash64(key))
+
+
+def _shortlist(rows: DataFrame, key: Column, max_rows: int, n_keys: Column | int) -> DataFrame:
+    """The distinct rows of about twice ``max_rows`` keys. All others are filtered out in the scan."""
+    return rows.where(_draw(key) * n_keys < 2 * max_rows + 20).distinct()
 
 
 def bounded_sample(rows: DataFrame, key: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows: those whose ``key`` hashes lowest, however the table is partitioned."""
-    return _shortlist(rows, key, max_rows, rows.count()).orderBy(_draw(key)).limit(max_rows)
+    return _shortlist(rows, key, max_rows, rows.agg(count_keys(key)).first()[0]).orderBy(_draw(key)).limit(max_rows)
 
 
 def stratified_sample(rows: DataFrame, key: Column, max_rows: int, by: str, sizes: dict[str, int]) -> DataFrame:
-    """A ``bounded_sample`` for each value of the column ``by``, given the ``sizes`` of these groups."""
-    n_rows = F.coalesce(*(F.when(F.col(by) == value, size) for value, size in sizes.items()), F.lit(0))
-    return top_per_key(_shortlist(rows, key, max_rows, n_rows), [by], [_draw(key)], max_rows).drop("rank_no")
+    """A ``bounded_sample`` for each value of the column ``by``, given the ``count_keys`` of each as ``sizes``."""
+    n_keys = F.coalesce(*(F.when(F.col(by) == value, size) for value, size in sizes.items()), F.lit(0))
+    return top_per_key(_shortlist(rows, key, max_rows, n_keys), [by], [_draw(key)], max_rows).drop("rank_no")

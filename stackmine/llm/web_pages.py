@@ -6,9 +6,11 @@ from html import unescape
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, code, navigation and tags. Whatever is left open runs to the end of the page, as in a browser, so no part
-# of a page is searched twice.
-_NOT_TEXT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav)(?=[\s/>]).*?(?:</\1\s*+>|\z)|[a-z/!?][^>]*+>?)"
+# A comment or code that is left open runs to the end of the page, as in a browser.
+_HIDDEN = r"!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*+>|\z)"
+# Navigation counts only if it is closed before any other begins, so no part of a page is searched more than twice.
+_NAVIGATION = r"nav(?=[\s>])(?:[^<]++|<(?!/?nav[\s/>]))*+</nav\s*+>"
+_NOT_TEXT = rf"(?is)<(?:{_HIDDEN}|{_NAVIGATION}|[a-z/!?][^>]*+>?)"
 _CHARACTER_REFERENCE = re.compile(rb"&#?\w{1,10};")
 _PRIMARY_TAG = r"""\s*+=\s*+["']?\s*+([a-z]{2,3})(?![a-z])"""
 _DECLARATIONS = (

@@ -1,5 +1,10 @@
 """The pages and addresses in this file are made up."""
 
+import random
+import re
+from os.path import commonprefix
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +61,57 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert 0.25 < by_id[4].confidence < by_id[3].confidence < by_id[1].confidence == 1
 
 
+def _plain_posteriors(model, pages, strength=5):
+    """For ``(host, declared language, text)`` rows, whose hosts have three parts."""
+
+    def normalised(weights):
+        return weights / weights.sum()
+
+    def favouring(rest, language, share):
+        return normalised((1 - share) * rest + share * (np.array(model.languages) == language))
+
+    likelihoods = [np.exp(model.log_likelihoods(text.encode())) for *_, text in pages]
+    votes = [normalised(own) * (own.min() < 1) for own in likelihoods]
+    uniform, chance = normalised(np.ones(len(model.languages))), 1 / len(model.languages)
+    declaring = [(vote, page[1]) for vote, page in zip(votes, pages) if vote.any() and page[1] in model.languages]
+    agreeing = sum(vote[model.languages.index(language)] for vote, language in declaring)
+    trust = max(0, ((agreeing + 0.8 * strength) / (len(declaring) + strength) - chance) / (1 - chance))
+    for own, (host, declared, _) in enumerate(pages):
+        by_kinship = np.zeros((4, len(uniform)))
+        for other in set(range(len(pages))) - {own}:
+            ends = (name.split(".")[::-1] for name in (host, pages[other][0]))
+            by_kinship[len(commonprefix(list(ends)))] += votes[other]
+        national = {"de": "de", "mx": "es"}.get(host[-2:], "")
+        prior = favouring(normalised(by_kinship[0] + strength * uniform), national, 0.7)
+        for counts in by_kinship[1:]:
+            prior = normalised(counts + strength * prior)
+        yield normalised(prior * favouring(uniform, declared, trust) * likelihoods[own])
+
+
+def test_the_posterior_equals_a_plain_computation(spark, model, held_out):
+    draw, pages = random.Random(3), []
+    for doc in held_out[:120]:
+        host = ".".join(map(draw.choice, [["www", "shop"], ["alpha", "beta", "gamma"], ["com", "de", "mx"]]))
+        text = " ".join(re.findall("[a-z]+", doc["text"])[: draw.randint(0, 3)])
+        pages.append((host, draw.choice([doc["lang"], doc["lang"], "fr", "tlh", ""]), text))
+    rows = [(n, f"http://{host}/", f'<html lang="{lang}">{text}') for n, (host, lang, text) in enumerate(pages)]
+    found = identify_languages(spark.createDataFrame(rows, SCHEMA), model).orderBy("page_id").collect()
+    expected = list(_plain_posteriors(model, pages))
+    assert [row.lang for row in found] == [model.languages[posterior.argmax()] for posterior in expected]
+    assert [row.confidence for row in found] == pytest.approx([posterior.max() for posterior in expected])
+
+
+def test_only_navigation_that_is_closed_is_left_out(spark):
+    expected = {
+        "<div><nav><a>Home</a></div><p>Der ganze Artikel</p>": "Home Der ganze Artikel",
+        "<nav/><p>Artikel</p><NAV id=x><a>Home</a></nav >Ende": "Artikel Ende",
+        "<nav>offen <navigator>auch</navigator> <nav>zu</nav> <script>x": "offen auch",
+    }
+    pages = spark.createDataFrame([(html,) for html in expected], "html string")
+    texts = pages.select("html", web_pages.visible_text(F.col("html"))).collect()
+    assert {html: " ".join(text.split()) for html, text in texts} == expected
+
+
 def test_addresses_are_split_into_host_domain_and_suffix(spark):
     expected = {
         "HTTP://a.B.example.co.uk.:8080/p?q=@x": ("a.b.example.co.uk", "example.co.uk", "uk"),
@@ -70,9 +126,10 @@ def test_addresses_are_split_into_host_domain_and_suffix(spark):
 
 
 def test_unclosed_markup_is_read_in_linear_time(spark, model):
-    pages = [(n, None, broken * 200_000) for n, broken in enumerate(["<!--", "<script ", "<a ", "<html ", "<meta "])]
+    unclosed = ["<!--", "<script ", "<a ", "<html ", "<meta ", "<nav>", "<nav ", "<nav></nav "]
+    pages = [(n, None, broken * 200_000) for n, broken in enumerate(unclosed)]
     found = identify_languages(spark.createDataFrame(pages, SCHEMA), model).collect()
-    assert [row.text_lang for row in found] == [None] * 5
+    assert [row.text_lang for row in found] == [None] * len(unclosed)
 
 
 def test_without_labels_every_page_is_undetermined_and_no_pages_give_no_rows(spark, model):

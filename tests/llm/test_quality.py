@@ -17,15 +17,28 @@ def _is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
+def _plain_score(forest, row):
+    margin, n_inner = forest.bias, forest.features.shape[1]
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < n_inner:
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        margin += leaves[node - n_inner]
+    return 1 / (1 + np.exp(-margin))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return queries.quality_model(spark, sample_dir())
 
 
-def test_held_out_labels_are_predicted(spark):
+def test_held_out_labels_are_predicted(spark, model):
     scored = {row.doc_id: row for row in queries.quality_scores(spark, sample_dir()).collect()}
     assert len(scored) == len(sample_rows("documents"))
     assert all((row.held_out, row.predicted) == (_is_held_out(row.doc_id), row.score >= 0.7) for row in scored.values())
+    for doc in sample_rows("documents"):
+        (statistics,) = text_statistics([doc["text"].encode()])
+        assert scored[doc["doc_id"]].score == pytest.approx(_plain_score(model, statistics))
     labels = [label for label in sample_rows("labels") if _is_held_out(label["doc_id"])]
     for quality in (0, 1):
         right = [scored[label["doc_id"]].predicted == quality for label in labels if label["quality"] == quality]
@@ -44,15 +57,34 @@ def test_the_trees_learn_an_interaction_and_the_flat_walk_equals_a_plain_one():
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
     forest = fit_forest(rows[:2000], labels[:2000], BoostingOptions(n_trees=30, feature_share=1))
     assert np.mean((forest.probabilities(rows[2000:]) > 0.5) == labels[2000:]) > 0.96
-
-    def leaf(row, tree, node=0):
-        if node >= forest.features.shape[1]:
-            return forest.leaves[tree, node - forest.features.shape[1]]
-        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
-        return leaf(row, tree, 2 * node + (2 if goes_right else 1))
-
-    margins = np.array([forest.bias + sum(leaf(row, tree) for tree in range(30)) for row in rows[:50]])
-    np.testing.assert_allclose(forest.probabilities(rows[:50]), 1 / (1 + np.exp(-margins)))
+    np.testing.assert_allclose(forest.probabilities(rows[:50]), [_plain_score(forest, row) for row in rows[:50]])
+
+
+def test_each_split_is_the_best_of_all_and_each_leaf_a_newton_step():
+    random, options = np.random.default_rng(1), BoostingOptions(n_trees=4, depth=3, feature_share=1)
+    rows = random.integers(0, 9, (200, 3)).astype(float)
+    labels = (rows[:, 0] * rows[:, 1] + random.normal(0, 8, 200) > 15).astype(float)
+    forest = fit_forest(rows, labels, options)
+    margins = np.full(len(rows), forest.bias)
+    for tree in range(options.n_trees):
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curves = chances - labels, chances * (1 - chances)
+
+        def fit(*parts):
+            return sum(slopes[part].sum() ** 2 / (curves[part].sum() + 1) for part in parts)
+
+        def split(part, feature, threshold):
+            return part & (rows[:, feature] <= threshold), part & (rows[:, feature] > threshold)
+
+        parts = [np.full(len(rows), True)]
+        for node in range(7):
+            ways = (split(parts[node], feature, value) for feature in range(3) for value in range(9))
+            best = max(fit(parts[node]), 0, *(fit(*way) for way in ways if min(map(sum, way)) >= 3))
+            parts += split(parts[node], forest.features[tree, node], forest.thresholds[tree, node])
+            assert fit(*parts[-2:]) == pytest.approx(best)
+        for part, leaf in zip(parts[7:], forest.leaves[tree], strict=True):
+            assert leaf == pytest.approx(-0.15 * slopes[part].sum() / (curves[part].sum() + 1))
+            margins[part] += leaf
 
 
 def test_statistics_describe_the_whole_text():

@@ -1,6 +1,7 @@
 """Every key, token and password in this file is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -73,6 +74,36 @@ def test_the_models_follow_the_labels_that_they_are_given(spark):
     assert looks_ordinary < nothing == 0 < looks_random
 
 
+def _plain_bits(text, samples):
+    """The log-likelihood of a text under the Markov model of the samples, with 68 symbols."""
+    seen, bits = [f"^^{sample}"[place : place + 3] for sample in samples for place in range(len(sample))], 0
+    for place in range(len(text)):
+        trigram, chance = f"^^{text}"[place : place + 3], 1 / 68
+        for skipped in (2, 1, 0):
+            following = [other[2] for other in seen if other[skipped:2] == trigram[skipped:2]]
+            chance = (following.count(trigram[2]) + 40 * chance) / (len(following) + 40)
+        bits += math.log2(0.85 * chance + 0.15 / 68)
+    return bits
+
+
+def test_the_likelihood_ratio_equals_a_plain_computation(spark):
+    keys, names = [UNMARKED_KEY, HEX, HEX, "a+b/c"], ["getUserName", "set_user-name2", "a"]
+    samples = [(text, text in keys) for text in keys + names]
+    model = fit_secret_model(spark.createDataFrame(samples, "text string, is_random boolean"))
+    texts = ["userName", UNMARKED_KEY[5:], "0123get+", "Q"]
+    expected = [_plain_bits(text, keys) - _plain_bits(text, names) for text in texts]
+    assert model.evidence(texts) == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_query_reports_planted_keys_that_no_pattern_matches(spark, tmp_path):
+    draw, docs = random.Random(2), [(doc["doc_id"], doc["text"]) for doc in sample_rows("documents")[:300]]
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=32)) for _ in range(20)]
+    planted = [(-n, f"Use {key} to log in.") for n, key in enumerate(keys, 1)]
+    documents(spark, docs + planted).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).where("n_random > 0")
+    assert_same_rows(found.select("doc_id", "spans"), [(doc_id, "random:4:36") for doc_id, _ in planted])
+
+
 def test_an_empty_table_trains_a_neutral_model_and_has_no_secrets(spark):
     empty = documents(spark, [])
     model = fit_secret_model(labelled_strings(empty))
