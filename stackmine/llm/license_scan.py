@@ -10,6 +10,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,6 +24,8 @@ from stackmine.llm.batches import Kernel, add_columns, clean_text, utf8
 _SPACE = ord(" ")
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _FOLD = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in range(256)).lower()
+# The digits that scanners take letters for.
+_LOOK_ALIKES = {"b": "8", "g": "6", "i": "1", "l": "1", "o": "0", "s": "5"}
 
 
 @dataclass(frozen=True)
@@ -30,12 +33,15 @@ class Notice:
     """A wording that stands for the license ``label``, with up to ``max_errors`` characters changed, added or lost.
 
     ``guard`` is a pattern that the text's words, each followed by a space, must match exactly where the notice begins.
+    ``short_name`` is a word of the wording that one changed letter would turn into the name of something else. It
+    has to be there, though digits may stand for the letters that they resemble.
     """
 
     label: str
     wording: str
     max_errors: int = 0
     guard: str = ""
+    short_name: str = ""
 
 
 # The names of licenses, which count wherever their words stand together.
@@ -49,9 +55,8 @@ WORDINGS = (
     Notice("apache", "Licensed under the Apache License", 3),
     Notice("apache", "Apache License, Version 2.0", 2),
     Notice("boost", "Boost Software License", 2),
-    Notice("bsd", "under the BSD License", 1),
-    Notice("bsd", "BSD 2-Clause License", 2),
-    Notice("bsd", "BSD 3-Clause License", 2),
+    Notice("bsd", "BSD 2-Clause License", 2, short_name="BSD"),
+    Notice("bsd", "BSD 3-Clause License", 2, short_name="BSD"),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
     Notice("cc-by", "Licensed under CC BY 4.0", 2),
     Notice("cc-by", "Creative Commons Attribution", 3),
@@ -70,16 +75,18 @@ WORDINGS = (
     Notice("gfdl", "GNU Free Documentation License", 3),
     Notice("gpl", "General Public License", 2),
     Notice("gpl", "GNU General Public License", 3),
-    Notice("isc", "under the ISC License", 1),
     Notice("lgpl", "GNU Lesser General Public License", 3),
+    Notice("lgpl", "GNU Library General Public License", 3),
     # One edit turns this short name into ordinary words, such as "it license", "omit license" or its plural.
     Notice("mit", "MIT License", 1, guard="mit (?!licenses )"),
-    Notice("mit", "under the MIT License", 1),
-    Notice("mit", "Released under the MIT License", 2),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy", 5),
     Notice("mpl", "Mozilla Public License", 2),
-    Notice("mpl", "Released under the MPL License", 2),
     Notice("unlicense", "free and unencumbered software released into the public domain", 5),
+    *(
+        Notice(name.lower(), f"{lead} {name} License", max_errors, short_name=name)
+        for name in ("AGPL", "BSD", "EPL", "GPL", "ISC", "LGPL", "MIT", "MPL")
+        for lead, max_errors in (("under the", 1), ("Released under the", 2))
+    ),
 )
 
 
@@ -102,6 +109,17 @@ def _words(codes: np.ndarray, stays: np.ndarray) -> str:
     return codes[stays].tobytes().decode().rstrip(" ")
 
 
+def _short_name_pattern(wording: str, name: str) -> str:
+    """The name as a word of its own, or run together with its neighbours in the wording."""
+    if not name:
+        return ""
+    before, found, after = f" {wording} ".partition(f" {name.lower()} ")
+    if not found:
+        raise ValueError(f"{name} is not a word of '{wording}'")
+    letters = "".join(f"[{regex.escape(letter)}{_LOOK_ALIKES.get(letter, '')}]" for letter in name.lower())
+    return f" (?:{before.rpartition(' ')[2]})?{letters}(?:{after.partition(' ')[0]})? "
+
+
 class NoticeFinder:
     """The seed automaton and the verifying patterns of a list of notices."""
 
@@ -115,8 +133,9 @@ class NoticeFinder:
             cuts = [len(wording) * seed // (notice.max_errors + 1) for seed in range(notice.max_errors + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 seeds[wording[start:end]].append((number, end))
-            fuzzy = f" (?=[^ ])(?={notice.guard})(?:{regex.escape(wording)}){{e<={notice.max_errors}}}(?<=[^ ]) "
-            self._patterns.append(regex.compile(fuzzy, regex.BESTMATCH))
+            fuzzy = regex.compile(f"(?:{regex.escape(wording)}){{e<={notice.max_errors}}}", regex.BESTMATCH)
+            conditions = notice.guard, _short_name_pattern(wording, notice.short_name)
+            self._patterns.append((fuzzy, *map(regex.compile, conditions)))
         if not seeds:
             raise ValueError("there must be a notice to look for")
         self._seeds = ahocorasick.Automaton()
@@ -124,14 +143,28 @@ class NoticeFinder:
             self._seeds.add_word(seed, uses)
         self._seeds.make_automaton()
 
+    def _matches(self, padded: str, number: int, start: int) -> Iterator[_Hit]:
+        """The runs of whole words that match a notice at about ``start``. ``padded`` has a space at both ends."""
+        (fuzzy, guard, short_name), slack = self._patterns[number], self._notices[number].max_errors
+        stop = start + len(self._wordings[number]) + 1
+
+        def spaces_near(place: int) -> list[int]:
+            return [near for near in range(max(place - slack, 0), place + slack + 1) if padded.startswith(" ", near)]
+
+        for before, after in product(spaces_near(start), spaces_near(stop)):
+            # Each character by which an end is off takes an edit.
+            is_close = before < after and abs(before - start) + abs(after - stop) <= slack
+            if is_close and guard.match(padded, before + 1) and short_name.search(padded, before, after + 1):
+                if match := fuzzy.fullmatch(padded, before + 1, after):
+                    yield _Hit(before, after - 1, sum(match.fuzzy_counts), number)
+
     def _verified(self, words: str) -> Iterator[_Hit]:
-        """Matches of whole words. The patterns include the spaces around them, which are not part of a hit."""
+        """The best match around each seed."""
         padded = f" {words} "
         candidates = {(number, last + 1 - end) for last, uses in self._seeds.iter(words) for number, end in uses}
-        for number, start in candidates:
-            slack, length = self._notices[number].max_errors, len(self._wordings[number])
-            if match := self._patterns[number].search(padded, max(start - slack, 0), start + length + slack + 2):
-                yield _Hit(match.start(), match.end() - 2, sum(match.fuzzy_counts), number)
+        for candidate in candidates:
+            if best := min(self._matches(padded, *candidate), key=lambda hit: hit.errors, default=None):
+                yield best
 
     def _closest(self, hits: set[_Hit]) -> list[_Hit]:
         """Every hit of an exact notice, and of overlapping others the one that agrees in the most characters."""

@@ -1,6 +1,7 @@
 """The misspelled notices in this file are corrupted on purpose."""
 
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +12,7 @@ from stackmine.llm.license_scan import NAMES, WORDINGS, Notice, NoticeFinder, sc
 from tests.compare import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCS, documents, sample_rows
 
+FINDER, TOLERANT_FINDER = NoticeFinder(NAMES + WORDINGS), NoticeFinder(WORDINGS)
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 PLANTED = [
     "MIT License",
@@ -100,9 +102,44 @@ def test_the_seeds_lose_nothing_that_a_search_of_all_word_runs_finds(edits):
     assert [hit[5] for hit in hits] == ([fewest] if fewest <= 2 else [])
 
 
+def test_no_edit_turns_one_name_into_another():
+    expected = {f"Released under the {name} License": [name.lower()] for name in ("GPL", "LGPL", "AGPL", "EPL", "MPL")}
+    expected |= {"certified under the ISO license": [], "Released under the ZPL License": []}
+    expected |= {"Relesed under theLGPL License": ["lgpl"], "under the 8SD License": ["bsd"]}
+    assert {text: [hit[0] for hit in FINDER.scan(text.encode())[1]] for text in expected} == expected
+
+
+def _closest_notice(words):
+    """The label and the errors of the best of all wordings, over all runs of words."""
+    found = []
+    for number, notice in enumerate(WORDINGS):
+        wording, name = " ".join(re.findall("[a-z0-9]+", notice.wording.lower())), notice.short_name.lower()
+        for start, stop in combinations(range(len(words) + 1), 2):
+            run = " ".join(words[start:stop])
+            has_name = not name or re.search(rf"\b(the)?{name}(license|\d)?\b", run)
+            if has_name and abs(len(run) - len(wording)) <= notice.max_errors and re.match(notice.guard, f"{run} "):
+                if (errors := _edit_distance(run, wording)) <= notice.max_errors:
+                    found.append((len(wording) - 3 * errors, -number, notice.label, errors))
+    return [max(found)[2:]] if found else []
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(
+    st.sampled_from(WORDINGS),
+    st.lists(st.tuples(st.integers(0, 40), st.integers(0, 1), st.sampled_from(["", " ", *"acdglm"])), max_size=3),
+)
+def test_of_competing_notices_the_one_wins_that_a_search_of_all_finds(notice, edits):
+    text = notice.wording.lower()
+    for place, removed, added in edits:
+        text = text[:place] + added + text[place + removed :]
+    words = re.findall("[a-z0-9]+", text)
+    _, hits = TOLERANT_FINDER.scan(text.encode())
+    assert [(hit[0], hit[5]) for hit in hits] == _closest_notice(words)
+
+
 def test_an_empty_table_stays_empty_and_useless_notices_are_refused(spark):
     empty = documents(spark, [])
     assert scan_licenses(empty).collect() == []
-    for notices in ([], [Notice("any", "a", 1)]):
+    for notices in ([], [Notice("any", "a", 1)], [Notice("any", "some words", short_name="word")]):
         with pytest.raises(ValueError):
             scan_licenses(empty, notices)
