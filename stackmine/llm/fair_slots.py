@@ -1,37 +1,36 @@
 """Serve blocks earliest deadline first, in stretches of slots that tasks work out side by side.
 
-A stretch depends on those before it only through the blocks that still wait when it begins, of
-which each lane has one at most. Three steps therefore give the same slots as a single queue:
+A stretch depends on those before it only through the blocks that still wait when it begins, and a
+block is never delayed by a less urgent one. Three steps therefore give the same slots as a single queue:
 
 1. Each stretch is tried with only the blocks that it releases. Those that are due within it will be
    served in it. Those that do not fit even now will not, as further blocks can only delay them.
-2. One task walks over the blocks that are not due within their stretch. A block that already waits
-   can use any slot, so a stretch's spare slots go to the most urgent of those that wait or fit.
+2. The other blocks are *open*, and are cut into *bands* by urgency. A block that waits can use any
+   spare slot, so a band only has to know how many more urgent blocks each stretch brings.
 3. Each stretch orders the blocks that it is now known to serve.
 """
 
 import heapq
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackmine.llm.batches import group_starts, whole_groups
-from stackmine.sources.scratch import materialize
+from stackmine.operators.joins import skew_join, union_all
+from stackmine.sources.scratch import materialize, task_count
 
 _URGENCY = [("deadline", "ascending"), ("lane", "ascending")]
 _BLOCK = ["lane", "turn", "release", "deadline"]
+_PLACED = ", ".join(f"{name} bigint" for name in [*_BLOCK, "stretch"])
+# A task is given the blocks of about so many stretches at most.
+_STRETCHES_PER_TASK = 3
 
 
-def serve(blocks: pa.Table, length: int) -> pa.Table:
-    """The blocks of one ``stretch`` of ``length`` slots, the most urgent first, each with its ``slot``."""
-    blocks, slot = blocks.sort_by(_URGENCY), blocks["stretch"][0].as_py() * length
-    releases = np.maximum(blocks["release"].to_numpy(), slot)
-    arrivals, slots, waiting = np.argsort(releases), np.empty(len(blocks), np.int64), []
+def _queue(releases: np.ndarray) -> np.ndarray:
+    """The slot of each block, for blocks that are listed with the most urgent first."""
+    arrivals, slots, waiting, slot = np.argsort(releases), np.empty(len(releases), np.int64), [], 0
     for block, release in zip(arrivals.tolist(), releases[arrivals].tolist()):
         while waiting and slot < release:
             slots[heapq.heappop(waiting)] = slot
@@ -39,53 +38,87 @@ def serve(blocks: pa.Table, length: int) -> pa.Table:
         slot = release
         heapq.heappush(waiting, block)
     slots[sorted(waiting)] = slot + np.arange(len(waiting))
-    return blocks.append_column("slot", pa.array(slots))
+    return slots
+
+
+def serve(blocks: pa.Table, length: int) -> pa.Table:
+    """The blocks of one ``stretch`` of ``length`` slots, the most urgent first, each with its ``slot``."""
+    blocks, first_slot = blocks.sort_by(_URGENCY), blocks["stretch"][0].as_py() * length
+    return blocks.append_column("slot", pa.array(_queue(np.maximum(blocks["release"].to_numpy(), first_slot))))
 
 
 def try_alone(blocks: pa.Table, length: int) -> pa.Table:
-    """Add whether a block ``fits`` its stretch, whether that ``is_open``, and the ``room`` that the others leave."""
-    served, stop = serve(blocks, length), (blocks["stretch"][0].as_py() + 1) * length
-    is_open = served["deadline"].to_numpy() > stop
-    # Every stretch needs an open block to carry its room.
-    is_open[-1] = True
-    room = np.full(len(served), length - np.count_nonzero(~is_open))
-    kept = {name: served[name] for name in blocks.column_names}
-    return pa.table(kept | {"fits": served["slot"].to_numpy() < stop, "is_open": is_open, "room": room})
-
-
-def hand_over(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Move open blocks, which come sorted by the ``stretch`` that releases them, to the one that serves them."""
-
-    def moved(blocks: pa.RecordBatch, stretches: np.ndarray | int) -> pa.RecordBatch:
-        return blocks.select(_BLOCK).append_column("stretch", pa.array(np.full(len(blocks), stretches, np.int64)))
-
-    waiting, following = None, 0
-    for batch in whole_groups(batches, ["stretch"]):
-        for start, stop in pairwise([*group_starts(batch, ["stretch"]), len(batch)]):
-            own, stretch, room = batch[start:stop], batch["stretch"][start].as_py(), batch["room"][start].as_py()
-            waiting = own[:0] if waiting is None else waiting
-            # Stretches that release nothing have all their slots to spare.
-            n_early = min(len(waiting), (stretch - following) * length)
-            yield moved(waiting[:n_early], following + np.arange(n_early) // length)
-            rivals = pa.concat_batches([waiting[n_early:], own.filter(own["fits"])]).sort_by(_URGENCY)
-            yield moved(rivals[:room], stretch)
-            waiting = pa.concat_batches([rivals[room:], own.filter(pc.invert(own["fits"]))]).sort_by(_URGENCY)
-            following = stretch + 1
-    if waiting is not None:
-        yield moved(waiting, following + np.arange(len(waiting)) // length)
-
-
-def assign_slots(blocks: DataFrame, length: int) -> DataFrame:
+    """Move the blocks that do not fit their ``stretch`` to the next, and add whether a block ``is_open``."""
+    served, stretch = serve(blocks, length), blocks["stretch"][0].as_py()
+    stop = (stretch + 1) * length
+    moved = served.select(_BLOCK).append_column("stretch", pa.array(stretch + (served["slot"].to_numpy() >= stop)))
+    return moved.append_column("is_open", pa.array(served["deadline"].to_numpy() > stop))
+
+
+def hand_over(band: pa.Table, ledger: pa.Table, length: int) -> pa.Table:
+    """Move the blocks of a band from the first ``stretch`` that can serve them to the one that does.
+
+    For each stretch that brings any block, ``ledger`` counts in ``n_ahead`` those that go before the band.
+    """
+    band, ledger = band.sort_by(_URGENCY), ledger.sort_by("stretch")
+    stretches, n_ahead = ledger["stretch"].to_numpy(), ledger["n_ahead"].to_numpy()
+    n_taken = np.cumsum(n_ahead)
+    # The band queues for the slots that the others leave, numbered through. So many of them lie before each stretch.
+    n_spare = np.maximum.accumulate(stretches * length - (n_taken - n_ahead))
+    spare_slots = _queue(n_spare[np.searchsorted(stretches, band["stretch"].to_numpy())])
+    serving = (spare_slots + n_taken[np.searchsorted(n_spare, spare_slots, side="right") - 1]) // length
+    return band.select(_BLOCK).append_column("stretch", pa.array(serving))
+
+
+def _tried(blocks: DataFrame, length: int, n_lanes: int) -> DataFrame:
+    """``try_alone`` for all stretches.
+
+    Each lane can add a block to a stretch's own. A crowded stretch is therefore thinned out in parts
+    first, as a block that does not fit beside some of its rivals cannot fit beside all.
+    """
+    n_tasks, most = task_count(blocks.sparkSession), _STRETCHES_PER_TASK * length
+    own_stretch, turned_away = F.expr(f"release div {length}"), []
+
+    def in_parts(rivals: DataFrame) -> DataFrame:
+        parts = rivals.repartition(n_tasks, "stretch", "part").groupBy("stretch", "part")
+        return materialize(parts.applyInArrow(lambda own: try_alone(own, length), f"{_PLACED}, is_open boolean"))
+
+    blocks, n_rivals = blocks.select(*_BLOCK, own_stretch.alias("stretch")), length + n_lanes
+    while n_rivals > most:
+        crowds = blocks.groupBy("stretch").agg(F.ceil(F.count("*") / most).alias("n_parts"))
+        part = F.pmod(F.xxhash64("lane", "turn", F.lit(n_rivals)), "n_parts")
+        tried = in_parts(skew_join(blocks, materialize(crowds), "stretch").withColumn("part", part))
+        turned_away.append(tried.where(F.col("stretch") > own_stretch))
+        blocks, n_rivals = tried.where(F.col("stretch") == own_stretch), length * ceil(n_rivals / most)
+    return union_all([in_parts(blocks.withColumn("part", F.lit(0))), *turned_away])
+
+
+def _handed_over(tried: DataFrame, length: int) -> DataFrame:
+    """``hand_over`` for all open blocks, in bands of about ``length``."""
+    open_blocks, n_tasks = tried.where("is_open"), task_count(tried.sparkSession)
+    n_bands = max(1, ceil(open_blocks.count() / length))
+    bands = open_blocks.repartitionByRange(n_bands, "deadline", "lane").withColumn("band", F.spark_partition_id())
+    bands = materialize(bands)
+
+    # The blocks that are due within their stretch count as a band before all others.
+    arrivals = bands.select("stretch", "band").union(tried.where("NOT is_open").select("stretch", F.lit(-1)))
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))
+    counts = arrivals.groupBy("stretch", "band").count()
+    cells = counts.union(counts.select("stretch").distinct().select("stretch", every_band, F.lit(0)))
+    before = Window.partitionBy("stretch").orderBy("band").rangeBetween(Window.unboundedPreceding, -1)
+    ledger = cells.withColumn("n_ahead", F.zeroifnull(F.sum("count").over(before))).where(F.col("count") == 0)
+    bands, ledger = (side.repartition(n_tasks, "band").groupBy("band") for side in (bands, materialize(ledger)))
+    return bands.cogroup(ledger).applyInArrow(lambda band, own: hand_over(band, own, length), _PLACED)
+
+
+def assign_slots(blocks: DataFrame, length: int, n_lanes: int) -> DataFrame:
     """``(lane, turn, slot)`` for blocks ``(lane, turn, release, deadline)`` whose deadlines can all be met.
 
-    Ties go to the first lane. A task holds the blocks of ``length`` slots, and one more for each lane.
+    Ties go to the first lane. However many lanes there are, a task holds the blocks of a few stretches
+    of ``length`` slots, and at most a number for each other stretch.
     """
-    columns = [*_BLOCK, "stretch"]
-    schema = ", ".join(f"{name} bigint" for name in columns)
-    released = blocks.select(*_BLOCK, F.expr(f"release div {length}").alias("stretch")).groupBy("stretch")
-    marks = "fits boolean, is_open boolean, room bigint"
-    tried = materialize(released.applyInArrow(lambda own: try_alone(own, length), f"{schema}, {marks}"))
-    open_blocks = tried.where("is_open").repartition(1).sortWithinPartitions("stretch")
-    moved = open_blocks.mapInArrow(lambda batches: filter(len, hand_over(batches, length)), schema)
-    settled = tried.where("NOT is_open").select(columns).unionByName(moved).groupBy("stretch")
-    return settled.applyInArrow(lambda own: serve(own, length), f"{schema}, slot bigint").select("lane", "turn", "slot")
+    tried = _tried(blocks, length, n_lanes)
+    settled = tried.where("NOT is_open").drop("is_open").unionByName(_handed_over(tried, length))
+    stretches = settled.repartition(task_count(blocks.sparkSession), "stretch").groupBy("stretch")
+    served = stretches.applyInArrow(lambda own: serve(own, length), f"{_PLACED}, slot bigint")
+    return served.select("lane", "turn", "slot")

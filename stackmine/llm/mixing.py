@@ -30,8 +30,7 @@ MAX_BROADCAST_ROWS = 100_000
 _BUCKETS_PER_TASK = 16
 _DRAWS = 1 << 40
 _LAST_LANE = (1 << 63) - 1
-_SLOTS_PER_LANE = 16
-_SLOTS_PER_STRETCH = 1 << 18
+_MIN_STRETCH_SLOTS, _MAX_STRETCH_SLOTS = 1 << 8, 1 << 18
 _TURNS_PER_ROW = 1 << 12
 _WIDE = "decimal(38, 0)"
 
@@ -186,8 +185,8 @@ class _Layout:
         self.n_turns, n_blocks, n_periods = extent.first()
         if n_blocks * period >= 1e38 or n_periods * period * self.block_size >= 1 << 63:
             raise ValueError("the weights are too far apart to number the places of this corpus")
-        length = min(max(self.n_turns // self.n_tasks, _SLOTS_PER_LANE * (n_named + 1)), _SLOTS_PER_STRETCH)
-        self.turns = materialize(assign_slots(self._blocks(lanes), length))
+        length = min(max(self.n_turns // self.n_tasks, _MIN_STRETCH_SLOTS), _MAX_STRETCH_SLOTS)
+        self.turns = materialize(assign_slots(self._blocks(lanes), length, n_named + 1))
         self.end = self.with_slot(lanes, F.col("n_blocks") * self.block_size).agg(F.min("slot")).first()[0]
 
     def _blocks(self, lanes: DataFrame) -> DataFrame:
