@@ -7,6 +7,7 @@ passes can be listed from the blocks' scores. Close vectors pass a common filter
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,12 +22,22 @@ _FILTERS_PER_VECTOR = 128
 # A code in which a wanted pair meets more rarely than this is too fine for their angle.
 _MIN_HIT_RATE = 0.02
 _TRIAL_PAIRS = 4000
+# The distances from an axis at which the number of codes is measured, and by what factor that number may grow.
+_RADII = 0.9 ** np.arange(1, 17)
+_MAX_GROWTH = 8
 
+# ``ProductCodes.rotation``, or a cache of it.
+Rotation = Callable[[int, int], np.ndarray]
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
+
+def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(vectors.dtype).tiny)
 
 
+def _codes_needed(hit_rate: float, miss_rate: float) -> int:
+    return math.ceil(math.log(miss_rate) / math.log(1 - min(max(hit_rate, 1 / _TRIAL_PAIRS), 0.9)))
+
+
 def list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every choice of one codeword per block whose scores add up to ``threshold`` or more.
 
@@ -72,45 +83,95 @@ class ProductCodes:
         while True:
             n_blocks = max(2, math.ceil(math.log(n_filters, _MAX_CODEWORDS)))
             shape = n_blocks, math.ceil(n_filters ** (1 / n_blocks)), math.ceil(_MIN_DIMENSIONS / n_blocks)
-            codewords = _unit(random.standard_normal(shape, np.float32)).transpose(0, 2, 1) / math.sqrt(n_blocks)
+            codewords = unit(random.standard_normal(shape, np.float32)).transpose(0, 2, 1) / math.sqrt(n_blocks)
             codes, hit_rate = cls(codewords.copy(), 0.0, 1, seed)._calibrated(min_cosine, random)
             if hit_rate >= _MIN_HIT_RATE:
-                return replace(codes, n_codes=math.ceil(math.log(miss_rate) / math.log(1 - min(hit_rate, 0.9))))
+                return replace(codes, n_codes=_codes_needed(hit_rate, miss_rate))
             n_filters //= 2
 
     def _calibrated(self, cosine: float, random: np.random.Generator) -> tuple["ProductCodes", float]:
         """These codes with the threshold that gives lists of the wanted size, and how often a pair then collides."""
-        first, noise = random.standard_normal((2, _TRIAL_PAIRS, self.dimensions), np.float32)
-        scores, partner_scores = self._scores(first), self._scores(cosine * first + math.sqrt(1 - cosine**2) * noise)
+        scores, partner_scores = self.trial_scores(cosine, random)
         threshold, wanted = float(scores.max(axis=2).sum(axis=1).mean()), _LIST_SIZE * _TRIAL_PAIRS
         while len(excess := list_decode(scores, threshold)[2]) < wanted:
             threshold -= 0.02
-        threshold += float(np.sort(excess)[-wanted])
-        own, partners = (set(zip(*list_decode(side, threshold)[:2], strict=True)) for side in (scores, partner_scores))
-        return replace(self, threshold=threshold), len({row for row, _ in own & partners}) / _TRIAL_PAIRS
+        codes = replace(self, threshold=threshold + float(np.sort(excess)[-wanted]))
+        return codes, codes.hit_rate(scores, partner_scores)
+
+    def trial_scores(self, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of both sides of random pairs at about this cosine."""
+        first, noise = random.standard_normal((2, _TRIAL_PAIRS, self.dimensions), np.float32)
+        return self._scores(first), self._scores(cosine * first + math.sqrt(1 - cosine**2) * noise)
+
+    def hit_rate(self, *sides: np.ndarray) -> float:
+        """The share of the pairs of ``trial_scores`` that pass a common filter."""
+        own, partners = (set(zip(*list_decode(side, self.threshold)[:2], strict=True)) for side in sides)
+        return len({row for row, _ in own & partners}) / _TRIAL_PAIRS
 
     @property
     def dimensions(self) -> int:
         return self.codewords.shape[0] * self.codewords.shape[1]
 
     def _scores(self, rotated: np.ndarray) -> np.ndarray:
-        blocks = _unit(rotated).reshape(len(rotated), *self.codewords.shape[:2]).transpose(1, 0, 2)
+        blocks = unit(rotated).reshape(len(rotated), *self.codewords.shape[:2]).transpose(1, 0, 2)
         return (blocks @ self.codewords).transpose(1, 0, 2)
 
-    def rotations(self, n_dimensions: int) -> list[np.ndarray]:
-        """For each code a random orthogonal map into its coordinates, which is a projection for longer vectors."""
-        maps = []
-        for code in range(self.n_codes):
-            drawn = np.random.default_rng([self.seed, code]).standard_normal((n_dimensions, self.dimensions))
-            left, _, right = np.linalg.svd(drawn, full_matrices=False)
-            maps.append((left @ right).astype(np.float32))
-        return maps
-
-    def passed_filters(self, vectors: np.ndarray, rotations: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The row and the filter's number for every filter, of any code, that one of ``vectors`` passes."""
-        vectors, rows, filters = _unit(vectors).astype(np.float32), [], []
-        for code, rotation in enumerate(rotations):
-            passing, numbers, _ = list_decode(self._scores(vectors @ rotation), self.threshold)
-            rows.append(passing)
-            filters.append(numbers * self.n_codes + code)
-        return np.concatenate(rows), np.concatenate(filters)
+    def rotation(self, n_dimensions: int, code: int) -> np.ndarray:
+        """A random orthogonal map into the coordinates of a code, which is a projection for longer vectors."""
+        drawn = np.random.default_rng([self.seed, code]).standard_normal((n_dimensions, self.dimensions))
+        left, _, right = np.linalg.svd(drawn, full_matrices=False)
+        return (left @ right).astype(np.float32)
+
+    def passed_filters(
+        self, vectors: np.ndarray, rotation: Rotation, n_codes: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the filter's number for every filter that one of ``vectors`` passes, in its first ``n_codes``."""
+        n_codes = np.full(len(vectors), self.n_codes) if n_codes is None else n_codes
+        vectors, found = unit(vectors).astype(np.float32), [np.empty((2, 0), np.int64)]
+        for code in range(n_codes.max(initial=0)):
+            rows = np.flatnonzero(n_codes > code)
+            scores = self._scores(vectors[rows] @ rotation(vectors.shape[1], code))
+            passing, numbers, _ = list_decode(scores, self.threshold)
+            found.append(np.stack([rows[passing], numbers * _MAX_GROWTH * self.n_codes + code]))
+        return tuple(np.concatenate(found, axis=1))
+
+
+@dataclass(frozen=True)
+class CentredCodes:
+    """Filters for vectors that share a direction, their *axis*, and so would all pass the same few filters.
+
+    What is decoded is a vector's part across the axis, which has some length ``r``. If two vectors are
+    an angle ``t`` apart, these parts are at most ``asin(sin t / r)`` apart, for the ``r`` of either.
+    The wider angle takes more codes: ``n_codes`` holds their number for each of the ``_RADII`` that is
+    within reach. Vectors that lie still nearer the axis also meet each other in the ``plain`` codes.
+    """
+
+    plain: ProductCodes
+    angle: float
+    n_codes: np.ndarray
+
+    @classmethod
+    def over(cls, plain: ProductCodes, min_cosine: float, miss_rate: float) -> "CentredCodes":
+        angle, random, n_codes = math.acos(min_cosine), np.random.default_rng([plain.seed, 0, 1]), []
+        for radius in _RADII[_RADII > math.sin(angle)]:
+            cosine = math.sqrt(1 - (math.sin(angle) / radius) ** 2)
+            needed = _codes_needed(plain.hit_rate(*plain.trial_scores(cosine, random)), miss_rate)
+            if needed > _MAX_GROWTH * plain.n_codes:
+                break
+            n_codes.append(needed)
+        return cls(plain, angle, np.maximum.accumulate(np.array(n_codes, int)))
+
+    def passed_filters(
+        self, vectors: np.ndarray, axes: np.ndarray, rotation: Rotation
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As for ``ProductCodes``, given each vector's axis."""
+        if not len(self.n_codes):
+            return self.plain.passed_filters(vectors, rotation)
+        vectors, axes, last = unit(vectors), unit(axes), len(self.n_codes) - 1
+        across = vectors - (vectors * axes).sum(axis=1, keepdims=True) * axes
+        radii = np.linalg.norm(across, axis=1)
+        steps = np.searchsorted(-_RADII, -radii)
+        may_reach_out = radii >= math.sin(math.asin(_RADII[last]) - self.angle)
+        rows, filters = self.plain.passed_filters(across, rotation, self.n_codes[steps.clip(max=last)] * may_reach_out)
+        near_rows, near_filters = self.plain.passed_filters(vectors, rotation, self.plain.n_codes * (steps > last))
+        return np.append(rows, near_rows), np.append(filters, ~near_filters)

@@ -4,6 +4,9 @@ Identical vectors are merged first. Each distinct one is list-decoded to the sph
 that it passes, and vectors are compared, in double precision, only where they share a filter. The
 vectors of a filter make a *bucket*. A large bucket is cut into parts, and each pair of parts is a
 *tile* of bounded size that any task can take. Tiles return counts and a few links, never their pairs.
+
+Vectors of one label and length make a *space*. Where they share a direction, as those of most
+embedding models do, it is taken out before they are decoded. They are always compared as they are.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted
 from stackmine.llm.batches import group_starts, slices, whole_groups
-from stackmine.llm.cap_filters import ProductCodes
+from stackmine.llm.cap_filters import CentredCodes, ProductCodes
 from stackmine.llm.linkage import name_groups
 from stackmine.operators.joins import salted_join, skew_join
 from stackmine.sources.scratch import materialize, task_count
@@ -26,6 +29,10 @@ from stackmine.sources.scratch import materialize, task_count
 PART_SIZE = 512
 
 _TILE = ("bucket", "space", "low_part", "high_part")
+# Fewer vectors than this cannot crowd a filter, and neither can those with a lower mean cosine.
+_MIN_CENTRED_VECTORS = 100
+_MIN_CENTRED_COSINE = 0.05
+_MAX_CACHED_ROTATIONS = 2048
 
 
 def _has_direction(vector: Column) -> Column:
@@ -39,19 +46,45 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _postings(nodes: DataFrame, codes: ProductCodes) -> DataFrame:
+def _axes(nodes: DataFrame) -> DataFrame:
+    """``(space, n_vectors, axis)``: the mean direction of each space, or null if its vectors hardly share one."""
+    value = F.col("value").cast("double")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, each: total + each.cast("double") * each))
+    values = nodes.withColumn("norm", norm).select("space", "norm", F.posexplode("vector").alias("place", "value"))
+    means = values.groupBy("space", "place").agg(
+        F.count("*").alias("n_vectors"), F.avg(F.zeroifnull(F.try_divide(value, "norm"))).alias("mean")
+    )
+    n_vectors, mean_cosine = F.max("n_vectors"), F.sum(F.pow("mean", 2))
+    is_shared = (n_vectors >= _MIN_CENTRED_VECTORS) & (mean_cosine >= _MIN_CENTRED_COSINE)
+    axis = F.when(is_shared, collect_sorted("place", "mean")["mean"])
+    return means.groupBy("space").agg(n_vectors.alias("n_vectors"), axis.alias("axis"))
+
+
+def _postings(nodes: DataFrame, min_cosine: float, miss_rate: float) -> DataFrame:
     """``(bucket, node)`` for every filter that a vector passes."""
+    axes = materialize(_axes(nodes))
+    largest_space, n_axes = axes.agg(F.zeroifnull(F.max("n_vectors")), F.count("axis")).first()
+    codes = ProductCodes.tuned(largest_space, min_cosine, miss_rate)
+    centred = CentredCodes.over(codes, min_cosine, miss_rate) if n_axes else None
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotations = lru_cache(maxsize=4)(codes.rotations)
+        rotation = lru_cache(maxsize=_MAX_CACHED_ROTATIONS)(codes.rotation)
         for batch in (whole[part] for whole in batches for part in slices(whole["vector"], 1 << 16)):
             lengths = pc.list_value_length(batch["vector"])
-            for length in pc.unique(lengths).to_pylist():
-                alike = batch.filter(pc.equal(lengths, length))
-                rows, filters = codes.passed_filters(_matrix(alike["vector"]), rotations(length))
+            kinds = pc.if_else(batch["axis"].is_valid(), pc.negate(lengths), lengths)
+            for alike in (batch.filter(pc.equal(kinds, kind)) for kind in pc.unique(kinds)):
+                if alike["axis"].null_count:
+                    rows, filters = codes.passed_filters(_matrix(alike["vector"]), rotation)
+                else:
+                    rows, filters = centred.passed_filters(_matrix(alike["vector"]), _matrix(alike["axis"]), rotation)
                 yield alike.select(["node", "space"]).take(rows).append_column("filter", pa.array(filters))
 
-    passed = nodes.select("node", "space", "vector").mapInArrow(decode, "node bigint, space bigint, filter bigint")
+    vectors = nodes.select("node", "space", "vector")
+    if n_axes:
+        vectors = salted_join(vectors, axes.drop("n_vectors").dropna(), "space", "left")
+    else:
+        vectors = vectors.withColumn("axis", F.lit(None).cast("array<double>"))
+    passed = vectors.mapInArrow(decode, "node bigint, space bigint, filter bigint")
     return passed.select(F.xxhash64("space", "filter").alias("bucket"), "node")
 
 
@@ -190,8 +223,7 @@ def find_near_vectors(
     spread = merged.repartition(task_count(rows.sparkSession), "digest")
     nodes = materialize(spread.withColumn("node", F.monotonically_increasing_id()))
 
-    largest_space = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    postings = materialize(_postings(nodes, ProductCodes.tuned(largest_space, min_cosine, miss_rate)))
+    postings = materialize(_postings(nodes, min_cosine, miss_rate))
     links = materialize(_links(_tiles(nodes, postings, part_size), min_cosine))
 
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))

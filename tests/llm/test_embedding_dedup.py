@@ -1,10 +1,11 @@
+from functools import cache
 from itertools import product
 
 import numpy as np
 import pytest
 
-from stackmine.llm import queries
-from stackmine.llm.cap_filters import ProductCodes, list_decode
+from stackmine.llm import embedding_dedup, queries
+from stackmine.llm.cap_filters import CentredCodes, ProductCodes, list_decode
 from stackmine.llm.embedding_dedup import find_near_vectors
 from tests.compare import assert_same_rows
 from tests.llm.corpus import sample_dir, sample_rows, smallest_reachable, with_clashes
@@ -74,17 +75,55 @@ def test_list_decoding_finds_exactly_the_filters_that_are_exceeded():
 @pytest.mark.parametrize(("n_vectors", "n_dimensions", "cosine"), [(999, 8, 0.98), (10**9, 64, 0.98), (500, 300, 0.9)])
 def test_pairs_at_the_limit_share_a_filter_whatever_the_size_of_the_code(n_vectors, n_dimensions, cosine):
     random, codes = np.random.default_rng(2), ProductCodes.tuned(n_vectors, cosine, miss_rate=1e-5)
-    vectors, rotations = random.standard_normal((1000, n_dimensions)), codes.rotations(n_dimensions)
+    vectors, rotations = random.standard_normal((1000, n_dimensions)), cache(codes.rotation)
     own, partners = (codes.passed_filters(side, rotations) for side in (vectors, _at_cosine(vectors, cosine, random)))
     assert len({row for row, _ in set(zip(*own)) & set(zip(*partners))}) >= 999
 
 
 def test_unrelated_vectors_rarely_share_a_filter():
     codes = ProductCodes.tuned(5000, 0.98, miss_rate=1e-5)
-    _, filters = codes.passed_filters(np.random.default_rng(3).standard_normal((5000, 64)), codes.rotations(64))
+    _, filters = codes.passed_filters(np.random.default_rng(3).standard_normal((5000, 64)), codes.rotation)
     assert len(filters) - len(set(filters)) < 1000
 
 
+def _around(axis, n_vectors, mean_cosine, random):
+    noise = random.standard_normal((n_vectors, len(axis))) / np.sqrt(len(axis))
+    return np.sqrt(mean_cosine) * axis / np.linalg.norm(axis) + np.sqrt(1 - mean_cosine) * noise
+
+
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.8])
+def test_the_pairs_in_buckets_grow_linearly_where_vectors_share_a_direction(mean_cosine):
+    random, axis = np.random.default_rng(4), np.arange(64.0)
+    for n_vectors in (1000, 10_000):
+        codes = CentredCodes.over(ProductCodes.tuned(n_vectors, 0.98, 1e-5), 0.98, 1e-5)
+        vectors = _around(axis, n_vectors, mean_cosine, random)
+        _, sizes = np.unique(codes.passed_filters(vectors, axis[None], codes.plain.rotation)[1], return_counts=True)
+        assert (sizes * (sizes - 1) // 2).sum() < 3 * n_vectors
+
+
+def test_pairs_at_the_limit_share_a_filter_at_any_distance_from_the_axis():
+    random, axes = np.random.default_rng(6), np.ones((2000, 64))
+    codes = CentredCodes.over(ProductCodes.tuned(20_000, 0.98, 1e-5), 0.98, 1e-5)
+    vectors = _at_cosine(axes, np.cos(np.linspace(0, np.pi, len(axes)))[:, None], random)
+    sides, rotation = (vectors, _at_cosine(vectors, 0.98, random)), cache(codes.plain.rotation)
+    own, partners = (codes.passed_filters(side, axes, rotation) for side in sides)
+    assert len({row for row, _ in set(zip(*own)) & set(zip(*partners))}) >= 1999
+
+
+def test_labels_with_a_shared_direction_get_all_their_links_from_few_comparisons(spark, monkeypatch):
+    random, rows = np.random.default_rng(7), []
+    for label, mean_cosine in enumerate([0, 0.5, 0.8]):
+        axis = random.standard_normal(64)
+        lone = _around(axis, 500, mean_cosine, random)
+        for vector in [*lone, *_at_cosine(lone[:100], 0.9801, random), *_around(axis, 10, 0.98, random)]:
+            rows.append((len(rows), vector.tolist(), label))
+    tiles, verify = [], embedding_dedup._links
+    monkeypatch.setattr(embedding_dedup, "_links", lambda rows, cosine: tiles.append(rows) or verify(rows, cosine))
+    assert_same_rows(find_near_vectors(spark.createDataFrame(rows, SCHEMA)), _expected(rows))
+    sizes = np.array(tiles[0].groupBy("bucket").count().toArrow()["count"])
+    assert (sizes * (sizes - 1) // 2).sum() < 4 * len(rows)
+
+
 def test_an_empty_table_has_no_links(spark):
     assert find_near_vectors(spark.createDataFrame([], SCHEMA), label_column=None).collect() == []
 
