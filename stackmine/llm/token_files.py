@@ -25,6 +25,10 @@ from stackmine.llm.token_ids import ids_column, ids_type
 from stackmine.llm.word_encoder import WordEncoder
 from stackmine.sources.folders import Folder
 
+# Beyond this, shards grow instead of their number. At 100 TB each holds a gigabyte of text.
+MAX_SHARDS = 100_000
+
+_BYTES_PER_ROW = 16
 _FRAMES = pa.schema(
     {
         "shard": pa.int32(),
@@ -80,7 +84,7 @@ def write_token_files(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    docs_per_shard: int = 10_000,
+    shard_bytes: int = 20 << 20,
     max_block_ids: int = MAX_BLOCK_IDS,
 ) -> None:
     """Tokenize every whole text, append ``end_id`` to each, and publish the store at ``path``.
@@ -92,7 +96,8 @@ def write_token_files(
 
     As in the library, the string of an added token, such as ``<|endoftext|>``, becomes that token.
     A frame is closed once it fills half a block, so only a very long text needs several. Smaller
-    blocks limit what damage can cost, but compress less and are slower per id.
+    blocks limit what damage can cost, but compress less and are slower per id. A shard holds about
+    ``shard_bytes`` of text on average, or more where that would take over ``MAX_SHARDS``.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
     # A worker keeps a broadcast value from one task to the next, so the words that its encoder knows are kept too.
@@ -115,7 +120,8 @@ def write_token_files(
     def write(draft: str) -> None:
         rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), clean_text(text_column).alias("text"))
         n_cores = spark.sparkContext.defaultParallelism
-        n_shards = n_cores * max(1, math.ceil(rows.count() / docs_per_shard / n_cores))
+        n_bytes = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
+        n_shards = min(n_cores * math.ceil(n_bytes / shard_bytes / n_cores), MAX_SHARDS)
         ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
         coded = ordered.mapInArrow(frames, from_arrow_schema(_FRAMES))
         coded.write.options(**_PARQUET_OPTIONS).parquet(f"{draft}/frames")
@@ -147,7 +153,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
             columns = [pa.array(frame["doc_ids"], pa.int64()), starts, lengths, ids_column(ids, lengths, packed)]
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "token_ids"])
 
-    # This has one short row per file, which is less than Spark holds in order to list the files.
-    shards = F.broadcast(spark.read.schema(_SHARDS).parquet(f"{path}/shards").drop("n_ids"))
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").drop("n_ids")
+    shards = F.broadcast(shards) if shards.count() <= MAX_SHARDS else shards
     schema = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids_type(packed)}"
     return _read_frames(spark, path).join(shards, "shard").mapInArrow(documents, schema)

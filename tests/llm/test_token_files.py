@@ -99,7 +99,7 @@ def test_a_tokenizer_whose_words_depend_on_their_neighbours_is_refused():
 
 def test_odd_documents_come_back_in_order_across_frames_and_shards(spark, library, tmp_path):
     rows, store = [*ODD_DOCS, *((900 - n, prose(n, 40 * n)) for n in range(40))], str(tmp_path / "store")
-    token_files.write_token_files(documents(spark, rows), store, TOKENIZER, docs_per_shard=15, max_block_ids=100_000)
+    token_files.write_token_files(documents(spark, rows), store, TOKENIZER, shard_bytes=1 << 18, max_block_ids=100_000)
     expected = list(_stored(library, rows))
     assert_same_rows(token_files.read_token_files(spark, store), expected)
 
