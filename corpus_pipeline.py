@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus tables. All but the last return the columns of ``docs``.
+In every stage, further columns pass through whatever their names and values, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py --tables /data/corpus --output /data/run1
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackmine.llm import bpe, exact_dedup, mixing, quality, queries, simhash
-from stackmine.llm.batches import clean_text
+from stackmine.llm.batches import clean_text, spare_name
 from stackmine.llm.token_ids import tokenizer_file
 from stackmine.session import build_session
 from stackmine.sources.folders import Folder, job_folder
@@ -22,30 +23,51 @@ from stackmine.sources.scratch import LoopTable, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    """Drop the documents that the classifier rejects. It learns from the labelled documents in ``sf_dir``.
+
+    A text of any length is scored whole, and a null one as the empty text. A score right at the limit is
+    kept. Repeated rows all stay or all go.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, keep the one with the smallest id."""
+    """Of documents with equal texts, keep the one with the smallest id.
+
+    Texts of any length are compared whole, and a null one equals the empty one. A null id stays only if
+    there is no other. Of rows that tie or are repeated, exactly one stays.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints are linked, keep the one with the smallest id."""
+    """Of documents whose fingerprints are linked, keep the one with the smallest id.
+
+    A fingerprint covers the whole text. Null, empty and blank texts share one. A null id stays only if
+    there is no other, a hash of the text breaks ties, and of repeated rows exactly one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources at flattened weights, and drop the surplus of the dominant ones."""
+    """Interleave the sources at flattened weights, and drop the surplus of the dominant ones.
+
+    Null is a source like any other, and texts play no part. Each row counts, even with a null or repeated
+    id. Of sources that are due together, the one whose name sorts first goes first.
+    """
     return mixing.mix_sources(docs, mixing.flattened_mixture(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its packed ``token_ids``, with ``n_tokens`` and whether they decode to the text again."""
-    encoded = bpe.encode(docs, tokenizer_file(queries.RANK_FILE), packed=True, with_decoded=True)
-    round_trips = F.col("decoded") == clean_text("text").cast("binary")
-    return encoded.withColumn("round_trips", round_trips).drop("text", "decoded")
+    """Replace each text by its packed ``token_ids``, with ``n_tokens`` and whether it ``round_trips``.
+
+    These three replace any columns of their names. Every row stays. A null or empty text has no ids, and a
+    very long one is encoded in pieces, with the same result.
+    """
+    decoded = spare_name(docs, "decoded")
+    rank_file = tokenizer_file(queries.RANK_FILE)
+    encoded = bpe.encode(docs, rank_file, packed=True, with_decoded=True, decoded_column=decoded)
+    return encoded.withColumn("round_trips", F.col(decoded) == clean_text("text").cast("binary")).drop("text", decoded)
 
 
 STAGES = [

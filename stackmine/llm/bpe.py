@@ -57,11 +57,12 @@ def encode(
     text_column: str = "text",
     packed: bool = False,
     with_decoded: bool = False,
+    decoded_column: str = "decoded",
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for every whole text. A null or empty text has no ids.
 
     ``packed`` gives the ids as little-endian 32-bit integers instead of an array. ``with_decoded``
-    also decodes them again into the bytes ``decoded``, in the same pass, to check the round trip.
+    also decodes them again into bytes in ``decoded_column``, in the same pass, to check the round trip.
     Long texts are encoded in pieces, with the same result. Rows are independent, so repeats stay.
     """
     rank_lines = Path(rank_file).read_bytes()
@@ -79,7 +80,7 @@ def encode(
 
         return kernel
 
-    schema = f"token_ids {ids_type(packed)}, n_tokens bigint" + (", decoded binary" if with_decoded else "")
+    schema = f"token_ids {ids_type(packed)}, n_tokens bigint" + (f", `{decoded_column}` binary" if with_decoded else "")
     return add_columns(docs, clean_text(text_column), make_kernel, schema)
 
 

@@ -29,7 +29,7 @@ def find_copies(
 
     Of equal texts the smallest id is kept, and a null id only where there is no other. Null and
     empty texts are copies of each other. Repeated rows each count towards ``group_size`` and get the
-    same verdict. The texts are read once and never shuffled.
+    same verdict. Texts of any length are compared whole. They are read once and never shuffled.
     """
     hashes = materialize(docs.select(F.col(id_column).alias("id"), text_digest(text_column).alias("digest")))
     key = F.xxhash64("digest")

@@ -82,7 +82,7 @@ def find_near_copies(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id that links lead to. It is null only if the whole group has null ids. Null and
     empty texts have the fingerprint zero and link like any other. Repeated rows get equal results.
-    The search is exact: ``max_cell_size`` only decides how its work is divided.
+    A text of any length is read whole. The search is exact: ``max_cell_size`` only decides how its work is divided.
     """
     return _components(docs, F.col(id_column), text_column, shingle_words, max_distance, max_cell_size).select(
         F.col("id").alias(id_column),

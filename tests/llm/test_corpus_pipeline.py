@@ -1,9 +1,13 @@
+import re
+from itertools import compress
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from stackmine.llm import queries
+from stackmine.llm.text_statistics import text_statistics
 from stackmine.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_DOCS, sample_dir, sample_rows, with_clashes
@@ -37,15 +41,39 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path):
     assert not dropped[4] and tables[-1].where("NOT round_trips OR n_tokens * 4 != length(token_ids)").isEmpty()
 
 
+def _firsts(rows, key):
+    """Of the rows with one key, that with the smallest id."""
+    by_falling_id = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0), reverse=True)
+    return {key(row[1] or ""): row for row in by_falling_id}.values()
+
+
+def _survivors(spark, name, rows):
+    """The rows that a stage has to keep. No two of the odd texts have close fingerprints that are not equal."""
+    if name == "quality_filter":
+        statistics = text_statistics([(row[1] or "").encode() for row in rows])
+        return list(compress(rows, queries.quality_model(spark, sample_dir()).probabilities(statistics) >= 0.7))
+    if name == "exact_dedup":
+        return _firsts(rows, lambda text: re.sub(r"[ \t-\r]+", " ", text))
+    if name == "simhash_near_dedup":
+        return _firsts(rows, lambda text: tuple(text.encode().lower().split()))
+    return rows
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows(spark, name, stage):
-    rows = [(doc_id, text, None, [None, "a"][place % 2], None) for place, (doc_id, text) in enumerate(ODD_DOCS)]
+    """Each row has a source of its own, but for the repeated one, so that the mixture has no surplus."""
+    good = next(label["doc_id"] for label in sample_rows("labels") if label["quality"])
+    texts = [*ODD_DOCS, (None, sample_rows("documents")[good]["text"]), (51, "BUY!! NOW!! " * 99)]
+    rows = [(*row, None, str(texts.index(row)) if row[1] is not None else None, None) for row in texts]
     docs = with_clashes(spark.createDataFrame(rows, queries.read_table(spark, sample_dir(), "documents").schema))
-    result = materialize(stage(spark, docs, sample_dir()))
+    result, expected = materialize(stage(spark, docs, sample_dir())), list(_survivors(spark, name, rows))
+    assert expected and (len(expected) < len(rows)) == name.endswith(("filter", "dedup"))
     if stage is corpus_pipeline.tokenize:
-        assert result.where("round_trips").count() == len(rows)
+        replaced = "text", "token_ids", "n_tokens", "round_trips"
+        assert_same_rows(result.where("round_trips").drop(*replaced), docs.drop(*replaced))
     else:
-        assert result.columns == docs.columns and {row[:5] for row in result.collect()} <= set(rows)
+        assert result.columns == docs.columns
+        assert_same_rows(result, [(*row, *["mine"] * (len(docs.columns) - len(row))) for row in expected])
 
 
 def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
