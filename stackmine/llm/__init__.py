@@ -1,4 +1,4 @@
-"""Prepare a text corpus for training language models: filter, deduplicate, scan, mix and tokenize it.
+"""Prepare a text corpus for training language models: filter, deduplicate, scan, audit, mix, tokenize, archive.
 
 Nothing else in the library imports this package. Its operators share these rules:
 

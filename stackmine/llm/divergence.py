@@ -16,23 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stackmine.llm.batches import clean_text
-from stackmine.llm.vocabulary import MAX_BROADCAST_BYTES, SHARD_TERMS, Vocabulary
+from stackmine.llm.vocabulary import BAND_TERMS, MAX_BROADCAST_BYTES, SHARD_TERMS, Vocabulary, added_up
 from stackmine.operators.joins import skew_join, top_per_key, union_all
 from stackmine.sources.scratch import materialize, task_count
 
 SCALE = 1_000_000_000
 PANEL_SOURCES = 64
-BAND_TERMS = 4096
 
 _GROUP = ["lang", "source"]
 _TILE = ["lang", "band", "low_panel", "high_panel"]
 _PAIRS = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
 
 
-def _share(count: Column, total: str, smoothing: int) -> Column:
-    """The share of a term that occurs ``count`` times among ``total``. It is 1 where there are no terms at all."""
+def _share(count: Column, smoothing: int) -> Column:
+    """The share of a term that occurs ``count`` times in the row's ``total``. It is 1 if there are no terms."""
     weight = (count + smoothing).cast("decimal(20, 0)") * SCALE
-    all_weights = F.nullif(F.col(total) + smoothing * F.col("n_terms"), F.lit(0))
+    all_weights = F.nullif(F.col("total") + smoothing * F.col("n_terms"), F.lit(0))
     return 1 + F.zeroifnull(F.call_function("div", weight, all_weights))
 
 
@@ -47,10 +46,10 @@ def _compare_tile(members: pa.Table, used: pa.Table) -> pa.Table:
     by half where the other uses them too.
     """
     floors, panels = members["floor"].to_numpy(), members["panel"].to_numpy()
-    cells = used["column"].to_numpy(), pc.index_in(used["source"], members["source"].combine_chunks()).to_numpy()
-    width = members["width"][0].as_py()
+    users = pc.index_in(used["source"], members["source"].combine_chunks()).take(pc.list_parent_indices(used["places"]))
+    cells, width = (pc.list_flatten(used["places"]).to_numpy(), users.to_numpy()), members["width"][0].as_py()
     shares, is_used = np.tile(floors, (width, 1)), np.zeros((width, len(members)), bool)
-    shares[cells], is_used[cells] = used["share"].to_numpy(), True
+    shares[cells], is_used[cells] = pc.list_flatten(used["shares"]).to_numpy(), True
 
     unused = _gap(floors[:, None], floors)
     doubled = np.zeros_like(unused)
@@ -77,22 +76,26 @@ def _pair_divergences(groups: DataFrame, shares: DataFrame) -> DataFrame:
     bands = F.explode(F.sequence(F.lit(0), F.expr(f"greatest(n_terms - 1, 0) div {BAND_TERMS}")))
     width = F.least(F.col("n_terms") - band * BAND_TERMS, F.lit(BAND_TERMS)).alias("width")
     members = _in_tiles(groups.withColumn("band", bands)).select(*_TILE, "source", "panel", "floor", width)
-    used = _in_tiles(shares.withColumn("band", F.expr(f"ordinal div {BAND_TERMS}")))
-    used = used.select(*_TILE, "source", (F.col("ordinal") % BAND_TERMS).alias("column"), "share")
+    used = _in_tiles(shares).select(*_TILE, "source", "places", "shares")
     members, used = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (members, used))
     parts = members.cogroup(used).applyInArrow(_compare_tile, from_arrow_schema(_PAIRS))
     pairs = parts.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
     return pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")))
 
 
-def _telling_terms(shares: DataFrame, overall: DataFrame, terms: DataFrame, smoothing: int, count: int) -> DataFrame:
-    own, usual = F.col("share"), F.col("usual")
-    compared = skew_join(shares, overall, ["lang", "ordinal"])
-    compared = compared.withColumn("usual", _share(F.col("lang_count"), "lang_total", smoothing))
-    excess = compared.where(own > usual).select(*_GROUP, "ordinal", own, usual)
-    excess = excess.withColumn("value", F.call_function("div", (own - usual) * (own - usual), own + usual))
-    # Ordinals sort like their terms, so only the winners need their spelling.
-    best = top_per_key(excess, _GROUP, [F.desc("value"), "ordinal"], count)
+def _telling_terms(shares: DataFrame, overall: DataFrame, terms: DataFrame, count: int) -> DataFrame:
+    """Each band names its best terms, and those compete. A language uses all its terms, so its shares have no gaps."""
+
+    def excess(place: Column, own: Column) -> Column:
+        usual = F.get("usual_shares", place)
+        value = F.call_function("div", (own - usual) * (own - usual), own + usual)
+        ordinal = F.col("band") * BAND_TERMS + place
+        return F.when(own > usual, F.struct((-value).alias("negated"), ordinal.alias("ordinal")))
+
+    # Ordinals sort like their terms, so they break the ties, and only the winners need their spelling.
+    in_band = F.slice(F.sort_array(F.array_compact(F.zip_with("places", "shares", excess))), 1, count)
+    candidates = skew_join(shares, overall, ["lang", "band"]).select(*_GROUP, F.inline_outer(in_band)).dropna()
+    best = top_per_key(candidates, _GROUP, ["negated", "ordinal"], count).withColumn("value", -F.col("negated"))
     return skew_join(best, terms, ["lang", "ordinal"]).withColumnsRenamed({"term": "item", "rank_no": "rank"})
 
 
@@ -125,19 +128,22 @@ def audit_sources(
     vocabulary = Vocabulary.fit(corpus, min_docs, shard_terms)
     counts = materialize(vocabulary.recount(corpus, max_broadcast_bytes))
 
-    occurring = corpus.select(*_GROUP, F.lit(0)).union(counts.select(*_GROUP, "count")).toDF(*_GROUP, "count")
-    totals = occurring.groupBy(*_GROUP).agg(F.sum("count").alias("total"))
+    in_band = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    occurring = corpus.select(*_GROUP, F.lit(0)).union(counts.select(*_GROUP, in_band)).toDF(*_GROUP, "count")
+    totals = materialize(occurring.groupBy(*_GROUP).agg(F.sum("count").alias("total")))
     n_panels = F.ceil(F.count("*") / PANEL_SOURCES).alias("n_panels")
-    languages = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), n_panels)
-    groups = skew_join(totals, languages.join(vocabulary.sizes(), "lang", "left").fillna(0, "n_terms"), "lang")
-    placed = {"panel": F.pmod(F.xxhash64("source"), "n_panels"), "floor": _share(F.lit(0), "total", smoothing)}
-    groups = materialize(groups.withColumns(placed))
-
-    shares = skew_join(counts, groups, _GROUP).withColumn("share", _share(F.col("count"), "total", smoothing))
-    overall = counts.groupBy("lang", "ordinal").agg(F.sum("count").alias("lang_count"))
+    languages = totals.groupBy("lang").agg(F.sum("total").alias("total"), n_panels)
+    languages = languages.join(vocabulary.sizes(), "lang", "left").fillna(0, "n_terms")
+    placed = {"panel": F.pmod(F.xxhash64("source"), "n_panels"), "floor": _share(F.lit(0), smoothing)}
+    groups = skew_join(totals, languages.drop("total"), "lang").withColumns(placed)
+
+    of_counts = F.transform("counts", lambda count: _share(count, smoothing))
+    shares = materialize(skew_join(counts, groups, _GROUP).withColumn("shares", of_counts).drop("counts"))
+    overall = skew_join(added_up(counts.withColumn("source", F.lit(""))), languages, "lang")
+    overall = overall.select("lang", "band", of_counts.alias("usual_shares"))
     parts = {
         "pair": _pair_divergences(groups, shares),
-        "term": _telling_terms(shares, overall, vocabulary.terms, smoothing, n_top_terms),
+        "term": _telling_terms(shares, overall, vocabulary.terms, n_top_terms),
     }
     columns = [*_GROUP, "part", "item", "value", "rank"]
     return union_all(rows.withColumn("part", F.lit(part)).select(columns) for part, rows in parts.items())

@@ -4,6 +4,9 @@ A *term* is a run of ASCII letters and characters beyond ASCII, with ``A-Z`` in
 table ``(lang, source, text)`` of valid strings. The sorted terms of a language are cut into *shards*,
 and one task builds the transducer of each. One more transducer per language, over the first terms of
 its shards, tells which shard a word belongs to.
+
+Counts travel in *bands* of consecutive ordinals: a row lists the ``places`` within its band of the terms
+that one source uses, and their ``counts``.
 """
 
 import string
@@ -24,15 +27,14 @@ from stackmine.operators.joins import rank_rows
 from stackmine.sources.scratch import materialize, task_count
 
 SHARD_TERMS = 1 << 16
+BAND_TERMS = 1 << 12
 # A worker needs about three times as much memory for transducers as they take packed.
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SPACE = ord(" ")
 _TERM_BYTES = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
 _FOLD = bytes(byte if byte in _TERM_BYTES else _SPACE for byte in range(256)).lower()
-# Counts are added up over so much text before they leave Python.
-_SLICE_BYTES = 2 << 20
-_COUNTS = "lang string, source string, ordinal bigint, count bigint"
+_COUNTS = "lang string, source string, band bigint, places array<int>, counts array<bigint>"
 
 
 class Words(NamedTuple):
@@ -58,14 +60,14 @@ class Words(NamedTuple):
 
 def _in_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for part in slices(batch[column], _SLICE_BYTES):
+        for part in slices(batch[column]):
             yield batch[part], Words.of(batch[column][part])
 
 
 def _first_rows(docs: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """For each document, the first one with the same ``keys``."""
-    firsts = {}
-    return np.array([firsts.setdefault(key, row) for row, key in enumerate(zip(*(docs[key].to_pylist() for key in keys)))])
+    firsts, values = {}, zip(*(docs[key].to_pylist() for key in keys), strict=True)
+    return np.array([firsts.setdefault(own, row) for row, own in enumerate(values)])
 
 
 def _tally(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +77,29 @@ def _tally(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return *np.divmod(pairs, n_items), counts
 
 
+def _in_bands(docs: pa.RecordBatch, rows: np.ndarray, ordinals: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Pack counts that are sorted by the row of their source in ``docs``, and then by ordinal."""
+    bands, places = np.divmod(ordinals, BAND_TERMS)
+    starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(bands, prepend=-1))
+    lists = {"places": places.astype(np.int32), "counts": counts}
+    packed = {name: pa.ListArray.from_arrays(np.append(starts, len(rows)), values) for name, values in lists.items()}
+    groups = {name: docs[name].take(rows[starts]) for name in ("lang", "source")}
+    return pa.record_batch(groups | {"band": bands[starts]} | packed)
+
+
+def added_up(bands: DataFrame) -> DataFrame:
+    """One row for each source and band, from any number of rows with parts of its counts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(BAND_TERMS, np.int64)
+        for batch in batches:
+            np.add.at(totals, batch["places"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
+        places = np.flatnonzero(totals)
+        yield _in_bands(batch, np.zeros_like(places), batch["band"][0].as_py() * BAND_TERMS + places, totals[places])
+
+    return bands.groupBy("lang", "source", "band").applyInArrow(add, _COUNTS)
+
+
 def _count_words(corpus: DataFrame, keys: Sequence[str], once_per_document: bool) -> DataFrame:
     """``(*keys, term, count)`` for all words, common or not."""
 
@@ -171,8 +196,7 @@ class Vocabulary:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for docs, words in _in_slices(batches):
                 owners, ordinals = reader().ordinals_of(docs["lang"], words)
-                rows, ordinals, counts = _tally(_first_rows(docs, ["lang", "source"])[owners], ordinals)
-                yield _counted(docs.select(["lang", "source"]).take(rows), ordinals, counts)
+                yield _in_bands(docs, *_tally(_first_rows(docs, ["lang", "source"])[owners], ordinals))
 
         return corpus.mapInArrow(count, _COUNTS)
 
@@ -190,7 +214,9 @@ class Vocabulary:
             def number(rows: pa.RecordBatch) -> pa.RecordBatch:
                 words = Words.of(rows["term"])
                 ranks, is_term = counter.rank(np.zeros(len(rows), int), words.text, words.starts, words.stops)
-                return _counted(rows, shard["shard"] * shard_terms + ranks, rows["count"]).filter(is_term)
+                firsts, ordinals = _first_rows(rows, ["source"]), shard["shard"] * shard_terms + ranks
+                found = np.stack([firsts, ordinals, rows["count"].to_numpy()])[:, is_term]
+                return _in_bands(rows, *found[:, np.lexsort(found[::-1])])
 
             return number
 
@@ -199,15 +225,11 @@ class Vocabulary:
         return stream_past(self.shards, routed, ["lang", "shard"], open_shard, _COUNTS)
 
     def recount(self, corpus: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """``(lang, source, ordinal, count)`` for the terms that a source uses.
+        """``(lang, source, band, places, counts)`` for each band in which a source uses any term.
 
         Transducers that are measured at up to ``max_broadcast_bytes`` go to the texts, which stream
         through them where they are read. Otherwise each source's distinct words go to their shards.
         """
         n_bytes = self.shards.agg(F.sum(F.length("transducer") + F.octet_length("lang"))).first()[0] or 0
         counted = self._count_in_place(corpus) if n_bytes <= max_broadcast_bytes else self._count_at_shards(corpus)
-        return counted.groupBy("lang", "source", "ordinal").agg(F.sum("count").alias("count"))
-
-
-def _counted(groups: pa.RecordBatch, ordinals: np.ndarray, counts: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"lang": groups["lang"], "source": groups["source"], "ordinal": ordinals, "count": counts})
+        return added_up(counted)

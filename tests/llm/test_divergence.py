@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stackmine.llm import divergence, queries, sql, transducer
+from stackmine.llm import divergence, queries, sql, transducer, vocabulary
 from stackmine.llm.transducer import Transducers
 from tests.brute_force.data import grouped
 from tests.compare import assert_same_rows
@@ -81,7 +81,8 @@ def test_unsorted_terms_are_refused():
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
 def test_many_shards_and_tiles_give_the_plain_result(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(divergence, "PANEL_SOURCES", 3)
-    monkeypatch.setattr(divergence, "BAND_TERMS", 50)
+    for module in (divergence, vocabulary):
+        monkeypatch.setattr(module, "BAND_TERMS", 50)
     docs = with_clashes(spark.createDataFrame(_awkward_rows(), SCHEMA))
     found = divergence.audit_sources(docs, min_docs=3, shard_terms=7, max_broadcast_bytes=max_broadcast_bytes)
     assert_same_rows(found, _expected(_awkward_rows(), 3))
@@ -90,7 +91,7 @@ def test_many_shards_and_tiles_give_the_plain_result(spark, monkeypatch, max_bro
 def test_shares_are_exact_beyond_64_bits(spark):
     count, total = 9 * 10**12 + 1, 27 * 10**12 + 7
     row = spark.createDataFrame([(total, 1)], "total bigint, n_terms bigint")
-    assert row.select(divergence._share(F.lit(count), "total", 2)).first()[0] == 1 + 10**9 * (count + 2) // (total + 2)
+    assert row.select(divergence._share(F.lit(count), 2)).first()[0] == 1 + 10**9 * (count + 2) // (total + 2)
 
 
 def test_an_empty_table_has_no_sources(spark):
