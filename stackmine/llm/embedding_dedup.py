@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted
 from stackmine.llm.batches import group_starts, slices, whole_groups
+from stackmine.llm.bloom import repeat_filter
 from stackmine.llm.cap_filters import CentredCodes, ProductCodes
 from stackmine.llm.linkage import name_groups
 from stackmine.operators.joins import salted_join, skew_join
-from stackmine.sources.scratch import materialize, task_count
+from stackmine.sources.scratch import LoopTable, materialize, task_count
 
 PART_SIZE = 512
 
@@ -88,6 +89,13 @@ def _postings(nodes: DataFrame, min_cosine: float, miss_rate: float) -> DataFram
     return passed.select(F.xxhash64("space", "filter").alias("bucket"), "node")
 
 
+def _maybe_shared(postings: DataFrame) -> DataFrame:
+    """Most buckets hold a single vector. A Bloom filter drops most of those before anything is shuffled."""
+    table, bucket = LoopTable(), F.col("bucket")
+    postings = table.write(postings)
+    return table.write(postings.where(repeat_filter(postings, bucket)(bucket)))
+
+
 def _seats(postings: DataFrame) -> DataFrame:
     """``(node, home, turn, bucket)`` for the buckets that a vector shares, of which its ``home`` is the first.
 
@@ -223,7 +231,7 @@ def find_near_vectors(
     spread = merged.repartition(task_count(rows.sparkSession), "digest")
     nodes = materialize(spread.withColumn("node", F.monotonically_increasing_id()))
 
-    postings = materialize(_postings(nodes, min_cosine, miss_rate))
+    postings = _maybe_shared(_postings(nodes, min_cosine, miss_rate))
     links = materialize(_links(_tiles(nodes, postings, part_size), min_cosine))
 
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
