@@ -63,10 +63,10 @@ def _encode_page(page: dict, place: tuple[str, int]) -> bytes:
     def response_id(response: dict) -> str:
         return _record_id(*map(response.get, _PAGE), page["content"])
 
-    original = page["original"]
+    original, own_id = page["original"], response_id(page)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(response_id(page), place) if original or not page["content"] else response_id(page),
+        "WARC-Record-ID": _record_id(own_id, place) if original or not page["content"] else own_id,
         "WARC-Date": _date(page),
         "WARC-Target-URI": warc_format.target_uri(page["url"]),
         "WARC-Page-ID": page["page_id"],
@@ -110,8 +110,10 @@ def _deduplicated(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Take the payload from all pages but one of each ``content``, and give them that one as their ``original``."""
     n_bytes, content = F.length("payload").cast("long"), F.col("content")
     # Two payloads can be made to share their SHA-1, so it only serves as the checksum that the format asks for.
-    digests = {"content": F.when(n_bytes >= min_revisit_bytes, F.sha2("payload", 256)), "sha1": F.sha1("payload")}
-    pages = pages.withColumns({"payload_bytes": n_bytes} | {name: F.unhex(text) for name, text in digests.items()})
+    pages = pages.withColumns({"payload_bytes": n_bytes, "sha1": F.unhex(F.sha1("payload"))})
+    identity = F.when(n_bytes >= min_revisit_bytes, F.unhex(F.sha2("payload", 256)))
+    # As a generator, the digest is computed once however often a filter mentions it.
+    pages = pages.withColumn("content", F.explode_outer(F.array(identity)))
     facts = materialize(pages.drop("payload")).where(content.isNotNull())
     groups = facts.groupBy("content").agg(F.max(F.struct(*_PAGE)).alias("original"), F.count("*").alias("n_pages"))
     originals = materialize(groups.where(F.col("n_pages") > 1).drop("n_pages"))
