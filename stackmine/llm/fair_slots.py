@@ -102,7 +102,7 @@ def _handed_over(tried: DataFrame, length: int) -> DataFrame:
 
     # The blocks that are due within their stretch count as a band before all others.
     arrivals = bands.select("stretch", "band").union(tried.where("NOT is_open").select("stretch", F.lit(-1)))
-    every_band = F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands.agg(F.max("band")).first()[0] or 0)))
     counts = arrivals.groupBy("stretch", "band").count()
     cells = counts.union(counts.select("stretch").distinct().select("stretch", every_band, F.lit(0)))
     before = Window.partitionBy("stretch").orderBy("band").rangeBetween(Window.unboundedPreceding, -1)
