@@ -27,6 +27,8 @@ from stackmine.operators.joins import rank_rows
 from stackmine.sources.scratch import materialize, task_count
 
 SHARD_TERMS = 1 << 16
+# Every task gets the first term of each shard, so beyond this number the shards grow instead.
+MAX_FULL_SHARDS = 1 << 16
 BAND_TERMS = 1 << 12
 # A worker needs about three times as much memory for transducers as they take packed.
 MAX_BROADCAST_BYTES = 32 << 20
@@ -170,7 +172,8 @@ class Vocabulary:
             return pa.Table.from_pylist([{"lang": key[0].as_py(), "shard": key[1].as_py()} | built])
 
         common = _count_words(corpus, ["lang"], once_per_document=True).where(F.col("count") >= min_docs)
-        ranked = rank_rows(materialize(common.drop("count")), ["lang"], ["term"])
+        common = materialize(common.drop("count"))
+        ranked, shard_terms = rank_rows(common, ["lang"], ["term"]), max(shard_terms, common.count() // MAX_FULL_SHARDS)
         terms = materialize(ranked.select("lang", "term", (F.col("rank_no") - 1).alias("ordinal")))
         dealt = terms.withColumn("shard", F.expr(f"ordinal div {shard_terms}"))
         dealt = dealt.repartition(task_count(corpus.sparkSession), "lang", "shard").groupBy("lang", "shard")
@@ -182,7 +185,6 @@ class Vocabulary:
         return self.shards.groupBy("lang").agg(F.sum("n_terms").alias("n_terms"))
 
     def _fences(self) -> dict[str, list[bytes]]:
-        """One term for each ``shard_terms`` that there are."""
         fences = {}
         for lang, term in sorted(self.shards.where(F.col("shard") > 0).select("lang", "first_term").collect()):
             fences.setdefault(lang, []).append(bytes(term))
