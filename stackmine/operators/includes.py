@@ -21,7 +21,7 @@ from stackmine.functions.text import decode_utf8
 from stackmine.functions.urls import file_url, parent_of, resolve_path
 from stackmine.operators import crawl, depth_first, extraction
 from stackmine.operators.joins import best_per_key, skew_join
-from stackmine.operators.key_filters import key_filter
+from stackmine.operators.key_filters import likely_matches
 from stackmine.sources.scratch import materialize
 
 
@@ -39,8 +39,7 @@ def resolve_includes(files: DataFrame, contents: DataFrame) -> DataFrame:
     """``(file_id, seq, url, outcome, http_status, tokens)`` for each include, one level deep."""
     includes = files.select("file_id", F.inline(_includes(extraction.file_mentions(), "remote_path")))
     includes = materialize(includes.toDF("file_id", "seq", "url"))
-    urls = includes.select("url")
-    targets = urls.distinct().join(contents.where(key_filter(urls)(F.col("url"))), "url", "left")
+    targets = includes.select("url").distinct().join(likely_matches(contents, includes, "url"), "url", "left")
     tokens = or_empty(F.transform(requirements.mentions(F.col("body_text")), token_of))
     outcome = crawl.fetch_outcome("fetched")
     resolved = targets.select("url", outcome.alias("outcome"), "http_status", tokens.alias("tokens"))
@@ -119,8 +118,7 @@ def parse_fetched(fetch_log: DataFrame, visits: DataFrame) -> DataFrame:
     A filter of these URLs runs in the scan of the log, so hardly any other body is shuffled.
     """
     urls = _included_files(visits).select("url")
-    likely = fetch_log.where(key_filter(urls)(F.col("url")))
-    contents = crawl.current_contents(likely).join(urls.distinct(), "url")
+    contents = crawl.current_contents(likely_matches(fetch_log, urls, "url")).join(urls.distinct(), "url")
     parsed = contents.select("url", "http_status", requirements.mentions(F.col("body_text")).alias("mentions"))
     ordinals = F.transform("mentions", lambda mention, index: F.when(mention["kind"] == "req", index + 1))
     return parsed.withColumn("last_include", F.zeroifnull(F.array_max(ordinals)))

@@ -7,10 +7,13 @@ keys takes two bytes a key, however long the keys are, and so reaches much furth
 from collections.abc import Callable
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import collect_sorted
+from stackmine.operators.joins import skew_join, union_all
+from stackmine.sources.scratch import materialize
 
 MAX_FILTER_BYTES = 64 << 20
 
@@ -21,18 +24,21 @@ _WORDS_PER_PAGE = 4096
 _PAGE_BITS = 64 * _WORDS_PER_PAGE
 
 
-def key_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[Column], Column]:
+def _count_keys(keys: DataFrame) -> int:
+    return max(1, keys.toDF("key").agg(F.approx_count_distinct("key")).first()[0])
+
+
+def key_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES, n_keys: int = 0) -> Callable[[Column], Column]:
     """A test that is true of every value in the one column of ``keys``, and of about one in 200 others.
 
     The test is a built-in expression, so it runs in the scan of the table that it is applied to. Each
     key sets a few bits of one 64-bit word. Tasks build the words, and every task is sent all of them,
     in at most ``max_bytes``. With more keys than half that number, more of the other values pass: an
-    exact join always has to follow. ``keys`` is read twice, and a null key passes nothing. The test
-    evaluates its argument several times, so that should be a column or a cheap expression.
+    exact join always has to follow. The keys are counted unless ``n_keys`` is given, and a null key passes
+    nothing. The test evaluates its argument several times, so that should be a column or a cheap expression.
     """
     (field,) = keys.schema
-    keys = keys.toDF("key").dropna()
-    n_keys = max(1, keys.agg(F.approx_count_distinct("key")).first()[0])
+    keys, n_keys = keys.toDF("key").where(F.isnotnull("key")), n_keys or _count_keys(keys)
     n_pages = max(1, min(ceil(n_keys * _BITS_PER_KEY / _PAGE_BITS), 8 * max_bytes // _PAGE_BITS))
     n_probes = max(1, min(round(n_pages * _PAGE_BITS / n_keys / 2), _MAX_PROBES))
 
@@ -64,3 +70,29 @@ def key_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Callable[[
         return value.isNotNull() & (missing_bits == 0)
 
     return may_hold
+
+
+def _source_of(rows: DataFrame, on: str) -> Column:
+    """The file that a row lies in, or else its key. Spark skips the files that a condition on the first rules out."""
+    try:
+        return rows.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return F.col(on)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame, on: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The ``rows`` whose column ``on`` has a value that ``keys`` has there, and hardly any others.
+
+    No other column of ``rows`` is shuffled. Where the keys are too many for one filter, the files of
+    ``rows`` are dealt into lots. A join of the key column alone finds which keys each lot holds, and
+    each lot is then scanned with a filter of just those.
+    """
+    keys, key = keys.select(on), F.col(on)
+    n_keys = _count_keys(keys)
+    n_lots = ceil(n_keys * _BITS_PER_KEY / (8 * max_bytes))
+    if n_lots == 1:
+        return rows.where(key_filter(keys, max_bytes, n_keys)(key))
+    lot = F.pmod(F.hash(_source_of(rows, on)), F.lit(n_lots))
+    held = materialize(skew_join(rows.select(key, lot.alias("_lot")), keys.distinct(), on, "left_semi"))
+    filters = (key_filter(held.where(F.col("_lot") == number).select(key), max_bytes) for number in range(n_lots))
+    return union_all(materialize(rows.where((lot == number) & holds(key))) for number, holds in enumerate(filters))

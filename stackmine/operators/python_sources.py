@@ -13,7 +13,7 @@ from stackmine.functions.import_scan import scan_imports
 from stackmine.functions.python_syntax import python_syntax
 from stackmine.functions.urls import last_segment, without_trailing_slashes
 from stackmine.operators.joins import skew_join, top_per_key
-from stackmine.operators.key_filters import key_filter
+from stackmine.operators.key_filters import likely_matches
 
 FILE = ["project_id", "file_path"]
 
@@ -46,10 +46,9 @@ def parse_sources(files: DataFrame, with_calls: bool = False, recover: bool = Fa
 
 def files_of(projects: DataFrame, source_files: DataFrame) -> DataFrame:
     """The files of a few ``projects`` among many, and hardly any others. No text is shuffled to find them."""
-    ids = projects.select("project_id")
     # Ids mostly arrive in order, so their range lets the scan skip most files unread.
-    first, last = ids.agg(F.min("project_id"), F.max("project_id")).first()
-    return source_files.where(F.col("project_id").between(first, last) & key_filter(ids)(F.col("project_id")))
+    first, last = projects.agg(F.min("project_id"), F.max("project_id")).first()
+    return likely_matches(source_files.where(F.col("project_id").between(first, last)), projects, "project_id")
 
 
 def parse_projects(

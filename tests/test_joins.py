@@ -3,10 +3,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stackmine.operators import key_filters
 from stackmine.operators.joins import grid_shape, rank_rows, salted_join, skew_join, top_per_key
-from stackmine.operators.key_filters import key_filter
+from stackmine.operators.key_filters import key_filter, likely_matches
+from stackmine.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.plans import NO_BROADCASTS, rows_per_task, shuffled_rows
+from tests.plans import NO_BROADCASTS, executed_nodes, rows_per_task, shuffled_rows
 
 
 @pytest.fixture
@@ -107,6 +109,19 @@ def test_a_key_filter_passes_all_keys_and_few_others(spark, max_bytes, max_stray
     assert passed[True] == 100_000 and passed[False] < max_strays
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_keys_that_are_too_many_for_one_filter_are_matched_in_lots(spark, monkeypatch, is_stored):
+    """One filter of this size would pass a fifth of the other rows."""
+    rows = spark.range(200_000, numPartitions=40).selectExpr("id % 160000 AS key", "id % 2 = 0 AS is_wanted")
+    rows, keys, written = materialize(rows) if is_stored else rows, spark.range(0, 170_000, 2).toDF("key"), []
+    monkeypatch.setattr(key_filters, "materialize", lambda table: written.append(table) or materialize(table))
+    passed = dict(likely_matches(rows, keys, "key", max_bytes=1 << 15).groupBy("is_wanted").count().collect())
+    assert passed[True] == 100_000 and passed[False] < 4_000
+    if is_stored:
+        scans = [node for lot in written[1:] for node in executed_nodes(lot) if node.nodeName().startswith("Scan")]
+        assert sum(scan.metrics().apply("numOutputRows").value() for scan in scans) == 200_000
+
+
 def test_a_key_filter_compares_values_not_types_and_ignores_nulls(spark):
     values = spark.createDataFrame([(1,), (2,), (None,)], "value int")
     keys = spark.createDataFrame([(1,), (1,), (None,)], "key bigint")
