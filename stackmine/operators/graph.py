@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ EDGE = [*SRC, *DST]
 # The choices of rules that a request may make, and the edge flag that each one follows.
 RULE_FLAGS = {"deps": "by_resource", "assoc": "by_association"}
 
+# One task pairs up this many packages faster than Spark can count them and deal them out.
+MAX_UNSPLIT_PAIRS = 10_000
+
 _LIFT_TOLERANCE = 1e-9
 _TABLES = ("packages", "package_versions", "resource_links")
 
@@ -99,11 +103,20 @@ def is_self_edge() -> Column:
     return (F.col("src_system") == F.col("dst_system")) & (F.col("src_key") == F.col("dst_key"))
 
 
+def _has_busy_module(links: DataFrame) -> bool:
+    """Whether any module may give more pairs than one task should, going by its links before they are merged."""
+    n_needs, n_provides = (F.count_if(F.col("link_type") == link_type) for link_type in ("needs", "provides"))
+    bounds = links.groupBy("resource_name").agg((n_needs.cast("double") * n_provides).alias("n_pairs"))
+    return not bounds.where(F.col("n_pairs") > MAX_UNSPLIT_PAIRS).isEmpty()
+
+
 def _resource_pairs(graph: PackageGraph) -> DataFrame:
-    links = materialize(_typed_links(graph))
+    is_busy = _has_busy_module(graph.links)
+    links = materialize(_typed_links(graph)) if is_busy else _typed_links(graph)
     needs = _of_type(links, "needs").toDF(*SRC, "resource_name")
     provides = _of_type(links, "provides").toDF(*DST, "resource_name")
-    return salted_join(needs, provides, "resource_name", fans_out=True).where(~is_self_edge())
+    join = partial(salted_join, fans_out=True) if is_busy else skew_join
+    return join(needs, provides, "resource_name").where(~is_self_edge())
 
 
 def resource_edges(graph: PackageGraph) -> DataFrame:

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
-# The most rows that one jump may give a task for one root. A root that needs more is wide.
-MAX_ROWS_PER_ROOT = 10_000
-
 _JUMPS_PER_PASS = 7
 # Most walks end within this many passes. Only longer ones are worth a table of longer jumps.
 _PASSES_BEFORE_DOUBLING = 4
 # Scheduling a pass costs about as much as joining this many rows.
 _PASS_OVERHEAD_ROWS = 1_000_000
+_MIN_WIDE_ROWS = 10_000
 _MAX_OPEN_PASSES = 8
 
 logger = logging.getLogger(__name__)
@@ -55,31 +53,42 @@ def _unseen(walks: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     return walks.join(union_all(passes), ["root", "node", "is_wide"], "left_anti") if passes else walks
 
 
+def _max_rows_per_root(n_tasks: int) -> int:
+    """A root is *wide* if it holds up all other tasks for longer than a pass of its own would take."""
+    return max(_PASS_OVERHEAD_ROWS // n_tasks, _MIN_WIDE_ROWS)
+
+
 class _ByRoot:
     """Makes several jumps in the task of each root, without a shuffle where Spark can broadcast the jumps.
 
-    Each walk knows how many jumps leave its end, so a wide root is marked and stopped before it grows.
+    If the graph is large enough for a root to be wide, each walk knows how many jumps leave its end.
+    Such a root is then marked and stopped before it grows.
     """
 
     def __init__(self, jumps: DataFrame, stride: int):
-        self._exits = jumps.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("n_exits"))
-        self._jumps = _as_jumps(materialize(skew_join(jumps, self._exits, "node", "left")))
-        self._stride, self.reach = stride, _JUMPS_PER_PASS * stride
+        self._stride, self.reach, self._n_tasks = stride, _JUMPS_PER_PASS * stride, task_count(jumps.sparkSession)
+        self._max_rows, self._exits = _max_rows_per_root(self._n_tasks), None
+        if jumps.count() > self._max_rows:
+            self._exits = jumps.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("n_exits"))
+            jumps = materialize(skew_join(jumps, self._exits, "node", "left"))
+        self._jumps = _as_jumps(jumps)
 
     def advance(self, frontier: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
-        node, is_wide, n_tasks = F.col("node"), F.col("is_wide"), task_count(frontier.sparkSession)
-        onward = _onward(frontier) | {"n_exits": F.col("jump_n_exits")}
+        node, is_wide, onward = F.col("node"), F.col("is_wide"), _onward(frontier)
+        if self._exits:
+            frontier, onward["n_exits"] = skew_join(frontier, self._exits, "node", "left"), F.col("jump_n_exits")
         with_and_without = F.inline(F.array(F.struct(*onward), F.struct(*(onward[key].alias(key) for key in onward))))
         # A frontier grows a lot within a pass, so its task count is not left to its own small size.
-        walks = skew_join(frontier, self._exits, "node", "left").repartition(n_tasks, "root")
-        walks = walks.withColumn("is_wide", F.lit(False))
+        walks = frontier.withColumn("is_wide", F.lit(False)).repartition(self._n_tasks, "root")
         for length in range(0, self.reach, self._stride):
             moves = F.col("hops") == length
-            n_rows = F.sum(1 + F.zeroifnull(F.when(moves, F.col("n_exits")))).over(Window.partitionBy("root"))
-            walks = walks.withColumn("is_wide", is_wide | (n_rows > MAX_ROWS_PER_ROOT))
+            if self._exits:
+                n_rows = F.sum(1 + F.zeroifnull(F.when(moves, F.col("n_exits")))).over(Window.partitionBy("root"))
+                walks = walks.withColumn("is_wide", is_wide | (n_rows > self._max_rows))
             joined = walks.join(self._jumps, node.eqNullSafe(F.col("jump_root")) & moves & ~is_wide, "left")
-            candidates = joined.select("root", "is_wide", with_and_without).where(node.isNotNull())
-            walks = _shortest(candidates.repartition(n_tasks, "root"))
+            walks = joined.select("root", "is_wide", with_and_without).where(node.isNotNull())
+            # Where the join has shuffled, the grouping and the next count share the one shuffle back.
+            walks = _shortest(walks.repartition(self._n_tasks, "root") if self._exits else walks)
         return _unseen(walks, passes)
 
 
@@ -90,8 +99,7 @@ class _ByNode:
         self._jumps, self.reach = jumps, stride
 
     def advance(self, frontier: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
-        found = _shortest(_jump(frontier, self._jumps)).withColumn("is_wide", F.lit(False))
-        return _unseen(found, passes).repartition(task_count(frontier.sparkSession), "root", "node")
+        return _unseen(_shortest(_jump(frontier, self._jumps)).withColumn("is_wide", F.lit(False)), passes)
 
 
 def _doubling_cost(jumps: DataFrame, stride: int) -> int:

@@ -53,7 +53,7 @@ def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, m
 
 @pytest.mark.parametrize("max_rows", [10_000, 12])
 def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch, max_rows):
-    monkeypatch.setattr(traversal, "MAX_ROWS_PER_ROOT", max_rows)
+    monkeypatch.setattr(traversal, "_max_rows_per_root", lambda n_tasks: max_rows)
     monkeypatch.setattr(traversal, "_JUMPS_PER_PASS", 2)
     monkeypatch.setattr(traversal, "_PASSES_BEFORE_DOUBLING", 1)
     ladder = [(n, n + step) for n in range(100) for step in (1, 2)] + [(60, 5)]
@@ -68,7 +68,7 @@ def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch, max_rows)
 
 def test_wide_and_narrow_roots_get_the_same_distances(spark, monkeypatch):
     """Some roots are wide at once, some only after a pass along the chain, and some never."""
-    monkeypatch.setattr(traversal, "MAX_ROWS_PER_ROOT", 20)
+    monkeypatch.setattr(traversal, "_max_rows_per_root", lambda n_tasks: 20)
     monkeypatch.setattr(traversal, "_JUMPS_PER_PASS", 3)
     hub, chain = [(0, n) for n in range(1, 30)], [(n + 1, n) for n in range(39, 44)]
     exits, edges = _named_graph(spark, _random_pairs(40, 160, seed=5) + hub + chain + [(39, 50), (50, 51), (51, 50)])
@@ -84,7 +84,8 @@ def test_one_project_with_a_very_large_closure_is_spread(spark, settings, monkey
     snapshot = _table(spark, pkg_key=["six"], registry_name=["six"], is_valid=[True])
     written = []
     monkeypatch.setattr(traversal, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
-    settings({"spark.sql.shuffle.partitions": "200"})
+    # Spark merges partitions while they are small, which at this size all are. That cannot split a root.
+    settings({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
     walks = traversal.reachable(closure.project_roots(direct), _table(spark, src=src, dst=dst))
     passes = [table.groupBy(F.input_file_name()).count() for table in written if "is_wide" in table.columns]
@@ -186,6 +187,19 @@ def test_closure_sizes_stay_close_once_the_sketches_fill_up(spark, tmp_path):
     brute_force.check("approx_closure_sizes", data, topology.approx_closure_sizes())
 
 
+def test_a_module_that_many_need_and_many_provide_is_paired_by_many_tasks(spark, settings, tmp_path):
+    links = [(n, "needs" if n < 300 else "provides", "utils") for n in range(400)]
+    rows = {
+        "packages": [(n, "apt", f"n{n}") for n in range(400)],
+        "package_versions": [(n, n, None) for n in range(400)],
+        "resource_links": [*links, links[0], (0, "provides", "utils"), (1, "needs", "rare"), (399, "provides", "rare")],
+    }
+    known = graph.PackageGraph.load(Tables(spark, write_tables(tmp_path, rows)))
+    settings({"spark.sql.shuffle.partitions": "16"})
+    brute_force.check("resource_edges", Data(str(tmp_path)), graph.resource_edges(known))
+    assert max(rows_per_task(graph._resource_pairs(known))) < 6_000
+
+
 def test_one_kind_of_edge_can_be_chosen(spark, data):
     known = graph.PackageGraph.load(Tables(spark, data.folder)), association_edges(spark, data.folder)
     for only, pairs in {"deps": resource_pairs(data), "assoc": association_pairs(data)}.items():
