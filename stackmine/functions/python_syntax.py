@@ -26,24 +26,31 @@ _SYNTAX = pa.struct([("parse_status", pa.string()), ("events", pa.list_(_EVENT))
 _HOLDS_STATEMENTS = (ast.stmt, ast.excepthandler, ast.match_case)
 
 
-def _callee(node: ast.AST) -> tuple[str, str]:
-    attributes = []
+def _callees(node: ast.AST) -> Iterator[tuple[ast.Call, tuple[str, str]]]:
+    """Each call of a chain like ``a.b().c()``, with its root and its suffix."""
+    links, suffix = [], ""
     while isinstance(node, ast.Call | ast.Attribute):
-        if isinstance(node, ast.Attribute):
-            attributes.append(f".{node.attr}")
+        links.append(node)
         node = node.func if isinstance(node, ast.Call) else node.value
-    return node.id if isinstance(node, ast.Name) else type(node).__name__.lower(), "".join(reversed(attributes))
+    root = node.id if isinstance(node, ast.Name) else type(node).__name__.lower()
+    for link in reversed(links):
+        if isinstance(link, ast.Call):
+            yield link, (root, suffix)
+        else:
+            suffix += f".{link.attr}"
 
 
 def _events(tree: ast.AST, with_calls: bool) -> Iterator[tuple]:
     wanted = ast.AST if with_calls else _HOLDS_STATEMENTS
-    pending = [tree]
+    pending, callees = [tree], {}
     while pending:
         match node := pending.pop():
             case ast.Name() | ast.Constant():
                 continue
             case ast.Call():
-                root, suffix = _callee(node)
+                if node not in callees:
+                    callees.update(_callees(node))
+                root, suffix = callees.pop(node)
                 yield "call", None, root, None, suffix
             case ast.Import():
                 yield from (("import", name.name, name.name, name.asname, None) for name in node.names)

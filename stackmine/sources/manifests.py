@@ -40,7 +40,10 @@ def read_manifest(spark: SparkSession, path: str, ftype: str) -> DataFrame:
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:
     """The same from all manifests that ``write_manifests`` laid out."""
-    if not all(name.startswith(("ftype=", "_", ".")) for name in Folder(spark, path).names()):
+    names = [name for name in Folder(spark, path).names() if not name.startswith(("_", "."))]
+    if not names:
+        return read_manifest(spark, path, "")
+    if not all(name.startswith("ftype=") for name in names):
         raise ValueError(f"{path} has no folder per file type, so each manifest has to be given with its ftype")
     # Spark reads an empty folder value as null.
     return _read(spark, path, "ftype string").fillna("", ["ftype"])
