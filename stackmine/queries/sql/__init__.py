@@ -1,7 +1,8 @@
 """DuckDB statements of the queries whose result SQL can state. The tests compare the two.
 
 Each ``<name>.sql`` file is one SELECT. It reads the input tables as views, and may read the result of
-another file under that file's name.
+another file under that file's name. SQL cannot parse Python, so the statements ``*_of_imports`` start
+from one more view, ``parsed_imports (project_id, module_name)``, of each project's third-party imports.
 """
 
 import re

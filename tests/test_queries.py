@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from stackmine.queries import sql
@@ -13,12 +14,20 @@ from tests.brute_force.data import Data
 from tests.compare import assert_same_rows
 from tests.tables import write_tables
 
+STATED_FROM_IMPORTS = {
+    "dependency_closure": "closure_of_imports",
+    "install_order": "install_order_of_imports",
+    "infer_with_added_systems": "conda_dockerfiles_of_imports",
+}
+
 
 @pytest.fixture(scope="module")
 def database(data):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data.folder}/{table}.parquet").create_view(table)
+        project_ids, module_names, _ = zip(*brute_force.inference.project_imports(data))
+        connection.register("parsed_imports", pa.table({"project_id": project_ids, "module_name": module_names}))
         yield connection
 
 
@@ -54,8 +63,8 @@ def test_query_agrees_with_brute_force_and_sql(data, database, results, name):
     result = results[name].result()
     assert result.num_rows
     brute_force.check(name, data, result)
-    if name in sql.names():
-        stated = database.sql(sql.statement(name))
+    if (statement := STATED_FROM_IMPORTS.get(name, name)) in sql.names():
+        stated = database.sql(sql.statement(statement))
         assert stated.columns == result.column_names
         assert_same_rows(result, stated.fetchall())
 
