@@ -75,7 +75,8 @@ def _pair_divergences(groups: DataFrame, shares: DataFrame) -> DataFrame:
     band, n_tasks = F.col("band"), task_count(groups.sparkSession)
     bands = F.explode(F.sequence(F.lit(0), F.expr(f"greatest(n_terms - 1, 0) div {BAND_TERMS}")))
     width = F.least(F.col("n_terms") - band * BAND_TERMS, F.lit(BAND_TERMS)).alias("width")
-    members = _in_tiles(groups.withColumn("band", bands)).select(*_TILE, "source", "panel", "floor", width)
+    members = _in_tiles(groups.repartition(n_tasks, *_GROUP).withColumn("band", bands))
+    members = members.select(*_TILE, "source", "panel", "floor", width)
     used = _in_tiles(shares).select(*_TILE, "source", "places", "shares")
     members, used = (side.repartition(n_tasks, *_TILE).groupBy(*_TILE) for side in (members, used))
     parts = members.cogroup(used).applyInArrow(_compare_tile, from_arrow_schema(_PAIRS))

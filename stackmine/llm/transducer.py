@@ -14,7 +14,9 @@ import numpy as np
 # The closing row's target says whether a term ends there. Arcs lead to earlier states, so the root is last.
 _ARC = np.dtype([("label", "u1"), ("target", "<i4"), ("output", "<i4")])
 _FINAL, _NOT_FINAL = -1, -2
-_WORDS_PER_STATE = 4
+_MASKS_PER_STATE = 4
+# Fewer words than this go faster one by one, which matters once only some very long ones are left.
+_MIN_WORDS_IN_STEP = 32
 
 
 def build(terms: Iterable[bytes]) -> bytes:
@@ -67,10 +69,10 @@ class Transducers:
         is_closing = arcs["target"] < 0
         self._is_final = arcs["target"][is_closing] == _FINAL
         states, labels = np.cumsum(is_closing)[~is_closing], arcs["label"][~is_closing]
-        self._masks = np.zeros(len(self._is_final) * _WORDS_PER_STATE, np.uint64)
-        np.bitwise_or.at(self._masks, states * _WORDS_PER_STATE + (labels >> 6), np.uint64(1) << (labels & 63))
+        self._masks = np.zeros(len(self._is_final) * _MASKS_PER_STATE, np.uint64)
+        np.bitwise_or.at(self._masks, states * _MASKS_PER_STATE + (labels >> 6), np.uint64(1) << (labels & 63))
         n_rows = np.bitwise_count(self._masks).astype(np.int32)
-        n_rows[_WORDS_PER_STATE - 1 :: _WORDS_PER_STATE] += 1
+        n_rows[_MASKS_PER_STATE - 1 :: _MASKS_PER_STATE] += 1
         self._first_arcs = np.cumsum(n_rows, dtype=np.int32) - n_rows
 
     @property
@@ -83,17 +85,31 @@ class Transducers:
         """For each word ``text[start:stop]``: how many terms of its ``chosen`` one are less, and if it is a term."""
         ranks, is_term = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
         words, states, places = np.arange(len(starts)), self.roots[chosen], starts
-        while len(words):
+        while len(words) >= _MIN_WORDS_IN_STEP:
             has_ended = places == stops[words]
             is_term[words[has_ended]] = self._is_final[states[has_ended]]
             words, states, places = words[~has_ended], states[~has_ended], places[~has_ended]
 
             labels = text[places]
-            cells, bits = states * _WORDS_PER_STATE + (labels >> 6), np.uint64(1) << (labels & 63)
+            cells, bits = states * _MASKS_PER_STATE + (labels >> 6), np.uint64(1) << (labels & 63)
             masks = self._masks[cells]
             # Where the label has no arc, this is the next row, whose output counts the lesser terms all the same.
             arcs = self._first_arcs[cells] + np.bitwise_count(masks & (bits - np.uint64(1)))
             ranks[words] += self._outputs[arcs]
             has_arc = np.flatnonzero(masks & bits)
             words, states, places = words[has_arc], self._targets[arcs[has_arc]], places[has_arc] + 1
+        for word, state, place in zip(words, states.tolist(), places, strict=True):
+            further, is_term[word] = self._rank_alone(state, text[place : stops[word]].tobytes())
+            ranks[word] += further
         return ranks, is_term
+
+    def _rank_alone(self, state: int, rest: bytes) -> tuple[int, bool]:
+        masks, first_arcs, rank = self._masks.data, self._first_arcs.data, 0
+        outputs, targets = self._outputs.data, self._targets.data
+        for label in rest:
+            cell, bit = state * _MASKS_PER_STATE + (label >> 6), 1 << (label & 63)
+            arc = first_arcs[cell] + (masks[cell] & (bit - 1)).bit_count()
+            rank, state = rank + outputs[arc], targets[arc]
+            if not masks[cell] & bit:
+                return rank, False
+        return rank, self._is_final[state]

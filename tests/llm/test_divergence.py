@@ -49,17 +49,17 @@ def _expected(rows, min_docs=10):
 
 
 def _awkward_rows():
-    tied = "z é É ￿ 😀 b_a1c D-E f g h i j k " + "w" * 300
+    tied = "z é É ￿ 😀 b_a1c D-E f g h i j k " + "w" * 30_000
     rows = [("en", "hot" if n % 3 == 0 else f"s{n % 7}", prose(n, 5 + n % 40)) for n in range(120)]
     rows += [(lang, source, text) for lang, source in [(None, "a"), ("", None), ("", "")] for text in ODD_TEXTS[:-1]]
     rows += [("en", "long", ODD_TEXTS[-1]), ("en", "silent", None), ("en", "rare", "qqq 123"), ("alone", "a", "a")]
     return [*rows, *[("tie", "x", tied)] * 3, *[("tie", "y", "a")] * 3, *[("none", name, name) for name in "ab😀￿"]]
 
 
-@given(st.lists(st.sets(WORDS), min_size=1, max_size=3), st.lists(WORDS))
-def test_transducers_rank_terms_and_other_words(vocabularies, others):
+@given(st.lists(st.sets(WORDS), min_size=1, max_size=3), st.lists(WORDS), st.sampled_from([1, 5, 40]))
+def test_transducers_rank_terms_and_other_words(vocabularies, others, n_times):
     vocabularies = list(map(sorted, vocabularies))
-    asked = [(number, word) for number, terms in enumerate(vocabularies) for word in [*terms, *others, b"a"]]
+    asked = [(number, word) for number, terms in enumerate(vocabularies) for word in [*terms, *others, b"a"] * n_times]
     stops = np.cumsum([len(word) for _, word in asked])
     text, chosen = np.frombuffer(b"".join(word for _, word in asked), np.uint8), np.array([n for n, _ in asked])
     found = Transducers(list(map(transducer.build, vocabularies))).rank(chosen, text, np.append(0, stops[:-1]), stops)
