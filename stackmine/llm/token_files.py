@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,11 +25,15 @@ from stackmine.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from stackmine.llm.token_ids import ids_column, ids_type
 from stackmine.llm.word_encoder import WordEncoder
 from stackmine.sources.folders import Folder
+from stackmine.sources.scratch import materialize
 
 # Beyond this, shards grow instead of their number. At 100 TB each holds a gigabyte of text.
 MAX_SHARDS = 100_000
 
 _BYTES_PER_ROW = 16
+_SAMPLES_PER_SHARD = 64
+# Each distinct word is looked up once in so much text.
+_SLICE_BYTES = 6 << 20
 _FRAMES = pa.schema(
     {
         "shard": pa.int32(),
@@ -55,7 +60,7 @@ _Run = tuple[pa.Array, np.ndarray, np.ndarray]
 
 def _tokenized(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[_Run]:
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], _SLICE_BYTES):
             ids, lengths = encoder.encode(batch["text"][part])
             yield pa.concat_arrays([batch["doc_id"][part]]), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
@@ -77,6 +82,24 @@ def _gathered(runs: Iterable[_Run], min_ids: int) -> Iterator[_Run]:
         yield take_pending()
 
 
+def _in_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal ``(doc_id, text)`` rows into ascending ranges of ids with about equally much text."""
+    n_cores, size = rows.sparkSession.sparkContext.defaultParallelism, F.octet_length("text") + _BYTES_PER_ROW
+    # Rounding an id keeps the order, and can only move the end of a shard.
+    rows = rows.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    sizes = materialize(rows.select("key", size.alias("size")))
+    n_bytes = sizes.agg(F.sum("size")).first()[0] or 1
+    n_shards = min(n_cores * math.ceil(n_bytes / shard_bytes / n_cores), MAX_SHARDS)
+    is_drawn = F.pmod(F.xxhash64("key"), F.lit(math.ceil(n_bytes / n_shards / _SAMPLES_PER_SHARD))) < F.col("size")
+    drawn = np.sort(sizes.where(is_drawn).select("key").distinct().toArrow()["key"].to_numpy())
+    firsts = {float(part[0]) for part in np.array_split(drawn, n_shards)[1:] if len(part)}
+    if not firsts:
+        return rows.drop("key").repartition(1)
+    numbered = Bucketizer(splits=[-math.inf, *sorted(firsts), math.inf], inputCol="key", outputCol="shard")
+    dealt = numbered.transform(rows).select("doc_id", "text", F.col("shard").cast("int"))
+    return dealt.repartitionById(len(firsts) + 1, "shard").drop("shard")
+
+
 def write_token_files(
     docs: DataFrame,
     path: str,
@@ -97,7 +120,7 @@ def write_token_files(
     As in the library, the string of an added token, such as ``<|endoftext|>``, becomes that token.
     A frame is closed once it fills half a block, so only a very long text needs several. Smaller
     blocks limit what damage can cost, but compress less and are slower per id. A shard holds about
-    ``shard_bytes`` of text on average, or more where that would take over ``MAX_SHARDS``.
+    ``shard_bytes`` of text, or more where that would take over ``MAX_SHARDS``.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text("utf-8")
     # A worker keeps a broadcast value from one task to the next, so the words that its encoder knows are kept too.
@@ -119,10 +142,7 @@ def write_token_files(
 
     def write(draft: str) -> None:
         rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), clean_text(text_column).alias("text"))
-        n_cores = spark.sparkContext.defaultParallelism
-        n_bytes = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 1
-        n_shards = min(n_cores * math.ceil(n_bytes / shard_bytes / n_cores), MAX_SHARDS)
-        ordered = rows.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        ordered = _in_shards(rows, shard_bytes).sortWithinPartitions("doc_id", "text")
         coded = ordered.mapInArrow(frames, from_arrow_schema(_FRAMES))
         coded.write.options(**_PARQUET_OPTIONS).parquet(f"{draft}/frames")
 
