@@ -46,19 +46,19 @@ def list_decode(scores: np.ndarray, threshold: float) -> tuple[np.ndarray, np.nd
     extended only while the best codewords of the remaining blocks could still save it.
     """
     best = scores.max(axis=2)
-    passing = np.flatnonzero(best.sum(axis=1) >= threshold)
-    scores, best = scores[passing], best[passing]
-    left = slack = best.sum(axis=1) - threshold
-    rows, filters = np.arange(len(passing)), np.zeros(len(passing), np.int64)
+    slack = best.sum(axis=1) - threshold
+    rows = np.flatnonzero(slack >= 0)
+    filters, left = np.zeros(len(rows), np.int64), slack[rows]
     for block in range(scores.shape[1]):
-        owners, codewords = np.nonzero(scores[:, block] >= (best[:, block] - slack)[:, None])
+        is_affordable = scores[:, block] >= (best[:, block] - slack)[:, None]
+        owners, codewords = np.divmod(np.flatnonzero(is_affordable), scores.shape[2])
         losses = best[owners, block] - scores[owners, block, codewords]
         n_options = np.bincount(owners, minlength=len(scores))
         option = ragged_range((np.cumsum(n_options) - n_options)[rows], n_options[rows])
         filters = np.repeat(filters, n_options[rows]) * scores.shape[2] + codewords[option]
         left = np.repeat(left, n_options[rows]) - losses[option]
         rows, filters, left = owners[option][left >= 0], filters[left >= 0], left[left >= 0]
-    return passing[rows], filters, left
+    return rows, filters, left
 
 
 @dataclass(frozen=True)
