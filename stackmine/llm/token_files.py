@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stackmine.llm.batches import clean_text, slices
+from stackmine.llm.batches import slices
 from stackmine.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from stackmine.llm.token_ids import ids_column, ids_type
 from stackmine.llm.word_encoder import WordEncoder
@@ -58,10 +58,18 @@ _PARQUET_OPTIONS = {
 _Run = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
+def _as_text(raw: pa.Array) -> pa.Array:
+    """Bytes as valid UTF-8, which Arrow checks many times faster than Spark does."""
+    try:
+        return raw.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in raw.to_pylist()], pa.large_string())
+
+
 def _tokenized(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int) -> Iterator[_Run]:
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
-            ids, lengths = encoder.encode(batch["text"][part])
+            ids, lengths = encoder.encode(_as_text(batch["text"][part]))
             yield pa.concat_arrays([batch["doc_id"][part]]), np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
 
@@ -141,7 +149,8 @@ def write_token_files(
             start += len(ids)
 
     def write(draft: str) -> None:
-        rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), clean_text(text_column).alias("text"))
+        text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
+        rows = docs.select(F.col(id_column).cast("long"), text).toDF("doc_id", "text")
         ordered = _in_shards(rows, shard_bytes).sortWithinPartitions("doc_id", "text")
         coded = ordered.mapInArrow(frames, from_arrow_schema(_FRAMES))
         coded.write.options(**_PARQUET_OPTIONS).parquet(f"{draft}/frames")

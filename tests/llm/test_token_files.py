@@ -109,6 +109,13 @@ def test_odd_documents_come_back_in_order_across_frames_and_shards(spark, librar
     assert np.concatenate(list(map(decode_block, blocks))).tolist() == [n for *_, ids in expected for n in ids]
 
 
+def test_bytes_that_are_not_utf_8_are_stored_as_replacement_characters(spark, library, tmp_path):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(x'61ff62') AS text")
+    token_files.write_token_files(docs, f"{tmp_path}/store", TOKENIZER)
+    assert_same_rows(token_files.read_token_files(spark, f"{tmp_path}/store"), _stored(library, [(1, "a\ufffdb")]))
+
+
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
     token_files.write_token_files(documents(spark, []), str(tmp_path / "store"), TOKENIZER)
     assert token_files.read_token_files(spark, str(tmp_path / "store")).collect() == []
