@@ -1,7 +1,8 @@
 """Depth-first walks from many roots of one graph.
 
-Depth-first order is inherently sequential, so the work is spread over the roots. They are dealt into
-*lots*, and a task receives the edges below its lot once, however many of its roots reach them.
+Depth-first order is inherently sequential, so the work is spread over the roots. A graph that is
+measured to be small is sent to every executor. For a larger one the roots are dealt into *lots*, and a
+task receives the edges below its lot once, however many of its roots reach them.
 
 A lot with too many edges for one task is walked in *blocks* instead: bounded parts of the graph that
 no cycle leaves. A walk within a block notes where it leaves the block, and each such exit is then
@@ -16,13 +17,13 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.operators import components
 from stackmine.operators.joins import best_per_key, rank_rows, salted_join, skew_join
+from stackmine.operators.packed_graph import PackedGraph, is_small, walk_shared
 from stackmine.operators.traversal import reachable
 from stackmine.sources.scratch import LoopTable, materialize, task_count
 
@@ -30,8 +31,6 @@ from stackmine.sources.scratch import LoopTable, materialize, task_count
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_EDGES_PER_TASK = 1_000_000
-# Sending every edge to every lot is cheaper than searching for the needed ones, up to this many copies in all.
-_MAX_UNSEARCHED_EDGES = 1_000_000
 _ROWS_PER_BATCH = 100_000
 _WALKS = "root string, barred string, node string, step bigint, depth int, is_exit boolean"
 
@@ -49,25 +48,27 @@ def _post_order(root: int, visited: set[int], starts: memoryview, targets: memor
             yield trail.pop()[0], len(trail)
 
 
-def _walk_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches).sort_by([("ordinal", "ascending"), ("dst", "ascending")])
-    ends = pa.concat_arrays([*rows["src"].chunks, *rows["dst"].chunks]).dictionary_encode(null_encoding="encode")
-    src, dst = ends.indices.to_numpy().reshape(2, -1)
-    is_edge = pc.is_valid(rows["ordinal"]).to_numpy()
-    degrees = np.bincount(src[is_edge], minlength=len(ends.dictionary))
-    graph = np.append(0, np.cumsum(degrees)).data, dst[is_edge][np.argsort(src[is_edge], kind="stable")].data
+def _finished(graph: PackedGraph, roots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The walks from ``(root, barred)`` rows."""
+    degrees = np.diff(graph.starts)
     finished = (
         (root, barred, node, step, depth)
-        for root, barred in zip(src[~is_edge].tolist(), dst[~is_edge].tolist(), strict=True)
-        for step, (node, depth) in enumerate(_post_order(root, {root, barred}, *graph))
+        for root, barred in roots.tolist()
+        for step, (node, depth) in enumerate(_post_order(root, {root, barred}, graph.starts.data, graph.targets.data))
     )
     for part in batched(finished, _ROWS_PER_BATCH):
         root, barred, node, step, depth = np.array(part).T
         is_exit = (depth > 0) & (degrees[node] == 0)
-        columns = [*map(ends.dictionary.take, (root, barred, node)), step, depth.astype(np.int32), is_exit]
+        columns = [*map(graph.names.take, (root, barred, node)), step, depth.astype(np.int32), is_exit]
         yield pa.record_batch(columns, names=["root", "barred", "node", "step", "depth", "is_exit"])
 
 
+def _walk_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    roots = rows.filter(rows["ordinal"].is_null()).select(["src", "dst"])
+    return _finished(*PackedGraph.of(rows.filter(rows["ordinal"].is_valid())).including(roots))
+
+
 def _walk_lots(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Walk from ``roots`` over the ``edges`` of their ``lot``. An exit is another node that has none there."""
     # A root travels as an edge without an ordinal, to the node that it must not enter.
@@ -121,14 +122,12 @@ def finishing_order(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = edges if "ordinal" in edges.columns else edges.withColumn("ordinal", F.lit(0))
     barred = F.col("barred") if "barred" in roots.columns else F.lit(None).cast("string")
-    n_edges = edges.count()
-    n_lots = max(task_count(edges.sparkSession), ceil(4 * n_edges / MAX_EDGES_PER_TASK))
-    roots = roots.select("root", barred.alias("barred"), F.pmod(F.xxhash64("root"), n_lots).alias("lot")).distinct()
-    result = ["root", "node", "step", "depth"]
-    if n_edges <= MAX_EDGES_PER_TASK and n_edges * n_lots <= _MAX_UNSEARCHED_EDGES:
-        every_lot = F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
-        return _walk_lots(roots, edges.withColumn("lot", every_lot)).select(result)
+    roots, result = roots.select("root", barred.alias("barred")).distinct(), ["root", "node", "step", "depth"]
+    if is_small(edges, MAX_EDGES_PER_TASK):
+        return walk_shared(roots, edges, _finished, _WALKS).select(result)
 
+    n_lots = max(task_count(edges.sparkSession), ceil(4 * edges.count() / MAX_EDGES_PER_TASK))
+    roots = roots.withColumn("lot", F.pmod(F.xxhash64("root"), n_lots))
     below = materialize(_edges_below(roots, edges))
     oversized = materialize(below.groupBy("lot").count().where(F.col("count") > MAX_EDGES_PER_TASK))
     walks = _walk_lots(*(skew_join(rows, oversized, "lot", "left_anti") for rows in (roots, below))).select(result)

@@ -6,11 +6,13 @@ up to ``stride`` edges, and is one edge at first.
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackmine.operators import breadth_first, packed_graph
 from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
@@ -22,6 +24,8 @@ _PASS_OVERHEAD_ROWS = 1_000_000
 _MIN_WIDE_ROWS = 10_000
 _MAX_OPEN_PASSES = 8
 
+Label = Callable[[Column], Column]
+
 logger = logging.getLogger(__name__)
 
 
@@ -132,24 +136,37 @@ def _search(frontier: DataFrame, jumps: DataFrame, method: type[_ByRoot | _ByNod
             walker = method(jumps, stride)
 
 
-def reachable(
-    roots: DataFrame, edges: DataFrame, label: Callable[[Column], Column] | None = None, start: str = "root"
-) -> DataFrame:
+def _search_in_tasks(starts: DataFrame, edges: DataFrame, label: Label | None) -> tuple[DataFrame, bool]:
+    """As ``_search``, in one pass of any depth, for a small graph whose edges have their labels as ordinals."""
+    max_rows = _max_rows_per_root(task_count(edges.sparkSession))
+    search = partial(breadth_first.search, max_nodes=max_rows, with_paths=bool(label))
+    columns = ["root", "node", "hops", F.lit(False).alias("is_wide"), *(["path"] if label else [])]
+    walks = packed_graph.walk_shared(starts.select("root"), edges, search, starts.select(columns).schema.toNullable())
+    walks = materialize(walks.withColumn("path", F.array_prepend("path", label(F.col("root")))) if label else walks)
+    return walks, bool(walks.agg(F.bool_or("is_wide")).first()[0])
+
+
+def reachable(roots: DataFrame, edges: DataFrame, label: Label | None = None, start: str = "root") -> DataFrame:
     """``(root, node, hops)`` for every node that a ``root`` reaches, itself included, at any depth.
 
     If ``start`` names another column, a root is only a label for the search from all its nodes there.
     With ``label``, a ``path`` column lists the labels along the shortest path, the smallest list
     winning ties. ``edges`` is read many times, so it should be materialized.
 
-    Most roots reach little, and each is searched within one task. The few that turn out to be wide
-    are searched again by all tasks together. On long chains the length of a jump is doubled whenever
-    that costs less than the passes so far have, which keeps dense graphs from being squared for nothing.
+    Most roots reach little, and each is searched within one task: in a copy of the graph if that is
+    measured to be small, and by joins if not. The few that turn out to be wide are searched again by
+    all tasks together. On long chains the length of a jump is doubled whenever that costs less than
+    the passes so far have, which keeps dense graphs from being squared for nothing.
     """
     jumps = edges.select("src", "dst", F.lit(1)).toDF("root", "node", "hops")
     starts = roots.select("root", F.col(start).alias("node"), F.lit(0).alias("hops")).distinct()
     if label:
         jumps, starts = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, starts))
-    walks, is_partial = _search(starts, jumps, _ByRoot)
+    labelled = edges.withColumn("ordinal", label(F.col("dst")) if label else F.lit(0))
+    if start == "root" and packed_graph.is_small(labelled):
+        walks, is_partial = _search_in_tasks(starts.where(F.isnotnull("root")), labelled, label)
+    else:
+        walks, is_partial = _search(starts, jumps, _ByRoot)
     if is_partial:
         wide = materialize(walks.where("is_wide").select("root").distinct())
         spread, _ = _search(materialize(skew_join(starts, wide, "root", "left_semi")), jumps, _ByNode)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stackmine.operators import closure, components, depth_first, graph, reports, traversal
+from stackmine.operators import closure, components, depth_first, graph, packed_graph, reports, traversal
 from stackmine.operators.graph import EDGE
 from stackmine.operators.topology import Topology
 from stackmine.queries.graph import association_edges
@@ -42,6 +42,19 @@ def _topology(spark, folder, pairs):
     return Data(folder), Topology.build(tables.read("packages"), association_edges(spark, tables.folder))
 
 
+@pytest.fixture
+def by_joins(monkeypatch):
+    """No graph counts as small enough to be sent to the executors."""
+    monkeypatch.setattr(packed_graph, "MAX_SHARED_BYTES", 0)
+
+
+@pytest.fixture(params=["shared", "by_joins"])
+def either_way(request):
+    if request.param == "by_joins":
+        request.getfixturevalue("by_joins")
+
+
+@pytest.mark.usefixtures("by_joins")
 def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(traversal, "_MAX_OPEN_PASSES", 2)
@@ -51,6 +64,7 @@ def test_a_graph_too_large_to_broadcast_is_walked_by_shuffles(spark, settings, m
     assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
 
 
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize("max_rows", [10_000, 12])
 def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch, max_rows):
     monkeypatch.setattr(traversal, "_max_rows_per_root", lambda n_tasks: max_rows)
@@ -66,6 +80,7 @@ def test_longer_jumps_find_the_same_shortest_paths(spark, monkeypatch, max_rows)
     assert_same_rows(found, [("n3", node, len(path) - 1, path) for node, path in paths.items()])
 
 
+@pytest.mark.usefixtures("either_way")
 def test_wide_and_narrow_roots_get_the_same_distances(spark, monkeypatch):
     """Some roots are wide at once, some only after a pass along the chain, and some never."""
     monkeypatch.setattr(traversal, "_max_rows_per_root", lambda n_tasks: 20)
@@ -77,6 +92,7 @@ def test_wide_and_narrow_roots_get_the_same_distances(spark, monkeypatch):
     assert_same_rows(found, [(root, *row) for root in roots for row in distances(exits, [root]).items()])
 
 
+@pytest.mark.usefixtures("either_way")
 def test_one_project_with_a_very_large_closure_is_spread(spark, settings, monkeypatch):
     pairs = [(0, n) for n in range(1, 20_001)] + [(n, n + 20_000) for n in range(1, 10_001)] + [(-1, -2)]
     src, dst = zip(*((f"all\0apt\0n{a}", f"all\0apt\0n{b}") for a, b in pairs))
@@ -108,10 +124,9 @@ def _walks(found):
     return grouped((root, (node, depth)) for root, node, _, depth in sorted(rows_of(found), key=lambda row: row[2]))
 
 
-@pytest.mark.parametrize("max_unsearched", [1_000_000, 0])
-def test_finishing_order_is_that_of_a_recursive_walk_and_no_root_gets_its_own_edges(spark, monkeypatch, max_unsearched):
+@pytest.mark.usefixtures("either_way")
+def test_finishing_order_is_that_of_a_recursive_walk_and_no_root_gets_its_own_edges(spark, monkeypatch):
     sent, walk_lots = [], depth_first._walk_lots
-    monkeypatch.setattr(depth_first, "_MAX_UNSEARCHED_EDGES", max_unsearched)
     monkeypatch.setattr(depth_first, "_walk_lots", lambda roots, edges: sent.append(edges) or walk_lots(roots, edges))
     exits, edges = _named_graph(spark, _random_pairs(40, 120, seed=2))
     roots = [f"n{n}" for n in range(41)]
