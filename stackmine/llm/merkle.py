@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from stackmine.functions.arrays import flat_map
 from stackmine.llm.batches import stream_past
 from stackmine.llm.merkle_blocks import Block, tree_height
-from stackmine.operators.joins import rank_rows, skew_join
+from stackmine.operators.joins import rank_rows, skew_join, union_all
 from stackmine.sources.folders import Folder
 from stackmine.sources.scratch import materialize
 
@@ -158,6 +158,38 @@ class Manifest:
         """``(id, leaf)`` for every committed row. An anti join to it finds the rows that a table has lost."""
         return self._table("entries").select("id", _in_hex(F.col("digest"))).toDF(self.id_column, "leaf")
 
+    def _leaves_apart_from(self, other: "Manifest") -> DataFrame:
+        """``(id, digest)`` for all leaves but those of the blocks that ``other`` has too, at the same place."""
+        entries, identity = self._table("entries"), [*_BLOCK_KEYS, "height", "root"]
+        is_aligned = (self.arity, self.block_height) == (other.arity, other.block_height)
+        # Equal roots say nothing about ids that are not part of the leaves.
+        if is_aligned and self.id_column in self.columns:
+            own = self._table("tier=0").join(other._table("tier=0"), identity, "left_anti").select(_BLOCK_KEYS)
+            seated = _in_blocks(entries.select("id", "digest", "seat.*"), self.arity**self.block_height)
+            entries = seated.join(materialize(own), _BLOCK_KEYS, "left_semi")
+        return entries.select("id", "digest")
+
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """``(id, change, n_added, n_removed)`` for each id whose rows differ from those of an ``earlier`` release.
+
+        An id that has only gained rows is ``added``, one that has only lost some is ``removed``, and any
+        other is ``changed``. Repeated rows count as often as they occur, and a null id is an id like any
+        other. Neither dataset is read. Blocks with equal roots are left out before anything is shuffled,
+        so edits and appended rows cost only their own blocks. Any other insertion or removal shifts the
+        rest of its group, whose leaves are then compared one by one.
+        """
+        if (list(self.columns), self.id_column) != (list(earlier.columns), earlier.id_column):
+            raise ValueError("the manifests commit to different columns")
+        sides = {1: self._leaves_apart_from(earlier), -1: earlier._leaves_apart_from(self)}
+        signed = union_all(leaves.withColumn("gain", F.lit(sign)) for sign, leaves in sides.items())
+        gain, n_added, n_removed = F.col("gain"), F.col("n_added"), F.col("n_removed")
+        gains = signed.groupBy("id", "digest").agg(F.sum(gain).alias("gain")).where(gain != 0)
+        counts = gains.groupBy("id").agg(
+            F.sum(F.greatest(gain, F.lit(0))).alias("n_added"), F.sum(F.greatest(-gain, F.lit(0))).alias("n_removed")
+        )
+        change = F.when(n_removed == 0, "added").when(n_added == 0, "removed").otherwise("changed")
+        return counts.select(F.col("id").alias(self.id_column), change.alias("change"), n_added, n_removed)
+
     def _proved(self, seats: DataFrame, tier: int) -> DataFrame:
         """``(item, subroot, proof)`` for ``(tree, position, item)`` rows that name leaves of a ``tier``."""
         blocks, arity, width = self._table(f"tier={tier}"), self.arity, self.arity**self.block_height
