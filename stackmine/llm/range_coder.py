@@ -110,10 +110,11 @@ class _Model:
         counted = self._sizes.take(index := ids.astype(np.intp), mode="clip")
         start, size = self._starts.take(index, mode="clip") + passed[0] + passed[1], counted + gained[0] + gained[1]
 
-        # Each order is credited with its part of the probability that the id was given.
-        watched = slice(None, None, -(-len(ids) // _WATCHED_STRIPES))
-        for credits, part in zip(self._credits, (counted, *gained), strict=True):
-            np.add.at(credits, self._situation[watched], _quotient(part[watched] * _CREDIT, size[watched]))
+        # While a refit is still to come, each order is credited with its part of the id's probability.
+        if 2 * self._fitted_at < len(self.history):
+            watched = slice(None, None, -(-len(ids) // _WATCHED_STRIPES))
+            for credits, part in zip(self._credits, (counted, *gained), strict=True):
+                np.add.at(credits, self._situation[watched], _quotient(part[watched] * _CREDIT, size[watched]))
 
         is_unsure = self._confidences == 0
         change = (hits & (self._confidences < _MAX_CONFIDENCE)).view(np.int8) - (~(hits | is_unsure)).view(np.int8)

@@ -63,7 +63,7 @@ class WordEncoder:
         n_bytes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         self.vocabulary = max(n_bytes) + 1
         self._n_bytes = np.array([n_bytes.get(token_id, 0) for token_id in range(self.vocabulary)])
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _ask(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words are sent in runs, and told apart again by the lengths of their tokens."""
@@ -80,16 +80,20 @@ class WordEncoder:
         return _cut(ids, ends * ID_TYPE.itemsize, pa.large_binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        found = pa.array(list(map(self._known.get, words.to_numpy(zero_copy_only=False))), pa.large_binary())
-        if not found.null_count:
-            return found
-        unknown = words.filter(found.is_null())
-        answers = self._ask(unknown)
-        if len(self._known) < _MAX_KNOWN_WORDS:
-            is_short = pc.less_equal(pc.binary_length(unknown), _MAX_KNOWN_WORD_BYTES)
-            entries = (column.filter(is_short).to_numpy(zero_copy_only=False) for column in (unknown, answers))
-            self._known.update(zip(*entries, strict=True))
-        return pc.replace_with_mask(found, found.is_null(), answers)
+        """The packed ids of distinct words. These are fewer than the known ones, so they make the hash table."""
+        places = pc.index_in(self._known_words, words)
+        is_wanted, places = places.is_valid(), places.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[places] = False
+        new_words, found = words.filter(is_new), self._known_ids.filter(is_wanted)
+        answers = self._ask(new_words)
+        if len(self._known_words) < _MAX_KNOWN_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new_words), _MAX_KNOWN_WORD_BYTES)
+            self._known_words = pa.concat_arrays([self._known_words, new_words.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, answers.filter(is_short)])
+        sources = np.empty(len(words), np.intp)
+        sources[np.append(places, np.flatnonzero(is_new))] = np.arange(len(words))
+        return pa.concat_arrays([found, answers]).take(sources)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one after the other, and how many each text has."""

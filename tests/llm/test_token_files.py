@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stackmine.llm import queries, token_files
+from stackmine.llm import queries, token_files, word_encoder
 from stackmine.llm.range_coder import MAX_VOCABULARY, CorruptBlockError, decode_block, encode_block
 from stackmine.llm.token_ids import tokenizer_file
 from stackmine.llm.word_encoder import WordEncoder
@@ -92,6 +92,13 @@ def test_looking_words_up_gives_the_ids_of_whole_texts(library, encoder, texts):
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+def test_words_are_still_encoded_once_no_more_can_be_remembered(library, monkeypatch):
+    monkeypatch.setattr(word_encoder, "_MAX_KNOWN_WORDS", 3)
+    encoder = WordEncoder(TOKENIZER.read_text("utf-8"))
+    for text in ["one two three four", "five four six two", "one two", "five four six two"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_whose_words_depend_on_their_neighbours_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         WordEncoder(tokenizer_file("word_bpe_49k.json").read_text("utf-8"))
