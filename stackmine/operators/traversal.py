@@ -12,10 +12,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackmine.operators import breadth_first, packed_graph
+from stackmine.operators import breadth_first, lots, packed_graph
 from stackmine.operators.joins import salted_join, skew_join, union_all
 from stackmine.sources.scratch import materialize, task_count
 
+MAX_EDGES_PER_TASK = 1_000_000
 _JUMPS_PER_PASS = 7
 # Most walks end within this many passes. Only longer ones are worth a table of longer jumps.
 _PASSES_BEFORE_DOUBLING = 4
@@ -136,13 +137,29 @@ def _search(frontier: DataFrame, jumps: DataFrame, method: type[_ByRoot | _ByNod
             walker = method(jumps, stride)
 
 
-def _search_in_tasks(starts: DataFrame, edges: DataFrame, label: Label | None) -> tuple[DataFrame, bool]:
-    """As ``_search``, in one pass of any depth, for a small graph whose edges have their labels as ordinals."""
+def deal_lots(roots: DataFrame, edges: DataFrame, max_edges: int) -> lots.Deal:
+    """``lots.deal``, with long chains followed by ever longer jumps."""
+    return lots.deal(roots, edges, max_edges, partial(reachable, start="node"))
+
+
+def _search_in_tasks(
+    starts: DataFrame, edges: DataFrame, jumps: DataFrame, label: Label | None
+) -> tuple[DataFrame, bool]:
+    """As ``_search``, but in one pass of any depth for each root whose edges can be given to a task."""
     max_rows = _max_rows_per_root(task_count(edges.sparkSession))
     search = partial(breadth_first.search, max_nodes=max_rows, with_paths=bool(label))
     columns = ["root", "node", "hops", F.lit(False).alias("is_wide"), *(["path"] if label else [])]
-    walks = packed_graph.walk_shared(starts.select("root"), edges, search, starts.select(columns).schema.toNullable())
+    roots, schema, left_roots = starts.select("root"), starts.select(columns).schema.toNullable(), None
+    edges = edges.withColumn("ordinal", label(F.col("dst")) if label else F.lit(0))
+    if packed_graph.is_small(edges):
+        walks = packed_graph.walk_shared(roots, edges, search, schema)
+    else:
+        roots, edges, left_roots, _ = deal_lots(roots, edges, MAX_EDGES_PER_TASK)
+        walks = lots.walk(roots, edges, search, schema)
     walks = materialize(walks.withColumn("path", F.array_prepend("path", label(F.col("root")))) if label else walks)
+    if left_roots is not None:
+        by_joins, _ = _search(materialize(skew_join(starts, left_roots, "root", "left_semi")), jumps, _ByRoot)
+        walks = walks.unionByName(by_joins)
     return walks, bool(walks.agg(F.bool_or("is_wide")).first()[0])
 
 
@@ -154,17 +171,17 @@ def reachable(roots: DataFrame, edges: DataFrame, label: Label | None = None, st
     winning ties. ``edges`` is read many times, so it should be materialized.
 
     Most roots reach little, and each is searched within one task: in a copy of the graph if that is
-    measured to be small, and by joins if not. The few that turn out to be wide are searched again by
-    all tasks together. On long chains the length of a jump is doubled whenever that costs less than
-    the passes so far have, which keeps dense graphs from being squared for nothing.
+    measured to be small, else in the edges below its lot, and by joins if even those are too many. The
+    few that turn out to be wide are searched again by all tasks together. On long chains the length of
+    a jump is doubled whenever that costs less than the passes so far have, which keeps dense graphs
+    from being squared for nothing.
     """
     jumps = edges.select("src", "dst", F.lit(1)).toDF("root", "node", "hops")
     starts = roots.select("root", F.col(start).alias("node"), F.lit(0).alias("hops")).distinct()
     if label:
         jumps, starts = (rows.withColumn("path", F.array(label(F.col("node")))) for rows in (jumps, starts))
-    labelled = edges.withColumn("ordinal", label(F.col("dst")) if label else F.lit(0))
-    if start == "root" and packed_graph.is_small(labelled):
-        walks, is_partial = _search_in_tasks(starts.where(F.isnotnull("root")), labelled, label)
+    if start == "root":
+        walks, is_partial = _search_in_tasks(starts.where(F.isnotnull("root")), edges, jumps, label)
     else:
         walks, is_partial = _search(starts, jumps, _ByRoot)
     if is_partial:

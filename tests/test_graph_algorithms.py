@@ -43,15 +43,21 @@ def _topology(spark, folder, pairs):
 
 
 @pytest.fixture
-def by_joins(monkeypatch):
+def in_lots(monkeypatch):
     """No graph counts as small enough to be sent to the executors."""
     monkeypatch.setattr(packed_graph, "MAX_SHARED_BYTES", 0)
 
 
-@pytest.fixture(params=["shared", "by_joins"])
+@pytest.fixture
+def by_joins(monkeypatch, in_lots):
+    """Nor is any lot small enough to be searched in a task."""
+    monkeypatch.setattr(traversal, "MAX_EDGES_PER_TASK", 0)
+
+
+@pytest.fixture(params=["shared", "in_lots", "by_joins"])
 def either_way(request):
-    if request.param == "by_joins":
-        request.getfixturevalue("by_joins")
+    if request.param != "shared":
+        request.getfixturevalue(request.param)
 
 
 @pytest.mark.usefixtures("by_joins")
