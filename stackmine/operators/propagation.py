@@ -6,16 +6,20 @@ is what makes the searches for a smallest id converge quickly.
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.operators.joins import skew_join
+from stackmine.operators.joins import skew_join, union_all
 from stackmine.sources.scratch import LoopTable, materialize
 
 _STEPS_PER_PASS = 6
 _SKETCH_LOG2_BUCKETS = 11
+# Up to this size a sketch lists its nodes one by one, so its estimate shows each new one.
+_MAX_LISTED_NODES = 128
+# One step without a new node would do, but once in a million times a node hides behind the hash of another.
+_IDLE_STEPS_TO_FINISH = 2
+_PASSES_BEFORE_SHORTCUTS = 4
 
 Transform = Callable[[Column], Column]
 
@@ -31,13 +35,11 @@ def settle(
     shortcut: Callable[[DataFrame], DataFrame],
     carry: Transform = _unchanged,
     measure: Transform = _unchanged,
-    patience: int = 0,
 ) -> DataFrame:
     """Have each node ``merge`` its ``value`` with those that its edges ``carry`` back, until none changes.
 
-    ``measure`` gives the number by which a change is noticed. After the first ``patience`` passes,
-    ``shortcut`` improves the ``(node, value, changed)`` rows between passes, so that a long chain does
-    not cost one step per edge.
+    ``measure`` gives the number by which a change is noticed. ``shortcut`` improves the
+    ``(node, value, changed)`` rows between passes, so that a long chain does not cost one step per edge.
     """
     # A loop at every node hands it its own value, so that a step reads the values only once.
     links = edges.select("src", "dst").union(values.select("node", "node"))
@@ -45,15 +47,14 @@ def settle(
     merged = merge(F.when(is_own, value).otherwise(carry(value))).alias("value")
     before = F.max(F.when(is_own, measure(value))).alias("before")
     table = LoopTable()
-    for n_passes in count(1):
+    while True:
         for _ in range(_STEPS_PER_PASS):
             offers = skew_join(links, values.select(F.col("node").alias("dst"), value), "dst")
             values = offers.groupBy(F.col("src").alias("node")).agg(merged, before)
         values = table.write(values.select("node", value, (measure(value) != F.col("before")).alias("changed")))
         if values.where("changed").isEmpty():
             break
-        if n_passes > patience:
-            values = shortcut(values)
+        values = shortcut(values)
     return values.drop("changed")
 
 
@@ -70,21 +71,56 @@ def _merge_along_chains(sketches: DataFrame, edges: DataFrame) -> DataFrame:
     return linked
 
 
+def _widened(sketches: DataFrame, links: DataFrame) -> DataFrame:
+    """Let ``(node, value, est_size, n_idle)`` see one hop further, and add whether that has ``changed`` them.
+
+    ``n_idle`` counts the steps for which a small sketch has stayed the same. Such a sketch is not sent
+    along the edges again, and a finished node keeps only its size.
+    """
+    is_own, n_idle, size, before = F.col("src") == F.col("dst"), F.col("n_idle"), F.col("est_size"), F.col("before")
+    is_open = n_idle < _IDLE_STEPS_TO_FINISH
+    offers = skew_join(links, sketches.withColumnRenamed("node", "dst"), "dst").where(is_own | (n_idle == 0))
+    merged = offers.groupBy(F.col("src").alias("node")).agg(
+        F.hll_union_agg("value").alias("value"),
+        F.max(F.when(is_own, size)).alias("before"),
+        F.max(F.when(is_own, n_idle)).alias("n_idle"),
+    )
+    return (
+        merged.withColumn("est_size", F.when(is_open, F.hll_sketch_estimate("value")).otherwise(before))
+        .withColumn("n_idle", F.when((size == before) & (size <= _MAX_LISTED_NODES), n_idle + 1).otherwise(0))
+        .select("node", F.when(is_open, F.col("value")).alias("value"), size, n_idle, (size != before).alias("changed"))
+    )
+
+
 def approx_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, est_size)``: about how many nodes each one reaches, itself included.
 
-    Each node keeps a HyperLogLog sketch of at most two kilobytes, with a standard error of 2.3%.
+    Each node keeps a HyperLogLog sketch of at most two kilobytes, with a standard error of 2.3%. A node
+    that finds nothing new at some distance will find nothing beyond it, and has passed on all that it
+    knows. It is then finished, and leaves the graph with its edges.
     """
     own = nodes.groupBy("node").agg(F.hll_sketch_agg("node", _SKETCH_LOG2_BUCKETS).alias("value"))
-    sketches = settle(
-        materialize(own),
+    sketches, sizes = materialize(own).withColumns({"est_size": F.lit(1), "n_idle": F.lit(0)}), []
+    for _ in range(_PASSES_BEFORE_SHORTCUTS):
+        links = edges.select("src", "dst").union(sketches.select("node", "node"))
+        for _ in range(_STEPS_PER_PASS):
+            sketches = _widened(sketches, links)
+        sketches = materialize(sketches)
+        if sketches.where("changed").isEmpty():
+            return union_all([*sizes, sketches.select("node", "est_size")])
+        sizes.append(sketches.where(F.isnull("value")).select("node", "est_size"))
+        sketches = sketches.where(F.isnotnull("value"))
+        for end in ("dst", "src"):
+            edges = skew_join(edges, sketches.select("node").toDF(end), end, "left_semi")
+        edges = materialize(edges)
+    settled = settle(
+        sketches.select("node", "value"),
         edges,
         F.hll_union_agg,
         shortcut=lambda unsettled: _merge_along_chains(unsettled, edges),
         measure=F.hll_sketch_estimate,
-        patience=4,
     )
-    return sketches.select("node", F.hll_sketch_estimate("value").alias("est_size"))
+    return union_all([*sizes, settled.select("node", F.hll_sketch_estimate("value").alias("est_size"))])
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
