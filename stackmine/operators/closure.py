@@ -108,24 +108,34 @@ def planned_packages(
     walks = _validated(depth_first.finishing_order(roots, routes), snapshot, ecosystems)
     walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*ecosystems.systems))
     walks = walks.select("root", "step", *PACKAGE, "install_name", (F.col("node") == F.col("root")).alias("is_root"))
+    roots = roots.withColumn("root_no", F.row_number().over(Window.partitionBy("project_id").orderBy("root")))
+    # As one number, a position is aggregated without sorting. Its last bit says that the package is the root.
+    position = F.shiftleft(F.col("root_no").cast("bigint"), 32) + 2 * F.col("step") + F.col("is_root").cast("int")
     return (
         by_project(roots, walks)
         .groupBy("project_id", *PACKAGE, "install_name")
-        .agg(F.bool_or("is_root").alias("is_direct"), F.min(F.struct("root", "step", "is_root")).alias("position"))
-        .withColumn("is_transitive", ~F.col("position.is_root"))
+        .agg(F.bool_or("is_root").alias("is_direct"), F.min(position).alias("position"))
+        .withColumn("is_transitive", F.col("position") % 2 == 0)
     )
 
 
 def install_order(planned: DataFrame, routes: DataFrame) -> DataFrame:
     """Number the installable ``planned_packages`` of each project from 1, in ``install_pos``.
 
-    A plan can be as long as the graph. Where that is too large for one task, plans are numbered in slices.
+    A plan can be as long as the graph. Those that are too long for one task are numbered in slices.
     """
-    installed = planned.where(F.isnotnull("install_name"))
-    if routes.count() > depth_first.MAX_EDGES_PER_TASK:
-        ranked = rank_rows(materialize(installed), ["project_id"], ["position"])
+
+    def in_one_task(plans: DataFrame) -> DataFrame:
+        return plans.withColumn("rank_no", F.row_number().over(Window.partitionBy("project_id").orderBy("position")))
+
+    installed, max_rows = planned.where(F.isnotnull("install_name")), depth_first.MAX_EDGES_PER_TASK
+    if is_large := routes.count() > max_rows:
+        installed = materialize(installed)
+        too_long = materialize(installed.groupBy("project_id").count().where(F.col("count") > max_rows))
+    if is_large and not too_long.isEmpty():
+        short, long = (skew_join(installed, too_long, "project_id", how) for how in ("left_anti", "left_semi"))
+        ranked = in_one_task(short).unionByName(rank_rows(long, ["project_id"], ["position"]).drop("group_size"))
     else:
-        in_order = Window.partitionBy("project_id").orderBy("position")
-        ranked = installed.withColumn("rank_no", F.row_number().over(in_order))
+        ranked = in_one_task(installed)
     install_pos = F.col("rank_no").cast("int").alias("install_pos")
     return ranked.select("project_id", install_pos, *PACKAGE, "install_name", "is_direct", "is_transitive")

@@ -21,10 +21,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stackmine.operators import components
+from stackmine.operators import components, lots
 from stackmine.operators.joins import best_per_key, rank_rows, salted_join, skew_join
 from stackmine.operators.packed_graph import PackedGraph, is_small, walk_shared
-from stackmine.operators.traversal import reachable
+from stackmine.operators.traversal import deal_lots
 from stackmine.sources.scratch import LoopTable, materialize, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
@@ -63,24 +63,9 @@ def _finished(graph: PackedGraph, roots: np.ndarray) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns, names=["root", "barred", "node", "step", "depth", "is_exit"])
 
 
-def _walk_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
-    roots = rows.filter(rows["ordinal"].is_null()).select(["src", "dst"])
-    return _finished(*PackedGraph.of(rows.filter(rows["ordinal"].is_valid())).including(roots))
-
-
 def _walk_lots(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Walk from ``roots`` over the ``edges`` of their ``lot``. An exit is another node that has none there."""
-    # A root travels as an edge without an ordinal, to the node that it must not enter.
-    starts = roots.select("lot", "root", F.lit(None), "barred")
-    rows = edges.select("lot", "src", "ordinal", "dst").union(starts)
-    return rows.repartition(task_count(rows.sparkSession), "lot").groupBy("lot").applyInArrow(_walk_lot, _WALKS)
-
-
-def _edges_below(roots: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each ``lot``, the rows of ``edges`` that a walk from any of its roots can meet."""
-    reached = reachable(roots.select(F.col("lot").alias("root"), F.col("root").alias("node")), edges, start="node")
-    return salted_join(reached.select("root", "node").toDF("lot", "src"), edges, "src", fans_out=True)
+    return lots.walk(roots.select("lot", "root", "barred"), edges, _finished, _WALKS)
 
 
 def _in_blocks(edges: DataFrame) -> DataFrame:
@@ -96,12 +81,12 @@ def _walk_blocks(roots: DataFrame, edges: DataFrame) -> DataFrame:
     edges, n_lots = _in_blocks(edges), task_count(edges.sparkSession)
     homes = edges.select(F.col("src").alias("root"), "block").distinct()
     order = roots.selectExpr("root", "barred", "root AS node", "0L AS step", "0 AS depth", "true AS is_exit")
-    table = LoopTable()
+    table, lot = LoopTable(), F.coalesce("block", F.lit(-1)) * n_lots + F.pmod(F.hash("root"), n_lots)
     while not (exits := order.where("is_exit").withColumn("entry", F.struct("node", "barred"))).isEmpty():
         entries = exits.select(F.col("node").alias("root"), "barred").distinct().join(homes, "root", "left")
-        entries = materialize(entries.withColumn("lot", F.struct("block", F.pmod(F.hash("root"), n_lots))))
-        lots = entries.select("block", "lot").distinct()
-        walks = _walk_lots(entries, salted_join(edges, lots, "block", fans_out=True))
+        entries = materialize(entries.withColumn("lot", lot))
+        block_lots = entries.select("block", "lot").distinct()
+        walks = _walk_lots(entries, salted_join(edges, block_lots, "block", fans_out=True))
         inner = walks.select(F.struct(F.col("root").alias("node"), "barred").alias("entry"), F.struct("*").alias("new"))
         entered = salted_join(exits, materialize(inner), "entry", fans_out=True).select(
             "root", "barred", "new.node", "step", F.col("depth") + F.col("new.depth"), "new.is_exit", "new.step"
@@ -126,12 +111,8 @@ def finishing_order(roots: DataFrame, edges: DataFrame) -> DataFrame:
     if is_small(edges, MAX_EDGES_PER_TASK):
         return walk_shared(roots, edges, _finished, _WALKS).select(result)
 
-    n_lots = max(task_count(edges.sparkSession), ceil(4 * edges.count() / MAX_EDGES_PER_TASK))
-    roots = roots.withColumn("lot", F.pmod(F.xxhash64("root"), n_lots))
-    below = materialize(_edges_below(roots, edges))
-    oversized = materialize(below.groupBy("lot").count().where(F.col("count") > MAX_EDGES_PER_TASK))
-    walks = _walk_lots(*(skew_join(rows, oversized, "lot", "left_anti") for rows in (roots, below))).select(result)
-    if oversized.isEmpty():
+    dealt = deal_lots(roots, edges, MAX_EDGES_PER_TASK)
+    walks = _walk_lots(dealt.roots, dealt.edges).select(result)
+    if dealt.left_roots is None:
         return walks
-    roots, below = (skew_join(rows, oversized, "lot", "left_semi").drop("lot") for rows in (roots, below))
-    return walks.union(_walk_blocks(roots, materialize(below.distinct())).select(result))
+    return walks.union(_walk_blocks(dealt.left_roots, materialize(dealt.left_edges)).select(result))
