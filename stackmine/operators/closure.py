@@ -17,7 +17,7 @@ from stackmine.functions import ColumnOrName
 from stackmine.functions.names import PACKAGE, package_label
 from stackmine.operators import depth_first, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
-from stackmine.operators.joins import rank_rows, salted_join
+from stackmine.operators.joins import rank_rows, salted_join, skew_join
 from stackmine.operators.registry import validate_packages
 from stackmine.sources.scratch import materialize
 
