@@ -39,12 +39,16 @@ Search = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Deal(NamedTuple):
-    """The ``roots`` and ``edges`` of each ``lot``. Roots that fit in none are left over, with their edges."""
+    """The ``roots`` and ``edges`` of each ``lot``. Roots that fit in none are left over, with their edges.
+
+    The numbers of the lots fall evenly on ``n_tasks`` tasks.
+    """
 
     roots: DataFrame
     edges: DataFrame
     left_roots: DataFrame | None = None
     left_edges: DataFrame | None = None
+    n_tasks: int = 1
 
 
 def _as_bits(members: DataFrame) -> DataFrame:
@@ -85,26 +89,30 @@ def _reached(starts: DataFrame, links: DataFrame, search: Search) -> DataFrame:
     return _merged(reached.drop("fresh").union(_as_bits(beyond)))
 
 
-def deal(roots: DataFrame, edges: DataFrame, max_edges: int, search: Search) -> Deal:
-    """Deal distinct ``roots`` into lots, below each of which lie at most ``max_edges`` of the ``edges``.
+def deal(
+    roots: DataFrame, edges: DataFrame, max_edges: int, search: Search, by: str = "root", lot_size: int | None = None
+) -> Deal:
+    """Deal the rows of ``roots`` into lots, below each of which lie at most ``max_edges`` of the ``edges``.
 
-    ``edges`` holds ``(src, ordinal, dst)`` and should be materialized.
+    Rows that agree in the column ``by`` share a lot, and a lot starts with up to about ``lot_size`` rows.
+    ``edges`` holds ``(src, ordinal, dst)``, keeps any further columns, and should be materialized.
     """
-    roots, edges = materialize(roots), edges.select("src", "ordinal", "dst").dropna()
+    roots, edges = materialize(roots), edges.dropna(subset=["src", "ordinal", "dst"])
     root, src, dst = (F.xxhash64(F.col(name).cast(edges.schema["src"].dataType)) for name in ("root", "src", "dst"))
     links = materialize(edges.select(src.alias("src"), dst.alias("dst")))
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
-    n_lots = n_cores * ceil(max(1, roots.count() / _ROOTS_PER_LOT, links.count() / _EDGES_PER_LOT) / n_cores)
+    n_needed = max(1, roots.count() / (lot_size or _ROOTS_PER_LOT), links.count() / _EDGES_PER_LOT)
+    n_lots = n_tasks = n_cores * ceil(n_needed / n_cores)
     lot_roots, lot_edges = [], []
     while True:
-        dealt = roots.withColumn("lot", F.pmod(root, n_lots).cast("int"))
+        dealt = roots.withColumn("lot", F.pmod(root if by == "root" else F.xxhash64(by), n_lots).cast("int"))
         reached = _reached(dealt.select("lot", root.alias("node")), links, search)
         below = _as_lots(materialize(edges.join(reached, src == F.col("node")).drop("node")))
         oversized = [row.lot for row in below.groupBy("lot").count().where(F.col("count") > max_edges).collect()]
         is_oversized = F.col("lot").isin(oversized)
         lot_roots.append(dealt.where(~is_oversized))
         lot_edges.append(below.where(~is_oversized))
-        fitting = Deal(union_all(lot_roots), union_all(lot_edges))
+        fitting = Deal(union_all(lot_roots), union_all(lot_edges), n_tasks=n_tasks)
         if not oversized:
             return fitting
         roots = dealt.where(is_oversized).drop("lot")

@@ -69,8 +69,8 @@ Walker = Callable[[PackedGraph, np.ndarray], Iterator[pa.RecordBatch]]
 
 
 def is_small(edges: DataFrame, max_edges: int = MAX_SHARED_EDGES) -> bool:
-    """Whether ``(src, ordinal, dst)`` rows are few and short enough to be sent to every executor."""
-    n_bytes = F.octet_length(F.concat_ws(" ", *_EDGE))
+    """Whether ``(src, ordinal, dst)`` rows, with any further columns, are small enough to go to every executor."""
+    n_bytes = F.octet_length(F.concat_ws(" ", *(F.col(name).cast("string") for name in edges.columns)))
     return edges.count() <= max_edges and edges.agg(F.zeroifnull(F.sum(n_bytes))).first()[0] <= MAX_SHARED_BYTES
 
 

@@ -1,14 +1,16 @@
 """Reports that hold the corpus, the graph and the inferred environments against each other."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions import requirements
-from stackmine.functions.arrays import collect_sorted, filter_map
+from stackmine.functions.arrays import collect_sorted, count_of, filter_map
 from stackmine.functions.dates import utc_month
 from stackmine.functions.names import PACKAGE, mention_key, normalized_token, package_label, package_token, token_of
 from stackmine.functions.urls import without_trailing_slashes
-from stackmine.operators import closure, extraction, graph, pairs, traversal
+from stackmine.operators import closure, extraction, graph, joint_walks, pairs, traversal
 from stackmine.operators.baskets import item_counts, to_sets, weighted_baskets
 from stackmine.operators.components import Condensation
 from stackmine.operators.graph import DST, EDGE, SRC, PackageGraph, distinct_packages
@@ -119,22 +121,9 @@ def association_evidence(edges: DataFrame, baskets: DataFrame, min_confidence: f
     return measured.select(*EDGE, "n_src", "n_both", confidence.alias("observed_confidence"), verdict.alias("verdict"))
 
 
-def rule_source_comparison(
-    requests: DataFrame, direct: DataFrame, package_graph: PackageGraph, associations: DataFrame, snapshot: DataFrame
-) -> DataFrame:
-    """Per request: how many valid packages it installs directly and under each choice of edges.
-
-    The last choice adds only the strong associations to the resource edges.
-    """
-    nodes = package_graph.packages
-    edges = graph.dependency_edges(package_graph, graph.keyed_associations(nodes, associations))
-    edges = edges.join(graph.association_edges(nodes, graph.strong_associations(associations)), EDGE, "left")
-    choices = {
-        "deps": F.col("by_resource"),
-        "assoc": F.col("by_association"),
-        "both": F.lit(True),
-        "strong": F.col("by_resource") | F.isnotnull("n_associations"),
-    }
+def _counts_by_root(roots: DataFrame, edges: DataFrame, choices: dict[str, Column], snapshot: DataFrame) -> DataFrame:
+    """The counts of ``rule_source_comparison``, from one walk per distinct root and choice."""
+    direct = roots.withColumns(closure.node_parts("root"))
     every_choice = direct.select("pkg_key", F.explode(F.lit(list(choices))).alias("rules"))
     roots = every_choice.select(closure.node_name("rules", F.lit("pip"), "pkg_key").alias("root"))
     reached = traversal.reachable(roots, materialize(closure.route_edges(edges, choices)))
@@ -145,13 +134,51 @@ def rule_source_comparison(
     flags = validate_packages(flags, snapshot).where("is_valid")
     flags = flags.withColumn("direct", (F.col("pkg_system") == "pip") & (F.col("pkg_key") == F.col("root")))
     kinds = ["direct", *choices]
-    counts = (
+    return (
         closure.by_project(direct.select("project_id", F.col("pkg_key").alias("root")), flags)
         .groupBy("project_id", *PACKAGE)
         .agg(*(F.bool_or(kind).alias(kind) for kind in kinds))
         .groupBy("project_id")
         .agg(*(F.count_if(kind).alias(f"n_{kind}") for kind in kinds))
     )
+
+
+def rule_source_comparison(
+    requests: DataFrame, direct: DataFrame, package_graph: PackageGraph, associations: DataFrame, snapshot: DataFrame
+) -> DataFrame:
+    """Per request: how many valid packages it installs directly and under each choice of edges.
+
+    The last choice adds only the strong associations to the resource edges. An edge has a bit for each
+    choice that may use it, so one walk of one copy of the graph serves them all.
+    """
+    nodes = package_graph.packages
+    edges = graph.dependency_edges(package_graph, graph.keyed_associations(nodes, associations))
+    edges = edges.join(graph.association_edges(nodes, graph.strong_associations(associations)), EDGE, "left")
+    choices = {
+        "deps": F.col("by_resource"),
+        "assoc": F.col("by_association"),
+        "both": F.lit(True),
+        "strong": F.col("by_resource") | F.isnotnull("n_associations"),
+    }
+    # No edge has the bit of the direct dependencies, so only roots get it.
+    bits = {kind: 1 << place for place, kind in enumerate(["direct", *choices])}
+    mask = sum(F.when(allows, bits[name]).otherwise(0) for name, allows in choices.items())
+    node = partial(closure.node_name, F.lit(closure.ALL_RULES))
+    routes = edges.select(node(*SRC), mask, node(*DST)).toDF("src", "ordinal", "dst")
+    roots = direct.select("project_id", node(F.lit("pip"), "pkg_key").alias("root"))
+
+    def describe(rows: DataFrame) -> DataFrame:
+        validated = validate_packages(rows.withColumns(closure.node_parts("node")), snapshot)
+        return validated.withColumn("about", F.when(F.col("is_valid"), F.struct("is_valid")))
+
+    def count(kind: str) -> Column:
+        return count_of(F.filter("nodes.mark", lambda mark: mark.bitwiseAND(bits[kind]) != 0)).alias(f"n_{kind}")
+
+    def counted(lists: DataFrame) -> DataFrame:
+        return lists.select("project_id", *map(count, bits))
+
+    by_root = partial(_counts_by_root, edges=edges, choices=choices, snapshot=snapshot)
+    counts = joint_walks.walk(roots, routes, joint_walks.open_bits, describe, counted, by_root)
     return requests.select("project_id").join(counts, "project_id", "left").fillna(0)
 
 

@@ -137,9 +137,9 @@ def _search(frontier: DataFrame, jumps: DataFrame, method: type[_ByRoot | _ByNod
             walker = method(jumps, stride)
 
 
-def deal_lots(roots: DataFrame, edges: DataFrame, max_edges: int) -> lots.Deal:
+def deal_lots(roots: DataFrame, edges: DataFrame, max_edges: int, **options: str | int) -> lots.Deal:
     """``lots.deal``, with long chains followed by ever longer jumps."""
-    return lots.deal(roots, edges, max_edges, partial(reachable, start="node"))
+    return lots.deal(roots, edges, max_edges, partial(reachable, start="node"), **options)
 
 
 def _search_in_tasks(
@@ -154,7 +154,7 @@ def _search_in_tasks(
     if packed_graph.is_small(edges):
         walks = packed_graph.walk_shared(roots, edges, search, schema)
     else:
-        roots, edges, left_roots, _ = deal_lots(roots, edges, MAX_EDGES_PER_TASK)
+        roots, edges, left_roots, *_ = deal_lots(roots, edges, MAX_EDGES_PER_TASK)
         walks = lots.walk(roots, edges, search, schema)
     walks = materialize(walks.withColumn("path", F.array_prepend("path", label(F.col("root")))) if label else walks)
     if left_roots is not None:
