@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from stackmine.operators.joins import union_all
 from stackmine.operators.packed_graph import PackedGraph, Walker
-from stackmine.sources.scratch import LoopTable, materialize, task_count
+from stackmine.sources.scratch import materialize, scratch_path, task_count
 
 # Tasks carry this module's functions with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,22 +71,29 @@ def _merged(rows: DataFrame, *more: Column) -> DataFrame:
 def _reached(starts: DataFrame, links: DataFrame, search: Search) -> DataFrame:
     """The bits of all nodes below ``(lot, node)`` rows. A bit crosses a link only when it is new to its source.
 
-    Chains too long to be followed a hop at a time are left to ``search``.
+    A hop writes only the bits that it offers to other nodes, so the many late hops, which find little,
+    cost little. Chains too long to be followed a hop at a time are left to ``search``.
     """
-    table, fresh = LoopTable(), F.col("fresh")
-    reached = table.write(_merged(_as_bits(starts)).withColumn("fresh", F.col("bits")))
+    offers, fresh, paths = _as_bits(starts), F.col("fresh"), []
     gained = F.bit_or("bits").bitwiseXOR(F.bit_or("before")).alias("fresh")
+    spark, known, schema = starts.sparkSession, offers.limit(0), offers.schema
     for _ in range(_MAX_SINGLE_HOPS):
-        frontier = reached.where(fresh != 0).select(F.col("node").alias("src"), "word", fresh)
-        if not (n_nodes := frontier.count()):
-            return reached.drop("fresh")
-        # Left to itself, Spark would shuffle all links before it learns how small the frontier is.
-        offers = links.join(F.broadcast(frontier) if n_nodes <= _MAX_BROADCAST_NODES else frontier, "src")
-        known = reached.select("node", "word", "bits", F.col("bits").alias("before"))
-        reached = table.write(_merged(known.union(offers.select("dst", "word", fresh, F.lit(0))), gained))
-    ends = _as_lots(reached.where(fresh != 0).withColumn("bits", fresh)).select(F.col("lot").alias("root"), "node")
+        paths.append(scratch_path(spark))
+        _merged(offers).write.parquet(paths[-1])
+        offers = spark.read.schema(schema).parquet(paths[-1])
+        if not (n_nodes := offers.count()):
+            return _merged(known)
+        # Left to itself, Spark would shuffle all links and all known bits before it learns how few the offers are.
+        if is_small := n_nodes <= _MAX_BROADCAST_NODES:
+            known = known.join(F.broadcast(offers.select("node")), "node", "left_semi")
+        both = known.withColumn("before", F.col("bits")).union(offers.withColumn("before", F.lit(0)))
+        frontier = _merged(both, gained).where(fresh != 0).select("node", "word", fresh.alias("bits"))
+        sources = frontier.withColumnRenamed("node", "src")
+        offers = links.join(F.broadcast(sources) if is_small else sources, "src")
+        offers, known = offers.selectExpr("dst AS node", "word", "bits"), spark.read.schema(schema).parquet(*paths)
+    ends = _as_lots(frontier).select(F.col("lot").alias("root"), "node")
     beyond = search(materialize(ends), links).withColumnRenamed("root", "lot")
-    return _merged(reached.drop("fresh").union(_as_bits(beyond)))
+    return _merged(known.union(_as_bits(beyond)))
 
 
 def deal(

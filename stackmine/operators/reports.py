@@ -51,7 +51,7 @@ def apt_audit(mentions: DataFrame, packages: DataFrame, edges: DataFrame) -> Dat
     """For each file that installs from pip: the apt packages that the graph expects of it, against those it installs.
 
     A row is ``(file_id, n_pip, n_unknown, confirmed, missing, unexplained)``. The graph is walked
-    once per distinct pip package, and files meet only the apt packages that were found.
+    once per distinct pip package, and files meet only the apt packages that were found, as one list for each.
     """
     installed = materialize(_named_packages(mentions).select("file_id", *PACKAGE).distinct())
     is_apt, key = F.col("pkg_system") == "apt", F.col("pkg_key")
@@ -59,27 +59,23 @@ def apt_audit(mentions: DataFrame, packages: DataFrame, edges: DataFrame) -> Dat
     roots = installed.where(~is_apt).select("file_id", node.alias("root"))
     routes = materialize(closure.route_edges(edges, {closure.ALL_RULES: F.lit(True)}))
     reached = traversal.reachable(roots, routes).withColumns(closure.node_parts("node")).where(is_apt)
-    expected = salted_join(roots, reached.select("root", *PACKAGE), "root", fans_out=True)
-
-    facts = (
-        skew_join(installed, distinct_packages(packages), PACKAGE, "left")
-        .unionByName(expected, allowMissingColumns=True)
-        .groupBy("file_id", *PACKAGE)
-        .agg(
-            F.bool_or(F.isnull("root")).alias("is_installed"),
-            F.bool_or(F.isnotnull("root")).alias("is_expected"),
-            F.bool_or(F.isnotnull("canonical_id")).alias("is_known"),
-        )
-    )
-    is_installed, is_expected = F.col("is_installed"), F.col("is_expected")
-    audits = facts.groupBy("file_id").agg(
+    needs = reached.groupBy("root").agg(F.collect_list(key).alias("needs"))
+    needs = needs.withColumns(closure.node_parts("root")).select(*PACKAGE, "needs")
+    facts = skew_join(installed, distinct_packages(packages).join(needs, PACKAGE, "full"), PACKAGE, "left")
+    files = facts.groupBy("file_id").agg(
         F.count_if(~is_apt).alias("n_pip"),
-        F.count_if(~is_apt & ~F.col("is_known")).alias("n_unknown"),
-        collect_sorted(F.when(is_expected & is_installed, key)).alias("confirmed"),
-        collect_sorted(F.when(is_expected & ~is_installed, key)).alias("missing"),
-        collect_sorted(F.when(is_apt & ~is_expected, key)).alias("unexplained"),
+        F.count_if(~is_apt & F.isnull("canonical_id")).alias("n_unknown"),
+        F.collect_list(F.when(is_apt, key)).alias("installed"),
+        F.flatten(F.collect_list("needs")).alias("expected"),
+    )
+    return files.where(F.col("n_pip") > 0).select(
+        "file_id",
+        "n_pip",
+        "n_unknown",
+        F.sort_array(F.array_intersect("expected", "installed")).alias("confirmed"),
+        F.sort_array(F.array_except("expected", "installed")).alias("missing"),
+        F.sort_array(F.array_except("installed", "expected")).alias("unexplained"),
     )
-    return audits.where(F.col("n_pip") > 0)
 
 
 def approx_package_reach(files: DataFrame) -> DataFrame:

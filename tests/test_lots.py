@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stackmine.operators import lots, packed_graph, traversal
@@ -69,3 +70,11 @@ def test_roots_that_fit_in_no_lot_are_searched_by_joins(spark, monkeypatch):
     pairs = [(0, n) for n in range(100, 140)] + [(n, draw.randrange(100, 140)) for n in range(1, 12)] + [(100, 200)]
     found = traversal.reachable(spark.range(12).toDF("root"), _edges(spark, pairs))
     assert_same_rows(found, _distances(pairs, range(12)))
+
+
+def test_late_hops_do_not_write_again_what_was_reached_before(spark, monkeypatch):
+    links, written, write = _edges(spark, [(-n, -n - 1) for n in range(5)]), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: written.append(path) or write(writer, path))
+    reached = lots._reached(spark.range(1000).selectExpr("0 AS lot", "id AS node"), links, search=None)
+    assert_same_rows(reached, [(node, 0, 1) for node in range(-5, 1000)])
+    assert spark.read.parquet(*written).count() == 1005
