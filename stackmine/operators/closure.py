@@ -1,13 +1,15 @@
 """Follow the package graph from the direct dependencies of many projects at once.
 
-Projects far outnumber packages, so the graph is walked once per distinct direct dependency and
-never per project. A project's result is then a join and an aggregation over the walks of its roots.
+A task walks each of its projects from all of that project's roots together, so no walk is shuffled.
+Where a project reaches too much for one task, or projects are fewer than tasks, the graph is walked
+once per distinct root. A project's result is then a join and an aggregation over the walks of its roots.
 
 ``direct`` holds ``(project_id, only_rules, pkg_system, pkg_key)``, ``routes`` is the materialized table
 that ``route_edges`` gives, and ``snapshot`` is the registry snapshot.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import ColumnOrName
 from stackmine.functions.names import PACKAGE, package_label
-from stackmine.operators import depth_first, traversal
+from stackmine.operators import depth_first, joint_walks, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
 from stackmine.operators.joins import rank_rows, salted_join, skew_join
 from stackmine.operators.registry import validate_packages
@@ -32,7 +34,7 @@ def node_name(rules: ColumnOrName, system: ColumnOrName, key: ColumnOrName) -> C
 
 def node_parts(node: ColumnOrName) -> dict[str, Column]:
     parts = F.split(node, _SEPARATOR, 3)
-    return {name: parts[index] for index, name in enumerate(["rules", *PACKAGE])}
+    return {name: F.get(parts, index) for index, name in enumerate(["rules", *PACKAGE])}
 
 
 def route_edges(edges: DataFrame, rule_sets: Mapping[str, Column] | None = None) -> DataFrame:
@@ -69,9 +71,19 @@ def dependency_closure(
     direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
 ) -> DataFrame:
     """``(project_id, pkg_system, pkg_key, hops, is_valid)``. Invalid packages are walked through."""
-    roots = project_roots(direct)
-    reached = by_project(roots, _validated(traversal.reachable(roots, routes), snapshot, ecosystems))
-    nearest = reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
+    validated = partial(_validated, snapshot=snapshot, ecosystems=ecosystems)
+
+    def describe(nodes: DataFrame) -> DataFrame:
+        return validated(nodes).withColumn("about", F.struct(*PACKAGE, "is_valid"))
+
+    def as_rows(lists: DataFrame) -> DataFrame:
+        return lists.select("project_id", F.inline("nodes")).withColumnRenamed("mark", "hops")
+
+    def by_root(roots: DataFrame) -> DataFrame:
+        reached = by_project(roots, validated(traversal.reachable(roots, routes)))
+        return reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
+
+    nearest = joint_walks.walk(project_roots(direct), routes, joint_walks.distances, describe, as_rows, by_root)
     return nearest.select("project_id", *PACKAGE, "hops", "is_valid")
 
 
