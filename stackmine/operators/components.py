@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most edges that one task is given to search for cycles or components.
 MAX_EDGES_PER_TASK = 100_000
+# Trimming is repeated for as long as it leaves less than this share of the edges.
+_MAX_SHARE_LEFT = 0.8
 
 
 def _endpoints(edges: DataFrame) -> DataFrame:
@@ -88,6 +90,17 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     return skew_join(entered, edges.select("src").distinct().toDF("dst"), "dst", "left_semi")
 
 
+def _core(edges: DataFrame) -> DataFrame:
+    """Trim many edges again and again. That moves each twice, where finding its region moves it in every step."""
+    table, n_before = LoopTable(), edges.count()
+    while True:
+        edges = table.write(_trimmed(edges))
+        n_left = edges.count()
+        if not MAX_EDGES_PER_TASK < n_left < _MAX_SHARE_LEFT * n_before:
+            return edges
+        n_before = n_left
+
+
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: nodes that reach each other share a component, named after the smallest.
 
@@ -97,7 +110,7 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     found = [nodes.select("node", F.col("node").alias("component"))]
     while not edges.isEmpty():
-        edges = materialize(_trimmed(edges))
+        edges = _core(edges)
         regions, is_component = _regions(edges), F.col("region.below") == F.col("region.above")
         found.append(regions.where(is_component).select("node", F.col("region.below").alias("component")))
 
