@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import ColumnOrName
+from stackmine.functions.arrays import collect_sorted
 from stackmine.functions.names import PACKAGE, package_label
 from stackmine.operators import depth_first, joint_walks, traversal
 from stackmine.operators.graph import DST, RULE_FLAGS, SRC
@@ -103,34 +104,99 @@ def dependency_paths(
     return best.where(F.col("best.hops") > 0).select("project_id", *PACKAGE, F.col("best.path").alias("chain"))
 
 
-def planned_packages(
-    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+def _plan_entries(
+    nodes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems, details: DataFrame | None = None
 ) -> DataFrame:
-    """``(project_id, pkg_system, pkg_key, install_name, is_direct, is_transitive, position)``.
+    """Add ``about``: what a plan says of each node's package, or null if plans leave it out."""
+    entries, fields = _validated(nodes, snapshot, ecosystems), [*PACKAGE, "install_name"]
+    if details is not None:
+        entries, fields = skew_join(entries, details, PACKAGE, "left"), fields + details.drop(*PACKAGE).columns
+    is_planned = F.col("is_valid") | ~F.col("pkg_system").isin(*ecosystems.systems)
+    return entries.withColumn("about", F.when(is_planned, F.struct(*fields)))
 
-    Sorting a project's rows by ``position`` gives the depth-first post-order from its roots, taken in
-    ascending order with one shared visited set. What earlier roots have visited is closed under
-    dependencies, so skipping it leaves the rest of a later root's own order as it was. A package
-    therefore belongs to the first root that reaches it, at the place it has in that root's walk.
 
-    Packages of an unsupported system are kept, without an ``install_name``, so that callers can refuse
-    such plans. Other invalid packages are walked through and left out.
+def _plan_flags(mark: Column) -> dict[str, Column]:
+    bits = {"is_direct": joint_walks.IS_ROOT, "is_transitive": joint_walks.IS_BELOW_ROOT}
+    return {name: mark.bitwiseAND(bit) != 0 for name, bit in bits.items()}
+
+
+def _planned_by_root(roots: DataFrame, routes: DataFrame, describe: joint_walks.Step) -> DataFrame:
+    """``planned_packages`` from one walk per distinct root.
+
+    What earlier roots have visited is closed under dependencies, so skipping it leaves the rest of a
+    later root's own order as it was. A package therefore belongs to the first root that reaches it, at
+    the place it has in that root's walk.
     """
-    roots = project_roots(direct)
-    walks = _validated(depth_first.finishing_order(roots, routes), snapshot, ecosystems)
-    walks = walks.where(F.col("is_valid") | ~F.col("pkg_system").isin(*ecosystems.systems))
-    walks = walks.select("root", "step", *PACKAGE, "install_name", (F.col("node") == F.col("root")).alias("is_root"))
+    walks = describe(depth_first.finishing_order(roots, routes)).where(F.isnotnull("about"))
+    fields = walks.schema["about"].dataType.names
+    walks = walks.select("root", "step", "about.*", (F.col("node") == F.col("root")).alias("is_root"))
     roots = roots.withColumn("root_no", F.row_number().over(Window.partitionBy("project_id").orderBy("root")))
     # As one number, a position is aggregated without sorting. Its last bit says that the package is the root.
     position = F.shiftleft(F.col("root_no").cast("bigint"), 32) + 2 * F.col("step") + F.col("is_root").cast("int")
     return (
         by_project(roots, walks)
-        .groupBy("project_id", *PACKAGE, "install_name")
+        .groupBy("project_id", *fields)
         .agg(F.bool_or("is_root").alias("is_direct"), F.min(position).alias("position"))
         .withColumn("is_transitive", F.col("position") % 2 == 0)
     )
 
 
+def planned_packages(
+    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+) -> DataFrame:
+    """``(project_id, pkg_system, pkg_key, install_name, is_direct, is_transitive, position)``.
+
+    Sorting a project's rows by ``position`` gives the depth-first post-order from its roots, taken in
+    ascending order with one shared visited set.
+
+    Packages of an unsupported system are kept, without an ``install_name``, so that callers can refuse
+    such plans. Other invalid packages are walked through and left out.
+    """
+    describe = partial(_plan_entries, snapshot=snapshot, ecosystems=ecosystems)
+
+    def as_rows(lists: DataFrame) -> DataFrame:
+        rows = lists.select("project_id", F.posexplode("nodes").alias("position", "package"))
+        rows = rows.select("project_id", "package.*", F.col("position").cast("bigint"))
+        return rows.withColumns(_plan_flags(F.col("mark"))).drop("mark")
+
+    by_root = partial(_planned_by_root, routes=routes, describe=describe)
+    planned = joint_walks.walk(project_roots(direct), routes, joint_walks.post_order, describe, as_rows, by_root)
+    return planned.select("project_id", *PACKAGE, "install_name", "is_direct", "position", "is_transitive")
+
+
+def as_lists(planned: DataFrame) -> DataFrame:
+    """``(project_id, packages)``: each project's rows of ``planned_packages`` as one array, in their order."""
+    package = F.struct(*planned.drop("project_id", "position").columns).alias("package")
+    return planned.groupBy("project_id").agg(collect_sorted("position", package)["package"].alias("packages"))
+
+
+def planned_lists(
+    direct: DataFrame,
+    routes: DataFrame,
+    snapshot: DataFrame,
+    ecosystems: Ecosystems = STANDARD,
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """``as_lists(planned_packages(...))``, without taking the walks apart into rows and sorting them again.
+
+    ``details`` holds up to one row per package, whose further columns become fields of the packages.
+    """
+    describe = partial(_plan_entries, snapshot=snapshot, ecosystems=ecosystems, details=details)
+
+    def flagged(package: Column) -> Column:
+        for name, flag in _plan_flags(package["mark"]).items():
+            package = package.withField(name, flag)
+        return package.dropFields("mark")
+
+    def finish(lists: DataFrame) -> DataFrame:
+        return lists.select("project_id", F.transform("nodes", flagged).alias("packages"))
+
+    def by_root(roots: DataFrame) -> DataFrame:
+        return as_lists(_planned_by_root(roots, routes, describe))
+
+    return joint_walks.walk(project_roots(direct), routes, joint_walks.post_order, describe, finish, by_root)
+
+
 def install_order(planned: DataFrame, routes: DataFrame) -> DataFrame:
     """Number the installable ``planned_packages`` of each project from 1, in ``install_pos``.
 

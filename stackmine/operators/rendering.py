@@ -10,18 +10,23 @@ from pyspark.sql import functions as F
 from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import render
 from stackmine.functions.arrays import collect_sorted, count_of, or_empty
+from stackmine.operators.closure import as_lists
 from stackmine.operators.python_sources import FILE, qualify_calls, third_party_imports
 
 
 def install_plans(requests: DataFrame, planned: DataFrame) -> DataFrame:
-    """Each request with its ``packages`` in install order, and whether it ``needs_other_system``."""
-    package = F.struct(*planned.drop("project_id", "position").columns)
-    is_installable = F.isnotnull("install_name")
-    in_order = collect_sorted(F.when(is_installable, F.struct("position", package.alias("package"))))
-    plans = planned.groupBy("project_id").agg(
-        in_order["package"].alias("packages"), F.bool_or(~is_installable).alias("needs_other_system")
+    """Each request with its ``packages`` in install order, and whether it ``needs_other_system``.
+
+    ``planned`` is ``closure.planned_lists``, or the rows of ``closure.planned_packages``.
+    """
+    lists = as_lists(planned) if "position" in planned.columns else planned
+    plans = lists.select(
+        "project_id",
+        F.filter("packages", lambda package: package["install_name"].isNotNull()).alias("packages"),
+        F.exists("packages", lambda package: package["install_name"].isNull()).alias("needs_other_system"),
     )
-    with_empty = requests.join(plans, "project_id", "left")
+    # Spark takes the lists to be as small as the roots that they grow from, and would broadcast them.
+    with_empty = requests.join(plans.hint("merge"), "project_id", "left")
     return with_empty.withColumn("packages", or_empty("packages")).fillna(False, ["needs_other_system"])
 
 

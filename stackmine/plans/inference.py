@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.functions.arrays import or_empty
-from stackmine.functions.names import PACKAGE
 from stackmine.functions.render import setting
 from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
@@ -66,20 +65,21 @@ class Planner:
     def paths(self) -> DataFrame:
         return closure.dependency_paths(*self.walk_inputs(), self.knowledge.ecosystems)
 
-    def _planned(self) -> DataFrame:
-        return closure.planned_packages(*self.walk_inputs(), self.knowledge.ecosystems)
-
     def install_order(self) -> DataFrame:
-        return closure.install_order(self._planned(), self.knowledge.routes())
+        planned = closure.planned_packages(*self.walk_inputs(), self.knowledge.ecosystems)
+        return closure.install_order(planned, self.knowledge.routes())
+
+    def _plans(self, details: DataFrame | None = None) -> DataFrame:
+        planned = closure.planned_lists(*self.walk_inputs(), self.knowledge.ecosystems, details)
+        return rendering.install_plans(self.requests, planned)
 
     @cached_property
     def plans(self) -> DataFrame:
-        return (self.folder / "plans").table(lambda: rendering.install_plans(self.requests, self._planned()))
+        return (self.folder / "plans").table(self._plans)
 
     def install_steps(self, versions: DataFrame) -> DataFrame:
         """The steps of every plan, also pinned to ``versions (pkg_system, pkg_key, version)``."""
-        versioned = skew_join(self._planned(), versions, PACKAGE, "left")
-        return rendering.install_steps(rendering.install_plans(self.requests, versioned), self.knowledge.ecosystems)
+        return rendering.install_steps(self._plans(versions), self.knowledge.ecosystems)
 
     def summary(self) -> DataFrame:
         return rendering.inference_summary(self.plans, self.imports, self.direct)
