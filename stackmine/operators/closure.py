@@ -27,6 +27,7 @@ from stackmine.sources.scratch import materialize
 ALL_RULES = "all"
 # Sorts before every other character, so node names sort like (rules, system, key).
 _SEPARATOR = "\0"
+_REACHED = "array<struct<pkg_system: string, pkg_key: string, is_valid: boolean, hops: int>>"
 
 
 def node_name(rules: ColumnOrName, system: ColumnOrName, key: ColumnOrName) -> Column:
@@ -69,23 +70,30 @@ def _validated(walks: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems) ->
 
 
 def dependency_closure(
-    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD
+    direct: DataFrame, routes: DataFrame, snapshot: DataFrame, ecosystems: Ecosystems = STANDARD, nested: bool = False
 ) -> DataFrame:
-    """``(project_id, pkg_system, pkg_key, hops, is_valid)``. Invalid packages are walked through."""
+    """``(project_id, pkg_system, pkg_key, hops, is_valid)``. Invalid packages are walked through.
+
+    If ``nested``, each project has one row, whose ``packages`` hold the other columns as structs.
+    """
     validated = partial(_validated, snapshot=snapshot, ecosystems=ecosystems)
 
     def describe(nodes: DataFrame) -> DataFrame:
         return validated(nodes).withColumn("about", F.struct(*PACKAGE, "is_valid"))
 
-    def as_rows(lists: DataFrame) -> DataFrame:
+    def finish(lists: DataFrame) -> DataFrame:
+        if nested:
+            return lists.select("project_id", F.col("nodes").cast(_REACHED).alias("packages"))
         return lists.select("project_id", F.inline("nodes")).withColumnRenamed("mark", "hops")
 
     def by_root(roots: DataFrame) -> DataFrame:
         reached = by_project(roots, validated(traversal.reachable(roots, routes)))
-        return reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
+        rows = reached.groupBy("project_id", *PACKAGE, "is_valid").agg(F.min("hops").alias("hops"))
+        packages = F.collect_list(F.struct(*PACKAGE, "is_valid", "hops")).alias("packages")
+        return rows.groupBy("project_id").agg(packages) if nested else rows
 
-    nearest = joint_walks.walk(project_roots(direct), routes, joint_walks.distances, describe, as_rows, by_root)
-    return nearest.select("project_id", *PACKAGE, "hops", "is_valid")
+    nearest = joint_walks.walk(project_roots(direct), routes, joint_walks.distances, describe, finish, by_root)
+    return nearest if nested else nearest.select("project_id", *PACKAGE, "hops", "is_valid")
 
 
 def dependency_paths(

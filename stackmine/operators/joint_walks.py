@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stackmine.operators import packed_graph, traversal
+from stackmine.operators.joins import union_all
 from stackmine.operators.packed_graph import PackedGraph
 from stackmine.sources.scratch import materialize, task_count
 
@@ -84,10 +85,9 @@ def open_bits(graph: PackedGraph, owners: Iterable[list[int]]) -> Iterator[dict[
 
 
 def _lists(graph: PackedGraph, ends: pa.Table, roots: pa.Table, visit: Visit) -> Iterator[pa.RecordBatch]:
-    """``(owner, nodes)`` for ``(owner, dst, about)`` roots. ``ends`` tells about the nodes that edges lead to."""
+    """``(owner, nodes)`` for ``(owner, dst)`` roots. ``ends`` holds ``(dst, about)`` for the nodes to be listed."""
     roots = roots.sort_by([("owner", "ascending"), ("dst", "ascending")])
     graph, numbers = graph.including(roots.select(["dst"]))
-    ends = pa.concat_tables([ends, roots.select(_END).cast(ends.schema)])
     about = ends["about"].combine_chunks().take(pc.index_in(graph.names, ends["dst"].combine_chunks()))
     is_listed, fields = about.is_valid().to_numpy(zero_copy_only=False), [field.name for field in about.type]
     owners = roots["owner"].combine_chunks().dictionary_encode(null_encoding="encode")
@@ -106,12 +106,21 @@ def _lists(graph: PackedGraph, ends: pa.Table, roots: pa.Table, visit: Visit) ->
             nodes, marks, offsets, first = [], [], [0], n_done
 
 
+def _small_graph(edges: DataFrame, describe: Step) -> pa.Table | None:
+    """The edges with what there is to say ``about`` their ends, if all that is small enough for every executor."""
+    if edges.count() > packed_graph.MAX_SHARED_EDGES:
+        return None
+    described = materialize(describe(edges.dropna().withColumn("node", F.col("dst"))).select(*_EDGE, "about"))
+    return described.toArrow() if packed_graph.is_small(described) else None
+
+
 def walk(roots: DataFrame, edges: DataFrame, visit: Visit, describe: Step, finish: Step, by_root: Step) -> DataFrame:
     """Walk from ``roots``, which hold an owner and a ``root``, over ``(src, dst)`` edges that may have an ``ordinal``.
 
     ``describe`` adds a struct ``about`` to rows with a ``node``. ``finish`` then gets each owner with its
     ``nodes``: these structs, with the ``mark`` and in the order that ``visit`` gives. A node whose struct
-    is null is walked through but not listed.
+    is null is walked through but not listed. Of a large graph, only the nodes that are reached get described.
+    ``edges`` is read several times, so it should be materialized.
 
     ``by_root`` gives the same result as ``finish`` from rows of ``roots``, with an owner's work spread over
     the tasks. It gets the owners below which lie too many edges for one task, or all if they are too few
@@ -122,26 +131,30 @@ def walk(roots: DataFrame, edges: DataFrame, visit: Visit, describe: Step, finis
     if n_owners < task_count(spark):
         return by_root(roots)
     edges = edges if "ordinal" in edges.columns else edges.withColumn("ordinal", F.lit(0))
-    edges = materialize(describe(edges.dropna().withColumn("node", F.col("dst"))).select(*_EDGE, "about"))
-    roots = describe(roots.withColumn("node", F.col("root"))).select(F.col(owner).alias("owner"), "root", "about")
-    schema = roots.select("owner", F.array(F.col("about").withField("mark", F.lit(0))).alias("nodes")).schema
+    roots = roots.select(F.col(owner).alias("owner"), "root")
+    described = describe(roots.withColumn("node", F.col("root"))).select("owner", F.col("root").alias("dst"), "about")
+    schema = described.select("owner", F.array(F.col("about").withField("mark", F.lit(0))).alias("nodes")).schema
 
-    if packed_graph.is_small(edges):
-        table, n_lots, left_roots = edges.toArrow(), max(task_count(spark), n_roots // _ROOTS_PER_LOT), None
+    if (table := _small_graph(edges, describe)) is not None:
+        n_lots, left_roots = max(task_count(spark), n_roots // _ROOTS_PER_LOT), None
         shared = spark.sparkContext.broadcast((tuple(PackedGraph.of(table.select(_EDGE))), table.select(_END)))
-        rows = roots.withColumnRenamed("root", "dst").withColumn("lot", F.pmod(F.hash("owner"), n_lots))
+        rows = described.withColumn("lot", F.pmod(F.hash("owner"), n_lots))
     else:
-        dealt = traversal.deal_lots(roots, edges, traversal.MAX_EDGES_PER_TASK, by="owner", lot_size=_ROOTS_PER_LOT)
-        rows = dealt.edges.unionByName(dealt.roots.withColumnRenamed("root", "dst"), allowMissingColumns=True)
+        options = {"by": "owner", "lot_size": _ROOTS_PER_LOT, "describe": describe}
+        dealt = traversal.deal_lots(roots, edges.select(_EDGE), traversal.MAX_EDGES_PER_TASK, **options)
+        listed = dealt.nodes.where(F.isnotnull("about")).select("lot", F.col("node").alias("dst"), "about")
+        rows = union_all([dealt.edges, listed, dealt.roots.withColumnRenamed("root", "dst")], pad=True)
         shared, n_lots, left_roots = None, dealt.n_tasks, dealt.left_roots
 
     def walk_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lot = pa.Table.from_batches(batches)
         if shared:
             graph, ends = shared.value
+            ends = pa.concat_tables([ends, lot.select(_END).cast(ends.schema)])
             return _lists(PackedGraph(*graph), ends, lot, visit)
-        below, starts = lot.filter(lot["ordinal"].is_valid()), lot.filter(lot["ordinal"].is_null())
-        return _lists(PackedGraph.of(below.select(_EDGE)), below.select(_END), starts, visit)
+        is_edge, is_end = lot["ordinal"].is_valid(), lot["about"].is_valid()
+        graph, ends = PackedGraph.of(lot.select(_EDGE).filter(is_edge)), lot.select(_END).filter(is_end)
+        return _lists(graph, ends, lot.filter(pc.invert(pc.or_(is_edge, is_end))), visit)
 
     lists = rows.repartitionById(n_lots, "lot").groupBy("lot").applyInArrow(walk_lot, schema.toNullable())
     found = finish(lists.toDF(owner, "nodes"))

@@ -41,7 +41,7 @@ Search = Callable[[DataFrame, DataFrame], DataFrame]
 class Deal(NamedTuple):
     """The ``roots`` and ``edges`` of each ``lot``. Roots that fit in none are left over, with their edges.
 
-    The numbers of the lots fall evenly on ``n_tasks`` tasks.
+    The numbers of the lots fall evenly on ``n_tasks`` tasks. ``nodes`` holds each ``node`` that a lot reaches.
     """
 
     roots: DataFrame
@@ -49,6 +49,7 @@ class Deal(NamedTuple):
     left_roots: DataFrame | None = None
     left_edges: DataFrame | None = None
     n_tasks: int = 1
+    nodes: DataFrame | None = None
 
 
 def _as_bits(members: DataFrame) -> DataFrame:
@@ -97,12 +98,19 @@ def _reached(starts: DataFrame, links: DataFrame, search: Search) -> DataFrame:
 
 
 def deal(
-    roots: DataFrame, edges: DataFrame, max_edges: int, search: Search, by: str = "root", lot_size: int | None = None
+    roots: DataFrame,
+    edges: DataFrame,
+    max_edges: int,
+    search: Search,
+    by: str = "root",
+    lot_size: int | None = None,
+    describe: Callable[[DataFrame], DataFrame] = lambda nodes: nodes,
 ) -> Deal:
     """Deal the rows of ``roots`` into lots, below each of which lie at most ``max_edges`` of the ``edges``.
 
     Rows that agree in the column ``by`` share a lot, and a lot starts with up to about ``lot_size`` rows.
     ``edges`` holds ``(src, ordinal, dst)``, keeps any further columns, and should be materialized.
+    ``describe`` adds columns to the reached nodes before these are copied to their lots.
     """
     roots, edges = materialize(roots), edges.dropna(subset=["src", "ordinal", "dst"])
     root, src, dst = (F.xxhash64(F.col(name).cast(edges.schema["src"].dataType)) for name in ("root", "src", "dst"))
@@ -110,16 +118,19 @@ def deal(
     n_cores = edges.sparkSession.sparkContext.defaultParallelism
     n_needed = max(1, roots.count() / (lot_size or _ROOTS_PER_LOT), links.count() / _EDGES_PER_LOT)
     n_lots = n_tasks = n_cores * ceil(n_needed / n_cores)
-    lot_roots, lot_edges = [], []
+    lot_roots, lot_edges, lot_nodes = [], [], []
     while True:
         dealt = roots.withColumn("lot", F.pmod(root if by == "root" else F.xxhash64(by), n_lots).cast("int"))
         reached = _reached(dealt.select("lot", root.alias("node")), links, search)
-        below = _as_lots(materialize(edges.join(reached, src == F.col("node")).drop("node")))
+        marked = materialize(edges.join(reached, src == F.col("node")).drop("node"))
+        ends = marked.selectExpr("dst AS node", "word", "bits").union(_as_bits(dealt.withColumnRenamed("root", "node")))
+        below = _as_lots(marked)
         oversized = [row.lot for row in below.groupBy("lot").count().where(F.col("count") > max_edges).collect()]
         is_oversized = F.col("lot").isin(oversized)
         lot_roots.append(dealt.where(~is_oversized))
         lot_edges.append(below.where(~is_oversized))
-        fitting = Deal(union_all(lot_roots), union_all(lot_edges), n_tasks=n_tasks)
+        lot_nodes.append(_as_lots(describe(_merged(ends))).where(~is_oversized))
+        fitting = Deal(union_all(lot_roots), union_all(lot_edges), n_tasks=n_tasks, nodes=union_all(lot_nodes))
         if not oversized:
             return fitting
         roots = dealt.where(is_oversized).drop("lot")

@@ -160,7 +160,7 @@ def rule_source_comparison(
     bits = {kind: 1 << place for place, kind in enumerate(["direct", *choices])}
     mask = sum(F.when(allows, bits[name]).otherwise(0) for name, allows in choices.items())
     node = partial(closure.node_name, F.lit(closure.ALL_RULES))
-    routes = edges.select(node(*SRC), mask, node(*DST)).toDF("src", "ordinal", "dst")
+    routes = materialize(edges.select(node(*SRC), mask, node(*DST)).toDF("src", "ordinal", "dst"))
     roots = direct.select("project_id", node(F.lit("pip"), "pkg_key").alias("root"))
 
     def describe(rows: DataFrame) -> DataFrame:
@@ -213,12 +213,21 @@ def declared_vs_inferred(declared: DataFrame, project_closure: DataFrame) -> Dat
 
 
 def shared_environments(project_closure: DataFrame) -> DataFrame:
-    """``(first_project_id, environment, n_projects)`` for each distinct set of installed packages."""
-    environment = collect_sorted(package_label()).alias("environment")
+    """``(first_project_id, environment, n_projects)`` for each distinct set of installed packages.
+
+    ``project_closure`` is ``closure.dependency_closure``. Its nested form saves grouping the packages by project.
+    """
+
+    def label(package: Column) -> Column:
+        return F.when(package["is_valid"], package_label(package["pkg_system"], package["pkg_key"]))
+
+    if "packages" in project_closure.columns:
+        installing = project_closure.where(F.array_contains("packages.is_valid", True))
+        projects = installing.select("project_id", F.sort_array(filter_map("packages", label)))
+    else:
+        projects = project_closure.where("is_valid").groupBy("project_id").agg(collect_sorted(package_label()))
     return (
-        project_closure.where("is_valid")
-        .groupBy("project_id")
-        .agg(environment)
+        projects.toDF("project_id", "environment")
         .groupBy("environment")
         .agg(F.min("project_id").alias("first_project_id"), F.count("*").alias("n_projects"))
         .select("first_project_id", "environment", "n_projects")

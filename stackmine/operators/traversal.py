@@ -137,7 +137,7 @@ def _search(frontier: DataFrame, jumps: DataFrame, method: type[_ByRoot | _ByNod
             walker = method(jumps, stride)
 
 
-def deal_lots(roots: DataFrame, edges: DataFrame, max_edges: int, **options: str | int) -> lots.Deal:
+def deal_lots(roots: DataFrame, edges: DataFrame, max_edges: int, **options: str | int | Callable) -> lots.Deal:
     """``lots.deal``, with long chains followed by ever longer jumps."""
     return lots.deal(roots, edges, max_edges, partial(reachable, start="node"), **options)
 

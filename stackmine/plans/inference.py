@@ -59,8 +59,8 @@ class Planner:
         direct, routes = concurrently(self.folder.spark, lambda: self.direct, self.knowledge.routes)
         return direct, routes, self.knowledge.snapshot()
 
-    def closure(self) -> DataFrame:
-        return closure.dependency_closure(*self.walk_inputs(), self.knowledge.ecosystems)
+    def closure(self, nested: bool = False) -> DataFrame:
+        return closure.dependency_closure(*self.walk_inputs(), self.knowledge.ecosystems, nested)
 
     def paths(self) -> DataFrame:
         return closure.dependency_paths(*self.walk_inputs(), self.knowledge.ecosystems)

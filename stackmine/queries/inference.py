@@ -221,7 +221,7 @@ def declared_vs_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of projects that one image could serve."""
-    return reports.shared_environments(_inference(spark, data_dir).closure())
+    return reports.shared_environments(_inference(spark, data_dir).closure(nested=True))
 
 
 def package_impact(spark: SparkSession, data_dir: str) -> DataFrame:

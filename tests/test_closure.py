@@ -1,4 +1,4 @@
-from stackmine.operators import closure, packed_graph, traversal
+from stackmine.operators import closure, packed_graph, reports, traversal
 from tests.brute_force.data import grouped
 from tests.brute_force.graph import adjacency, distances
 from tests.compare import assert_same_rows
@@ -25,3 +25,24 @@ def test_projects_that_fit_in_no_lot_get_their_closure_from_the_walks_of_their_r
     monkeypatch.setattr(closure, "by_project", lambda roots, walks: joined.append(roots) or by_project(roots, walks))
     assert_same_rows(closure.dependency_closure(*walk_inputs(spark)), CLOSURE)
     assert 0 < joined[0].count() < len(ROOTS)
+
+
+def _environments():
+    labels = grouped((project, f"{system}:{key}") for project, system, key, _, valid in CLOSURE if valid)
+    groups = grouped((tuple(sorted(names)), project) for project, names in labels.items())
+    return [(min(projects), environment, len(projects)) for environment, projects in groups.items()]
+
+
+def test_environments_are_shuffled_once_and_their_packages_are_not_regrouped(spark):
+    inputs = walk_inputs(spark)
+    found = reports.shared_environments(closure.dependency_closure(*inputs, nested=True))
+    assert_same_rows(found, _environments())
+    assert shuffled_rows(found) <= len(ROOTS) + len(grouped(ROOTS))
+    assert_same_rows(reports.shared_environments(closure.dependency_closure(*inputs)), _environments())
+
+
+def test_projects_that_fit_in_no_lot_share_environments_with_the_others(spark, monkeypatch):
+    monkeypatch.setattr(packed_graph, "MAX_SHARED_EDGES", 0)
+    monkeypatch.setattr(traversal, "MAX_EDGES_PER_TASK", 25)
+    nested = closure.dependency_closure(*walk_inputs(spark), nested=True)
+    assert_same_rows(reports.shared_environments(nested), _environments())

@@ -30,3 +30,17 @@ def test_one_walk_tells_which_kinds_of_edges_reach_each_node(spark, monkeypatch,
         one, two = (distances(adjacency([(a, b) for a, mask, b in edges if mask & bit]), starts) for bit in (1, 2))
         expected += [(owner, node, (node in one) + 2 * (node in two)) for node in {*one, *two} if node % 4]
     assert_same_rows(found, expected)
+
+
+def test_only_the_reached_nodes_of_a_large_graph_are_described(spark, monkeypatch):
+    monkeypatch.setattr(packed_graph, "MAX_SHARED_EDGES", 0)
+    about = F.when(F.col("node") < 3, F.struct("node")).otherwise(F.raise_error("no owner reaches this node"))
+    found = joint_walks.walk(
+        spark.range(9).selectExpr("id AS team", "id % 2 AS root"),
+        spark.createDataFrame([(0, 2), (1, 2), (3, 4)], "src bigint, dst bigint"),
+        joint_walks.distances,
+        describe=lambda rows: rows.withColumn("about", about),
+        finish=lambda lists: lists.select("team", "nodes.node"),
+        by_root=None,
+    )
+    assert_same_rows(found, [(team, [team % 2, 2]) for team in range(9)])
