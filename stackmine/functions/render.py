@@ -11,6 +11,8 @@ from stackmine.functions.urls import last_segment, without_trailing_slashes
 
 _STEPS = "array<struct<command: string, args: array<string>>>"
 
+_Words = Callable[[PackageSystem], Sequence[str]]
+
 
 def _literal(value: str | Sequence[str]) -> Column:
     return F.lit(value) if isinstance(value, str) else F.lit(list(value)).cast("array<string>")
@@ -33,6 +35,34 @@ def _lines(lines: Column) -> Column:
     return F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
 
 
+def _ending_in(name: Column, system: Column, ecosystems: Ecosystems, words: _Words) -> Column:
+    """The fixed ``words`` of a system, followed by the ``name`` of a package."""
+    known = ecosystems.systems
+    return F.coalesce(*(F.when(system == key, F.array(*map(F.lit, words(known[key])), name)) for key in known))
+
+
+def systems_to_set_up(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
+    """The names of the systems in use that have a setup step, in ascending order."""
+    names = _literal([name for name, system in ecosystems.systems.items() if system.setup_args])
+    return F.filter(names, lambda name: F.array_contains(packages["pkg_system"], name))
+
+
+def _written_steps(packages: Column, ecosystems: Ecosystems, write: Callable[[Column], Column]) -> Column:
+    """The text that ``write`` makes of the words of each of the ``install_steps``.
+
+    Spark interprets a lambda anew for every element, so the packages are passed over only once.
+    """
+
+    def set_up(system: Column) -> Column:
+        return write(setting(system, ecosystems.systems, lambda own: [own.command, *own.setup_args]))
+
+    def install(package: Column) -> Column:
+        name, system = package["install_name"], package["pkg_system"]
+        return write(_ending_in(name, system, ecosystems, lambda own: [own.command, *own.install_args]))
+
+    return F.concat(F.transform(systems_to_set_up(packages, ecosystems), set_up), F.transform(packages, install))
+
+
 def install_steps(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
     """``array<struct<command, args>>``: the setup of each system in use, by name, then one step per package."""
     systems = ecosystems.systems
@@ -61,9 +91,9 @@ def pinned(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
     return F.transform(packages, pin)
 
 
-def install_commands(steps: Column, separator: str = ",") -> Column:
-    """The steps as one line."""
-    return F.array_join(F.transform(steps, lambda step: F.array_join(_words(step), " ")), separator)
+def install_commands(packages: Column, ecosystems: Ecosystems = STANDARD, separator: str = ",") -> Column:
+    """The ``install_steps`` as one line."""
+    return F.array_join(_written_steps(packages, ecosystems, lambda words: F.array_join(words, " ")), separator)
 
 
 def pip_names(packages: Column) -> Column:

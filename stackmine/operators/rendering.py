@@ -49,7 +49,7 @@ def with_texts(plans: DataFrame, ecosystems: Ecosystems = STANDARD, separator: s
         plans.withColumn("steps", render.install_steps(F.col("packages"), ecosystems))
         .withColumn("dockerfile_data", data)
         .withColumn("dockerfile", render.dockerfile(F.col("dockerfile_data")))
-        .withColumn("install_commands", render.install_commands(F.col("steps"), separator))
+        .withColumn("install_commands", render.install_commands(F.col("packages"), ecosystems, separator))
         .drop("steps")
     )
 

@@ -77,6 +77,10 @@ class Planner:
     def plans(self) -> DataFrame:
         return (self.folder / "plans").table(self._plans)
 
+    def unstored_plans(self) -> DataFrame:
+        """``plans`` for a caller that reads them once, and so has no use for a written copy."""
+        return self.plans if (self.folder / "plans").is_published() else self._plans()
+
     def install_steps(self, versions: DataFrame) -> DataFrame:
         """The steps of every plan, also pinned to ``versions (pkg_system, pkg_key, version)``."""
         return rendering.install_steps(self._plans(versions), self.knowledge.ecosystems)

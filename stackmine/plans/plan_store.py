@@ -22,8 +22,8 @@ _SCHEMA = (
 
 def _as_stored(plans: DataFrame, ecosystems: Ecosystems) -> DataFrame:
     labels = F.transform("packages", lambda package: package_label(package["pkg_system"], package["pkg_key"]))
-    commands = render.install_commands(render.install_steps(F.col("packages"), ecosystems))
-    return plans.select(*_REQUEST, labels.alias("packages"), commands.alias("install_commands"))
+    rendered = plans.withColumn("install_commands", render.install_commands(F.col("packages"), ecosystems))
+    return rendered.select(*_REQUEST, labels.alias("packages"), "install_commands")
 
 
 class PlanStore:
@@ -41,7 +41,8 @@ class PlanStore:
         """
         inference = Inference.start(projects, source_files, knowledge, recover_imports=recover_imports)
         imports = inference.imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
-        plans = inference.plans.join(imports, "project_id", "left").withColumn("imports", or_empty("imports"))
+        plans = inference.unstored_plans().join(imports, "project_id", "left")
+        plans = plans.withColumn("imports", or_empty("imports"))
         self._table.upsert(self._table.next_number(), _as_stored(plans, knowledge.ecosystems))
 
     def refresh(self, knowledge: Knowledge) -> DataFrame:
@@ -54,7 +55,7 @@ class PlanStore:
         imports = stored.select("project_id", F.explode("imports").alias("module_name"))
         planner = Planner(stored.select(*_REQUEST), imports, knowledge, scratch_folder(stored.sparkSession))
         old = stored.select("project_id", F.struct("packages", "install_commands").alias("old"))
-        changed = _as_stored(planner.plans, knowledge.ecosystems).join(old, "project_id")
+        changed = _as_stored(planner.unstored_plans(), knowledge.ecosystems).join(old, "project_id")
         changed = materialize(changed.where(F.struct("packages", "install_commands") != F.col("old")))
         if not changed.isEmpty():
             self._table.upsert(self._table.next_number(), changed.drop("old"))

@@ -12,6 +12,7 @@ from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
+from stackmine.sources.folders import Folder
 from stackmine.sources.tables import Tables
 from stackmine.streaming.inference import InferenceStream
 from tests import small_ecosystem
@@ -59,6 +60,19 @@ def inference(tables):
     return Inference.start(*_inputs(tables), Knowledge.load(tables))
 
 
+@pytest.fixture
+def published(monkeypatch):
+    """The names of the folders that are published during a test."""
+    names, publish = [], Folder.publish
+
+    def spy(folder, write):
+        names.append(folder.path.rpartition("/")[2])
+        publish(folder, write)
+
+    monkeypatch.setattr(Folder, "publish", spy)
+    return names
+
+
 def test_known_imports_give_their_plans(inference):
     order = dict(rows_of(inference.plans.select("project_id", "packages.install_name")))
     counts = sorted(rows_of(inference.summary().select("project_id", "n_direct", "n_transitive", "n_name_resolutions")))
@@ -124,6 +138,13 @@ def test_a_refresh_replaces_only_stale_plans_and_then_nothing(spark, tables, inf
     assert sorted(tmp_path.rglob("*")) == written
 
 
+def test_plans_go_into_the_store_without_being_written_twice(spark, tables, inference, tmp_path, published):
+    store = PlanStore(spark, str(tmp_path))
+    store.add(*_inputs(tables), inference.knowledge)
+    assert store.refresh(inference.knowledge).isEmpty()
+    assert "batch=0" in published and "plans" not in published
+
+
 def test_calls_are_qualified_by_the_bindings_before_them(spark, tables):
     files = frame(spark, "source_files", [(n, "a.py", text) for n, text in enumerate(CALLS)])
     calls = python_sources.qualify_calls(python_sources.parse_sources(files, True), tables.read("stdlib_modules"))
