@@ -11,6 +11,8 @@ _CODE_LINE = r"(?<![^\r\n])[ \t]*+[^\r\n#][^\r\n]*+"
 _CONTINUATION = r"\\[ \t]*+(?:\n|\z)"
 _FIRST_WORD = r"\A[^ \t]*+"
 _VARIABLE_OR_TEXT = r"\$[A-Za-z_]\w*+|\$\{[A-Za-z_]\w*+\}|[^$]++|\$"
+# An install has the word `install`, perhaps broken up by quotes and escapes, or gets it from a variable.
+_MAY_INSTALL = r"""['"\\]*+""".join("install") + r"|\$"
 
 
 def _after_first_word(text: Column) -> Column:
@@ -98,8 +100,11 @@ def expand(words: Column, bound: Column, pos: Column) -> Column:
     return F.when(F.exists(words, lambda word: word.contains("$")), flat_map(words, expanded)).otherwise(words)
 
 
-def commands(text: Column) -> Column:
-    """Every shell command with its variables substituted, as ``array<struct<pos, cmd_pos, words>>``."""
+def commands(text: Column, matching: str | None = None) -> Column:
+    """Every shell command with its variables substituted, as ``array<struct<pos, cmd_pos, words>>``.
+
+    With a pattern, only the RUN instructions ``matching`` it are read.
+    """
 
     def read(run: Column, bound: Column) -> Column:
         def command(words: Column, index: Column) -> Column:
@@ -109,7 +114,11 @@ def commands(text: Column) -> Column:
         return F.transform(shell.split_commands(run["arg"]), command)
 
     def over(steps: Column) -> Column:
-        return let(bindings(steps), lambda bound: flat_map(runs(steps), lambda run: read(run, bound)))
+        def read_all(chosen: Column) -> Column:
+            needed = F.when(F.exists(chosen, lambda run: run["arg"].contains("$")), bindings(steps))
+            return let(needed, lambda bound: flat_map(chosen, lambda run: read(run, bound)))
+
+        return let(F.filter(runs(steps), lambda run: run["arg"].rlike(matching)) if matching else runs(steps), read_all)
 
     return let(instructions(text), over)
 
@@ -125,4 +134,4 @@ def mentions(text: Column, lenient: bool = False) -> Column:
         read = installs.lenient_command_mentions if lenient else installs.command_mentions
         return read(command["words"])
 
-    return flat_map(commands(text), of_command)
+    return flat_map(commands(text, _MAY_INSTALL), of_command)
