@@ -45,8 +45,9 @@ def route_edges(edges: DataFrame, rule_sets: Mapping[str, Column] | None = None)
     ``rule_sets`` says which edges each choice may use. It defaults to the choices that a request has.
     """
     rule_sets = rule_sets or {ALL_RULES: F.lit(True), **{name: F.col(flag) for name, flag in RULE_FLAGS.items()}}
-    allowing = F.array_compact(F.array(*(F.when(allows, name) for name, allows in rule_sets.items())))
-    copies = edges.withColumn("rules", F.explode(allowing))
+    allowing = F.array(*(F.when(allows, name) for name, allows in rule_sets.items()))
+    # Dropping the nulls within the array would take a lambda, for which Spark generates no code.
+    copies = edges.withColumn("rules", F.explode(allowing)).where(F.isnotnull("rules"))
     return copies.select(node_name("rules", *SRC).alias("src"), node_name("rules", *DST).alias("dst"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +34,15 @@ _TABLES = ("packages", "package_versions", "resource_links")
 class PackageGraph:
     """Packages, their versions and the versions' links to modules, as exported. No id is sure to resolve.
 
-    The ``ecosystems`` say which spellings of a name are one package.
+    The ``ecosystems`` say which spellings of a name are one package. A graph that ``keeps_links`` writes its
+    ``typed_links`` when they are first needed, for jobs that read them more than once.
     """
 
     packages: DataFrame
     versions: DataFrame
     links: DataFrame
     ecosystems: Ecosystems = STANDARD
+    keeps_links: bool = False
 
     @classmethod
     def load(cls, tables: Tables) -> PackageGraph:
@@ -50,6 +52,13 @@ class PackageGraph:
     def empty(cls, spark: SparkSession) -> PackageGraph:
         return cls(*(empty_table(spark, SCHEMAS[name]) for name in _TABLES))
 
+    @cached_property
+    def typed_links(self) -> DataFrame:
+        """``(link_type, pkg_system, pkg_key, resource_name)``: the distinct links of all versions of each package."""
+        links = skew_join(self.links.where(F.col("resource_name") != ""), keyed_versions(self), "version_id")
+        merged = links.select("link_type", *PACKAGE, "resource_name").distinct()
+        return materialize(merged) if self.keeps_links else merged
+
 
 def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
@@ -85,18 +94,13 @@ def latest_versions(graph: PackageGraph) -> DataFrame:
     return labelled.groupBy(*PACKAGE).agg(F.max_by("version_label", "version_id").alias("version"))
 
 
-def _typed_links(graph: PackageGraph) -> DataFrame:
-    links = skew_join(graph.links.where(F.col("resource_name") != ""), keyed_versions(graph), "version_id")
-    return links.select("link_type", *PACKAGE, "resource_name").distinct()
-
-
 def _of_type(links: DataFrame, link_type: str) -> DataFrame:
     return links.where(F.col("link_type") == link_type).drop("link_type")
 
 
 def package_links(graph: PackageGraph, link_type: str) -> DataFrame:
     """``(pkg_system, pkg_key, resource_name)``: what any version of a package ``provides`` or ``needs``."""
-    return _of_type(_typed_links(graph), link_type)
+    return _of_type(graph.typed_links, link_type)
 
 
 def is_self_edge() -> Column:
@@ -112,7 +116,7 @@ def _has_busy_module(links: DataFrame) -> bool:
 
 def _resource_pairs(graph: PackageGraph) -> DataFrame:
     is_busy = _has_busy_module(graph.links)
-    links = materialize(_typed_links(graph)) if is_busy else _typed_links(graph)
+    links = materialize(graph.typed_links) if is_busy and not graph.keeps_links else graph.typed_links
     needs = _of_type(links, "needs").toDF(*SRC, "resource_name")
     provides = _of_type(links, "provides").toDF(*DST, "resource_name")
     join = partial(salted_join, fans_out=True) if is_busy else skew_join

@@ -76,8 +76,8 @@ def _mark_third_party(rows: DataFrame, module: str, stdlib: DataFrame) -> DataFr
 
 def python_imports(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:
     """``(project_id, file_path, module_name, is_third_party)``, once per file and module."""
-    modules = F.explode(F.array_distinct(F.array_compact("events.module")))
-    return _mark_third_party(parsed.select(*FILE, modules.alias("module_name")), "module_name", stdlib)
+    modules = parsed.select(*FILE, F.explode(F.array_distinct("events.module")).alias("module_name"))
+    return _mark_third_party(modules.where(F.isnotnull("module_name")), "module_name", stdlib)
 
 
 def third_party_imports(parsed: DataFrame, stdlib: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ class Knowledge:
     @classmethod
     def of(cls, stdlib: DataFrame, package_graph: PackageGraph, registry_log: DataFrame) -> Knowledge:
         """Knowledge without any associations."""
+        package_graph = replace(package_graph, keeps_links=True)
         index = _once(lambda: resolution.module_index(package_graph))
         no_edges = empty_table(stdlib.sparkSession, ", ".join(f"{name} string" for name in graph.EDGE))
         snapshot = _snapshot(registry_log, package_graph.ecosystems)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stackmine.functions.import_scan import scan_imports
-from stackmine.operators import closure, depth_first, python_sources, rendering
+from stackmine.operators import closure, depth_first, graph, python_sources, rendering
 from stackmine.operators.registry import registry_snapshot
 from stackmine.plans import exports
 from stackmine.plans.concurrency import concurrently
@@ -79,6 +79,16 @@ def test_known_imports_give_their_plans(inference):
     assert dict(zip(PLANS, ((" ".join(order[project]), *rest) for project, *rest in counts))) == PLANS
 
 
+def test_links_are_joined_to_their_packages_once_for_the_index_and_the_routes(tables, monkeypatch):
+    joins, keyed_versions = [], graph.keyed_versions
+    monkeypatch.setattr(graph, "keyed_versions", lambda packages: joins.append(packages) or keyed_versions(packages))
+    known = Knowledge.load(tables)
+    assert ("yaml", "pip", "pyyaml", True) in rows_of(known.index())
+    needers = known.routes().where(F.col("dst").endswith("six")).select("src")
+    assert_same_rows(needers, [("all\0pip\0ghost",), ("deps\0pip\0ghost",)])
+    assert len(joins) == 1
+
+
 def test_plans_in_a_large_graph_are_numbered_in_slices_to_the_same_order(inference, monkeypatch):
     planned, expected = closure.planned_packages(*inference.walk_inputs()), rows_of(inference.install_order())
     monkeypatch.setattr(depth_first, "MAX_EDGES_PER_TASK", 0)
