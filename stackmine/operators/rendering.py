@@ -74,21 +74,24 @@ def _transitive() -> Column:
     return F.filter("packages", lambda package: package["is_transitive"])
 
 
+def _count_outside(names: Column, others: Column) -> Column:
+    """How many ``names`` are not among the ``others``. A set difference takes linear time, but drops repeats."""
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    one_by_one = F.filter(names, lambda name: ~F.array_contains(others, name))
+    return count_of(F.when(has_repeats, one_by_one).otherwise(F.array_except(names, others)))
+
+
 def _with_summary(plans: DataFrame, imports: DataFrame, direct: DataFrame) -> DataFrame:
     """Add ``imports``, ``direct_names`` and ``n_name_resolutions``, the graph matches not imported by name."""
     imported = imports.groupBy("project_id").agg(collect_sorted("module_name").alias("imports"))
-    spelled_alike = imports.withColumn("install_name", F.col("module_name"))
-    resolved = (
-        direct.join(spelled_alike, ["project_id", "install_name"], "left")
-        .groupBy("project_id")
-        .agg(
-            collect_sorted("pkg_key", "install_name")["install_name"].alias("direct_names"),
-            F.count_if(F.col("from_graph") & F.isnull("module_name")).alias("n_name_resolutions"),
-        )
+    resolved = direct.groupBy("project_id").agg(
+        collect_sorted("pkg_key", "install_name")["install_name"].alias("direct_names"),
+        F.collect_list(F.when(F.col("from_graph"), F.col("install_name"))).alias("graph_matches"),
     )
     joined = plans.join(imported, "project_id", "left").join(resolved, "project_id", "left")
-    lists = {name: or_empty(name) for name in ("imports", "direct_names")}
-    return joined.withColumns(lists).fillna(0, ["n_name_resolutions"])
+    lists = {name: or_empty(name) for name in ("imports", "direct_names", "graph_matches")}
+    n_resolutions = _count_outside(F.col("graph_matches"), F.col("imports"))
+    return joined.withColumns(lists).withColumn("n_name_resolutions", n_resolutions).drop("graph_matches")
 
 
 def inference_summary(plans: DataFrame, imports: DataFrame, direct: DataFrame) -> DataFrame:

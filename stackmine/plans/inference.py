@@ -86,7 +86,7 @@ class Planner:
         return rendering.install_steps(self._plans(versions), self.knowledge.ecosystems)
 
     def summary(self) -> DataFrame:
-        return rendering.inference_summary(self.plans, self.imports, self.direct)
+        return rendering.inference_summary(self.unstored_plans(), self.imports, self.direct)
 
 
 @dataclass(frozen=True)

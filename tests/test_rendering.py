@@ -1,6 +1,7 @@
 from stackmine.ecosystems import Ecosystems, PackageSystem
 from stackmine.operators import rendering
 from tests.compare import assert_same_rows
+from tests.plans import NO_BROADCASTS, shuffled_rows
 
 WITH_CONDA = Ecosystems({"conda": PackageSystem("conda", [], setup_args=["init"], trusted=True)})
 # The name with quotes and a line break is made up for the tests.
@@ -27,3 +28,16 @@ def test_commands_are_written_in_one_pass_over_the_packages(spark):
     assert_same_rows(found, [(0, commands), (1, "")])
     # The other two pass over the systems.
     assert _lambdas(found) == 3
+
+
+def test_a_summary_compares_names_within_each_project_without_shuffling_them_one_by_one(spark, settings):
+    """Project 0 imports every other one of its packages by name. In project 1, two packages share each name."""
+    settings(NO_BROADCASTS)
+    packages = "array(named_struct('install_name', 'a', 'is_transitive', true)) AS packages"
+    plans = spark.range(3).selectExpr("id AS project_id", packages)
+    imports = spark.range(0, 200, 2).selectExpr("id div 100 AS project_id", "string(id) AS module_name")
+    name = "string(if(id < 100, id, id div 2)) AS install_name"
+    direct = spark.range(200).selectExpr("id div 100 AS project_id", "id AS pkg_key", name, "id != 1 AS from_graph")
+    summary = rendering.inference_summary(plans, imports, direct)
+    assert_same_rows(summary.select("project_id", "n_name_resolutions"), [(0, 49), (1, 100), (2, 0)])
+    assert shuffled_rows(summary) < 20
