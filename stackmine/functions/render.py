@@ -32,7 +32,7 @@ def _words(step: Column) -> Column:
 
 
 def _lines(lines: Column) -> Column:
-    return F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return F.array_join(F.concat(lines, _literal([""])), "\n")
 
 
 def _ending_in(name: Column, system: Column, ecosystems: Ecosystems, words: _Words) -> Column:
@@ -120,13 +120,14 @@ def dockerfile_data(project_path: Column, lang: Column, cmd: Column, steps: Colu
     )
 
 
-def dockerfile(data: Column) -> Column:
-    """The text for ``dockerfile_data``. Commands use the JSON form, so no shell reads a package name."""
+def dockerfile(project_path: Column, lang: Column, cmd: Column, packages: Column, ecosystems: Ecosystems) -> Column:
+    """What ``dockerfile_data`` says, as text. Commands use the JSON form, so no shell reads a package name."""
 
-    def instruction(keyword: str, step: Column) -> Column:
-        return F.concat_ws(" ", F.lit(keyword), F.to_json(_words(step)))
+    def instruction(keyword: str, words: Column) -> Column:
+        return F.concat_ws(" ", F.lit(keyword), F.to_json(words))
 
+    data = dockerfile_data(project_path, lang, cmd, F.lit(None), ecosystems)
     start = F.array(F.concat(F.lit("FROM "), data["imagename"], F.lit(":"), data["imageversion"]))
     copies = F.transform(data["copy"], lambda copy: F.concat_ws(" ", F.lit("COPY"), copy["src"], copy["dst"]))
-    runs = F.transform(data["run"], lambda step: instruction("RUN", step))
-    return _lines(F.concat(start, copies, runs, F.array(instruction("CMD", data["cmd"]))))
+    runs = _written_steps(packages, ecosystems, lambda words: instruction("RUN", words))
+    return _lines(F.concat(start, copies, runs, F.array(instruction("CMD", _words(data["cmd"])))))

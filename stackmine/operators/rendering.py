@@ -44,13 +44,13 @@ def install_steps(plans: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFr
 
 def with_texts(plans: DataFrame, ecosystems: Ecosystems = STANDARD, separator: str = ",") -> DataFrame:
     """Add ``dockerfile_data``, ``dockerfile`` and ``install_commands``; only those selected are computed."""
-    data = render.dockerfile_data(*map(F.col, ("project_path", "lang", "cmd", "steps")), ecosystems)
-    return (
-        plans.withColumn("steps", render.install_steps(F.col("packages"), ecosystems))
-        .withColumn("dockerfile_data", data)
-        .withColumn("dockerfile", render.dockerfile(F.col("dockerfile_data")))
-        .withColumn("install_commands", render.install_commands(F.col("packages"), ecosystems, separator))
-        .drop("steps")
+    *request, packages = map(F.col, ("project_path", "lang", "cmd", "packages"))
+    return plans.withColumns(
+        {
+            "dockerfile_data": render.dockerfile_data(*request, render.install_steps(packages, ecosystems), ecosystems),
+            "dockerfile": render.dockerfile(*request, packages, ecosystems),
+            "install_commands": render.install_commands(packages, ecosystems, separator),
+        }
     )
 
 

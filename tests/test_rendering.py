@@ -41,3 +41,16 @@ def test_a_summary_compares_names_within_each_project_without_shuffling_them_one
     summary = rendering.inference_summary(plans, imports, direct)
     assert_same_rows(summary.select("project_id", "n_name_resolutions"), [(0, 49), (1, 100), (2, 0)])
     assert shuffled_rows(summary) < 20
+
+
+def test_a_dockerfile_is_written_in_one_pass_over_the_packages(spark):
+    found = rendering.render_dockerfiles(_plans(spark), WITH_CONDA)
+    full = (
+        "FROM python:2.7.13\nCOPY a.py /a.py\n"
+        'RUN ["apt-get","update"]\nRUN ["conda","init"]\n'
+        'RUN ["pip","install","a\\"],[\\"\\n"]\nRUN ["conda","b"]\nRUN ["apt-get","install","-y","é"]\n'
+        'CMD ["python","/a.py"]\n'
+    )
+    assert_same_rows(found, [(0, 3, full), (1, 0, 'FROM python:2.7.13\nCOPY b /b\nCMD ["go"]\n')])
+    # The other three pass over the systems and the copied paths.
+    assert _lambdas(found) == 4
