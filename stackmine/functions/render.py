@@ -80,15 +80,16 @@ def install_steps(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column
     return F.concat(F.array_compact(setups.cast(_STEPS)), F.transform(packages, install))
 
 
-def pinned(packages: Column, ecosystems: Ecosystems = STANDARD) -> Column:
-    """The packages with their ``version``, where they have one, made part of the name."""
+def step_args(system: Column, name: Column, ecosystems: Ecosystems = STANDARD) -> Column:
+    """The arguments that install the package with this ``name``, or that set the system up if that is null."""
+    setup = setting(system, ecosystems.systems, lambda own: own.setup_args)
+    return F.when(name.isNull(), setup).otherwise(_ending_in(name, system, ecosystems, lambda own: own.install_args))
 
-    def pin(package: Column) -> Column:
-        name = package["install_name"]
-        separator = setting(package["pkg_system"], ecosystems.systems, lambda system: system.version_separator)
-        return package.withField("install_name", F.coalesce(F.concat(name, separator, package["version"]), name))
 
-    return F.transform(packages, pin)
+def pinned_name(system: Column, name: Column, version: Column, ecosystems: Ecosystems = STANDARD) -> Column:
+    """The name of a package with its ``version``, where it has one."""
+    separator = setting(system, ecosystems.systems, lambda own: own.version_separator)
+    return F.coalesce(F.concat(name, separator, version), name)
 
 
 def install_commands(packages: Column, ecosystems: Ecosystems = STANDARD, separator: str = ",") -> Column:

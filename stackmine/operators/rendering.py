@@ -6,6 +6,7 @@ a projection of it.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stackmine.ecosystems import STANDARD, Ecosystems
 from stackmine.functions import render
@@ -32,14 +33,24 @@ def install_plans(requests: DataFrame, planned: DataFrame) -> DataFrame:
 
 def install_steps(plans: DataFrame, ecosystems: Ecosystems = STANDARD) -> DataFrame:
     """``(project_id, step_no, command, args, pinned_args)``, for plans whose packages carry a ``version``."""
-    packages = F.col("packages")
-    steps = F.zip_with(
-        render.install_steps(packages, ecosystems),
-        render.install_steps(render.pinned(packages, ecosystems), ecosystems),
-        lambda step, pinned: step.withField("pinned_args", pinned["args"]),
-    )
+    kind = plans.schema["packages"].dataType.elementType
+
+    def nameless_package(system: Column) -> Column:
+        return F.struct(*(system if field == "pkg_system" else F.lit(None) for field in kind.names))
+
+    setups = F.transform(render.systems_to_set_up(F.col("packages"), ecosystems), nameless_package)
+    steps = F.concat(setups.cast(ArrayType(kind.toNullable())), "packages")
+    # The steps are spelled out once they are rows, where Spark runs generated code and no lambdas.
     rows = plans.select("project_id", F.posexplode(steps).alias("index", "step"))
-    return rows.select("project_id", (F.col("index") + 1).alias("step_no"), "step.*")
+    system, name, version = (F.col("step")[field] for field in ("pkg_system", "install_name", "version"))
+    pinned = render.pinned_name(system, name, version, ecosystems)
+    return rows.select(
+        "project_id",
+        (F.col("index") + 1).alias("step_no"),
+        render.setting(system, ecosystems.systems, lambda own: own.command).alias("command"),
+        render.step_args(system, name, ecosystems).alias("args"),
+        render.step_args(system, pinned, ecosystems).alias("pinned_args"),
+    )
 
 
 def with_texts(plans: DataFrame, ecosystems: Ecosystems = STANDARD, separator: str = ",") -> DataFrame:

@@ -54,3 +54,17 @@ def test_a_dockerfile_is_written_in_one_pass_over_the_packages(spark):
     assert_same_rows(found, [(0, 3, full), (1, 0, 'FROM python:2.7.13\nCOPY b /b\nCMD ["go"]\n')])
     # The other three pass over the systems and the copied paths.
     assert _lambdas(found) == 4
+
+
+def test_steps_are_spelled_out_without_a_lambda_over_the_packages(spark):
+    found, odd = rendering.install_steps(_plans(spark), WITH_CONDA), PACKAGES[0][1]
+    steps = [
+        ("apt-get", ["update"], ["update"]),
+        ("conda", ["init"], ["init"]),
+        ("pip", ["install", odd], ["install", f"{odd}==1"]),
+        ("conda", ["b"], ["b"]),
+        ("apt-get", ["install", "-y", "é"], ["install", "-y", "é=2"]),
+    ]
+    assert_same_rows(found, [(0, step_no, *step) for step_no, step in enumerate(steps, 1)])
+    # Both pass over the systems.
+    assert _lambdas(found) == 2
