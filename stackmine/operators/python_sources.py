@@ -29,7 +29,7 @@ def _scanned_events(text: Column) -> Column:
     return F.transform(scan_imports(text), event)
 
 
-def parse_sources(files: DataFrame, with_calls: bool = False, recover: bool = False) -> DataFrame:
+def parse_sources(files: DataFrame, with_calls: bool | Column = False, recover: bool = False) -> DataFrame:
     """``(project_id, file_path, n_chars, parse_status, events)``.
 
     A file that does not parse has no events. With ``recover`` it has the imports that a scan of its
@@ -52,7 +52,7 @@ def files_of(projects: DataFrame, source_files: DataFrame) -> DataFrame:
 
 
 def parse_projects(
-    projects: DataFrame, source_files: DataFrame, with_calls: bool = False, recover: bool = False
+    projects: DataFrame, source_files: DataFrame, with_calls: bool | Column = False, recover: bool = False
 ) -> DataFrame:
     """``parse_sources`` for each project's files: the one it names, or the ``.py`` files directly in its folder.
 

@@ -12,6 +12,7 @@ from stackmine.functions.arrays import or_empty
 from stackmine.functions.render import setting
 from stackmine.operators import closure, python_sources, rendering, resolution
 from stackmine.operators.joins import skew_join, union_all
+from stackmine.operators.key_filters import key_filter
 from stackmine.plans.concurrency import concurrently
 from stackmine.plans.exports import export_dockerfiles
 from stackmine.plans.knowledge import Knowledge
@@ -118,7 +119,11 @@ class Inference(Planner):
         accepted = checked.where(is_accepted).drop("error").withColumn("is_explained", is_explained)
 
         def parse() -> DataFrame:
-            with_calls = not accepted.where("is_explained").isEmpty()
+            explained, project_id = accepted.where("is_explained").select("project_id"), F.col("project_id")
+            with_calls = not explained.isEmpty()
+            if with_calls and explain is None:
+                # A join would shuffle the texts. The few other files that pass the filter only list unused calls.
+                with_calls = key_filter(explained)(project_id) | project_id.isNull()
             return python_sources.parse_projects(accepted, source_files, with_calls, recover_imports)
 
         stages = lambda: (folder / "sources").table(parse), knowledge.index, knowledge.snapshot

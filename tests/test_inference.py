@@ -162,6 +162,16 @@ def test_calls_are_qualified_by_the_bindings_before_them(spark, tables):
     assert {text: found[n] for n, text in enumerate(CALLS)} == CALLS
 
 
+def test_calls_are_listed_only_for_the_projects_that_ask_for_metadata(spark, inference):
+    rows = small_ecosystem.with_projects(["import six\nsix.b()"] * 4)
+    projects = frame(spark, "projects", rows["projects"])
+    projects = projects.withColumn("out_format", F.when(F.col("project_id") == 2, "metadata"))
+    files = frame(spark, "source_files", rows["source_files"])
+    parsed = Inference.start(projects, files, inference.knowledge, explain=None).parsed
+    expected = [(n, ["import", "call"] if n == 2 else ["import"]) for n in range(4)]
+    assert_same_rows(parsed.select("project_id", "events.kind"), expected)
+
+
 def test_scanning_finds_the_imports_that_parsing_does(spark, data):
     tricky = [
         "import a as b, \\\n c.d; from e import (f,\n g)  # ; import no\nif x: import é",
