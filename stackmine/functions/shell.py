@@ -172,8 +172,11 @@ def split_flat_commands(script: Column) -> Column:
         unquoted = F.when(is_plain, split_blanks(command)).otherwise(F.transform(written, _unquote))
         return let(unquoted, lambda found: _drop_leading(found, _BODY_KEYWORDS))
 
-    commands = F.transform(find_all(script, rf"(?s)\G{_SEPARATOR}*?({_COMMAND})", 1), words)
-    return F.when(_is_well_formed(script), F.filter(commands, lambda command: F.size(command) > 0))
+    # A script without quotes, escapes, redirections and comments is well formed, and every separator ends a command.
+    is_simple = script.rlike(r"""\A[^'"\\<>#]*+\z""")
+    matched = F.when(_is_well_formed(script), find_all(script, rf"(?s)\G{_SEPARATOR}*?({_COMMAND})", 1))
+    commands = F.transform(F.when(is_simple, find_all(script, r"[^;&|()]++")).otherwise(matched), words)
+    return F.filter(commands, lambda command: F.size(command) > 0)
 
 
 def split_commands(script: Column) -> Column:

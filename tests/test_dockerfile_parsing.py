@@ -20,3 +20,18 @@ def test_instructions_that_cannot_lead_to_an_install_are_not_parsed(spark, monke
     }
     files = spark.createDataFrame([(text,) for text in expected], "text string")
     assert_same_rows(files.select("text", dockerfile.mentions(F.col("text"))["mention"]), expected.items())
+
+
+def test_simple_scripts_are_split_without_the_full_grammar(spark, monkeypatch):
+    monkeypatch.setattr(shell, "_is_well_formed", _refusing(shell._is_well_formed, "simple"))
+    expected = {
+        "(simple  a)&&b\t-c | d; ; then e&": [["simple", "a"], ["b", "-c"], ["d"], ["e"]],
+        "a 2>&1; b": [["a"], ["b"]],
+        "a # b; c": [["a"]],
+        "a\\;b ';'": [["a;b", ";"]],
+        'a "b': None,
+        "": [],
+        None: None,
+    }
+    scripts = spark.createDataFrame([(script,) for script in expected], "script string")
+    assert_same_rows(scripts.select("script", shell.split_commands(F.col("script"))), expected.items())
