@@ -28,6 +28,7 @@ ALL_RULES = "all"
 # Sorts before every other character, so node names sort like (rules, system, key).
 _SEPARATOR = "\0"
 _REACHED = "array<struct<pkg_system: string, pkg_key: string, is_valid: boolean, hops: int>>"
+_PLAN_FLAGS = joint_walks.as_flags(is_direct=joint_walks.IS_ROOT, is_transitive=joint_walks.IS_BELOW_ROOT)
 
 
 def node_name(rules: ColumnOrName, system: ColumnOrName, key: ColumnOrName) -> Column:
@@ -124,11 +125,6 @@ def _plan_entries(
     return entries.withColumn("about", F.when(is_planned, F.struct(*fields)))
 
 
-def _plan_flags(mark: Column) -> dict[str, Column]:
-    bits = {"is_direct": joint_walks.IS_ROOT, "is_transitive": joint_walks.IS_BELOW_ROOT}
-    return {name: mark.bitwiseAND(bit) != 0 for name, bit in bits.items()}
-
-
 def _planned_by_root(roots: DataFrame, routes: DataFrame, describe: joint_walks.Step) -> DataFrame:
     """``planned_packages`` from one walk per distinct root.
 
@@ -165,11 +161,10 @@ def planned_packages(
 
     def as_rows(lists: DataFrame) -> DataFrame:
         rows = lists.select("project_id", F.posexplode("nodes").alias("position", "package"))
-        rows = rows.select("project_id", "package.*", F.col("position").cast("bigint"))
-        return rows.withColumns(_plan_flags(F.col("mark"))).drop("mark")
+        return rows.select("project_id", "package.*", F.col("position").cast("bigint"))
 
-    by_root = partial(_planned_by_root, routes=routes, describe=describe)
-    planned = joint_walks.walk(project_roots(direct), routes, joint_walks.post_order, describe, as_rows, by_root)
+    roots, by_root = project_roots(direct), partial(_planned_by_root, routes=routes, describe=describe)
+    planned = joint_walks.walk(roots, routes, joint_walks.post_order, describe, as_rows, by_root, _PLAN_FLAGS)
     return planned.select("project_id", *PACKAGE, "install_name", "is_direct", "position", "is_transitive")
 
 
@@ -192,18 +187,14 @@ def planned_lists(
     """
     describe = partial(_plan_entries, snapshot=snapshot, ecosystems=ecosystems, details=details)
 
-    def flagged(package: Column) -> Column:
-        for name, flag in _plan_flags(package["mark"]).items():
-            package = package.withField(name, flag)
-        return package.dropFields("mark")
-
     def finish(lists: DataFrame) -> DataFrame:
-        return lists.select("project_id", F.transform("nodes", flagged).alias("packages"))
+        return lists.withColumnRenamed("nodes", "packages")
 
     def by_root(roots: DataFrame) -> DataFrame:
         return as_lists(_planned_by_root(roots, routes, describe))
 
-    return joint_walks.walk(project_roots(direct), routes, joint_walks.post_order, describe, finish, by_root)
+    all_roots = project_roots(direct)
+    return joint_walks.walk(all_roots, routes, joint_walks.post_order, describe, finish, by_root, _PLAN_FLAGS)
 
 
 def install_order(planned: DataFrame, routes: DataFrame) -> DataFrame:

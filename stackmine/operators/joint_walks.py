@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from stackmine.operators import packed_graph, traversal
 from stackmine.operators.joins import union_all
@@ -32,6 +33,8 @@ _END = ["dst", "about"]
 
 # Takes a graph and each owner's roots in ascending order, and gives each owner's nodes with a mark.
 Visit = Callable[[PackedGraph, Iterable[list[int]]], Iterator[dict[int, int]]]
+# Takes the marks of many nodes, and gives the fields that these nodes are listed with.
+Marks = Callable[[np.ndarray], dict[str, np.ndarray]]
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -84,7 +87,16 @@ def open_bits(graph: PackedGraph, owners: Iterable[list[int]]) -> Iterator[dict[
         yield bits
 
 
-def _lists(graph: PackedGraph, ends: pa.Table, roots: pa.Table, visit: Visit) -> Iterator[pa.RecordBatch]:
+def as_number(marks: np.ndarray) -> dict[str, np.ndarray]:
+    return {"mark": marks}
+
+
+def as_flags(**bits: int) -> Marks:
+    """Lists a mark as one boolean field for each of the named bits."""
+    return lambda marks: {name: (marks & bit) != 0 for name, bit in bits.items()}
+
+
+def _lists(graph: PackedGraph, ends: pa.Table, roots: pa.Table, visit: Visit, show: Marks) -> Iterator[pa.RecordBatch]:
     """``(owner, nodes)`` for ``(owner, dst)`` roots. ``ends`` holds ``(dst, about)`` for the nodes to be listed."""
     roots = roots.sort_by([("owner", "ascending"), ("dst", "ascending")])
     graph, numbers = graph.including(roots.select(["dst"]))
@@ -99,8 +111,9 @@ def _lists(graph: PackedGraph, ends: pa.Table, roots: pa.Table, visit: Visit) ->
         offsets.append(len(nodes))
         if len(nodes) >= _NODES_PER_BATCH or n_done == len(bounds):
             kept = is_listed[reached := np.array(nodes)]
-            columns = [*about.take(reached[kept]).flatten(), pa.array(np.array(marks, np.int32)[kept])]
-            items = pa.StructArray.from_arrays(columns, [*fields, "mark"])
+            shown = show(np.array(marks, np.int32)[kept])
+            columns = [*about.take(reached[kept]).flatten(), *map(pa.array, shown.values())]
+            items = pa.StructArray.from_arrays(columns, [*fields, *shown])
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept))[offsets], items)
             yield pa.record_batch({"owner": owners.dictionary[first:n_done], "nodes": lists})
             nodes, marks, offsets, first = [], [], [0], n_done
@@ -114,13 +127,21 @@ def _small_graph(edges: DataFrame, describe: Step) -> pa.Table | None:
     return described.toArrow() if packed_graph.is_small(described) else None
 
 
-def walk(roots: DataFrame, edges: DataFrame, visit: Visit, describe: Step, finish: Step, by_root: Step) -> DataFrame:
+def walk(
+    roots: DataFrame,
+    edges: DataFrame,
+    visit: Visit,
+    describe: Step,
+    finish: Step,
+    by_root: Step,
+    show: Marks = as_number,
+) -> DataFrame:
     """Walk from ``roots``, which hold an owner and a ``root``, over ``(src, dst)`` edges that may have an ``ordinal``.
 
     ``describe`` adds a struct ``about`` to rows with a ``node``. ``finish`` then gets each owner with its
     ``nodes``: these structs, with the ``mark`` and in the order that ``visit`` gives. A node whose struct
     is null is walked through but not listed. Of a large graph, only the nodes that are reached get described.
-    ``edges`` is read several times, so it should be materialized.
+    ``edges`` is read several times, so it should be materialized. ``show`` can put other fields in place of ``mark``.
 
     ``by_root`` gives the same result as ``finish`` from rows of ``roots``, with an owner's work spread over
     the tasks. It gets the owners below which lie too many edges for one task, or all if they are too few
@@ -133,7 +154,9 @@ def walk(roots: DataFrame, edges: DataFrame, visit: Visit, describe: Step, finis
     edges = edges if "ordinal" in edges.columns else edges.withColumn("ordinal", F.lit(0))
     roots = roots.select(F.col(owner).alias("owner"), "root")
     described = describe(roots.withColumn("node", F.col("root"))).select("owner", F.col("root").alias("dst"), "about")
-    schema = described.select("owner", F.array(F.col("about").withField("mark", F.lit(0))).alias("nodes")).schema
+    shown = pa.table(show(np.zeros(0, np.int32))).schema
+    node = F.struct("about.*", *(F.lit(None).cast(from_arrow_type(field.type)).alias(field.name) for field in shown))
+    schema = described.select("owner", F.array(node).alias("nodes")).schema
 
     if (table := _small_graph(edges, describe)) is not None:
         n_lots, left_roots = max(task_count(spark), n_roots // _ROOTS_PER_LOT), None
@@ -151,10 +174,10 @@ def walk(roots: DataFrame, edges: DataFrame, visit: Visit, describe: Step, finis
         if shared:
             graph, ends = shared.value
             ends = pa.concat_tables([ends, lot.select(_END).cast(ends.schema)])
-            return _lists(PackedGraph(*graph), ends, lot, visit)
+            return _lists(PackedGraph(*graph), ends, lot, visit, show)
         is_edge, is_end = lot["ordinal"].is_valid(), lot["about"].is_valid()
         graph, ends = PackedGraph.of(lot.select(_EDGE).filter(is_edge)), lot.select(_END).filter(is_end)
-        return _lists(graph, ends, lot.filter(pc.invert(pc.or_(is_edge, is_end))), visit)
+        return _lists(graph, ends, lot.filter(pc.invert(pc.or_(is_edge, is_end))), visit, show)
 
     lists = rows.repartitionById(n_lots, "lot").groupBy("lot").applyInArrow(walk_lot, schema.toNullable())
     found = finish(lists.toDF(owner, "nodes"))

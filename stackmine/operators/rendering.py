@@ -21,11 +21,11 @@ def install_plans(requests: DataFrame, planned: DataFrame) -> DataFrame:
     ``planned`` is ``closure.planned_lists``, or the rows of ``closure.planned_packages``.
     """
     lists = as_lists(planned) if "position" in planned.columns else planned
-    plans = lists.select(
-        "project_id",
-        F.filter("packages", lambda package: package["install_name"].isNotNull()).alias("packages"),
-        F.exists("packages", lambda package: package["install_name"].isNull()).alias("needs_other_system"),
-    )
+    checked = lists.withColumn("needs_other_system", F.exists("packages.install_name", lambda name: name.isNull()))
+    installable = F.filter("packages", lambda package: package["install_name"].isNotNull())
+    # A list that loses nothing is copied as one block, not a package at a time.
+    packages = F.when(F.col("needs_other_system"), installable).otherwise(F.col("packages"))
+    plans = checked.select("project_id", packages.alias("packages"), "needs_other_system")
     # Spark takes the lists to be as small as the roots that they grow from, and would broadcast them.
     with_empty = requests.join(plans.hint("merge"), "project_id", "left")
     return with_empty.withColumn("packages", or_empty("packages")).fillna(False, ["needs_other_system"])

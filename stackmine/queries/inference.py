@@ -149,7 +149,7 @@ def render_dockerfiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a requirements file for every project."""
-    return exports.export_requirements(_inference(spark, data_dir).plans, scratch_path(spark))
+    return exports.export_requirements(_inference(spark, data_dir).unstored_plans(), scratch_path(spark))
 
 
 def render_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from stackmine.plans.end_to_end import corpus_to_dockerfiles
 from stackmine.plans.inference import Inference
 from stackmine.plans.knowledge import Knowledge
 from stackmine.plans.plan_store import PlanStore
+from stackmine.queries.inference import render_requirements
 from stackmine.sources.folders import Folder
 from stackmine.sources.tables import Tables
 from stackmine.streaming.inference import InferenceStream
@@ -127,6 +128,11 @@ def test_exports_can_be_real_files(inference, tmp_path):
     assert (tmp_path / "files/3/requirements.txt").read_text() == "six\nPyYAML\n"
 
 
+def test_requirements_are_written_without_a_copy_of_the_plans(spark, tables, published):
+    assert (3, "six\nPyYAML\n", 2) in rows_of(render_requirements(spark, tables.folder))
+    assert "table" in published and "plans" not in published
+
+
 def test_whole_segments_keep_a_module_from_matching_a_longer_name(tables, inference):
     strict = Inference.start(*_inputs(tables), replace(inference.knowledge, whole_segments=True))
     lost = inference.direct.exceptAll(strict.direct).select("project_id", "pkg_key")

@@ -15,6 +15,10 @@ def test_plans_are_listed_without_shuffling_their_packages(inputs):
     assert shuffled_rows(closure.planned_lists(*inputs)) == len(ROOTS)
 
 
+def test_plans_leave_the_walk_finished(inputs):
+    assert "lambdafunction" not in closure.planned_lists(*inputs)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_plans_from_lots_equal_those_from_the_walks_of_single_roots(spark, inputs, monkeypatch):
     requests = spark.range(31).toDF("project_id")
     versions = spark.range(5).selectExpr("'pip' AS pkg_system", "'n' || id AS pkg_key", "'1.' || id AS version")
