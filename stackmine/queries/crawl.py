@@ -45,7 +45,7 @@ def crawl_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the corpus as numbered folders and read the whole files back."""
     root = scratch_path(spark)
-    corpus.write_corpus(Tables(spark, data_dir).read_spread("build_files"), root)
+    corpus.write_corpus(Tables(spark, data_dir).read("build_files"), root)
     return corpus.read_corpus(spark, root)
 
 

@@ -4,15 +4,18 @@ Spark's writers choose their file names themselves. Its readers hide every name
 underscore, such as ``__init__.py``, and keep a list of all files in one process.
 """
 
+import errno
+import os
 import posixpath
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, suppress
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SOURCE_FILE = pa.struct([("project_id", pa.int64()), ("file_path", pa.string()), ("source_text", pa.string())])
 _FILE = pa.struct([("path", pa.string()), ("content", pa.binary())])
 _FILES_PER_BATCH = 500
+_OPEN_FILES = 100
 
 
 def open_root(root: str) -> tuple[FileSystem, str]:
@@ -35,18 +39,82 @@ def open_root(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(root, safe="/:@"))
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_storage_order(files: DataFrame) -> DataFrame:
+    """Deal rows to all tasks by ``path``, in one order for writing and for reading.
+
+    Files that were written together lie together on disk, which counts once they outgrow the page cache.
+    """
+    return files.repartition(task_count(files.sparkSession), "path").sortWithinPartitions("path")
+
+
+@contextmanager
+def _turn_at(folder: str) -> Iterator[None]:
+    """Sleep until no other task is in this block. Only speed depends on it, so a system without locks goes ahead."""
+    with ExitStack() as stack:
+        with suppress(ImportError, OSError):
+            import fcntl
+
+            descriptor = os.open(folder, os.O_RDONLY)
+            stack.callback(os.close, descriptor)
+            fcntl.flock(descriptor, fcntl.LOCK_EX)
+        yield
+
+
+def _write_mounted(base: str, workspace: str, files: Sequence[tuple[str, bytes]]) -> None:
+    """Make each file and its folder in a task's own ``workspace``, then move the folders to their places.
+
+    The kernel lets one process at a time add to a folder, while the others spin. So the costly steps
+    happen where nothing is shared, and tasks take turns at the one step that is left.
+    """
+    moves = []
+    for number, (path, content) in enumerate(files):
+        draft, (folder, name) = f"{workspace}/{number}", f"{base}/{path}".rsplit("/", 1)
+        os.mkdir(draft)
+        with open(f"{draft}/{name}", "wb") as stream:
+            stream.write(content)
+        moves.append((draft, folder, name))
+    for parent in {posixpath.dirname(folder) for _, folder, _ in moves}:
+        os.makedirs(parent, exist_ok=True)
+    with _turn_at(base):
+        for draft, folder, name in moves:
+            try:
+                os.rename(draft, folder)
+            except OSError as error:
+                if error.errno not in (errno.EEXIST, errno.ENOTEMPTY):
+                    raise
+                os.replace(f"{draft}/{name}", f"{folder}/{name}")
+                os.rmdir(draft)
+
+
+def _write_remote(system: FileSystem, base: str, attempt: str, files: Sequence[tuple[str, bytes]]) -> None:
+    for path, content in files:
+        folder = posixpath.dirname(f"{base}/{path}")
+        system.create_dir(folder)
+        with system.open_output_stream(f"{folder}/{attempt}") as stream:
+            stream.write(content)
+        system.move(f"{folder}/{attempt}", f"{base}/{path}")
+
+
+@contextmanager
+def _file_writer(root: str) -> Iterator[Callable[[Sequence[tuple[str, bytes]]], None]]:
     system, base = open_root(root)
-    for batch in batches:
-        for row in batch.to_pylist():
-            path = f"{base}/{row['path']}"
-            # A task may be run twice at once, so each attempt writes under its own name and then renames.
-            draft = f"{posixpath.dirname(path)}/_attempt-{TaskContext.get().taskAttemptId()}"
-            system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(draft) as stream:
-                stream.write(row["content"])
-            system.move(draft, path)
-        yield batch.select(["path"])
+    # A task may be run twice at once, so each attempt writes under its own name and then renames.
+    attempt = f"_attempt-{TaskContext.get().taskAttemptId()}"
+    if isinstance(system, LocalFileSystem):
+        os.makedirs(workspace := f"{base}/{attempt}")
+        yield partial(_write_mounted, base, workspace)
+        os.rmdir(workspace)
+    else:
+        yield partial(_write_remote, system, base, attempt)
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with _file_writer(root) as write:
+        for batch in batches:
+            files = zip(batch["path"].to_pylist(), batch["content"].to_pylist(), strict=True)
+            for some in batched(files, _FILES_PER_BATCH):
+                write(some)
+            yield batch.select(["path"])
 
 
 def write_files(rows: DataFrame, path: Column, text: Column, root: Folder, listing: str | None = None) -> None:
@@ -54,7 +122,7 @@ def write_files(rows: DataFrame, path: Column, text: Column, root: Folder, listi
 
     A subfolder that is named by ``listing`` gets these paths as a Parquet table.
     """
-    files = rows.select(path.alias("path"), text.cast("binary").alias("content"))
+    files = _in_storage_order(rows.select(path.alias("path"), text.cast("binary").alias("content")))
 
     def write(draft: str) -> None:
         written = files.mapInArrow(partial(_write_files, draft), "path string")
@@ -107,10 +175,11 @@ def read_files(root: Folder, paths: DataFrame) -> DataFrame:
         system, base = open_root(location)
         for tried in batched(_paths(batches), _FILES_PER_BATCH):
             entries = zip(tried, system.get_file_info([f"{base}/{path}" for path in tried]), strict=True)
-            found = [(path, _read_bytes(system, entry.path)) for path, entry in entries if entry.is_file]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, _FILE))
+            found = [path for path, entry in entries if entry.is_file]
+            contents = list(_read_many(system, [f"{base}/{path}" for path in found]))
+            yield pa.record_batch([found, contents], schema=pa.schema(_FILE))
 
-    return paths.repartition(task_count(root.spark), "path").mapInArrow(read, from_arrow_type(_FILE))
+    return _in_storage_order(paths).mapInArrow(read, from_arrow_type(_FILE))
 
 
 def _read_bytes(system: FileSystem, path: str) -> bytes:
@@ -118,6 +187,19 @@ def _read_bytes(system: FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def _read_many(system: FileSystem, paths: Sequence[str]) -> Iterator[bytes]:
+    """The content of each file. A mounted disk is asked for many at once, so that the waits for them overlap."""
+    if not (isinstance(system, LocalFileSystem) and hasattr(os, "posix_fadvise")):
+        yield from (_read_bytes(system, path) for path in paths)
+        return
+    for some in batched(paths, _OPEN_FILES):
+        with ExitStack() as stack:
+            streams = [stack.enter_context(open(path, "rb", buffering=0)) for path in some]
+            for stream in streams:
+                os.posix_fadvise(stream.fileno(), 0, 0, os.POSIX_FADV_WILLNEED)
+            yield from (stream.readall() for stream in streams)
+
+
 def _read_text(system: FileSystem, path: str) -> str | None:
     try:
         return _read_bytes(system, path).decode()
